@@ -82,8 +82,12 @@ def _is_empty(text: Sql) -> Sql:
     return f"{text} = ''"
 
 
+def _list_text(value: Sql) -> Sql:
+    return without_stray_closers(bare(value))
+
+
 def _list_pieces(value: Sql) -> Sql:
-    return f"split({without_stray_closers(bare(value))}, ',')"
+    return f"split({_list_text(value)}, ',')"
 
 
 def _label_pieces(value: Sql) -> Sql:
@@ -117,7 +121,7 @@ def _plain_name(text: Sql) -> Sql:
     return cleaned(without_parentheses(remove(text, r"(?s)[(\[]\$.*")))
 
 
-WORKSHEET = Reading(bare, lambda value: _each(_list_pieces(value), trimmed), omit=is_blank)
+WORKSHEET = Reading(_list_text, lambda value: _each(_list_pieces(value), trimmed), omit=is_blank)
 STAFF = Reading(bare, _list_pieces, omit=_is_empty, panel_test=cleaned, sex_test=True)
 CUSTOMER = Reading(bare, lambda value: f"split({bare(value)}, ',')", panel_test=cleaned)
 LABELS = Reading(bare, _label_pieces, sex_test=True)
