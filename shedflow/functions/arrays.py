@@ -1,6 +1,7 @@
 """Order-dependent logic within one array, which needs neither a shuffle nor a window."""
 
 from collections.abc import Callable
+from functools import partial
 
 from shedflow.functions.sql import Sql, let, variable
 
@@ -35,7 +36,7 @@ def split_before(items: Sql, opens: Callable[[Sql], Sql]) -> Sql:
 def group_in_order(items: Sql, key: Callable[[Sql], Sql]) -> Sql:
     """Group the elements by a non-null key. Groups follow first appearance, and keep their elements' order.
 
-    Sorting keeps the cost at n log n for the rare very long array.
+    Most arrays repeat no key. The others are sorted, which keeps the rare very long one at n log n.
     """
     element, index, group = variable("element"), variable("index"), variable("group")
 
@@ -43,12 +44,14 @@ def group_in_order(items: Sql, key: Callable[[Sql], Sql]) -> Sql:
         blocks = _blocks(ranked, lambda entry, at: f"NOT ({entry}.key <=> get({ranked}, {at} - 1).key)")
         return f"sort_array(transform({blocks}, {group} -> {group}.at))"
 
-    def grouped(array: Sql) -> Sql:
-        keyed = f"transform({array}, ({element}, {index}) -> struct({key(element)} AS key, {index} AS at))"
+    def grouped(array: Sql, keys: Sql) -> Sql:
+        keyed = f"transform({keys}, ({element}, {index}) -> struct({element} AS key, {index} AS at))"
         groups = let(f"sort_array({keyed})", index_groups)
-        return f"transform({groups}, {group} -> transform({group}, {index} -> {array}[{index}]))"
+        return f"""IF(size({keys}) < 2 OR size(array_distinct({keys})) = size({keys}),
+            transform({array}, {element} -> array({element})),
+            transform({groups}, {group} -> transform({group}, {index} -> {array}[{index}])))"""
 
-    return let(items, grouped)
+    return let(items, lambda array: let(f"transform({array}, {element} -> {key(element)})", partial(grouped, array)))
 
 
 def overlay(layers: Sql) -> Sql:

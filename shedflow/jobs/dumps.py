@@ -1,19 +1,22 @@
 """Load SQL dump files into staging, and migrate them into the live shop delivery by delivery."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow import schemas
 from shedflow.jobs.sync import write_merged
 from shedflow.operators.deliveries import bad_statements, check_deliveries, first_rows, staging_tables
 from shedflow.operators.sync_checks import store_totals
 from shedflow.sources.dumps import dump_files, dump_rows
-from shedflow.sources.scratch import scratch_scope, scratch_table
-from shedflow.sources.shop import Shop, id_map, live_shop
+from shedflow.sources.scratch import scratch_path, scratch_scope, scratch_table
+from shedflow.sources.shop import SHOP_TABLES, Shop, id_map, live_shop
 from shedflow.sources.store import Store
 from shedflow.sources.uploads import read_upload_folder
 
 LAST_DELIVERY = "delivery_no"
 
+_VERDICT = ("delivery_no", "reason", "bad_statements")
+_LINEAGE = ("upload_id", "copies", "delivery_no")
 _LOG_COLUMNS = """delivery_no bigint, accepted boolean, posts_added bigint, items_added bigint,
     post_rows bigint, postmeta_rows bigint, item_rows bigint, itemmeta_rows bigint, map_rows bigint,
     mark timestamp_ntz, reason string"""
@@ -49,38 +52,45 @@ def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = Fa
     """Sync each accepted delivery into the store, in ascending order, as one version each.
 
     All files are checked before anything changes. A refused delivery gets a version too, which only
-    records the reason. Deliveries up to the last published one are passed over, so a stopped run
-    can simply be started again. Staged rows and bad statements are kept in the subfolder ``staging``.
+    records the reason and adds to ``bad_statements``. Deliveries up to the last published one are
+    passed over, so a stopped run can simply be started again.
     """
-    done = store.progress(LAST_DELIVERY)
-    pending = uploads if done is None else uploads.where(f"delivery_no > {done}")
-    staging = load_dumps(Store.open(store.spark, f"{store.location}/staging"), pending)
-    verdicts = sorted(staging.table("deliveries").select("delivery_no", "reason").collect())
-    totals = _totals(store)
-    for delivery_no, reason in verdicts:
-        before = totals
-        if reason is None:
-            store = write_merged(store, _delivery(staging, delivery_no), bootstrap=bootstrap)
-            totals = _totals(store)
-        store = store.with_progress(LAST_DELIVERY, delivery_no).commit(
-            delivery_no=delivery_no,
-            accepted=reason is None,
-            reason=reason,
-            posts_added=totals["post_rows"] - before["post_rows"],
-            items_added=totals["item_rows"] - before["item_rows"],
-            **totals,
-        )
+    with scratch_scope(store.spark):
+        staging = load_dumps(Store.open(store.spark, scratch_path(store.spark, "staging")), pending(store, uploads))
+        totals = _totals(store)
+        for delivery_no, reason, bad in sorted(staging.table("deliveries").select(*_VERDICT).collect()):
+            before, of_delivery = totals, partial(_of_delivery, staging, delivery_no)
+            if reason is None:
+                staged = Shop.of(**{name: of_delivery(name).drop(*_LINEAGE) for name in SHOP_TABLES})
+                store = write_merged(store, staged, bootstrap=bootstrap)
+                totals = _totals(store)
+            elif bad:
+                store = store.write(append={"bad_statements": of_delivery("bad_statements")})
+            store = store.with_progress(LAST_DELIVERY, delivery_no).commit(
+                delivery_no=delivery_no,
+                accepted=reason is None,
+                reason=reason,
+                posts_added=totals["post_rows"] - before["post_rows"],
+                items_added=totals["item_rows"] - before["item_rows"],
+                **totals,
+            )
     return store
 
 
+def pending(store: Store, uploads: DataFrame) -> DataFrame:
+    """The uploads of the deliveries after the last one that the store has handled."""
+    done = store.progress(LAST_DELIVERY)
+    return uploads if done is None else uploads.where(f"delivery_no > {done}")
+
+
 def delivery_log(store: Store) -> DataFrame:
     """One row per delivery that the store has handled: its verdict, what it added and the totals after it."""
     return store.notes(_LOG_COLUMNS).where("delivery_no IS NOT NULL")
 
 
-def _delivery(staging: Store, delivery_no: int) -> Shop:
-    return Shop(lambda name: staging.table(name).where(f"delivery_no = {delivery_no}").selectExpr(*schemas.TABLES[name]))
+def _of_delivery(staging: Store, delivery_no: int, table: str) -> DataFrame:
+    return staging.table(table).where(f"delivery_no = {delivery_no}")
 
 
 def _totals(store: Store) -> dict:
-    return store_totals(live_shop(store), id_map(store)).first().asDict()
+    return store_totals(live_shop(store), id_map(store)).asDict()

@@ -1,7 +1,5 @@
 """Upgrade forms, the oldest item format, to calculators."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -13,7 +11,8 @@ from shedflow.functions.text import extract_all, money
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import lookups, visible_item_meta
 from shedflow.operators.orders import line_items
-from shedflow.operators.payloads import PRODUCT_ID
+from shedflow.operators.payloads import PRODUCT_ID, decode_payloads
+from shedflow.sources.scratch import checkpoint
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import (
     CALCULATOR_KEY,
@@ -28,6 +27,7 @@ from shedflow.vocabulary import (
 )
 
 _LACKS_CALCULATOR = "calculator.product_id IS NULL AND calculator.fields IS NULL"
+_PRICE_TAG = r"\(\$(\d{1,9}\.\d\d)\)"
 _SPECIMEN_LABELS = (IDENTIFIER_LABEL, GENETICS_LABEL, FORM_SECONDARY_LABEL, *TEST_LABELS)
 
 
@@ -36,21 +36,19 @@ def upgrade_forms(shop: Shop) -> DataFrame:
     texts = lookups(
         shop.itemmeta, "item_id", form_text=FORM_KEY, calculator_text=CALCULATOR_KEY, product_text="_product_id"
     )
-    pending = (
+    pending = checkpoint(
         texts.where("form_text != ''")
         .join(line_items(shop.items), "item_id")
         .withColumn("calculator", decode_calculator("calculator_text"))
         .where(_LACKS_CALCULATOR)
+        .selectExpr("item_id", "order_id", f"{PRODUCT_ID} AS product_id", "item_name")
     )
-    upgraded = pending.join(_form_rows(shop.itemmeta), "item_id", "left").selectExpr("*", once(fields=_fields()))
-    return upgraded.selectExpr(
-        "item_id",
-        "order_id",
-        f"{PRODUCT_ID} AS product_id",
-        "item_name",
-        "fields.label AS labels",
-        "fields.value AS field_values",
-        f"{money('coalesce(tagged_total, 0)')} AS ccb_total",
+    tags = f"flatten(transform(form_rows, r -> {extract_all('r.value', _PRICE_TAG)}))"
+    total = f"aggregate({or_empty(tags)}, {money('0')}, (total, tag) -> {money('total + ' + money('tag'))})"
+    return (
+        pending.join(_form_rows(shop.itemmeta, pending.select("item_id")), "item_id", "left")
+        .selectExpr("*", once(fields=_fields()))
+        .selectExpr(*pending.columns, "fields.label AS labels", "fields.value AS field_values", f"{total} AS ccb_total")
     )
 
 
@@ -74,31 +72,30 @@ def calculator_meta(upgraded: DataFrame) -> DataFrame:
     )
 
 
-def read_forms_as_calculators(payloads: DataFrame, itemmeta: DataFrame) -> DataFrame:
-    """Give decoded form lines the specimens that an upgrade would; ``source_format`` keeps their stored format."""
-    upgradable = f"payload_format = 'form' AND {_LACKS_CALCULATOR}"
-    return payloads.join(_form_rows(itemmeta, _SPECIMEN_LABELS), "item_id", "left").selectExpr(
-        "* EXCEPT (payload_format, calculator, form_rows, tagged_total)",
+def read_forms_as_calculators(payloads: DataFrame, texts: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """Give form items the specimens that an upgrade would; ``source_format`` keeps their stored format.
+
+    ``payloads`` are decoded rows of ``texts``, the lookups of payloads, ``form_text`` and ``product_text``.
+    """
+    forms = decode_payloads(texts.where("form_text != ''")).where(f"payload_format = 'form' AND {_LACKS_CALCULATOR}")
+    rows = _form_rows(itemmeta.where(one_of("meta_key", _SPECIMEN_LABELS)), forms.select("item_id", "product_text"))
+    # With the product on both sides, both need the same lookups and share one scan and shuffle of them.
+    joined = payloads.join(rows.withColumnRenamed("product_text", "form_product"), "item_id", "left")
+    return joined.selectExpr(
+        "* EXCEPT (payload_format, calculator, form_rows, form_product)",
         "payload_format AS source_format",
-        f"IF({upgradable}, 'calculator', payload_format) AS payload_format",
-        f"""struct(IF({upgradable}, product_text, calculator.product_id) AS product_id,
-                   IF({upgradable}, {_fields()}, calculator.fields) AS fields) AS calculator""",
+        "IF(form_rows IS NULL, payload_format, 'calculator') AS payload_format",
+        f"""struct(IF(form_product = product_text, product_text, calculator.product_id) AS product_id,
+                   IF(form_rows IS NULL, calculator.fields, {_fields()}) AS fields) AS calculator""",
     )
 
 
-def _form_rows(itemmeta: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
-    """Each form's visible rows in order. They are gathered because they become a single stored value."""
-    forms = lookups(itemmeta, "item_id", form_text=FORM_KEY).where("form_text != ''")
-    visible = visible_item_meta(itemmeta.where(one_of("meta_key", labels)) if labels else itemmeta)
-    tags = extract_all("meta_value", r"\(\$(\d{1,9}\.\d\d)\)")
-    tagged = f"aggregate({tags}, {money('0')}, (total, tag) -> {money(f'total + {money("tag")}')})"
+def _form_rows(itemmeta: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each form's visible rows in order. Gathering them is safe, since they are to become one stored value."""
     return (
-        lookup_join(visible, forms, "item_id", "left_semi")
-        .groupBy("item_id")
-        .agg(
-            expr("sort_array(collect_list(struct(meta_id, meta_key AS label, meta_value AS value))) AS form_rows"),
-            expr(f"sum({tagged}) AS tagged_total"),
-        )
+        lookup_join(visible_item_meta(itemmeta), forms, "item_id")
+        .groupBy(*forms.columns)
+        .agg(expr("sort_array(collect_list(struct(meta_id, meta_key AS label, meta_value AS value))) AS form_rows"))
     )
 
 

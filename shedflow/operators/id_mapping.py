@@ -2,7 +2,7 @@
 
 The outcome is a *plan*: one narrow row per staged post or item, with
 
-- ``old_id``, ``parent_id`` and ``row_type`` as staged;
+- ``old_id`` and ``parent_id`` as staged;
 - ``is_new``: it belongs to the increment;
 - ``origin``: its mapping is ``kept`` from an earlier run, ``adopted`` because both shops have the row
   under one id, newly ``allocated``, or null if it has none; and ``new_id``;
@@ -10,42 +10,48 @@ The outcome is a *plan*: one narrow row per staged post or item, with
 - ``differs``: the live row with its id does not look like the same thing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.functions import expr
 
-from shedflow.functions.sql import Sql, one_of
+from shedflow.functions.sql import Sql
 from shedflow.operators.joins import lookup_join
+from shedflow.operators.measures import measure
 from shedflow.operators.ordering import number_rows
-from shedflow.operators.orders import IS_ORDER, IS_ORDER_OR_REFUND, IS_REFUND
+from shedflow.operators.orders import IS_ORDER, IS_REFUND, ORDER_TIME
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import ORDER, REFUND
 
-IS_SYNCED_TYPE: Sql = one_of("row_type", (ORDER, REFUND))
+# True for an order, false for a refund and null for any other post.
+_ORDER_OR_REFUND: Sql = f"CASE WHEN {IS_ORDER} THEN true WHEN {IS_REFUND} THEN false END"
 
 
-def high_water_mark(posts: DataFrame) -> Column:
-    """A scalar subquery for the time of the latest order; null without one."""
-    return posts.where(IS_ORDER).selectExpr("max(post_date_gmt)").scalar()
+def high_water_marks(live: Shop, id_map: DataFrame) -> Row:
+    """The time of the latest order as ``order_time``, and the highest ``post_id`` and ``item_id`` ever used."""
+    return measure(
+        live.posts.selectExpr("id AS post_id", f"{ORDER_TIME} AS order_time"),
+        live.items.selectExpr("order_item_id AS item_id"),
+        id_map.selectExpr("IF(entity = 'post', new_id, 0) AS post_id", "IF(entity = 'item', new_id, 0) AS item_id"),
+        order_time="CAST(max(order_time) AS string)",
+        post_id="greatest(max(post_id), 0)",
+        item_id="greatest(max(item_id), 0)",
+    )
 
 
-def flag_new_posts(staged_posts: DataFrame, live_posts: DataFrame, bootstrap: bool = False) -> DataFrame:
-    """Add ``is_new`` to the staged posts: orders after the live mark, and their refunds of any date.
+def flag_new_posts(staged_posts: DataFrame, mark: str | None, bootstrap: bool = False) -> DataFrame:
+    """Add ``is_new`` to the staged posts: the orders after the live ``mark``, and their refunds of any date.
 
     Without a mark nothing is new, so that a wrong or empty destination does not swallow a whole
     extract. ``bootstrap`` makes every order new in that case.
     """
-    after_mark = "post_date_gmt > mark OR mark IS NULL" if bootstrap else "post_date_gmt > mark"
-    dated = staged_posts.withColumn("mark", high_water_mark(live_posts)).selectExpr(
-        "* EXCEPT (mark)", f"({IS_ORDER} AND ({after_mark})) IS TRUE AS is_new"
-    )
-    new_orders = dated.where("is_new").selectExpr("id AS post_parent", "is_new")
-    refunds = lookup_join(staged_posts.where(IS_REFUND), new_orders, "post_parent", "left").fillna(False, ["is_new"])
-    return dated.where(f"NOT {IS_REFUND}").unionByName(refunds)
+    is_new = f"{IS_ORDER} AND " + (f"post_date_gmt > TIMESTAMP_NTZ '{mark}'" if mark else str(bootstrap))
+    new_orders = staged_posts.where(is_new).selectExpr("id AS post_parent", "true AS is_new")
+    refunds = lookup_join(staged_posts.where(IS_REFUND), new_orders, "post_parent", "left")
+    others = staged_posts.where(f"NOT {IS_REFUND}").selectExpr("*", f"{is_new} AS is_new")
+    return others.unionByName(refunds).fillna(False, ["is_new"])
 
 
-def increment(staged: Shop, live_posts: DataFrame) -> DataFrame:
+def increment(staged: Shop, mark: str | None, bootstrap: bool = False) -> DataFrame:
     """The new posts and their items, each with the number of its meta rows."""
-    posts = flag_new_posts(staged.posts, live_posts).where("is_new")
+    posts = flag_new_posts(staged.posts, mark, bootstrap).where("is_new")
     items = lookup_join(staged.items, posts.selectExpr("id AS order_id"), "order_id", "left_semi")
     rows = posts.selectExpr("'post' AS entity", "id AS old_id", "post_parent AS parent_id", "post_type AS row_type")
     owners = staged.postmeta.selectExpr("'post' AS entity", "post_id AS old_id")
@@ -57,58 +63,43 @@ def increment(staged: Shop, live_posts: DataFrame) -> DataFrame:
     )
 
 
-def plan_posts(staged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, bootstrap: bool = False) -> DataFrame:
-    """The plan for the staged posts, given the ``known`` post mappings."""
-    live = live_posts.selectExpr(
-        "id AS old_id",
-        "post_type AS live_type",
-        "post_date_gmt AS live_time",
-        f"{IS_ORDER_OR_REFUND} AS live_is_synced",
+def plan_posts(flagged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, highest_id: int) -> DataFrame:
+    """The plan for the rows of ``flag_new_posts``. ``is_order`` is false for a refund and null for other content."""
+    staged = flagged_posts.selectExpr(
+        "id AS old_id", "post_parent AS parent_id", "is_new", f"{_ORDER_OR_REFUND} AS is_order", "post_date_gmt AS time"
     )
-    staged = flag_new_posts(staged_posts, live_posts, bootstrap).withColumnRenamed("id", "old_id")
-    candidates = staged.join(live, "old_id", "left").selectExpr(
-        "old_id",
-        "post_parent AS parent_id",
-        "post_type AS row_type",
-        "is_new",
-        "live_type IS NOT NULL AS in_live",
-        "NOT (post_type <=> live_type AND post_date_gmt <=> live_time) AS differs",
-        f"{IS_ORDER_OR_REFUND} AND live_is_synced AS adoptable",
+    live = live_posts.selectExpr("id AS old_id", f"{_ORDER_OR_REFUND} AS live_is_order", "post_date_gmt AS live_time")
+    return _plan(
+        staged,
+        live,
+        known,
+        highest_id,
+        adoptable="is_order IS NOT NULL AND live_is_order IS NOT NULL",
+        differs="NOT (is_order <=> live_is_order AND time <=> live_time)",
     )
-    return _plan(candidates, known, live)
 
 
 def plan_items(
-    staged_items: DataFrame, live_items: DataFrame, known: DataFrame, post_plan: DataFrame, known_posts: DataFrame
+    staged_items: DataFrame, live_items: DataFrame, known: DataFrame, highest_id: int, mapped_posts: DataFrame
 ) -> DataFrame:
-    """The plan for the staged items, given the ``known`` item mappings. ``new_parent_id`` is the mapped order."""
-    orders = (
-        post_plan.where("new_id IS NOT NULL")
-        .select("old_id", "new_id", "is_new")
-        .union(known_posts.selectExpr("old_id", "new_id", "false"))
-        .groupBy(expr("old_id AS parent_id"))
-        .agg(expr("max(new_id) AS new_parent_id"), expr("bool_or(is_new) AS is_new"))
+    """The plan for the staged items. ``new_parent_id`` is their order's ``new_id`` in ``mapped_posts``."""
+    items = staged_items.selectExpr("order_item_id AS old_id", "order_id AS parent_id")
+    orders = mapped_posts.groupBy(expr("old_id AS parent_id")).agg(
+        expr("max(new_id) AS new_parent_id"), expr("bool_or(is_new) AS is_new")
     )
-    staged = staged_items.selectExpr("order_item_id AS old_id", "order_id AS parent_id", "order_item_type AS row_type")
-    live = live_items.selectExpr("order_item_id AS old_id", "order_id AS live_parent_id")
-    candidates = (
-        lookup_join(staged, orders, "parent_id", "left")
-        .join(live, "old_id", "left")
-        .selectExpr(
-            *staged.columns,
-            "new_parent_id",
-            "is_new IS TRUE AS is_new",
-            "live_parent_id IS NOT NULL AS in_live",
-            "NOT (parent_id <=> live_parent_id) AS differs",
-            "live_parent_id IS NOT NULL AND new_parent_id = parent_id AS adoptable",
-        )
+    return _plan(
+        lookup_join(items, orders, "parent_id", "left").fillna(False, ["is_new"]),
+        live_items.selectExpr("order_item_id AS old_id", "order_id AS live_parent_id"),
+        known,
+        highest_id,
+        adoptable="in_live AND new_parent_id = parent_id",
+        differs="NOT (parent_id <=> live_parent_id)",
     )
-    return _plan(candidates, known, live)
 
 
 def new_mappings(plan: DataFrame) -> DataFrame:
     """The mappings that a plan adds."""
-    return plan.where("origin != 'kept'").select("old_id", "new_id", "origin")
+    return plan.where("origin != 'kept'").selectExpr("old_id", "new_id", "origin")
 
 
 def extended_map(known: DataFrame, plan: DataFrame) -> DataFrame:
@@ -116,26 +107,28 @@ def extended_map(known: DataFrame, plan: DataFrame) -> DataFrame:
     return known.selectExpr("old_id", "new_id", "'kept' AS origin").union(new_mappings(plan))
 
 
-def _plan(candidates: DataFrame, known: DataFrame, live: DataFrame) -> DataFrame:
-    """An id that an earlier mapping points to is never adopted, and is never issued again."""
-    targets = known.selectExpr("new_id AS old_id")
-    highest = live.select("old_id").union(targets).selectExpr("greatest(max(old_id), 0)").scalar()
-    decided = (
-        candidates.join(known.selectExpr("old_id", "new_id AS kept_id"), "old_id", "left")
-        .join(targets.selectExpr("old_id", "true AS claimed").distinct(), "old_id", "left")
-        .withColumn("highest", highest)
-        .selectExpr(
-            "* EXCEPT (adoptable, claimed)",
-            "claimed IS NOT NULL AS claimed",
-            """CASE WHEN kept_id IS NOT NULL THEN 'kept'
-                    WHEN is_new THEN 'allocated'
-                    WHEN adoptable AND claimed IS NULL THEN 'adopted' END AS origin""",
-            "kept_id IS NOT NULL OR NOT is_new AS needs_no_id",
-        )
+def _plan(
+    staged: DataFrame, live: DataFrame, known: DataFrame, highest_id: int, adoptable: Sql, differs: Sql
+) -> DataFrame:
+    """Gather what the three tables say about each id in one shuffle. An id that is already a target is not adopted."""
+    mentions = known.selectExpr("stack(2, old_id, new_id, false, new_id, NULL, true) AS (old_id, kept_id, claimed)")
+    for rows in (staged, live.selectExpr("*", "true AS in_live")):
+        mentions = mentions.unionByName(rows, allowMissingColumns=True)
+    facts = mentions.groupBy("old_id").agg(*(expr(f"max({name}) AS {name}") for name in mentions.columns[1:]))
+    decided = facts.where("is_new IS NOT NULL").selectExpr(
+        *staged.columns,
+        "kept_id",
+        "claimed IS TRUE AS claimed",
+        "in_live IS TRUE AS in_live",
+        f"{differs} AS differs",
+        f"""CASE WHEN kept_id IS NOT NULL THEN 'kept'
+                 WHEN is_new THEN 'allocated'
+                 WHEN {adoptable} AND claimed IS NOT TRUE THEN 'adopted' END AS origin""",
+        "kept_id IS NOT NULL OR NOT is_new AS needs_no_id",
     )
     return number_rows(decided, ["needs_no_id", "old_id"], "rank").selectExpr(
-        "* EXCEPT (kept_id, highest, needs_no_id, rank)",
-        """CASE origin WHEN 'kept' THEN kept_id
-                       WHEN 'adopted' THEN old_id
-                       WHEN 'allocated' THEN highest + rank END AS new_id""",
+        "* EXCEPT (kept_id, needs_no_id, rank)",
+        f"""CASE origin WHEN 'kept' THEN kept_id
+                        WHEN 'adopted' THEN old_id
+                        WHEN 'allocated' THEN {highest_id} + rank END AS new_id""",
     )

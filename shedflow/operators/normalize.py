@@ -35,7 +35,7 @@ def all_specimens(shop: Shop, orders: Sql = "true") -> DataFrame:
         lines_of(order_view(shop).where(orders), shop.items), "item_id"
     )
     payloads = decode_payloads(lines.selectExpr("*", f"{PRODUCT_ID} AS product_id"))
-    return specimens(read_forms_as_calculators(payloads, shop.itemmeta)).selectExpr(
+    return specimens(read_forms_as_calculators(payloads, texts, shop.itemmeta)).selectExpr(
         "item_id",
         "specimen_no",
         *SPECIMEN_COLUMNS[:-1],

@@ -7,6 +7,7 @@ handled on its own, and only one summary row per run crosses over to the next.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
@@ -18,6 +19,19 @@ RUN = "_run"
 PLACE = "_place"
 
 
+class _LookBack(NamedTuple):
+    """Expression templates: a run's summary, the window function, and a run's own finding with the carried one."""
+
+    of_run: str
+    running: str
+    combined: str
+    start: Sql
+
+
+_SUM = _LookBack("sum({})", "sum({})", "coalesce({}, 0) + coalesce({}, 0)", start="0")
+_PREVIOUS = _LookBack(f"max_by({{}}, {PLACE})", "last({})", "coalesce({}, {})", start="NULL")
+
+
 def in_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's ``RUN`` and its ``PLACE`` in that run, from 0. The order must have no ties.
 
@@ -32,10 +46,15 @@ def in_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def spans_runs(runs: DataFrame) -> bool:
+    """Whether the result of ``in_runs`` has more than one run. Each run is written to a file of its own."""
+    return len(runs.inputFiles()) > 1
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps."""
     runs = in_runs(rows, order)
-    sizes = dict(runs.groupBy(RUN).count().collect())
+    sizes = dict(runs.groupBy(RUN).count().collect()) if spans_runs(runs) else {}
     firsts = accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=1)
     first_of_run = f"array({', '.join(f'{first}L' for first in firsts)})[{RUN}]"
     return runs.selectExpr(f"* EXCEPT ({RUN}, {PLACE})", f"{first_of_run} + {PLACE} AS {name}")
@@ -43,41 +62,31 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Sql) -> DataFrame:
     """Add, under each name, the sum of a value over the earlier rows of the same non-null keys; 0 for the first."""
-    return _look_back(rows, keys, order, values, "sum({})", "sum({})", "coalesce({}, 0) + coalesce({}, 0)")
+    return _look_back(rows, keys, order, values, _SUM)
 
 
 def value_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Sql) -> DataFrame:
     """Add, under each name, a non-null value of the previous row of the same non-null keys; null for the first."""
-    return _look_back(rows, keys, order, values, f"max_by({{}}, {PLACE})", "last({})", "coalesce({}, {})")
+    return _look_back(rows, keys, order, values, _PREVIOUS)
 
 
 def _look_back(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: dict[str, Sql],
-    of_run: str,
-    running: str,
-    combined: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Sql], how: _LookBack
 ) -> DataFrame:
+    def over_earlier(value: Sql, within: Sequence[str], by: str) -> Sql:
+        frame = f"PARTITION BY {', '.join(within)} ORDER BY {by} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{how.running.format(value)} OVER ({frame})"
+
     runs = in_runs(rows, [*keys, *order])
-    key_list = ", ".join(keys)
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_runs = f"OVER (PARTITION BY {key_list} ORDER BY {RUN} {earlier})"
-    earlier_rows = f"OVER (PARTITION BY {key_list}, {RUN} ORDER BY {PLACE} {earlier})"
-    carried = {name: f"_carried_{name}" for name in values}
-
-    # Only a run's first key can have begun in an earlier run, so at most one row per run is left.
-    carries = (
-        runs.groupBy(*keys, RUN)
-        .agg(*(expr(f"{of_run.format(value)} AS {name}") for name, value in values.items()))
-        .selectExpr(*keys, RUN, *(f"{running.format(name)} {earlier_runs} AS {carried[name]}" for name in values))
-        .where(" OR ".join(f"{column} IS NOT NULL" for column in carried.values()))
-    )
-    return runs.join(broadcast(carries), [*keys, RUN], "left").selectExpr(
-        *rows.columns,
-        *(
-            f"{combined.format(f'{running.format(value)} {earlier_rows}', carried[name])} AS {name}"
-            for name, value in values.items()
-        ),
-    )
+    found = {name: over_earlier(value, [*keys, RUN], PLACE) for name, value in values.items()}
+    if spans_runs(runs):
+        # Only a run's first key can have begun in an earlier run, so at most one row per run is broadcast.
+        carries = (
+            runs.groupBy(*keys, RUN)
+            .agg(*(expr(f"{how.of_run.format(value)} AS {name}") for name, value in values.items()))
+            .selectExpr(*keys, RUN, *(f"{over_earlier(name, keys, RUN)} AS _carried_{name}" for name in values))
+            .where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in values))
+        )
+        runs = runs.join(broadcast(carries), [*keys, RUN], "left")
+        found = {name: how.combined.format(in_run, f"_carried_{name}") for name, in_run in found.items()}
+    return runs.selectExpr(*rows.columns, *(f"coalesce({value}, {how.start}) AS {name}" for name, value in found.items()))

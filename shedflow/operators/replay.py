@@ -21,7 +21,7 @@ from pyspark.sql.functions import broadcast, expr
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shedflow.operators.ordering import PLACE, RUN, in_runs
+from shedflow.operators.ordering import PLACE, RUN, in_runs, spans_runs
 
 # Executors receive the fold with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +42,7 @@ def replay(edits: DataFrame) -> DataFrame:
     ``refusal`` or aims at a piece of a value that is no list.
     """
     runs = in_runs(edits, [*CELL, "requested_at", "request_id"])
-    if not runs.where(f"{RUN} > 0").isEmpty():
+    if spans_runs(runs):
         runs = runs.join(broadcast(_continued_openings(runs)), [*CELL, RUN], "left").selectExpr(
             "* EXCEPT (opening, closing)", "coalesce(closing, opening) AS opening"
         )
@@ -54,11 +54,11 @@ def _continued_openings(runs: DataFrame) -> DataFrame:
     spanning = runs.groupBy(*CELL).agg(expr(f"min({RUN}) < max({RUN}) AS spans")).where("spans")
     edits = runs.where("refusal IS NULL").join(broadcast(spanning), CELL, "left_semi")
     next_run = f"lead({RUN}) OVER (PARTITION BY {', '.join(CELL)} ORDER BY {RUN})"
-    closings = _fold(_digest(edits), CELL).where("ends_run")
+    closings = _fold(digest(edits), CELL).where("ends_run")
     return closings.selectExpr(*CELL, f"{next_run} AS {RUN}", "closing").where(f"{RUN} IS NOT NULL")
 
 
-def _digest(edits: DataFrame) -> DataFrame:
+def digest(edits: DataFrame) -> DataFrame:
     """The edits of each cell and run that decide its closing value, whatever its opening value is.
 
     Nothing before the last whole-value edit matters. After it, as long as no piece is added by a

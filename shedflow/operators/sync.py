@@ -7,14 +7,14 @@ ever deleted, and no mapping ever changes.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.functions import expr
 
 from shedflow import schemas
 from shedflow.operators import id_mapping
-from shedflow.operators.id_mapping import IS_SYNCED_TYPE
 from shedflow.operators.joins import lookup_join
-from shedflow.operators.meta import highest_meta_id, owner_column
+from shedflow.operators.measures import measure
+from shedflow.operators.meta import owner_column
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.sources.shop import Shop
 
@@ -25,19 +25,28 @@ class Sync:
     def __init__(self, staged: Shop, live: Shop, id_map: DataFrame, *, bootstrap: bool = False):
         self.staged = staged
         self.live = live
+        self._id_map = id_map
         self._known_posts = id_map.where("entity = 'post'")
         self._known_items = id_map.where("entity = 'item'")
         self._bootstrap = bootstrap
 
+    @cached_property
+    def marks(self) -> Row:
+        return id_mapping.high_water_marks(self.live, self._id_map)
+
     @cached_property
     def post_plan(self) -> DataFrame:
-        return id_mapping.plan_posts(self.staged.posts, self.live.posts, self._known_posts, self._bootstrap)
+        flagged = id_mapping.flag_new_posts(self.staged.posts, self.marks.order_time, self._bootstrap)
+        return id_mapping.plan_posts(flagged, self.live.posts, self._known_posts, self.marks.post_id)
 
     @cached_property
     def item_plan(self) -> DataFrame:
-        return id_mapping.plan_items(
-            self.staged.items, self.live.items, self._known_items, self.post_plan, self._known_posts
-        )
+        planned = self.post_plan.selectExpr("old_id", "new_id", "is_new")
+        posts = planned.union(self._known_posts.selectExpr("old_id", "new_id", "false"))
+        return id_mapping.plan_items(self.staged.items, self.live.items, self._known_items, self.marks.item_id, posts)
+
+    def increment(self) -> DataFrame:
+        return id_mapping.increment(self.staged, self.marks.order_time, self._bootstrap)
 
     def post_map(self) -> DataFrame:
         return id_mapping.extended_map(self._known_posts, self.post_plan)
@@ -47,7 +56,7 @@ class Sync:
 
     def new_mappings(self) -> DataFrame:
         """The rows that the run adds to ``id_map``."""
-        return as_id_map(self.post_plan, "post").union(as_id_map(self.item_plan, "item"))
+        return _as_id_map(self.post_plan, "post").union(_as_id_map(self.item_plan, "item"))
 
     @cached_property
     def post_targets(self) -> DataFrame:
@@ -108,13 +117,21 @@ class Sync:
         kept = self.live.items.join(targets, "order_item_id", "left_anti")
         return kept.selectExpr(*schemas.ITEMS, "'kept' AS sync_action").union(self.written_items())
 
+    def written_postmeta(self) -> DataFrame:
+        """The post meta rows that the run adds, under unused ids."""
+        return _moved_up(remapped_meta(self.staged.postmeta, self.post_plan), *self._meta_id_bounds.posts)
+
+    def written_itemmeta(self) -> DataFrame:
+        """The item meta rows that the run adds, under unused ids."""
+        return _moved_up(remapped_meta(self.staged.itemmeta, self.item_plan), *self._meta_id_bounds.items)
+
     def postmeta(self) -> DataFrame:
         """All post meta after the run, with each row's ``origin`` and ``source_meta_id``."""
-        return replace_meta(self.live.postmeta, self.staged.postmeta, self.post_plan)
+        return self.written_postmeta().unionByName(_kept_meta(self.live.postmeta, self.post_plan))
 
     def itemmeta(self) -> DataFrame:
         """All item meta after the run, with each row's ``origin`` and ``source_meta_id``."""
-        return replace_meta(self.live.itemmeta, self.staged.itemmeta, self.item_plan)
+        return self.written_itemmeta().unionByName(_kept_meta(self.live.itemmeta, self.item_plan))
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables after the run, with their stored columns only."""
@@ -126,16 +143,27 @@ class Sync:
         }
         return {name: rows.selectExpr(*schemas.TABLES[name]) for name, rows in merged.items()}
 
+    @cached_property
+    def _meta_id_bounds(self) -> Row:
+        return measure(
+            self.staged.postmeta.selectExpr("meta_id AS staged_post"),
+            self.staged.itemmeta.selectExpr("meta_id AS staged_item"),
+            self.live.postmeta.selectExpr("meta_id AS live_post"),
+            self.live.itemmeta.selectExpr("meta_id AS live_item"),
+            posts="array(coalesce(min(staged_post), 0), greatest(max(live_post), 0))",
+            items="array(coalesce(min(staged_item), 0), greatest(max(live_item), 0))",
+        )
+
     @cached_property
     def _mapped_posts(self) -> DataFrame:
-        return self.post_plan.where(f"origin IS NOT NULL AND {IS_SYNCED_TYPE}")
+        return self.post_plan.where("origin IS NOT NULL AND is_order IS NOT NULL")
 
     @cached_property
     def _mapped_items(self) -> DataFrame:
         return self.item_plan.where("origin IS NOT NULL AND new_parent_id IS NOT NULL")
 
 
-def as_id_map(plan: DataFrame, entity: str) -> DataFrame:
+def _as_id_map(plan: DataFrame, entity: str) -> DataFrame:
     """A plan's new mappings as rows of ``id_map``."""
     return id_mapping.new_mappings(plan).selectExpr("old_id", "new_id", f"'{entity}' AS entity")
 
@@ -152,25 +180,17 @@ def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup_join(staged_meta, mapped, owner).selectExpr("meta_id", f"new_id AS {owner}", "meta_key", "meta_value")
 
 
-def incoming_meta(live_meta: DataFrame, staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
-    """``remapped_meta`` under unused ids. Moving all ids up by one amount keeps their order and needs no sort."""
-    bounds = {"highest": highest_meta_id(live_meta), "lowest": staged_meta.selectExpr("min(meta_id)").scalar()}
-    return (
-        remapped_meta(staged_meta, plan)
-        .withColumns(bounds)
-        .selectExpr(
-            "meta_id - lowest + 1 + highest AS meta_id",
-            "* EXCEPT (meta_id, highest, lowest)",
-            "'staged' AS origin",
-            "meta_id AS source_meta_id",
-        )
+def _moved_up(meta: DataFrame, lowest_staged: int, highest_live: int) -> DataFrame:
+    """Moving all ids up by one amount keeps their order, and needs no sort."""
+    return meta.selectExpr(
+        f"meta_id - ({lowest_staged}) + 1 + {highest_live} AS meta_id",
+        "* EXCEPT (meta_id)",
+        "'staged' AS origin",
+        "meta_id AS source_meta_id",
     )
 
 
-def replace_meta(live_meta: DataFrame, staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
-    """A meta table in which every refreshed owner has its staged rows in place of its live ones."""
+def _kept_meta(live_meta: DataFrame, plan: DataFrame) -> DataFrame:
     owner = owner_column(live_meta)
     kept = lookup_join(live_meta, refreshed_owners(plan, owner), owner, "left_anti")
-    return incoming_meta(live_meta, staged_meta, plan).unionByName(
-        kept.selectExpr("*", "'live' AS origin", "meta_id AS source_meta_id")
-    )
+    return kept.selectExpr("*", "'live' AS origin", "meta_id AS source_meta_id")

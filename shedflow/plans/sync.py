@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs.sync import sync_orders
-from shedflow.operators import id_mapping, sync_checks
+from shedflow.operators import sync_checks
 from shedflow.operators.sync import Sync
 from shedflow.plans.trial import trial_store
 from shedflow.sources.scratch import scratch_path
@@ -19,8 +19,7 @@ def order_sync(spark: SparkSession, path: str) -> DataFrame:
 
 def sync_increment(spark: SparkSession, path: str) -> DataFrame:
     """What is new in staging: the orders after the live high-water mark, their refunds and their items."""
-    store = Store.open(spark, path)
-    return id_mapping.increment(staged_shop(store), store.table("posts"))
+    return _sync(Store.open(spark, path)).increment()
 
 
 def sync_post_map(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,13 @@
 All repetition in the patterns is possessive, so a statement of any length is read in linear time.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from shedflow import schemas
-from shedflow.functions.sql import Sql, literal, once
+from shedflow.functions.sql import Sql, contains_any, let, literal, once
 from shedflow.functions.text import extract, extract_all, matches, remove
 from shedflow.sources.uploads import uploads_of_type
 
@@ -25,6 +28,7 @@ ROLE_MARKERS = {
 ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 
 _NULLABLE_COLUMNS = ("meta_key", "meta_value")
+_BACKSLASH = "\\"
 _QUOTE = literal("'")
 _ZERO_TIME = literal("'0000-00-00 00:00:00'")
 
@@ -94,7 +98,7 @@ def dump_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def _by_role(of_columns) -> Sql:
+def _by_role(of_columns: Callable[[dict[str, str]], Sql]) -> Sql:
     cases = (f"WHEN '{role}' THEN {of_columns(schemas.TABLES[table])}" for role, table in ROLE_TABLES.items())
     return f"CASE file_role {' '.join(cases)} END"
 
@@ -136,6 +140,11 @@ def _unescaped(text: Sql) -> Sql:
     """Between escaped backslashes, every backslash starts an escape, so plain replacements cannot misread one."""
     part = "part"
     for code, character in ESCAPES.items():
-        part = f"replace({part}, {literal('\\' + code)}, {literal(character)})"
+        part = f"replace({part}, {literal(_BACKSLASH + code)}, {literal(character)})"
     part = f"""regexp_replace({part}, {literal(r"(?s)[\\'](.)")}, '$1')"""
-    return f"array_join(transform(split({text}, {literal(r'\\\\')}), part -> {part}), {literal('\\')})"
+
+    def unescaped(raw: Sql) -> Sql:
+        parts = f"transform(split({raw}, {literal(re.escape(2 * _BACKSLASH))}), part -> {part})"
+        return f"IF({contains_any(raw, (_BACKSLASH, "'"))}, array_join({parts}, {literal(_BACKSLASH)}), {raw})"
+
+    return let(text, unescaped)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
-from shedflow.jobs.dumps import LAST_DELIVERY, migrate_deliveries
+from shedflow.jobs.dumps import LAST_DELIVERY, migrate_deliveries, pending
 from shedflow.sources.store import Store
 from shedflow.streaming.feeds import start_stream
 
@@ -33,19 +33,14 @@ def close_deliveries(store: Store, through: int | None = None) -> Store:
     return migrate_deliveries(store, inbox if through is None else inbox.where(f"delivery_no <= {through}"))
 
 
-def _waiting(store: Store, inbox: DataFrame) -> DataFrame:
-    done = store.progress(LAST_DELIVERY)
-    return inbox if done is None else inbox.where(f"delivery_no > {done}")
-
-
 def _receive(store: Store, files: DataFrame) -> Store:
-    return store.publish(append={INBOX: files}, compact={INBOX: lambda inbox: _waiting(store, inbox)})
+    return store.publish(append={INBOX: files}, compact={INBOX: lambda inbox: pending(store, inbox)})
 
 
 def _migrate_complete(store: Store) -> None:
     marker = "from_json(IF(upload_type = 'dump_end', file_text, NULL), 'files bigint, after bigint')"
     complete = (
-        _waiting(store, store.table(INBOX))
+        pending(store, store.table(INBOX))
         .groupBy("delivery_no")
         .agg(expr(f"max({marker}) AS marker"), expr("count(DISTINCT IF(upload_type = 'dump', upload_id, NULL)) AS files"))
         .where("files >= marker.files")

@@ -1,6 +1,7 @@
 """Helpers that build small tables for tests."""
 
 import datetime
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,10 +33,10 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(columns))
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a plain store; the tables that are not given are empty."""
+def write_tables(folder: Path, absent: Sequence[str] = (), **tables: list[dict]) -> str:
+    """Write a plain store. The tables that are not given are empty, unless they are to be ``absent``."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in schemas.TABLES:
+    for name in schemas.TABLES.keys() - absent:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

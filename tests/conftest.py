@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from shedflow.session import build_session
+from shedflow.sources.store import Store
+from tests.building import write_tables
+from tests.model.values import Tables
 from tests.odd_shop import write_odd_shop
 
 
@@ -12,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, which the JVM's quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -57,3 +62,23 @@ def many_tasks(configure):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )
+
+
+@pytest.fixture
+def store_of(spark, tmp_path):
+    """Build a plain store from rows, and open it with an output folder of its own."""
+
+    def build(**tables: list[dict]) -> Store:
+        return Store.open(spark, write_tables(tmp_path / "live", **tables), str(tmp_path / "published"))
+
+    return build
+
+
+@pytest.fixture
+def odd_store(spark, odd_shop, tmp_path) -> Store:
+    return Store.open(spark, odd_shop, str(tmp_path / "published"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables(odd_shop) -> Tables:
+    return Tables(odd_shop)

@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Context, Decimal
-from functools import cache
+from functools import cache, wraps
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -34,7 +34,7 @@ class Tables:
 
 def listed(function):
     """Run a generator of rows once per argument."""
-    return cache(lambda *arguments: list(function(*arguments)))
+    return cache(wraps(function)(lambda *arguments: list(function(*arguments))))
 
 
 def grouped(rows, key):

@@ -1,10 +1,13 @@
-"""Every named query with an exact answer against the brute-force model."""
+"""Every named query with an exact answer against the brute-force model, and against its SQL if it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+import duckdb
 import pytest
 
+from shedflow import schemas
+from shedflow.plans import orders_sql, results_sql, sync_sql
 from shedflow.plans.registry import named_queries
 from tests.comparing import assert_same_rows, rows_of
 from tests.model import documents, dumps, orders, payloads, reports, results, storefront, streams, sync
@@ -17,6 +20,12 @@ MODEL = {
     for module in (documents, dumps, orders, payloads, reports, results, storefront, streams, sync)
     if hasattr(module, name)
 }
+SQL = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in (orders_sql, results_sql, sync_sql)
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+} | {"stream_notifications": orders_sql.NOTIFICATION_OUTBOX_SQL}
 ESTIMATES = {"approx_test_reach", "approx_turnaround", "carrier_prediction", "test_recommendations"}
 FREE_COLUMNS = {"sync_meta": ["meta_id"]}
 
@@ -43,6 +52,15 @@ def test_query_matches_the_model(answers, name):
     assert_same_rows(running[name].result(), MODEL[name](tables_at(folder)))
 
 
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(answers, name):
+    folder, running = answers
+    with duckdb.connect() as database:
+        for table in schemas.TABLES:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        assert_same_rows(running[name].result(), database.sql(SQL[name]).fetchall())
+
+
 def test_every_query_is_modelled_or_an_estimate():
     assert set(QUERIES) == set(MODEL) | ESTIMATES
 
