@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from shedflow.operators import export, lab
 from shedflow.operators.export import ExportFilter
-from shedflow.operators.specimens import specimens
 from shedflow.sources.csv_output import write_csv
 from shedflow.sources.scratch import checkpoint
 from shedflow.sources.shop import Shop, live_shop
@@ -41,7 +40,7 @@ def write_wide_export(
     """Export the selected orders to a subfolder named after the run time, by default now in GMT."""
     rows = checkpoint(export.wide_rows(export.exported_specimens(shop, selection)))
     numbers = export.mutation_numbers(rows)
-    if not numbers and export.orders_with_products(shop, selection.products).where(selection.condition()).isEmpty():
+    if not numbers and export.selected_orders(shop, selection).isEmpty():
         _log.warning("No order matches %s; nothing was written.", selection)
         return Export(rows, None)
     path = f"{folder}/orders_{run_at or datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}"
@@ -52,32 +51,31 @@ def write_wide_export(
 
 def write_worksheet(shop: Shop, path: str, order_ids: Iterable[int] | None = None) -> DataFrame:
     """Write the worksheet of the listed orders, by default of all, as CSV, and return its rows."""
-    rows = checkpoint(lab.worksheet(lab.ordered_specimens(shop, order_ids)))
+    rows = checkpoint(lab.worksheet(lab.ordered_items(shop, order_ids)))
     write_csv(rows.orderBy("order_id", "item_id", "row_no"), WORKSHEET_COLUMNS, path)
     return rows
 
 
 def publish_labels(store: Store, order_ids: Iterable[int] | None = None) -> Store:
     """Publish ``specimen_labels``, with files and rows in print order, order after order."""
-    rows = checkpoint(lab.labels(lab.ordered_specimens(live_shop(store), order_ids)))
+    rows = checkpoint(lab.labels(lab.ordered_items(live_shop(store), order_ids)))
     return store.publish({"specimen_labels": rows.orderBy("order_id", "item_id", "label_no")})
 
 
 def publish_reports(store: Store, order_ids: Iterable[int] | None = None) -> Store:
     """Publish ``order_reports``: the nested records from which result reports are rendered."""
     shop = live_shop(store)
-    return store.publish({"order_reports": lab.order_reports(lab.ordered_specimens(shop, order_ids), shop.itemmeta)})
+    return store.publish({"order_reports": lab.order_reports(lab.ordered_lines(shop, order_ids), shop.itemmeta)})
 
 
 def publish_customer_view(store: Store) -> Store:
     """Publish what customers see of their orders: ``customer_result_status`` and ``customer_item_meta``."""
     shop = live_shop(store)
-    payloads = checkpoint(
-        lab.ordered_payloads(shop).select("item_id", "order_id", "customer_id", "payload_format", "panel", "calculator")
-    )
+    needed = ["item_id", "order_id", "customer_id", "payload_format", "specimens"]
+    items = checkpoint(lab.ordered_items(shop).selectExpr(needed))
     return store.publish(
         {
-            "customer_result_status": lab.customer_status(specimens(payloads), shop.itemmeta),
-            "customer_item_meta": lab.customer_item_meta(shop, payloads),
+            "customer_result_status": lab.customer_status(items, shop.itemmeta),
+            "customer_item_meta": lab.customer_item_meta(shop, items),
         }
     )

@@ -11,10 +11,10 @@ from shedflow.functions.sql import Sql, let, literal, one_of
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import lookups
 from shedflow.operators.ordering import number_rows
-from shedflow.operators.orders import HAS_DEFAULT_STATUS, line_items, order_headers, order_view
+from shedflow.operators.orders import HAS_DEFAULT_STATUS, line_items, lines_of, order_view
 from shedflow.operators.payloads import PRODUCT_ID, line_payloads
 from shedflow.operators.slots import EXPORT, is_main_field, is_test_field
-from shedflow.operators.specimens import specimens
+from shedflow.operators.specimens import specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import EXPORTED_PRODUCTS, GENETICS_LABEL, IDENTIFIER_LABEL, UNEXPORTED_LABELS
 
@@ -60,19 +60,25 @@ def orders_with_products(shop: Shop, products: tuple[int, ...] = EXPORTED_PRODUC
     return order_view(shop).join(order_ids, "order_id", "left_semi")
 
 
+def selected_orders(shop: Shop, selection: ExportFilter) -> DataFrame:
+    """The rows of ``order_view`` that pass the filter."""
+    return orders_with_products(shop, selection.products).where(selection.condition())
+
+
 def exported_specimens(shop: Shop, selection: ExportFilter = ExportFilter()) -> DataFrame:
     """The specimens of all lines of the selected orders."""
-    return specimens(line_payloads(shop, orders_with_products(shop, selection.products).where(selection.condition())))
+    lines = lines_of(selected_orders(shop, selection), shop.items)
+    return specimen_rows(with_specimens(line_payloads(lines, shop.itemmeta)))
 
 
-def wide_rows(specimen_rows: DataFrame) -> DataFrame:
+def wide_rows(specimens: DataFrame) -> DataFrame:
     """One row per specimen. ``mutations`` runs up to its own last cell, with empty text in the gaps."""
 
     def up_to_last(cells: Sql) -> Sql:
         width = f"coalesce(array_max(transform({cells}, (cell, i) -> IF(cell IS NULL, 0, i + 1))), 0)"
         return f"transform(slice({cells}, 1, {width}), cell -> coalesce(cell, ''))"
 
-    return specimen_rows.selectExpr(
+    return specimens.selectExpr(
         "order_id",
         "item_id",
         "specimen_no",
@@ -89,13 +95,13 @@ def mutation_numbers(rows: DataFrame) -> list[int]:
     return sorted(at + 1 for (at,) in used.collect())
 
 
-def long_cells(specimen_rows: DataFrame) -> DataFrame:
+def long_cells(specimens: DataFrame) -> DataFrame:
     """The test cells, one row each."""
-    cells = specimen_rows.selectExpr("item_id", "specimen_no", f"posexplode({_cells()}) AS (at, test)")
+    cells = specimens.selectExpr("item_id", "specimen_no", f"posexplode({_cells()}) AS (at, test)")
     return cells.where("test IS NOT NULL").selectExpr("item_id", "specimen_no", "at + 1 AS mutation_no", "test")
 
 
-def discover_columns(specimen_rows: DataFrame) -> DataFrame:
+def discover_columns(specimens: DataFrame) -> DataFrame:
     """Every column name that the specimens bring, stray labels included, numbered by first appearance."""
 
     def mutation_names(cells: Sql) -> Sql:
@@ -109,7 +115,7 @@ def discover_columns(specimen_rows: DataFrame) -> DataFrame:
         ELSE array(f.label) END))"""
     named = f"concat(array({customer}, {shade_id}), IF(payload_format = 'panel', {of_panel}, {of_fields}))"
     # Every row also offers the genetics column as a fallback, which sorts after all real mentions.
-    mentions = specimen_rows.selectExpr(
+    mentions = specimens.selectExpr(
         "*", f"posexplode(concat(array({genetics}), array_distinct({named}))) AS (at, column_name)"
     )
     columns = (
@@ -131,7 +137,8 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
     Requests are never paired with orders. Orders are summed per status, customer and day into running
     totals, and a request reads the totals at the two ends of its range.
     """
-    per_order = specimens(line_payloads(shop, order_headers(shop.posts))).groupBy("order_id").count()
+    items = with_specimens(line_payloads(line_items(shop.items), shop.itemmeta))
+    per_order = items.groupBy("order_id").agg(expr("sum(array_size(specimens)) AS specimens"))
     # An order counts under its own status and customer, and under the wildcards '' and 0.
     sales = (
         orders_with_products(shop)
@@ -143,7 +150,7 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
             "explode(array_distinct(array(customer_id, 0))) AS customer",
             f"coalesce(unix_date(CAST(created_at AS date)), {_BEFORE_ALL_DAYS}) AS day",
             "1 AS orders",
-            "coalesce(count, 0) AS specimens",
+            "coalesce(specimens, 0) AS specimens",
         )
     )
     before = f"coalesce(unix_date(start_date), {_BEFORE_ALL_DAYS}) - 1"

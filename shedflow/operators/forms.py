@@ -11,7 +11,7 @@ from shedflow.functions.text import extract_all, money
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import lookups, visible_item_meta
 from shedflow.operators.orders import line_items
-from shedflow.operators.payloads import PRODUCT_ID, decode_payloads
+from shedflow.operators.payloads import PAYLOAD_KEYS, PRODUCT_ID, decode_payloads
 from shedflow.sources.scratch import checkpoint
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import (
@@ -72,19 +72,24 @@ def calculator_meta(upgraded: DataFrame) -> DataFrame:
     )
 
 
-def read_forms_as_calculators(payloads: DataFrame, texts: DataFrame, itemmeta: DataFrame) -> DataFrame:
-    """Give form items the specimens that an upgrade would; ``source_format`` keeps their stored format.
+def decode_with_forms(lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """Like ``line_payloads``, but a form has the calculator that an upgrade would give it, as far as tests go.
 
-    ``payloads`` are decoded rows of ``texts``, the lookups of payloads, ``form_text`` and ``product_text``.
+    ``source_format`` is the format as stored, and ``product_id`` is the line's.
     """
+    texts = lookups(itemmeta, "item_id", **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
     forms = decode_payloads(texts.where("form_text != ''")).where(f"payload_format = 'form' AND {_LACKS_CALCULATOR}")
-    rows = _form_rows(itemmeta.where(one_of("meta_key", _SPECIMEN_LABELS)), forms.select("item_id", "product_text"))
-    # With the product on both sides, both need the same lookups and share one scan and shuffle of them.
-    joined = payloads.join(rows.withColumnRenamed("product_text", "form_product"), "item_id", "left")
-    return joined.selectExpr(
-        "* EXCEPT (payload_format, calculator, form_rows, form_product)",
+    # Both uses of the lookups keep all their columns, so that they can share one scan and one shuffle.
+    rows = _form_rows(
+        itemmeta.where(one_of("meta_key", _SPECIMEN_LABELS)), forms.selectExpr("item_id", "product_text AS form_product")
+    )
+    stored = texts.where("panel_text != '' OR calculator_text != '' OR form_text != ''")
+    return decode_payloads(stored.join(rows, "item_id", "left").join(lines, "item_id")).selectExpr(
+        *lines.columns,
+        f"{PRODUCT_ID} AS product_id",
         "payload_format AS source_format",
         "IF(form_rows IS NULL, payload_format, 'calculator') AS payload_format",
+        "panel",
         f"""struct(IF(form_product = product_text, product_text, calculator.product_id) AS product_id,
                    IF(form_rows IS NULL, calculator.fields, {_fields()}) AS fields) AS calculator""",
     )

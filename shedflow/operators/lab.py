@@ -5,41 +5,41 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from shedflow.functions.arrays import last
-from shedflow.functions.slot_keys import SLOT_KEY, UNIQUE_ID
+from shedflow.functions.arrays import split_before
+from shedflow.functions.slot_keys import UNIQUE_ID
 from shedflow.functions.sql import literal, one_of
 from shedflow.operators import slots as readings
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import visible_item_meta
 from shedflow.operators.ordering import sum_before
-from shedflow.operators.orders import lines_of, order_headers, order_view
+from shedflow.operators.orders import lines_of, order_view
 from shedflow.operators.payloads import line_payloads
 from shedflow.operators.results import RESULT_STATUS, with_results
-from shedflow.operators.slots import slots, slots_of_specimen
-from shedflow.operators.specimens import details, specimens
+from shedflow.operators.slots import slots, slots_by_key, slots_of_specimen
+from shedflow.operators.specimens import details, last_genetics, specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import COMMENT_LABEL, GENETICS_LABEL, LABELS_PER_PAGE, THREE_TESTS_LABEL
+from shedflow.vocabulary import COMMENT_LABEL, LABELS_PER_PAGE, THREE_TESTS_LABEL
 
-# A report record ends after about this many specimens and tests, and the order goes on in the next.
-REPORT_PART_SIZE = 50_000
+# A report record holds at most this many line items; a larger order goes on in the next record.
+ITEMS_PER_REPORT_PART = 1000
 
 _STATUS_COLUMNS = ["order_id", "item_id", "row_no", "specimen_no", "specimen_id", "kind", "test_idx", "test", "result"]
 
 
-def ordered_payloads(shop: Shop, order_ids: Iterable[int] | None = None) -> DataFrame:
-    """The decoded lines of the listed orders, by default of all, with the columns of ``order_view``."""
+def ordered_lines(shop: Shop, order_ids: Iterable[int] | None = None) -> DataFrame:
+    """The line items of the listed orders, by default of all, with the columns of ``order_view``."""
     orders = order_view(shop)
-    return line_payloads(shop, orders if order_ids is None else orders.where(one_of("order_id", order_ids)))
+    return lines_of(orders if order_ids is None else orders.where(one_of("order_id", order_ids)), shop.items)
 
 
-def ordered_specimens(shop: Shop, order_ids: Iterable[int] | None = None) -> DataFrame:
-    """The specimens of ``ordered_payloads``: the input of every document below."""
-    return specimens(ordered_payloads(shop, order_ids))
+def ordered_items(shop: Shop, order_ids: Iterable[int] | None = None) -> DataFrame:
+    """The ``ordered_lines`` that have a payload, ``with_specimens``: the ``items`` that the documents below take."""
+    return with_specimens(line_payloads(ordered_lines(shop, order_ids), shop.itemmeta))
 
 
-def worksheet(specimen_rows: DataFrame) -> DataFrame:
+def worksheet(items: DataFrame) -> DataFrame:
     """One row per test, with the key under which its result is expected back."""
-    return slots(specimen_rows, readings.WORKSHEET).selectExpr(
+    return slots(items, readings.WORKSHEET).selectExpr(
         "order_id",
         "item_id",
         "row_no",
@@ -51,50 +51,47 @@ def worksheet(specimen_rows: DataFrame) -> DataFrame:
     )
 
 
-def key_collisions(specimen_rows: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def key_collisions(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """The worksheet keys that several tests share. Only calculators can have them."""
-    shared = (
-        slots(specimen_rows.where("payload_format = 'calculator'"), readings.WORKSHEET)
-        .groupBy(*SLOT_KEY, "order_id", "specimen_id")
-        .agg(expr("sort_array(collect_list(struct(pos, test))).test AS tests"))
-        .where("size(tests) > 1")
+    shared = f"filter({slots_by_key(slots_of_specimen(readings.WORKSHEET))}, rivals -> size(rivals) > 1)"
+    keys = (
+        specimen_rows(items.where("payload_format = 'calculator'"))
+        .selectExpr("*", f"explode({shared}) AS rivals")
+        .selectExpr("*", "rivals[0].kind AS kind", "rivals[0].test_idx AS test_idx")
     )
-    return with_results(shared, itemmeta).selectExpr(
+    return with_results(keys, itemmeta).selectExpr(
         f"{UNIQUE_ID} AS unique_id",
         "order_id",
         "item_id",
         "specimen_id AS snake_id",
-        "tests",
-        "size(array_distinct(tests)) AS distinct_tests",
+        "rivals.test AS tests",
+        "size(array_distinct(rivals.test)) AS distinct_tests",
         "result",
     )
 
 
-def staff_status(specimen_rows: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def staff_status(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """Every test with its result and status, as staff see it."""
-    return with_results(slots(specimen_rows, readings.STAFF), itemmeta).selectExpr(*_STATUS_COLUMNS, RESULT_STATUS)
+    return with_results(slots(items, readings.STAFF), itemmeta).selectExpr(*_STATUS_COLUMNS, RESULT_STATUS)
 
 
-def customer_status(specimen_rows: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def customer_status(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """Every test with its result and status, as its customer sees it."""
-    answered = with_results(slots(specimen_rows, readings.CUSTOMER), itemmeta)
+    answered = with_results(slots(items, readings.CUSTOMER), itemmeta)
     return answered.selectExpr("customer_id", *_STATUS_COLUMNS, RESULT_STATUS)
 
 
-def customer_item_meta(shop: Shop, payloads: DataFrame) -> DataFrame:
+def customer_item_meta(shop: Shop, items: DataFrame) -> DataFrame:
     """The visible meta rows that customers see under the lines that are not calculators."""
-    calculators = payloads.where("payload_format = 'calculator'").select("item_id")
-    lines = lines_of(order_headers(shop.posts), shop.items).join(calculators, "item_id", "left_anti")
+    calculators = items.where("payload_format = 'calculator'").select("item_id")
+    lines = ordered_lines(shop).join(calculators, "item_id", "left_anti")
     return lookup_join(visible_item_meta(shop.itemmeta), lines.select("item_id", "order_id"), "item_id")
 
 
-def labels(specimen_rows: DataFrame, per_page: int = LABELS_PER_PAGE) -> DataFrame:
+def labels(items: DataFrame, per_page: int = LABELS_PER_PAGE) -> DataFrame:
     """One sample-bag label per test. A calculator's label shows the genetics stated above its field."""
-    stated = last("filter(stated_genetics, f -> f.pos < pos)")
-    with_genetics = specimen_rows.selectExpr(
-        "*", f"filter(fields, f -> f.label = {literal(GENETICS_LABEL)}) AS stated_genetics"
-    )
-    return slots(with_genetics, readings.LABELS).selectExpr(
+    genetics = f"IF(slot.source = 'panel', specimen.genetics, {last_genetics('specimen.fields', before='slot.pos')})"
+    return slots(items, readings.LABELS, genetics=genetics).selectExpr(
         "order_id",
         "item_id",
         "row_no AS label_no",
@@ -102,43 +99,63 @@ def labels(specimen_rows: DataFrame, per_page: int = LABELS_PER_PAGE) -> DataFra
         "specimen_id",
         "CASE source WHEN 'panel' THEN 'Test' WHEN 'list' THEN 'Additional Test' ELSE 'Requested Test' END AS caption",
         "test",
-        f"IF(source = 'panel', genetics, coalesce({stated}.value, '')) AS genetics",
+        "genetics",
         f"source = 'panel' AND row_no % {literal(per_page)} = 0 AS page_break_after",
     )
 
 
-def order_reports(specimen_rows: DataFrame, itemmeta: DataFrame, part_size: int = REPORT_PART_SIZE) -> DataFrame:
-    """One nested record per order, with its specimens, their details, tests and results in reading order.
+def order_reports(lines: DataFrame, itemmeta: DataFrame, items_per_part: int = ITEMS_PER_REPORT_PART) -> DataFrame:
+    """One nested record per order of ``ordered_lines``: its specimens, their details, tests and results, in order.
 
     An order too large for one record continues under ``part_no`` 2, 3 and so on.
     """
-    section = f"""CASE WHEN source = 'panel' THEN 'Test'
-                       WHEN source = 'main' THEN 'Main Test'
-                       WHEN source = 'sex' THEN 'Result'
-                       WHEN label = {literal(THREE_TESTS_LABEL)} THEN '3 Tests'
+    parts = sum_before(lines.select("order_id", "item_id"), ["order_id"], ["item_id"], rank="1").selectExpr(
+        "order_id", "item_id", f"CAST(rank DIV {literal(items_per_part)} + 1 AS int) AS part_no"
+    )
+    section = f"""CASE WHEN slot.source = 'panel' THEN 'Test'
+                       WHEN slot.source = 'main' THEN 'Main Test'
+                       WHEN slot.source = 'sex' THEN 'Result'
+                       WHEN slot.label = {literal(THREE_TESTS_LABEL)} THEN '3 Tests'
                        ELSE 'Secondary Test' END"""
-    line = f"""struct(pos, test_idx, {section} AS section,
-                      IF(source = 'list', piece_count, NULL) AS piece_count, test, result)"""
-    tests = specimen_rows.selectExpr("*", f"{details(COMMENT_LABEL)} AS details").selectExpr(
-        "*", f"inline_outer({slots_of_specimen(readings.REPORT)})"
+    # A specimen's heading travels through the shuffles on its first row only.
+    tests = (
+        specimen_rows(with_specimens(line_payloads(parts, itemmeta)))
+        .selectExpr("*", f"struct(specimen_id, genetics, {details(COMMENT_LABEL)} AS details) AS heading")
+        .selectExpr("*", f"posexplode_outer({slots_of_specimen(readings.REPORT)}) AS (at, slot)")
+        .selectExpr(
+            "order_id",
+            "part_no",
+            "item_id",
+            "specimen_no",
+            "at",
+            "IF(at > 0, NULL, heading) AS heading",
+            f"{section} AS section",
+            "IF(slot.source = 'list', slot.piece_count, NULL) AS piece_count",
+            "slot.kind",
+            "slot.test_idx",
+            "slot.test",
+        )
     )
-    answered = (
+    rows = "sort_array(collect_list(struct(item_id, specimen_no, at, heading, section, piece_count, test, result)))"
+    specimens = f"""transform({split_before(rows, lambda row: f"{row}.heading IS NOT NULL")}, own -> struct(
+        own[0].item_id AS item_id, own[0].specimen_no AS specimen_no, own[0].heading.specimen_id AS specimen_id,
+        own[0].heading.genetics AS genetics, own[0].heading.details AS details,
+        transform(filter(own, t -> t.at IS NOT NULL), t -> struct(t.section, t.piece_count, t.test, t.result)) AS tests))"""
+    return (
         with_results(tests, itemmeta)
-        .groupBy("order_id", "item_id", "specimen_no", "specimen_id", "genetics", "details")
-        .agg(expr(f"sort_array(collect_list(IF(test IS NULL, NULL, {line}))) AS tests"))
+        .groupBy("order_id", "part_no")
+        .agg(expr("count(test) AS test_count"), expr(f"{specimens} AS specimens"))
     )
-    placed = sum_before(answered, ["order_id"], ["item_id", "specimen_no"], lines_before="size(tests)", rank="1")
-    numbered = """transform(tests, (t, i) -> struct(
-        CAST(lines_before + i + 1 AS int) AS line_no, t.section, t.piece_count, t.test, t.result))"""
-    specimen = f"struct(item_id, specimen_no, specimen_id, genetics, details, {numbered} AS tests)"
-    part_no = expr(f"CAST((lines_before + rank) DIV {literal(part_size)} + 1 AS int) AS part_no")
-    return placed.groupBy("order_id", part_no).agg(expr(f"sort_array(collect_list({specimen})) AS specimens"))
 
 
 def report_lines(reports: DataFrame) -> DataFrame:
-    """The records of ``order_reports`` as one row per test."""
+    """The records of ``order_reports`` as one row per test, numbered through the whole order."""
+    through = "sum(test_count) OVER (PARTITION BY order_id ORDER BY part_no)"
+    continued = reports.selectExpr("order_id", "part_no", f"{through} - test_count AS earlier").where("earlier > 0")
+    lines = """flatten(transform(specimens, s ->
+        transform(s.tests, test -> struct(s.item_id, s.specimen_no, s.specimen_id, test))))"""
     return (
-        reports.selectExpr("order_id", "inline(specimens)")
-        .selectExpr("*", "inline(tests)")
-        .select("order_id", "line_no", "item_id", "specimen_no", "specimen_id", "section", "piece_count", "test", "result")
+        reports.join(continued, ["order_id", "part_no"], "left")
+        .selectExpr("*", f"posexplode({lines}) AS (at, line)")
+        .selectExpr("order_id", "CAST(coalesce(earlier, 0) + at + 1 AS int) AS line_no", "line.* EXCEPT (test)", "line.test.*")
     )

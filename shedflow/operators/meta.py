@@ -25,7 +25,8 @@ def lookups(meta: DataFrame, owner: str, **keys: str) -> DataFrame:
         expr(f"coalesce(min_by(meta_value, IF(meta_key = {literal(key)}, meta_id, NULL)), '') AS {name}")
         for name, key in keys.items()
     )
-    wanted = meta.where(one_of("meta_key", keys.values()))
+    # Joins infer the null test. Stating it keeps all uses of one lookup alike, so that they share their shuffle.
+    wanted = meta.where(f"{one_of('meta_key', keys.values())} AND {owner_column(meta)} IS NOT NULL")
     return wanted.groupBy(expr(f"{owner_column(meta)} AS {owner}")).agg(*firsts)
 
 

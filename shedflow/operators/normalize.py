@@ -2,19 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from shedflow.functions.arrays import group_in_order
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.functions.sql import Sql, let
 from shedflow.functions.text import cleaned
-from shedflow.operators.forms import read_forms_as_calculators
-from shedflow.operators.meta import lookups
+from shedflow.operators.forms import decode_with_forms
 from shedflow.operators.orders import lines_of, order_view
-from shedflow.operators.payloads import PAYLOAD_KEYS, PRODUCT_ID, decode_payloads
 from shedflow.operators.results import with_results
-from shedflow.operators.slots import PLAIN_NAMES, slots_of_specimen
-from shedflow.operators.specimens import specimens
+from shedflow.operators.slots import PLAIN_NAMES, slots_by_key, slots_of_specimen
+from shedflow.operators.specimens import specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import FORM_KEY
 
 SPECIMEN_COLUMNS = [
     "order_id",
@@ -30,12 +26,8 @@ SPECIMEN_COLUMNS = [
 
 def all_specimens(shop: Shop, orders: Sql = "true") -> DataFrame:
     """The specimens of the orders that meet a condition on ``order_view``, with forms read as calculators."""
-    texts = lookups(shop.itemmeta, "item_id", **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
-    lines = texts.where("panel_text != '' OR calculator_text != '' OR form_text != ''").join(
-        lines_of(order_view(shop).where(orders), shop.items), "item_id"
-    )
-    payloads = decode_payloads(lines.selectExpr("*", f"{PRODUCT_ID} AS product_id"))
-    return specimens(read_forms_as_calculators(payloads, texts, shop.itemmeta)).selectExpr(
+    lines = lines_of(order_view(shop).where(orders), shop.items)
+    return specimen_rows(with_specimens(decode_with_forms(lines, shop.itemmeta))).selectExpr(
         "item_id",
         "specimen_no",
         *SPECIMEN_COLUMNS[:-1],
@@ -46,17 +38,16 @@ def all_specimens(shop: Shop, orders: Sql = "true") -> DataFrame:
     )
 
 
-def specimen_tests(specimen_rows: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def specimen_tests(specimens: DataFrame, itemmeta: DataFrame) -> DataFrame:
     """One row per slot key of ``all_specimens``, with its plain ``test_name`` and its result.
 
     Of several tests that share a key, the first counts.
     """
 
-    def first_per_key(found: str) -> str:
-        by_key = group_in_order(found, lambda slot: f"IF({slot}.kind = 'M', -1, {slot}.test_idx)")
-        return f"IF(source_format = 'panel', {found}, transform({by_key}, rivals -> rivals[0]))"
+    def first_per_key(found: Sql) -> Sql:
+        return f"IF(source_format = 'panel', {found}, transform({slots_by_key(found)}, rivals -> rivals[0]))"
 
-    tests = specimen_rows.selectExpr("*", f"inline({let(slots_of_specimen(PLAIN_NAMES), first_per_key)})")
+    tests = specimens.selectExpr("*", f"inline({let(slots_of_specimen(PLAIN_NAMES), first_per_key)})")
     return with_results(tests.selectExpr(*SLOT_KEY, *SPECIMEN_COLUMNS, "test AS test_name"), itemmeta)
 
 

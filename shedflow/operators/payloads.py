@@ -2,6 +2,9 @@
 
 An item holds a *panel* (the current format: a list of specimens), a *calculator* (a flat list of
 labelled fields) or a *form* (the same fields as plain meta rows). The newest usable format counts.
+
+Spark forgets how rows are partitioned when they pass through Python. Joins by item therefore come
+before decoding, where they reuse the shuffle of the lookups, and what follows it stays within the row.
 """
 
 from pyspark.sql import DataFrame
@@ -51,9 +54,9 @@ def item_payloads(itemmeta: DataFrame) -> DataFrame:
     return decode_payloads(payload_texts(itemmeta))
 
 
-def line_payloads(shop: Shop, orders: DataFrame) -> DataFrame:
-    """The lines of the given orders that have a payload. Only these are decoded."""
-    return decode_payloads(payload_texts(shop.itemmeta).join(lines_of(orders, shop.items), "item_id"))
+def line_payloads(lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """The given lines that have a payload. Only these are decoded."""
+    return decode_payloads(payload_texts(itemmeta).join(lines, "item_id"))
 
 
 def item_panels(itemmeta: DataFrame) -> DataFrame:

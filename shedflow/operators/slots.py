@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shedflow.functions.arrays import group_in_order
 from shedflow.functions.sql import Sql, let, literal, one_of
 from shedflow.functions.text import (
     bare,
@@ -140,28 +141,36 @@ PLAIN_NAMES = Reading(
 )
 
 
-def slots_of_specimen(reading: Reading) -> Sql:
+def slots_of_specimen(reading: Reading, tests: Sql = "tests", fields: Sql = "fields") -> Sql:
     """A specimen's slots in order: ``array<struct<source, label, pos, kind, test_idx, piece_count, test>>``.
 
     ``source`` is ``panel``, ``main``, ``list`` or ``sex``; ``label`` and ``pos`` are the field's.
     """
-    panel = f"struct('panel' AS source, '' AS label, 0 AS pos, {reading.of_panel('tests')} AS tests)"
-    fields = f"""transform(filter(fields, f -> {is_test_field("f")}), f -> struct(
+    of_panel = f"struct('panel' AS source, '' AS label, 0 AS pos, {reading.of_panel(tests)} AS tests)"
+    of_fields = f"""transform(filter({fields}, f -> {is_test_field("f")}), f -> struct(
         IF({is_main_field("f")}, 'main', 'list') AS source, f.label, f.pos, {reading.of_field("f")} AS tests))"""
     sex = f"struct('sex' AS source, '' AS label, {_AFTER_ALL_FIELDS} AS pos, array({literal(SEX_TEST)}) AS tests)"
     implied = f"IF(sex_test, array({sex}), array())" if reading.sex_test else "array()"
-    every = f"""flatten(transform(concat(array({panel}), {fields}, {implied}), g ->
+    every = f"""flatten(transform(concat(array({of_panel}), {of_fields}, {implied}), g ->
         transform(g.tests, (test, test_idx) -> struct(
             g.source, g.label, g.pos, IF(g.source IN ('main', 'sex'), 'M', 'S') AS kind,
             test_idx, size(g.tests) AS piece_count, test))))"""
     return f"filter({every}, slot -> slot.test IS NOT NULL)"
 
 
-def slots(specimen_rows: DataFrame, reading: Reading) -> DataFrame:
-    """One row per slot, with its specimen's columns. ``row_no`` numbers an item's slots from 1.
+def slots_by_key(found: Sql) -> Sql:
+    """The ``slots_of_specimen`` grouped by slot key. Two main fields, or two lists, give their tests the same keys."""
+    return group_in_order(found, lambda slot: f"IF({slot}.kind = 'M', -1, {slot}.test_idx)")
 
-    The window holds the slots of one payload, which came from a single stored value.
+
+def slots(items: DataFrame, reading: Reading, **more: Sql) -> DataFrame:
+    """One row per slot of ``with_specimens``, with its specimen's number and id. ``row_no`` counts an item's from 1.
+
+    ``more`` adds columns that are computed from the ``specimen`` and the ``slot``.
     """
-    return specimen_rows.selectExpr("*", f"inline({slots_of_specimen(reading)})").selectExpr(
-        "*", "row_number() OVER (PARTITION BY item_id ORDER BY specimen_no, pos, test_idx) AS row_no"
+    columns = ["at + 1 AS specimen_no", "specimen.specimen_id", *(f"{value} AS {name}" for name, value in more.items())]
+    own = slots_of_specimen(reading, "specimen.tests", "specimen.fields")
+    every = f"flatten(transform(specimens, (specimen, at) -> transform({own}, slot -> struct({', '.join(columns)}, slot))))"
+    return items.selectExpr("*", f"posexplode({every}) AS (row_idx, row)").selectExpr(
+        "* EXCEPT (row_idx, row)", "row_idx + 1 AS row_no", "row.* EXCEPT (slot)", "row.slot.*"
     )

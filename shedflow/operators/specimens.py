@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from shedflow.functions.arrays import group_in_order, last, split_before
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount, cleaned, is_blank, trimmed, whole_number
+from shedflow.operators.payloads import item_payloads
 from shedflow.vocabulary import (
     COMMENT_LABEL,
     GENETICS_LABEL,
@@ -18,28 +19,45 @@ from shedflow.vocabulary import (
 )
 
 
-def specimens(
+def with_specimens(
     payloads: DataFrame, *, identifier_label: str = IDENTIFIER_LABEL, sex_test_product: int = SEX_TEST_PRODUCT
 ) -> DataFrame:
-    """One row per specimen of either format, numbered from 1 per item, with all the columns of its payload.
+    """Add ``specimens`` to decoded payloads: one array of the same shape for panels and calculators.
 
     A panel specimen has ``tests`` and no ``fields``; a calculator specimen has the reverse, and its
-    ``genetics`` are the last that it states. ``sex_test`` tells whether the product implies that test.
+    ``genetics`` are the last that it states. ``sex_test`` tells whether the item implies that test.
     """
     of_panel = f"""transform(panel, s -> struct(
         {cleaned("s.id")} AS specimen_id, {cleaned("s.genetics")} AS genetics, s.tests,
         CAST(array() AS array<struct<pos: int, label: string, value: string>>) AS fields))"""
-    stated = last(f"filter(own, f -> f.label = {literal(GENETICS_LABEL)})")
     of_calculator = f"""transform({_fields_by_specimen("calculator.fields", identifier_label)}, own -> struct(
-        {trimmed("own[0].value")} AS specimen_id, coalesce({stated}.value, '') AS genetics,
+        {trimmed("own[0].value")} AS specimen_id, {last_genetics("own")} AS genetics,
         CAST(array() AS array<string>) AS tests, own AS fields))"""
     sex_product = f"{whole_number('calculator.product_id')} <=> {literal(sex_test_product)}"
-    unnested = payloads.selectExpr("*", f"payload_format = 'calculator' AND {sex_product} AS sex_test").selectExpr(
+    return payloads.selectExpr(
         "*",
-        f"""posexplode(CASE payload_format WHEN 'panel' THEN {of_panel} WHEN 'calculator' THEN {of_calculator} END)
-            AS (specimen_idx, specimen)""",
+        f"CASE payload_format WHEN 'panel' THEN {of_panel} WHEN 'calculator' THEN {of_calculator} END AS specimens",
+        f"payload_format = 'calculator' AND {sex_product} AS sex_test",
     )
-    return unnested.selectExpr("* EXCEPT (specimen_idx, specimen)", "specimen_idx + 1 AS specimen_no", "specimen.*")
+
+
+def specimen_rows(items: DataFrame) -> DataFrame:
+    """One row per specimen of ``with_specimens``, numbered from 1 per item, with the columns of its item."""
+    return items.selectExpr(
+        "* EXCEPT (specimens)",
+        "inline(transform(specimens, (s, i) -> struct(i + 1 AS specimen_no, s.specimen_id, s.genetics, s.tests, s.fields)))",
+    )
+
+
+def stored_specimens(itemmeta: DataFrame) -> DataFrame:
+    """The ``specimen_rows`` of all stored payloads, whether or not their item or its order exists."""
+    return specimen_rows(with_specimens(item_payloads(itemmeta)))
+
+
+def last_genetics(fields: Sql, before: Sql | None = None) -> Sql:
+    """The last genetics that a specimen's fields state, or that they state before a position; else empty."""
+    stating = f"g.label = {literal(GENETICS_LABEL)}" + (f" AND g.pos < {before}" if before else "")
+    return f"coalesce({last(f'filter({fields}, g -> {stating})')}.value, '')"
 
 
 def panel_specimens(panels: DataFrame) -> DataFrame:
@@ -54,9 +72,9 @@ def panel_specimens(panels: DataFrame) -> DataFrame:
     )
 
 
-def calculator_fields(specimen_rows: DataFrame) -> DataFrame:
+def calculator_fields(specimens: DataFrame) -> DataFrame:
     """One row per calculator field that belongs to a specimen."""
-    fields = specimen_rows.where("payload_format = 'calculator'").selectExpr("*", "inline(fields)")
+    fields = specimens.where("payload_format = 'calculator'").selectExpr("*", "inline(fields)")
     return fields.selectExpr("item_id", "pos", "specimen_no", "specimen_id", "label", "value AS field_value")
 
 
@@ -66,9 +84,9 @@ def details(*hidden_labels: str) -> Sql:
     return f"transform({shown}, f -> concat(f.label, ': ', f.value))"
 
 
-def specimen_details(specimen_rows: DataFrame) -> DataFrame:
+def specimen_details(specimens: DataFrame) -> DataFrame:
     """Each calculator specimen's descriptive fields as the status view, the report and the export show them."""
-    return specimen_rows.where("payload_format = 'calculator'").selectExpr(
+    return specimens.where("payload_format = 'calculator'").selectExpr(
         "item_id",
         "specimen_no",
         "specimen_id",

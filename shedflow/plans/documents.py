@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs import documents
 from shedflow.operators import export, lab
-from shedflow.operators.payloads import item_payloads
-from shedflow.operators.specimens import specimens
+from shedflow.operators.specimens import stored_specimens
 from shedflow.plans.trial import trial_store
 from shedflow.sources.scratch import scratch_path
 from shedflow.sources.shop import live_shop, read_shop, read_table
@@ -20,13 +19,13 @@ def lab_worksheet(spark: SparkSession, path: str) -> DataFrame:
 def slot_key_collisions(spark: SparkSession, path: str) -> DataFrame:
     """The worksheet keys that several tests share, so that one result would show for all of them."""
     shop = read_shop(spark, path)
-    return lab.key_collisions(lab.ordered_specimens(shop), shop.itemmeta)
+    return lab.key_collisions(lab.ordered_items(shop), shop.itemmeta)
 
 
 def staff_result_status(spark: SparkSession, path: str) -> DataFrame:
     """Every ordered test with its result and status, as staff see it."""
     shop = read_shop(spark, path)
-    return lab.staff_status(lab.ordered_specimens(shop), shop.itemmeta)
+    return lab.staff_status(lab.ordered_items(shop), shop.itemmeta)
 
 
 def customer_result_status(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +50,7 @@ def wide_export(spark: SparkSession, path: str) -> DataFrame:
 
 def export_cells(spark: SparkSession, path: str) -> DataFrame:
     """The export's test cells in long form, for every stored specimen."""
-    return export.long_cells(specimens(item_payloads(read_table(spark, path, "order_itemmeta"))))
+    return export.long_cells(stored_specimens(read_table(spark, path, "order_itemmeta")))
 
 
 def export_columns(spark: SparkSession, path: str) -> DataFrame:

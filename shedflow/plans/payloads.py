@@ -68,7 +68,7 @@ def edit_backups(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _specimens(spark: SparkSession, path: str) -> DataFrame:
-    return specimens.specimens(item_payloads(read_table(spark, path, "order_itemmeta")))
+    return specimens.stored_specimens(read_table(spark, path, "order_itemmeta"))
 
 
 def _edited(spark: SparkSession, path: str) -> Store:

@@ -34,7 +34,8 @@ def test_filters_and_columns_reach_the_scans(plan_of):
 def test_payloads_are_decoded_once_and_slots_are_numbered_without_a_shuffle(plan_of):
     plan = plan_of("staff_result_status")
     assert plan.count("ArrowEvalPython") == 1
-    assert "Exchange" not in plan[plan.index("Window") : plan.index("ArrowEvalPython")]
+    assert "Window" not in plan
+    assert "Exchange" not in plan[plan.index("Generate") : plan.index("ArrowEvalPython")]
     assert not scans(plan, "postmeta")
 
 
