@@ -1,227 +1,228 @@
-"""Arrow UDFs that read PHP-serialized meta values.
+"""Arrow UDFs that read PHP-serialized meta values, a whole batch at a time.
 
 Texts in that format are delimited by their byte length and nothing is escaped, which no built-in
 function can follow. These UDFs only give a value its nested shape, as text; typing and all business
 rules are Spark expressions. A value that is not exactly one sound array decodes to null.
 """
 
-import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.pandas.types import from_arrow_type
 
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TEXT = pa.string()
-_PANEL = pa.list_(pa.struct({"id": _TEXT, "genetics": _TEXT, "tests": pa.list_(_TEXT), "price": _TEXT}))
-_FIELDS = pa.list_(pa.struct({"label": _TEXT, "value": _TEXT}))
-_CALCULATOR = pa.struct({"product_id": _TEXT, "item_name": _TEXT, "order_id": _TEXT, "fields": _FIELDS, "total": _TEXT})
-_ENTRIES = pa.list_(pa.struct({"key": _TEXT, "value": _TEXT}))
-
-# What may stand between two semicolons: an array opens, arrays close, and one scalar follows.
-_TOKEN = re.compile(
-    r'(?:a:(\d+):\{)?(\}*)(?:s:(\d+):"(.*)|(i:[-+]?\d+)'
-    r"|(N|b:[01]|d:(?:[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|-?INF|NAN)))",
-    re.ASCII | re.DOTALL,
+# A token is what stands between two semicolons: an array may open, arrays may close, and one scalar follows.
+_TOKEN = (
+    r'(?s)^(?:a:0*(?P<count>\d{1,10}):\{)?(?P<closers>\}*)(?:s:0*(?P<length>\d{1,10}):"(?P<text>.*)'
+    r"|i:(?P<integer>[-+]?\d+)|d:(?P<float>[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|-?INF|NAN)|(?P<null>N)|b:[01])$"
 )
-_REMEMBERED_TOKENS = 100_000
+_ABSENT = -1
 
 
-class _Scalar(str):
-    """A number, boolean or null. It reads as its digits or as empty text, and knows how it was written."""
+def decode_panel(column: str) -> Column:
+    """The specimens of a panel."""
 
-    def __new__(cls, written: str):
-        scalar = super().__new__(cls, written[2:] if written[0] in "id" else "")
-        scalar.written = written
-        return scalar
+    def shape(tree: _Tree) -> pa.Array:
+        def specimens(nodes: np.ndarray) -> pa.Array:
+            name, genetics, tests, price = tree.named(nodes, "id", "genetics", "tests", "price")
+            return _struct(
+                id=tree.text(name),
+                genetics=tree.text(genetics),
+                tests=tree.listed(tests, tree.text),
+                price=tree.text(price),
+            )
 
+        return tree.listed(tree.roots, specimens)
 
-def decode_panel(column: str) -> Column:
-    """The specimens of a panel: ``array<struct<id, genetics, tests, price>>``."""
-    return _decoder(_panel, _PANEL)(column)
+    return _decode(column, shape, "array<struct<id: string, genetics: string, tests: array<string>, price: string>>")
 
 
 def decode_calculator(column: str) -> Column:
-    """``struct<product_id, item_name, order_id, fields, total>``; the product and the fields may be null."""
-    return _decoder(_calculator, _CALCULATOR)(column)
-
-
-def decode_entries(column: str) -> Column:
-    """The top level of any array, in stored order: ``array<struct<key, value>>``."""
-    return _decoder(_entries, _ENTRIES)(column)
+    """A calculator. Its ``product_id`` and ``fields`` are null where they are missing or null."""
+
+    def shape(tree: _Tree) -> pa.Array:
+        def fields(nodes: np.ndarray) -> pa.Array:
+            label, value = tree.named(nodes, "label", "value")
+            return _struct(label=tree.text(label), value=tree.text(value))
+
+        names = ("product_id", "calc_data", "item_name", "order_id", "ccb_total")
+        product, data, item_name, order, total = tree.named(tree.roots, *names)
+        return _struct(
+            product_id=tree.where_set(product, tree.text(product)),
+            fields=tree.where_set(data, tree.listed(data, fields)),
+            item_name=tree.text(item_name),
+            order_id=tree.text(order),
+            total=tree.text(total),
+        )
 
+    schema = """struct<product_id: string, fields: array<struct<label: string, value: string>>,
+                       item_name: string, order_id: string, total: string>"""
+    return _decode(column, shape, schema)
 
-def patch_payload(column: str, writes: str) -> Column:
-    """A sound payload with some texts replaced, and everything else, unknown keys included, as it was.
 
-    ``writes`` is an ascending ``array<struct<pos, field, at, text>>``. Field ``value`` addresses a
-    calculator field, any other a panel specimen; ``at`` is the index within ``tests``.
-    """
+def decode_entries(column: str) -> Column:
+    """The keys and values at the top level of any array, in stored order."""
 
-    def patch(payloads: pa.Array, changes: pa.Array) -> pa.Array:
-        return pa.array(map(_patched, _texts(payloads), changes.to_pylist()), _TEXT)
+    def shape(tree: _Tree) -> pa.Array:
+        return tree.listed(tree.roots, lambda values: _struct(key=tree.text(values - 1), value=tree.text(values)))
 
-    return arrow_udf(patch, from_arrow_type(_TEXT))(column, writes)
+    return _decode(column, shape, "array<struct<key: string, value: string>>")
 
 
-def _decoder(shape: Callable[[list], object], result: pa.DataType) -> Callable[[str], Column]:
+def _decode(column: str, shape: Callable[["_Tree"], pa.Array], schema: str) -> Column:
     def decode(values: pa.Array) -> pa.Array:
-        tokens = {}
-        arrays = (_read(value, tokens) if value else None for value in _texts(values))
-        return pa.array([None if array is None else shape(array) for array in arrays], result)
+        tree = _Tree(_tokenize(values), len(values))
+        return tree.where_set(tree.roots, shape(tree))
 
     # The flag keeps Catalyst from copying the call into every filter on its result.
-    return arrow_udf(decode, from_arrow_type(result)).asNondeterministic()
-
-
-def _texts(values: pa.Array) -> Iterator[str | None]:
-    return (raw and raw.decode(errors="replace") for raw in values.cast(pa.large_binary()).to_pylist())
-
-
-def _read(serialized: str, tokens: dict) -> list | None:
-    """The array as a flat list of keys and values, nested arrays likewise; None if it is unsound."""
-    entries = outermost = [None]
-    size, parents = None, []
-    # The appended null lets the closing braces at the very end pass as an ordinary token.
-    pieces = iter((serialized + "N").split(";"))
-    try:
-        for piece in pieces:
-            opens, closes, scalar, fit_for_key = tokens.get(piece) or _token(piece, pieces, tokens)
-            if opens is not None:
-                if len(entries) % 2 == 0:
-                    return None
-                entries.append([])
-                parents.append((entries, size))
-                entries, size = entries[-1], opens
-            while closes:
-                if len(entries) != size:
-                    return None
-                entries, size = parents.pop()
-                closes -= 1
-            if not fit_for_key and parents and len(entries) % 2 == 0:
-                return None
-            entries.append(scalar)
-    except (ValueError, StopIteration):
-        return None
-    whole = not parents and len(outermost) == 3 and isinstance(outermost[1], list) and serialized.endswith("}")
-    return outermost[1] if whole else None
-
-
-def _token(piece: str, pieces: Iterator[str], tokens: dict) -> tuple:
-    """Read one token. Keys, labels and test names recur in every payload, so tokens are remembered."""
-    match = _TOKEN.fullmatch(piece)
-    if not match:
-        raise ValueError("malformed token")
-    count, closers, length, start, integer, other = match.groups()
-    parts = [start]
-    if length is None:
-        scalar = _Scalar(integer or other)
-    else:
-        missing = int(length) + 1 - len(start.encode())
-        while missing > 0:
-            parts.append(next(pieces))
-            missing -= len(parts[-1].encode()) + 1
-        if missing or not parts[-1].endswith('"'):
-            raise ValueError("wrong text length")
-        scalar = ";".join(parts)[:-1]
-    token = (count and 2 * int(count), len(closers), scalar, other is None)
-    if len(parts) == 1 and len(tokens) < _REMEMBERED_TOKENS:
-        tokens[piece] = token
-    return token
-
-
-def _write(array: list) -> str:
-    written, pending = [], [array]
-    while pending:
-        value = pending.pop()
-        if value is None:
-            written.append("}")
-        elif isinstance(value, list):
-            written.append(f"a:{len(value) // 2}:{{")
-            pending += [None, *reversed(value)]
-        elif isinstance(value, _Scalar):
-            written.append(f"{value.written};")
-        else:
-            written.append(f's:{len(value.encode())}:"{value}";')
-    return "".join(written)
-
-
-def _text(value) -> str:
-    return value if isinstance(value, str) else ""
-
-
-def _values(value) -> list:
-    return value[1::2] if isinstance(value, list) else []
-
-
-def _named(value) -> dict:
-    return dict(zip(value[::2], value[1::2])) if isinstance(value, list) else {}
-
-
-def _is_set(value) -> bool:
-    return value is not None and not (isinstance(value, _Scalar) and value.written == "N")
-
-
-def _panel(array: list) -> list[tuple]:
-    return [
-        (
-            _text(specimen.get("id")),
-            _text(specimen.get("genetics")),
-            [_text(test) for test in _values(specimen.get("tests"))],
-            _text(specimen.get("price")),
-        )
-        for specimen in map(_named, _values(array))
-    ]
-
-
-def _calculator(array: list) -> tuple:
-    named = _named(array)
-    product, data = named.get("product_id"), named.get("calc_data")
-    fields = [(_text(field.get("label")), _text(field.get("value"))) for field in map(_named, _values(data))]
-    return (
-        _text(product) if _is_set(product) else None,
-        _text(named.get("item_name")),
-        _text(named.get("order_id")),
-        fields if _is_set(data) else None,
-        _text(named.get("ccb_total")),
+    return arrow_udf(decode, schema).asNondeterministic()(column)
+
+
+class _Tokens(NamedTuple):
+    """The tokens of a batch, as parallel arrays. ``text`` indexes ``texts``, whose last entry is empty."""
+
+    row: np.ndarray
+    sound: np.ndarray
+    opens: np.ndarray
+    count: np.ndarray
+    closes: np.ndarray
+    text: np.ndarray
+    is_null: np.ndarray
+    fit_for_key: np.ndarray
+    texts: pa.Array
+
+
+def _tokenize(values: pa.Array) -> _Tokens:
+    # An appended null lets the closing braces at the very end pass as an ordinary token.
+    by_row = pc.split_pattern(_concat(values.cast(pa.binary()).fill_null(b""), b"N"), b";")
+    row, pieces = pc.list_parent_indices(by_row).to_numpy(), by_row.flatten()
+
+    # Keys, labels and test names recur in every payload, so only the distinct pieces are matched.
+    encoded = pieces.dictionary_encode()
+    code, matched = encoded.indices.to_numpy(), pc.extract_regex(encoded.dictionary, _TOKEN)
+    count, closers, length, text, integer, real, null = (group.fill_null(b"") for group in matched.flatten())
+    is_text, quoted = _sizes(length) > 0, _flags(pc.ends_with(encoded.dictionary, b'"'))
+    missing = np.where(is_text, _numbers(length) + 1 - _sizes(text), 0)
+    sound = (_flags(matched.is_valid()) & (missing == 0) & (quoted | ~is_text))[code]
+
+    # A text that holds semicolons was cut too often. It takes in the next pieces, up to its length.
+    ends, kept, text_at, rejoined = np.cumsum(_sizes(pieces) + 1), np.ones(len(code), bool), code.copy(), []
+    for first in np.flatnonzero((missing > 0)[code]):
+        end = ends[first] + missing[code[first]]
+        last = min(np.searchsorted(ends, end), len(ends) - 1)
+        if kept[first] and ends[last] == end and row[last] == row[first] and quoted[code[last]]:
+            kept[first + 1 : last + 1] = False
+            sound[first], text_at[first] = True, len(matched) + len(rejoined)
+            rejoined.append(b";".join([text[code[first]].as_py(), *pieces[first + 1 : last + 1].to_pylist()])[:-1])
+
+    code = code[kept]
+    texts = [_concat(pc.binary_slice(text, 0, -1), integer, real), pa.array([*rejoined, b""])]
+    return _Tokens(
+        row=row[kept],
+        sound=sound[kept],
+        opens=(_sizes(count) > 0)[code],
+        count=_numbers(count)[code],
+        closes=_sizes(closers)[code],
+        text=text_at[kept],
+        is_null=(_sizes(null) > 0)[code],
+        fit_for_key=(is_text | (_sizes(integer) > 0))[code],
+        texts=pa.concat_arrays(texts).view(pa.string()),
     )
 
 
-def _entries(array: list) -> list[tuple]:
-    return list(zip(array[::2], map(_text, array[1::2])))
-
-
-def _patched(serialized: str, writes: list[dict]) -> str:
-    payload = _read(serialized, {})
-    for write in writes:
-        rows = _array_at(payload, _place_of(payload, "calc_data")) if write["field"] == "value" else payload
-        target = _array_at(rows, 2 * write["pos"] + 1)
-        place = _place_of(target, write["field"])
-        if write["field"] == "tests":
-            target, place = _array_at(target, place), 2 * write["at"] + 1
-            if place > len(target):
-                highest = max((int(key) for key in target[::2] if isinstance(key, _Scalar)), default=-1)
-                target += [_Scalar(f"i:{highest + 1}"), ""]
-        target[place] = write["text"]
-    return _write(payload)
-
-
-def _place_of(entries: list, name: str) -> int:
-    """Where the value that counts for ``name`` stands; a missing name is added."""
-    for place in range(len(entries) - 1, 0, -2):
-        if entries[place - 1] == name:
-            return place
-    entries += [name, ""]
-    return len(entries) - 1
+class _Tree:
+    """The arrays and scalars of a batch, as *nodes* numbered level by level.
 
+    In that order an array's keys and values are consecutive, so a whole column of nodes is read with
+    a few index operations. ``roots`` has each row's outermost array, or ``_ABSENT`` if it is unsound.
+    """
 
-def _array_at(entries: list, place: int) -> list:
-    if not isinstance(entries[place], list):
-        entries[place] = []
-    return entries[place]
+    def __init__(self, tokens: _Tokens, rows: int):
+        step = tokens.opens - tokens.closes
+        firsts, is_last = np.searchsorted(tokens.row, np.arange(rows)), np.diff(tokens.row, append=rows) > 0
+        depth = np.cumsum(step)
+        depth -= (depth - step)[firsts][tokens.row]
+        # A row must open an array with its first token, and close it with its last and no earlier.
+        sound = tokens.opens[firsts]
+        sound[tokens.row[~(tokens.sound & np.where(is_last, (depth == 0) & tokens.is_null, depth > 0))]] = False
+        roots = np.cumsum(sound) - 1
+
+        # Token t has its array, if it opens one, at place 2t and its scalar at place 2t + 1.
+        places = np.flatnonzero(np.column_stack([tokens.opens, ~is_last]) & sound[tokens.row, None])
+        one_level = 2 * len(step)
+        order = np.sort(np.column_stack([depth - step, depth]).ravel()[places] * one_level + places)
+        token, is_scalar = order % one_level // 2, order % 2 == 1
+        arrays = np.flatnonzero(~is_scalar)
+        first_children = np.searchsorted(order, order[arrays] + one_level)
+        children = np.diff(first_children, append=len(order))
+
+        # Each of these has one more entry at its end, which is that of _ABSENT.
+        self._first_key, self._size = np.zeros((2, len(order) + 1), int)
+        self._first_key[arrays], self._size[arrays] = first_children, children // 2
+        self._text = np.append(np.where(is_scalar, tokens.text[token], -1), -1) % len(tokens.texts)
+        self._is_set = np.append(~(is_scalar & tokens.is_null[token]), False)
+        self._texts = tokens.texts
+
+        # Every array must have as many entries as it declares, each under an integer or a text.
+        keys = self._values(arrays)[1] - 1
+        miscounted = arrays[children != 2 * tokens.count[token[arrays]]]
+        unfit = keys[~(is_scalar[keys] & tokens.fit_for_key[token[keys]])]
+        sound[tokens.row[token[np.append(miscounted, unfit)]]] = False
+        self.roots = np.where(sound, roots, _ABSENT)
+
+    def text(self, nodes: np.ndarray) -> pa.Array:
+        """Texts and numbers as written, and anything else as empty text."""
+        return self._texts.take(self._text[nodes])
+
+    def listed(self, nodes: np.ndarray, shape: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+        """Each node's values in stored order, whatever their keys. A node that is no array has none."""
+        offsets, values = self._values(nodes)
+        return pa.ListArray.from_arrays(offsets, shape(values))
+
+    def named(self, nodes: np.ndarray, *names: str) -> np.ndarray:
+        """For each name, each node's last value under that name."""
+        offsets, values = self._values(nodes)
+        owner = np.repeat(np.arange(len(nodes)), np.diff(offsets))
+        name = pc.index_in(self._texts, pa.array(names)).fill_null(len(names)).to_numpy()[self._text[values - 1]]
+        found = np.full((len(names) + 1, len(nodes)), _ABSENT)
+        np.maximum.at(found.ravel(), name * len(nodes) + owner, values)
+        return found[:-1]
+
+    def where_set(self, nodes: np.ndarray, shaped: pa.Array) -> pa.Array:
+        """The shaped nodes, with null for those that are absent or null."""
+        return shaped.take(pa.array(np.arange(len(nodes)), mask=~self._is_set[nodes]))
+
+    def _values(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List offsets, and the value nodes of all the given nodes. A value's key is the node before it."""
+        sizes = self._size[nodes]
+        offsets = np.append(0, np.cumsum(sizes))
+        index = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+        return offsets, np.repeat(self._first_key[nodes], sizes) + 2 * index + 1
+
+
+def _struct(**columns: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _concat(*texts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*texts, b"")
+
+
+def _flags(booleans: pa.Array) -> np.ndarray:
+    return booleans.to_numpy(zero_copy_only=False)
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy().astype(int)
+
+
+def _numbers(digits: pa.Array) -> np.ndarray:
+    return _concat(b"0", digits).cast(pa.int64()).to_numpy()

@@ -60,6 +60,11 @@ def money(number: Sql) -> Sql:
     return f"CAST({number} AS {MONEY})"
 
 
+def total(amounts: Sql) -> Sql:
+    """The sum of an array of money, without its null elements."""
+    return f"aggregate({amounts}, {money('0')}, (_sum, _next) -> {money(f'_sum + coalesce({money("_next")}, 0)')})"
+
+
 def dollars(number: Sql) -> Sql:
     """Money for display, as in ``$1234.50``."""
     return f"concat('$', CAST({money(number)} AS string))"

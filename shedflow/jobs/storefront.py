@@ -38,7 +38,9 @@ def check_out(store: Store, cart_lines: DataFrame) -> Store:
         )
 
 
-def import_intake_folder(spark: SparkSession, folder: str, product_id: int, live: str, output: str | None = None) -> Store:
+def import_intake_folder(
+    spark: SparkSession, folder: str, product_id: int, live: str, output: str | None = None
+) -> Store:
     """Import a folder of intake CSV files that are all for one product; see ``import_intake``."""
     uploads = read_upload_folder(spark, folder, "intake", product_id=product_id)
     return import_intake(Store.open(spark, live, output), uploads)
@@ -59,10 +61,11 @@ def import_intake(store: Store, uploads: DataFrame) -> Store:
 
 def fill_outbox(store: Store, requests: DataFrame) -> Store:
     """Append one ``outbox`` row for each qualifying notification request that has none. Nothing is sent."""
-    return append_notices(store, notifications.notification_requests(requests), notifications.recipients(live_shop(store)))
+    addresses = notifications.recipients(live_shop(store))
+    return append_notices(store, notifications.notification_requests(requests), addresses)
 
 
 def append_notices(store: Store, notices: DataFrame, addresses: DataFrame) -> Store:
     """``fill_outbox`` for requests and recipients that are selected already."""
-    rows = notifications.outbox_rows(notices, addresses)
-    return store.publish(append={"outbox": not_yet_in(rows, store, "outbox", "request_id")})
+    pending = not_yet_in(notices, store, "outbox", "request_id")
+    return store.publish(append={"outbox": notifications.outbox_rows(pending, addresses)})

@@ -24,14 +24,15 @@ def examples(tests: DataFrame) -> DataFrame:
     texts = tests.where(f"created_at IS NOT NULL AND test_name != {literal(SEX_TEST)}").selectExpr(
         "*", once(trait="lower(test_name)", stated=f"lower({without_parentheses('genetics')})")
     )
+    # The wording is what precedes the trait in its clause; a separator stands for no mention at all.
     clause = f"trim({remove('substring_index(stated, trait, 1)', r'(?s)\A.*[,;/]')})"
+    last_word, last_two = "substring_index(wording, ' ', -1)", "substring_index(wording, ' ', -2)"
     return texts.selectExpr("*", f"IF(contains(stated, trait), {clause}, '/') AS wording").selectExpr(
         *SLOT_KEY,
         "test_name",
         "created_at",
         f"IF({one_of('result', GENOTYPES)}, result != {literal(NEGATIVE)}, NULL) AS carrier",
-        """array('', CAST(contains(stated, trait) AS string), substring_index(wording, ' ', -1),
-                 substring_index(wording, ' ', -2), concat(substring_index(wording, ' ', -2), ',', trait)) AS contexts""",
+        f"array('', string(wording = '/'), {last_word}, {last_two}, concat({last_two}, ',', trait)) AS contexts",
     )
 
 

@@ -11,7 +11,7 @@ from shedflow.functions import serialized
 from shedflow.functions.arrays import length, or_empty
 from shedflow.functions.pricing import charge
 from shedflow.functions.sql import Sql, literal
-from shedflow.functions.text import cleaned, dollars, money
+from shedflow.functions.text import cleaned, dollars, money, total
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import with_new_meta_ids
 from shedflow.vocabulary import PANEL_KEY
@@ -26,7 +26,7 @@ def with_products(cart_lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def assess(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict``, specimen counts, ``unit_price`` and ``subtotal`` to ``with_products``."""
-    charges = f"aggregate(specimens, {money('0')}, (total, s) -> {money(f'total + {charge(length("s.tests"))}')})"
+    charges = total(f"transform(specimens, s -> {charge(length('s.tests'))})")
     priced = lines.selectExpr(
         "*",
         f"""CASE WHEN configured IS NULL THEN 'unknown_product'

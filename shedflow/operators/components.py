@@ -31,7 +31,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     A node that is itself the lowest of its component has no row.
     """
     while True:
-        spread = edges.select("node", "parent").hint("rebalance", "parent")
+        spread = edges.select("node", "parent").hint("rebalance", "node")
         edges = checkpoint(spread.mapInArrow(_collapse, "node bigint, parent bigint"))
         if _are_stars(edges):
             return edges

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from shedflow.functions.decoding import patch_payload
+from shedflow.functions.patching import patch_payload
+from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import upsert_meta
 from shedflow.operators.payloads import decode_payloads, payload_texts
 from shedflow.operators.replay import CELL, replay
+from shedflow.operators.results import with_results
+from shedflow.operators.slots import PLAIN_NAMES, slots
+from shedflow.operators.specimens import with_specimens
 from shedflow.sources.scratch import scratch_table
 from shedflow.vocabulary import CALCULATOR_BACKUP_KEY, CALCULATOR_KEY, PANEL_BACKUP_KEY, PANEL_KEY
 
@@ -106,17 +110,41 @@ def store_edits(itemmeta: DataFrame, changed: DataFrame) -> DataFrame:
 
 def with_flat_texts(changed: DataFrame, serialized: str) -> DataFrame:
     """Add ``texts``: a serialized panel's ids, genetics and tests, or a calculator's values, in order."""
-    texts = changed.selectExpr(
-        "*",
-        f"IF(payload_format = 'panel', {serialized}, NULL) AS panel_text",
-        f"IF(payload_format = 'calculator', {serialized}, NULL) AS calculator_text",
-    )
     of_panel = "flatten(transform(panel, s -> concat(array(s.id, s.genetics), s.tests)))"
-    return decode_payloads(texts.drop("payload_format")).selectExpr(
+    return _decoded(changed, serialized).selectExpr(
         *changed.columns, f"coalesce({of_panel}, calculator.fields.value) AS texts"
     )
 
 
+def displaced_results(payloads: DataFrame, changed: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """The stored results that would show under another animal or test, or under none, after ``apply_edit_log``.
+
+    Results are keyed by position and edits leave them in place, so nothing else reveals this.
+    """
+    versions = changed.join(payloads.select("item_id", "serialized"), "item_id").selectExpr(
+        "item_id", "payload_format", "stack(2, false, serialized, true, edited) AS (is_edited, version)"
+    )
+    shown = "min_by(struct(specimen_id, test), IF({}, row_no, NULL))"
+    moved = (
+        slots(with_specimens(_decoded(versions, "version")), PLAIN_NAMES)
+        .groupBy(*SLOT_KEY)
+        .agg(expr(f"{shown.format('NOT is_edited')} AS before"), expr(f"{shown.format('is_edited')} AS after"))
+        .where("before IS NOT NULL AND NOT (before <=> after)")
+    )
+    return (
+        with_results(moved, itemmeta)
+        .where("result != ''")
+        .selectExpr(
+            *SLOT_KEY,
+            "result",
+            "before.specimen_id AS specimen_before",
+            "before.test AS test_before",
+            "after.specimen_id AS specimen_after",
+            "after.test AS test_after",
+        )
+    )
+
+
 def panels_with_edit_counts(panels: DataFrame, log: DataFrame) -> DataFrame:
     """Every panel specimen exactly as stored, with the number of edits that it has had."""
     stored = panels.selectExpr("item_id", "posexplode(panel) AS (pos, specimen)")
@@ -141,6 +169,15 @@ def fields_with_edit_counts(payloads: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _decoded(rows: DataFrame, serialized: str) -> DataFrame:
+    texts = rows.selectExpr(
+        "* EXCEPT (payload_format)",
+        f"IF(payload_format = 'panel', {serialized}, NULL) AS panel_text",
+        f"IF(payload_format = 'calculator', {serialized}, NULL) AS calculator_text",
+    )
+    return decode_payloads(texts)
+
+
 def _with_edit_counts(rows: DataFrame, log: DataFrame) -> DataFrame:
     counts = log.where("outcome = 'applied'").groupBy("item_id", "pos").agg(expr("count(*) AS edits_applied"))
     return rows.join(counts, ["item_id", "pos"], "left").fillna(0, ["edits_applied"])

@@ -7,7 +7,7 @@ from shedflow.functions import serialized
 from shedflow.functions.arrays import group_in_order, or_empty, split_before
 from shedflow.functions.decoding import decode_calculator
 from shedflow.functions.sql import Sql, literal, once, one_of
-from shedflow.functions.text import extract_all, money
+from shedflow.functions.text import extract_all, total
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import lookups, visible_item_meta
 from shedflow.operators.orders import line_items
@@ -44,11 +44,11 @@ def upgrade_forms(shop: Shop) -> DataFrame:
         .selectExpr("item_id", "order_id", f"{PRODUCT_ID} AS product_id", "item_name")
     )
     tags = f"flatten(transform(form_rows, r -> {extract_all('r.value', _PRICE_TAG)}))"
-    total = f"aggregate({or_empty(tags)}, {money('0')}, (total, tag) -> {money('total + ' + money('tag'))})"
+    columns = ["fields.label AS labels", "fields.value AS field_values", f"{total(or_empty(tags))} AS ccb_total"]
     return (
         pending.join(_form_rows(shop.itemmeta, pending.select("item_id")), "item_id", "left")
         .selectExpr("*", once(fields=_fields()))
-        .selectExpr(*pending.columns, "fields.label AS labels", "fields.value AS field_values", f"{total} AS ccb_total")
+        .selectExpr(*pending.columns, *columns)
     )
 
 
@@ -80,9 +80,8 @@ def decode_with_forms(lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
     texts = lookups(itemmeta, "item_id", **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
     forms = decode_payloads(texts.where("form_text != ''")).where(f"payload_format = 'form' AND {_LACKS_CALCULATOR}")
     # Both uses of the lookups keep all their columns, so that they can share one scan and one shuffle.
-    rows = _form_rows(
-        itemmeta.where(one_of("meta_key", _SPECIMEN_LABELS)), forms.selectExpr("item_id", "product_text AS form_product")
-    )
+    upgradable = forms.selectExpr("item_id", "product_text AS form_product")
+    rows = _form_rows(itemmeta.where(one_of("meta_key", _SPECIMEN_LABELS)), upgradable)
     stored = texts.where("panel_text != '' OR calculator_text != '' OR form_text != ''")
     return decode_payloads(stored.join(rows, "item_id", "left").join(lines, "item_id")).selectExpr(
         *lines.columns,

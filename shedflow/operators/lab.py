@@ -112,14 +112,41 @@ def order_reports(lines: DataFrame, itemmeta: DataFrame, items_per_part: int = I
     parts = sum_before(lines.select("order_id", "item_id"), ["order_id"], ["item_id"], rank="1").selectExpr(
         "order_id", "item_id", f"CAST(rank DIV {literal(items_per_part)} + 1 AS int) AS part_no"
     )
+    rows = "sort_array(collect_list(struct(item_id, specimen_no, at, heading, section, piece_count, test, result)))"
+    tests = "transform(filter(own, t -> t.at IS NOT NULL), t -> struct(t.section, t.piece_count, t.test, t.result))"
+    specimens = f"""transform({split_before(rows, lambda row: f"{row}.heading IS NOT NULL")}, own -> struct(
+        own[0].item_id AS item_id, own[0].specimen_no AS specimen_no, own[0].heading.specimen_id AS specimen_id,
+        own[0].heading.genetics AS genetics, own[0].heading.details AS details, {tests} AS tests))"""
+    return (
+        with_results(_report_rows(with_specimens(line_payloads(parts, itemmeta))), itemmeta)
+        .groupBy("order_id", "part_no")
+        .agg(expr("count(test) AS test_count"), expr(f"{specimens} AS specimens"))
+    )
+
+
+def report_lines(reports: DataFrame) -> DataFrame:
+    """The records of ``order_reports`` as one row per test, numbered through the whole order."""
+    through = "sum(test_count) OVER (PARTITION BY order_id ORDER BY part_no)"
+    continued = reports.selectExpr("order_id", "part_no", f"{through} - test_count AS earlier").where("earlier > 0")
+    lines = """flatten(transform(specimens, s ->
+        transform(s.tests, test -> struct(s.item_id, s.specimen_no, s.specimen_id, test))))"""
+    line_no = "CAST(coalesce(earlier, 0) + at + 1 AS int) AS line_no"
+    return (
+        reports.join(continued, ["order_id", "part_no"], "left")
+        .selectExpr("*", f"posexplode({lines}) AS (at, line)")
+        .selectExpr("order_id", line_no, "line.* EXCEPT (test)", "line.test.*")
+    )
+
+
+def _report_rows(items: DataFrame) -> DataFrame:
+    """One row per test, or per specimen without any. A specimen's heading is shuffled with its first row only."""
     section = f"""CASE WHEN slot.source = 'panel' THEN 'Test'
                        WHEN slot.source = 'main' THEN 'Main Test'
                        WHEN slot.source = 'sex' THEN 'Result'
                        WHEN slot.label = {literal(THREE_TESTS_LABEL)} THEN '3 Tests'
                        ELSE 'Secondary Test' END"""
-    # A specimen's heading travels through the shuffles on its first row only.
-    tests = (
-        specimen_rows(with_specimens(line_payloads(parts, itemmeta)))
+    return (
+        specimen_rows(items)
         .selectExpr("*", f"struct(specimen_id, genetics, {details(COMMENT_LABEL)} AS details) AS heading")
         .selectExpr("*", f"posexplode_outer({slots_of_specimen(readings.REPORT)}) AS (at, slot)")
         .selectExpr(
@@ -136,26 +163,3 @@ def order_reports(lines: DataFrame, itemmeta: DataFrame, items_per_part: int = I
             "slot.test",
         )
     )
-    rows = "sort_array(collect_list(struct(item_id, specimen_no, at, heading, section, piece_count, test, result)))"
-    specimens = f"""transform({split_before(rows, lambda row: f"{row}.heading IS NOT NULL")}, own -> struct(
-        own[0].item_id AS item_id, own[0].specimen_no AS specimen_no, own[0].heading.specimen_id AS specimen_id,
-        own[0].heading.genetics AS genetics, own[0].heading.details AS details,
-        transform(filter(own, t -> t.at IS NOT NULL), t -> struct(t.section, t.piece_count, t.test, t.result)) AS tests))"""
-    return (
-        with_results(tests, itemmeta)
-        .groupBy("order_id", "part_no")
-        .agg(expr("count(test) AS test_count"), expr(f"{specimens} AS specimens"))
-    )
-
-
-def report_lines(reports: DataFrame) -> DataFrame:
-    """The records of ``order_reports`` as one row per test, numbered through the whole order."""
-    through = "sum(test_count) OVER (PARTITION BY order_id ORDER BY part_no)"
-    continued = reports.selectExpr("order_id", "part_no", f"{through} - test_count AS earlier").where("earlier > 0")
-    lines = """flatten(transform(specimens, s ->
-        transform(s.tests, test -> struct(s.item_id, s.specimen_no, s.specimen_id, test))))"""
-    return (
-        reports.join(continued, ["order_id", "part_no"], "left")
-        .selectExpr("*", f"posexplode({lines}) AS (at, line)")
-        .selectExpr("order_id", "CAST(coalesce(earlier, 0) + at + 1 AS int) AS line_no", "line.* EXCEPT (test)", "line.test.*")
-    )

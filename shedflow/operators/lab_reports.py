@@ -54,7 +54,9 @@ def order_progress(tests: DataFrame) -> DataFrame:
     )
     return counts.selectExpr(
         "*",
-        "CASE WHEN settled = tests THEN 'finished' WHEN answered = 0 THEN 'not_started' ELSE 'in_progress' END AS stage",
+        """CASE WHEN settled = tests THEN 'finished'
+                WHEN answered = 0 THEN 'not_started'
+                ELSE 'in_progress' END AS stage""",
         f"order_status = {literal(COMPLETED)} AND settled < tests AS closed_early",
     )
 
@@ -157,7 +159,7 @@ def turnaround(file_lines: DataFrame, shop: Shop) -> DataFrame:
         .groupBy(*SLOT_KEY)
         .agg(expr("min(uploaded_at) AS answered_at"))
     )
-    hours = "timestampdiff(MICROSECOND, created_gmt, answered_at) / 3600e6"
+    hours = "CAST(answered_at - created_gmt AS decimal(24, 6)) / 3600D"
     return (
         lookup_join(answered, lines_of(order_headers(shop.posts), shop.items), "item_id")
         .where("answered_at >= created_gmt")

@@ -89,4 +89,5 @@ def _look_back(
         )
         runs = runs.join(broadcast(carries), [*keys, RUN], "left")
         found = {name: how.combined.format(in_run, f"_carried_{name}") for name, in_run in found.items()}
-    return runs.selectExpr(*rows.columns, *(f"coalesce({value}, {how.start}) AS {name}" for name, value in found.items()))
+    added = (f"coalesce({value}, {how.start}) AS {name}" for name, value in found.items())
+    return runs.selectExpr(*rows.columns, *added)

@@ -1,10 +1,9 @@
-"""What the order form selects, quotes and forbids, and where prices disagree."""
+"""What the order form selects, quotes and forbids."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from shedflow.functions.arrays import or_empty
-from shedflow.functions.pricing import charge, quote
+from shedflow.functions.pricing import quote
 from shedflow.functions.sql import literal, once
 from shedflow.functions.text import money, trimmed
 from shedflow.operators.joins import lookup_join
@@ -61,34 +60,6 @@ def violations(specimens: DataFrame, pick_limit: int = MANUAL_PICK_LIMIT) -> Dat
     ).where("violation IS NOT NULL")
 
 
-def quote_charge_gaps(quotes: DataFrame) -> DataFrame:
-    """By product and number of tests, the specimens that are charged something other than their quote."""
-    return (
-        quotes.where("quote != charge")
-        .groupBy("product_id", "test_count")
-        .agg(
-            expr("count(*) AS specimen_count"),
-            expr("count(DISTINCT cart_line_id) AS line_count"),
-            expr(f"{money('sum(quote)')} AS quoted"),
-            expr(f"{money('sum(charge)')} AS charged"),
-            expr(f"{money('sum(charge) - sum(quote)')} AS gap"),
-        )
-    )
-
-
-def audit_panel_prices(panel_specimens: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The ordered specimens whose stored price is missing or differs from today's charge."""
-    stored = panel_specimens.selectExpr(
-        "item_id", "specimen_no", "order_id", "product_id", "size(tests) AS test_count", "price AS stored_price"
-    )
-    return (
-        lookup_join(stored, catalog.where("configured"), "product_id")
-        .selectExpr(*stored.columns, f"{charge('test_count')} AS current_price")
-        .where("NOT (stored_price <=> current_price)")
-        .selectExpr("*", f"{money('current_price - stored_price')} AS difference")
-    )
-
-
 def match_intake(animals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match the ``requested`` tests of intake rows to their product's, ignoring case, and quote them."""
     offers = catalog.where("configured").selectExpr(
@@ -111,10 +82,7 @@ def match_intake(animals: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_intake_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The intake files that cannot be quoted, because their product is unknown or not configured."""
-    return (
-        lookup_join(files, catalog, "product_id", "left")
-        .where("configured IS NOT TRUE")
-        .selectExpr(
-            "upload_id", "file_name", "product_id", "IF(configured IS NULL, 'unknown_product', 'not_configured') AS reason"
-        )
+    unmatched = lookup_join(files, catalog, "product_id", "left").where("configured IS NOT TRUE")
+    return unmatched.selectExpr(
+        "upload_id", "file_name", "product_id", "IF(configured IS NULL, 'unknown_product', 'not_configured') AS reason"
     )

@@ -57,7 +57,8 @@ def offers(bought: DataFrame, picks: int = PICKS) -> DataFrame:
     places = followers.selectExpr("*", "explode(favourites) AS favourite").selectExpr(
         "customer_id", "favourite", f"explode(sequence(0L, owned + {picks} - 1)) AS place"
     )
-    return lookup_join(places, rankings, ["favourite", "place"]).join(history, ["customer_id", "test_name"], "left_anti")
+    leading = lookup_join(places, rankings, ["favourite", "place"])
+    return leading.join(history, ["customer_id", "test_name"], "left_anti")
 
 
 def recommend(offered: DataFrame, picks: int = PICKS) -> DataFrame:

@@ -170,7 +170,8 @@ def slots(items: DataFrame, reading: Reading, **more: Sql) -> DataFrame:
     """
     columns = ["at + 1 AS specimen_no", "specimen.specimen_id", *(f"{value} AS {name}" for name, value in more.items())]
     own = slots_of_specimen(reading, "specimen.tests", "specimen.fields")
-    every = f"flatten(transform(specimens, (specimen, at) -> transform({own}, slot -> struct({', '.join(columns)}, slot))))"
+    rows = f"transform({own}, slot -> struct({', '.join(columns)}, slot))"
+    every = f"flatten(transform(specimens, (specimen, at) -> {rows}))"
     return items.selectExpr("*", f"posexplode({every}) AS (row_idx, row)").selectExpr(
         "* EXCEPT (row_idx, row)", "row_idx + 1 AS row_no", "row.* EXCEPT (slot)", "row.slot.*"
     )

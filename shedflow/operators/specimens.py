@@ -43,10 +43,8 @@ def with_specimens(
 
 def specimen_rows(items: DataFrame) -> DataFrame:
     """One row per specimen of ``with_specimens``, numbered from 1 per item, with the columns of its item."""
-    return items.selectExpr(
-        "* EXCEPT (specimens)",
-        "inline(transform(specimens, (s, i) -> struct(i + 1 AS specimen_no, s.specimen_id, s.genetics, s.tests, s.fields)))",
-    )
+    numbered = "struct(i + 1 AS specimen_no, s.specimen_id, s.genetics, s.tests, s.fields)"
+    return items.selectExpr("* EXCEPT (specimens)", f"inline(transform(specimens, (s, i) -> {numbered}))")
 
 
 def stored_specimens(itemmeta: DataFrame) -> DataFrame:

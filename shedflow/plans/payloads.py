@@ -67,6 +67,14 @@ def edit_backups(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def edit_result_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored results that the logged edits would leave under another animal or test."""
+    store = Store.open(spark, path)
+    itemmeta, requests = store.table("order_itemmeta"), edits.edit_requests(store.table("admin_requests"))
+    stored = edits.edited_payloads(itemmeta, requests)
+    return edits.displaced_results(stored, edits.apply_edit_log(stored, edits.edit_log(stored, requests)), itemmeta)
+
+
 def _specimens(spark: SparkSession, path: str) -> DataFrame:
     return specimens.stored_specimens(read_table(spark, path, "order_itemmeta"))
 

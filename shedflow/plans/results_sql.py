@@ -15,7 +15,8 @@ stored AS ({STORED_RESULTS_SQL}),
 typed AS (
     SELECT DISTINCT request_id, requested_at, item_id, kind,
            coalesce(specimen_no, 0) AS specimen_no, coalesce(test_idx, 0) AS test_idx,
-           regexp_replace(regexp_replace(coalesce(new_value, ''), '<[^>]*>', '', 'g'), '%[[:xdigit:]]{{2}}', '', 'g') AS plain
+           regexp_replace(coalesce(new_value, ''), '<[^>]*>', '', 'g') AS untagged,
+           regexp_replace(untagged, '%[[:xdigit:]]{{2}}', '', 'g') AS plain
     FROM admin_requests
     WHERE request_type = 'set_result'
 ),
@@ -40,7 +41,8 @@ WHERE coalesce(new_result, stored.result) != ''
 RESULT_ENTRY_OUTCOMES_SQL = f"""
 WITH {_ENTRIES},
 replayed AS (
-    SELECT request_id, new_result, CASE WHEN is_valid THEN coalesce(lag(new_result) OVER slot, result, '') END AS old_result
+    SELECT request_id, new_result,
+           CASE WHEN is_valid THEN coalesce(lag(new_result) OVER slot, result, '') END AS old_result
     FROM entries LEFT JOIN stored USING (item_id, kind, specimen_no, test_idx)
     WINDOW slot AS (PARTITION BY item_id, kind, specimen_no, test_idx ORDER BY requested_at, request_id)
 )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs.storefront import check_out, import_intake, save_catalog
-from shedflow.operators import cart, cart_text, catalog, quotes
-from shedflow.operators.orders import order_headers
+from shedflow.operators import cart, cart_text, catalog, price_audits, quotes
+from shedflow.operators.orders import lines_of, order_headers
 from shedflow.operators.payloads import line_panels
 from shedflow.operators.specimens import panel_specimens
 from shedflow.plans.trial import trial_store
@@ -84,7 +84,8 @@ def specimen_charges(spark: SparkSession, path: str) -> DataFrame:
 
 def preset_selection(spark: SparkSession, path: str) -> DataFrame:
     """The catalog tests that the order form ticks for each specimen."""
-    return quotes.with_selection(_specimens(spark, path)).select("cart_line_id", "specimen_no", "product_id", "selected")
+    selections = quotes.with_selection(_specimens(spark, path))
+    return selections.select("cart_line_id", "specimen_no", "product_id", "selected")
 
 
 def specimen_quotes(spark: SparkSession, path: str) -> DataFrame:
@@ -99,14 +100,20 @@ def selection_violations(spark: SparkSession, path: str) -> DataFrame:
 
 def quote_charge_gaps(spark: SparkSession, path: str) -> DataFrame:
     """Where checkout charges something other than the form quoted, by product and number of tests."""
-    return quotes.quote_charge_gaps(_quotes(spark, path))
+    return price_audits.quote_charge_gaps(_quotes(spark, path))
 
 
 def panel_price_audit(spark: SparkSession, path: str) -> DataFrame:
     """The ordered specimens whose stored price differs from what today's tiers would charge."""
     shop = read_shop(spark, path)
     ordered = panel_specimens(line_panels(shop, order_headers(shop.posts)))
-    return quotes.audit_panel_prices(ordered, catalog.catalog_for_joins(shop))
+    return price_audits.audit_panel_prices(ordered, catalog.catalog_for_joins(shop))
+
+
+def line_price_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The order lines whose subtotal does not follow from the prices in their payload."""
+    shop = read_shop(spark, path)
+    return price_audits.audit_line_prices(lines_of(order_headers(shop.posts), shop.items), shop.itemmeta)
 
 
 def intake_import(spark: SparkSession, path: str) -> DataFrame:

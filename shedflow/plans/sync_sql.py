@@ -38,8 +38,9 @@ item_map AS (
         EXCEPT SELECT order_item_id FROM new_items
         EXCEPT SELECT old_id FROM known_items EXCEPT SELECT new_id FROM known_items)
     UNION ALL
-    SELECT order_item_id, greatest(0, (SELECT max(order_item_id) FROM order_items), (SELECT max(new_id) FROM known_items))
-                          + row_number() OVER (ORDER BY order_item_id), 'allocated'
+    SELECT order_item_id,
+           greatest(0, (SELECT max(order_item_id) FROM order_items), (SELECT max(new_id) FROM known_items))
+           + row_number() OVER (ORDER BY order_item_id), 'allocated'
     FROM new_items WHERE order_item_id NOT IN (SELECT old_id FROM known_items)
 ),
 written_posts AS (
@@ -82,7 +83,8 @@ merged_meta AS (
     UNION ALL
     SELECT 'post', * FROM postmeta WHERE post_id NOT IN (SELECT new_id FROM refreshing WHERE entity = 'post')
     UNION ALL
-    SELECT 'item', * FROM order_itemmeta WHERE order_item_id NOT IN (SELECT new_id FROM refreshing WHERE entity = 'item')
+    SELECT 'item', * FROM order_itemmeta
+    WHERE order_item_id NOT IN (SELECT new_id FROM refreshing WHERE entity = 'item')
 )"""
 
 SYNC_POST_MAP_SQL = f"WITH {_RUN} SELECT * FROM post_map"
@@ -150,7 +152,8 @@ WITH synced AS (SELECT id FROM posts WHERE post_type IN ('shop_order', 'shop_ord
 items AS (SELECT order_item_id FROM order_items)
 SELECT check_name, missing_id, count(*) AS row_count
 FROM (
-    SELECT 'postmeta_owner' AS check_name, post_id AS missing_id FROM postmeta WHERE post_id NOT IN (SELECT id FROM posts)
+    SELECT 'postmeta_owner' AS check_name, post_id AS missing_id FROM postmeta
+    WHERE post_id NOT IN (SELECT id FROM posts)
     UNION ALL
     SELECT 'item_order', order_id FROM order_items WHERE order_id NOT IN (FROM synced)
     UNION ALL

@@ -5,13 +5,14 @@ All repetition in the patterns is possessive, so a statement of any length is re
 
 import re
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from shedflow import schemas
 from shedflow.functions.sql import Sql, contains_any, let, literal, once
 from shedflow.functions.text import extract, extract_all, matches, remove
-from shedflow.sources.uploads import uploads_of_type
+from shedflow.sources.uploads import spread, uploads_of_type
 
 # The table that a file of each role fills, in load order.
 ROLE_TABLES = {"posts": "posts", "postmeta": "postmeta", "items": "order_items", "itemmeta": "order_itemmeta"}
@@ -27,6 +28,7 @@ ROLE_MARKERS = {
 # The backslash escapes of dump texts. Any other escaped character stands for itself.
 ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 
+_SOURCE = ("delivery_no", "file_role", "file_name", "upload_id", "statement_no")
 _NULLABLE_COLUMNS = ("meta_key", "meta_value")
 _BACKSLASH = "\\"
 _QUOTE = literal("'")
@@ -35,7 +37,7 @@ _ZERO_TIME = literal("'0000-00-00 00:00:00'")
 _STATEMENT_END = r";[^\S\n]*+(?:\n|\z)"
 _LEADING_COMMENTS = r"\A(?:\s++|--[^\n]*+)*+"
 _NAME = r"\s*+`[^`]++`\s*+"
-_HEAD = rf"(?i:INSERT\s++INTO){_NAME}(?:\(({_NAME}(?:,{_NAME})*+)\)\s*+)?+(?i:VALUES)"
+_HEAD = rf"\A(?i:INSERT\s++INTO){_NAME}(?:\(({_NAME}(?:,{_NAME})*+)\)\s*+)?+(?i:VALUES)"
 _VALUE = r"(?:'(?:[^'\\]++|\\(?s:.)|'')*+'|-?\d++|(?i:NULL))"
 
 
@@ -43,13 +45,12 @@ def dump_files(uploads: DataFrame) -> DataFrame:
     """The dump uploads that belong to a delivery, each with either a ``file_role`` or a naming ``problem``."""
     is_sql = f"file_name RLIKE {literal(r'(?i)\.sql\z')}"
     cases = " ".join(f"WHEN file_name RLIKE '(?i){marker}' THEN '{role}'" for marker, role in ROLE_MARKERS.items())
+    problem = f"CASE WHEN NOT {is_sql} THEN 'bad_extension' WHEN file_role IS NULL THEN 'unknown_name' END"
     return (
         uploads_of_type(uploads, "dump")
         .where("delivery_no IS NOT NULL")
         .selectExpr("*", f"CASE WHEN NOT {is_sql} THEN NULL {cases} END AS file_role")
-        .selectExpr(
-            "*", f"CASE WHEN NOT {is_sql} THEN 'bad_extension' WHEN file_role IS NULL THEN 'unknown_name' END AS problem"
-        )
+        .selectExpr("*", f"{problem} AS problem")
     )
 
 
@@ -59,42 +60,41 @@ def dump_rows(files: DataFrame) -> DataFrame:
     An INSERT that is malformed, names the wrong columns or holds an unfit value gives none of its
     rows. It appears once instead, with null ``cells`` and its text as ``bad_statement``.
     """
-    source = ["delivery_no", "file_role", "file_name", "upload_id", "statement_no"]
-    # Statements are spread over all tasks, so that one large file does not set the pace.
-    statements = (
+    fit = f"forall(tuples, tuple -> array_min(zip_with(tuple, columns, (v, c) -> {_fits('v', 'c')}))) IS TRUE"
+    cells = f"transform(IF(sound, tuples, NULL), tuple -> zip_with(tuple, columns, (v, c) -> {_cell('v', 'c')}))"
+    return (
+        _with_tuples(_inserts(files))
+        .selectExpr("*", once(sound=fit))
+        .selectExpr("*", "IF(sound, NULL, statement) AS bad_statement")
+        .selectExpr(*_SOURCE, "bad_statement", f"posexplode_outer({cells}) AS (row_no, cells)")
+    )
+
+
+def _inserts(files: DataFrame) -> DataFrame:
+    return (
         files.where("file_role IS NOT NULL")
         .selectExpr("*", f"posexplode(split(text, {literal(_STATEMENT_END)})) AS (statement_no, chunk)")
-        .selectExpr(*source, once(statement=remove("chunk", _LEADING_COMMENTS)))
+        .selectExpr(*_SOURCE, once(statement=remove("chunk", _LEADING_COMMENTS)))
         .where(f"statement RLIKE {literal(r'\A(?i:INSERT)')}")
-        .repartition("upload_id", "statement_no")
+        .transform(spread, "statement_no", together=1)
     )
+
+
+def _with_tuples(inserts: DataFrame) -> DataFrame:
+    """Add the table's ``columns`` and the statement's literals as ``tuples`` in that order; null if it is malformed."""
     well_formed = _by_role(lambda columns: matches("statement", _insert_pattern(len(columns))))
-    listed = extract_all(f"lower({extract('statement', rf'\A{_HEAD}')})", "`([^`]++)`")
-    split = statements.selectExpr(
-        "*",
-        once(
-            columns=_by_role(_column_list),
-            listed=listed,
-            values=f"IF({well_formed}, {extract_all(remove('statement', rf'\A{_HEAD}'), _VALUE, 0)}, NULL)",
-        ),
-    )
+    names = f"translate({extract('statement', _HEAD)}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    listed = extract_all(names, "`([^`]++)`")
+    values = f"IF({well_formed}, {extract_all(remove('statement', _HEAD), _VALUE, 0)}, NULL)"
     places = """IF(size(listed) = 0, sequence(1, size(columns)),
                    transform(columns, c -> CAST(array_position(listed, c.name) AS int)))"""
     complete = "values IS NOT NULL AND size(listed) IN (0, size(columns)) AND NOT array_contains(places, 0)"
     arranged = """transform(sequence(0, size(values) - 1, size(columns)), start ->
         transform(places, place -> values[start + place - 1]))"""
-    fit = f"forall(tuples, tuple -> array_min(zip_with(tuple, columns, (v, c) -> {_fits('v', 'c')}))) IS TRUE"
     return (
-        split.selectExpr("*", once(places=places))
+        inserts.selectExpr("*", once(columns=_by_role(_column_list), listed=listed, values=values))
+        .selectExpr("*", once(places=places))
         .selectExpr("*", once(tuples=f"IF({complete}, {arranged}, NULL)"))
-        .selectExpr("*", once(sound=fit))
-        .selectExpr("*", "IF(sound, NULL, statement) AS bad_statement")
-        .selectExpr(
-            *source,
-            "bad_statement",
-            f"""posexplode_outer(transform(IF(sound, tuples, NULL), tuple ->
-                zip_with(tuple, columns, (v, c) -> {_cell("v", "c")}))) AS (row_no, cells)""",
-        )
     )
 
 

@@ -6,7 +6,7 @@ from shedflow.functions.arrays import after_first
 from shedflow.functions.csv_text import cell, raw_cells, records, unquoted
 from shedflow.functions.sql import once
 from shedflow.functions.text import trimmed, trimmed_pieces
-from shedflow.sources.uploads import uploads_of_type
+from shedflow.sources.uploads import spread, uploads_of_type
 
 
 def intake_files(uploads: DataFrame) -> DataFrame:
@@ -28,6 +28,7 @@ def intake_animals(files: DataFrame) -> DataFrame:
     )
     return (
         located.selectExpr("*", f"posexplode({after_first('records')}) AS (row_idx, record)")
+        .transform(spread, "row_idx", together=100)
         .selectExpr("*", f"{raw_cells('record')} AS cells")
         .selectExpr(
             "upload_id",

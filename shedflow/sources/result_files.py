@@ -6,7 +6,7 @@ from shedflow.functions.csv_text import cell, lines, raw_cells, unquoted
 from shedflow.functions.slot_keys import is_unique_id, unique_id_parts
 from shedflow.functions.sql import once
 from shedflow.functions.text import trimmed
-from shedflow.sources.uploads import uploads_of_type
+from shedflow.sources.uploads import spread, uploads_of_type
 
 
 def result_files(uploads: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def result_lines(files: DataFrame) -> DataFrame:
         files.where("accepted")
         .selectExpr("*", f"posexplode({lines('text')}) AS (line_idx, line)")
         .where("line_idx > 0")
+        .transform(spread, "line_idx", together=1000)
         .selectExpr("*", f"{raw_cells('line')} AS cells")
     )
     values = body.selectExpr(
@@ -49,9 +50,8 @@ def result_lines(files: DataFrame) -> DataFrame:
                  WHEN contains(unique_id, '-') THEN 'rejected'
                  ELSE 'ignored' END AS outcome""",
     )
-    return classified.selectExpr(
-        "*", *(f"IF(outcome = 'applied', {part}, NULL) AS {name}" for name, part in unique_id_parts("unique_id").items())
-    )
+    parts = unique_id_parts("unique_id").items()
+    return classified.selectExpr("*", *(f"IF(outcome = 'applied', {part}, NULL) AS {name}" for name, part in parts))
 
 
 def rejected_lines(file_lines: DataFrame) -> DataFrame:

@@ -74,6 +74,8 @@ class Store:
     def table(self, name: str) -> DataFrame:
         """Read a table with its published or else its declared schema."""
         published = self.manifest.schemas.get(name)
+        if not published and name not in schemas.TABLES:
+            raise LookupError(f"no table {name} has been published at {self.location}")
         schema = StructType.fromJson(published) if published else schemas.ddl(schemas.TABLES[name])
         return self.spark.read.schema(schema).parquet(*self._parts(name))
 

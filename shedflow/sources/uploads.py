@@ -1,13 +1,13 @@
 """Uploaded files: rows of the ``uploads`` table, or a folder read into the same shape."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
-from shedflow.functions.sql import literal
+from shedflow.functions.sql import Sql, literal
 from shedflow.functions.text import extract
 
-UPLOAD_ORDER = ["uploaded_at", "upload_id"]
-
-_BYTE_ORDER_MARK = "'\\uFEFF'"
+_BYTE_ORDER_MARK = r"'\uFEFF'"
 
 
 def uploads_of_type(uploads: DataFrame, upload_type: str) -> DataFrame:
@@ -18,6 +18,11 @@ def uploads_of_type(uploads: DataFrame, upload_type: str) -> DataFrame:
     )
 
 
+def spread(parts: DataFrame, position: str, together: int) -> DataFrame:
+    """Deal the lines or statements of uploads out to all tasks, so that one large file does not set the pace."""
+    return parts.repartition("upload_id", expr(f"{position} DIV {together}"))
+
+
 def read_upload_folder(
     spark: SparkSession,
     folder: str,
@@ -31,14 +36,14 @@ def read_upload_folder(
     A file was uploaded when it was last modified, and ids follow the order of paths. Unless
     ``delivery_no`` is given, a file's delivery is the number that ends the name of its folder.
     """
-    contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    contents = scan.selectExpr(f"{_decoded_path('_metadata.file_path')} AS path", "modificationTime", "content")
+    uris = pa.array(sorted(scan.inputFiles()), pa.string())
+    numbered = pa.table({"upload_id": pa.array(range(1, len(uris) + 1), pa.int64()), "uri": uris})
+    listing = spark.createDataFrame(numbered).selectExpr("upload_id", f"{_decoded_path('uri')} AS path")
     # The scan yields no row for an empty file, but its file index lists it.
-    listing = spark.createDataFrame(enumerate(sorted(contents.inputFiles()), 1), "upload_id bigint, uri string")
-    files = listing.selectExpr("upload_id", f"{_decoded_path('uri')} AS path").join(
-        contents.selectExpr(f"{_decoded_path('_metadata.file_path')} AS path", "modificationTime", "content"),
-        "path",
-        "left",
-    )
+    empty = listing.join(contents, "path", "left_anti")
+    files = contents.join(listing, "path").unionByName(empty, allowMissingColumns=True)
     folder_no = f"nullif({extract('path', r'(?<!\d)(\d{1,18})/[^/]*\z')}, '')"
     in_gmt = "convert_timezone('UTC', CAST(coalesce(modificationTime, timestamp_seconds(0)) AS timestamp_ntz))"
     return files.selectExpr(
@@ -52,5 +57,5 @@ def read_upload_folder(
     )
 
 
-def _decoded_path(uri: str) -> str:
+def _decoded_path(uri: Sql) -> Sql:
     return f"url_decode(replace(regexp_replace({uri}, ':/+', ':/'), '+', '%2B'))"

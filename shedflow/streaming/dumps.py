@@ -39,10 +39,11 @@ def _receive(store: Store, files: DataFrame) -> Store:
 
 def _migrate_complete(store: Store) -> None:
     marker = "from_json(IF(upload_type = 'dump_end', file_text, NULL), 'files bigint, after bigint')"
+    received = "count(DISTINCT IF(upload_type = 'dump', upload_id, NULL))"
     complete = (
         pending(store, store.table(INBOX))
         .groupBy("delivery_no")
-        .agg(expr(f"max({marker}) AS marker"), expr("count(DISTINCT IF(upload_type = 'dump', upload_id, NULL)) AS files"))
+        .agg(expr(f"max({marker}) AS marker"), expr(f"{received} AS files"))
         .where("files >= marker.files")
     )
     done = through = store.progress(LAST_DELIVERY)

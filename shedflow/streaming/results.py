@@ -21,7 +21,10 @@ LAB_RESULTS = "lab_results"
 
 
 def start_result_import(store: Store, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert result files into ``file_results``; quarantine ``refused_result_files`` and ``quarantined_result_lines``."""
+    """Upsert result files into ``file_results``.
+
+    What cannot be used goes into ``refused_result_files`` and ``quarantined_result_lines``, once each.
+    """
     return start_stream(store, "result_import", uploads.where("upload_type = 'results'"), _import_files, interval)
 
 

@@ -13,14 +13,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Order is ignored, repeats count, and floats agree to nine digits."""
-    got, wanted = (
-        Counter(_comparable(rows_of(rows) if isinstance(rows, DataFrame) else list(rows))) for rows in (actual, expected)
-    )
+    got, wanted = _counted(actual), _counted(expected)
     surplus, missing = (sorted(rows.elements(), key=repr) for rows in (got - wanted, wanted - got))
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(missing)} missing rows: {missing[:3]}")
 
 
+def _counted(rows: DataFrame | Iterable[tuple]) -> Counter:
+    return Counter(map(_comparable, rows_of(rows) if isinstance(rows, DataFrame) else rows))
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value * (1 + 1e-11):.9g}")

@@ -131,9 +131,9 @@ def migration_states(tables):
             for name in (*ROLES.values(), "id_map"):
                 setattr(run, name, getattr(state, name))
             run.staged_posts, run.staged_items = staged["posts"], staged["items"]
-            run.staged_meta = [SimpleNamespace(**vars(r), entity="post", owner_id=r.post_id) for r in staged["postmeta"]]
-            run.staged_meta += [
-                SimpleNamespace(**vars(r), entity="item", owner_id=r.order_item_id) for r in staged["itemmeta"]
+            run.staged_meta = [
+                *(SimpleNamespace(**vars(r), entity="post", owner_id=r.post_id) for r in staged["postmeta"]),
+                *(SimpleNamespace(**vars(r), entity="item", owner_id=r.order_item_id) for r in staged["itemmeta"]),
             ]
             state = synced(run)
         yield delivery_no, accepted, before, state

@@ -123,7 +123,8 @@ def form_upgrade(tables):
         item_id = item.order_item_id
         calculator = as_record(unserialize(item_value(tables, item_id, "ccb_calculator")))
         lacking = calculator.get("product_id") is None and calculator.get("calc_data") is None
-        if item.order_item_type != "line_item" or not lacking or not item_value(tables, item_id, "_gravity_forms_history"):
+        is_form = item.order_item_type == "line_item" and item_value(tables, item_id, "_gravity_forms_history")
+        if not (is_form and lacking):
             continue
         groups, current, total = {None: [("SNAKES/TESTS", "")]}, None, ZERO
         for _, _, label, value in visible[item_id]:
@@ -137,20 +138,28 @@ def form_upgrade(tables):
         yield item_id, item.order_id, product_id, item.order_item_name, labels, values, total
 
 
+def named_slots(specimens):
+    """The specimen and plain test name under each ``(kind, specimen_no, test_idx)``."""
+    slots = {}
+    for specimen in specimens:
+        for kind, idx, test in staff_tests(specimen):
+            if (name := clean(no_parens(re.split(r"[(\[]\$", test)[0]))) not in ("", "0"):
+                slots.setdefault((kind, specimen.no, idx), (specimen, name))
+    return slots
+
+
 @listed
 def normalized_tests(tables):
     upgraded = {row[0]: ("calculator", row[2], list(zip(row[4], row[5]))) for row in form_upgrade(tables)}
     for line in order_lines(tables):
-        order, seen = orders_by_id(tables)[line.order_id], set()
+        order = orders_by_id(tables)[line.order_id]
         context = (order.id, order.customer_id, order.status, order.created_at, line.product_id, line.format)
         is_upgraded = line.format == "form" and line.item_id in upgraded
-        for specimen in specimens_of(upgraded[line.item_id]) if is_upgraded else item_specimens(tables, line.item_id):
-            for kind, idx, test in staff_tests(specimen):
-                name, key = clean(no_parens(re.split(r"[(\[]\$", test)[0])), (line.item_id, kind, specimen.no, idx)
-                if name not in ("", "0") and key not in seen:
-                    seen.add(key)
-                    genetics = specimen.genetics if specimen.is_panel else clean(specimen.genetics)
-                    yield Normalized(*key, *context, specimen.id, genetics, name, results_by_key(tables).get(key, ""))
+        specimens = specimens_of(upgraded[line.item_id]) if is_upgraded else item_specimens(tables, line.item_id)
+        for position, (specimen, name) in named_slots(specimens).items():
+            key, genetics = (line.item_id, *position), specimen.genetics
+            shown = (specimen.id, genetics if specimen.is_panel else clean(genetics), name)
+            yield Normalized(*key, *context, *shown, results_by_key(tables).get(key, ""))
 
 
 def flat_texts(payload):
@@ -227,3 +236,14 @@ def edit_outcomes(tables):
 
 def edit_backups(tables):
     return edited(tables).backups.values()
+
+
+def edit_result_conflicts(tables):
+    for item_id, payload in edited(tables).payloads.items():
+        before, after = (
+            {position: (specimen.id, name) for position, (specimen, name) in named_slots(specimens).items()}
+            for specimens in (item_specimens(tables, item_id), specimens_of(payload))
+        )
+        for position, shown in before.items():
+            if (result := results_by_key(tables).get((item_id, *position))) and shown != after.get(position):
+                yield item_id, *position, result, *shown, *after.get(position, (None, None))

@@ -77,7 +77,8 @@ def resample_list(tables):
     settled = _settled_histories(tables)
 
     def resolved(test):
-        return test.created_at and any(t.created_at and t.created_at > test.created_at for t in settled[_same_test(test)])
+        times = [other.created_at for other in settled[_same_test(test)] if other.created_at]
+        return test.created_at and any(time > test.created_at for time in times)
 
     needed = [t for t in sold_tests(tables) if t.result in ("Need new shed", "Shed Not Received") and not resolved(t)]
     for key, tests in grouped(needed, lambda test: (test.item_id, test.no, test.order_id)).items():

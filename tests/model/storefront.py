@@ -6,7 +6,7 @@ from collections import Counter, namedtuple
 from functools import cache
 from types import SimpleNamespace
 
-from tests.model.orders import order_lines, post_value
+from tests.model.orders import item_value, order_lines, post_value
 from tests.model.payloads import item_specimens
 from tests.model.values import (
     IDENTIFIER,
@@ -15,6 +15,7 @@ from tests.model.values import (
     ZERO,
     amount,
     as_list,
+    as_record,
     as_text,
     cents,
     clean,
@@ -272,6 +273,18 @@ def panel_price_audit(tables):
                     yield line.item_id, s.no, line.order_id, product.id, len(s.tests), s.price, current, difference
 
 
+def line_price_audit(tables):
+    for line in order_lines(tables):
+        calculator = as_record(unserialize(item_value(tables, line.item_id, "ccb_calculator")))
+        prices = {
+            "panel": sum((specimen.price or ZERO for specimen in item_specimens(tables, line.item_id)), ZERO),
+            "calculator": amount(as_text(calculator.get("ccb_total"))),
+        }
+        numbers = (prices.get(line.format), line.quantity, amount(item_value(tables, line.item_id, "_line_subtotal")))
+        if line.format in prices and (None in numbers or numbers[0] * numbers[1] != numbers[2]):
+            yield line.item_id, line.order_id, line.format, *numbers
+
+
 def intake_import(tables):
     for upload, text in uploads(tables, "intake"):
         product, records = configured(tables, upload.product_id), [r for r in csv_records(trim(text)) if r]

@@ -27,7 +27,8 @@ def _merged_meta(live, staged_meta, entity, owner, staged_ids, mapping):
     refreshing = {old: mapping[old][0] for old in staged_ids if old in mapping}
     refreshed = set(refreshing.values())
     rows = [_changed(r, origin="live", source=r.meta_id) for r in live if getattr(r, owner) not in refreshed]
-    incoming = sorted((r for r in staged_meta if r.entity == entity and r.owner_id in refreshing), key=lambda r: r.meta_id)
+    incoming = [row for row in staged_meta if row.entity == entity and row.owner_id in refreshing]
+    incoming.sort(key=lambda row: row.meta_id)
     for meta_id, row in enumerate(incoming, max([0, *(r.meta_id for r in live)]) + 1):
         moved = {"meta_id": meta_id, owner: refreshing[row.owner_id]}
         rows.append(_changed(row, origin="staged", source=row.meta_id, **moved))

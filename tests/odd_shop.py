@@ -3,7 +3,6 @@
 All names, addresses and corrupted texts here are made up for the tests.
 """
 
-import itertools
 import json
 import random
 from pathlib import Path
@@ -14,11 +13,16 @@ from tests.model.values import GENETICS, IDENTIFIER, LISTS, MAIN, SETTLED, UNSET
 
 TESTS = ["Ash", "Fog", "Moon (A)", "Crème", "Line 2", "İnk", "ΟΔΟΣ", *(f"Trait {letter}" for letter in "abcdef")]
 ODD_TEXTS = [
-    *("", "0", " ", " A ", "a", "\0x\v", "\f", "\u00a0", "x\r", "two\nlines", "a\r\nb", "🐍", "NULL", "#x", "\\", "it's"),
+    *("", "0", " ", " A ", "a", "\0x\v", "\f", " ", "x\r", "two\nlines", "a\r\nb"),
+    *("🐍", "NULL", "#x", "\\", "it's"),
     *('q";i:0;', '"', '"x" y', "a,b", "};", "<b>Ash</b>", "%41%zz", "%<i>41", "%%4141", "a:1:{", "()", " )", "(x ($1"),
     *("ASH", "Asch", "crème", "Fg", "Fog [$3]", "Moon A", "<a ($1.00)>b", "0 ($2.50)", "${x}", "οδος"),
 ]
-NUMBERS = ["0", "2", " 3\n", "-1", "007", "1.005", "-0.004", "1.", "1e3", "٣", "9" * 19, "1234567890", "12.5x", "", None]
+NUMBERS = [
+    *("0", "2", " 3\n", "-1", "007", "1.005", "-0.004"),
+    *("1.", "1e3", "٣", "9" * 19, "1234567890", "12.5x", "", None),
+]
+RARE_LABELS = ["SNAKES/TESTS", "Add More Snakes/Tests.", "Customer", "mutation 2", "", "Snake #1 ID"]
 RESULTS = [*SETTLED, *SETTLED, *UNSETTLED, "Select", "negative", " ", "", None]
 STATUSES = ["wc-completed", "wc-processing", "wc-on-hold"] * 3 + ["wc-refunded", "trash", ""]
 PRODUCTS = [1020, 1020, 4403, 5962, 5593, *range(6000, 6012)]
@@ -40,7 +44,10 @@ STATEMENTS = {
         "INSERT INTO `t` VALUES (15,'cut;\nshort','b',1)",
         "REPLACE INTO `t` VALUES (16,'a','b',1)",
     ],
-    "postmeta": ["INSERT INTO `t` VALUES (1,2,null,'NULL'),(1,3,'copy',NULL)", "INSERT INTO `t` VALUES (NULL,2,'a','b')"],
+    "postmeta": [
+        "INSERT INTO `t` VALUES (1,2,null,'NULL'),(1,3,'copy',NULL)",
+        "INSERT INTO `t` VALUES (NULL,2,'a','b')",
+    ],
 }
 
 
@@ -90,7 +97,7 @@ class _Maker(random.Random):
 
     def field(self) -> tuple[str, str]:
         label = self.pick(*[IDENTIFIER, MAIN, *LISTS] * 3, GENETICS, GENETICS, "Add Secondary Test", "Comment", "Total")
-        label = self.mostly(label, "SNAKES/TESTS", "Add More Snakes/Tests.", "Customer", "mutation 2", "", "Snake #1 ID")
+        label = self.mostly(label, *RARE_LABELS)
         if label in (IDENTIFIER, GENETICS):
             return label, self.animal() if label == IDENTIFIER else self.genetics()
         tests = self.some(lambda: self.test() + self.pick("", "", " ($12.00)", " [$5]", " ($1.50) )"), 3)
@@ -101,8 +108,9 @@ class _Maker(random.Random):
         return self.mostly([(IDENTIFIER, self.animal())], []) + self.some(self.field, 12)
 
     def calculator(self) -> str | None:
-        data = [self.mostly({"label": label, "value": value}, self.record(label=label)) for label, value in self.fields()]
-        return self.damaged(serialize(self.record(product_id=self.pick(1020, 5593, " 5593"), calc_data=data)))
+        data = [self.mostly({"label": key, "value": value}, self.record(label=key)) for key, value in self.fields()]
+        stored = self.record(product_id=self.pick(1020, 5593, " 5593"), calc_data=data, ccb_total=self.pick(0, 1, 3.5))
+        return self.damaged(serialize(stored))
 
     def item_rows(self, item_id: int) -> list[tuple]:
         def result():
@@ -110,7 +118,8 @@ class _Maker(random.Random):
             return f"_{self.pick('sub', 'sub', 'main')}_test_result_{position}", self.choice(RESULTS)
 
         rows = [("_product_id", self.mostly(str(self.choice(PRODUCTS[:7])), *NUMBERS)), (None, "x")]
-        rows += [(key, self.choice(NUMBERS)) for key in ("_qty", "_line_total", "_qty")] + self.some(result, 12)
+        rows += [(key, self.choice(NUMBERS)) for key in ("_qty", "_line_total", "_line_subtotal", "_qty")]
+        rows += self.some(result, 12)
         for kind in self.choices("ppccf", k=self.pick(1, 1, 2, 3)):
             if kind == "f":
                 rows += [("_gravity_forms_history", self.mostly("x", "", None)), *self.fields()]
@@ -123,7 +132,7 @@ class _Maker(random.Random):
             "_customer_user": self.pick("7", "7", "0", str(self.randint(1, 60)), self.choice(NUMBERS)),
             "_billing_first_name": self.text(),
             "_billing_last_name": self.text(),
-            "_billing_email": self.mostly(f"{self.pick('', ' ')}{self.pick('k', 'K')}{self.randint(1, 150)}@x.example", "k", ""),
+            "_billing_email": self.mostly(f"{self.pick('k', ' K')}{self.randint(1, 150)}@x.example", "k", ""),
             "_billing_phone": self.mostly(f"555{self.pick('-', ' ', '')}{self.randint(1000, 1150)}", "123456", None),
             "_order_total": self.choice(NUMBERS),
             "_refund_amount": self.choice(NUMBERS),
@@ -134,10 +143,18 @@ class _Maker(random.Random):
     def product_rows(self, product_id: int) -> list[tuple]:
         tests = TESTS if product_id < 6000 else self.some(lambda: self.junk(self.test()), self.pick(1, 6), 1)
         tiers = self.some(lambda: (self.pick(0, 1, 1, 2, 3, "2", "x"), self.pick(30, 44.5, "10.005", "-3", "x")), 6, 3)
-        values = {"_snake_tests": tests, "_snake_recessive_tests": self.some(self.test, 3), "_snake_pricing": tuple(tiers)}
-        rows = [(key, serialize(v) if product_id < 6006 else self.damaged(serialize(v))) for key, v in values.items()]
-        threshold = "4" if product_id < 6000 else self.pick("3", "2", "1", "-1", "0", "x")
-        return [(product_id, *r) for r in (*rows, ("_snake_full_panel_threshold", threshold), ("_price", self.choice(NUMBERS)))]
+        lists = {
+            "_snake_tests": serialize(tests),
+            "_snake_recessive_tests": serialize(self.some(self.test, 3)),
+            "_snake_pricing": serialize(tuple(tiers)),
+        }
+        values = {key: text if product_id < 6006 else self.damaged(text) for key, text in lists.items()}
+        values["_snake_full_panel_threshold"] = "4" if product_id < 6000 else self.pick("3", "2", "1", "-1", "0", "x")
+        values["_price"] = self.choice(NUMBERS)
+        return [(product_id, *row) for row in values.items()]
+
+    def post_rows(self, post_id: int) -> list[tuple]:
+        return self.product_rows(post_id) if post_id in PRODUCTS else self.order_rows(post_id)
 
     def meta_of(self, owners, rows_of, entity: str | None = None) -> list[dict]:
         rows = meta(*(row for owner in owners for row in rows_of(owner)), entity=entity)
@@ -159,7 +176,8 @@ class _Maker(random.Random):
         return [one(post_id) for post_id in ids]
 
     def items(self, ids: list[int], orders: list[int]) -> list[dict]:
-        return [item(i, self.mostly(self.choice(orders), orders[0], 999), self.mostly("line_item", "fee"), self.text()) for i in ids]
+        owners = [self.mostly(self.choice(orders), orders[0], 999) for _ in ids]
+        return [item(i, owner, self.mostly("line_item", "fee"), self.text()) for i, owner in zip(ids, owners)]
 
     def extract(self, last_day: int, size: int) -> dict[str, list[dict]]:
         post_ids, item_ids = self.sample(range(-2, 140), size), self.sample(range(-2, 460), 3 * size)
@@ -179,13 +197,15 @@ class _Maker(random.Random):
                 overlap = [row | {"meta_value": "overlap", "guid": "overlap"} for row in rows[:3]]
                 shuffled = insert_statement(table, overlap, self.sample(columns, len(columns)))
                 files.append((delivery_no, f"a_wc_orders_{role}.sql", "\ufeff" + insert_statement(table, rows)[:-2]))
-                files.append((delivery_no, f"{self.pick('B', 'b')}_WC_ORDERS_{role}.SQL", shuffled.replace(";\n", "; \r\n")))
+                name = f"{self.pick('B', 'b')}_WC_ORDERS_{role}.SQL"
+                files.append((delivery_no, name, shuffled.replace(";\n", "; \r\n")))
         times = ("2025-02-30 00:00:00", "2025-01-01 24:00:00", "2025-1-1 00:00:00", "0999-12-31 23:59:59")
         dated = [insert_statement("posts", [post(i, at=time)]) for i, time in enumerate(times)]
         dated.append(insert_statement("posts", [post(9, menu_order=2**31)]))
         odd = {role: ";\n".join(statements) for role, statements in STATEMENTS.items()} | {"posts": "".join(dated)}
         files += [(3, f"wc_orders_{role}.sql", odd.get(role)) for role in ROLES]
-        return files + [(4, "wc_orders_posts_wc_orders_items.sql", "")] + [(7, f"wc_orders_{r}.sql", None) for r in ROLES]
+        files += [(7, f"wc_orders_{role}.sql", None) for role in ROLES]
+        return [*files, (4, "wc_orders_posts_wc_orders_items.sql", "")]
 
     def csv(self, header: list[str], cell, most: int) -> str | None:
         def spelled(text: str) -> str:
@@ -199,7 +219,8 @@ class _Maker(random.Random):
         return self.mostly(self.pick(text, text.rstrip("\r\n"), "\ufeff" + text, text + "\n"), None, "", "\n " + text)
 
     def result_cell(self, name: str) -> str:
-        key = f"{self.pick(5, self.randint(0, 60))}-{self.pick('S', 'S', 'M')}_{self.randint(1, 2)}_{self.pick('0', '1', '01')}"
+        position = f"{self.pick('S', 'S', 'M')}_{self.randint(1, 2)}_{self.pick('0', '1', '01')}"
+        key = f"{self.pick(5, self.randint(0, 60))}-{position}"
         if name == "Unique ID":
             return self.mostly(key, "7", "-", "5-X_1_0", "a-S_1_0", "5-S_1_0_0", "5-S_1_" + "1" * 10, "00-S_1_0")
         return self.choice(RESULTS[:-1]) if name == "Result" else self.text()
@@ -208,15 +229,20 @@ class _Maker(random.Random):
         def option():
             return self.junk({"optionText": self.junk(self.test())})
 
-        groups = self.some(lambda: self.junk({"options": self.mostly(self.some(option, 4), "[1]", {"0": 1}, None)}), 6, 4)
+        def group():
+            return self.junk({"options": self.mostly(self.some(option, 4), "[1]", {"0": 1}, None)})
+
+        groups = self.some(group, 6, 4)
         text = json.dumps({"calculators": [{"ccb_fields": ["intro", {"groupElements": groups}]}]})
-        return self.pick(text, text, f"\ufeff {text}\n", text[:-1], text + "]", f"{text},{text}", text.replace('"', "'"), None)
+        invalid = (text[:-1], text + "]", f"{text},{text}", text.replace('"', "'"), None)
+        return self.pick(text, text, f"﻿ {text}\n", *invalid)
 
     def uploads(self) -> list[dict]:
         ids = iter(self.sample(range(1, 999), 400))
 
         def intake_cell(name: str) -> str:
-            return ",".join(self.some(lambda: self.pick(str, str.upper)(self.test()), 6)) if name == "Test" else self.text()
+            tests = self.some(lambda: self.pick(str, str.upper)(self.test()), 6)
+            return ",".join(tests) if name == "Test" else self.text()
 
         rows = [upload(next(ids), "dump", text, delivery_no=no, file_name=name) for no, name, text in self.deliveries()]
         for _ in range(40):
@@ -237,6 +263,9 @@ class _Maker(random.Random):
         def sent(text: str) -> str | None:
             return self.pick(text, text, None, None, "")
 
+        def tier() -> str:
+            return "=".join(self.choices(NUMBERS[:8], k=self.randint(1, 3)))
+
         makers = {
             "set_result": lambda: {
                 "item_id": target(),
@@ -256,7 +285,7 @@ class _Maker(random.Random):
                 "post_id": self.mostly(self.choice(PRODUCTS), None, 5),
                 "tests_text": sent("\r\n".join(self.some(self.test, 4))),
                 "recessives_text": sent("\n".join(self.some(self.text, 3))),
-                "pricing_text": sent(",".join(self.some(lambda: "=".join(self.choices(NUMBERS[:8], k=self.randint(1, 3))), 7))),
+                "pricing_text": sent(",".join(self.some(tier, 7))),
                 "threshold_text": sent(self.choice(NUMBERS)),
             },
             "export": lambda: {
@@ -280,6 +309,7 @@ class _Maker(random.Random):
             return None if self.random() < 0.03 else values | {"tests": tests}
 
         lines = [self.mostly("SNAKES/TESTS", "\nx SNAKES/TESTS", "x\nSNAKES/TESTS"), *map(" ".join, self.fields())]
+        lines.append(self.pick("a, b 00", "Total 0", "5"))
         return {
             "cart_line_id": line_id,
             "added_at": self.time(0, 3),
@@ -288,16 +318,18 @@ class _Maker(random.Random):
             "quantity": self.mostly(self.randint(1, 3), 0, -1),
             "order_item_id": self.pick(None, 5, 9999, self.randint(1, 300)),
             "specimens": self.mostly(self.some(specimen, 3), None),
-            "display_text": self.mostly(self.pick("\n", "\r\n").join([*lines, self.pick("a, b 00", "Total 0", "5")]), None),
+            "display_text": self.mostly(self.pick("\n", "\r\n").join(lines), None),
         }
 
     def user(self, user_id: int) -> dict:
         def entry() -> dict | None:
             key = self.pick("first_name", "first_name", "last_name", None)
-            return self.mostly({"meta_id": self.pick(1, 2, None), "meta_key": key, "meta_value": self.mostly(self.test(), None)}, None)
+            value = self.mostly(self.test(), None)
+            return self.mostly({"meta_id": self.pick(1, 2, None), "meta_key": key, "meta_value": value}, None)
 
         role = self.mostly("customer", "Customer", None)
-        return {"user_id": user_id, "email": f"{user_id}@x.example", "user_role": role, "meta": self.mostly(self.some(entry, 5), None)}
+        entries = self.mostly(self.some(entry, 5), None)
+        return {"user_id": user_id, "email": f"{user_id}@x.example", "user_role": role, "meta": entries}
 
 
 def write_odd_shop(folder: Path, seed: int) -> str:
@@ -312,9 +344,7 @@ def write_odd_shop(folder: Path, seed: int) -> str:
     return write_tables(
         folder,
         posts=maker.posts(post_ids, 120) + [post(i, "product", post_content=maker.text()) for i in PRODUCTS[1:]],
-        postmeta=maker.meta_of(
-            itertools.chain(range(112), PRODUCTS[1:]), lambda i: maker.order_rows(i) if i < 999 else maker.product_rows(i)
-        ),
+        postmeta=maker.meta_of([*range(112), *PRODUCTS[1:]], maker.post_rows),
         order_items=maker.items(item_ids, post_ids),
         order_itemmeta=maker.meta_of(range(-2, 395), maker.item_rows),
         staged_posts=staged["posts"],

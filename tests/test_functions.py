@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from shedflow.functions import arrays, csv_text, serialized, text
-from shedflow.functions.decoding import decode_calculator, decode_entries, decode_panel, patch_payload
+from shedflow.functions.decoding import decode_calculator, decode_entries, decode_panel
+from shedflow.functions.patching import patch_payload
 from shedflow.functions.sql import literal
 from tests.building import serialize
 from tests.comparing import rows_of
@@ -70,7 +71,8 @@ def test_blocks_and_groups(spark):
     blocks = arrays.split_before(words, lambda word: f"startswith({word}, 'b')")
     groups = arrays.group_in_order(words, lambda word: f"left({word}, 1)")
     assert evaluate(spark, blocks, ["z1 b1 a1 b2", "a1", None]) == [[["b1", "a1"], ["b2"]], [], None]
-    assert evaluate(spark, groups, ["z1 b1 z2 a1 b2", "z1 a1"]) == [[["z1", "z2"], ["b1", "b2"], ["a1"]], [["z1"], ["a1"]]]
+    repeating, distinct = evaluate(spark, groups, ["z1 b1 z2 a1 b2", "z1 a1"])
+    assert repeating == [["z1", "z2"], ["b1", "b2"], ["a1"]] and distinct == [["z1"], ["a1"]]
 
 
 def test_decoding_agrees_with_the_model_on_corrupted_values(spark):
@@ -103,11 +105,13 @@ def test_deep_nesting_and_false_sizes_do_not_stop_the_decoder(spark):
 
 def test_a_calculator_tells_missing_from_empty(spark):
     samples = [serialize({"product_id": False, "calc_data": "none"}), serialize({"product_id": None})]
-    assert [(c["product_id"], c["fields"]) for c in decoded(spark, decode_calculator, samples)] == [("", []), (None, None)]
+    calculators = decoded(spark, decode_calculator, samples)
+    assert [(c["product_id"], c["fields"]) for c in calculators] == [("", []), (None, None)]
 
 
 def test_serializing_counts_bytes(spark):
-    record = serialized.record(name=serialized.sequence("array(text)", serialized.text), price=serialized.price("40.50"))
+    names = serialized.sequence("array(text)", serialized.text)
+    record = serialized.record(name=names, price=serialized.price("40.50"))
     assert evaluate(spark, record, ODD_TEXTS) == [serialize({"name": [name], "price": 40.5}) for name in ODD_TEXTS]
 
 

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 @pytest.fixture
 def lopsided(spark):
     """Rows of which one key holds two thirds, with turns of all magnitudes and both signs."""
-    return spark.range(3000).selectExpr("IF(id % 3 = 0, id % 100, 50) AS key", "xxhash64(id) AS turn", "id % 7 AS value")
+    key = "IF(id % 3 = 0, id % 100, 50) AS key"
+    return spark.range(3000).selectExpr(key, "xxhash64(id) AS turn", "id % 7 AS value")
 
 
 def test_a_hot_key_is_cut_into_runs_of_similar_size(lopsided):

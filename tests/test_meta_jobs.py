@@ -102,7 +102,8 @@ def test_edits_store_a_backup_and_are_never_applied_twice(store_of):
 
 def test_decoding_and_normalizing_keep_the_good_and_quarantine_the_bad(store_of):
     # The second panel is cut off on purpose.
-    rows = [(7, "snakes_panel", panel(("A", []))), (8, "snakes_panel", "a:1:{i:0;"), (8, "ccb_calculator", calculator())]
+    rows = [(7, "snakes_panel", panel(("A", []))), (8, "snakes_panel", "a:1:{i:0;")]
+    rows.append((8, "ccb_calculator", calculator()))
     store = store_of(posts=[post(1)], order_items=[item(7, 1), item(8, 1)], order_itemmeta=meta(*rows))
     rejects = [(2, 8, "snakes_panel", "unreadable", "a:1:{i:0;")]
 
@@ -155,7 +156,8 @@ def test_intake_files_are_matched_or_reported(spark, store_of, tmp_path):
     (tmp_path / "files" / "animals.csv").write_text('Test,Snake ID\n"PIED, hypo,albino,pied,Spotless","A\n1"\n')
 
     def imported(product_id: int):
-        return storefront.import_intake_folder(spark, str(tmp_path / "files"), product_id, store.manifest.origin, store.location)
+        locations = (store.manifest.origin, store.location)
+        return storefront.import_intake_folder(spark, str(tmp_path / "files"), product_id, *locations)
 
     expected = (1, 1, 5, "A\n1", "", ["Albino", "Pied", "Hypo"], 1, Decimal("55.50"))
     assert_same_rows(imported(5).table("intake_specimens"), [expected])

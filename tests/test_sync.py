@@ -27,7 +27,10 @@ STAGED = {
         post(14, "shop_order_refund", day(12), post_parent=10),
     ],
     "staged_items": [item(100, 10, name="Renamed"), item(101, 10), item(105, 12)],
-    "staged_meta": meta((10, "note", "staged"), (11, "note", "late"), entity="post") + meta((105, None, None), entity="item"),
+    "staged_meta": [
+        *meta((10, "note", "staged"), (11, "note", "late"), entity="post"),
+        *meta((105, None, None), entity="item"),
+    ],
 }
 
 
@@ -47,7 +50,8 @@ def test_known_rows_are_updated_and_new_ones_renumbered(first_run):
         first_run.table("posts").select("id", "post_status", "post_parent", "guid").where("id != 50"),
         [(10, "wc-completed", 0, "live"), (51, "wc-completed", 0, "staged"), (52, "wc-completed", 51, "")],
     )
-    assert_same_rows(first_run.table("order_items"), [(100, "Renamed", "line_item", 10), (101, "Panel", "line_item", 51)])
+    items = [(100, "Renamed", "line_item", 10), (101, "Panel", "line_item", 51)]
+    assert_same_rows(first_run.table("order_items"), items)
     assert_same_rows(
         first_run.table("id_map"),
         [(10, 10, "post"), (12, 51, "post"), (13, 52, "post"), (100, 100, "item"), (105, 101, "item")],
