@@ -1,15 +1,17 @@
 """An Arrow UDF that replaces texts inside serialized payloads and leaves every other byte as it was."""
 
+import functools
 import itertools
 import re
 import sys
+from collections.abc import Callable
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,33 +19,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TOKEN = re.compile(rb's:(\d+):"|(a:\d+:\{)|(\})|[^;]*;')
 
 
-def patch_payload(column: str, writes: str) -> Column:
-    """A sound payload after ``writes``, an ascending ``array<struct<pos, field, at, text>>``.
+def patch_payload(column: str, versions: str) -> Column:
+    """One copy of a sound payload per element of ``versions``, an array of arrays of writes.
 
-    Field ``value`` addresses a calculator field, any other a panel specimen; ``at`` is the index
-    within ``tests``. A missing name, or the index just past the end, is added.
+    A write is a ``struct<pos, field, at, text>``, and writes must ascend. Field ``value`` addresses a
+    calculator field, any other a panel specimen; ``at`` is the index within ``tests``. A missing
+    name, or the index just past the end, is added.
     """
 
-    def patch(payloads: pa.Array, changes: pa.Array) -> pa.Array:
-        pairs = zip(payloads.cast(pa.binary()).to_pylist(), changes.to_pylist())
-        patched = [_patched(stored, [_path(write) for write in own]) for stored, own in pairs]
-        return pa.array(patched, pa.binary()).view(pa.string())
+    def patch(payloads: pa.Array, wanted: pa.Array) -> pa.Array:
+        writes = wanted.flatten()
+        paths = map(_path, *(part.to_numpy(zero_copy_only=False).tolist() for part in writes.flatten().flatten()))
+        stored = payloads.cast(pa.binary()).take(wanted.value_parent_indices()).to_pylist()
+        counts = writes.value_lengths().to_pylist()
+        split = functools.lru_cache(_entries)
+        patched = [_patched(text, list(itertools.islice(paths, count)), split) for text, count in zip(stored, counts)]
+        offsets = [0, *itertools.accumulate(wanted.value_lengths().to_pylist())]
+        return pa.ListArray.from_arrays(offsets, pa.array(patched, pa.binary()).view(pa.string()))
 
-    return arrow_udf(patch, StringType())(column, writes)
+    return arrow_udf(patch, ArrayType(StringType()))(column, versions)
 
 
-def _path(write: dict) -> tuple:
+def _path(pos: int, field: str, at: int, text: str) -> tuple:
     """The names and positions that lead to the text, and then the text."""
-    field, text = write["field"].encode(), write["text"].encode()
-    if field == b"value":
-        return b"calc_data", write["pos"], field, text
-    return (write["pos"], field, write["at"], text) if field == b"tests" else (write["pos"], field, text)
+    steps = {"value": (b"calc_data", pos, b"value"), "tests": (pos, b"tests", at)}.get(field, (pos, field.encode()))
+    return *steps, text.encode()
 
 
-def _patched(value: bytes, paths: list[tuple]) -> bytes:
+def _patched(value: bytes, paths: list[tuple], split: Callable[[bytes], tuple]) -> bytes:
     if paths and len(paths[0]) == 1:
         return _serialized(paths[0][0])
-    keys, values = _entries(value)
+    keys, values = map(list, split(value))
     free_indexes = itertools.count(max((int(key[2:-1]) for key in keys if key.startswith(b"i")), default=-1) + 1)
     for step, below in itertools.groupby(paths, itemgetter(0)):
         if isinstance(step, int):
@@ -53,7 +59,7 @@ def _patched(value: bytes, paths: list[tuple]) -> bytes:
         if at == len(keys):
             keys.append(b"i:%d;" % next(free_indexes) if isinstance(step, int) else _serialized(step))
             values.append(b"N;")
-        values[at] = _patched(values[at], [path[1:] for path in below])
+        values[at] = _patched(values[at], [path[1:] for path in below], split)
     return b"a:%d:{%b}" % (len(keys), b"".join(map(bytes.__add__, keys, values)))
 
 

@@ -28,10 +28,14 @@ def unique_id_parts(text: Sql) -> dict[str, Sql]:
     }
 
 
+def has_result_prefix(key: Sql) -> Sql:
+    """A cheap test that every result's meta key passes, and that a table scan can apply."""
+    return f"(startswith({key}, '_main_test_result_') OR startswith({key}, '_sub_test_result_'))"
+
+
 def is_result_meta_key(key: Sql) -> Sql:
-    """Whether a meta key names a result. The prefix tests are there to reach the table scan."""
-    prefixed = f"(startswith({key}, '_main_test_result_') OR startswith({key}, '_sub_test_result_'))"
-    return f"({prefixed} AND {matches(key, r'_(?:main|sub)_test_result(?:_(?:0|[1-9]\d{0,8})){2}')})"
+    """Whether a meta key names a result."""
+    return f"({has_result_prefix(key)} AND {matches(key, r'_(?:main|sub)_test_result(?:_(?:0|[1-9]\d{0,8})){2}')})"
 
 
 def result_meta_key_parts(key: Sql) -> dict[str, Sql]:

@@ -6,6 +6,7 @@ MONEY = "decimal(18,2)"
 
 _BLANKS = literal(" \t\n\r\0\v")
 _PADDING = r"[ \t\n\r\x00\x0B]*+"
+_PLAIN_WORD = r"[^\x00-\x20<%$()]++"
 
 
 def remove(text: Sql, pattern: str) -> Sql:
@@ -36,7 +37,13 @@ def trimmed(text: Sql) -> Sql:
 def cleaned(text: Sql) -> Sql:
     """Typed text as the shop takes it in: no tags, no percent codes, single spaces, trimmed, never null."""
     plain = remove(remove(f"coalesce({text}, '')", r"<[^>]*+>"), r"%\p{XDigit}{2}")
-    return trimmed(f"regexp_replace({plain}, {literal(r'[ \t\r\n]+')}, ' ')")
+    spaced = trimmed(f"regexp_replace({plain}, {literal(r'[ \t\r\n]+')}, ' ')")
+    return f"IF({is_plain(text)}, {text}, {spaced})"
+
+
+def is_plain(text: Sql) -> Sql:
+    """Whether the text is only words between single spaces, as most is. One test then spares several rewrites."""
+    return matches(text, rf"{_PLAIN_WORD}(?: {_PLAIN_WORD})*+")
 
 
 def is_blank(text: Sql) -> Sql:

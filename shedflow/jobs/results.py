@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.operators import results
 from shedflow.sources.result_files import rejected_lines, result_files, result_lines
-from shedflow.sources.scratch import checkpoint, scratch_scope, scratch_table
+from shedflow.sources.scratch import checkpoint, scratch_scope
 from shedflow.sources.store import Store
 from shedflow.sources.uploads import read_upload_folder
 
@@ -17,19 +17,19 @@ def import_result_folder(spark: SparkSession, folder: str, live: str, output: st
 def import_results(store: Store, uploads: DataFrame) -> Store:
     """Upsert the result uploads into ``order_itemmeta``.
 
-    ``imported_results`` names the winning line of each key, ``rejected_result_lines`` holds the
+    ``imported_results`` lists all results with their winning line, ``rejected_result_lines`` holds the
     malformed lines, and ``result_import_summary`` gives every file's verdict and counts.
     """
-    files = result_files(uploads)
+    itemmeta, files = store.table("order_itemmeta"), result_files(uploads)
     lines = checkpoint(result_lines(files))
+    merged = results.imported_results(results.stored_results(itemmeta), results.winning_lines(lines))
+    store = store.write({"imported_results": merged, "rejected_result_lines": rejected_lines(lines)})
+    merged = store.table("imported_results")
     with scratch_scope(store.spark):
-        winners = scratch_table(results.winning_lines(lines))
         return store.publish(
             {
-                "order_itemmeta": results.store_results(store.table("order_itemmeta"), winners),
-                "imported_results": winners,
-                "rejected_result_lines": rejected_lines(lines),
-                "result_import_summary": results.import_summary(files, lines, winners),
+                "order_itemmeta": results.store_results(itemmeta, merged),
+                "result_import_summary": results.import_summary(files, lines, merged.where("upload_id IS NOT NULL")),
             }
         )
 
@@ -37,16 +37,16 @@ def import_results(store: Store, uploads: DataFrame) -> Store:
 def enter_results(store: Store, requests: DataFrame) -> Store:
     """Apply the requests that set or clear a result to ``order_itemmeta``.
 
-    ``entered_results`` names the last request of each key, and ``invalid_result_entries`` holds those
-    that name no slot.
+    ``entered_results`` lists all results with their last request, and ``invalid_result_entries`` holds
+    the requests that name no slot.
     """
-    entries = results.entry_requests(requests)
+    itemmeta, entries = store.table("order_itemmeta"), results.entry_requests(requests)
+    store = store.write(
+        {
+            "entered_results": results.entered_results(results.stored_results(itemmeta), results.last_entries(entries)),
+            "invalid_result_entries": entries.where("NOT valid").drop("valid").distinct(),
+        }
+    )
     with scratch_scope(store.spark):
-        last = scratch_table(results.last_entries(entries))
-        return store.publish(
-            {
-                "order_itemmeta": results.store_results(store.table("order_itemmeta"), last),
-                "entered_results": last,
-                "invalid_result_entries": entries.where("NOT valid").drop("valid").distinct(),
-            }
-        )
+        merged = store.table("entered_results")
+        return store.publish({"order_itemmeta": results.store_results(itemmeta, merged, deletes="cleared")})

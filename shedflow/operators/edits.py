@@ -80,22 +80,16 @@ def apply_edit_log(payloads: DataFrame, log: DataFrame) -> DataFrame:
         expr("max(edit).request_id AS request_id"),
         expr("sum(edits) AS edits_applied"),
     )
-    writes = per_item.selectExpr(
-        "*",
-        "transform(texts, t -> struct(t.pos, t.field, t.at, t.edit.written AS text)) AS all_writes",
-        """transform(
-            filter(texts, t -> t.edit.request_id != request_id OR t.edits > 1),
-            t -> struct(t.pos, t.field, t.at,
-                        IF(t.edit.request_id = request_id, t.edit.old_value, t.edit.written) AS text)
-        ) AS earlier_writes""",
-    )
-    return payloads.join(writes, "item_id").select(
-        "item_id",
-        "payload_format",
-        "edits_applied",
-        "request_id",
-        patch_payload("serialized", "all_writes").alias("edited"),
-        patch_payload("serialized", "earlier_writes").alias("backup"),
+    all_writes = "transform(texts, t -> struct(t.pos, t.field, t.at, t.edit.written AS text))"
+    earlier_writes = """transform(filter(texts, t -> t.edit.request_id != request_id OR t.edits > 1), t -> struct(
+        t.pos, t.field, t.at, IF(t.edit.request_id = request_id, t.edit.old_value, t.edit.written) AS text))"""
+    patched = (
+        payloads.join(per_item, "item_id")
+        .selectExpr("*", f"array({all_writes}, {earlier_writes}) AS writes")
+        .withColumn("versions", patch_payload("serialized", "writes"))
+    )
+    return patched.selectExpr(
+        "item_id", "payload_format", "edits_applied", "request_id", "versions[0] AS edited", "versions[1] AS backup"
     )
 
 

@@ -62,29 +62,32 @@ def with_new_meta_ids(rows: DataFrame, meta: DataFrame, order: list[str]) -> Dat
 
 
 def upsert_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> DataFrame:
-    """The meta table after ``changes``, which holds one row per owner and ``meta_key``.
+    """The meta table after ``changes``, which holds one ``meta_value`` per owner and ``meta_key``.
 
-    A change's ``meta_value`` replaces that of every row with its key, or else becomes a new row. A
-    change whose optional column ``cleared`` is true first deletes those rows, and may have no value.
-    ``affected`` is a condition on ``meta_key`` that all changes meet: the rows outside it are copied
-    without a shuffle. ``changes`` is read twice, so it should be cheap to read.
+    The value replaces that of every row with its key, or else becomes a new row. ``affected`` is a
+    condition on ``meta_key`` that all changes meet: the rows outside it are copied without a shuffle.
+    ``changes`` is read twice, so it should be cheap to read.
+    """
+    key = [owner_column(meta), "meta_key"]
+    stored = meta.where(affected).groupBy(*key).agg(expr("true AS stored"))
+    actions = changes.join(stored, key, "left").selectExpr("*", "false AS deletes", "stored IS NULL AS inserts")
+    return change_meta(meta, actions, affected)
+
+
+def change_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> DataFrame:
+    """``upsert_meta`` for changes that say what they do.
+
+    A change that ``deletes`` removes the rows with its key, and any other sets their value. A change
+    that ``inserts`` adds a row.
     """
     key = [owner_column(meta), "meta_key"]
-    cleared = "cleared" if "cleared" in changes.columns else "false AS cleared"
-    changes = changes.selectExpr(*key, "meta_value AS new_value", cleared)
-    candidates = meta.where(affected)
     updated = (
-        lookup_join(candidates, changes, key, "left")
-        .where("cleared IS NOT TRUE")
+        lookup_join(meta.where(affected), changes.selectExpr(*key, "meta_value AS new_value", "deletes"), key, "left")
+        .where("deletes IS NOT TRUE")
         .selectExpr("meta_id", *key, "coalesce(new_value, meta_value) AS meta_value")
     )
-    added = (
-        changes.join(candidates.selectExpr(*key, "true AS stored").distinct(), key, "left")
-        .where("new_value IS NOT NULL AND (cleared OR stored IS NULL)")
-        .selectExpr(*key, "new_value AS meta_value")
-    )
-    untouched = meta.where(f"meta_key IS NULL OR NOT ({affected})")
-    return untouched.unionByName(updated).unionByName(with_new_meta_ids(added, meta, key))
+    added = with_new_meta_ids(changes.where("inserts").selectExpr(*key, "meta_value"), meta, key)
+    return meta.where(f"meta_key IS NULL OR NOT ({affected})").unionByName(updated).unionByName(added)
 
 
 def _by_item_id(itemmeta: DataFrame) -> DataFrame:

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from shedflow.functions.slot_keys import RESULT_META_KEY, SLOT_KEY, is_result_meta_key, result_meta_key_parts
+from shedflow.functions.slot_keys import (
+    RESULT_META_KEY,
+    SLOT_KEY,
+    has_result_prefix,
+    is_result_meta_key,
+    result_meta_key_parts,
+)
 from shedflow.functions.sql import Sql
 from shedflow.functions.text import cleaned
-from shedflow.operators.meta import upsert_meta
+from shedflow.operators.meta import change_meta
 from shedflow.operators.ordering import value_before
 
 # Any text completes a test, even one that only says the test is being run again.
@@ -28,14 +34,6 @@ def with_results(slots: DataFrame, itemmeta: DataFrame) -> DataFrame:
     return slots.join(stored_results(itemmeta).drop("copies"), SLOT_KEY, "left").fillna("", ["result"])
 
 
-def store_results(itemmeta: DataFrame, results: DataFrame) -> DataFrame:
-    """The item meta with one ``result`` per slot key upserted; see ``upsert_meta`` for deletes."""
-    changes = results.selectExpr(
-        "*", "item_id AS order_item_id", f"{RESULT_META_KEY} AS meta_key", "result AS meta_value"
-    )
-    return upsert_meta(itemmeta, changes, is_result_meta_key("meta_key"))
-
-
 def winning_lines(file_lines: DataFrame) -> DataFrame:
     """For each slot key, the applied line that is last in upload order, even if its result is empty."""
     return (
@@ -48,11 +46,23 @@ def winning_lines(file_lines: DataFrame) -> DataFrame:
 
 def imported_results(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """All results after an import, each with its text from before and the line that set it."""
-    return stored.selectExpr(*SLOT_KEY, "result AS previous_result").join(winners, SLOT_KEY, "full").selectExpr(
+    return _beside_stored(stored, winners).selectExpr(
         *SLOT_KEY, "coalesce(result, previous_result) AS result", "previous_result", "upload_id", "line_no"
     )
 
 
+def store_results(itemmeta: DataFrame, merged: DataFrame, deletes: Sql = "false") -> DataFrame:
+    """The item meta with what ``imported_results`` or ``entered_results`` changes. ``deletes`` drops a key's rows."""
+    changes = merged.where(f"{deletes} OR NOT (result <=> previous_result)").selectExpr(
+        "item_id AS order_item_id",
+        f"{RESULT_META_KEY} AS meta_key",
+        "result AS meta_value",
+        f"{deletes} AS deletes",
+        f"result IS NOT NULL AND ({deletes} OR previous_result IS NULL) AS inserts",
+    )
+    return change_meta(itemmeta, changes, has_result_prefix("meta_key"))
+
+
 def import_summary(files: DataFrame, file_lines: DataFrame, winners: DataFrame) -> DataFrame:
     """Per file, its lines by outcome, and how many of the applied ones a later line ``superseded``."""
     outcomes = ("applied", "rejected", "ignored")
@@ -98,12 +108,13 @@ def last_entries(entries: DataFrame) -> DataFrame:
 
 
 def entered_results(stored: DataFrame, last: DataFrame) -> DataFrame:
-    """All non-empty results after manual entry, each with the request that last wrote to it."""
-    return (
-        stored.selectExpr(*SLOT_KEY, "result AS stored")
-        .join(last, SLOT_KEY, "full")
-        .selectExpr(*SLOT_KEY, "IF(request_id IS NULL, stored, result) AS result", "request_id")
-        .where("result != ''")
+    """All results after manual entry, null where deleted, each with its earlier text and its last request."""
+    return _beside_stored(stored, last).selectExpr(
+        *SLOT_KEY,
+        "IF(request_id IS NULL, previous_result, result) AS result",
+        "previous_result",
+        "request_id",
+        "cleared IS TRUE AS cleared",
     )
 
 
@@ -122,3 +133,8 @@ def entry_outcomes(stored: DataFrame, entries: DataFrame) -> DataFrame:
         "result AS new_result",
     )
     return outcomes.union(entries.where("NOT valid").selectExpr("request_id", "'invalid'", "NULL", "result"))
+
+
+def _beside_stored(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """Both sides are aggregates by slot key, so the join needs no shuffle of its own."""
+    return stored.selectExpr(*SLOT_KEY, "result AS previous_result").join(writes, SLOT_KEY, "full")

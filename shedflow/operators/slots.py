@@ -16,6 +16,7 @@ from shedflow.functions.text import (
     bare,
     cleaned,
     is_blank,
+    is_plain,
     remove,
     trimmed,
     without_parentheses,
@@ -118,8 +119,9 @@ def _export_cell(text: Sql) -> Sql:
     return trimmed(without_parentheses(text))
 
 
-def _plain_name(text: Sql) -> Sql:
-    return cleaned(without_parentheses(remove(text, r"(?s)[(\[]\$.*")))
+def _plain_name(text: Sql, shown: Rule = _as_is) -> Sql:
+    before_price = without_parentheses(remove(shown(text), r"(?s)[(\[]\$.*"))
+    return f"IF({is_plain(text)}, {text}, {let(before_price, cleaned)})"
 
 
 WORKSHEET = Reading(_list_text, lambda value: _each(_list_pieces(value), trimmed), omit=is_blank)
@@ -135,7 +137,7 @@ PLAIN_NAMES = Reading(
     _list_pieces,
     piece=_plain_name,
     omit=is_blank,
-    panel_test=lambda test: _plain_name(cleaned(test)),
+    panel_test=lambda test: _plain_name(test, shown=cleaned),
     omit_in_panels=True,
     sex_test=True,
 )

@@ -52,23 +52,17 @@ def lab_results(store: Store) -> DataFrame:
 
 
 def _import_files(store: Store, uploads: DataFrame) -> Store:
-    files = result_files(not_yet_in(uploads, store, "seen_result_files", "upload_id").dropDuplicates(["upload_id"]))
+    files = result_files(uploads)
     lines = scratch_table(result_lines(files))
-    return _upsert(
-        store,
-        FILE_RESULTS,
-        _file_writes(lines),
-        seen_result_files=files.select("upload_id"),
-        refused_result_files=refused_files(files),
-        quarantined_result_lines=rejected_lines(lines),
-    )
+    quarantined = {"refused_result_files": refused_files(files), "quarantined_result_lines": rejected_lines(lines)}
+    return _upsert(store, FILE_RESULTS, _file_writes(lines), **quarantined)
 
 
 def _apply_writes(store: Store, writes: DataFrame) -> Store:
-    sources = ["source", "source_id"]
-    fresh = not_yet_in(writes.distinct(), store, "seen_result_sources", sources)
-    seen = not_yet_in(writes.select(*sources).distinct(), store, "seen_result_sources", sources)
-    return _upsert(store, LAB_RESULTS, fresh, seen_result_sources=seen)
+    """Only requests are ever logged twice, so only they are checked against a ledger."""
+    manual = not_yet_in(writes.where("source = 'manual'"), store, "counted_entries", "source_id").distinct()
+    fresh = writes.where("source = 'file'").unionByName(manual)
+    return _upsert(store, LAB_RESULTS, fresh, counted_entries=manual.select("source_id"))
 
 
 def _upsert(store: Store, table: str, writes: DataFrame, **side_tables: DataFrame) -> Store:

@@ -119,6 +119,6 @@ def test_patching_keeps_what_it_does_not_write(spark):
     stored = {4: {"id": 7, "note": [True, None, "x;y"], "tests": {3: "Ash"}, "price": 30.5}}
     writes = """CAST(array(struct(0, 'genetics', 0, 'het'), struct(0, 'tests', 1, 'Crème'))
                      AS array<struct<pos: int, field: string, at: int, text: string>>)"""
-    rows = texts(spark, [serialize(stored)]).selectExpr("text", f"{writes} AS writes")
+    rows = texts(spark, [serialize(stored)]).selectExpr("text", f"array({writes}, array()) AS writes")
     expected = {4: stored[4] | {"tests": {3: "Ash", 4: "Crème"}, "genetics": "het"}}
-    assert rows_of(rows.select(patch_payload("text", "writes"))) == [(serialize(expected),)]
+    assert rows_of(rows.select(patch_payload("text", "writes"))) == [([serialize(expected), serialize(stored)],)]

@@ -41,8 +41,9 @@ def answers(request, spark):
     """A shop's folder and the selected queries' answers. Small queries mostly wait, so several run at once."""
     folder = request.getfixturevalue(request.param)
     selected = [test.callspec.params["name"] for test in request.session.items if "answers" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield folder, {name: pool.submit(answer, spark, name, folder) for name in dict.fromkeys(selected)}
+    slowest_first = sorted(set(selected), key=lambda name: ("dump" not in name, name))
+    pool = ThreadPoolExecutor(6)
+    yield folder, {name: pool.submit(answer, spark, name, folder) for name in slowest_first}
     pool.shutdown(cancel_futures=True)
 
 
