@@ -54,6 +54,12 @@ def group_in_order(items: Sql, key: Callable[[Sql], Sql]) -> Sql:
     return let(items, lambda array: let(f"transform({array}, {element} -> {key(element)})", partial(grouped, array)))
 
 
+def fill_forward(texts: Sql) -> Sql:
+    """Replace each null by the last text before it, or by empty text if there is none."""
+    blocks = split_before(f"concat(array(''), {texts})", lambda text: f"{text} IS NOT NULL")
+    return after_first(f"flatten(transform({blocks}, _block -> array_repeat(_block[0], size(_block))))")
+
+
 def overlay(layers: Sql) -> Sql:
     """Merge arrays of text by position: each position takes its last non-null text."""
     return (

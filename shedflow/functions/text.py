@@ -36,7 +36,9 @@ def trimmed(text: Sql) -> Sql:
 
 def cleaned(text: Sql) -> Sql:
     """Typed text as the shop takes it in: no tags, no percent codes, single spaces, trimmed, never null."""
-    plain = remove(remove(f"coalesce({text}, '')", r"<[^>]*+>"), r"%\p{XDigit}{2}")
+    # An unclosed tag is matched too and put back, so that no later bracket scans the rest again.
+    untagged = f"regexp_replace(coalesce({text}, ''), '<[^>]*+>|(<[^>]*+)', '$1')"
+    plain = remove(untagged, r"%\p{XDigit}{2}")
     spaced = trimmed(f"regexp_replace({plain}, {literal(r'[ \t\r\n]+')}, ' ')")
     return f"IF({is_plain(text)}, {text}, {spaced})"
 

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shedflow.functions.sql import one_of
 from shedflow.operators import export, lab
 from shedflow.operators.export import ExportFilter
+from shedflow.operators.orders import narrowed
 from shedflow.sources.csv_output import write_csv
 from shedflow.sources.scratch import checkpoint
 from shedflow.sources.shop import Shop, live_shop
@@ -38,6 +40,8 @@ def write_wide_export(
     shop: Shop, folder: str, selection: ExportFilter = ExportFilter(), run_at: datetime.datetime | None = None
 ) -> Export:
     """Export the selected orders to a subfolder named after the run time, by default now in GMT."""
+    if selection.start_date or selection.customer_id:
+        shop = narrowed(shop, selection.condition())
     rows = checkpoint(export.wide_rows(export.exported_specimens(shop, selection)))
     numbers = export.mutation_numbers(rows)
     if not numbers and export.selected_orders(shop, selection).isEmpty():
@@ -51,21 +55,21 @@ def write_wide_export(
 
 def write_worksheet(shop: Shop, path: str, order_ids: Iterable[int] | None = None) -> DataFrame:
     """Write the worksheet of the listed orders, by default of all, as CSV, and return its rows."""
-    rows = checkpoint(lab.worksheet(lab.ordered_items(shop, order_ids)))
+    rows = checkpoint(lab.worksheet(lab.ordered_items(_of_orders(shop, order_ids))))
     write_csv(rows.orderBy("order_id", "item_id", "row_no"), WORKSHEET_COLUMNS, path)
     return rows
 
 
 def publish_labels(store: Store, order_ids: Iterable[int] | None = None) -> Store:
     """Publish ``specimen_labels``, with files and rows in print order, order after order."""
-    rows = checkpoint(lab.labels(lab.ordered_items(live_shop(store), order_ids)))
+    rows = checkpoint(lab.labels(lab.ordered_items(_of_orders(live_shop(store), order_ids))))
     return store.publish({"specimen_labels": rows.orderBy("order_id", "item_id", "label_no")})
 
 
 def publish_reports(store: Store, order_ids: Iterable[int] | None = None) -> Store:
     """Publish ``order_reports``: the nested records from which result reports are rendered."""
-    shop = live_shop(store)
-    return store.publish({"order_reports": lab.order_reports(lab.ordered_lines(shop, order_ids), shop.itemmeta)})
+    shop = _of_orders(live_shop(store), order_ids)
+    return store.publish({"order_reports": lab.order_reports(lab.ordered_lines(shop), shop.itemmeta)})
 
 
 def publish_customer_view(store: Store) -> Store:
@@ -79,3 +83,7 @@ def publish_customer_view(store: Store) -> Store:
             "customer_item_meta": lab.customer_item_meta(shop, items),
         }
     )
+
+
+def _of_orders(shop: Shop, order_ids: Iterable[int] | None) -> Shop:
+    return shop if order_ids is None else narrowed(shop, one_of("order_id", order_ids))

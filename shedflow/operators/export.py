@@ -137,10 +137,26 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
     Requests are never paired with orders. Orders are summed per status, customer and day into running
     totals, and a request reads the totals at the two ends of its range.
     """
+    point, ends = ["status", "customer", "day"], _range_ends(requests)
+    so_far = "OVER (PARTITION BY status, customer ORDER BY day)"
+    totals = (
+        _sales(shop)
+        .union(ends.selectExpr(*point, "0", "0"))
+        .groupBy(*point)
+        .agg(expr(f"sum(sum(orders)) {so_far} AS orders"), expr(f"sum(sum(specimens)) {so_far} AS specimens"))
+    )
+    return (
+        lookup_join(ends, totals, point)
+        .groupBy("request_id")
+        .agg(expr("sum(sign * orders) AS order_count"), expr("sum(sign * specimens) AS specimen_count"))
+    )
+
+
+def _sales(shop: Shop) -> DataFrame:
+    """Each exportable order under its own status and customer, and under the wildcards '' and 0."""
     items = with_specimens(line_payloads(line_items(shop.items), shop.itemmeta))
     per_order = items.groupBy("order_id").agg(expr("sum(array_size(specimens)) AS specimens"))
-    # An order counts under its own status and customer, and under the wildcards '' and 0.
-    sales = (
+    return (
         orders_with_products(shop)
         .join(per_order, "order_id", "left")
         .where("order_status != ''")
@@ -153,9 +169,13 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
             "coalesce(specimens, 0) AS specimens",
         )
     )
+
+
+def _range_ends(requests: DataFrame) -> DataFrame:
+    """Two rows per export request: the day before its range with ``sign`` -1, and its last day with 1."""
     before = f"coalesce(unix_date(start_date), {_BEFORE_ALL_DAYS}) - 1"
     through = f"IF(start_date IS NULL OR end_date IS NULL, {_AFTER_ALL_DAYS}, unix_date(end_date))"
-    ends = (
+    return (
         requests.where("request_type = 'export'")
         .select("request_id", "order_status", "customer_id", "start_date", "end_date")
         .distinct()
@@ -166,18 +186,6 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
             f"stack(2, {before}, -1, greatest({before}, {through}), 1) AS (day, sign)",
         )
     )
-    point = ["status", "customer", "day"]
-    so_far = "OVER (PARTITION BY status, customer ORDER BY day)"
-    totals = (
-        sales.union(ends.selectExpr(*point, "0", "0"))
-        .groupBy(*point)
-        .agg(expr(f"sum(sum(orders)) {so_far} AS orders"), expr(f"sum(sum(specimens)) {so_far} AS specimens"))
-    )
-    return (
-        lookup_join(ends, totals, point)
-        .groupBy("request_id")
-        .agg(expr("sum(sign * orders) AS order_count"), expr("sum(sign * specimens) AS specimen_count"))
-    )
 
 
 def _field_cells(field: Sql) -> Sql:

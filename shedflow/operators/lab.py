@@ -1,13 +1,11 @@
 """The lab's documents: worksheet, status views, bag labels and order reports."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.functions.arrays import split_before
 from shedflow.functions.slot_keys import UNIQUE_ID
-from shedflow.functions.sql import literal, one_of
+from shedflow.functions.sql import literal
 from shedflow.operators import slots as readings
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import visible_item_meta
@@ -16,7 +14,7 @@ from shedflow.operators.orders import lines_of, order_view
 from shedflow.operators.payloads import line_payloads
 from shedflow.operators.results import RESULT_STATUS, with_results
 from shedflow.operators.slots import slots, slots_by_key, slots_of_specimen
-from shedflow.operators.specimens import details, last_genetics, specimen_rows, with_specimens
+from shedflow.operators.specimens import details, specimen_rows, with_specimens, with_stated_genetics
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import COMMENT_LABEL, LABELS_PER_PAGE, THREE_TESTS_LABEL
 
@@ -26,15 +24,14 @@ ITEMS_PER_REPORT_PART = 1000
 _STATUS_COLUMNS = ["order_id", "item_id", "row_no", "specimen_no", "specimen_id", "kind", "test_idx", "test", "result"]
 
 
-def ordered_lines(shop: Shop, order_ids: Iterable[int] | None = None) -> DataFrame:
-    """The line items of the listed orders, by default of all, with the columns of ``order_view``."""
-    orders = order_view(shop)
-    return lines_of(orders if order_ids is None else orders.where(one_of("order_id", order_ids)), shop.items)
+def ordered_lines(shop: Shop) -> DataFrame:
+    """The line items of all orders, with the columns of ``order_view``."""
+    return lines_of(order_view(shop), shop.items)
 
 
-def ordered_items(shop: Shop, order_ids: Iterable[int] | None = None) -> DataFrame:
+def ordered_items(shop: Shop) -> DataFrame:
     """The ``ordered_lines`` that have a payload, ``with_specimens``: the ``items`` that the documents below take."""
-    return with_specimens(line_payloads(ordered_lines(shop, order_ids), shop.itemmeta))
+    return with_specimens(line_payloads(ordered_lines(shop), shop.itemmeta))
 
 
 def worksheet(items: DataFrame) -> DataFrame:
@@ -90,8 +87,8 @@ def customer_item_meta(shop: Shop, items: DataFrame) -> DataFrame:
 
 def labels(items: DataFrame, per_page: int = LABELS_PER_PAGE) -> DataFrame:
     """One sample-bag label per test. A calculator's label shows the genetics stated above its field."""
-    genetics = f"IF(slot.source = 'panel', specimen.genetics, {last_genetics('specimen.fields', before='slot.pos')})"
-    return slots(items, readings.LABELS, genetics=genetics).selectExpr(
+    genetics = "coalesce(specimen.stated[slot.field_idx], specimen.genetics)"
+    return slots(with_stated_genetics(items), readings.LABELS, genetics=genetics).selectExpr(
         "order_id",
         "item_id",
         "row_no AS label_no",

@@ -7,6 +7,7 @@ from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount, full_name, money, whole_number
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import with_lookups
+from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import DEFAULT_STATUSES, LINE_ITEM, ORDER, REFUND, REFUNDED
 
@@ -65,6 +66,22 @@ def lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:
     return lookup_join(line_items(items), orders, "order_id")
 
 
+def narrowed(shop: Shop, orders: Sql) -> Shop:
+    """The part of the shop that belongs to the orders which meet a condition on ``order_view``.
+
+    Their ids are written down first. If they are few, Spark then broadcasts them and drops all other
+    meta rows as it reads them, where it would otherwise shuffle every payload.
+    """
+    ids = scratch_table(order_view(shop).where(orders).select("order_id"))
+    items = scratch_table(lookup_join(shop.items, ids, "order_id", "left_semi"))
+    return Shop.of(
+        posts=shop.posts.join(ids.toDF("id"), "id", "left_semi"),
+        postmeta=lookup_join(shop.postmeta, ids.toDF("post_id"), "post_id", "left_semi"),
+        order_items=items,
+        order_itemmeta=lookup_join(shop.itemmeta, items, "order_item_id", "left_semi"),
+    )
+
+
 def monthly_net_revenue(shop: Shop) -> DataFrame:
     """Order totals less refunds by month. A refund counts in the month of its order."""
     refunds = shop.posts.where(IS_REFUND).selectExpr("id", "post_parent AS order_id")

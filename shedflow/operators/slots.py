@@ -28,8 +28,6 @@ from shedflow.vocabulary import MAIN_TEST_LABEL, SEX_TEST, TEST_LABELS
 
 type Rule = Callable[[Sql], Sql]
 
-_AFTER_ALL_FIELDS = 2**31 - 1
-
 
 def _as_is(text: Sql) -> Sql:
     return text
@@ -144,18 +142,21 @@ PLAIN_NAMES = Reading(
 
 
 def slots_of_specimen(reading: Reading, tests: Sql = "tests", fields: Sql = "fields") -> Sql:
-    """A specimen's slots in order: ``array<struct<source, label, pos, kind, test_idx, piece_count, test>>``.
+    """A specimen's slots in order: ``array<struct<source, label, field_idx, kind, test_idx, piece_count, test>>``.
 
-    ``source`` is ``panel``, ``main``, ``list`` or ``sex``; ``label`` and ``pos`` are the field's.
+    ``source`` is ``panel``, ``main``, ``list`` or ``sex``. ``label`` and ``field_idx`` name the
+    specimen's field that the test stands in, if any.
     """
-    of_panel = f"struct('panel' AS source, '' AS label, 0 AS pos, {reading.of_panel(tests)} AS tests)"
-    of_fields = f"""transform(filter({fields}, f -> {is_test_field("f")}), f -> struct(
-        IF({is_main_field("f")}, 'main', 'list') AS source, f.label, f.pos, {reading.of_field("f")} AS tests))"""
-    sex = f"struct('sex' AS source, '' AS label, {_AFTER_ALL_FIELDS} AS pos, array({literal(SEX_TEST)}) AS tests)"
+    no_field = "CAST(NULL AS string) AS label, CAST(NULL AS int) AS field_idx"
+    of_panel = f"struct('panel' AS source, {no_field}, {reading.of_panel(tests)} AS tests)"
+    of_fields = f"""transform({fields}, (f, field_idx) -> struct(
+        IF({is_main_field("f")}, 'main', 'list') AS source, f.label, field_idx,
+        IF({is_test_field("f")}, {reading.of_field("f")}, array()) AS tests))"""
+    sex = f"struct('sex' AS source, {no_field}, array({literal(SEX_TEST)}) AS tests)"
     implied = f"IF(sex_test, array({sex}), array())" if reading.sex_test else "array()"
     every = f"""flatten(transform(concat(array({of_panel}), {of_fields}, {implied}), g ->
         transform(g.tests, (test, test_idx) -> struct(
-            g.source, g.label, g.pos, IF(g.source IN ('main', 'sex'), 'M', 'S') AS kind,
+            g.source, g.label, g.field_idx, IF(g.source IN ('main', 'sex'), 'M', 'S') AS kind,
             test_idx, size(g.tests) AS piece_count, test))))"""
     return f"filter({every}, slot -> slot.test IS NOT NULL)"
 

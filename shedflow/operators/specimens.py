@@ -5,7 +5,7 @@ Everything that depends on the order of a payload is worked out inside its row,
 
 from pyspark.sql import DataFrame
 
-from shedflow.functions.arrays import group_in_order, last, split_before
+from shedflow.functions.arrays import fill_forward, group_in_order, last, split_before
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount, cleaned, is_blank, trimmed, whole_number
 from shedflow.operators.payloads import item_payloads
@@ -30,8 +30,9 @@ def with_specimens(
     of_panel = f"""transform(panel, s -> struct(
         {cleaned("s.id")} AS specimen_id, {cleaned("s.genetics")} AS genetics, s.tests,
         CAST(array() AS array<struct<pos: int, label: string, value: string>>) AS fields))"""
+    last_stated = last(f"filter(own, f -> f.label = {literal(GENETICS_LABEL)})")
     of_calculator = f"""transform({_fields_by_specimen("calculator.fields", identifier_label)}, own -> struct(
-        {trimmed("own[0].value")} AS specimen_id, {last_genetics("own")} AS genetics,
+        {trimmed("own[0].value")} AS specimen_id, coalesce({last_stated}.value, '') AS genetics,
         CAST(array() AS array<string>) AS tests, own AS fields))"""
     sex_product = f"{whole_number('calculator.product_id')} <=> {literal(sex_test_product)}"
     return payloads.selectExpr(
@@ -52,10 +53,11 @@ def stored_specimens(itemmeta: DataFrame) -> DataFrame:
     return specimen_rows(with_specimens(item_payloads(itemmeta)))
 
 
-def last_genetics(fields: Sql, before: Sql | None = None) -> Sql:
-    """The last genetics that a specimen's fields state, or that they state before a position; else empty."""
-    stating = f"g.label = {literal(GENETICS_LABEL)}" + (f" AND g.pos < {before}" if before else "")
-    return f"coalesce({last(f'filter({fields}, g -> {stating})')}.value, '')"
+def with_stated_genetics(items: DataFrame) -> DataFrame:
+    """Give each specimen of ``with_specimens`` the array ``stated``: per field, the last genetics stated up to it."""
+    marks = f"transform(s.fields, f -> IF(f.label = {literal(GENETICS_LABEL)}, f.value, NULL))"
+    extended = f"struct(s.specimen_id, s.genetics, s.tests, s.fields, {fill_forward(marks)} AS stated)"
+    return items.selectExpr("* EXCEPT (specimens)", f"transform(specimens, s -> {extended}) AS specimens")
 
 
 def panel_specimens(panels: DataFrame) -> DataFrame:

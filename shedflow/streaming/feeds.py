@@ -37,7 +37,9 @@ def start_stream(
     over. ``then`` runs after every batch, repeated or not. The query checks for new rows every
     ``interval``, such as ``"1 minute"``; without one it stops once it has caught up.
     """
-    state = f"{store.location}/streams/{name}"
+    state = f"streams/{name}"
+    if store.latest().progress(state) is not None and not Folder(store.spark, store.location).has(state):
+        raise RuntimeError(f"{store.location} has batches of this stream, but {state} no longer says which files")
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         current = store.latest()
@@ -49,4 +51,5 @@ def start_stream(
             then(current)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", state).trigger(**trigger).start()
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.location}/{state}")
+    return writer.trigger(**trigger).start()

@@ -119,3 +119,10 @@ def test_deliveries_wait_for_their_files_and_their_predecessors(feeds, odd_table
     store = dumps.close_deliveries(store)
     assert_same_rows(delivery_log(store).drop("reason"), model_dumps.dump_migration(odd_tables))
     assert_same_rows(order_summary(live_shop(store), id_map(store)), model.stream_dump_sync(odd_tables))
+
+
+def test_a_stream_refuses_to_continue_without_its_checkpoint(feeds):
+    feeds.store.with_progress("streams/dump_sync", 3).commit()
+    feeds.add("uploads", 0, [])
+    with pytest.raises(RuntimeError, match="no longer says"):
+        feeds.catch_up(dumps.start_dump_sync, "uploads")
