@@ -8,7 +8,7 @@ from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import value_before
 from shedflow.operators.orders import HAS_DEFAULT_STATUS, IS_ORDER, lines_of, month_of, order_headers
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import checkpoint, scratch_table
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import (
     COMPLETED,
@@ -31,6 +31,10 @@ IS_SETTLED: Sql = one_of("result", CONCLUSIVE_RESULTS)
 # Turnaround quantiles are off by at most one part in this many of a month's tests.
 QUANTILE_ACCURACY = 10_000
 
+# An animal is known across orders by its keeper's account and its id, in any case.
+_SAME_TEST = ["customer_id", "animal", "test_name"]
+_SETTLES_AN_ANIMAL = f"{IS_SETTLED} AND customer_id != 0 AND specimen_id != ''"
+
 
 def audit_results(stored: DataFrame, tests: DataFrame) -> DataFrame:
     """The non-empty stored results that belong to no ordered test, or that the lab does not offer for theirs."""
@@ -79,11 +83,9 @@ def backlog(tests: DataFrame, posts: DataFrame) -> DataFrame:
 
 def samples_needed(tests: DataFrame, orders: DataFrame) -> DataFrame:
     """The specimens that lack a usable sample, unless a later order settled the same test for the same animal."""
-    same_test = ["customer_id", "animal", "test_name"]
     needed = f"{HAS_DEFAULT_STATUS} AND {one_of('result', SAMPLE_NEEDED)}"
-    settling = f"{IS_SETTLED} AND customer_id != 0 AND specimen_id != ''"
     relevant = checkpoint(
-        tests.where(f"({needed}) OR ({settling})").selectExpr(
+        tests.where(f"({needed}) OR ({_SETTLES_AN_ANIMAL})").selectExpr(
             "item_id",
             "specimen_no",
             "order_id",
@@ -95,9 +97,9 @@ def samples_needed(tests: DataFrame, orders: DataFrame) -> DataFrame:
             f"{IS_SETTLED} AS settled",
         )
     )
-    latest = relevant.where("settled").groupBy(*same_test).agg(expr("max(created_at) AS settled_at"))
+    latest = relevant.where("settled").groupBy(*_SAME_TEST).agg(expr("max(created_at) AS settled_at"))
     specimens = (
-        lookup_join(relevant.where("NOT settled"), latest, same_test, "left")
+        lookup_join(relevant.where("NOT settled"), latest, _SAME_TEST, "left")
         .where("(settled_at > created_at) IS NOT TRUE")
         .groupBy("item_id", "specimen_no", "order_id", "specimen_id")
         .agg(expr("sort_array(collect_set(test_name)) AS tests"))
@@ -129,27 +131,35 @@ def outcome_rates(tests: DataFrame) -> DataFrame:
 
 def repeated_tests(tests: DataFrame) -> DataFrame:
     """The animals with several settled results for one test, and how often the result changed."""
-    same_test = ["customer_id", "animal", "test_name"]
-    settled = tests.where(f"{IS_SETTLED} AND customer_id != 0 AND specimen_id != ''").selectExpr(
-        "customer_id",
-        "lower(specimen_id) AS animal",
-        "test_name",
-        "struct(created_at, item_id, specimen_no, kind, test_idx) AS turn",
-        "order_id",
-        "result",
+    settled = checkpoint(
+        tests.where(_SETTLES_AN_ANIMAL).selectExpr(
+            "customer_id",
+            "lower(specimen_id) AS animal",
+            "test_name",
+            "struct(created_at, item_id, specimen_no, kind, test_idx) AS turn",
+            "order_id",
+            "result",
+        )
     )
-    return (
-        value_before(checkpoint(settled), same_test, ["turn"], previous="result")
-        .groupBy(*same_test)
+    histories = scratch_table(
+        settled.groupBy(*_SAME_TEST)
         .agg(
             expr("count(*) AS times_tested"),
             expr("min_by(result, turn) AS first_result"),
             expr("max_by(result, turn) AS last_result"),
             expr("max_by(order_id, turn) AS last_order_id"),
-            expr("count_if(result != previous) AS result_changes"),
+            expr("min(result) != max(result) AS disagrees"),
         )
         .where("times_tested > 1")
     )
+    # Only the few histories whose results disagree have to be put in order.
+    disputed = lookup_join(settled, histories.where("disagrees"), _SAME_TEST, "left_semi")
+    changes = (
+        value_before(disputed, _SAME_TEST, ["turn"], previous="result")
+        .groupBy(*_SAME_TEST)
+        .agg(expr("count_if(result != previous) AS result_changes"))
+    )
+    return histories.drop("disagrees").join(changes, _SAME_TEST, "left").fillna(0, ["result_changes"])
 
 
 def turnaround(file_lines: DataFrame, shop: Shop) -> DataFrame:

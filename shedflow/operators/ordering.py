@@ -51,6 +51,12 @@ def spans_runs(runs: DataFrame) -> bool:
     return len(runs.inputFiles()) > 1
 
 
+def boundary_rows(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the keys that may span runs. Such a key opens some run, so there is at most one per run."""
+    openers = runs.where(f"{PLACE} = 0 AND {RUN} > 0").select(*keys)
+    return runs.join(broadcast(openers), list(keys), "left_semi")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps."""
     runs = in_runs(rows, order)
@@ -82,7 +88,8 @@ def _look_back(
     if spans_runs(runs):
         # Only a run's first key can have begun in an earlier run, so at most one row per run is broadcast.
         carries = (
-            runs.groupBy(*keys, RUN)
+            boundary_rows(runs, keys)
+            .groupBy(*keys, RUN)
             .agg(*(expr(f"{how.of_run.format(value)} AS {name}") for name, value in values.items()))
             .selectExpr(*keys, RUN, *(f"{over_earlier(name, keys, RUN)} AS _carried_{name}" for name in values))
             .where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in values))

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast, expr
+from pyspark.sql.functions import broadcast
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shedflow.operators.ordering import PLACE, RUN, in_runs, spans_runs
+from shedflow.operators.ordering import PLACE, RUN, boundary_rows, in_runs, spans_runs
 
 # Executors receive the fold with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,8 +51,7 @@ def replay(edits: DataFrame) -> DataFrame:
 
 def _continued_openings(runs: DataFrame) -> DataFrame:
     """The ``closing`` value that a cell carries into a run. Only a run's first cell can: one row per run at most."""
-    spanning = runs.groupBy(*CELL).agg(expr(f"min({RUN}) < max({RUN}) AS spans")).where("spans")
-    edits = runs.where("refusal IS NULL").join(broadcast(spanning), CELL, "left_semi")
+    edits = boundary_rows(runs, CELL).where("refusal IS NULL")
     next_run = f"lead({RUN}) OVER (PARTITION BY {', '.join(CELL)} ORDER BY {RUN})"
     closings = _fold(digest(edits), CELL).where("ends_run")
     return closings.selectExpr(*CELL, f"{next_run} AS {RUN}", "closing").where(f"{RUN} IS NOT NULL")

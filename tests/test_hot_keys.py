@@ -13,7 +13,7 @@ from shedflow.plans.registry import named_queries
 from shedflow.sources.scratch import checkpoint
 from tests.building import calculator, day, meta, panel, request
 from tests.comparing import assert_same_rows, rows_of
-from tests.model import documents, payloads, sync
+from tests.model import documents, payloads, reports, sync
 from tests.model.values import Tables, grouped
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -107,6 +107,6 @@ def test_components_follow_long_shuffled_chains(spark):
     assert_same_rows(lowest_connected(spark.createDataFrame(edges, "node bigint, parent bigint")), expected)
 
 
-@pytest.mark.parametrize("model", [sync.order_sync, documents.order_report, payloads.normalized_tests])
+@pytest.mark.parametrize("model", [sync.order_sync, documents.order_report, reports.specimen_history])
 def test_answers_do_not_depend_on_partitioning(spark, odd_shop, odd_tables, model):
     assert_same_rows(named_queries()[model.__name__](spark, odd_shop), model(odd_tables))
