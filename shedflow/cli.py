@@ -20,7 +20,7 @@ from shedflow.sources.store import Store
 from shedflow.streaming.dumps import close_deliveries, start_dump_sync
 from shedflow.streaming.edits import start_payload_edits
 from shedflow.streaming.feeds import read_feed
-from shedflow.streaming.results import start_lab_results, start_result_import
+from shedflow.streaming.results import start_lab_results, start_result_import, store_streamed_results
 from shedflow.streaming.storefront import start_cart_demand, start_notifications
 
 type Command = Callable[[Store, Namespace], None]
@@ -247,6 +247,12 @@ def close_dumps(store: Store, given: Namespace) -> None:
     _report(close_deliveries(store, given.through))
 
 
+@command("--output")
+def store_results(store: Store, given: Namespace) -> None:
+    """Write the streamed results into the item meta."""
+    _report(store_streamed_results(store))
+
+
 def _report(published: Store, summary: DataFrame | None = None) -> None:
     print(f"{published.location} is at version {published.manifest.version}")
     if summary is not None:

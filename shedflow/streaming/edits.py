@@ -1,7 +1,8 @@
 """Apply staff edits as they arrive, although they do not commute and may come late.
 
 Every request is kept in ``received_edits``. A batch replays, from the stored payload, the whole
-history of just the items that it touches, so a late edit takes its proper place.
+history of just the items that it touches, so a late edit takes its proper place. The batch job
+``apply_edits`` makes edits final in ``order_itemmeta``; those are not replayed.
 """
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ def _replay_touched(store: Store, requests: DataFrame) -> Store:
     if store.has(RECEIVED):
         earlier = lookup_join(store.table(RECEIVED), fresh.select("item_id").distinct(), "item_id", "left_semi")
         history = fresh.unionByName(earlier)
+    history = not_yet_in(history, store, "edit_log", "request_id")
     stored = edits.edited_payloads(store.table("order_itemmeta"), history)
     changed = edits.apply_edit_log(stored, edits.edit_log(stored, history))
     versioned = changed.selectExpr("*", f"{store.manifest.version}L AS version")

@@ -4,15 +4,17 @@ A write carries its own time and tie-breakers into the table, and the greatest o
 is therefore the same in whatever order, and in whatever batches, the writes arrive.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs.ledger import not_yet_in
-from shedflow.operators.results import RESULT_STATUS, entry_requests, stored_results
+from shedflow.operators.results import RESULT_STATUS, entry_requests, store_results, stored_results
 from shedflow.sources.result_files import refused_files, rejected_lines, result_files, result_lines
-from shedflow.sources.scratch import scratch_table
+from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.store import Store
 from shedflow.streaming.feeds import start_stream
 
@@ -51,6 +53,24 @@ def lab_results(store: Store) -> DataFrame:
     return _current(store, LAB_RESULTS).select(*SLOT_KEY, "result", "source", "written_at", "writes")
 
 
+def store_streamed_results(store: Store) -> Store:
+    """Write what both streams have received so far into ``order_itemmeta``, where the documents read results.
+
+    That rewrites the table, which is why the streams leave it to be done now and then.
+    """
+    tables = [store.table(name).where("source != 'stored'") for name in (FILE_RESULTS, LAB_RESULTS) if store.has(name)]
+    if not tables:
+        return store
+    itemmeta, cleared = store.table("order_itemmeta"), "source = 'manual' AND result = ''"
+    latest = _latest(reduce(DataFrame.unionByName, tables)).selectExpr(
+        *SLOT_KEY, f"IF({cleared}, NULL, result) AS result", f"{cleared} AS cleared"
+    )
+    stored = stored_results(itemmeta).withColumnRenamed("result", "previous_result")
+    with scratch_scope(store.spark):
+        merged = scratch_table(latest.join(stored, SLOT_KEY, "left"))
+        return store.publish({"order_itemmeta": store_results(itemmeta, merged, deletes="cleared")})
+
+
 def _import_files(store: Store, uploads: DataFrame) -> Store:
     files = result_files(uploads)
     lines = scratch_table(result_lines(files))

@@ -9,14 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shedflow.jobs.dumps import LAST_DELIVERY, delivery_log
+from shedflow.jobs.payloads import apply_edits
 from shedflow.operators.edits import with_flat_texts
+from shedflow.operators.results import stored_results
 from shedflow.operators.sync_checks import order_summary
 from shedflow.sources import store as stores
 from shedflow.sources.shop import id_map, live_shop
 from shedflow.sources.store import Store
 from shedflow.streaming import dumps, edits, results, storefront
 from shedflow.streaming.feeds import read_feed
-from tests.building import arrow_table, upload
+from tests.building import arrow_table, meta, panel, request, upload
 from tests.comparing import assert_same_rows
 from tests.model import dumps as model_dumps
 from tests.model import results as model_results
@@ -81,6 +83,9 @@ def test_files_and_manual_entry(feeds, odd_tables):
     store = feeds.run(results.start_lab_results, "uploads", "admin_requests")
     assert_same_rows(results.lab_results(store), model.stream_lab_results(odd_tables))
 
+    stored = stored_results(results.store_streamed_results(store).table("order_itemmeta")).drop("copies")
+    assert_same_rows(stored, [row[:5] for row in model.stream_lab_results(odd_tables) if row[4:6] != ("", "manual")])
+
 
 def test_payload_edits(feeds, odd_tables):
     current = with_flat_texts(edits.current_payloads(feeds.run(edits.start_payload_edits, "admin_requests")), "edited")
@@ -89,6 +94,18 @@ def test_payload_edits(feeds, odd_tables):
     )
 
 
+def test_edits_made_final_are_not_replayed(store_of, tmp_path, monkeypatch):
+    first, second = (
+        request(no, "edit", item_id=7, pos=0, field_name="tests", sub_pos=9, new_value=test)
+        for no, test in enumerate(["Pied", "Hypo"])
+    )
+    store = store_of(order_itemmeta=meta((7, "snakes_panel", panel(("A", [])))), admin_requests=[first])
+    feeds = Feeds(apply_edits(store, store.table("admin_requests")), None, tmp_path / "feeds", monkeypatch)
+    feeds.add("admin_requests", 0, [first, second])
+    current = edits.current_payloads(feeds.catch_up(edits.start_payload_edits, "admin_requests"))
+    assert_same_rows(current.select("edited"), [(panel(("A", ["Pied", "Hypo"])),)])
+
+
 def test_notifications(feeds, odd_tables):
     store = feeds.run(storefront.start_notifications, "admin_requests")
     assert_same_rows(store.table("outbox"), model.stream_notifications(odd_tables))
