@@ -13,7 +13,7 @@ from shedflow.operators.meta import lookups
 from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import HAS_DEFAULT_STATUS, line_items, lines_of, order_view
 from shedflow.operators.payloads import PRODUCT_ID, line_payloads
-from shedflow.operators.slots import EXPORT, is_main_field, is_test_field
+from shedflow.operators.slots import EXPORT, is_test_field
 from shedflow.operators.specimens import specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import EXPORTED_PRODUCTS, GENETICS_LABEL, IDENTIFIER_LABEL, UNEXPORTED_LABELS
@@ -110,7 +110,7 @@ def discover_columns(specimens: DataFrame) -> DataFrame:
     customer, shade_id, genetics = map(literal, FIXED_COLUMNS)
     of_panel = f"concat(array({genetics}), {mutation_names(EXPORT.of_panel('tests'))})"
     of_fields = f"""flatten(transform(fields, f -> CASE
-        WHEN {is_test_field("f")} THEN {mutation_names(_field_cells("f"))}
+        WHEN {is_test_field("f")} THEN {mutation_names(EXPORT.by_position("f"))}
         WHEN {one_of("f.label", (IDENTIFIER_LABEL, *UNEXPORTED_LABELS))} THEN array()
         ELSE array(f.label) END))"""
     named = f"concat(array({customer}, {shade_id}), IF(payload_format = 'panel', {of_panel}, {of_fields}))"
@@ -188,12 +188,6 @@ def _range_ends(requests: DataFrame) -> DataFrame:
     )
 
 
-def _field_cells(field: Sql) -> Sql:
-    """The first position belongs to the main test, so lists start at the second."""
-    return f"concat(IF({is_main_field(field)}, array(), array(CAST(NULL AS string))), {EXPORT.of_field(field)})"
-
-
 def _cells() -> Sql:
     """A specimen's cells by position, null where nothing is written. A later field overwrites an earlier one."""
-    of_fields = f"transform(filter(fields, f -> {is_test_field('f')}), f -> {_field_cells('f')})"
-    return f"IF(payload_format = 'panel', {EXPORT.of_panel('tests')}, {overlay(of_fields)})"
+    return f"IF(payload_format = 'panel', {EXPORT.of_panel('tests')}, {overlay(EXPORT.layers('fields'))})"

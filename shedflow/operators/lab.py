@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from shedflow.functions.arrays import split_before
+from shedflow.functions.arrays import group_in_order, split_before
 from shedflow.functions.slot_keys import UNIQUE_ID
 from shedflow.functions.sql import literal
 from shedflow.operators import slots as readings
@@ -13,7 +13,7 @@ from shedflow.operators.ordering import sum_before
 from shedflow.operators.orders import lines_of, order_view
 from shedflow.operators.payloads import line_payloads
 from shedflow.operators.results import RESULT_STATUS, with_results
-from shedflow.operators.slots import slots, slots_by_key, slots_of_specimen
+from shedflow.operators.slots import slots, slots_of_specimen
 from shedflow.operators.specimens import details, specimen_rows, with_specimens, with_stated_genetics
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import COMMENT_LABEL, LABELS_PER_PAGE, THREE_TESTS_LABEL
@@ -49,8 +49,9 @@ def worksheet(items: DataFrame) -> DataFrame:
 
 
 def key_collisions(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
-    """The worksheet keys that several tests share. Only calculators can have them."""
-    shared = f"filter({slots_by_key(slots_of_specimen(readings.WORKSHEET))}, rivals -> size(rivals) > 1)"
+    """The worksheet keys that several tests share, as in a calculator specimen with two main fields or two lists."""
+    by_key = group_in_order(slots_of_specimen(readings.WORKSHEET), lambda s: f"IF({s}.kind = 'M', -1, {s}.test_idx)")
+    shared = f"filter({by_key}, rivals -> size(rivals) > 1)"
     keys = (
         specimen_rows(items.where("payload_format = 'calculator'"))
         .selectExpr("*", f"explode({shared}) AS rivals")
@@ -87,8 +88,8 @@ def customer_item_meta(shop: Shop, items: DataFrame) -> DataFrame:
 
 def labels(items: DataFrame, per_page: int = LABELS_PER_PAGE) -> DataFrame:
     """One sample-bag label per test. A calculator's label shows the genetics stated above its field."""
-    genetics = "coalesce(specimen.stated[slot.field_idx], specimen.genetics)"
-    return slots(with_stated_genetics(items), readings.LABELS, genetics=genetics).selectExpr(
+    genetics = "coalesce(specimen.stated[origin.field_idx], specimen.genetics)"
+    return slots(with_stated_genetics(items), readings.LABELS, source="origin.source", genetics=genetics).selectExpr(
         "order_id",
         "item_id",
         "row_no AS label_no",
@@ -137,26 +138,16 @@ def report_lines(reports: DataFrame) -> DataFrame:
 
 def _report_rows(items: DataFrame) -> DataFrame:
     """One row per test, or per specimen without any. A specimen's heading is shuffled with its first row only."""
-    section = f"""CASE WHEN slot.source = 'panel' THEN 'Test'
-                       WHEN slot.source = 'main' THEN 'Main Test'
-                       WHEN slot.source = 'sex' THEN 'Result'
-                       WHEN slot.label = {literal(THREE_TESTS_LABEL)} THEN '3 Tests'
+    section = f"""CASE WHEN origin.source = 'panel' THEN 'Test'
+                       WHEN origin.source = 'main' THEN 'Main Test'
+                       WHEN origin.source = 'sex' THEN 'Result'
+                       WHEN origin.label = {literal(THREE_TESTS_LABEL)} THEN '3 Tests'
                        ELSE 'Secondary Test' END"""
+    piece_count = "IF(origin.source = 'list', size(origin.tests), NULL)"
+    own = slots_of_specimen(readings.REPORT, section=section, piece_count=piece_count)
     return (
         specimen_rows(items)
         .selectExpr("*", f"struct(specimen_id, genetics, {details(COMMENT_LABEL)} AS details) AS heading")
-        .selectExpr("*", f"posexplode_outer({slots_of_specimen(readings.REPORT)}) AS (at, slot)")
-        .selectExpr(
-            "order_id",
-            "part_no",
-            "item_id",
-            "specimen_no",
-            "at",
-            "IF(at > 0, NULL, heading) AS heading",
-            f"{section} AS section",
-            "IF(slot.source = 'list', slot.piece_count, NULL) AS piece_count",
-            "slot.kind",
-            "slot.test_idx",
-            "slot.test",
-        )
+        .selectExpr("*", f"posexplode_outer({own}) AS (at, slot)")
+        .selectExpr("* EXCEPT (heading, slot)", "IF(at > 0, NULL, heading) AS heading", "slot.*")
     )

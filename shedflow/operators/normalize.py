@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from shedflow.functions.arrays import overlay
 from shedflow.functions.slot_keys import SLOT_KEY
-from shedflow.functions.sql import Sql, let
+from shedflow.functions.sql import Sql, literal
 from shedflow.functions.text import cleaned
 from shedflow.operators.forms import decode_with_forms
 from shedflow.operators.orders import lines_of, order_view
 from shedflow.operators.results import with_results
-from shedflow.operators.slots import PLAIN_NAMES, slots_by_key, slots_of_specimen
+from shedflow.operators.slots import PLAIN_NAMES
 from shedflow.operators.specimens import specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
+from shedflow.vocabulary import SEX_TEST
 
 SPECIMEN_COLUMNS = [
     "order_id",
@@ -43,12 +45,15 @@ def specimen_tests(specimens: DataFrame, itemmeta: DataFrame) -> DataFrame:
 
     Of several tests that share a key, the first counts.
     """
-
-    def first_per_key(found: Sql) -> Sql:
-        return f"IF(source_format = 'panel', {found}, transform({slots_by_key(found)}, rivals -> rivals[0]))"
-
-    tests = specimens.selectExpr("*", f"inline({let(slots_of_specimen(PLAIN_NAMES), first_per_key)})")
-    return with_results(tests.selectExpr(*SLOT_KEY, *SPECIMEN_COLUMNS, "test AS test_name"), itemmeta)
+    of_panel = f"concat(array(NULL), {PLAIN_NAMES.of_panel('tests')})"
+    implied = f"array(array(IF(sex_test, {literal(SEX_TEST)}, NULL)))"
+    of_fields = overlay(f"concat({implied}, reverse({PLAIN_NAMES.layers('fields')}))")
+    tests = (
+        specimens.selectExpr("*", f"posexplode(IF(size(fields) = 0, {of_panel}, {of_fields})) AS (at, test_name)")
+        .where("test_name IS NOT NULL")
+        .selectExpr("*", "IF(at = 0, 'M', 'S') AS kind", "greatest(at - 1, 0) AS test_idx")
+    )
+    return with_results(tests.selectExpr(*SLOT_KEY, *SPECIMEN_COLUMNS, "test_name"), itemmeta)
 
 
 def normalized_tests(shop: Shop, orders: Sql = "true") -> DataFrame:

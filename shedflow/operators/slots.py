@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shedflow.functions.arrays import group_in_order
 from shedflow.functions.sql import Sql, let, literal, one_of
 from shedflow.functions.text import (
     bare,
@@ -62,6 +61,14 @@ class Reading:
         texts = f"IF({is_main_field(field)}, array({self.main(value)}), {self.pieces(value)})"
         return self._omitting(_each(texts, self.piece))
 
+    def by_position(self, field: Sql) -> Sql:
+        """``of_field`` on one scale for all fields: position 0 is the main test's, and lists start at 1."""
+        return f"concat(IF({is_main_field(field)}, array(), array(CAST(NULL AS string))), {self.of_field(field)})"
+
+    def layers(self, fields: Sql) -> Sql:
+        """``by_position`` of each test field, ready to be laid over one another."""
+        return f"transform(filter({fields}, f -> {is_test_field('f')}), f -> {self.by_position('f')})"
+
     def _omitting(self, texts: Sql) -> Sql:
         return f"transform({texts}, t -> IF({self.omit('t')}, NULL, t))" if self.omit else texts
 
@@ -141,40 +148,37 @@ PLAIN_NAMES = Reading(
 )
 
 
-def slots_of_specimen(reading: Reading, tests: Sql = "tests", fields: Sql = "fields") -> Sql:
-    """A specimen's slots in order: ``array<struct<source, label, field_idx, kind, test_idx, piece_count, test>>``.
+def slots_of_specimen(reading: Reading, specimen: str = "", **more: Sql) -> Sql:
+    """A specimen's slots in order, as ``array<struct<kind, test_idx, test, ...>>``.
 
-    ``source`` is ``panel``, ``main``, ``list`` or ``sex``. ``label`` and ``field_idx`` name the
-    specimen's field that the test stands in, if any.
+    ``specimen`` names the struct that holds ``tests`` and ``fields``, unless they are columns. ``more``
+    adds struct fields, which may read ``origin``: the test's ``source`` (``panel``, ``main``, ``list``
+    or ``sex``), the ``label`` and ``field_idx`` of its field if it has one, and all that field's ``tests``.
     """
+    tests, fields = (f"{specimen}.{name}" if specimen else name for name in ("tests", "fields"))
     no_field = "CAST(NULL AS string) AS label, CAST(NULL AS int) AS field_idx"
     of_panel = f"struct('panel' AS source, {no_field}, {reading.of_panel(tests)} AS tests)"
-    of_fields = f"""transform({fields}, (f, field_idx) -> struct(
+    of_fields = f"""transform({fields}, (f, field_idx) -> IF({is_test_field("f")}, struct(
         IF({is_main_field("f")}, 'main', 'list') AS source, f.label, field_idx,
-        IF({is_test_field("f")}, {reading.of_field("f")}, array()) AS tests))"""
+        {reading.of_field("f")} AS tests), NULL))"""
     sex = f"struct('sex' AS source, {no_field}, array({literal(SEX_TEST)}) AS tests)"
-    implied = f"IF(sex_test, array({sex}), array())" if reading.sex_test else "array()"
-    every = f"""flatten(transform(concat(array({of_panel}), {of_fields}, {implied}), g ->
-        transform(g.tests, (test, test_idx) -> struct(
-            g.source, g.label, g.field_idx, IF(g.source IN ('main', 'sex'), 'M', 'S') AS kind,
-            test_idx, size(g.tests) AS piece_count, test))))"""
+    of_calculator = f"concat({of_fields}, array(IF(sex_test, {sex}, NULL)))" if reading.sex_test else of_fields
+    slot = ", ".join(
+        ["IF(origin.source IN ('main', 'sex'), 'M', 'S') AS kind", "test_idx", "test"]
+        + [f"{value} AS {name}" for name, value in more.items()]
+    )
+    origins = f"IF(size({fields}) = 0, array({of_panel}), filter({of_calculator}, o -> o IS NOT NULL))"
+    every = f"flatten(transform({origins}, origin -> transform(origin.tests, (test, test_idx) -> struct({slot}))))"
     return f"filter({every}, slot -> slot.test IS NOT NULL)"
 
 
-def slots_by_key(found: Sql) -> Sql:
-    """The ``slots_of_specimen`` grouped by slot key. Two main fields, or two lists, give their tests the same keys."""
-    return group_in_order(found, lambda slot: f"IF({slot}.kind = 'M', -1, {slot}.test_idx)")
-
-
 def slots(items: DataFrame, reading: Reading, **more: Sql) -> DataFrame:
     """One row per slot of ``with_specimens``, with its specimen's number and id. ``row_no`` counts an item's from 1.
 
-    ``more`` adds columns that are computed from the ``specimen`` and the ``slot``.
+    ``more`` adds columns that are computed from the ``specimen`` and the slot's ``origin``.
     """
-    columns = ["at + 1 AS specimen_no", "specimen.specimen_id", *(f"{value} AS {name}" for name, value in more.items())]
-    own = slots_of_specimen(reading, "specimen.tests", "specimen.fields")
-    rows = f"transform({own}, slot -> struct({', '.join(columns)}, slot))"
-    every = f"flatten(transform(specimens, (specimen, at) -> {rows}))"
+    own = slots_of_specimen(reading, "specimen", specimen_no="at + 1", specimen_id="specimen.specimen_id", **more)
+    every = f"flatten(transform(specimens, (specimen, at) -> {own}))"
     return items.selectExpr("*", f"posexplode({every}) AS (row_idx, row)").selectExpr(
-        "* EXCEPT (row_idx, row)", "row_idx + 1 AS row_no", "row.* EXCEPT (slot)", "row.slot.*"
+        "* EXCEPT (row_idx, row)", "row_idx + 1 AS row_no", "row.*"
     )
