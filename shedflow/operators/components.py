@@ -1,8 +1,9 @@
 """Connected components of a graph.
 
-Rounds of large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014) shrink chains geometrically and never add edges. Before each round, every task also
-collapses the components among the edges that it happens to hold, which saves most of the rounds.
+Each pass first lets every task collapse the components among the edges that it happens to hold. The
+leaves are then set aside, since they simply follow their parent. What is left takes one large-star and
+one small-star step (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which
+shorten chains geometrically and never add edges, and goes into the next pass.
 """
 
 import itertools
@@ -30,34 +31,41 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     A node that is itself the lowest of its component has no row.
     """
-    while True:
-        spread = edges.select("node", "parent").hint("rebalance", "node")
-        edges = checkpoint(spread.mapInArrow(_collapse, "node bigint, parent bigint"))
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(checkpoint(_large_star(edges)))
+    spread = edges.select("node", "parent").hint("rebalance", "node")
+    edges = checkpoint(spread.mapInArrow(_collapse, "node bigint, parent bigint"))
+    inner = checkpoint(_inner_nodes(edges))
+    if inner.isEmpty():
+        return edges
+    core = checkpoint(lookup_join(edges, inner, "node", "left_semi"))
+    resolved = lowest_connected(_small_star(checkpoint(_large_star(core))))
+    return checkpoint(resolved.union(_follow(lookup_join(edges, inner, "node", "left_anti"), resolved)))
 
 
-def _lowest_parents(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy(expr(f"node AS {of}")).agg(expr("min(parent) AS lowest"))
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent and are on some other edge as well."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    return ends.groupBy("node").agg(expr("bool_or(has_parent) AND count(*) > 1 AS is_inner")).where("is_inner")
+
+
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(expr("min(parent) AS lowest"))
+
+
+def _follow(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hang each node on its parent's entry in ``parents``, if there is one."""
+    hung = lookup_join(edges, parents.toDF("parent", "grandparent"), "parent", "left")
+    return hung.selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    hung = lookup_join(edges, _lowest_parents(edges, "parent"), "parent", "left")
-    return hung.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
+    return _follow(edges, _lowest_parents(edges)).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    hung = lookup_join(edges, _lowest_parents(edges, "node"), "node")
+    hung = lookup_join(edges, _lowest_parents(edges), "node")
     return hung.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent is on no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
-    return ends.groupBy("id").agg(expr("bool_or(has_parent) AND count(*) > 1 AS open")).where("open").isEmpty()
-
-
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in itertools.batched(batches, _BATCHES_AT_ONCE):
         ends = np.concatenate([batch[side].to_numpy() for side in ("node", "parent") for batch in some])
