@@ -129,14 +129,21 @@ def _plain_name(text: Sql, shown: Rule = _as_is) -> Sql:
     return f"IF({is_plain(text)}, {text}, {let(before_price, cleaned)})"
 
 
+# Trimmed list pieces that keep their price text, without blanks.
 WORKSHEET = Reading(_list_text, lambda value: _each(_list_pieces(value), trimmed), omit=is_blank)
+# Untrimmed texts, without empty ones.
 STAFF = Reading(bare, _list_pieces, omit=_is_empty, panel_test=cleaned, sex_test=True)
+# Every piece, even an empty one.
 CUSTOMER = Reading(bare, lambda value: f"split({bare(value)}, ',')", panel_test=cleaned)
+# Every piece, unless the whole list is empty.
 LABELS = Reading(bare, _label_pieces, sex_test=True)
+# Lists keep their outer parentheses, and only a lone empty piece is left out.
 REPORT = Reading(_report_main, _report_pieces, panel_test=cleaned, sex_test=True)
+# Names without price tags or parentheses.
 EXPORT = Reading(
     _price_free, _export_pieces, piece=_export_cell, omit=_is_empty, panel_test=_export_cell, omit_in_panels=True
 )
+# Names that are comparable across formats: cut at the first price tag, without parentheses, cleaned.
 PLAIN_NAMES = Reading(
     bare,
     _list_pieces,

@@ -15,11 +15,10 @@ class Folder:
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names of a subfolder's entries, sorted."""
-        if not self.has(subfolder):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(subfolder)))
+    def last_match(self, pattern: str) -> str | None:
+        """The file name that sorts last among the matches of a glob pattern."""
+        in_order = self._files.globStatus(self._entry(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))

@@ -14,8 +14,9 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the folder named by ``spark.checkpoint.dir``."""
-    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path below the folder named by ``spark.checkpoint.dir``, in a subfolder for this application."""
+    folder = _scope.get() or f"{_shared_folder(spark)}/shedflow-{spark.sparkContext.applicationId}"
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -152,5 +152,5 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def _latest_manifest(folder: Folder) -> Manifest | None:
-    names = [name for name in folder.names("versions") if name.endswith(".json")]
-    return Manifest(**json.loads(folder.read_text(f"versions/{names[-1]}"))) if names else None
+    name = folder.last_match("versions/*.json")
+    return Manifest(**json.loads(folder.read_text(f"versions/{name}"))) if name else None

@@ -50,6 +50,13 @@ def test_an_output_continues_only_its_own_source(spark, store_of, tmp_path):
         Store.open(spark, str(tmp_path / "elsewhere"), published.location)
 
 
+def test_the_latest_of_many_versions_is_found(store_of):
+    first = store = store_of()
+    for _ in range(12):
+        store = store.commit()
+    assert first.latest().manifest.version == 12
+
+
 def test_appended_parts_are_compacted(spark, store_of, monkeypatch):
     monkeypatch.setattr(stores, "MAX_PARTS", 2)
     store = store_of()
