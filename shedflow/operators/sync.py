@@ -15,9 +15,13 @@ from shedflow.operators import id_mapping
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.measures import measure
 from shedflow.operators.meta import owner_column
+from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.sources.shop import Shop
 
+# A run uses up no more meta ids than this, which leaves room for millions of runs.
+_MAX_IDS_PER_RUN = 2**40
+
 
 class Sync:
     """One sync run. The two plans are computed on first use and kept; everything else derives from them lazily."""
@@ -119,11 +123,11 @@ class Sync:
 
     def written_postmeta(self) -> DataFrame:
         """The post meta rows that the run adds, under unused ids."""
-        return _moved_up(remapped_meta(self.staged.postmeta, self.post_plan), *self._meta_id_bounds.posts)
+        return _with_unused_ids(remapped_meta(self.staged.postmeta, self.post_plan), *self._meta_id_bounds.posts)
 
     def written_itemmeta(self) -> DataFrame:
         """The item meta rows that the run adds, under unused ids."""
-        return _moved_up(remapped_meta(self.staged.itemmeta, self.item_plan), *self._meta_id_bounds.items)
+        return _with_unused_ids(remapped_meta(self.staged.itemmeta, self.item_plan), *self._meta_id_bounds.items)
 
     def postmeta(self) -> DataFrame:
         """All post meta after the run, with each row's ``origin`` and ``source_meta_id``."""
@@ -145,13 +149,14 @@ class Sync:
 
     @cached_property
     def _meta_id_bounds(self) -> Row:
+        bounds = "array(coalesce(min(staged_{0}), 0), coalesce(max(staged_{0}), 0), greatest(max(live_{0}), 0))"
         return measure(
             self.staged.postmeta.selectExpr("meta_id AS staged_post"),
             self.staged.itemmeta.selectExpr("meta_id AS staged_item"),
             self.live.postmeta.selectExpr("meta_id AS live_post"),
             self.live.itemmeta.selectExpr("meta_id AS live_item"),
-            posts="array(coalesce(min(staged_post), 0), greatest(max(live_post), 0))",
-            items="array(coalesce(min(staged_item), 0), greatest(max(live_item), 0))",
+            posts=bounds.format("post"),
+            items=bounds.format("item"),
         )
 
     @cached_property
@@ -180,14 +185,14 @@ def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup_join(staged_meta, mapped, owner).selectExpr("meta_id", f"new_id AS {owner}", "meta_key", "meta_value")
 
 
-def _moved_up(meta: DataFrame, lowest_staged: int, highest_live: int) -> DataFrame:
-    """Moving all ids up by one amount keeps their order, and needs no sort."""
-    return meta.selectExpr(
-        f"meta_id - ({lowest_staged}) + 1 + {highest_live} AS meta_id",
-        "* EXCEPT (meta_id)",
-        "'staged' AS origin",
-        "meta_id AS source_meta_id",
-    )
+def _with_unused_ids(meta: DataFrame, lowest: int, highest: int, highest_live: int) -> DataFrame:
+    """Moving all ids up by one amount keeps their order and needs no sort. Ids too far apart for that are numbered."""
+    rows = meta.selectExpr("* EXCEPT (meta_id)", "'staged' AS origin", "meta_id AS source_meta_id")
+    if highest - lowest <= _MAX_IDS_PER_RUN:
+        ranked = rows.selectExpr("*", f"source_meta_id - ({lowest}) + 1 AS rank")
+    else:
+        ranked = number_rows(rows, ["source_meta_id"], "rank")
+    return ranked.selectExpr(f"{highest_live} + rank AS meta_id", "* EXCEPT (rank)")
 
 
 def _kept_meta(live_meta: DataFrame, plan: DataFrame) -> DataFrame:

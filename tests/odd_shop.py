@@ -71,7 +71,7 @@ class _Maker(random.Random):
         return self.mostly(self.pick("A", "a", "B", " A", "C"), *ODD_TEXTS)
 
     def time(self, start: int = 0, end: int = 120):
-        return day(self.randint(start, end) + self.pick(0, 0, 0.5, 86399 / 86400))
+        return day(self.randint(start, end) + self.pick(0, 0.5000001, 0.5000001, 0.99999999))
 
     def junk(self, usual):
         return self.mostly(usual, None, True, 7, 2.5, "", [], ["nested"])

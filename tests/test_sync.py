@@ -95,6 +95,13 @@ def test_an_empty_shop_takes_orders_only_when_bootstrapped(store_of, bootstrap,
     assert_same_rows(sync.posts().select("id"), [(post_id,) for post_id in ids])
 
 
+def test_staged_meta_ids_from_both_ends_of_the_range_do_not_overflow(first_run, tmp_path):
+    rows = meta((10, "note", "last"), (10, "note", "first"), entity="post")
+    staged_meta = [row | {"meta_id": meta_id} for row, meta_id in zip(rows, (2**63 - 1, -(2**63)))]
+    written = next_run(first_run, tmp_path, staged_posts=[post(10)], staged_meta=staged_meta).written_postmeta()
+    assert_same_rows(written.select("meta_id", "meta_value"), [(4, "first"), (5, "last")])
+
+
 def test_meta_ids_stay_unique_and_keep_the_staged_order(spark, odd_shop):
     rows = rows_of(sync_meta(spark, odd_shop).select("entity", "owner_id", "origin", "source_meta_id", "meta_id"))
     assert len({(row[0], row[4]) for row in rows}) == len(rows)
