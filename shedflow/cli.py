@@ -72,6 +72,7 @@ def command(*options: str) -> Callable[[Command], Command]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its scratch tables afterwards."""
     parser = argparse.ArgumentParser(prog="shedflow")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _commands:

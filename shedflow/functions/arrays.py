@@ -7,6 +7,7 @@ from shedflow.functions.sql import Sql, let, variable
 
 
 def or_empty(items: Sql) -> Sql:
+    """The array, with null read as empty."""
     return f"coalesce({items}, array())"
 
 

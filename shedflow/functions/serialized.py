@@ -7,10 +7,12 @@ from shedflow.functions.text import money, remove
 
 
 def text(value: Sql) -> Sql:
+    """A text, whose length is counted in bytes."""
     return f"""concat('s:', octet_length({value}), ':"', {value}, '";')"""
 
 
 def integer(value: Sql) -> Sql:
+    """An integer, as a value or as a key."""
     return f"concat('i:', {value}, ';')"
 
 

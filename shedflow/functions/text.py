@@ -106,6 +106,7 @@ def without_prices(text: Sql) -> Sql:
 
 
 def without_parentheses(text: Sql) -> Sql:
+    """The text without any parenthesis, paired or not."""
     return f"replace(replace({text}, '('), ')')"
 
 

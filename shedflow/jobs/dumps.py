@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs.sync import write_merged
 from shedflow.operators.deliveries import bad_statements, check_deliveries, first_rows, staging_tables
-from shedflow.operators.sync_checks import store_totals
+from shedflow.operators.sync_audits import store_totals
 from shedflow.sources.dumps import dump_files, dump_rows
 from shedflow.sources.scratch import scratch_path, scratch_scope, scratch_table
 from shedflow.sources.shop import SHOP_TABLES, Shop, id_map, live_shop
@@ -53,11 +53,12 @@ def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = Fa
 
     All files are checked before anything changes. A refused delivery gets a version too, which only
     records the reason and adds to ``bad_statements``. Deliveries up to the last published one are
-    passed over, so a stopped run can simply be started again.
+    passed over, so a stopped run can simply be started again, and a corrected delivery needs a new number.
     """
     with scratch_scope(store.spark):
         staging = load_dumps(Store.open(store.spark, scratch_path(store.spark, "staging")), pending(store, uploads))
         totals = _totals(store)
+        # One row per delivery. Each starts from the ids that the one before it issued, so they go in turn.
         for delivery_no, reason, bad in sorted(staging.table("deliveries").select(*_VERDICT).collect()):
             before, of_delivery = totals, partial(_of_delivery, staging, delivery_no)
             if reason is None:

@@ -19,6 +19,7 @@ _SETTING_TEXTS = ("tests_text", "recessives_text", "pricing_text", "threshold_te
 
 
 def products(posts: DataFrame) -> DataFrame:
+    """The products of any status, without their settings."""
     return posts.where(f"post_type = {literal(PRODUCT)}").selectExpr(
         "id AS product_id", "post_title AS product_name", "post_content AS description"
     )

@@ -13,6 +13,7 @@ from shedflow.operators.ordering import number_rows
 
 
 def owner_column(meta: DataFrame) -> str:
+    """The name of the column that says whose rows they are."""
     return "post_id" if "post_id" in meta.columns else "order_item_id"
 
 

@@ -58,7 +58,7 @@ def boundary_rows(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps."""
+    """Number all rows from 1, without gaps. Only the size of each run is collected."""
     runs = in_runs(rows, order)
     sizes = dict(runs.groupBy(RUN).count().collect()) if spans_runs(runs) else {}
     firsts = accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=1)

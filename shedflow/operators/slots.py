@@ -74,10 +74,12 @@ class Reading:
 
 
 def is_main_field(field: Sql) -> Sql:
+    """Whether a calculator field holds the main test."""
     return f"({field}.label = {literal(MAIN_TEST_LABEL)})"
 
 
 def is_test_field(field: Sql) -> Sql:
+    """Whether a calculator field holds the main test or a list of tests."""
     return one_of(f"{field}.label", TEST_LABELS)
 
 

@@ -1,7 +1,7 @@
 """Merge a staged extract of another shop into the live tables.
 
 The source wins: a synced post or item takes the staged values and the staged meta rows, even where
-the live ones are newer, and that includes lab results (see ``sync_checks``). No live post or item is
+the live ones are newer, and that includes lab results (see ``sync_audits``). No live post or item is
 ever deleted, and no mapping ever changes.
 """
 
@@ -36,26 +36,32 @@ class Sync:
 
     @cached_property
     def marks(self) -> Row:
+        """The live high-water marks from before the run."""
         return id_mapping.high_water_marks(self.live, self._id_map)
 
     @cached_property
     def post_plan(self) -> DataFrame:
+        """What becomes of each staged post; see ``id_mapping``."""
         flagged = id_mapping.flag_new_posts(self.staged.posts, self.marks.order_time, self._bootstrap)
         return id_mapping.plan_posts(flagged, self.live.posts, self._known_posts, self.marks.post_id)
 
     @cached_property
     def item_plan(self) -> DataFrame:
+        """What becomes of each staged item, given where its order goes."""
         planned = self.post_plan.selectExpr("old_id", "new_id", "is_new")
         posts = planned.union(self._known_posts.selectExpr("old_id", "new_id", "false"))
         return id_mapping.plan_items(self.staged.items, self.live.items, self._known_items, self.marks.item_id, posts)
 
     def increment(self) -> DataFrame:
+        """The staged posts and items that count as new."""
         return id_mapping.increment(self.staged, self.marks.order_time, self._bootstrap)
 
     def post_map(self) -> DataFrame:
+        """All post mappings after the run, with their ``origin``."""
         return id_mapping.extended_map(self._known_posts, self.post_plan)
 
     def item_map(self) -> DataFrame:
+        """All item mappings after the run, with their ``origin``."""
         return id_mapping.extended_map(self._known_items, self.item_plan)
 
     def new_mappings(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.operators.edits import with_flat_texts
-from shedflow.operators.sync_checks import order_summary
+from shedflow.operators.sync_audits import order_summary
 from shedflow.plans.trial import trial_store
 from shedflow.sources.shop import id_map, live_shop
 from shedflow.sources.store import Store

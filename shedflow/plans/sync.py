@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs.sync import sync_orders
-from shedflow.operators import sync_checks
+from shedflow.operators import sync_audits
 from shedflow.operators.sync import Sync
 from shedflow.plans.trial import trial_store
 from shedflow.sources.scratch import scratch_path
@@ -14,7 +14,7 @@ from shedflow.sources.store import Store
 def order_sync(spark: SparkSession, path: str) -> DataFrame:
     """Run one sync, and summarize every order and refund of the published store."""
     published = sync_orders(spark, path, path, scratch_path(spark, "trial"))
-    return sync_checks.order_summary(live_shop(published), id_map(published))
+    return sync_audits.order_summary(live_shop(published), id_map(published))
 
 
 def sync_increment(spark: SparkSession, path: str) -> DataFrame:
@@ -54,28 +54,28 @@ def sync_meta(spark: SparkSession, path: str) -> DataFrame:
 
 def sync_skipped(spark: SparkSession, path: str) -> DataFrame:
     """The staged posts and items that a sync leaves behind, with the reason."""
-    return sync_checks.skipped_rows(_sync(Store.open(spark, path)))
+    return sync_audits.skipped_rows(_sync(Store.open(spark, path)))
 
 
 def sync_change_preview(spark: SparkSession, path: str) -> DataFrame:
     """What a sync would overwrite in existing orders and refunds."""
-    return sync_checks.change_preview(_sync(Store.open(spark, path)))
+    return sync_audits.change_preview(_sync(Store.open(spark, path)))
 
 
 def sync_id_conflicts(spark: SparkSession, path: str) -> DataFrame:
     """The ids that mean different things in the two shops."""
-    return sync_checks.id_conflicts(_sync(Store.open(spark, path)))
+    return sync_audits.id_conflicts(_sync(Store.open(spark, path)))
 
 
 def sync_lost_results(spark: SparkSession, path: str) -> DataFrame:
     """The live lab results that a sync would erase or change."""
-    return sync_checks.lost_results(_sync(Store.open(spark, path)))
+    return sync_audits.lost_results(_sync(Store.open(spark, path)))
 
 
 def store_integrity(spark: SparkSession, path: str) -> DataFrame:
     """The broken references among the live tables and the id map."""
     store = Store.open(spark, path)
-    return sync_checks.broken_references(live_shop(store), id_map(store))
+    return sync_audits.broken_references(live_shop(store), id_map(store))
 
 
 def _sync(store: Store) -> Sync:

@@ -10,6 +10,7 @@ from shedflow.sources.uploads import spread, uploads_of_type
 
 
 def intake_files(uploads: DataFrame) -> DataFrame:
+    """The intake uploads, each for one ``product_id``."""
     return uploads_of_type(uploads, "intake")
 
 

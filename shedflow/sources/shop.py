@@ -19,6 +19,7 @@ class Shop:
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Shop":
+        """A shop of DataFrames, given under the names in ``SHOP_TABLES``."""
         return cls(tables.__getitem__)
 
     @cached_property
@@ -49,6 +50,7 @@ def read_shop(spark: SparkSession, location: str) -> Shop:
 
 
 def live_shop(store: Store) -> Shop:
+    """The store's own four tables."""
     return Shop(store.table)
 
 

@@ -69,6 +69,7 @@ class Store:
         return Store(self.spark, self.location, _latest_manifest(Folder(self.spark, self.location)) or self.manifest)
 
     def has(self, name: str) -> bool:
+        """Whether the table has been published or lies in the plain folder."""
         return name in self.manifest.parts or Folder(self.spark, self.manifest.origin).has(f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shedflow.jobs.dumps import LAST_DELIVERY, delivery_log
 from shedflow.jobs.payloads import apply_edits
 from shedflow.operators.edits import with_flat_texts
 from shedflow.operators.results import stored_results
-from shedflow.operators.sync_checks import order_summary
+from shedflow.operators.sync_audits import order_summary
 from shedflow.sources import store as stores
 from shedflow.sources.shop import id_map, live_shop
 from shedflow.sources.store import Store

@@ -4,7 +4,7 @@ import pytest
 
 from shedflow.jobs.sync import sync_orders
 from shedflow.operators.sync import Sync
-from shedflow.operators.sync_checks import order_summary
+from shedflow.operators.sync_audits import order_summary
 from shedflow.plans.sync import sync_meta
 from shedflow.sources.shop import id_map, live_shop, staged_shop
 from shedflow.sources.store import Store
