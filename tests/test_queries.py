@@ -1,7 +1,10 @@
 """Every named query with an exact answer against the brute-force model, and against its SQL if it has any."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pytest
@@ -28,12 +31,19 @@ SQL = {
 } | {"stream_notifications": orders_sql.NOTIFICATION_OUTBOX_SQL}
 ESTIMATES = {"approx_test_reach", "approx_turnaround", "carrier_prediction", "test_recommendations"}
 FREE_COLUMNS = {"sync_meta": ["meta_id"]}
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 tables_at = cache(Tables)
 
 
-def answer(spark, name: str, folder: str) -> list[tuple]:
-    return rows_of(QUERIES[name](spark, folder).drop(*FREE_COLUMNS.get(name, [])))
+class Answer(NamedTuple):
+    columns: str
+    rows: list[tuple]
+
+
+def answer(spark, name: str, folder: str) -> Answer:
+    result = QUERIES[name](spark, folder)
+    return Answer(", ".join(map(" ".join, result.dtypes)), rows_of(result.drop(*FREE_COLUMNS.get(name, []))))
 
 
 @pytest.fixture(scope="module", params=["odd_shop", "sample_shop"])
@@ -50,7 +60,7 @@ def answers(request, spark):
 @pytest.mark.parametrize("name", MODEL)
 def test_query_matches_the_model(answers, name):
     folder, running = answers
-    assert_same_rows(running[name].result(), MODEL[name](tables_at(folder)))
+    assert_same_rows(running[name].result().rows, MODEL[name](tables_at(folder)))
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -59,7 +69,14 @@ def test_query_matches_its_sql(answers, name):
     with duckdb.connect() as database:
         for table in schemas.TABLES:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        assert_same_rows(running[name].result(), database.sql(SQL[name]).fetchall())
+        assert_same_rows(running[name].result().rows, database.sql(SQL[name]).fetchall())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_columns(answers, name):
+    _, running = answers
+    documented = re.search(f"### {name}\n.*?```(.*?)```", GUIDE.read_text(), re.DOTALL)[1]
+    assert running[name].result().columns.split() == documented.split()
 
 
 def test_every_query_is_modelled_or_an_estimate():
