@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.operators.joins import lookup_join
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 
 # Executors receive the collapsing step with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,13 +32,26 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     A node that is itself the lowest of its component has no row.
     """
     spread = edges.select("node", "parent").hint("rebalance", "node")
-    edges = checkpoint(spread.mapInArrow(_collapse, "node bigint, parent bigint"))
-    inner = checkpoint(_inner_nodes(edges))
+    edges = scratch_table(spread.mapInArrow(_collapse, "node bigint, parent bigint"))
+    inner = scratch_table(_inner_nodes(edges))
     if inner.isEmpty():
         return edges
-    core = checkpoint(lookup_join(edges, inner, "node", "left_semi"))
-    resolved = lowest_connected(_small_star(checkpoint(_large_star(core))))
-    return checkpoint(resolved.union(_follow(lookup_join(edges, inner, "node", "left_anti"), resolved)))
+    core = scratch_table(lookup_join(edges, inner, "node", "left_semi"))
+    resolved = lowest_connected(_small_star(scratch_table(_large_star(core))))
+    return scratch_table(resolved.union(_follow(lookup_join(edges, inner, "node", "left_anti"), resolved)))
+
+
+def as_stars(nodes: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that one task holds, reduced to one from each node to the lowest node of its component."""
+    ids, places = np.unique(np.concatenate([nodes, parents]), return_inverse=True)
+    left, right = np.split(places, 2)
+    root = np.arange(len(ids))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    hung = ids[root] != ids
+    return ids[hung], ids[root][hung]
 
 
 def _inner_nodes(edges: DataFrame) -> DataFrame:
@@ -68,13 +81,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in itertools.batched(batches, _BATCHES_AT_ONCE):
-        ends = np.concatenate([batch[side].to_numpy() for side in ("node", "parent") for batch in some])
-        ids, places = np.unique(ends, return_inverse=True)
-        left, right = np.split(places, 2)
-        root = np.arange(len(ids))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        hung = ids[root] != ids
-        yield pa.record_batch({"node": ids[hung], "parent": ids[root][hung]})
+        ends = (np.concatenate([batch[side].to_numpy() for batch in some]) for side in ("node", "parent"))
+        yield pa.record_batch(list(as_stars(*ends)), names=["node", "parent"])

@@ -44,6 +44,13 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that end in ``old`` another ending, which Spark's writers cannot be told to use."""
+        for status in self._files.globStatus(self._entry(f"*{old}")):
+            name = status.getPath().getName()
+            if not self._files.rename(status.getPath(), self._entry(name.removesuffix(old) + new)):
+                raise OSError(f"cannot rename {self.uri}/{name}")
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)
 
