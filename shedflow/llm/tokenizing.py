@@ -56,7 +56,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a batch, given as bytes."""
         slices, text_bounds = zip(*map(self._words, in_slices(texts)))
-        words = pa.chunked_array(slices).dictionary_encode().combine_chunks()
+        # Arrow cannot encode a batch without any word, so an empty one comes last.
+        words = pa.chunked_array([*slices, [b""]], pa.large_binary()).dictionary_encode().combine_chunks()
         ids_of_word, first_word = self._ids_of(words.dictionary), 0
         for bounds in text_bounds:
             ids = ids_of_word.take(words.indices.slice(first_word, bounds[-1]))
