@@ -8,7 +8,7 @@ from shedflow.operators.orders import lines_of, order_headers
 from shedflow.operators.payloads import line_panels
 from shedflow.operators.specimens import panel_specimens
 from shedflow.plans.trial import trial_store
-from shedflow.sources.option_files import legacy_options
+from shedflow.sources.option_files import legacy_options, option_files
 from shedflow.sources.shop import live_shop, read_shop, read_table
 from shedflow.sources.store import Store
 
@@ -32,7 +32,7 @@ def test_options(spark: SparkSession, path: str) -> DataFrame:
 
 def legacy_test_options(spark: SparkSession, path: str) -> DataFrame:
     """The main and secondary test choices in the old calculator's settings."""
-    return legacy_options(read_table(spark, path, "uploads"))
+    return legacy_options(option_files(read_table(spark, path, "uploads")))
 
 
 def product_descriptions(spark: SparkSession, path: str) -> DataFrame:

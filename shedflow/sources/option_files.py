@@ -1,37 +1,81 @@
-"""Read the test choices out of the old calculator's JSON settings."""
+"""Read the test choices out of the old calculator's JSON settings.
+
+The settings are opened one level at a time, each child as text. That needs no session setting, takes the
+last of repeated keys, and is not put off by whatever else a file holds. Text alone would not tell the
+string ``"[1]"`` from the array, so every string and key first gets a mark in front.
+"""
 
 from pyspark.sql import DataFrame
 
-from shedflow.functions.sql import literal, once
+from shedflow.functions.sql import Sql, let, literal, once
 from shedflow.sources.uploads import uploads_of_type
 
-# Where the settings keep the choices of each type.
-OPTION_PATHS = {
-    "maintest": ".calculators[0].ccb_fields[1].groupElements[3].options",
-    "subtest": ".calculators[0].ccb_fields[1].groupElements[4].options",
+# Where the settings keep their groups of choices, and the group of each type.
+GROUPS_PATH = ("calculators", 0, "ccb_fields", 1, "groupElements")
+OPTION_GROUPS = {"maintest": 3, "subtest": 4}
+
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_UNLIMITED = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
 
-def legacy_options(uploads: DataFrame) -> DataFrame:
-    """One row per choice of each options upload that is valid JSON. A choice's text is null unless it is a string."""
-    # The parser stops after the first value. Wrapping the text in an array that must end with the
+def option_files(uploads: DataFrame) -> DataFrame:
+    """Each options upload with its lists of choices. One that gives none has a ``problem``, so none is lost unseen."""
+    # The parser stops after the first value. Wrapping the text in an array that must go on with the
     # text's own digest exposes anything that follows that value.
-    parsed = uploads_of_type(uploads, "options").selectExpr(
-        "upload_id", once(seal="md5(text)", wrapped="""try_parse_json(concat('[', text, ',"', md5(text), '"]'))""")
-    )
-    lists = ", ".join(
-        f"{literal(option_type)}, try_variant_get(wrapped, {literal(f'$[0]{path}')}, 'array<variant>')"
-        for option_type, path in OPTION_PATHS.items()
-    )
-    text = "try_variant_get(choice, '$.optionText')"
+    sealed = """concat('[', text, ',{"seal":"', md5(text), '"}]')"""
+    marked = f"regexp_replace({sealed}, {literal(_STRING)}, {literal(f'"{_MARK}$1')})"
+    # Naming the wanted field lets the parser skip the other settings, however deep they are.
+    opened = _parsed(marked, "[", f"array<struct<`{_MARK}{GROUPS_PATH[0]}`: string, `{_MARK}seal`: string>>")
+    groups = _child(f"opened[0].`{_MARK}{GROUPS_PATH[0]}`", *GROUPS_PATH[1:])
+    lists = {kind: _elements(_child("groups", group, "options")) for kind, group in OPTION_GROUPS.items()}
+    has_choices = " OR ".join(f"size({kind}) > 0" for kind in lists)
     return (
-        parsed.where("try_variant_get(wrapped, '$[1]', 'string') = seal")
-        .selectExpr("upload_id", f"stack({len(OPTION_PATHS)}, {lists}) AS (option_type, choices)")
-        .selectExpr("upload_id", "option_type", "posexplode(choices) AS (at, choice)")
+        uploads_of_type(uploads, "options")
+        .selectExpr("upload_id", "file_name", once(seal="md5(text)", opened=opened))
+        .selectExpr("*", f"get(opened, 1).`{_MARK}seal` <=> concat('{_MARK}', seal) AS is_readable")
+        .selectExpr("*", once(groups=f"IF(is_readable, {groups}, NULL)"))
+        .selectExpr("*", once(**lists))
         .selectExpr(
-            "upload_id",
-            "option_type",
-            "at + 1 AS option_no",
-            f"IF(schema_of_variant({text}) = 'STRING', CAST({text} AS string), NULL) AS option_text",
+            *("upload_id", "file_name", *lists),
+            f"CASE WHEN {has_choices} THEN NULL WHEN is_readable THEN 'no_options' ELSE 'unreadable' END AS problem",
         )
     )
+
+
+def legacy_options(files: DataFrame) -> DataFrame:
+    """One row per choice of ``option_files``. A choice's text is null unless it is a string."""
+    lists = ", ".join(f"{literal(kind)}, {kind}" for kind in OPTION_GROUPS)
+    given = _child("choice", "optionText")
+    text = let(given, lambda value: f"IF(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)")
+    return (
+        files.selectExpr("upload_id", f"stack({len(OPTION_GROUPS)}, {lists}) AS (option_type, choices)")
+        .selectExpr("upload_id", "option_type", "posexplode(choices) AS (at, choice)")
+        .selectExpr("upload_id", "option_type", "at + 1 AS option_no", f"{text} AS option_text")
+    )
+
+
+def _child(value: Sql, *path: str | int) -> Sql:
+    for step in path:
+        if isinstance(step, int):
+            value = f"get({_elements(value)}, {step})"
+        else:
+            value = f"{_parsed(value, '{', f'struct<`{_MARK}{step}`: string>')}.`{_MARK}{step}`"
+    return value
+
+
+def _elements(value: Sql) -> Sql:
+    return _parsed(value, "[", "array<string>")
+
+
+def _parsed(value: Sql, opener: str, schema: str) -> Sql:
+    options = ", ".join(literal(part) for option in _STRICT_JSON.items() for part in option)
+    how = f"'{schema}', map({options})"
+    return let(value, lambda text: f"IF(startswith({text}, '{opener}'), from_json({text}, {how}), NULL)")
