@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from shedflow.jobs import documents, dumps, models, payloads, results, storefront, sync
+from shedflow.jobs import documents, dumps, edits, models, payloads, results, storefront, sync
 from shedflow.operators.export import ExportFilter
 from shedflow.plans.registry import named_queries
 from shedflow.session import build_session
@@ -17,11 +17,13 @@ from shedflow.sources.database import Database
 from shedflow.sources.scratch import scratch_scope
 from shedflow.sources.shop import live_shop, staged_shop
 from shedflow.sources.store import Store
+from shedflow.streaming import compaction
 from shedflow.streaming.dumps import close_deliveries, start_dump_sync
 from shedflow.streaming.edits import start_payload_edits
 from shedflow.streaming.feeds import read_feed
 from shedflow.streaming.results import start_lab_results, start_result_import, store_streamed_results
 from shedflow.streaming.storefront import start_cart_demand, start_notifications
+from shedflow.vocabulary import IDENTIFIER_LABEL, SEX_TEST_PRODUCT, Conventions
 
 type Command = Callable[[Store, Namespace], None]
 
@@ -38,6 +40,9 @@ STREAMS = {
 OPTIONS = {
     "query": {"choices": list(named_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
+    "tables": {"nargs": "+", "metavar": "TABLE"},
+    "--identifier-labels": {"nargs": "+", "default": [IDENTIFIER_LABEL], "help": "the labels that open a specimen"},
+    "--sex-test-product": {"type": int, "default": SEX_TEST_PRODUCT, "help": "the product that implies the sex test"},
     "--output": {"help": "publish here and leave --store as it is; a second run continues from here"},
     "--to": {"required": True, "help": "the folder to write to"},
     "--save-to": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -58,6 +63,10 @@ OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
 
+CONVENTIONS = ("--identifier-labels", "--sex-test-product")
+
+_SHOWN_ROWS = 20
+
 _commands: list[tuple[Command, tuple[str, ...]]] = []
 
 
@@ -102,7 +111,8 @@ def query(store: Store, given: Namespace) -> None:
 def sync_orders(store: Store, given: Namespace) -> None:
     """Merge a staged extract into the store."""
     published = sync.sync_orders(store.spark, given.staging, given.store, given.output, bootstrap=given.bootstrap)
-    _report(published, published.table("sync_skipped").groupBy("entity", "reason").count())
+    skipped = published.table("sync_skipped").where(f"version = {published.manifest.version}")
+    _report(published, skipped.groupBy("entity", "reason").count())
 
 
 @command("--database", "--bootstrap")
@@ -118,21 +128,23 @@ def migrate_dumps(store: Store, given: Namespace) -> None:
     published = dumps.migrate_dump_folder(
         store.spark, given.files, given.store, given.output, delivery_no=given.delivery, bootstrap=given.bootstrap
     )
-    _report(published, dumps.delivery_log(published).orderBy("delivery_no", ascending=False))
+    _report(published)
+    _preview(dumps.delivery_log(published).orderBy("delivery_no", ascending=False), f"{published.location}/versions")
 
 
-@command("--to", "--start", "--end", "--status", "--customer")
+@command("--to", "--start", "--end", "--status", "--customer", *CONVENTIONS)
 def export(store: Store, given: Namespace) -> None:
     """Write the wide CSV export of the filtered orders."""
     selection = ExportFilter(given.start, given.end, given.status, given.customer)
-    path = documents.write_wide_export(live_shop(store), given.to, selection).path
+    path = documents.write_wide_export(live_shop(store, _conventions(given)), given.to, selection).path
     print(f"Wrote {path}" if path else "No order matches; nothing was written.")
 
 
-@command("--to", "--orders")
+@command("--to", "--orders", *CONVENTIONS)
 def worksheet(store: Store, given: Namespace) -> None:
     """Write the lab's worksheet as CSV."""
-    print(f"Wrote {documents.write_worksheet(live_shop(store), given.to, given.orders).count()} rows to {given.to}")
+    rows = documents.write_worksheet(live_shop(store, _conventions(given)), given.to, given.orders)
+    print(f"Wrote {rows.count()} rows to {given.to}")
 
 
 @command("--files", "--output")
@@ -150,22 +162,28 @@ def enter_results(store: Store, given: Namespace) -> None:
     _report(results.enter_results(store, store.table("admin_requests")))
 
 
-@command("--orders", "--output")
+@command("--orders", "--output", *CONVENTIONS)
 def labels(store: Store, given: Namespace) -> None:
     """Publish the sample-bag labels."""
-    _report(documents.publish_labels(store, given.orders))
+    _report(documents.publish_labels(store, given.orders, _conventions(given)))
 
 
-@command("--orders", "--output")
+@command("--orders", "--output", *CONVENTIONS)
 def reports(store: Store, given: Namespace) -> None:
     """Publish the orders' result reports."""
-    _report(documents.publish_reports(store, given.orders))
+    _report(documents.publish_reports(store, given.orders, _conventions(given)))
 
 
-@command("--output")
+@command("--orders", "--output", *CONVENTIONS)
+def staff_view(store: Store, given: Namespace) -> None:
+    """Publish what staff see of orders."""
+    _report(documents.publish_staff_view(store, given.orders, _conventions(given)))
+
+
+@command("--orders", "--customer", "--output", *CONVENTIONS)
 def customer_view(store: Store, given: Namespace) -> None:
     """Publish what customers see of their orders."""
-    _report(documents.publish_customer_view(store))
+    _report(documents.publish_customer_view(store, given.orders, _conventions(given), given.customer))
 
 
 @command("--output")
@@ -175,10 +193,10 @@ def decode_payloads(store: Store, given: Namespace) -> None:
     _report(published, published.table("payload_rejects").groupBy("reason").count())
 
 
-@command("--output")
+@command("--output", *CONVENTIONS)
 def normalize(store: Store, given: Namespace) -> None:
     """Publish the specimens and tests of all three item formats."""
-    _report(payloads.publish_normalized(store))
+    _report(payloads.publish_normalized(store, _conventions(given)))
 
 
 @command("--output")
@@ -190,7 +208,7 @@ def upgrade_forms(store: Store, given: Namespace) -> None:
 @command("--output")
 def apply_edits(store: Store, given: Namespace) -> None:
     """Apply the logged edits that have not been applied yet."""
-    published = payloads.apply_edits(store, store.table("admin_requests"))
+    published = edits.apply_edits(store, store.table("admin_requests"))
     _report(published, published.table("edit_log").groupBy("outcome").count())
 
 
@@ -210,7 +228,16 @@ def check_out(store: Store, given: Namespace) -> None:
 def import_intake(store: Store, given: Namespace) -> None:
     """Match and quote customers' CSV lists of animals."""
     published = storefront.import_intake_folder(store.spark, given.files, given.product, given.store, given.output)
-    _report(published, published.table("unmatched_intake_files"))
+    _report(published)
+    _preview(published.table("unmatched_intake_files"), *published.manifest.parts["unmatched_intake_files"])
+
+
+@command("--output")
+def import_options(store: Store, given: Namespace) -> None:
+    """Publish the test choices in the old calculator's uploaded settings."""
+    published = storefront.import_legacy_options(store, store.table("uploads"))
+    _report(published)
+    _preview(published.table("unused_option_files"), *published.manifest.parts["unused_option_files"])
 
 
 @command("--output")
@@ -254,6 +281,21 @@ def store_results(store: Store, given: Namespace) -> None:
     _report(store_streamed_results(store))
 
 
+@command("tables", "--output")
+def compact(store: Store, given: Namespace) -> None:
+    """Merge the parts that appends have left of some tables."""
+    _report(compaction.compact(store, *given.tables))
+
+
+def _conventions(given: Namespace) -> Conventions:
+    return Conventions(tuple(given.identifier_labels), given.sex_test_product)
+
+
+def _preview(rows: DataFrame, *locations: str) -> None:
+    print(f"{rows.count()} rows are in {', '.join(locations)}")
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
 def _report(published: Store, summary: DataFrame | None = None) -> None:
     print(f"{published.location} is at version {published.manifest.version}")
     if summary is not None:

@@ -12,9 +12,10 @@ from shedflow.operators import export, lab
 from shedflow.operators.export import ExportFilter
 from shedflow.operators.orders import narrowed
 from shedflow.sources.csv_output import write_csv
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.shop import Shop, live_shop
 from shedflow.sources.store import Store
+from shedflow.vocabulary import Conventions
 
 # The worksheet's headers and the columns behind them.
 WORKSHEET_COLUMNS = {
@@ -40,9 +41,9 @@ def write_wide_export(
     shop: Shop, folder: str, selection: ExportFilter = ExportFilter(), run_at: datetime.datetime | None = None
 ) -> Export:
     """Export the selected orders to a subfolder named after the run time, by default now in GMT."""
-    if selection.start_date or selection.customer_id:
+    if selection.start_date or selection.order_status or selection.customer_id:
         shop = narrowed(shop, selection.condition())
-    rows = checkpoint(export.wide_rows(export.exported_specimens(shop, selection)))
+    rows = scratch_table(export.wide_rows(export.exported_specimens(shop, selection)))
     numbers = export.mutation_numbers(rows)
     if not numbers and export.selected_orders(shop, selection).isEmpty():
         _log.warning("No order matches %s; nothing was written.", selection)
@@ -55,34 +56,66 @@ def write_wide_export(
 
 def write_worksheet(shop: Shop, path: str, order_ids: Iterable[int] | None = None) -> DataFrame:
     """Write the worksheet of the listed orders, by default of all, as CSV, and return its rows."""
-    rows = checkpoint(lab.worksheet(lab.ordered_items(_of_orders(shop, order_ids))))
+    rows = scratch_table(lab.worksheet(lab.ordered_items(_of_orders(shop, order_ids))))
     write_csv(rows.orderBy("order_id", "item_id", "row_no"), WORKSHEET_COLUMNS, path)
     return rows
 
 
-def publish_labels(store: Store, order_ids: Iterable[int] | None = None) -> Store:
+def publish_labels(
+    store: Store, order_ids: Iterable[int] | None = None, conventions: Conventions = Conventions()
+) -> Store:
     """Publish ``specimen_labels``, with files and rows in print order, order after order."""
-    rows = checkpoint(lab.labels(lab.ordered_items(_of_orders(live_shop(store), order_ids))))
+    rows = scratch_table(lab.labels(lab.ordered_items(_of_orders(live_shop(store, conventions), order_ids))))
     return store.publish({"specimen_labels": rows.orderBy("order_id", "item_id", "label_no")})
 
 
-def publish_reports(store: Store, order_ids: Iterable[int] | None = None) -> Store:
+def publish_reports(
+    store: Store, order_ids: Iterable[int] | None = None, conventions: Conventions = Conventions()
+) -> Store:
     """Publish ``order_reports``: the nested records from which result reports are rendered."""
-    shop = _of_orders(live_shop(store), order_ids)
-    return store.publish({"order_reports": lab.order_reports(lab.ordered_lines(shop), shop.itemmeta)})
-
-
-def publish_customer_view(store: Store) -> Store:
-    """Publish what customers see of their orders: ``customer_result_status`` and ``customer_item_meta``."""
-    shop = live_shop(store)
-    needed = ["item_id", "order_id", "customer_id", "payload_format", "specimens"]
-    items = checkpoint(lab.ordered_items(shop).selectExpr(needed))
-    return store.publish(
-        {
-            "customer_result_status": lab.customer_status(items, shop.itemmeta),
-            "customer_item_meta": lab.customer_item_meta(shop, items),
-        }
-    )
+    shop = _of_orders(live_shop(store, conventions), order_ids)
+    return store.publish({"order_reports": lab.order_reports(lab.ordered_items(shop), shop.itemmeta)})
+
+
+def publish_staff_view(
+    store: Store, order_ids: Iterable[int] | None = None, conventions: Conventions = Conventions()
+) -> Store:
+    """Publish what staff see of the listed orders, by default all: ``staff_result_status`` and ``staff_specimens``."""
+    with scratch_scope(store.spark):
+        shop = _of_orders(live_shop(store, conventions), order_ids)
+        items = _viewed_items(shop)
+        status = lab.staff_status(items, shop.itemmeta)
+        return store.publish({"staff_result_status": status, "staff_specimens": lab.status_specimens(items)})
+
+
+def publish_customer_view(
+    store: Store,
+    order_ids: Iterable[int] | None = None,
+    conventions: Conventions = Conventions(),
+    customer_id: int | None = None,
+) -> Store:
+    """Publish what customers see of the listed orders or of one customer's, by default of all.
+
+    The tables are ``customer_result_status``, ``customer_specimens`` and ``customer_item_meta``.
+    """
+    with scratch_scope(store.spark):
+        shop = _of_orders(live_shop(store, conventions), order_ids)
+        if customer_id is not None:
+            shop = narrowed(shop, one_of("customer_id", [customer_id]))
+        items = _viewed_items(shop)
+        return store.publish(
+            {
+                "customer_result_status": lab.customer_status(items, shop.itemmeta),
+                "customer_specimens": lab.status_specimens(items),
+                "customer_item_meta": lab.customer_item_meta(shop, items),
+            }
+        )
+
+
+def _viewed_items(shop: Shop) -> DataFrame:
+    """The decoded items, stored once for the several tables of a view."""
+    needed = ["item_id", "order_id", "customer_id", "payload_format", "specimens", "sex_test"]
+    return scratch_table(lab.ordered_items(shop).selectExpr(*needed, "transform(panel, s -> struct(s.price)) AS panel"))
 
 
 def _of_orders(shop: Shop, order_ids: Iterable[int] | None) -> Shop:

@@ -9,7 +9,7 @@ from shedflow.operators.deliveries import bad_statements, check_deliveries, firs
 from shedflow.operators.sync_audits import store_totals
 from shedflow.sources.dumps import dump_files, dump_rows
 from shedflow.sources.scratch import scratch_path, scratch_scope, scratch_table
-from shedflow.sources.shop import SHOP_TABLES, Shop, id_map, live_shop
+from shedflow.sources.shop import SHOP_TABLES, Shop, id_map
 from shedflow.sources.store import Store
 from shedflow.sources.uploads import read_upload_folder
 
@@ -52,9 +52,10 @@ def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = Fa
     """Sync each accepted delivery into the store, in ascending order, as one version each.
 
     All files are checked before anything changes. A refused delivery gets a version too, which only
-    records the reason and adds to ``bad_statements``. Deliveries up to the last published one are
+    records the reason and adds to ``bad_statements``. Deliveries that are in the log already are
     passed over, so a stopped run can simply be started again, and a corrected delivery needs a new number.
     """
+    store = refuse_late_deliveries(store, uploads)
     with scratch_scope(store.spark):
         staging = load_dumps(Store.open(store.spark, scratch_path(store.spark, "staging")), pending(store, uploads))
         totals = _totals(store)
@@ -63,8 +64,8 @@ def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = Fa
             before, of_delivery = totals, partial(_of_delivery, staging, delivery_no)
             if reason is None:
                 staged = Shop.of(**{name: of_delivery(name).drop(*_LINEAGE) for name in SHOP_TABLES})
-                store = write_merged(store, staged, bootstrap=bootstrap)
-                totals = _totals(store)
+                earlier, store = store, write_merged(store, staged, bootstrap=bootstrap, delivery_no=delivery_no)
+                totals = _totals_after(store, earlier, totals)
             elif bad:
                 store = store.write(append={"bad_statements": of_delivery("bad_statements")})
             store = store.with_progress(LAST_DELIVERY, delivery_no).commit(
@@ -78,6 +79,18 @@ def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = Fa
     return store
 
 
+def refuse_late_deliveries(store: Store, uploads: DataFrame) -> Store:
+    """Log as ``late`` each delivery that first turns up after a higher one. Its older rows would undo newer ones."""
+    if (done := store.progress(LAST_DELIVERY)) is None:
+        return store
+    earlier = uploads.where(f"upload_type = 'dump' AND delivery_no < {done}").select("delivery_no").distinct()
+    late = sorted(earlier.join(delivery_log(store), "delivery_no", "left_anti").collect())
+    unchanged = {"posts_added": 0, "items_added": 0, **_totals(store)} if late else {}
+    for (delivery_no,) in late:
+        store = store.commit(delivery_no=delivery_no, accepted=False, reason="late", **unchanged)
+    return store
+
+
 def pending(store: Store, uploads: DataFrame) -> DataFrame:
     """The uploads of the deliveries after the last one that the store has handled."""
     done = store.progress(LAST_DELIVERY)
@@ -94,4 +107,13 @@ def _of_delivery(staging: Store, delivery_no: int, table: str) -> DataFrame:
 
 
 def _totals(store: Store) -> dict:
-    return store_totals(live_shop(store), id_map(store)).asDict()
+    def whole(name: str) -> DataFrame:
+        return (id_map(store) if name == "id_map" else store.table(name)).selectExpr("*", "1 AS sign")
+
+    return store_totals(whole, store.table("posts")).asDict()
+
+
+def _totals_after(store: Store, earlier: Store, earlier_totals: dict) -> dict:
+    """Only the files that have come or gone are counted."""
+    gained = store_totals(partial(store.growth, earlier=earlier), store.table("posts")).asDict()
+    return {name: value if name == "mark" else earlier_totals[name] + value for name, value in gained.items()}

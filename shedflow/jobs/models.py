@@ -3,11 +3,10 @@
 import datetime
 
 from shedflow.functions.sql import literal
+from shedflow.jobs.payloads import current_tests
 from shedflow.operators import carriers, recommendations
 from shedflow.operators.demand import IS_ACCOUNT_SALE
-from shedflow.operators.normalize import normalized_tests
-from shedflow.sources.scratch import checkpoint, scratch_scope
-from shedflow.sources.shop import live_shop
+from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.store import Store
 
 DEFAULT_CUTOFF = datetime.date(2025, 3, 1)
@@ -15,7 +14,7 @@ DEFAULT_CUTOFF = datetime.date(2025, 3, 1)
 
 def predict_carriers(store: Store, cutoff: datetime.date = DEFAULT_CUTOFF) -> Store:
     """Publish ``carrier_model``, the ``carrier_predictions`` of that saved model, and ``carrier_evaluation``."""
-    rows = checkpoint(carriers.examples(normalized_tests(live_shop(store))))
+    rows = scratch_table(carriers.examples(current_tests(store)))
     is_history = f"CAST(created_at AS date) < {literal(cutoff)}"
     store = store.write({"carrier_model": carriers.fit(rows.where(is_history))})
     model = store.table("carrier_model")
@@ -25,13 +24,13 @@ def predict_carriers(store: Store, cutoff: datetime.date = DEFAULT_CUTOFF) -> St
 
 def recommend_tests(store: Store, cutoff: datetime.date = DEFAULT_CUTOFF) -> Store:
     """Publish each customer's ``recommendations`` and their ``recommendation_evaluation``."""
-    tests = normalized_tests(live_shop(store), IS_ACCOUNT_SALE)
-    bought = checkpoint(recommendations.purchases(tests, f"CAST(created_at AS date) < {literal(cutoff)}"))
+    tests = current_tests(store, IS_ACCOUNT_SALE)
     with scratch_scope(store.spark):
-        offered = checkpoint(recommendations.offers(bought))
-    return store.publish(
-        {
-            "recommendations": recommendations.recommend(offered),
-            "recommendation_evaluation": recommendations.evaluate(offered, bought),
-        }
-    )
+        bought = scratch_table(recommendations.purchases(tests, f"CAST(created_at AS date) < {literal(cutoff)}"))
+        offered = scratch_table(recommendations.offers(bought))
+        return store.publish(
+            {
+                "recommendations": recommendations.recommend(offered),
+                "recommendation_evaluation": recommendations.evaluate(offered, bought),
+            }
+        )

@@ -1,20 +1,21 @@
-"""Decode, normalize, upgrade and correct the payloads of order items."""
+"""Decode, normalize and upgrade the payloads of order items."""
+
+import zlib
 
 from pyspark.sql import DataFrame
 
-from shedflow.functions.sql import literal
-from shedflow.jobs.ledger import not_yet_in
-from shedflow.operators import edits, forms, normalize, payloads
+from shedflow.functions.sql import Sql, literal
+from shedflow.operators import forms, normalize, payloads
 from shedflow.operators.meta import upsert_meta
-from shedflow.sources.scratch import checkpoint, scratch_scope, scratch_table
-from shedflow.sources.shop import live_shop
+from shedflow.sources.scratch import scratch_scope, scratch_table
+from shedflow.sources.shop import SHOP_TABLES, live_shop
 from shedflow.sources.store import Store
-from shedflow.vocabulary import CALCULATOR_KEY
+from shedflow.vocabulary import CALCULATOR_KEY, Conventions
 
 
 def publish_decoded_payloads(store: Store) -> Store:
     """Publish the typed ``panels`` and ``calculators``, and the unusable values as ``payload_rejects``."""
-    examined = checkpoint(payloads.examine_payload_rows(store.table("order_itemmeta")))
+    examined = scratch_table(payloads.examine_payload_rows(store.table("order_itemmeta")))
     return store.publish(
         {
             "panels": payloads.typed_panels(examined),
@@ -24,11 +25,11 @@ def publish_decoded_payloads(store: Store) -> Store:
     )
 
 
-def publish_normalized(store: Store) -> Store:
+def publish_normalized(store: Store, conventions: Conventions = Conventions()) -> Store:
     """Publish ``normalized_tests``, ``normalized_specimens`` (with or without tests) and ``payload_rejects``."""
-    shop = live_shop(store)
-    specimens = checkpoint(normalize.all_specimens(shop))
-    return store.publish(
+    shop, inputs = live_shop(store, conventions), _normalized_inputs(store, conventions)
+    specimens = scratch_table(normalize.all_specimens(shop))
+    return store.with_progress("normalized_from", inputs).publish(
         {
             "normalized_tests": normalize.specimen_tests(specimens, shop.itemmeta),
             "normalized_specimens": specimens.selectExpr("item_id", "specimen_no", *normalize.SPECIMEN_COLUMNS),
@@ -37,29 +38,25 @@ def publish_normalized(store: Store) -> Store:
     )
 
 
+def current_tests(store: Store, orders: Sql = "true", conventions: Conventions = Conventions()) -> DataFrame:
+    """The normalized tests of the orders that meet a condition on their status, time or customer.
+
+    They are read from ``normalized_tests`` as long as no file of the shop has changed since it was
+    published, and are otherwise decoded afresh.
+    """
+    if store.has("normalized_tests") and store.progress("normalized_from") == _normalized_inputs(store, conventions):
+        return store.table("normalized_tests").where(orders)
+    return normalize.normalized_tests(live_shop(store, conventions), orders)
+
+
 def upgrade_forms(store: Store) -> Store:
     """Give every form item without a calculator one, beside its rows, and list those items in ``form_upgrades``."""
     shop = live_shop(store)
     with scratch_scope(store.spark):
         upgraded = scratch_table(forms.upgrade_forms(shop))
-        itemmeta = upsert_meta(shop.itemmeta, forms.calculator_meta(upgraded), f"meta_key = {literal(CALCULATOR_KEY)}")
-        return store.publish({"order_itemmeta": itemmeta, "form_upgrades": upgraded})
-
+        changes = upsert_meta(shop.itemmeta, forms.calculator_meta(upgraded), f"meta_key = {literal(CALCULATOR_KEY)}")
+        return store.publish({"form_upgrades": upgraded}, change={"order_itemmeta": changes})
 
-def apply_edits(store: Store, requests: DataFrame) -> Store:
-    """Apply the edit requests to the stored panels and calculators, with a backup from before each item's last.
 
-    Edits are not idempotent, so every request goes into ``edit_log`` and is never applied again.
-    Those that changed nothing also go into ``rejected_edits``. ``edited_payloads`` holds this run's
-    changed items.
-    """
-    itemmeta = store.table("order_itemmeta")
-    pending = not_yet_in(edits.edit_requests(requests), store, "edit_log", "request_id")
-    with scratch_scope(store.spark):
-        stored = edits.edited_payloads(itemmeta, pending)
-        log = checkpoint(edits.edit_log(stored, pending))
-        changed = scratch_table(edits.apply_edit_log(stored, log))
-        return store.publish(
-            {"order_itemmeta": edits.store_edits(itemmeta, changed), "edited_payloads": changed},
-            append={"edit_log": log, "rejected_edits": log.where("outcome != 'applied'")},
-        )
+def _normalized_inputs(store: Store, conventions: Conventions) -> int:
+    return store.fingerprint(*SHOP_TABLES) ^ zlib.crc32(repr(conventions).encode())

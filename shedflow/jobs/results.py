@@ -1,10 +1,14 @@
-"""Bring lab results into the store, from files or from manual entry."""
+"""Bring lab results into the store, from files or from manual entry.
+
+Whichever way a result comes, it is stored once and never replaces one that was written later.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shedflow.jobs.ledger import newer_results, not_yet_in, result_ledger
 from shedflow.operators import results
 from shedflow.sources.result_files import rejected_lines, result_files, result_lines
-from shedflow.sources.scratch import checkpoint, scratch_scope
+from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.store import Store
 from shedflow.sources.uploads import read_upload_folder
 
@@ -21,32 +25,38 @@ def import_results(store: Store, uploads: DataFrame) -> Store:
     malformed lines, and ``result_import_summary`` gives every file's verdict and counts.
     """
     itemmeta, files = store.table("order_itemmeta"), result_files(uploads)
-    lines = checkpoint(result_lines(files))
-    merged = results.imported_results(results.stored_results(itemmeta), results.winning_lines(lines))
-    store = store.write({"imported_results": merged, "rejected_result_lines": rejected_lines(lines)})
-    merged = store.table("imported_results")
     with scratch_scope(store.spark):
-        return store.publish(
+        lines = scratch_table(result_lines(files))
+        winners = newer_results(results.winning_lines(lines), store, "uploaded_at", "'file'", "upload_id", "line_no")
+        store = store.write(
             {
-                "order_itemmeta": results.store_results(itemmeta, merged),
-                "result_import_summary": results.import_summary(files, lines, merged.where("upload_id IS NOT NULL")),
-            }
+                "imported_results": results.imported_results(results.stored_results(itemmeta), winners),
+                "rejected_result_lines": rejected_lines(lines),
+                "result_import_summary": results.import_summary(files, lines, winners),
+            },
+            append=result_ledger(winners),
         )
+        changes = results.store_results(itemmeta, store.table("imported_results"))
+        return store.publish(change={"order_itemmeta": changes})
 
 
 def enter_results(store: Store, requests: DataFrame) -> Store:
     """Apply the requests that set or clear a result to ``order_itemmeta``.
 
-    ``entered_results`` lists all results with their last request, and ``invalid_result_entries`` holds
-    the requests that name no slot.
+    Requests are recorded in ``handled_entries`` and never applied again. ``entered_results`` lists all
+    results with this run's last request, and ``invalid_result_entries`` gains the requests that name no slot.
     """
-    itemmeta, entries = store.table("order_itemmeta"), results.entry_requests(requests)
+    itemmeta = store.table("order_itemmeta")
+    entries = not_yet_in(results.entry_requests(requests), store, "handled_entries", "request_id")
+    last = newer_results(results.last_entries(entries), store, "requested_at", "'manual'", "request_id")
     store = store.write(
-        {
-            "entered_results": results.entered_results(results.stored_results(itemmeta), results.last_entries(entries)),
+        {"entered_results": results.entered_results(results.stored_results(itemmeta), last)},
+        append={
             "invalid_result_entries": entries.where("NOT valid").drop("valid").distinct(),
-        }
+            "handled_entries": entries.select("request_id").distinct(),
+            **result_ledger(last),
+        },
     )
     with scratch_scope(store.spark):
-        merged = store.table("entered_results")
-        return store.publish({"order_itemmeta": results.store_results(itemmeta, merged, deletes="cleared")})
+        changes = results.store_results(itemmeta, store.table("entered_results"), deletes="cleared")
+        return store.publish(change={"order_itemmeta": changes})

@@ -5,18 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from shedflow.jobs.ledger import not_yet_in
 from shedflow.operators import cart, catalog, notifications, quotes
 from shedflow.sources.intake_files import intake_animals, intake_files
-from shedflow.sources.scratch import checkpoint, scratch_scope, scratch_table
+from shedflow.sources.option_files import legacy_options, option_files
+from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.shop import live_shop
 from shedflow.sources.store import Store
 from shedflow.sources.uploads import read_upload_folder
 
 
 def save_catalog(store: Store, requests: DataFrame) -> Store:
-    """Upsert the submitted product settings into ``postmeta``, and list them in ``saved_settings``."""
+    """Upsert the submitted product settings into ``postmeta``, and list them in ``saved_settings``.
+
+    Requests are recorded in ``handled_saves``. They are never applied again, but still hold off earlier ones.
+    """
     shop = live_shop(store)
+    fresh = not_yet_in(requests.where("request_type = 'save_product'"), store, "handled_saves", "request_id").distinct()
+    history = fresh.selectExpr("*", "true AS is_fresh")
+    if store.has("handled_saves"):
+        earlier = store.table("handled_saves").join(fresh.select("post_id").distinct(), "post_id", "left_semi")
+        history = history.unionByName(earlier, allowMissingColumns=True)
     with scratch_scope(store.spark):
-        sent = scratch_table(catalog.sent_settings(requests, shop.posts))
-        return store.publish({"postmeta": catalog.store_settings(shop.postmeta, sent), "saved_settings": sent})
+        sent = scratch_table(catalog.sent_settings(history, shop.posts, "is_fresh"))
+        changes = {"postmeta": catalog.store_settings(shop.postmeta, sent)}
+        return store.publish({"saved_settings": sent}, change=changes, append={"handled_saves": fresh})
+
+
+def import_legacy_options(store: Store, uploads: DataFrame) -> Store:
+    """Publish the old calculator's ``legacy_options``, and the files that give none as ``unused_option_files``."""
+    files = option_files(uploads)
+    unused = files.where("problem IS NOT NULL").select("upload_id", "file_name", "problem")
+    return store.publish({"legacy_options": legacy_options(files), "unused_option_files": unused})
 
 
 def check_out(store: Store, cart_lines: DataFrame) -> Store:
@@ -29,7 +46,7 @@ def check_out(store: Store, cart_lines: DataFrame) -> Store:
     pending = not_yet_in(cart_lines, store, "stored_cart_lines", "cart_line_id")
     with scratch_scope(store.spark):
         assessed = cart.assess(cart.with_products(pending, catalog.catalog_for_joins(shop)))
-        lines = checkpoint(cart.checked_out(assessed, shop.items))
+        lines = scratch_table(cart.checked_out(assessed, shop.items))
         stored = lines.where("panel IS NOT NULL").drop("verdict", "has_item")
         rejected = lines.where("verdict != 'ok' OR NOT has_item")
         return store.publish(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.operators.orders import HAS_DEFAULT_STATUS
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 from shedflow.vocabulary import MANUAL_PICK_LIMIT
 
 
@@ -17,7 +17,7 @@ def frequent_sets(
     A specimen with more than ``pick_limit`` names got them from a preset. It says nothing about what
     keepers choose, and is left out.
     """
-    baskets = checkpoint(
+    baskets = scratch_table(
         tests.where(HAS_DEFAULT_STATUS)
         .groupBy("item_id", "specimen_no")
         .agg(expr("collect_set(test_name) AS names"))

@@ -13,6 +13,7 @@ from shedflow.operators.orders import lines_of, order_headers
 from shedflow.operators.payloads import PRODUCT_ID
 from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
+from shedflow.sources.store import RowChanges
 from shedflow.vocabulary import PRICING_KEY, PRODUCT, QUANTITY_LOCKED_PRODUCTS, RECESSIVES_KEY, TESTS_KEY, THRESHOLD_KEY
 
 _SETTING_TEXTS = ("tests_text", "recessives_text", "pricing_text", "threshold_text")
@@ -89,12 +90,10 @@ def describe_used_products(shop: Shop, cart_lines: DataFrame) -> DataFrame:
     )
 
 
-def sent_settings(requests: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per saved product, the last text sent for each setting, parsed; null for a setting never sent."""
-    latest = (
-        expr(f"max_by({text}, IF({text} IS NULL, NULL, struct(requested_at, request_id))) AS {text}")
-        for text in _SETTING_TEXTS
-    )
+def sent_settings(requests: DataFrame, posts: DataFrame, is_fresh: Sql = "true") -> DataFrame:
+    """Per saved product, the last text sent for each setting, parsed; null unless its request ``is_fresh``."""
+    order = "IF({} IS NULL, NULL, struct(requested_at, request_id))"
+    latest = (expr(f"max_by(IF({is_fresh}, {text}, NULL), {order.format(text)}) AS {text}") for text in _SETTING_TEXTS)
     texts = (
         requests.where("request_type = 'save_product'")
         .groupBy(expr("post_id AS product_id"))
@@ -129,8 +128,8 @@ def catalog_with_settings(catalog: DataFrame, sent: DataFrame) -> DataFrame:
     )
 
 
-def store_settings(postmeta: DataFrame, sent: DataFrame) -> DataFrame:
-    """The post meta with the settings of ``sent_settings`` upserted."""
+def store_settings(postmeta: DataFrame, sent: DataFrame) -> RowChanges:
+    """How the settings of ``sent_settings`` change the post meta."""
     values = {
         TESTS_KEY: serialized.sequence("sent_tests", serialized.text),
         RECESSIVES_KEY: serialized.sequence("sent_recessives", serialized.text),

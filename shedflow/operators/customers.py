@@ -9,7 +9,7 @@ from shedflow.operators.components import lowest_connected
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import order_view
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 
 MIN_PHONE_DIGITS = 7
@@ -37,7 +37,7 @@ def buyers(shop: Shop) -> DataFrame:
     Orders with one contact are each linked to the first of them, not to one another, so there are at
     most three links per order.
     """
-    orders = checkpoint(
+    orders = scratch_table(
         order_view(shop, phone="_billing_phone").selectExpr(
             "order_id",
             "nullif(customer_id, 0) AS account",

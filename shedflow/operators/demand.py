@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from shedflow.functions.sql import Sql
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.orders import HAS_DEFAULT_STATUS, month_of
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 
 IS_DATED_SALE: Sql = f"{HAS_DEFAULT_STATUS} AND created_at IS NOT NULL"
 IS_ACCOUNT_SALE: Sql = f"{IS_DATED_SALE} AND customer_id != 0"
@@ -17,7 +17,7 @@ SKETCH_BITS = 15
 
 def monthly_demand(tests: DataFrame) -> DataFrame:
     """Tests, orders and customers per month and test name, with the month's rank and the previous month's count."""
-    months = checkpoint(
+    months = scratch_table(
         tests.where(IS_DATED_SALE)
         .groupBy(expr(f"{month_of('created_at')} AS order_month"), "test_name")
         .agg(

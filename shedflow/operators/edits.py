@@ -15,6 +15,7 @@ from shedflow.operators.results import with_results
 from shedflow.operators.slots import PLAIN_NAMES, slots
 from shedflow.operators.specimens import with_specimens
 from shedflow.sources.scratch import scratch_table
+from shedflow.sources.store import RowChanges
 from shedflow.vocabulary import CALCULATOR_BACKUP_KEY, CALCULATOR_KEY, PANEL_BACKUP_KEY, PANEL_KEY
 
 PAYLOAD_KEY: Sql = f"IF(payload_format = 'panel', {literal(PANEL_KEY)}, {literal(CALCULATOR_KEY)})"
@@ -93,8 +94,8 @@ def apply_edit_log(payloads: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def store_edits(itemmeta: DataFrame, changed: DataFrame) -> DataFrame:
-    """The item meta with the payloads and backups of ``apply_edit_log`` upserted."""
+def store_edits(itemmeta: DataFrame, changed: DataFrame) -> RowChanges:
+    """How the payloads and backups of ``apply_edit_log`` change the item meta."""
     changes = changed.selectExpr(
         "item_id AS order_item_id", f"stack(2, {PAYLOAD_KEY}, edited, {BACKUP_KEY}, backup) AS (meta_key, meta_value)"
     )

@@ -68,7 +68,7 @@ def selected_orders(shop: Shop, selection: ExportFilter) -> DataFrame:
 def exported_specimens(shop: Shop, selection: ExportFilter = ExportFilter()) -> DataFrame:
     """The specimens of all lines of the selected orders."""
     lines = lines_of(selected_orders(shop, selection), shop.items)
-    return specimen_rows(with_specimens(line_payloads(lines, shop.itemmeta)))
+    return specimen_rows(with_specimens(line_payloads(lines, shop.itemmeta), shop.conventions))
 
 
 def wide_rows(specimens: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
 
 def _sales(shop: Shop) -> DataFrame:
     """Each exportable order under its own status and customer, and under the wildcards '' and 0."""
-    items = with_specimens(line_payloads(line_items(shop.items), shop.itemmeta))
+    items = with_specimens(line_payloads(line_items(shop.items), shop.itemmeta), shop.conventions)
     per_order = items.groupBy("order_id").agg(expr("sum(array_size(specimens)) AS specimens"))
     return (
         orders_with_products(shop)

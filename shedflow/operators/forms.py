@@ -12,7 +12,7 @@ from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import lookups, visible_item_meta
 from shedflow.operators.orders import line_items
 from shedflow.operators.payloads import PAYLOAD_KEYS, PRODUCT_ID, decode_payloads
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import (
     CALCULATOR_KEY,
@@ -36,7 +36,7 @@ def upgrade_forms(shop: Shop) -> DataFrame:
     texts = lookups(
         shop.itemmeta, "item_id", form_text=FORM_KEY, calculator_text=CALCULATOR_KEY, product_text="_product_id"
     )
-    pending = checkpoint(
+    pending = scratch_table(
         texts.where("form_text != ''")
         .join(line_items(shop.items), "item_id")
         .withColumn("calculator", decode_calculator("calculator_text"))

@@ -18,6 +18,7 @@ from shedflow.operators.joins import lookup_join
 from shedflow.operators.measures import measure
 from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import IS_ORDER, IS_REFUND, ORDER_TIME
+from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 
 # True for an order, false for a refund and null for any other post.
@@ -71,6 +72,7 @@ def plan_posts(flagged_posts: DataFrame, live_posts: DataFrame, known: DataFrame
     live = live_posts.selectExpr("id AS old_id", f"{_ORDER_OR_REFUND} AS live_is_order", "post_date_gmt AS live_time")
     return _plan(
         staged,
+        flagged_posts.select("id"),
         live,
         known,
         highest_id,
@@ -89,6 +91,7 @@ def plan_items(
     )
     return _plan(
         lookup_join(items, orders, "parent_id", "left").fillna(False, ["is_new"]),
+        items.select("old_id"),
         live_items.selectExpr("order_item_id AS old_id", "order_id AS live_parent_id"),
         known,
         highest_id,
@@ -108,27 +111,36 @@ def extended_map(known: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _plan(
-    staged: DataFrame, live: DataFrame, known: DataFrame, highest_id: int, adoptable: Sql, differs: Sql
+    staged: DataFrame,
+    staged_ids: DataFrame,
+    live: DataFrame,
+    known: DataFrame,
+    highest_id: int,
+    adoptable: Sql,
+    differs: Sql,
 ) -> DataFrame:
-    """Gather what the three tables say about each id in one shuffle. An id that is already a target is not adopted."""
-    mentions = known.selectExpr("stack(2, old_id, new_id, false, new_id, NULL, true) AS (old_id, kept_id, claimed)")
-    for rows in (staged, live.selectExpr("*", "true AS in_live")):
-        mentions = mentions.unionByName(rows, allowMissingColumns=True)
+    """Gather what the three tables say about each staged id. An id that is already a target is not adopted."""
+    others = known.selectExpr("stack(2, old_id, new_id, false, new_id, NULL, true) AS (old_id, kept_id, claimed)")
+    others = others.unionByName(live.selectExpr("*", "true AS in_live"), allowMissingColumns=True)
+    # Spark broadcasts the ids of a small extract, so the rest of the live shop is never shuffled.
+    relevant = others.join(staged_ids.toDF("old_id"), "old_id", "left_semi")
+    mentions = relevant.unionByName(staged, allowMissingColumns=True)
     facts = mentions.groupBy("old_id").agg(*(expr(f"max({name}) AS {name}") for name in mentions.columns[1:]))
-    decided = facts.where("is_new IS NOT NULL").selectExpr(
-        *staged.columns,
-        "kept_id",
-        "claimed IS TRUE AS claimed",
-        "in_live IS TRUE AS in_live",
-        f"{differs} AS differs",
-        f"""CASE WHEN kept_id IS NOT NULL THEN 'kept'
-                 WHEN is_new THEN 'allocated'
-                 WHEN {adoptable} AND claimed IS NOT TRUE THEN 'adopted' END AS origin""",
-        "kept_id IS NOT NULL OR NOT is_new AS needs_no_id",
+    decided = scratch_table(
+        facts.where("is_new IS NOT NULL").selectExpr(
+            *staged.columns,
+            "kept_id",
+            "claimed IS TRUE AS claimed",
+            "in_live IS TRUE AS in_live",
+            f"{differs} AS differs",
+            f"""CASE WHEN kept_id IS NOT NULL THEN 'kept'
+                     WHEN is_new THEN 'allocated'
+                     WHEN {adoptable} AND claimed IS NOT TRUE THEN 'adopted' END AS origin""",
+        )
     )
-    return number_rows(decided, ["needs_no_id", "old_id"], "rank").selectExpr(
-        "* EXCEPT (kept_id, needs_no_id, rank)",
-        f"""CASE origin WHEN 'kept' THEN kept_id
-                        WHEN 'adopted' THEN old_id
-                        WHEN 'allocated' THEN {highest_id} + rank END AS new_id""",
+    allocated = number_rows(decided.where("origin = 'allocated'"), ["old_id"], "rank")
+    return allocated.selectExpr("* EXCEPT (kept_id, rank)", f"{highest_id} + rank AS new_id").union(
+        decided.where("NOT (origin <=> 'allocated')").selectExpr(
+            "* EXCEPT (kept_id)", "IF(origin = 'adopted', old_id, kept_id)"
+        )
     )

@@ -6,10 +6,10 @@ from pyspark.sql.functions import expr
 from shedflow.functions.arrays import group_in_order, split_before
 from shedflow.functions.slot_keys import UNIQUE_ID
 from shedflow.functions.sql import literal
+from shedflow.functions.text import amount
 from shedflow.operators import slots as readings
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import visible_item_meta
-from shedflow.operators.ordering import sum_before
 from shedflow.operators.orders import lines_of, order_view
 from shedflow.operators.payloads import line_payloads
 from shedflow.operators.results import RESULT_STATUS, with_results
@@ -18,9 +18,6 @@ from shedflow.operators.specimens import details, specimen_rows, with_specimens,
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import COMMENT_LABEL, LABELS_PER_PAGE, THREE_TESTS_LABEL
 
-# A report record holds at most this many line items; a larger order goes on in the next record.
-ITEMS_PER_REPORT_PART = 1000
-
 _STATUS_COLUMNS = ["order_id", "item_id", "row_no", "specimen_no", "specimen_id", "kind", "test_idx", "test", "result"]
 
 
@@ -31,7 +28,7 @@ def ordered_lines(shop: Shop) -> DataFrame:
 
 def ordered_items(shop: Shop) -> DataFrame:
     """The ``ordered_lines`` that have a payload, ``with_specimens``: the ``items`` that the documents below take."""
-    return with_specimens(line_payloads(ordered_lines(shop), shop.itemmeta))
+    return with_specimens(line_payloads(ordered_lines(shop), shop.itemmeta), shop.conventions)
 
 
 def worksheet(items: DataFrame) -> DataFrame:
@@ -79,6 +76,15 @@ def customer_status(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
     return answered.selectExpr("customer_id", *_STATUS_COLUMNS, RESULT_STATUS)
 
 
+def status_specimens(items: DataFrame) -> DataFrame:
+    """What the status views show above each specimen's tests: genetics, a panel's price, a calculator's details."""
+    return specimen_rows(items).selectExpr(
+        *("customer_id", "order_id", "item_id", "specimen_no", "specimen_id", "genetics"),
+        f"{amount('get(panel, specimen_no - 1).price')} AS price",
+        f"{details()} AS details",
+    )
+
+
 def customer_item_meta(shop: Shop, items: DataFrame) -> DataFrame:
     """The visible meta rows that customers see under the lines that are not calculators."""
     calculators = items.where("payload_format = 'calculator'").select("item_id")
@@ -102,37 +108,34 @@ def labels(items: DataFrame, per_page: int = LABELS_PER_PAGE) -> DataFrame:
     )
 
 
-def order_reports(lines: DataFrame, itemmeta: DataFrame, items_per_part: int = ITEMS_PER_REPORT_PART) -> DataFrame:
-    """One nested record per order of ``ordered_lines``: its specimens, their details, tests and results, in order.
+def order_reports(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
+    """One nested record per order: its specimens, their details, tests and results, in order.
 
-    An order too large for one record continues under ``part_no`` 2, 3 and so on.
+    Each item is nested on its own, so the task that holds a large order has only to line its items up.
     """
-    parts = sum_before(lines.select("order_id", "item_id"), ["order_id"], ["item_id"], rank="1").selectExpr(
-        "order_id", "item_id", f"CAST(rank DIV {literal(items_per_part)} + 1 AS int) AS part_no"
-    )
-    rows = "sort_array(collect_list(struct(item_id, specimen_no, at, heading, section, piece_count, test, result)))"
+    rows = "sort_array(collect_list(struct(specimen_no, at, heading, section, piece_count, test, result)))"
     tests = "transform(filter(own, t -> t.at IS NOT NULL), t -> struct(t.section, t.piece_count, t.test, t.result))"
     specimens = f"""transform({split_before(rows, lambda row: f"{row}.heading IS NOT NULL")}, own -> struct(
-        own[0].item_id AS item_id, own[0].specimen_no AS specimen_no, own[0].heading.specimen_id AS specimen_id,
+        item_id, own[0].specimen_no AS specimen_no, own[0].heading.specimen_id AS specimen_id,
         own[0].heading.genetics AS genetics, own[0].heading.details AS details, {tests} AS tests))"""
     return (
-        with_results(_report_rows(with_specimens(line_payloads(parts, itemmeta))), itemmeta)
-        .groupBy("order_id", "part_no")
+        with_results(_report_rows(items), itemmeta)
+        .groupBy("order_id", "item_id")
         .agg(expr("count(test) AS test_count"), expr(f"{specimens} AS specimens"))
+        .groupBy("order_id")
+        .agg(
+            expr("sum(test_count) AS test_count"),
+            expr("flatten(sort_array(collect_list(struct(item_id, specimens))).specimens) AS specimens"),
+        )
     )
 
 
 def report_lines(reports: DataFrame) -> DataFrame:
     """The records of ``order_reports`` as one row per test, numbered through the whole order."""
-    through = "sum(test_count) OVER (PARTITION BY order_id ORDER BY part_no)"
-    continued = reports.selectExpr("order_id", "part_no", f"{through} - test_count AS earlier").where("earlier > 0")
     lines = """flatten(transform(specimens, s ->
         transform(s.tests, test -> struct(s.item_id, s.specimen_no, s.specimen_id, test))))"""
-    line_no = "CAST(coalesce(earlier, 0) + at + 1 AS int) AS line_no"
-    return (
-        reports.join(continued, ["order_id", "part_no"], "left")
-        .selectExpr("*", f"posexplode({lines}) AS (at, line)")
-        .selectExpr("order_id", line_no, "line.* EXCEPT (test)", "line.test.*")
+    return reports.selectExpr("order_id", f"posexplode({lines}) AS (at, line)").selectExpr(
+        "order_id", "at + 1 AS line_no", "line.* EXCEPT (test)", "line.test.*"
     )
 
 

@@ -8,7 +8,7 @@ from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import value_before
 from shedflow.operators.orders import HAS_DEFAULT_STATUS, IS_ORDER, lines_of, month_of, order_headers
-from shedflow.sources.scratch import checkpoint, scratch_table
+from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import (
     COMPLETED,
@@ -84,7 +84,7 @@ def backlog(tests: DataFrame, posts: DataFrame) -> DataFrame:
 def samples_needed(tests: DataFrame, orders: DataFrame) -> DataFrame:
     """The specimens that lack a usable sample, unless a later order settled the same test for the same animal."""
     needed = f"{HAS_DEFAULT_STATUS} AND {one_of('result', SAMPLE_NEEDED)}"
-    relevant = checkpoint(
+    relevant = scratch_table(
         tests.where(f"({needed}) OR ({_SETTLES_AN_ANIMAL})").selectExpr(
             "item_id",
             "specimen_no",
@@ -131,7 +131,7 @@ def outcome_rates(tests: DataFrame) -> DataFrame:
 
 def repeated_tests(tests: DataFrame) -> DataFrame:
     """The animals with several settled results for one test, and how often the result changed."""
-    settled = checkpoint(
+    settled = scratch_table(
         tests.where(_SETTLES_AN_ANIMAL).selectExpr(
             "customer_id",
             "lower(specimen_id) AS animal",

@@ -10,6 +10,7 @@ from pyspark.sql.functions import expr
 from shedflow.functions.sql import Sql, contains_any, literal, one_of
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import number_rows
+from shedflow.sources.store import RowChanges
 
 
 def owner_column(meta: DataFrame) -> str:
@@ -62,33 +63,30 @@ def with_new_meta_ids(rows: DataFrame, meta: DataFrame, order: list[str]) -> Dat
     return numbered.selectExpr("_highest + _no AS meta_id", *rows.columns)
 
 
-def upsert_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> DataFrame:
-    """The meta table after ``changes``, which holds one ``meta_value`` per owner and ``meta_key``.
+def upsert_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> RowChanges:
+    """How the meta table takes ``changes``, which holds one ``meta_value`` per owner and ``meta_key``.
 
     The value replaces that of every row with its key, or else becomes a new row. ``affected`` is a
-    condition on ``meta_key`` that all changes meet: the rows outside it are copied without a shuffle.
-    ``changes`` is read twice, so it should be cheap to read.
+    condition on ``meta_key`` that all changes meet, so that only those rows are searched.
+    ``changes`` is read several times, so it should be cheap to read.
     """
     key = [owner_column(meta), "meta_key"]
-    stored = meta.where(affected).groupBy(*key).agg(expr("true AS stored"))
+    stored = lookup_join(meta.where(affected), changes, key, "left_semi").groupBy(*key).agg(expr("true AS stored"))
     actions = changes.join(stored, key, "left").selectExpr("*", "false AS deletes", "stored IS NULL AS inserts")
     return change_meta(meta, actions, affected)
 
 
-def change_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> DataFrame:
+def change_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> RowChanges:
     """``upsert_meta`` for changes that say what they do.
 
     A change that ``deletes`` removes the rows with its key, and any other sets their value. A change
     that ``inserts`` adds a row.
     """
     key = [owner_column(meta), "meta_key"]
-    updated = (
-        lookup_join(meta.where(affected), changes.selectExpr(*key, "meta_value AS new_value", "deletes"), key, "left")
-        .where("deletes IS NOT TRUE")
-        .selectExpr("meta_id", *key, "coalesce(new_value, meta_value) AS meta_value")
-    )
+    values = changes.where("NOT deletes").select(*key, "meta_value")
+    updated = lookup_join(meta.where(affected).drop("meta_value"), values, key)
     added = with_new_meta_ids(changes.where("inserts").selectExpr(*key, "meta_value"), meta, key)
-    return meta.where(f"meta_key IS NULL OR NOT ({affected})").unionByName(updated).unionByName(added)
+    return RowChanges(changes.select(*key), updated.unionByName(added), affected)
 
 
 def _by_item_id(itemmeta: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ def narrowed(shop: Shop, orders: Sql) -> Shop:
     ids = scratch_table(order_view(shop).where(orders).select("order_id"))
     items = scratch_table(lookup_join(shop.items, ids, "order_id", "left_semi"))
     return Shop.of(
+        shop.conventions,
         posts=shop.posts.join(ids.toDF("id"), "id", "left_semi"),
         postmeta=lookup_join(shop.postmeta, ids.toDF("post_id"), "post_id", "left_semi"),
         order_items=items,

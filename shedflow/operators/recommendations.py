@@ -15,7 +15,7 @@ from shedflow.functions.sql import Sql
 from shedflow.operators.demand import IS_ACCOUNT_SALE
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import sum_before
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 
 FAVOURITES = 2
 PICKS = 5
@@ -36,13 +36,13 @@ def purchases(tests: DataFrame, is_history: Sql) -> DataFrame:
 def offers(bought: DataFrame, picks: int = PICKS) -> DataFrame:
     """Each customer's leading new names from each of their rankings, with the ranking's ``favourite`` and ``score``."""
     history = bought.where("times > 0").drop("later")
-    followers = checkpoint(
+    followers = scratch_table(
         _best(history, "times", FAVOURITES)
         .groupBy("customer_id")
         .agg(expr(f"array_append(collect_list(test_name), {_EVERYONE}) AS favourites"))
         .join(history.groupBy("customer_id").agg(expr("count(*) AS owned")), "customer_id")
     )
-    counts = checkpoint(
+    counts = scratch_table(
         lookup_join(history, followers, "customer_id")
         .selectExpr("test_name", "explode(favourites) AS favourite")
         .where("test_name != favourite")

@@ -2,12 +2,14 @@
 
 A *cell* is one editable value: a specimen's id, genetics or test list, or a calculator field. Cells
 are independent, but within one the effect of an edit depends on those before it: an index past the
-end appends, and a comma in a new piece shifts all later pieces. So each cell's edits stream through a
-fold in request order, which holds only the cell's current value.
+end appends, and a comma in a new piece shifts all later pieces. So the edits of such a cell stream
+through a fold in request order, which holds only the cell's current value. A cell that only ever gets
+whole values needs no fold, since each edit replaces just what the one before it wrote.
 
 A cell with very many edits spans several runs (see ``ordering``), and its runs are folded side by
 side. The value at which each of them opens comes from a fold over a *digest* of the runs before it,
-which leaves out the edits that later ones overwrite.
+which leaves out the edits that later ones overwrite. Appends and commas overwrite nothing: they
+lengthen the value, so their digest is as long as the value that it builds.
 """
 
 import re
@@ -17,17 +19,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shedflow.operators.ordering import PLACE, RUN, boundary_rows, in_runs, spans_runs
+from shedflow.operators.joins import lookup_join
+from shedflow.operators.ordering import PLACE, RUN, boundary_rows, in_runs, spans_runs, value_before
+from shedflow.sources.scratch import scratch_table
 
 # Executors receive the fold with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL = ["item_id", "pos", "field"]
 
+_REQUEST_ORDER = ["requested_at", "request_id"]
 _PIECE_LIST = re.compile(r"\((.*)\) *([0-9]+)", re.DOTALL)
 _EFFECT = pa.schema(
     {"at": pa.int32(), "old_value": pa.string(), "written": pa.string(), "closing": pa.list_(pa.string())}
@@ -41,9 +45,28 @@ def replay(edits: DataFrame) -> DataFrame:
     ``sub_pos`` that is null where it replaces the whole value. ``written`` is null if the edit has a
     ``refusal`` or aims at a piece of a value that is no list.
     """
-    runs = in_runs(edits, [*CELL, "requested_at", "request_id"])
+    edits = scratch_table(edits)
+    accepted = edits.where("refusal IS NULL")
+    piecewise = accepted.where("sub_pos IS NOT NULL").select(*CELL).distinct()
+    return (
+        _fold_cells(lookup_join(accepted, piecewise, CELL, "left_semi"))
+        .unionByName(_replace_whole_values(lookup_join(accepted, piecewise, CELL, "left_anti")))
+        .unionByName(edits.where("refusal IS NOT NULL").drop("opening"), allowMissingColumns=True)
+    )
+
+
+def _replace_whole_values(edits: DataFrame) -> DataFrame:
+    return value_before(edits, CELL, _REQUEST_ORDER, previous="new_value").selectExpr(
+        "* EXCEPT (opening, previous)", "0 AS at", "coalesce(previous, opening[0]) AS old_value", "new_value AS written"
+    )
+
+
+def _fold_cells(edits: DataFrame) -> DataFrame:
+    runs = in_runs(edits, [*CELL, *_REQUEST_ORDER])
     if spans_runs(runs):
-        runs = runs.join(broadcast(_continued_openings(runs)), [*CELL, RUN], "left").selectExpr(
+        # Only a run's first edit reads its opening value, so a long value is not copied to the others.
+        openings = _continued_openings(runs).selectExpr("*", f"0L AS {PLACE}")
+        runs = runs.join(openings, [*CELL, RUN, PLACE], "left").selectExpr(
             "* EXCEPT (opening, closing)", "coalesce(closing, opening) AS opening"
         )
     return _fold(runs.selectExpr("*", "false AS ends_run"), [*CELL, RUN]).drop(RUN, PLACE, "ends_run", "closing")
@@ -51,7 +74,7 @@ def replay(edits: DataFrame) -> DataFrame:
 
 def _continued_openings(runs: DataFrame) -> DataFrame:
     """The ``closing`` value that a cell carries into a run. Only a run's first cell can: one row per run at most."""
-    edits = boundary_rows(runs, CELL).where("refusal IS NULL")
+    edits = boundary_rows(runs, CELL)
     next_run = f"lead({RUN}) OVER (PARTITION BY {', '.join(CELL)} ORDER BY {RUN})"
     closings = _fold(digest(edits), CELL).where("ends_run")
     return closings.selectExpr(*CELL, f"{next_run} AS {RUN}", "closing").where(f"{RUN} IS NOT NULL")
@@ -86,11 +109,8 @@ def _fold(edits: DataFrame, chain: list[str]) -> DataFrame:
         for batch in batches:
             effects = []
             keys = zip(*(batch[name].to_pylist() for name in chain))
-            steps = zip(*(batch[name].to_pylist() for name in ("refusal", "field", "sub_pos", "new_value", "ends_run")))
-            for row, (key, (refusal, field, sub_pos, new_value, ends_run)) in enumerate(zip(keys, steps)):
-                if refusal:
-                    effects.append((None, None, None, None))
-                    continue
+            steps = zip(*(batch[name].to_pylist() for name in ("field", "sub_pos", "new_value", "ends_run")))
+            for row, (key, (field, sub_pos, new_value, ends_run)) in enumerate(zip(keys, steps)):
                 if key != current:
                     current, texts = key, batch["opening"][row].as_py()
                 effects.append((*_apply(texts, field, sub_pos, new_value), list(texts) if ends_run else None))

@@ -14,6 +14,7 @@ from shedflow.functions.sql import Sql
 from shedflow.functions.text import cleaned
 from shedflow.operators.meta import change_meta
 from shedflow.operators.ordering import value_before
+from shedflow.sources.store import RowChanges
 
 # Any text completes a test, even one that only says the test is being run again.
 RESULT_STATUS: Sql = "IF(result = '', 'Pending', 'Complete') AS result_status"
@@ -51,8 +52,8 @@ def imported_results(stored: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def store_results(itemmeta: DataFrame, merged: DataFrame, deletes: Sql = "false") -> DataFrame:
-    """The item meta with what ``imported_results`` or ``entered_results`` changes. ``deletes`` drops a key's rows."""
+def store_results(itemmeta: DataFrame, merged: DataFrame, deletes: Sql = "false") -> RowChanges:
+    """How ``imported_results`` or ``entered_results`` change the item meta. ``deletes`` drops a key's rows."""
     changes = merged.where(f"{deletes} OR NOT (result <=> previous_result)").selectExpr(
         "item_id AS order_item_id",
         f"{RESULT_META_KEY} AS meta_key",
@@ -103,7 +104,7 @@ def last_entries(entries: DataFrame) -> DataFrame:
         entries.where("valid")
         .groupBy(*SLOT_KEY)
         .agg(expr("max(struct(requested_at, request_id, result)) AS entry"), expr("bool_or(result = '') AS cleared"))
-        .selectExpr(*SLOT_KEY, "nullif(entry.result, '') AS result", "entry.request_id", "cleared")
+        .selectExpr(*SLOT_KEY, "nullif(entry.result, '') AS result", "entry.* EXCEPT (result)", "cleared")
     )
 
 

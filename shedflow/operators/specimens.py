@@ -9,19 +9,10 @@ from shedflow.functions.arrays import fill_forward, group_in_order, last, split_
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount, cleaned, is_blank, trimmed, whole_number
 from shedflow.operators.payloads import item_payloads
-from shedflow.vocabulary import (
-    COMMENT_LABEL,
-    GENETICS_LABEL,
-    IDENTIFIER_LABEL,
-    SEX_TEST_PRODUCT,
-    TEST_LABELS,
-    UNEXPORTED_LABELS,
-)
-
-
-def with_specimens(
-    payloads: DataFrame, *, identifier_label: str = IDENTIFIER_LABEL, sex_test_product: int = SEX_TEST_PRODUCT
-) -> DataFrame:
+from shedflow.vocabulary import COMMENT_LABEL, GENETICS_LABEL, TEST_LABELS, UNEXPORTED_LABELS, Conventions
+
+
+def with_specimens(payloads: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
     """Add ``specimens`` to decoded payloads: one array of the same shape for panels and calculators.
 
     A panel specimen has ``tests`` and no ``fields``; a calculator specimen has the reverse, and its
@@ -31,10 +22,10 @@ def with_specimens(
         {cleaned("s.id")} AS specimen_id, {cleaned("s.genetics")} AS genetics, s.tests,
         CAST(array() AS array<struct<pos: int, label: string, value: string>>) AS fields))"""
     last_stated = last(f"filter(own, f -> f.label = {literal(GENETICS_LABEL)})")
-    of_calculator = f"""transform({_fields_by_specimen("calculator.fields", identifier_label)}, own -> struct(
+    of_calculator = f"""transform({_fields_by_specimen("calculator.fields", conventions)}, own -> struct(
         {trimmed("own[0].value")} AS specimen_id, coalesce({last_stated}.value, '') AS genetics,
         CAST(array() AS array<string>) AS tests, own AS fields))"""
-    sex_product = f"{whole_number('calculator.product_id')} <=> {literal(sex_test_product)}"
+    sex_product = f"{whole_number('calculator.product_id')} <=> {literal(conventions.sex_test_product)}"
     return payloads.selectExpr(
         "*",
         f"CASE payload_format WHEN 'panel' THEN {of_panel} WHEN 'calculator' THEN {of_calculator} END AS specimens",
@@ -97,10 +88,10 @@ def specimen_details(specimens: DataFrame) -> DataFrame:
     )
 
 
-def _fields_by_specimen(fields: Sql, identifier_label: str) -> Sql:
+def _fields_by_specimen(fields: Sql, conventions: Conventions) -> Sql:
     """An identifier opens a specimen, a repeated one continues its first, and a blank one opens none."""
     numbered = f"transform({fields}, (f, pos) -> struct(pos, f.label, f.value))"
-    blocks = split_before(numbered, lambda field: f"{field}.label = {literal(identifier_label)}")
+    blocks = split_before(numbered, lambda field: one_of(f"{field}.label", conventions.identifier_labels))
     named = f"filter({blocks}, block -> NOT {is_blank(trimmed('block[0].value'))})"
     groups = group_in_order(named, lambda block: trimmed(f"{block}[0].value"))
     return f"transform({groups}, blocks -> flatten(blocks))"

@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from shedflow.functions.sql import Sql
 from shedflow.functions.text import cleaned, without_parentheses
 from shedflow.operators.joins import lookup_join
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 
 MAX_DISTANCE = 2
 
@@ -17,7 +17,7 @@ def unknown_names(tests: DataFrame, catalog: DataFrame, max_distance: int = MAX_
     Two names within that distance turn into the same text when each loses at most that many
     characters. Joining on those texts finds every near pair without comparing all pairs.
     """
-    known = checkpoint(
+    known = scratch_table(
         catalog.selectExpr("explode(tests) AS test")
         .selectExpr(f"{cleaned(without_parentheses('test'))} AS known_name")
         .where("known_name != ''")
@@ -32,8 +32,8 @@ def unknown_names(tests: DataFrame, catalog: DataFrame, max_distance: int = MAX_
     spellings = known.groupBy(expr("lower(known_name) AS known_lower")).agg(expr("min(known_name) AS suggestion"))
     within_reach = f"length(lower(test_name)) <= longest + {max_distance}"
     candidates = lookup_join(
-        _shortenings(unknown, "lower(test_name)", max_distance, within_reach),
-        _shortenings(spellings, "known_lower", max_distance),
+        shortenings(unknown, "lower(test_name)", max_distance, within_reach),
+        shortenings(spellings, "known_lower", max_distance),
         "shortening",
         "left",
     )
@@ -45,10 +45,11 @@ def unknown_names(tests: DataFrame, catalog: DataFrame, max_distance: int = MAX_
     )
 
 
-def _shortenings(names: DataFrame, text: Sql, deletions: int, worthwhile: Sql = "true") -> DataFrame:
-    """A hash of the text, and of each way to delete up to so many of its characters, going left to right."""
+def shortenings(names: DataFrame, text: Sql, deletions: int, worthwhile: Sql = "true") -> DataFrame:
+    """A hash of the text, and of each different text that deleting up to so many of its characters leaves."""
     rows = names.selectExpr("*", f"{text} AS rest", f"IF({worthwhile}, 1, length({text}) + 1) AS cut")
     for _ in range(deletions):
         cuts = rows.selectExpr("* EXCEPT (cut)", "explode(sequence(cut, length(rest) + 1)) AS next_cut")
-        rows = cuts.selectExpr(*names.columns, "overlay(rest, '', next_cut, 1) AS rest", "next_cut AS cut")
+        shorter = cuts.selectExpr(*names.columns, "overlay(rest, '', next_cut, 1) AS rest", "next_cut")
+        rows = shorter.groupBy(*names.columns, "rest").agg(expr("min(next_cut) AS cut"))
     return rows.selectExpr(*names.columns, "xxhash64(rest) AS shortening")

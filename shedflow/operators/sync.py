@@ -13,14 +13,10 @@ from pyspark.sql.functions import expr
 from shedflow import schemas
 from shedflow.operators import id_mapping
 from shedflow.operators.joins import lookup_join
-from shedflow.operators.measures import measure
-from shedflow.operators.meta import owner_column
-from shedflow.operators.ordering import number_rows
+from shedflow.operators.meta import owner_column, with_new_meta_ids
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.sources.shop import Shop
-
-# A run uses up no more meta ids than this, which leaves room for millions of runs.
-_MAX_IDS_PER_RUN = 2**40
+from shedflow.sources.store import RowChanges, together
 
 
 class Sync:
@@ -79,7 +75,7 @@ class Sync:
         return (
             self._mapped_posts.groupBy("new_id")
             .agg(expr("max(old_id) AS id"), expr("max_by(is_new, old_id) AS is_new"))
-            .join(live, "new_id", "left")
+            .join(live.join(self._mapped_posts, "new_id", "left_semi"), "new_id", "left")
             .where("coalesce(replaceable, is_new)")
         )
 
@@ -104,16 +100,7 @@ class Sync:
 
     def written_items(self) -> DataFrame:
         """The items that the run updates, inserts or restores, with their ``sync_action``."""
-        winners = (
-            self._mapped_items.groupBy("new_id")
-            .agg(
-                expr("max(old_id) AS order_item_id"),
-                expr("max_by(is_new, old_id) AS is_new"),
-                expr("max_by(new_parent_id, old_id) AS new_parent_id"),
-            )
-            .join(self.live.items.selectExpr("order_item_id AS new_id", "true AS present"), "new_id", "left")
-        )
-        return self.staged.items.join(winners, "order_item_id").selectExpr(
+        return self.staged.items.join(self._item_targets, "order_item_id").selectExpr(
             "new_id AS order_item_id",
             "order_item_name",
             "order_item_type",
@@ -129,11 +116,11 @@ class Sync:
 
     def written_postmeta(self) -> DataFrame:
         """The post meta rows that the run adds, under unused ids."""
-        return _with_unused_ids(remapped_meta(self.staged.postmeta, self.post_plan), *self._meta_id_bounds.posts)
+        return _with_unused_ids(remapped_meta(self.staged.postmeta, self.post_plan), self.live.postmeta)
 
     def written_itemmeta(self) -> DataFrame:
         """The item meta rows that the run adds, under unused ids."""
-        return _with_unused_ids(remapped_meta(self.staged.itemmeta, self.item_plan), *self._meta_id_bounds.items)
+        return _with_unused_ids(remapped_meta(self.staged.itemmeta, self.item_plan), self.live.itemmeta)
 
     def postmeta(self) -> DataFrame:
         """All post meta after the run, with each row's ``origin`` and ``source_meta_id``."""
@@ -143,26 +130,28 @@ class Sync:
         """All item meta after the run, with each row's ``origin`` and ``source_meta_id``."""
         return self.written_itemmeta().unionByName(_kept_meta(self.live.itemmeta, self.item_plan))
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The four tables after the run, with their stored columns only."""
-        merged = {
-            "posts": self.posts(),
-            "postmeta": self.postmeta(),
-            "order_items": self.items(),
-            "order_itemmeta": self.itemmeta(),
+    def changes(self) -> dict[str, RowChanges]:
+        """What each of the four tables loses and gains."""
+        posts, items = self.written_posts(), self.written_items()
+        postmeta, itemmeta = together(posts.sparkSession, self.written_postmeta, self.written_itemmeta)
+        return {
+            "posts": RowChanges(self.post_targets.where("replaceable").selectExpr("new_id AS id"), posts),
+            "postmeta": RowChanges(refreshed_owners(self.post_plan, "post_id"), postmeta),
+            "order_items": RowChanges(self._item_targets.where("present").selectExpr("new_id AS order_item_id"), items),
+            "order_itemmeta": RowChanges(refreshed_owners(self.item_plan, "order_item_id"), itemmeta),
         }
-        return {name: rows.selectExpr(*schemas.TABLES[name]) for name, rows in merged.items()}
 
     @cached_property
-    def _meta_id_bounds(self) -> Row:
-        bounds = "array(coalesce(min(staged_{0}), 0), coalesce(max(staged_{0}), 0), greatest(max(live_{0}), 0))"
-        return measure(
-            self.staged.postmeta.selectExpr("meta_id AS staged_post"),
-            self.staged.itemmeta.selectExpr("meta_id AS staged_item"),
-            self.live.postmeta.selectExpr("meta_id AS live_post"),
-            self.live.itemmeta.selectExpr("meta_id AS live_item"),
-            posts=bounds.format("post"),
-            items=bounds.format("item"),
+    def _item_targets(self) -> DataFrame:
+        live = self.live.items.selectExpr("order_item_id AS new_id", "true AS present")
+        return (
+            self._mapped_items.groupBy("new_id")
+            .agg(
+                expr("max(old_id) AS order_item_id"),
+                expr("max_by(is_new, old_id) AS is_new"),
+                expr("max_by(new_parent_id, old_id) AS new_parent_id"),
+            )
+            .join(live.join(self._mapped_items, "new_id", "left_semi"), "new_id", "left")
         )
 
     @cached_property
@@ -191,14 +180,10 @@ def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup_join(staged_meta, mapped, owner).selectExpr("meta_id", f"new_id AS {owner}", "meta_key", "meta_value")
 
 
-def _with_unused_ids(meta: DataFrame, lowest: int, highest: int, highest_live: int) -> DataFrame:
-    """Moving all ids up by one amount keeps their order and needs no sort. Ids too far apart for that are numbered."""
+def _with_unused_ids(meta: DataFrame, live_meta: DataFrame) -> DataFrame:
+    """Dense ids that ascend within an owner. An owner's rows thus share a file, which keeps later changes small."""
     rows = meta.selectExpr("* EXCEPT (meta_id)", "'staged' AS origin", "meta_id AS source_meta_id")
-    if highest - lowest <= _MAX_IDS_PER_RUN:
-        ranked = rows.selectExpr("*", f"source_meta_id - ({lowest}) + 1 AS rank")
-    else:
-        ranked = number_rows(rows, ["source_meta_id"], "rank")
-    return ranked.selectExpr(f"{highest_live} + rank AS meta_id", "* EXCEPT (rank)")
+    return with_new_meta_ids(rows, live_meta, [owner_column(meta), "source_meta_id"])
 
 
 def _kept_meta(live_meta: DataFrame, plan: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.payloads import apply_edits, publish_decoded_payloads, publish_normalized, upgrade_forms
+from shedflow.jobs.edits import apply_edits
+from shedflow.jobs.payloads import publish_decoded_payloads, publish_normalized, upgrade_forms
 from shedflow.operators import edits, specimens
 from shedflow.operators.payloads import item_panels, item_payloads
 from shedflow.plans.trial import trial_store

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.functions.sql import Sql
+from shedflow.jobs.payloads import current_tests
 from shedflow.operators import bundles, demand, lab_reports, spelling
 from shedflow.operators.catalog import product_catalog
-from shedflow.operators.normalize import normalized_tests
 from shedflow.operators.orders import HAS_DEFAULT_STATUS, order_headers, order_view
 from shedflow.operators.payloads import line_panels
 from shedflow.operators.results import stored_results
@@ -17,14 +17,14 @@ from shedflow.sources.store import Store
 
 def result_audit(spark: SparkSession, path: str) -> DataFrame:
     """The stored results that belong to no ordered test or hold a value that the lab does not offer."""
-    shop = read_shop(spark, path)
-    return lab_reports.audit_results(stored_results(shop.itemmeta), normalized_tests(shop))
+    store = Store.open(spark, path)
+    return lab_reports.audit_results(stored_results(store.table("order_itemmeta")), current_tests(store))
 
 
 def unknown_test_names(spark: SparkSession, path: str) -> DataFrame:
     """The ordered test names that no product offers, with the nearest catalog spelling."""
-    shop = read_shop(spark, path)
-    return spelling.unknown_names(normalized_tests(shop), product_catalog(shop))
+    store = Store.open(spark, path)
+    return spelling.unknown_names(current_tests(store), product_catalog(live_shop(store)))
 
 
 def order_progress(spark: SparkSession, path: str) -> DataFrame:
@@ -34,14 +34,14 @@ def order_progress(spark: SparkSession, path: str) -> DataFrame:
 
 def lab_backlog(spark: SparkSession, path: str) -> DataFrame:
     """The tests still waiting in open orders, by test and age."""
-    shop = read_shop(spark, path)
-    return lab_reports.backlog(normalized_tests(shop, lab_reports.IS_OPEN), shop.posts)
+    store = Store.open(spark, path)
+    return lab_reports.backlog(current_tests(store, lab_reports.IS_OPEN), store.table("posts"))
 
 
 def resample_list(spark: SparkSession, path: str) -> DataFrame:
     """The specimens for which the customer still has to send a new sample."""
-    shop = read_shop(spark, path)
-    return lab_reports.samples_needed(normalized_tests(shop), order_view(shop))
+    store = Store.open(spark, path)
+    return lab_reports.samples_needed(current_tests(store), order_view(live_shop(store)))
 
 
 def test_outcome_rates(spark: SparkSession, path: str) -> DataFrame:
@@ -83,4 +83,4 @@ def frequent_test_sets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tests(spark: SparkSession, path: str, orders: Sql = "true") -> DataFrame:
-    return normalized_tests(read_shop(spark, path), orders)
+    return current_tests(Store.open(spark, path), orders)

@@ -1,6 +1,7 @@
 """Queries that run a streaming job over a plain store's own tables until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shedflow.operators.edits import with_flat_texts
 from shedflow.operators.sync_audits import order_summary
@@ -12,8 +13,12 @@ from shedflow.streaming.feeds import read_feed
 
 
 def stream_dump_sync(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the dump files in, close their deliveries at the end of the feed, and summarize the final orders."""
-    store = dumps.close_deliveries(_caught_up(spark, path, dumps.start_dump_sync, "uploads"))
+    """Stream the dump files in, migrating each delivery once it is complete, and summarize the final orders."""
+
+    def start(trial: Store, uploads: DataFrame) -> StreamingQuery:
+        return dumps.start_dump_sync(dumps.announce_deliveries(trial, trial.table("uploads")), uploads)
+
+    store = _caught_up(spark, path, start, "uploads")
     return order_summary(live_shop(store), id_map(store))
 
 

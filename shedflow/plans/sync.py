@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.sync import sync_orders
+from shedflow.jobs.sync import reserve_ids, sync_orders
 from shedflow.operators import sync_audits
 from shedflow.operators.sync import Sync
 from shedflow.plans.trial import trial_store
@@ -25,13 +25,13 @@ def sync_increment(spark: SparkSession, path: str) -> DataFrame:
 def sync_post_map(spark: SparkSession, path: str) -> DataFrame:
     """Write the post id map for the next run, and give it with the origin of each mapping."""
     store = trial_store(spark, path)
-    return store.publish({"post_map": _sync(store).post_map()}).table("post_map")
+    return reserve_ids(store, staged_shop(store)).table("post_map")
 
 
 def sync_item_map(spark: SparkSession, path: str) -> DataFrame:
     """Write the item id map for the next run, and give it with the origin of each mapping."""
     store = trial_store(spark, path)
-    return store.publish({"item_map": _sync(store).item_map()}).table("item_map")
+    return reserve_ids(store, staged_shop(store)).table("item_map")
 
 
 def sync_posts(spark: SparkSession, path: str) -> DataFrame:

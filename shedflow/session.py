@@ -10,10 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Serialized payloads compress tenfold and are costly to decode, so small shuffles still need many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A job repeats the same few hundred generated classes for every delivery or micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

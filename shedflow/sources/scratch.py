@@ -31,14 +31,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, as a Parquet table that ``spark`` reads back.
 

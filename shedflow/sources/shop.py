@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shedflow import schemas
 from shedflow.sources.store import Store
+from shedflow.vocabulary import Conventions
 
 SHOP_TABLES = ("posts", "postmeta", "order_items", "order_itemmeta")
 
@@ -14,13 +15,14 @@ SHOP_TABLES = ("posts", "postmeta", "order_items", "order_itemmeta")
 class Shop:
     """Posts and order items with their key-value rows. ``read`` gives a table by name, on first use."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], conventions: Conventions = Conventions()):
         self._read = read
+        self.conventions = conventions
 
     @classmethod
-    def of(cls, **tables: DataFrame) -> "Shop":
+    def of(cls, conventions: Conventions = Conventions(), **tables: DataFrame) -> "Shop":
         """A shop of DataFrames, given under the names in ``SHOP_TABLES``."""
-        return cls(tables.__getitem__)
+        return cls(tables.__getitem__, conventions)
 
     @cached_property
     def posts(self) -> DataFrame:
@@ -49,9 +51,9 @@ def read_shop(spark: SparkSession, location: str) -> Shop:
     return live_shop(Store.open(spark, location))
 
 
-def live_shop(store: Store) -> Shop:
+def live_shop(store: Store, conventions: Conventions = Conventions()) -> Shop:
     """The store's own four tables."""
-    return Shop(store.table)
+    return Shop(store.table, conventions)
 
 
 def staged_shop(store: Store) -> Shop:

@@ -1,8 +1,8 @@
 """Folders of Parquet tables, and all-or-nothing publishing into them.
 
 A plain store is a folder of ``<table>.parquet``. Publishing never touches existing files: it writes
-the changed tables to a new subfolder, and then one manifest, ``versions/<n>.json``, that says where
-every table is. Readers follow the latest manifest, so a job that stops halfway has changed nothing.
+what has changed to a new subfolder, and then one manifest, ``versions/<n>.json``, that lists the parts
+of every table. Readers follow the latest manifest, so a job that stops halfway has changed nothing.
 """
 
 import dataclasses
@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,21 @@ from shedflow.sources.files import Folder
 
 type Tables = Mapping[str, DataFrame]
 
-# A table with this many appended parts is rewritten as one by the next append.
-MAX_PARTS = 32
+
+@dataclass(frozen=True)
+class RowChanges:
+    """A table loses the rows that match a row of keys in ``removed``, and gains the rows ``added``.
+
+    ``within`` is a condition that all lost rows meet. It is pushed into the scan that looks for them.
+    """
+
+    removed: DataFrame
+    added: DataFrame
+    within: str = "true"
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        kept = rows.join(self.removed, self.removed.columns, "left_anti")
+        return kept.select(*rows.columns).union(self.added.select(*rows.columns))
 
 
 @dataclass(frozen=True)
@@ -34,6 +48,7 @@ class Manifest:
     origin: str
     source: str
     version: int = 0
+    branched_at: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
@@ -61,7 +76,7 @@ class Store:
         if manifest and source.uri not in (target.uri, manifest.source):
             raise ValueError(f"{target.uri} continues {manifest.source}, not {source.uri}")
         if not manifest and output and (start := _latest_manifest(source)):
-            manifest = dataclasses.replace(start, source=source.uri)
+            manifest = dataclasses.replace(start, source=source.uri, branched_at=start.version)
         return cls(spark, target.uri, manifest or Manifest(source.uri, source.uri))
 
     def latest(self) -> "Store":
@@ -74,11 +89,19 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its published or else its declared schema."""
-        published = self.manifest.schemas.get(name)
-        if not published and name not in schemas.TABLES:
-            raise LookupError(f"no table {name} has been published at {self.location}")
-        schema = StructType.fromJson(published) if published else schemas.ddl(schemas.TABLES[name])
-        return self.spark.read.schema(schema).parquet(*self._parts(name))
+        return self._read(name, self._parts(name))
+
+    def fingerprint(self, *names: str) -> int:
+        """A number that changes whenever a file of these tables does. No file is opened for it."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = files.load([part for name in names for part in self._parts(name)])
+        return listing.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+    def growth(self, name: str, earlier: "Store") -> DataFrame:
+        """The rows of the files gained since ``earlier`` with ``sign`` 1, and of the files lost with -1."""
+        now, before = self._files(name), earlier._files(name) if earlier.has(name) else set()
+        gained, lost = self._read(name, sorted(now - before)), self._read(name, sorted(before - now))
+        return gained.selectExpr("*", "1 AS sign").union(lost.selectExpr("*", "-1"))
 
     def progress(self, name: str) -> int | None:
         """A counter that is published together with the tables, such as the last delivery applied."""
@@ -93,31 +116,27 @@ class Store:
         replace: Tables | None = None,
         *,
         append: Tables | None = None,
-        compact: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+        change: Mapping[str, RowChanges] | None = None,
         partition_by: Sequence[str] = (),
     ) -> "Store":
         """Write tables for the next version. Only the returned store sees them until it commits.
 
-        ``compact`` says how to shrink an appended table when its parts are rewritten as one.
+        ``append`` writes nothing but the new rows. ``change`` writes again just the files that lose a row.
         """
-        writes, earlier_parts = dict(replace or {}), {}
-        for name, rows in (append or {}).items():
-            parts = self._parts(name) if self.has(name) else []
-            if len(parts) < MAX_PARTS:
-                writes[name], earlier_parts[name] = rows, parts
-            else:
-                whole = self.table(name).unionByName(rows)
-                writes[name] = compact[name](whole) if name in (compact or {}) else whole
-
         folder = f"{self.location}/v{self.manifest.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        paths = {name: f"{folder}/{name}.parquet" for name in writes}
-        together(
-            self.spark,
-            *(partial(rows.write.partitionBy(*partition_by).parquet, paths[name]) for name, rows in writes.items()),
-        )
+
+        def write_table(name: str, rows: DataFrame | RowChanges) -> tuple[str, list[str], dict]:
+            kept = self._parts(name) if name in (append or {}) and self.has(name) else []
+            if isinstance(rows, RowChanges):
+                kept, rows = self._split(name, rows)
+            rows.write.partitionBy(*partition_by).parquet(f"{folder}/{name}.parquet")
+            return name, [*kept, f"{folder}/{name}.parquet"], rows.schema.jsonValue()
+
+        tables = {**(replace or {}), **(append or {}), **(change or {})}
+        written = together(self.spark, *(partial(write_table, *table) for table in tables.items()))
         return self._changed(
-            parts=self.manifest.parts | {name: [*earlier_parts.get(name, []), path] for name, path in paths.items()},
-            schemas=self.manifest.schemas | {name: rows.schema.jsonValue() for name, rows in writes.items()},
+            parts=self.manifest.parts | {name: parts for name, parts, _ in written},
+            schemas=self.manifest.schemas | {name: schema for name, _, schema in written},
         )
 
     def commit(self, **note) -> "Store":
@@ -132,9 +151,14 @@ class Store:
         return self.write(replace, **how).commit()
 
     def notes(self, columns: str) -> DataFrame:
-        """The given columns, in DDL, of the notes that the versions were committed with."""
-        manifests = [f"{self.location}/versions"] if Folder(self.spark, self.location).has("versions") else []
-        return self.spark.read.schema(f"note struct<{columns}>").json(manifests).select("note.*")
+        """The given columns, in DDL, of the notes of all versions, those of the store that it continues included."""
+        last_versions = {self.manifest.source: self.manifest.branched_at, self.location: self.manifest.version}
+        return reduce(DataFrame.union, (self._notes(*history, columns) for history in last_versions.items()))
+
+    def _notes(self, location: str, last_version: int, columns: str) -> DataFrame:
+        manifests = [f"{location}/versions"] if Folder(self.spark, location).has("versions") else []
+        versions = self.spark.read.schema(f"version int, note struct<{columns}>").json(manifests)
+        return versions.where(f"version <= {last_version}").select("note.*")
 
     def _changed(self, **changes) -> "Store":
         return Store(self.spark, self.location, dataclasses.replace(self.manifest, **changes))
@@ -142,6 +166,24 @@ class Store:
     def _parts(self, name: str) -> list[str]:
         return self.manifest.parts.get(name) or [f"{self.manifest.origin}/{name}.parquet"]
 
+    def _files(self, name: str) -> set[str]:
+        return set(map(_as_path, self.table(name).inputFiles()))
+
+    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        published = self.manifest.schemas.get(name)
+        if not published and name not in schemas.TABLES:
+            raise LookupError(f"no table {name} has been published at {self.location}")
+        schema = StructType.fromJson(published) if published else schemas.ddl(schemas.TABLES[name])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _split(self, name: str, changes: RowChanges) -> tuple[list[str], DataFrame]:
+        """The files that the changes leave alone, and the rows that take the place of the others."""
+        keys = changes.removed.columns
+        located = self.table(name).where(changes.within).select(*keys, "_metadata.file_path")
+        holders = located.join(changes.removed, keys, "left_semi").select("file_path").distinct()
+        touched = {_as_path(uri) for (uri,) in holders.collect()}
+        return sorted(self._files(name) - touched), changes.applied_to(self._read(name, sorted(touched)))
+
 
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that the last tasks of one leave no executor idle."""
@@ -152,6 +194,10 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in running]
 
 
+def _as_path(uri: str) -> str:
+    return unquote(uri.replace(":///", ":/", 1))
+
+
 def _latest_manifest(folder: Folder) -> Manifest | None:
     name = folder.last_match("versions/*.json")
     return Manifest(**json.loads(folder.read_text(f"versions/{name}"))) if name else None

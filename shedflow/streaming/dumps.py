@@ -5,14 +5,14 @@ A delivery's files may arrive in any order and over any number of batches. They
 
 - the sender adds an upload of type ``dump_end`` whose text is ``{"files": 8, "after": 41}``: the
   number of the delivery's files, and the delivery that precedes it (null for the very first);
-- or the caller says so, with ``close_deliveries``.
+- or the caller says so: beforehand with ``announce_deliveries``, or afterwards with ``close_deliveries``.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql.functions import expr, lag
 from pyspark.sql.streaming import StreamingQuery
 
-from shedflow.jobs.dumps import LAST_DELIVERY, migrate_deliveries, pending
+from shedflow.jobs.dumps import LAST_DELIVERY, migrate_deliveries, pending, refuse_late_deliveries
 from shedflow.sources.store import Store
 from shedflow.streaming.feeds import start_stream
 
@@ -25,6 +25,21 @@ def start_dump_sync(store: Store, uploads: DataFrame, interval: str | None = Non
     return start_stream(store, "dump_sync", files, _receive, interval, then=_migrate_complete)
 
 
+def announce_deliveries(store: Store, backlog: DataFrame) -> Store:
+    """Put an end marker into the inbox for each delivery of uploads that are known to be complete.
+
+    A stream over those uploads then migrates every delivery as soon as its last file has come through.
+    """
+    sizes = pending(store, backlog).where("upload_type = 'dump' AND delivery_no IS NOT NULL").groupBy("delivery_no")
+    after = lag("delivery_no", 1, store.progress(LAST_DELIVERY)).over(Window.orderBy("delivery_no"))
+    markers = (
+        sizes.agg(expr("count(DISTINCT upload_id) AS files"))
+        .withColumn("after", after)
+        .selectExpr("'dump_end' AS upload_type", "delivery_no", "to_json(struct(files, after)) AS file_text")
+    )
+    return _receive(store, backlog.limit(0).unionByName(markers, allowMissingColumns=True))
+
+
 def close_deliveries(store: Store, through: int | None = None) -> Store:
     """Declare the waiting deliveries complete, all or up to the number ``through``, and migrate them."""
     if not store.has(INBOX):
@@ -34,7 +49,7 @@ def close_deliveries(store: Store, through: int | None = None) -> Store:
 
 
 def _receive(store: Store, files: DataFrame) -> Store:
-    return store.publish(append={INBOX: files}, compact={INBOX: lambda inbox: pending(store, inbox)})
+    return store.publish(append={INBOX: files})
 
 
 def _migrate_complete(store: Store) -> None:
@@ -53,3 +68,5 @@ def _migrate_complete(store: Store) -> None:
         through = delivery_no
     if through != done:
         close_deliveries(store, through)
+    else:
+        refuse_late_deliveries(store, store.table(INBOX))

@@ -1,14 +1,14 @@
 """Apply staff edits as they arrive, although they do not commute and may come late.
 
-Every request is kept in ``received_edits``. A batch replays, from the stored payload, the whole
-history of just the items that it touches, so a late edit takes its proper place. The batch job
-``apply_edits`` makes edits final in ``order_itemmeta``; those are not replayed.
+Every request is kept in ``received_edits``. A batch replays the whole history of just the items
+that it touches, so a late edit takes its proper place, even among those that the batch job
+``apply_edits`` has already written to ``order_itemmeta``.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
+from shedflow.jobs.edits import newest_per_item, with_history
 from shedflow.jobs.ledger import not_yet_in
 from shedflow.operators import edits
 from shedflow.operators.joins import lookup_join
@@ -26,7 +26,7 @@ def start_payload_edits(store: Store, requests: DataFrame, interval: str | None
 
 def current_payloads(store: Store) -> DataFrame:
     """One row per item with an applied edit: its serialized payload as ``edited``, and its ``backup``."""
-    return _newest(store.table(CURRENT)).drop("version")
+    return newest_per_item(store.table(CURRENT)).drop("version")
 
 
 def _replay_touched(store: Store, requests: DataFrame) -> Store:
@@ -34,12 +34,7 @@ def _replay_touched(store: Store, requests: DataFrame) -> Store:
     if store.has(RECEIVED):
         earlier = lookup_join(store.table(RECEIVED), fresh.select("item_id").distinct(), "item_id", "left_semi")
         history = fresh.unionByName(earlier)
-    history = not_yet_in(history, store, "edit_log", "request_id")
-    stored = edits.edited_payloads(store.table("order_itemmeta"), history)
-    changed = edits.apply_edit_log(stored, edits.edit_log(stored, history))
+    bases, history = with_history(store, not_yet_in(history, store, "edit_log", "request_id"))
+    changed = edits.apply_edit_log(bases, edits.edit_log(bases, history))
     versioned = changed.selectExpr("*", f"{store.manifest.version}L AS version")
-    return store.publish(append={CURRENT: versioned, RECEIVED: fresh}, compact={CURRENT: _newest})
-
-
-def _newest(payloads: DataFrame) -> DataFrame:
-    return payloads.groupBy("item_id").agg(expr("max_by(struct(*), version) AS newest")).select("newest.*")
+    return store.publish(append={CURRENT: versioned, RECEIVED: fresh})

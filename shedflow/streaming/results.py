@@ -11,7 +11,7 @@ from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
 from shedflow.functions.slot_keys import SLOT_KEY
-from shedflow.jobs.ledger import not_yet_in
+from shedflow.jobs.ledger import newer_results, not_yet_in, result_ledger
 from shedflow.operators.results import RESULT_STATUS, entry_requests, store_results, stored_results
 from shedflow.sources.result_files import refused_files, rejected_lines, result_files, result_lines
 from shedflow.sources.scratch import scratch_scope, scratch_table
@@ -56,19 +56,22 @@ def lab_results(store: Store) -> DataFrame:
 def store_streamed_results(store: Store) -> Store:
     """Write what both streams have received so far into ``order_itemmeta``, where the documents read results.
 
-    That rewrites the table, which is why the streams leave it to be done now and then.
+    That rewrites files of the table, which is why the streams leave it to be done now and then. A write is
+    stored once, and never over a later one.
     """
     tables = [store.table(name).where("source != 'stored'") for name in (FILE_RESULTS, LAB_RESULTS) if store.has(name)]
     if not tables:
         return store
     itemmeta, cleared = store.table("order_itemmeta"), "source = 'manual' AND result = ''"
-    latest = _latest(reduce(DataFrame.unionByName, tables)).selectExpr(
-        *SLOT_KEY, f"IF({cleared}, NULL, result) AS result", f"{cleared} AS cleared"
+    received = latest_writes(reduce(DataFrame.unionByName, tables))
+    fresh = newer_results(received, store, "written_at", "source", "source_id", "line_no").selectExpr(
+        *SLOT_KEY, "stamp", f"IF({cleared}, NULL, result) AS result", f"{cleared} AS cleared"
     )
     stored = stored_results(itemmeta).withColumnRenamed("result", "previous_result")
     with scratch_scope(store.spark):
-        merged = scratch_table(latest.join(stored, SLOT_KEY, "left"))
-        return store.publish({"order_itemmeta": store_results(itemmeta, merged, deletes="cleared")})
+        merged = scratch_table(fresh.join(stored, SLOT_KEY, "left"))
+        changes = store_results(itemmeta, merged, deletes="cleared")
+        return store.publish(change={"order_itemmeta": changes}, append=result_ledger(merged))
 
 
 def _import_files(store: Store, uploads: DataFrame) -> Store:
@@ -88,15 +91,15 @@ def _apply_writes(store: Store, writes: DataFrame) -> Store:
 def _upsert(store: Store, table: str, writes: DataFrame, **side_tables: DataFrame) -> Store:
     """The first batch brings the stored results along; later ones add only their own keys."""
     rows = writes if store.has(table) else writes.unionByName(_stored_writes(store))
-    return store.publish(append={table: _latest(rows), **side_tables}, compact={table: _latest})
+    return store.publish(append={table: latest_writes(rows), **side_tables})
 
 
 def _current(store: Store, table: str) -> DataFrame:
-    return _latest(store.table(table)) if store.has(table) else _stored_writes(store)
+    return latest_writes(store.table(table)) if store.has(table) else _stored_writes(store)
 
 
-def _latest(writes: DataFrame) -> DataFrame:
-    """A stored result has no time, which sorts first; and ``manual`` sorts after ``file``."""
+def latest_writes(writes: DataFrame) -> DataFrame:
+    """Each key's winning write. A stored result has no time, which sorts first; ``manual`` sorts after ``file``."""
     return (
         writes.groupBy(*SLOT_KEY)
         .agg(expr("max(struct(written_at, source, source_id, line_no, result)) AS last"), expr("sum(writes) AS writes"))

@@ -35,7 +35,7 @@ def start_cart_demand(store: Store, cart_lines: DataFrame, interval: str | None
     def add(current: Store, lines: DataFrame) -> Store:
         assessed = cart.assess(cart.with_products(lines, catalog))
         daily = cart.totals(assessed, "CAST(added_at AS date) AS cart_day", "product_id")
-        return current.publish(append={DEMAND: daily}, compact={DEMAND: _summed})
+        return current.publish(append={DEMAND: daily})
 
     priced_columns = cart_lines.select("added_at", "product_id", "quantity", "specimens")
     return start_stream(store, "cart_demand", priced_columns, add, interval)
@@ -43,9 +43,10 @@ def start_cart_demand(store: Store, cart_lines: DataFrame, interval: str | None
 
 def cart_demand(store: Store) -> DataFrame:
     """The current totals of ``start_cart_demand`` per day and product."""
-    return _summed(store.table(DEMAND)).withColumnRenamed("total", "cart_value")
+    return summed_demand(store.table(DEMAND)).withColumnRenamed("total", "cart_value")
 
 
-def _summed(parts: DataFrame) -> DataFrame:
+def summed_demand(parts: DataFrame) -> DataFrame:
+    """The totals of all batches as one row per day and product."""
     counts = (expr(f"sum({name}) AS {name}") for name in ("accepted_lines", "rejected_lines", "specimen_count"))
     return parts.groupBy("cart_day", "product_id").agg(*counts, expr(f"{money('sum(total)')} AS total"))

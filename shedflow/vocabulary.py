@@ -1,5 +1,7 @@
 """The shop's fixed names and numbers, spelled as they occur in its data."""
 
+from typing import NamedTuple
+
 # Post and item types.
 ORDER = "shop_order"
 REFUND = "shop_order_refund"
@@ -59,3 +61,10 @@ INCONCLUSIVE_RESULTS = (*SAMPLE_NEEDED, RERUN)
 # Limits of the label sheet and of the order form.
 LABELS_PER_PAGE = 5
 MANUAL_PICK_LIMIT = 10
+
+
+class Conventions(NamedTuple):
+    """What a shop's calculators may do differently: the labels that open a specimen, and the sex-test product."""
+
+    identifier_labels: tuple[str, ...] = (IDENTIFIER_LABEL,)
+    sex_test_product: int = SEX_TEST_PRODUCT

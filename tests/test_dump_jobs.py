@@ -52,6 +52,20 @@ def test_a_stopped_migration_resumes_after_its_last_published_delivery(spark, st
     )
 
 
+def test_every_delivery_and_every_skipped_row_is_accounted_for(spark, store_of, tmp_path):
+    store = store_of(posts=[post(1, at=day(99))])
+    arguments = (spark, str(tmp_path / "dumps"), store.manifest.origin, store.location)
+    deliver(tmp_path / "dumps" / "2", 20)
+    deliver(tmp_path / "dumps" / "3", 30)
+    dumps.migrate_dump_folder(*arguments)
+    deliver(tmp_path / "dumps" / "1", 10)
+    dumps.migrate_dump_folder(*arguments)
+
+    rehearsal = dumps.migrate_dump_folder(spark, str(tmp_path / "dumps"), store.location, str(tmp_path / "rehearsal"))
+    assert_same_rows(dumps.delivery_log(rehearsal).select("delivery_no", "reason"), [(1, "late"), (2, None), (3, None)])
+    assert_same_rows(rehearsal.table("sync_skipped").select("delivery_no", "old_id"), [(2, 20), (3, 30)] * 2)
+
+
 def test_files_outside_any_delivery_are_an_error(spark, store_of, tmp_path):
     store = store_of()
     deliver(tmp_path / "dumps", 20)

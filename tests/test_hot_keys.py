@@ -6,11 +6,11 @@ import random
 import pytest
 from pyspark.sql.functions import expr
 
-from shedflow.operators import edits, ordering, replay
+from shedflow.operators import edits, ordering, replay, spelling
 from shedflow.operators.components import lowest_connected
 from shedflow.operators.joins import lookup_join
 from shedflow.plans.registry import named_queries
-from shedflow.sources.scratch import checkpoint
+from shedflow.sources.scratch import scratch_table
 from tests.building import calculator, day, meta, panel, request
 from tests.comparing import assert_same_rows, rows_of
 from tests.model import documents, payloads, reports, sync
@@ -85,12 +85,40 @@ def test_edits_of_hot_cells_equal_edits_applied_one_by_one(store_of):
     store = store_of(order_itemmeta=stored, admin_requests=[edit(request_id) for request_id in range(3000)])
     requests, tables = edits.edit_requests(store.table("admin_requests")), Tables(store.manifest.origin)
     targets = edits.edited_payloads(store.table("order_itemmeta"), requests)
-    log = checkpoint(edits.edit_log(targets, requests))
+    log = scratch_table(edits.edit_log(targets, requests))
     assert_same_rows(log.select("request_id", "item_id", "outcome", "old_value"), payloads.edit_outcomes(tables))
     backups = edits.with_flat_texts(edits.apply_edit_log(targets, log), "backup")
     assert_same_rows(backups.select("request_id", "texts"), [row[2:] for row in payloads.edit_backups(tables)])
 
 
+def test_hot_cells_that_only_grow_or_are_only_replaced_keep_their_order(store_of):
+    aims = [
+        {"item_id": 1, "field_name": "tests", "sub_pos": 10**6},
+        {"item_id": 2, "field_name": "subtest", "sub_pos": 0},
+        {"item_id": 1, "field_name": "id"},
+    ]
+    logged = [request(no, "edit", day(no % 7), pos=0, new_value=f"{no},x", **aims[no % 3]) for no in range(900)]
+    stored = meta((1, "snakes_panel", panel(("A", []))), (2, "ccb_calculator", calculator(("Pick 3 Tests", "() 9"))))
+    store = store_of(order_itemmeta=stored, admin_requests=logged)
+    requests = edits.edit_requests(store.table("admin_requests"))
+    log = edits.edit_log(edits.edited_payloads(store.table("order_itemmeta"), requests), requests)
+    expected = payloads.edit_outcomes(Tables(store.manifest.origin))
+    assert_same_rows(log.select("request_id", "item_id", "outcome", "old_value"), expected)
+
+
+def test_whole_values_and_refused_edits_skip_the_fold(store_of, monkeypatch):
+    monkeypatch.setattr(replay, "_apply", None)
+    logged = [request(no, "edit", item_id=1, pos=no // 2, field_name="id", new_value=str(no)) for no in range(3)]
+    store = store_of(order_itemmeta=meta((1, "snakes_panel", panel(("A", [])))), admin_requests=logged)
+    requests = edits.edit_requests(store.table("admin_requests"))
+    log = edits.edit_log(edits.edited_payloads(store.table("order_itemmeta"), requests), requests)
+    assert_same_rows(log.select("outcome", "old_value"), [("applied", "A"), ("applied", "0"), ("bad_position", None)])
+
+
+def test_a_name_of_equal_characters_has_few_shortenings(spark):
+    assert spelling.shortenings(spark.range(1).selectExpr("repeat('a', 200) AS name"), "name", 2).count() == 3
+
+
 def test_only_a_digest_of_a_hot_cell_is_folded_in_one_task(spark):
     hot = spark.range(50_000).selectExpr(
         "1 AS item_id", "0 AS pos", "'tests' AS field", "id", "id % 4 AS sub_pos", "'x' AS new_value"

@@ -1,12 +1,13 @@
 """What the jobs that change meta rows leave in the store."""
 
+import json
 import os
 from decimal import Decimal
 
-from shedflow.jobs import payloads, results, storefront
+from shedflow.jobs import edits, payloads, results, storefront
 from shedflow.operators.catalog import product_catalog
 from shedflow.sources.shop import live_shop
-from tests.building import calculator, day, item, meta, panel, post, request, serialize
+from tests.building import calculator, day, item, meta, panel, post, request, serialize, upload
 from tests.comparing import assert_same_rows, rows_of
 from tests.model import storefront as model_storefront
 from tests.model.values import IDENTIFIER
@@ -59,6 +60,27 @@ def test_clearing_a_result_removes_every_copy(store_of):
     assert_same_rows(entered.table("invalid_result_entries").select("request_id"), [(4,)])
 
 
+def test_a_result_is_never_replaced_by_an_earlier_or_a_repeated_write(store_of):
+    slot = {"item_id": 7, "kind": "S", "specimen_no": 1, "test_idx": 0}
+    store = store_of(
+        admin_requests=[
+            request(no, "set_result", day(at), new_value=value, **slot)
+            for no, (at, value) in enumerate([(2, "Rerun in progress"), (1, "Need new shed"), (3, "Homozygous")])
+        ],
+        uploads=[upload(1, "results", "Unique ID,Result\n7-S_1_0,Negative\n", day(2))],
+    )
+    requests, uploads = store.table("admin_requests"), store.table("uploads")
+    for job, rows, expected in [
+        (results.enter_results, requests.where("request_id = 0"), "Rerun in progress"),
+        (results.import_results, uploads, "Negative"),
+        (results.enter_results, requests.where("request_id <= 1"), "Negative"),
+        (results.enter_results, requests, "Homozygous"),
+        (results.import_results, uploads, "Homozygous"),
+    ]:
+        store = job(store, rows)
+        assert_same_rows(store.table("order_itemmeta").select("meta_value"), [(expected,)])
+
+
 def test_forms_are_upgraded_once_and_keep_their_rows(store_of):
     form = [
         (7, "_gravity_forms_history", "x"),
@@ -95,11 +117,20 @@ def test_edits_store_a_backup_and_are_never_applied_twice(store_of):
         (4, 8, "_ccb_calculator_backup", calculator(("Pick 3 Tests", "(a,,b)9"))),
     ]
     for _ in range(2):
-        store = payloads.apply_edits(store, store.table("admin_requests"))
+        store = edits.apply_edits(store, store.table("admin_requests"))
         assert_same_rows(store.table("order_itemmeta"), expected)
         assert_same_rows(store.table("rejected_edits").select("request_id", "outcome"), [(3, "bad_field")])
 
 
+def test_edits_start_afresh_from_a_payload_that_was_replaced(store_of):
+    appends = [request(no, "edit", item_id=7, pos=0, field_name="tests", sub_pos=9, new_value=str(no)) for no in (1, 2)]
+    store = store_of(order_itemmeta=meta((7, "snakes_panel", panel(("A", [])))), admin_requests=appends)
+    synced = store.table("order_itemmeta").replace(panel(("A", [])), panel(("B", [])))
+    store = edits.apply_edits(store, store.table("admin_requests").where("request_id = 1"))
+    store = edits.apply_edits(store.publish({"order_itemmeta": synced}), store.table("admin_requests"))
+    assert_same_rows(store.table("edited_payloads").select("edited"), [(panel(("B", ["2"])),)])
+
+
 def test_decoding_and_normalizing_keep_the_good_and_quarantine_the_bad(store_of):
     # The second panel is cut off on purpose.
     rows = [(7, "snakes_panel", panel(("A", []))), (8, "snakes_panel", "a:1:{i:0;")]
@@ -126,6 +157,32 @@ def test_saved_settings_read_back_as_the_new_catalog(odd_store, odd_tables):
     assert_same_rows(saved.table("postmeta").where(others), odd_store.table("postmeta").where(others))
 
 
+def test_saved_settings_are_applied_once_and_hold_off_earlier_ones(store_of):
+    saves = [request(no, "save_product", day(no), post_id=5, threshold_text=str(no)) for no in (1, 2)]
+    store = store_of(posts=[post(5, "product")], admin_requests=saves)
+    store = storefront.save_catalog(store, store.table("admin_requests").where("request_id = 2"))
+    store = store.publish({"postmeta": store.table("postmeta").replace("2", "9")})
+    store = storefront.save_catalog(store, store.table("admin_requests"))
+    assert_same_rows(store.table("postmeta").select("meta_value"), [("9",)])
+
+
+def test_valid_option_files_are_read_and_all_others_reported(store_of):
+    choices = [{"optionText": 'Pied "é"'}, {"optionText": 5}, '{"optionText": "in a string"}', None]
+    groups = [1, None, "x", {"options": choices}, {"options": "[{}]"}]
+    good = json.dumps({"calculators": [{"ccb_fields": [[], {"groupElements": groups}]}]})
+    extras = ['"x":1,"x":2', '"calculators":7', f'"x":{"[" * 1100}{"]" * 1100}', f'"x":{"9" * 1200}']
+    valid = [good, *(f"{{{extra},{good[1:]}" for extra in extras)]
+    # Damaged on purpose.
+    damaged = [good[:-1], good + "}", good + ',"y":1', f"{good} 1", None]
+    damaged += [good.replace('"x"', "'x'"), good.replace("5", "NaN")]
+    store = store_of(uploads=[upload(no, "options", text) for no, text in enumerate([*valid, "{}", *damaged])])
+    imported = storefront.import_legacy_options(store, store.table("uploads"))
+    texts = list(enumerate(['Pied "é"', None, None, None], 1))
+    assert_same_rows(imported.table("legacy_options"), [(no, "maintest", *text) for no in range(5) for text in texts])
+    problems = enumerate(["no_options", *["unreadable"] * len(damaged)], len(valid))
+    assert_same_rows(imported.table("unused_option_files").drop("file_name"), problems)
+
+
 def test_checkout_appends_each_valid_line_once(store_of):
     def line(line_id: int, item_id: int, tests: list[str]) -> dict:
         cart = {"cart_line_id": line_id, "added_at": day(0), "cart_key": "k", "product_id": 5, "quantity": 1}

@@ -4,15 +4,18 @@ import re
 
 import pytest
 
+from shedflow.jobs.payloads import publish_normalized
 from shedflow.plans.registry import named_queries
+from shedflow.sources.store import Store
+from tests.building import item, meta, panel, post, write_tables
 
 
 @pytest.fixture
 def plan_of(spark, sample_shop, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
-    def final_plan(name: str) -> str:
-        rows = named_queries()[name](spark, sample_shop)
+    def final_plan(name: str, shop: str = sample_shop) -> str:
+        rows = named_queries()[name](spark, shop)
         rows.collect()
         return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
@@ -44,6 +47,18 @@ def test_normalizing_scans_item_meta_for_payloads_form_rows_and_results_only(pla
     assert len(scans(plan_of("test_outcome_rates"), "order_itemmeta")) == 3
 
 
+def test_reports_read_the_normalized_table_until_the_shop_changes(spark, plan_of, tmp_path):
+    def write_shop(test: str) -> str:
+        itemmeta = meta((7, "snakes_panel", panel(("A", [test]))), (7, "_sub_test_result_1_0", "Negative"))
+        return write_tables(tmp_path, posts=[post(1)], order_items=[item(7, 1)], order_itemmeta=itemmeta)
+
+    shop = write_shop("Pied")
+    publish_normalized(Store.open(spark, shop))
+    plan = plan_of("test_outcome_rates", shop)
+    assert scans(plan, "normalized_tests") and not scans(plan, "order_itemmeta")
+    assert named_queries()["test_outcome_rates"](spark, write_shop("Hypo")).first().test_name == "Hypo"
+
+
 def test_cart_lines_are_priced_without_a_shuffle_while_the_catalog_is_small(plan_of):
     plan = plan_of("cart_page")
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan

@@ -1,13 +1,14 @@
 """Publishing is all or nothing, and scratch data stays in the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from shedflow.sources import store as stores
 from shedflow.sources.scratch import scratch_path, scratch_scope, scratch_table
-from shedflow.sources.store import Store
+from shedflow.sources.store import RowChanges, Store
+from shedflow.streaming.compaction import compact
 from tests.building import item, post
 from tests.comparing import assert_same_rows
 
@@ -57,13 +58,31 @@ def test_the_latest_of_many_versions_is_found(store_of):
     assert first.latest().manifest.version == 12
 
 
-def test_appended_parts_are_compacted(spark, store_of, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PARTS", 2)
+def test_an_append_writes_only_its_own_rows_and_compaction_is_a_job_of_its_own(spark, store_of):
     store = store_of()
-    for size in (1, 2, 3):
-        store = store.publish(append={"seen": spark.range(size)}, compact={"seen": lambda rows: rows.distinct()})
-    assert len(store.manifest.parts["seen"]) == 1
-    assert_same_rows(store.table("seen"), [(0,), (1,), (2,)])
+    for batch in range(40):
+        store = store.publish(append={"seen": spark.range(batch, batch + 1, numPartitions=1)})
+    assert_same_rows(spark.read.parquet(f"{store.location}/v*/seen.parquet"), spark.range(40))
+
+    compacted = compact(store, "seen")
+    assert len(compacted.manifest.parts["seen"]) == 1
+    assert_same_rows(compacted.table("seen"), spark.range(40))
+    with pytest.raises(ValueError, match="outbox"):
+        compact(store, "outbox")
+
+
+def test_a_change_leaves_the_files_that_lose_no_row_in_place(spark, tmp_path):
+    store = Store.open(spark, str(tmp_path / "a shop+100%")).publish({"seen": spark.range(0, 40, numPartitions=4)})
+    changed = store.publish(change={"seen": RowChanges(spark.range(3, 5), spark.range(50, 53))})
+    assert len(set(changed.table("seen").inputFiles()) & set(store.table("seen").inputFiles())) == 3
+    assert_same_rows(changed.table("seen"), [(n,) for n in (0, 1, 2, *range(5, 40), 50, 51, 52)])
+    assert changed.growth("seen", store).groupBy().sum("sign").first()[0] == 1
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "example")
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

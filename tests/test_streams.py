@@ -9,16 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shedflow.jobs.dumps import LAST_DELIVERY, delivery_log
-from shedflow.jobs.payloads import apply_edits
+from shedflow.jobs.edits import apply_edits
+from shedflow.jobs.results import enter_results
 from shedflow.operators.edits import with_flat_texts
 from shedflow.operators.results import stored_results
 from shedflow.operators.sync_audits import order_summary
-from shedflow.sources import store as stores
 from shedflow.sources.shop import id_map, live_shop
 from shedflow.sources.store import Store
 from shedflow.streaming import dumps, edits, results, storefront
+from shedflow.streaming.compaction import compact
 from shedflow.streaming.feeds import read_feed
-from tests.building import arrow_table, meta, panel, request, upload
+from tests.building import arrow_table, day, meta, panel, request, upload
 from tests.comparing import assert_same_rows
 from tests.model import dumps as model_dumps
 from tests.model import results as model_results
@@ -66,7 +67,6 @@ class Feeds:
 
 @pytest.fixture
 def feeds(odd_store, odd_tables, tmp_path, monkeypatch) -> Feeds:
-    monkeypatch.setattr(stores, "MAX_PARTS", 2)
     return Feeds(odd_store, odd_tables, tmp_path / "feeds", monkeypatch)
 
 
@@ -82,11 +82,24 @@ def test_result_files(feeds, odd_tables):
 def test_files_and_manual_entry(feeds, odd_tables):
     store = feeds.run(results.start_lab_results, "uploads", "admin_requests")
     assert_same_rows(results.lab_results(store), model.stream_lab_results(odd_tables))
+    store = compact(store, results.LAB_RESULTS)
+    assert_same_rows(results.lab_results(store), model.stream_lab_results(odd_tables))
 
     stored = stored_results(results.store_streamed_results(store).table("order_itemmeta")).drop("copies")
     assert_same_rows(stored, [row[:5] for row in model.stream_lab_results(odd_tables) if row[4:6] != ("", "manual")])
 
 
+def test_storing_streamed_results_again_keeps_a_later_correction(store_of, tmp_path, monkeypatch):
+    slot = {"item_id": 7, "kind": "S", "specimen_no": 1, "test_idx": 0}
+    correction = request(1, "set_result", day(4), new_value="Homozygous", **slot)
+    feeds = Feeds(store_of(admin_requests=[correction]), None, tmp_path / "feeds", monkeypatch)
+    feeds.add("uploads", 0, [upload(1, "results", "Unique ID,Result\n7-S_1_0,Negative\n")])
+    store = results.store_streamed_results(feeds.catch_up(results.start_result_import, "uploads"))
+    assert_same_rows(store.table("order_itemmeta").select("meta_value"), [("Negative",)])
+    store = results.store_streamed_results(enter_results(store, store.table("admin_requests")))
+    assert_same_rows(store.table("order_itemmeta").select("meta_value"), [("Homozygous",)])
+
+
 def test_payload_edits(feeds, odd_tables):
     current = with_flat_texts(edits.current_payloads(feeds.run(edits.start_payload_edits, "admin_requests")), "edited")
     assert_same_rows(
@@ -94,7 +107,7 @@ def test_payload_edits(feeds, odd_tables):
     )
 
 
-def test_edits_made_final_are_not_replayed(store_of, tmp_path, monkeypatch):
+def test_edits_made_final_count_once(store_of, tmp_path, monkeypatch):
     first, second = (
         request(no, "edit", item_id=7, pos=0, field_name="tests", sub_pos=9, new_value=test)
         for no, test in enumerate(["Pied", "Hypo"])
@@ -106,14 +119,32 @@ def test_edits_made_final_are_not_replayed(store_of, tmp_path, monkeypatch):
     assert_same_rows(current.select("edited"), [(panel(("A", ["Pied", "Hypo"])),)])
 
 
+def test_a_late_edit_takes_its_place_before_edits_made_final(store_of, tmp_path, monkeypatch):
+    old, new = (
+        request(no, "edit", day(no), item_id=7, pos=0, field_name="id", new_value=name)
+        for no, name in enumerate(["OLD", "NEW"])
+    )
+    store = store_of(order_itemmeta=meta((7, "snakes_panel", panel(("A", [])))), admin_requests=[old, new])
+    logged = store.table("admin_requests")
+    feeds = Feeds(apply_edits(store, logged.where("new_value = 'NEW'")), None, tmp_path / "feeds", monkeypatch)
+    feeds.add("admin_requests", 0, [old])
+    store = feeds.catch_up(edits.start_payload_edits, "admin_requests")
+    expected = (panel(("NEW", [])), panel(("OLD", [])))
+    assert_same_rows(edits.current_payloads(store).select("edited", "backup"), [expected])
+    itemmeta = apply_edits(store, logged).table("order_itemmeta")
+    assert_same_rows(itemmeta.select("meta_id", "meta_value"), enumerate(expected, 1))
+
+
 def test_notifications(feeds, odd_tables):
     store = feeds.run(storefront.start_notifications, "admin_requests")
     assert_same_rows(store.table("outbox"), model.stream_notifications(odd_tables))
+    assert_same_rows(store.spark.read.parquet(f"{store.location}/v*/outbox.parquet"), store.table("outbox"))
 
 
 def test_cart_demand(feeds, odd_tables):
     store = feeds.run(storefront.start_cart_demand, "cart_lines")
-    assert_same_rows(storefront.cart_demand(store), model.stream_cart_demand(odd_tables))
+    for version in (store, compact(store, storefront.DEMAND)):
+        assert_same_rows(storefront.cart_demand(version), model.stream_cart_demand(odd_tables))
 
 
 def test_deliveries_wait_for_their_files_and_their_predecessors(feeds, odd_tables):
@@ -138,6 +169,13 @@ def test_deliveries_wait_for_their_files_and_their_predecessors(feeds, odd_table
     assert_same_rows(order_summary(live_shop(store), id_map(store)), model.stream_dump_sync(odd_tables))
 
 
+def test_a_streamed_delivery_that_comes_too_late_is_logged(feeds):
+    feeds.store.with_progress(LAST_DELIVERY, 2).commit()
+    feeds.add("uploads", 0, [upload(1, "dump", "", delivery_no=1)])
+    log = delivery_log(feeds.catch_up(dumps.start_dump_sync, "uploads"))
+    assert_same_rows(log.select("delivery_no", "accepted", "reason"), [(1, False, "late")])
+
+
 def test_a_stream_refuses_to_continue_without_its_checkpoint(feeds):
     feeds.store.with_progress("streams/dump_sync", 3).commit()
     feeds.add("uploads", 0, [])

@@ -2,11 +2,11 @@
 
 import pytest
 
-from shedflow.jobs.sync import sync_orders
+from shedflow.jobs.sync import reserve_ids, sync_orders
 from shedflow.operators.sync import Sync
 from shedflow.operators.sync_audits import order_summary
 from shedflow.plans.sync import sync_meta
-from shedflow.sources.shop import id_map, live_shop, staged_shop
+from shedflow.sources.shop import SHOP_TABLES, id_map, live_shop, staged_shop
 from shedflow.sources.store import Store
 from tests.building import day, item, meta, post, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -65,7 +65,7 @@ def test_the_staged_meta_replaces_the_live_meta(first_run):
 
 def test_late_rows_are_reported(first_run):
     assert_same_rows(
-        first_run.table("sync_skipped"),
+        first_run.table("sync_skipped").drop("version", "delivery_no"),
         [("post", 11, 0, "late_order"), ("post", 14, 10, "late_refund"), ("item", 101, 10, "late_item")],
     )
 
@@ -76,6 +76,21 @@ def test_a_second_run_changes_nothing(spark, first_run, tmp_path):
     assert_same_rows(*(order_summary(live_shop(run), id_map(run)) for run in (second_run, first_run)))
 
 
+def test_a_sync_of_new_orders_rewrites_no_file(spark, first_run, tmp_path):
+    staging = write_tables(tmp_path / "staging", staged_posts=[post(70, at=day(20))], staged_items=[item(700, 70)])
+    second_run = sync_orders(spark, staging, first_run.location, str(tmp_path / "next"))
+    assert second_run.table("id_map").count() == first_run.table("id_map").count() + 2
+    for name in (*SHOP_TABLES, "id_map"):
+        assert set(first_run.table(name).inputFiles()) <= set(second_run.table(name).inputFiles())
+
+
+def test_the_next_run_keeps_reserved_ids(store_of, tmp_path):
+    store = store_of(**LIVE, **STAGED)
+    sync = next_run(reserve_ids(store, staged_shop(store)).latest(), tmp_path / "staging", **STAGED)
+    assert_same_rows(sync.post_map(), [(10, 10, "kept"), (12, 51, "kept"), (13, 52, "kept")])
+    assert_same_rows(sync.item_map(), [(100, 100, "kept"), (105, 101, "kept")])
+
+
 def test_a_new_order_on_an_issued_id_gets_a_fresh_one_and_absent_orders_keep_their_meta(first_run, tmp_path):
     sync = next_run(first_run, tmp_path, staged_posts=[post(51, at=day(12))])
     assert_same_rows(sync.post_map().where("origin != 'kept'"), [(51, 53, "allocated")])
@@ -95,9 +110,10 @@ def test_an_empty_shop_takes_orders_only_when_bootstrapped(store_of, bootstrap,
     assert_same_rows(sync.posts().select("id"), [(post_id,) for post_id in ids])
 
 
-def test_staged_meta_ids_from_both_ends_of_the_range_do_not_overflow(first_run, tmp_path):
+@pytest.mark.parametrize("staged_ids", [(900, 7), (2**63 - 1, -(2**63))])
+def test_staged_meta_gets_dense_ids_at_any_span(first_run, tmp_path, staged_ids):
     rows = meta((10, "note", "last"), (10, "note", "first"), entity="post")
-    staged_meta = [row | {"meta_id": meta_id} for row, meta_id in zip(rows, (2**63 - 1, -(2**63)))]
+    staged_meta = [row | {"meta_id": meta_id} for row, meta_id in zip(rows, staged_ids)]
     written = next_run(first_run, tmp_path, staged_posts=[post(10)], staged_meta=staged_meta).written_postmeta()
     assert_same_rows(written.select("meta_id", "meta_value"), [(4, "first"), (5, "last")])
 
