@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 import string
 from collections.abc import Iterator
 from functools import partial
@@ -20,8 +21,8 @@ TOKEN_TYPE = np.dtype("<u4")
 _WORDS_AT_ONCE = 4096
 
 # By byte value: ASCII letters, and the first bytes of characters that cannot be white space.
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_IS_GRAPHIC = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = bytes(byte in string.ascii_letters.encode() for byte in range(256))
+_IS_GRAPHIC = bytes(0x20 < byte < 0x7F or 0xC2 < byte < 0xE1 or 0xE3 < byte for byte in range(256))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -56,22 +57,22 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a batch, given as bytes."""
         slices, text_bounds = zip(*map(self._words, in_slices(texts)))
-        # Arrow cannot encode a batch without any word, so an empty one comes last.
-        words = pa.chunked_array([*slices, [b""]], pa.large_binary()).dictionary_encode().combine_chunks()
-        ids_of_word, first_word = self._ids_of(words.dictionary), 0
-        for bounds in text_bounds:
-            ids = ids_of_word.take(words.indices.slice(first_word, bounds[-1]))
-            first_word += bounds[-1]
+        vocabulary = pa.concat_arrays([words.dictionary for words in slices]).dictionary_encode()
+        ids_of_word, first_entry = self._ids_of(vocabulary.dictionary), 0
+        for words, bounds in zip(slices, text_bounds):
+            ids = ids_of_word.take(vocabulary.indices.slice(first_entry, len(words.dictionary))).take(words.indices)
+            first_entry += len(words.dictionary)
             yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:-1]])
 
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut wherever a token is sure to start, and where each text's words begin and end."""
         plain = texts.to_pylist()
-        data = np.frombuffer(b"".join(plain), dtype=np.uint8)
+        joined = b"".join(plain)
+        data = np.frombuffer(joined, dtype=np.uint8)
         text_bounds = np.cumsum([0, *map(len, plain)])
         is_bound = np.zeros(len(data) + 1, dtype=bool)
         if self._by_word:
-            is_letter, is_graphic = _IS_LETTER[data], _IS_GRAPHIC[data]
+            is_letter, is_graphic = (np.frombuffer(joined.translate(kind), bool) for kind in (_IS_LETTER, _IS_GRAPHIC))
             is_bound[:-2] = (data[:-1] == ord(" ")) & is_graphic[1:]
             is_bound[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
             is_bound[2:-1] |= is_graphic[:-2] & (data[1:-1] == ord("\n")) & is_graphic[2:]
@@ -81,7 +82,8 @@ class Encoder:
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers), np.searchsorted(bounds, text_bounds)
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return words.dictionary_encode(), np.searchsorted(bounds, text_bounds)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         id_lists = [pa.array([], pa.large_list(pa.uint32()))]
@@ -106,6 +108,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
 def _pieces(
     batches: Iterator[pa.RecordBatch], definition: str, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core. The library's own threads would only compete with the other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Encoder(definition)
 
     def cut(texts: pa.Array) -> Iterator[tuple]:
