@@ -33,7 +33,8 @@ def main_text(html: str, template: Template) -> str:
     slots = _without_menus(slots or content)
     if not slots:
         return ""
-    title = next((block for block in slots if block.element.tag == "h1"), None)
+    declared, titles = _declared_content(page), [block for block in slots if block.element.tag == "h1"]
+    title = max(titles, key=lambda block: block.element in declared, default=None)
     inside = _below(page, {_article(page, slots, title, template.slot_weights)})
     return "\n\n".join(block.text for block in slots if block.element in inside or block is title)
 
@@ -52,6 +53,10 @@ def _below(page: Page, tops: set[Element]) -> set[Element]:
     return inside
 
 
+def _declared_content(page: Page) -> set[Element]:
+    return _below(page, {one for one in page.elements if one.tag in ("article", "main")})
+
+
 def _without_furniture(page: Page) -> list[Block]:
     """The blocks outside whatever the page itself marks as navigation, advert, form, comment or the like."""
     prose, titled = Counter(), set()
@@ -67,7 +72,7 @@ def _without_furniture(page: Page) -> list[Block]:
 
     furniture = _below(page, {one for one in page.elements if one.is_declared_furniture and not wraps_article(one)})
     headers = _below(page, {one for one in page.elements if "header" in (one.tag, one.name)})
-    articles = _below(page, {one for one in page.elements if one.tag in ("article", "main")})
+    articles = _declared_content(page)
     furniture |= {one for one in headers if not (one in articles and one.tag in HEADINGS)}
     return [block for block in page.blocks if block.element not in furniture]
 
@@ -85,7 +90,8 @@ def _sections(page: Page) -> dict[Element, Element]:
     sections = {root: root}
     for element in others:
         is_box = (element.tag in CONTAINERS or element.tag == "td") and element.children
-        is_repeated = element.parent.children[element.tag, element.name] > 1 and (element.name or element.tag == "section")
+        has_twin = element.parent.children[element.tag, element.name] > 1
+        is_repeated = has_twin and (element.name or element.tag == "section")
         sections[element] = element if is_box and not is_repeated else sections[element.parent]
     return sections
 
@@ -93,7 +99,7 @@ def _sections(page: Page) -> dict[Element, Element]:
 def _article(page: Page, slots: list[Block], title: Block | None, slot_weights: Mapping[int, float]) -> Element:
     """The element around the article: its section, widened to its ``article`` tag or else towards its title."""
     section_of = _sections(page)
-    declared = _below(page, {one for one in page.elements if one.tag in ("article", "main")})
+    declared = _declared_content(page)
     body = slots[slots.index(title) + 1 :] if title else slots
     if not title or title.element in declared:
         body = [block for block in body if block.element in declared] or body

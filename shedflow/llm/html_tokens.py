@@ -29,11 +29,13 @@ _FURNITURE_WORDS = frozenset(
     """
     ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    footer gdpr logo masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget
     """.split()
 )
+# Beside one of these, such a word tells what an element holds or is about, as in "has-sidebar".
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -150,7 +152,8 @@ class _Reader:
         parent.children[tag, name] += 1
         # Nothing but their position tells nameless layout boxes apart.
         position = parent.children[tag, name] if tag in ("div", "td") and not name else ""
-        self.page.elements.append(Element(tag, name, _hash(f"<{tag} {name}{position}", parent.role), parent, is_furniture))
+        role = _hash(f"<{tag} {name}{position}", parent.role)
+        self.page.elements.append(Element(tag, name, role, parent, is_furniture))
         return self.page.elements[-1]
 
 
@@ -158,7 +161,8 @@ def _describe(attributes: str) -> tuple[str, bool, bool]:
     """An element's name, whether it calls itself furniture, and whether it is hidden."""
     values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    is_furniture = any(part.lower() in _FURNITURE_WORDS for part in _NAME_PARTS.findall(" ".join(names)))
+    word_sets = ({part.lower() for part in _NAME_PARTS.findall(name)} for name in names)
+    is_furniture = any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in word_sets)
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     name = _DIGITS.sub("", names[0]) if names else ""
     return name if len(name) > 2 else "".join(names[:1]), is_furniture, is_hidden

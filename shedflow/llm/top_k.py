@@ -50,7 +50,7 @@ def top_k(
         "*", f"pmod(xxhash64(query_no), {blocks}) AS block", f"explode(sequence(0L, {shards - 1})) AS shard"
     )
     offered = vectors.selectExpr(
-        "vec_id", "vector", f"pmod(xxhash64(row_no), {shards}) AS shard", f"explode(sequence(0L, {blocks - 1})) AS block"
+        "*", f"pmod(xxhash64(row_no), {shards}) AS shard", f"explode(sequence(0L, {blocks - 1})) AS block"
     )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:

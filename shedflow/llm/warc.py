@@ -122,7 +122,8 @@ def resolve_revisits(records: DataFrame, **of_response: Sql) -> DataFrame:
     stored = scratch_table(records.selectExpr(*kept, f"IF(record_type = 'response', struct({values}), NULL) AS found"))
     responses = stored.where("record_type = 'response'")
     targets = responses.selectExpr("explode(array(record_id, payload_digest)) AS target", "found")
-    revisits = stored.where("record_type = 'revisit'").selectExpr(*kept, "coalesce(refers_to, payload_digest) AS target")
+    target = "coalesce(refers_to, payload_digest) AS target"
+    revisits = stored.where("record_type = 'revisit'").selectExpr(*kept, target)
     wanted = targets.join(revisits.select("target").distinct(), "target", "left_semi").dropDuplicates(["target"])
     resolved = lookup_join(revisits, wanted, "target", "left").drop("target")
     return responses.unionByName(resolved).select(*kept, "found.*")

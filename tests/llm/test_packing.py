@@ -58,9 +58,9 @@ def loads_of(places: list[tuple[int, int, int]]) -> list[int]:
 @settings(deadline=None, database=None, max_examples=300)
 def test_planning_by_counts_equals_placing_one_by_one(lengths):
     places = {
-        plan.first_number + n: (plan.first_sequence + n // plan.each, plan.offset + n % plan.each * plan.length, plan.length)
-        for plan in plan_packing(Counter(lengths), 30)
-        for n in range(plan.pieces)
+        number + n: (sequence + n // each, offset + n % each * length, length)
+        for length, number, pieces, sequence, each, offset in plan_packing(Counter(lengths), 30)
+        for n in range(pieces)
     }
     assert [places[number][2] for number in range(1, len(lengths) + 1)] == sorted(lengths)
     assert sorted(loads_of(list(places.values()))) == sorted(one_by_one(lengths, 30))

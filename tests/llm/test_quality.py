@@ -36,8 +36,8 @@ def verdicts(spark, corpus):
 
 def test_counts_of_odd_rows_equal_plain_python(spark):
     half_repeated = " ".join(f"w{n}" for n in [*range(25), *range(75)])
-    texts = [None, "", " \t\r\n", "a", "a a a", "a a a a", "x\n\n \n \nx\nx \nx\n", "😀\u00a0é #<|> \x0b\x0c$", "a b a b"]
-    texts += [half_repeated, prose(random.Random(1), 100_000), "ab c d a bc d"]
+    texts = [None, "", " \t\r\n", "a", "a a a", "a a a a", "x\n\n \n \nx\nx \nx\n", "😀\u00a0é #<|> \x0b\x0c$"]
+    texts += ["a b a b", half_repeated, prose(random.Random(1), 100_000), "ab c d a bc d"]
     rows = [*((n, text, [None, "en"][n % 2]) for n, text in enumerate(texts)), (3, "a", "en"), (None, "b", None)]
     found = judge_quality(documents(spark, rows))
     assert_same_rows(found.select(found.columns[:7]), [(row[0], *base_counts(row[1])) for row in rows])
@@ -49,7 +49,8 @@ def test_counts_of_the_corpus_equal_plain_python(verdicts, corpus):
 
 
 def test_word_distances_equal_plain_python(verdicts, corpus):
-    docs = {doc["doc_id"]: Counter(WORD.findall(doc["text"])) for doc in table(corpus, "documents") if doc["lang"] == "de"}
+    german = [doc for doc in table(corpus, "documents") if doc["lang"] == "de"]
+    docs = {doc["doc_id"]: Counter(WORD.findall(doc["text"])) for doc in german}
     whole = sum(docs.values(), Counter())
     common = sorted(whole, key=lambda word: (-whole[word], word))[:16]
 

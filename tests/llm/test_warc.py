@@ -65,7 +65,8 @@ def test_odd_pages_read_back_with_their_responses(spark, many_tasks, tmp_path):
 def foreign_record(kind: str, number: int, payload: bytes, stored: bytes) -> bytes:
     block = b"HTTP/1.0 200 OK\r\ncontent-type: text/plain\r\n\r\n" + stored
     head = f"WARC/1.0\nWARC-Type: {kind}\nWARC-Record-ID: <urn:x:{number}>\nWARC-Target-URI: u{number}\n"
-    head += f"WARC-Payload-Digest: sha1:{digest(payload)}\nContent-Type: application/http\nContent-Length: {len(block)}\n\n"
+    head += f"WARC-Payload-Digest: sha1:{digest(payload)}\nContent-Type: application/http\n"
+    head += f"Content-Length: {len(block)}\n\n"
     return head.replace("\n", "\r\n").encode() + block + b"\r\n\r\n"
 
 
