@@ -9,11 +9,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from shedflow.jobs import catch_up as catching_up
 from shedflow.jobs import documents, dumps, edits, models, payloads, results, storefront, sync
 from shedflow.operators.export import ExportFilter
 from shedflow.plans.registry import named_queries
 from shedflow.session import build_session
 from shedflow.sources.database import Database
+from shedflow.sources.dump_output import MAX_FILE_BYTES
 from shedflow.sources.scratch import scratch_scope
 from shedflow.sources.shop import live_shop, staged_shop
 from shedflow.sources.store import Store
@@ -23,7 +25,7 @@ from shedflow.streaming.edits import start_payload_edits
 from shedflow.streaming.feeds import read_feed
 from shedflow.streaming.results import start_lab_results, start_result_import, store_streamed_results
 from shedflow.streaming.storefront import start_cart_demand, start_notifications
-from shedflow.vocabulary import IDENTIFIER_LABEL, SEX_TEST_PRODUCT, Conventions
+from shedflow.vocabulary import IDENTIFIER_LABEL, SECOND_IDENTIFIER_LABEL, SEX_TEST_PRODUCT, Conventions
 
 type Command = Callable[[Store, Namespace], None]
 
@@ -43,6 +45,9 @@ OPTIONS = {
     "tables": {"nargs": "+", "metavar": "TABLE"},
     "--identifier-labels": {"nargs": "+", "default": [IDENTIFIER_LABEL], "help": "the labels that open a specimen"},
     "--sex-test-product": {"type": int, "default": SEX_TEST_PRODUCT, "help": "the product that implies the sex test"},
+    "--second-label": {"default": SECOND_IDENTIFIER_LABEL, "help": "the identifier label that documents overlook"},
+    "--table-prefix": {"default": "", "help": "what the dump's table names start with"},
+    "--max-file-bytes": {"type": int, "default": MAX_FILE_BYTES, "help": "the size limit of a dump file"},
     "--output": {"help": "publish here and leave --store as it is; a second run continues from here"},
     "--to": {"required": True, "help": "the folder to write to"},
     "--save-to": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -132,6 +137,13 @@ def migrate_dumps(store: Store, given: Namespace) -> None:
     _preview(dumps.delivery_log(published).orderBy("delivery_no", ascending=False), f"{published.location}/versions")
 
 
+@command("--to", "--table-prefix", "--max-file-bytes")
+def export_dump(store: Store, given: Namespace) -> None:
+    """Write the orders as SQL dump files that another shop can migrate."""
+    dumps.export_dump(store, given.to, given.table_prefix, given.max_file_bytes)
+    print(f"Wrote {given.to}")
+
+
 @command("--to", "--start", "--end", "--status", "--customer", *CONVENTIONS)
 def export(store: Store, given: Namespace) -> None:
     """Write the wide CSV export of the filtered orders."""
@@ -174,10 +186,17 @@ def reports(store: Store, given: Namespace) -> None:
     _report(documents.publish_reports(store, given.orders, _conventions(given)))
 
 
-@command("--orders", "--output", *CONVENTIONS)
-def staff_view(store: Store, given: Namespace) -> None:
-    """Publish what staff see of orders."""
-    _report(documents.publish_staff_view(store, given.orders, _conventions(given)))
+@command("--orders", "--customer", "--output", *CONVENTIONS)
+def status_pages(store: Store, given: Namespace) -> None:
+    """Publish the staff's and the customers' status views, with specimen details."""
+    _report(documents.publish_status_pages(store, given.orders, _conventions(given), given.customer))
+
+
+@command("--second-label", "--output", *CONVENTIONS)
+def find_misfiled(store: Store, given: Namespace) -> None:
+    """Publish the tests that are listed under no animal or the wrong one."""
+    published = documents.publish_misfiled_tests(store, _conventions(given), given.second_label)
+    _report(published, published.table("misfiled_tests").groupBy("problem").count())
 
 
 @command("--orders", "--customer", "--output", *CONVENTIONS)
@@ -212,6 +231,12 @@ def apply_edits(store: Store, given: Namespace) -> None:
     _report(published, published.table("edit_log").groupBy("outcome").count())
 
 
+@command("--output")
+def catch_up(store: Store, given: Namespace) -> None:
+    """Upgrade forms and apply the new edits, result files and manual entries, all in one version."""
+    _report(catching_up.catch_up(store, store.table("uploads"), store.table("admin_requests")))
+
+
 @command("--output")
 def save_catalog(store: Store, given: Namespace) -> None:
     """Apply the logged product settings."""

@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shedflow.functions.sql import one_of
-from shedflow.operators import export, lab
+from shedflow.operators import export, lab, misfiled
 from shedflow.operators.export import ExportFilter
 from shedflow.operators.orders import narrowed
+from shedflow.operators.payloads import line_payloads
+from shedflow.operators.specimens import with_specimens
 from shedflow.sources.csv_output import write_csv
 from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.shop import Shop, live_shop
 from shedflow.sources.store import Store
-from shedflow.vocabulary import Conventions
+from shedflow.vocabulary import SECOND_IDENTIFIER_LABEL, Conventions
 
 # The worksheet's headers and the columns behind them.
 WORKSHEET_COLUMNS = {
@@ -77,15 +79,26 @@ def publish_reports(
     return store.publish({"order_reports": lab.order_reports(lab.ordered_items(shop), shop.itemmeta)})
 
 
-def publish_staff_view(
-    store: Store, order_ids: Iterable[int] | None = None, conventions: Conventions = Conventions()
+def publish_status_pages(
+    store: Store,
+    order_ids: Iterable[int] | None = None,
+    conventions: Conventions = Conventions(),
+    customer_id: int | None = None,
 ) -> Store:
-    """Publish what staff see of the listed orders, by default all: ``staff_result_status`` and ``staff_specimens``."""
+    """Publish both status views of the listed orders or of one customer's, by default of all.
+
+    The tables are ``staff_result_status``, ``customer_result_status`` and, beside them, ``status_specimens``.
+    """
     with scratch_scope(store.spark):
-        shop = _of_orders(live_shop(store, conventions), order_ids)
+        shop = _of_orders(live_shop(store, conventions), order_ids, customer_id)
         items = _viewed_items(shop)
-        status = lab.staff_status(items, shop.itemmeta)
-        return store.publish({"staff_result_status": status, "staff_specimens": lab.status_specimens(items)})
+        return store.publish(
+            {
+                "staff_result_status": lab.staff_status(items, shop.itemmeta),
+                "customer_result_status": lab.customer_status(items, shop.itemmeta),
+                "status_specimens": lab.status_specimens(items),
+            }
+        )
 
 
 def publish_customer_view(
@@ -94,29 +107,45 @@ def publish_customer_view(
     conventions: Conventions = Conventions(),
     customer_id: int | None = None,
 ) -> Store:
-    """Publish what customers see of the listed orders or of one customer's, by default of all.
-
-    The tables are ``customer_result_status``, ``customer_specimens`` and ``customer_item_meta``.
-    """
+    """Publish ``customer_result_status`` and the plain ``customer_item_meta``, of some orders or of all."""
     with scratch_scope(store.spark):
-        shop = _of_orders(live_shop(store, conventions), order_ids)
-        if customer_id is not None:
-            shop = narrowed(shop, one_of("customer_id", [customer_id]))
+        shop = _of_orders(live_shop(store, conventions), order_ids, customer_id)
         items = _viewed_items(shop)
         return store.publish(
             {
                 "customer_result_status": lab.customer_status(items, shop.itemmeta),
-                "customer_specimens": lab.status_specimens(items),
                 "customer_item_meta": lab.customer_item_meta(shop, items),
             }
         )
 
 
+def publish_misfiled_tests(
+    store: Store, conventions: Conventions = Conventions(), second_label: str = SECOND_IDENTIFIER_LABEL
+) -> Store:
+    """Publish ``misfiled_tests``, and ``second_label_reports`` for the lines that use only the second label."""
+    shop = live_shop(store)
+    with scratch_scope(store.spark):
+        lines = line_payloads(lab.ordered_lines(shop), shop.itemmeta).where("payload_format = 'calculator'")
+        calculators = scratch_table(lines.select("item_id", "order_id", "payload_format", "panel", "calculator"))
+        relabelled = with_specimens(
+            misfiled.only_under(calculators, conventions, second_label),
+            conventions._replace(identifier_labels=(second_label,)),
+        )
+        return store.publish(
+            {
+                "misfiled_tests": misfiled.misfiled_tests(calculators, conventions, second_label),
+                "second_label_reports": lab.order_reports(relabelled, shop.itemmeta),
+            }
+        )
+
+
 def _viewed_items(shop: Shop) -> DataFrame:
     """The decoded items, stored once for the several tables of a view."""
     needed = ["item_id", "order_id", "customer_id", "payload_format", "specimens", "sex_test"]
     return scratch_table(lab.ordered_items(shop).selectExpr(*needed, "transform(panel, s -> struct(s.price)) AS panel"))
 
 
-def _of_orders(shop: Shop, order_ids: Iterable[int] | None) -> Shop:
-    return shop if order_ids is None else narrowed(shop, one_of("order_id", order_ids))
+def _of_orders(shop: Shop, order_ids: Iterable[int] | None, customer_id: int | None = None) -> Shop:
+    wanted = {"order_id": order_ids, "customer_id": None if customer_id is None else [customer_id]}
+    demands = [one_of(name, ids) for name, ids in wanted.items() if ids is not None]
+    return narrowed(shop, " AND ".join(demands)) if demands else shop

@@ -1,4 +1,4 @@
-"""Load SQL dump files into staging, and migrate them into the live shop delivery by delivery."""
+"""Export orders as SQL dump files, load such files into staging, and migrate them delivery by delivery."""
 
 from functools import partial
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs.sync import write_merged
 from shedflow.operators.deliveries import bad_statements, check_deliveries, first_rows, staging_tables
+from shedflow.operators.joins import lookup_join
+from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.operators.sync_audits import store_totals
+from shedflow.sources.dump_output import MAX_FILE_BYTES, write_delivery
 from shedflow.sources.dumps import dump_files, dump_rows
 from shedflow.sources.scratch import scratch_path, scratch_scope, scratch_table
-from shedflow.sources.shop import SHOP_TABLES, Shop, id_map
+from shedflow.sources.shop import SHOP_TABLES, Shop, id_map, live_shop
 from shedflow.sources.store import Store
 from shedflow.sources.uploads import read_upload_folder
 
@@ -22,6 +25,21 @@ _LOG_COLUMNS = """delivery_no bigint, accepted boolean, posts_added bigint, item
     mark timestamp_ntz, reason string"""
 
 
+def export_dump(store: Store, folder: str, table_prefix: str = "", max_file_bytes: int = MAX_FILE_BYTES) -> None:
+    """Write all orders and refunds, with their items and meta, as one delivery that another shop can migrate."""
+    shop = live_shop(store)
+    posts = shop.posts.where(IS_ORDER_OR_REFUND)
+    items = lookup_join(shop.items, posts.selectExpr("id AS order_id"), "order_id", "left_semi")
+    tables = {
+        "posts": posts,
+        "postmeta": lookup_join(shop.postmeta, posts.selectExpr("id AS post_id"), "post_id", "left_semi"),
+        "order_items": items,
+        "order_itemmeta": lookup_join(shop.itemmeta, items, "order_item_id", "left_semi"),
+    }
+    with scratch_scope(store.spark):
+        write_delivery(tables, folder, table_prefix, max_file_bytes)
+
+
 def load_dumps(staging: Store, uploads: DataFrame) -> Store:
     """Publish the four typed tables, ``bad_statements`` and the ``deliveries`` check, partitioned by delivery."""
     files = dump_files(uploads)

@@ -25,6 +25,11 @@ def apply_edits(store: Store, requests: DataFrame) -> Store:
     Every request takes effect once. ``edit_log`` tells what it did when it was first applied, and those
     that changed nothing also go into ``rejected_edits``. ``edited_payloads`` holds this run's changed items.
     """
+    return write_edits(store, requests).commit()
+
+
+def write_edits(store: Store, requests: DataFrame) -> Store:
+    """``apply_edits``, with the commit left to the caller."""
     version = f"{store.manifest.version}L AS version"
     pending = not_yet_in(edits.edit_requests(requests), store, "edit_log", "request_id")
     with scratch_scope(store.spark):
@@ -33,7 +38,7 @@ def apply_edits(store: Store, requests: DataFrame) -> Store:
         changed = scratch_table(edits.apply_edit_log(bases, log))
         outcomes = bases.join(changed.select("item_id", "edited"), "item_id", "left")
         logged = not_yet_in(log, store, "edit_log", "request_id")
-        return store.publish(
+        return store.write(
             {"edited_payloads": changed},
             change={"order_itemmeta": edits.store_edits(store.table("order_itemmeta"), changed)},
             append={

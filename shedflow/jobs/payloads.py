@@ -51,11 +51,16 @@ def current_tests(store: Store, orders: Sql = "true", conventions: Conventions =
 
 def upgrade_forms(store: Store) -> Store:
     """Give every form item without a calculator one, beside its rows, and list those items in ``form_upgrades``."""
+    return write_form_upgrades(store).commit()
+
+
+def write_form_upgrades(store: Store) -> Store:
+    """``upgrade_forms``, with the commit left to the caller."""
     shop = live_shop(store)
     with scratch_scope(store.spark):
         upgraded = scratch_table(forms.upgrade_forms(shop))
         changes = upsert_meta(shop.itemmeta, forms.calculator_meta(upgraded), f"meta_key = {literal(CALCULATOR_KEY)}")
-        return store.publish({"form_upgrades": upgraded}, change={"order_itemmeta": changes})
+        return store.write({"form_upgrades": upgraded}, change={"order_itemmeta": changes})
 
 
 def _normalized_inputs(store: Store, conventions: Conventions) -> int:

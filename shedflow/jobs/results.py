@@ -5,8 +5,10 @@ Whichever way a result comes, it is stored once and never replaces one that was
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.ledger import newer_results, not_yet_in, result_ledger
+from shedflow.functions.slot_keys import SLOT_KEY
+from shedflow.jobs.ledger import RESULT_WRITES, newer_results, not_yet_in, result_ledger
 from shedflow.operators import results
+from shedflow.operators.joins import lookup_join
 from shedflow.sources.result_files import rejected_lines, result_files, result_lines
 from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.store import Store
@@ -60,3 +62,18 @@ def enter_results(store: Store, requests: DataFrame) -> Store:
     with scratch_scope(store.spark):
         changes = results.store_results(itemmeta, store.table("entered_results"), deletes="cleared")
         return store.publish(change={"order_itemmeta": changes})
+
+
+def write_latest_results(store: Store, writes: DataFrame) -> Store:
+    """Store each key's greatest write, of these and all stored before, and leave the commit to the caller."""
+    itemmeta, cleared = store.table("order_itemmeta"), "source = 'manual' AND result = ''"
+    if store.has(RESULT_WRITES):
+        rivals = lookup_join(store.table(RESULT_WRITES), writes.select(*SLOT_KEY).distinct(), SLOT_KEY, "left_semi")
+        writes = writes.unionByName(rivals, allowMissingColumns=True)
+    fresh = newer_results(results.latest_writes(writes), store, "written_at", "source", "source_id", "line_no")
+    changed = fresh.selectExpr(*SLOT_KEY, "stamp", f"IF({cleared}, NULL, result) AS result", f"{cleared} AS cleared")
+    stored = results.stored_results(itemmeta).withColumnRenamed("result", "previous_result")
+    with scratch_scope(store.spark):
+        merged = scratch_table(changed.join(stored, SLOT_KEY, "left"))
+        changes = results.store_results(itemmeta, merged, deletes="cleared")
+        return store.write(change={"order_itemmeta": changes}, append=result_ledger(merged))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from shedflow.functions.arrays import group_in_order, split_before
+from shedflow.functions.arrays import group_in_order, or_empty, split_before
 from shedflow.functions.slot_keys import UNIQUE_ID
 from shedflow.functions.sql import literal
 from shedflow.functions.text import amount
@@ -77,14 +77,26 @@ def customer_status(items: DataFrame, itemmeta: DataFrame) -> DataFrame:
 
 
 def status_specimens(items: DataFrame) -> DataFrame:
-    """What the status views show above each specimen's tests: genetics, a panel's price, a calculator's details."""
+    """What the status views show above a specimen's tests: a panel's genetics and price, a calculator's details."""
+    price = f"coalesce({amount('get(panel, specimen_no - 1).price')}, 0)"
     return specimen_rows(items).selectExpr(
-        *("customer_id", "order_id", "item_id", "specimen_no", "specimen_id", "genetics"),
-        f"{amount('get(panel, specimen_no - 1).price')} AS price",
+        *("order_id", "customer_id", "item_id", "specimen_no", "specimen_id"),
+        "IF(payload_format = 'panel', genetics, NULL) AS genetics",
+        f"IF(payload_format = 'panel', {price}, NULL) AS price",
         f"{details()} AS details",
     )
 
 
+def status_pages(specimens: DataFrame, **views: DataFrame) -> DataFrame:
+    """Add to ``status_specimens`` the tests and the results that each named status view shows, in order."""
+    key, pages = ["item_id", "specimen_no"], specimens
+    for name, rows in views.items():
+        shown = rows.groupBy(*key).agg(expr("sort_array(collect_list(struct(row_no, test, result))) AS shown"))
+        lists = (f"{or_empty(f'shown.{part}')} AS {name}_{part}s" for part in ("test", "result"))
+        pages = pages.join(shown, key, "left").selectExpr(*pages.columns, *lists)
+    return pages
+
+
 def customer_item_meta(shop: Shop, items: DataFrame) -> DataFrame:
     """The visible meta rows that customers see under the lines that are not calculators."""
     calculators = items.where("payload_format = 'calculator'").select("item_id")

@@ -1,9 +1,12 @@
 """Who is to be emailed about which order. Sending is left to the mail system."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
+from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.orders import order_view
+from shedflow.operators.results import WRITE
 from shedflow.sources.shop import Shop
 
 
@@ -26,3 +29,30 @@ def recipients(shop: Shop) -> DataFrame:
 def outbox_rows(notices: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per distinct request of ``notification_requests`` whose order is among the ``recipients``."""
     return lookup_join(notices.distinct(), addresses, "order_id").select(*notices.columns, "email", "first_name")
+
+
+def results_since_notice(outbox: DataFrame, tests: DataFrame, writes: DataFrame) -> DataFrame:
+    """The normalized tests whose result is no longer what it was at their order's last notice.
+
+    A test's stored result precedes all ``writes``, and a write at the very time of the notice was notified.
+    """
+    notices = outbox.groupBy("order_id").agg(expr("max(struct(requested_at, request_id, email)) AS notice"))
+    about = ["order_id", "notice", "specimen_id", "test_name", "stored"]
+    told = lookup_join(tests.withColumnRenamed("result", "stored"), notices, "order_id").select(*SLOT_KEY, *about)
+    return (
+        lookup_join(writes, told, SLOT_KEY)
+        .groupBy(*told.columns)
+        .agg(
+            expr(f"max({WRITE}) AS current"),
+            expr(f"coalesce(max(IF(written_at <= notice.requested_at, {WRITE}, NULL)).result, stored) AS notified"),
+        )
+        .where("current.result != notified")
+        .selectExpr(
+            *(*SLOT_KEY, "order_id", "notice.request_id", "notice.email", "notice.requested_at AS notified_at"),
+            *("specimen_id", "test_name", "notified AS notified_result", "current.result AS current_result"),
+            "current.written_at",
+            """CASE WHEN notified = '' THEN 'added'
+                    WHEN current.result = '' THEN 'withdrawn'
+                    ELSE 'changed' END AS change_type""",
+        )
+    )

@@ -19,6 +19,9 @@ from shedflow.sources.store import RowChanges
 # Any text completes a test, even one that only says the test is being run again.
 RESULT_STATUS: Sql = "IF(result = '', 'Pending', 'Complete') AS result_status"
 
+# The greatest write wins. A stored result has no time, which sorts first, and ``manual`` sorts after ``file``.
+WRITE: Sql = "struct(written_at, source, source_id, line_no, result)"
+
 
 def stored_results(itemmeta: DataFrame) -> DataFrame:
     """One row per slot key in the item meta, with its first row's text and the number of its rows."""
@@ -136,6 +139,45 @@ def entry_outcomes(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return outcomes.union(entries.where("NOT valid").selectExpr("request_id", "'invalid'", "NULL", "result"))
 
 
+def file_writes(file_lines: DataFrame) -> DataFrame:
+    """The applied lines as *writes*: results that carry their own time, source and tie-breakers."""
+    applied = file_lines.where("outcome = 'applied'")
+    return _writes(applied, "file", written_at="uploaded_at", source_id="upload_id", line_no="line_no")
+
+
+def manual_writes(entries: DataFrame) -> DataFrame:
+    """The valid entries as writes. One that clears a result writes an empty text."""
+    return _writes(entries.where("valid"), "manual", written_at="requested_at", source_id="request_id")
+
+
+def stored_writes(itemmeta: DataFrame) -> DataFrame:
+    """The stored results as writes without a time."""
+    return _writes(stored_results(itemmeta), "stored")
+
+
+def latest_writes(writes: DataFrame) -> DataFrame:
+    """Each slot key's winning write, and the number of its ``writes``."""
+    return (
+        writes.groupBy(*SLOT_KEY)
+        .agg(expr(f"max({WRITE}) AS last"), expr("sum(writes) AS writes"))
+        .selectExpr(*SLOT_KEY, "last.*", "writes")
+    )
+
+
+def _writes(
+    rows: DataFrame, source: str, written_at: Sql = "NULL", source_id: Sql = "NULL", line_no: Sql = "NULL"
+) -> DataFrame:
+    return rows.selectExpr(
+        *SLOT_KEY,
+        f"CAST({written_at} AS timestamp_ntz) AS written_at",
+        f"'{source}' AS source",
+        f"CAST({source_id} AS bigint) AS source_id",
+        f"CAST({line_no} AS int) AS line_no",
+        "result",
+        f"{0 if source == 'stored' else 1}L AS writes",
+    )
+
+
 def _beside_stored(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Both sides are aggregates by slot key, so the join needs no shuffle of its own."""
     return stored.selectExpr(*SLOT_KEY, "result AS previous_result").join(writes, SLOT_KEY, "full")

@@ -33,6 +33,18 @@ def customer_result_status(spark: SparkSession, path: str) -> DataFrame:
     return documents.publish_customer_view(trial_store(spark, path)).table("customer_result_status")
 
 
+def order_status_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Publish both status views, and give every specimen with the tests and results that each shows."""
+    table = documents.publish_status_pages(trial_store(spark, path)).table
+    views = {name: table(f"{name}_result_status") for name in ("staff", "customer")}
+    return lab.status_pages(table("status_specimens"), **views)
+
+
+def misfiled_tests(spark: SparkSession, path: str) -> DataFrame:
+    """The ordered calculator tests that the lab never sees, or sees under the wrong animal."""
+    return documents.publish_misfiled_tests(trial_store(spark, path)).table("misfiled_tests")
+
+
 def specimen_labels(spark: SparkSession, path: str) -> DataFrame:
     """Write the sample-bag labels of every order, one per test, with page breaks."""
     return documents.publish_labels(trial_store(spark, path)).table("specimen_labels")

@@ -1,12 +1,15 @@
-"""Queries on uploaded SQL dumps."""
+"""Queries on SQL dumps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.dumps import delivery_log, load_dumps, migrate_deliveries
+from shedflow.jobs.dumps import delivery_log, export_dump, load_dumps, migrate_deliveries
 from shedflow.operators import deliveries
 from shedflow.plans.trial import trial_store
 from shedflow.sources.dumps import dump_files, dump_rows
+from shedflow.sources.scratch import scratch_path
 from shedflow.sources.shop import read_table
+from shedflow.sources.store import Store
+from shedflow.sources.uploads import read_upload_folder
 
 
 def dump_file_routing(spark: SparkSession, path: str) -> DataFrame:
@@ -30,3 +33,11 @@ def dump_migration(spark: SparkSession, path: str) -> DataFrame:
     """Migrate all deliveries in order, and give the size of the store after each."""
     store = trial_store(spark, path)
     return delivery_log(migrate_deliveries(store, store.table("uploads"))).drop("reason")
+
+
+def dump_export(spark: SparkSession, path: str) -> DataFrame:
+    """Write the orders as a delivery of dump files, and give the rows that loading those files yields."""
+    folder = scratch_path(spark, "delivery")
+    export_dump(Store.open(spark, path), folder)
+    files = dump_files(read_upload_folder(spark, folder, "dump", delivery_no=1))
+    return deliveries.first_rows(dump_rows(files)).select("file_role", "row_id", "cells", "copies")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.functions.sql import Sql
 from shedflow.jobs.payloads import current_tests
-from shedflow.operators import bundles, demand, lab_reports, spelling
+from shedflow.operators import bundles, demand, lab_reports, notifications, spelling
 from shedflow.operators.catalog import product_catalog
 from shedflow.operators.orders import HAS_DEFAULT_STATUS, order_headers, order_view
 from shedflow.operators.payloads import line_panels
-from shedflow.operators.results import stored_results
+from shedflow.operators.results import entry_requests, file_writes, manual_writes, stored_results
 from shedflow.operators.specimens import panel_specimens
 from shedflow.sources.result_files import result_files, result_lines
 from shedflow.sources.shop import live_shop, read_shop
@@ -44,6 +44,16 @@ def resample_list(spark: SparkSession, path: str) -> DataFrame:
     return lab_reports.samples_needed(current_tests(store), order_view(live_shop(store)))
 
 
+def results_since_notice(spark: SparkSession, path: str) -> DataFrame:
+    """The results that were added, corrected or withdrawn after the customer was last notified."""
+    store = Store.open(spark, path)
+    requests, lines = store.table("admin_requests"), result_lines(result_files(store.table("uploads")))
+    notices = notifications.notification_requests(requests)
+    outbox = notifications.outbox_rows(notices, notifications.recipients(live_shop(store)))
+    writes = file_writes(lines).union(manual_writes(entry_requests(requests)))
+    return notifications.results_since_notice(outbox, current_tests(store), writes)
+
+
 def test_outcome_rates(spark: SparkSession, path: str) -> DataFrame:
     """Each genetic test's genotype counts, allele frequency and rate of inconclusive results."""
     return lab_reports.outcome_rates(_tests(spark, path))

@@ -44,12 +44,21 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def filled_files(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob pattern and are not empty, in order."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return [status.getPath().getName() for status in matches if status.getLen()]
+
+    def move(self, name: str, target: str) -> None:
+        """Move an entry to a free place on the same file system, given in full or relative to this folder."""
+        if self.has(target) or not self._files.rename(self._entry(name), self._entry(target)):
+            raise FileExistsError(f"cannot move {self.uri}/{name} to {target}")
+
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that end in ``old`` another ending, which Spark's writers cannot be told to use."""
         for status in self._files.globStatus(self._entry(f"*{old}")):
             name = status.getPath().getName()
-            if not self._files.rename(status.getPath(), self._entry(name.removesuffix(old) + new)):
-                raise OSError(f"cannot rename {self.uri}/{name}")
+            self.move(name, name.removesuffix(old) + new)
 
     def _entry(self, name: str):
         return self._new_path(self._path, name)

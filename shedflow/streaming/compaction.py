@@ -2,10 +2,11 @@
 
 from shedflow.jobs.dumps import delivery_log
 from shedflow.jobs.edits import BASES, newest_per_item
+from shedflow.operators.results import latest_writes
 from shedflow.sources.store import Store
 from shedflow.streaming.dumps import INBOX
 from shedflow.streaming.edits import CURRENT
-from shedflow.streaming.results import FILE_RESULTS, LAB_RESULTS, latest_writes
+from shedflow.streaming.results import FILE_RESULTS, LAB_RESULTS
 from shedflow.streaming.storefront import DEMAND, summed_demand
 
 

@@ -7,14 +7,21 @@ is therefore the same in whatever order, and in whatever batches, the writes arr
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
 from shedflow.functions.slot_keys import SLOT_KEY
-from shedflow.jobs.ledger import newer_results, not_yet_in, result_ledger
-from shedflow.operators.results import RESULT_STATUS, entry_requests, store_results, stored_results
+from shedflow.jobs.ledger import not_yet_in
+from shedflow.jobs.results import write_latest_results
+from shedflow.operators.results import (
+    RESULT_STATUS,
+    entry_requests,
+    file_writes,
+    latest_writes,
+    manual_writes,
+    stored_writes,
+)
 from shedflow.sources.result_files import refused_files, rejected_lines, result_files, result_lines
-from shedflow.sources.scratch import scratch_scope, scratch_table
+from shedflow.sources.scratch import scratch_table
 from shedflow.sources.store import Store
 from shedflow.streaming.feeds import start_stream
 
@@ -41,10 +48,7 @@ def start_lab_results(
     store: Store, uploads: DataFrame, requests: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert result files and manual entries into ``lab_results``. At equal times a manual entry wins."""
-    manual = entry_requests(requests).where("valid")
-    writes = _file_writes(result_lines(result_files(uploads))).union(
-        _writes(manual, "manual", written_at="requested_at", source_id="request_id")
-    )
+    writes = file_writes(result_lines(result_files(uploads))).union(manual_writes(entry_requests(requests)))
     return start_stream(store, "lab_results", writes, _apply_writes, interval)
 
 
@@ -60,25 +64,14 @@ def store_streamed_results(store: Store) -> Store:
     stored once, and never over a later one.
     """
     tables = [store.table(name).where("source != 'stored'") for name in (FILE_RESULTS, LAB_RESULTS) if store.has(name)]
-    if not tables:
-        return store
-    itemmeta, cleared = store.table("order_itemmeta"), "source = 'manual' AND result = ''"
-    received = latest_writes(reduce(DataFrame.unionByName, tables))
-    fresh = newer_results(received, store, "written_at", "source", "source_id", "line_no").selectExpr(
-        *SLOT_KEY, "stamp", f"IF({cleared}, NULL, result) AS result", f"{cleared} AS cleared"
-    )
-    stored = stored_results(itemmeta).withColumnRenamed("result", "previous_result")
-    with scratch_scope(store.spark):
-        merged = scratch_table(fresh.join(stored, SLOT_KEY, "left"))
-        changes = store_results(itemmeta, merged, deletes="cleared")
-        return store.publish(change={"order_itemmeta": changes}, append=result_ledger(merged))
+    return write_latest_results(store, reduce(DataFrame.unionByName, tables)).commit() if tables else store
 
 
 def _import_files(store: Store, uploads: DataFrame) -> Store:
     files = result_files(uploads)
     lines = scratch_table(result_lines(files))
     quarantined = {"refused_result_files": refused_files(files), "quarantined_result_lines": rejected_lines(lines)}
-    return _upsert(store, FILE_RESULTS, _file_writes(lines), **quarantined)
+    return _upsert(store, FILE_RESULTS, file_writes(lines), **quarantined)
 
 
 def _apply_writes(store: Store, writes: DataFrame) -> Store:
@@ -90,41 +83,9 @@ def _apply_writes(store: Store, writes: DataFrame) -> Store:
 
 def _upsert(store: Store, table: str, writes: DataFrame, **side_tables: DataFrame) -> Store:
     """The first batch brings the stored results along; later ones add only their own keys."""
-    rows = writes if store.has(table) else writes.unionByName(_stored_writes(store))
+    rows = writes if store.has(table) else writes.unionByName(stored_writes(store.table("order_itemmeta")))
     return store.publish(append={table: latest_writes(rows), **side_tables})
 
 
 def _current(store: Store, table: str) -> DataFrame:
-    return latest_writes(store.table(table)) if store.has(table) else _stored_writes(store)
-
-
-def latest_writes(writes: DataFrame) -> DataFrame:
-    """Each key's winning write. A stored result has no time, which sorts first; ``manual`` sorts after ``file``."""
-    return (
-        writes.groupBy(*SLOT_KEY)
-        .agg(expr("max(struct(written_at, source, source_id, line_no, result)) AS last"), expr("sum(writes) AS writes"))
-        .selectExpr(*SLOT_KEY, "last.*", "writes")
-    )
-
-
-def _stored_writes(store: Store) -> DataFrame:
-    return _writes(stored_results(store.table("order_itemmeta")), "stored")
-
-
-def _file_writes(lines: DataFrame) -> DataFrame:
-    applied = lines.where("outcome = 'applied'")
-    return _writes(applied, "file", written_at="uploaded_at", source_id="upload_id", line_no="line_no")
-
-
-def _writes(
-    rows: DataFrame, source: str, written_at: str = "NULL", source_id: str = "NULL", line_no: str = "NULL"
-) -> DataFrame:
-    return rows.selectExpr(
-        *SLOT_KEY,
-        f"CAST({written_at} AS timestamp_ntz) AS written_at",
-        f"'{source}' AS source",
-        f"CAST({source_id} AS bigint) AS source_id",
-        f"CAST({line_no} AS int) AS line_no",
-        "result",
-        f"{0 if source == 'stored' else 1}L AS writes",
-    )
+    return latest_writes(store.table(table)) if store.has(table) else stored_writes(store.table("order_itemmeta"))

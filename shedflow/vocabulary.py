@@ -36,6 +36,7 @@ THRESHOLD_KEY = "_snake_full_panel_threshold"
 # Field labels of calculators and forms.
 HEADING_LABEL = "SNAKES/TESTS"
 IDENTIFIER_LABEL = "Snake Identifier(User Defined)"
+SECOND_IDENTIFIER_LABEL = "Reptile Identifier(User Defined)"
 GENETICS_LABEL = "Known Genetics"
 MAIN_TEST_LABEL = "Select Test"
 SECONDARY_TESTS_LABEL = "Add Secondary Test For Same Shed"

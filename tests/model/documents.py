@@ -3,8 +3,8 @@
 import re
 from collections import Counter
 
-from tests.model.orders import order_lines, orders_by_id
-from tests.model.payloads import item_specimens, staff_tests, stored_specimens
+from tests.model.orders import order_lines, orders_by_id, stored_payload
+from tests.model.payloads import Specimen, item_specimens, staff_tests, stored_specimens
 from tests.model.results import results_by_key, status
 from tests.model.values import (
     DEFAULT_STATUSES,
@@ -12,7 +12,9 @@ from tests.model.values import (
     IDENTIFIER,
     LISTS,
     MAIN,
+    SECOND_IDENTIFIER,
     SEX_TEST,
+    ZERO,
     bare,
     clean,
     grouped,
@@ -76,6 +78,37 @@ def customer_result_status(tables):
     return _status_rows(tables, tests_of)
 
 
+def order_status_pages(tables):
+    views = (staff_result_status(tables), [row[1:] for row in customer_result_status(tables)])
+    by_specimen = [grouped(rows, lambda row: (row[1], row[3])) for rows in views]
+    for line in order_lines(tables):
+        for s in item_specimens(tables, line.item_id):
+            heading = (s.genetics, s.price or ZERO) if s.is_panel else (None, None)
+            details = [f"{label}: {value}" for _, label, value in s.fields if label not in (MAIN, *LISTS)]
+            lists = ([row[at] for row in view[line.item_id, s.no]] for view in by_specimen for at in (7, 8))
+            customer_id = orders_by_id(tables)[line.order_id].customer_id
+            yield line.order_id, customer_id, line.item_id, s.no, s.id, *heading, details, *lists
+
+
+def misfiled_tests(tables):
+    for line in order_lines(tables):
+        if line.format != "calculator":
+            continue
+        _, product_id, fields = stored_payload(tables, line.item_id)
+        seen, shown, intended = {None, *(s.id for s in item_specimens(tables, line.item_id))}, None, None
+        for pos, (label, value) in enumerate(fields):
+            if label in (IDENTIFIER, SECOND_IDENTIFIER):
+                intended = None if trim(value) in ("", "0") else trim(value)
+                shown = intended if label == IDENTIFIER else shown
+            if product_id == 5593 and intended not in seen:
+                yield line.item_id, pos, 0, line.order_id, "M", SEX_TEST, None, intended, "hidden"
+            seen.add(intended)
+            if shown is None or shown != intended:
+                problem = "wrong_animal" if shown else "hidden" if intended else "no_animal"
+                for kind, idx, test in staff_tests(Specimen(0, "", "", False, [], None, [(pos, label, value)], False)):
+                    yield line.item_id, pos, idx, line.order_id, kind, test, shown, intended, problem
+
+
 def specimen_labels(tables):
     def labels_of(specimen):
         yield from (("Test", test, specimen.genetics) for test in specimen.tests)

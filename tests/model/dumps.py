@@ -144,3 +144,14 @@ def dump_migration(tables):
         added = (len(after.posts) - len(before.posts), len(after.order_items) - len(before.order_items))
         sizes = (len(getattr(after, name)) for name in (*ROLES.values(), "id_map"))
         yield delivery_no, accepted, *added, *sizes, mark(after.posts)
+
+
+def dump_export(tables):
+    posts = {row.id for row in tables.posts if row.post_type in ("shop_order", "shop_order_refund")}
+    items = {row.order_item_id for row in tables.order_items if row.order_id in posts}
+    owners = [("id", posts), ("post_id", posts), ("order_id", posts), ("order_item_id", items)]
+    for (role, table), (owner, exported) in zip(ROLES.items(), owners):
+        for row in map(vars, getattr(tables, table)):
+            if row[owner] in exported:
+                values = (v.replace(microsecond=0) if isinstance(v, datetime.datetime) else v for v in row.values())
+                yield role, next(iter(row.values())), [None if value is None else str(value) for value in values], 1

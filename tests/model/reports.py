@@ -4,9 +4,9 @@ import datetime
 import itertools
 from collections import Counter
 
-from tests.model.orders import order_lines, order_view, orders_by_id
+from tests.model.orders import notification_outbox, order_lines, order_view, orders_by_id
 from tests.model.payloads import item_specimens, normalized_tests
-from tests.model.results import applied_lines, results_by_key
+from tests.model.results import applied_lines, results_by_key, writes_in_order
 from tests.model.storefront import product_catalog
 from tests.model.values import DEFAULT_STATUSES, SETTLED, SEX_TEST, UNSETTLED, clean, grouped, month, no_parens
 
@@ -155,3 +155,14 @@ def exact_turnarounds(tables):
         if time >= ordered[key[0]]:
             months.setdefault(month(ordered[key[0]]), []).append((time - ordered[key[0]]) / datetime.timedelta(hours=1))
     return months
+
+
+def results_since_notice(tables):
+    notices = {row[2]: (row[0], row[4], row[1]) for row in notification_outbox(tables)}
+    writes = grouped(writes_in_order(tables), lambda write: write[0])
+    for test in normalized_tests(tables):
+        if (notice := notices.get(test.order_id)) and (own := writes[test[:4]]):
+            told, (_, _, time, now) = [test.result, *(text for *_, at, text in own if at <= notice[2])][-1], own[-1]
+            change = "added" if not told else "changed" if now else "withdrawn"
+            if told != now:
+                yield *test[:4], test.order_id, *notice, test.specimen_id, test.name, told, now, time, change

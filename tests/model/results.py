@@ -86,6 +86,13 @@ def entries(tables):
         yield request, key if valid else None, clean(request.new_value)
 
 
+def writes_in_order(tables):
+    """``(slot key, source, time, text)`` of all file lines and entries."""
+    writes = [(u.uploaded_at, 0, u.upload_id, line, key, "file", text) for u, line, key, text in applied_lines(tables)]
+    writes += [(r.requested_at, 1, r.request_id, 0, key, "manual", text) for r, key, text in entries(tables) if key]
+    return [(key, source, time, text) for time, _, _, _, key, source, text in sorted(writes)]
+
+
 def result_entry(tables):
     final = {key: (result, None) for key, result in results_by_key(tables).items()}
     final |= {key: (value, request.request_id) for request, key, value in entries(tables) if key}

@@ -3,12 +3,12 @@
 from collections import Counter
 
 from tests.model.dumps import migration_states
-from tests.model.orders import notification_outbox
-from tests.model.payloads import edited, flat_texts
-from tests.model.results import applied_lines, entries, result_import, results_by_key, status
+from tests.model.orders import notification_outbox, order_lines, stored_payload
+from tests.model.payloads import apply_edit, edited, flat_texts, form_upgrade, specimens_of, staff_tests
+from tests.model.results import result_import, results_by_key, status, writes_in_order
 from tests.model.storefront import assessed_lines, line_totals
 from tests.model.sync import order_summary
-from tests.model.values import grouped
+from tests.model.values import grouped, requests
 
 
 def stream_dump_sync(tables):
@@ -21,11 +21,10 @@ def stream_result_import(tables):
 
 
 def stream_lab_results(tables):
-    writes = [(u.uploaded_at, 0, u.upload_id, line, key, "file", text) for u, line, key, text in applied_lines(tables)]
-    writes += [(r.requested_at, 1, r.request_id, 0, key, "manual", text) for r, key, text in entries(tables) if key]
+    writes = writes_in_order(tables)
     final = {key: (result, "stored", None) for key, result in results_by_key(tables).items()}
-    final |= {key: (text, source, time) for time, _, _, _, key, source, text in sorted(writes)}
-    counts = Counter(write[4] for write in writes)
+    final |= {key: (text, source, time) for key, source, time, text in writes}
+    counts = Counter(write[0] for write in writes)
     return [(*key, *rest, counts[key]) for key, rest in final.items()]
 
 
@@ -35,6 +34,21 @@ def stream_payload_edits(tables):
     return [(item_id, payloads[item_id][0], count, flat_texts(payloads[item_id])) for item_id, count in counts.items()]
 
 
+def caught_up_status(tables):
+    payloads = {line.item_id: stored_payload(tables, line.item_id) for line in order_lines(tables)}
+    for item_id, _, product_id, _, labels, values, _ in form_upgrade(tables):
+        if item_id in payloads and payloads[item_id][0] != "panel":
+            payloads[item_id] = ("calculator", product_id, list(map(list, zip(labels, values))))
+    for request in requests(tables, "edit"):
+        apply_edit(payloads.get(request.item_id, (None,)), request)
+    results = {row[:4]: row[4:6] for row in stream_lab_results(tables)}
+    for line in order_lines(tables):
+        tests = [(s, *test) for s in specimens_of(payloads[line.item_id]) for test in staff_tests(s)]
+        for row_no, (s, kind, idx, test) in enumerate(tests, 1):
+            result, source = results.get((line.item_id, kind, s.no, idx), ("", "none"))
+            yield line.order_id, line.item_id, row_no, s.no, s.id, kind, idx, test, result, status(result), source
+
+
 def stream_notifications(tables):
     return notification_outbox(tables)
 

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 
 IDENTIFIER = "Snake Identifier(User Defined)"
+SECOND_IDENTIFIER = "Reptile Identifier(User Defined)"
 GENETICS = "Known Genetics"
 MAIN = "Select Test"
 LISTS = ("Add Secondary Test For Same Shed", "Pick 3 Tests")

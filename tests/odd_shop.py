@@ -332,6 +332,16 @@ class _Maker(random.Random):
         return {"user_id": user_id, "email": f"{user_id}@x.example", "user_role": role, "meta": entries}
 
 
+def _entries_around_notices(post_ids: list[int], item_ids: list[int]) -> list[dict]:
+    """A notice for every order, and results entered before, at and after that time."""
+    notices = [request(2000 + no, "notify_results", day(105), post_id=post_id) for no, post_id in enumerate(post_ids)]
+    slots = [{"item_id": item_id, "kind": "S", "specimen_no": 1, "test_idx": 0} for item_id in item_ids[:151]] * 2
+    return notices + [
+        request(3000 + no, "set_result", day(104 + no % 3), new_value=["Negative", ""][no % 2], **slot)
+        for no, slot in enumerate(slots)
+    ]
+
+
 def write_odd_shop(folder: Path, seed: int) -> str:
     maker = _Maker(seed)
     post_ids, item_ids = maker.sample(range(-2, 110), 95), maker.sample(range(-2, 400), 360)
@@ -352,7 +362,7 @@ def write_odd_shop(folder: Path, seed: int) -> str:
         staged_meta=staged["postmeta"] + staged["order_itemmeta"],
         id_map=mappings,
         uploads=maker.uploads(),
-        admin_requests=maker.requests(),
+        admin_requests=maker.requests() + _entries_around_notices(post_ids, item_ids),
         cart_lines=[maker.cart_line(line_id) for line_id in maker.sample(range(999), 300)],
         shop_users=[maker.user(user_id) for user_id in maker.sample(range(999), 120)],
     )

@@ -5,6 +5,7 @@ import pytest
 from shedflow.jobs import dumps
 from shedflow.sources.dumps import ROLE_TABLES, dump_files, dump_rows
 from shedflow.sources.store import Store
+from shedflow.sources.uploads import read_upload_folder
 from tests.building import day, insert_statement, item, post, upload
 from tests.comparing import assert_same_rows
 
@@ -79,3 +80,16 @@ def test_very_long_statements_and_values_are_read_whole(store_of):
     store = store_of(uploads=[upload(1, "dump", text, delivery_no=1, file_name="wc_orders_items.sql")])
     rows = dump_rows(dump_files(store.table("uploads")))
     assert tuple(rows.selectExpr("count(cells)", "min_by(cells[1], row_no)").first()) == (50_000, name)
+
+
+def test_an_export_is_an_acceptable_delivery_within_its_size_limit(spark, store_of, tmp_path):
+    items = [item(no, 1, name="it's;\r\n\\é\0" * no) for no in (*range(40), 500)]
+    store, folder = store_of(posts=[post(1)], order_items=items), tmp_path / "out" / "delivery"
+    dumps.export_dump(store, str(folder), "old_", max_file_bytes=1000)
+    assert sum(path.stat().st_size > 1000 for path in folder.glob("*.sql")) == 1
+    assert "`old_postmeta`" in (folder / "wc_orders_postmeta_00000001.sql").read_text()
+
+    loaded = dumps.load_dumps(store, read_upload_folder(spark, str(folder), "dump", delivery_no=1))
+    assert loaded.table("deliveries").first().accepted
+    assert_same_rows(loaded.table("order_items").drop("upload_id", "copies", "delivery_no"), store.table("order_items"))
+    assert list(folder.parent.iterdir()) == [folder]
