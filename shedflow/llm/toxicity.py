@@ -2,7 +2,7 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is
 then compressed with both. A window is a *hit* if the toxic dictionary codes it in fewer bytes than the
-ordinary one, and within a threshold; a document is toxic from a certain number of distinct hits. Both
+ordinary one, and within a threshold; a document is toxic from a certain number of hits. Both
 thresholds are calibrated on labelled documents that the dictionaries have not seen.
 
 A toxic document is mostly ordinary text around a few offending words. In a longer window they vanish in
@@ -13,6 +13,9 @@ learns only from the windows that set toxic documents apart.
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from shedflow.llm.texts import in_slices, utf8_of
 from shedflow.operators.measures import measure
 from shedflow.sources.scratch import scratch_table
+from shedflow.sources.store import together
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -42,7 +46,7 @@ class Dictionaries:
     ordinary: bytes
 
     def hit_lengths(self, text: Column, max_length: int) -> Column:
-        """The compressed length of each distinct hit in the text, for a threshold of ``max_length`` bytes."""
+        """The compressed length of each hit in the text, for a threshold of ``max_length`` bytes."""
 
         @F.arrow_udf("array<int>")
         def compress_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -70,14 +74,15 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 30_000,
     max_windows: int = 5_000,
-    min_lift: float = 40.0,
+    lifts: Sequence[float] = (20, 60, 180),
     min_evidence: float = 8.0,
 ) -> ToxicityModel:
     """Learn from documents ``(doc_id, text)`` with labels ``(doc_id, toxic)``.
 
     A seeded sample of ``max_examples`` labels at most is used: three quarters for the dictionaries and one
     for the thresholds. Each dictionary learns from ``max_windows`` windows at most. A toxic window must be
-    ``min_lift`` times as frequent in toxic documents, with a log-likelihood ratio of ``min_evidence``.
+    more frequent in toxic documents by a factor, with a log-likelihood ratio of ``min_evidence``. Of the
+    factors in ``lifts``, calibration takes the best.
 
     Null labels and ids are ignored, and of contradicting labels the toxic one counts. Without examples
     of both kinds the model finds nothing toxic.
@@ -94,9 +99,13 @@ def train_toxicity_model(
         .join(F.broadcast(sample), "doc_id")
         .selectExpr("text", "is_toxic", "pmod(hash(doc_id), 4) = 0 AS calibrates")
     )
-    toxic, ordinary = _typical_windows(examples.where("NOT calibrates"), max_windows, min_lift, min_evidence)
-    dictionaries = Dictionaries(_train_dictionary(toxic), _train_dictionary(ordinary))
-    return ToxicityModel(dictionaries, *_calibrate(dictionaries, examples.where("calibrates")))
+    markers, common = _typical_windows(examples.where("NOT calibrates"), max_windows, min(lifts), min_evidence)
+    ordinary, candidates = _train_dictionary(common), []
+    for min_lift in sorted(lifts):
+        toxic = _train_dictionary([window for window, lift in markers.items() if lift >= min_lift])
+        candidates.append(partial(_calibrate, Dictionaries(toxic, ordinary), examples.where("calibrates")))
+    _, model = max(together(docs.sparkSession, *candidates), key=itemgetter(0))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,7 +137,8 @@ class _HitFinder:
         if self._seen_bytes > _REMEMBERED_BYTES:
             self._forget()
         windows = _windows(text)
-        fresh = windows - self._seen
+        distinct = set(windows)
+        fresh = distinct - self._seen
         for window in fresh:
             frame = _frame(window)
             length = len(self._toxic.compress(frame))
@@ -136,7 +146,9 @@ class _HitFinder:
                 self._hits[window] = length
         self._seen |= fresh
         self._seen_bytes += sum(map(len, fresh))
-        return [self._hits[window] for window in self._hits.keys() & windows]
+        if self._hits.keys().isdisjoint(distinct):
+            return []
+        return [self._hits[window] for window in windows if window in self._hits]
 
     def _forget(self) -> None:
         self._seen: set[bytes] = set()
@@ -144,8 +156,8 @@ class _HitFinder:
         self._seen_bytes = 0
 
 
-def _windows(text: bytes) -> set[bytes]:
-    return set(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+def _windows(text: bytes) -> list[bytes]:
+    return text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 
 def _frame(window: bytes) -> bytes:
@@ -167,12 +179,12 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _typical_windows(
     examples: DataFrame, max_windows: int, min_lift: float, min_evidence: float
-) -> tuple[list[bytes], list[bytes]]:
-    """The windows that best mark the toxic examples, and the most frequent others of the ordinary ones."""
+) -> tuple[dict[bytes, float], list[bytes]]:
+    """The windows that best mark the toxic examples, with their lift, and the commonest others of the rest."""
 
     @F.arrow_udf("array<binary>")
     def windows(texts: pa.Array) -> pa.Array:
-        lists = ([list(_windows(text)) for text in some.to_pylist()] for some in in_slices(texts))
+        lists = ([list(set(_windows(text))) for text in some.to_pylist()] for some in in_slices(texts))
         return pa.concat_arrays([pa.array(some, pa.list_(texts.type)) for some in lists])
 
     counts = scratch_table(
@@ -183,18 +195,19 @@ def _typical_windows(
     )
     total = measure(counts, toxic="sum(toxic)", ordinary="sum(ordinary)")
     if not (total.toxic and total.ordinary):
-        return [], []
+        return {}, []
     expected = f"(toxic + ordinary) / {total.toxic + total.ordinary}D"
     evidence = F.expr(
         " + ".join(f"coalesce({kind} * ln({kind} / ({expected} * {total[kind]})), 0)" for kind in ("toxic", "ordinary"))
     )
-    is_lifted = F.col("toxic") / total.toxic >= min_lift * F.col("ordinary") / total.ordinary
-    is_marker = is_lifted & (evidence >= min_evidence)
+    lift = F.expr(f"coalesce(try_divide(toxic / {total.toxic}, ordinary / {total.ordinary}), double('inf'))")
 
-    def best(rows: DataFrame, merit: Column) -> list[bytes]:
-        return rows.orderBy(merit.desc(), "window").limit(max_windows).toArrow()["window"].to_pylist()
+    def best(rows: DataFrame, merit: Column) -> dict[bytes, float]:
+        chosen = rows.orderBy(merit.desc(), "window").limit(max_windows).select("window", lift)
+        return {bytes(window): found for window, found in chosen.collect()}
 
-    return best(counts.where(is_marker), evidence), best(counts.where(~is_lifted), F.col("ordinary"))
+    markers = best(counts.where((lift >= min_lift) & (evidence >= min_evidence)), evidence)
+    return markers, list(best(counts.where(lift < min_lift), F.col("ordinary")))
 
 
 def _train_dictionary(windows: Sequence[bytes]) -> bytes:
@@ -206,8 +219,8 @@ def _train_dictionary(windows: Sequence[bytes]) -> bytes:
     return zstandard.train_dictionary(2 * size, frames, k=_SEGMENT_BYTES, d=8, split_point=1.0).as_bytes()
 
 
-def _calibrate(dictionaries: Dictionaries, examples: DataFrame) -> tuple[int, int]:
-    """The length and the number of hits with the best F1 on the examples; of equally good ones the middle."""
+def _calibrate(dictionaries: Dictionaries, examples: DataFrame) -> tuple[float, ToxicityModel]:
+    """The best F1 on the examples, and the thresholds that reach it; of equally good ones the middle."""
     hits_within = (F.expr(f"size(filter(lengths, n -> n <= {length}))") for length in _LENGTH_CHOICES)
     tallies = (
         examples.select("is_toxic", dictionaries.hit_lengths(F.col("text"), _LENGTH_CHOICES[-1]).alias("lengths"))
@@ -221,5 +234,8 @@ def _calibrate(dictionaries: Dictionaries, examples: DataFrame) -> tuple[int, in
         for length, found in zip(_LENGTH_CHOICES, hits):
             flagged = weights * (found >= min_hits)
             merits[length, min_hits] = 2 * (flagged @ is_toxic) / max(flagged.sum() + weights @ is_toxic, 1)
-    best = [choice for choice, merit in merits.items() if merit == max(merits.values())]
-    return best[len(best) // 2]
+    highest = max(merits.values())
+    best = [choice for choice, merit in merits.items() if merit == highest]
+    min_hits = median_low(hits for _, hits in best)
+    max_length = median_low(length for length, hits in best if hits == min_hits)
+    return highest, ToxicityModel(dictionaries, max_length, min_hits)
