@@ -18,7 +18,6 @@ from shedflow.operators.joins import lookup_join
 from shedflow.operators.measures import measure
 from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import IS_ORDER, IS_REFUND, ORDER_TIME
-from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 
 # True for an order, false for a refund and null for any other post.
@@ -64,18 +63,20 @@ def increment(staged: Shop, mark: str | None, bootstrap: bool = False) -> DataFr
     )
 
 
-def plan_posts(flagged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, highest_id: int) -> DataFrame:
-    """The plan for the rows of ``flag_new_posts``. ``is_order`` is false for a refund and null for other content."""
-    staged = flagged_posts.selectExpr(
+def plan_posts(
+    staged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, marks: Row, bootstrap: bool = False
+) -> DataFrame:
+    """The plan for the staged posts. ``is_order`` is false for a refund and null for other content."""
+    staged = flag_new_posts(staged_posts, marks.order_time, bootstrap).selectExpr(
         "id AS old_id", "post_parent AS parent_id", "is_new", f"{_ORDER_OR_REFUND} AS is_order", "post_date_gmt AS time"
     )
     live = live_posts.selectExpr("id AS old_id", f"{_ORDER_OR_REFUND} AS live_is_order", "post_date_gmt AS live_time")
     return _plan(
         staged,
-        flagged_posts.select("id"),
+        staged_posts.select("id"),
         live,
         known,
-        highest_id,
+        marks.post_id,
         adoptable="is_order IS NOT NULL AND live_is_order IS NOT NULL",
         differs="NOT (is_order <=> live_is_order AND time <=> live_time)",
     )
@@ -126,21 +127,19 @@ def _plan(
     relevant = others.join(staged_ids.toDF("old_id"), "old_id", "left_semi")
     mentions = relevant.unionByName(staged, allowMissingColumns=True)
     facts = mentions.groupBy("old_id").agg(*(expr(f"max({name}) AS {name}") for name in mentions.columns[1:]))
-    decided = scratch_table(
-        facts.where("is_new IS NOT NULL").selectExpr(
-            *staged.columns,
-            "kept_id",
-            "claimed IS TRUE AS claimed",
-            "in_live IS TRUE AS in_live",
-            f"{differs} AS differs",
-            f"""CASE WHEN kept_id IS NOT NULL THEN 'kept'
-                     WHEN is_new THEN 'allocated'
-                     WHEN {adoptable} AND claimed IS NOT TRUE THEN 'adopted' END AS origin""",
-        )
+    decided = facts.where("is_new IS NOT NULL").selectExpr(
+        *staged.columns,
+        "kept_id",
+        "claimed IS TRUE AS claimed",
+        "in_live IS TRUE AS in_live",
+        f"{differs} AS differs",
+        f"""CASE WHEN kept_id IS NOT NULL THEN 'kept'
+                 WHEN is_new THEN 'allocated'
+                 WHEN {adoptable} AND claimed IS NOT TRUE THEN 'adopted' END AS origin""",
     )
-    allocated = number_rows(decided.where("origin = 'allocated'"), ["old_id"], "rank")
-    return allocated.selectExpr("* EXCEPT (kept_id, rank)", f"{highest_id} + rank AS new_id").union(
-        decided.where("NOT (origin <=> 'allocated')").selectExpr(
-            "* EXCEPT (kept_id)", "IF(origin = 'adopted', old_id, kept_id)"
-        )
+    return number_rows(decided, ["old_id"], "rank", only="origin = 'allocated'").selectExpr(
+        "* EXCEPT (kept_id, rank)",
+        f"""CASE origin WHEN 'kept' THEN kept_id
+                        WHEN 'adopted' THEN old_id
+                        WHEN 'allocated' THEN {highest_id} + rank END AS new_id""",
     )

@@ -85,8 +85,10 @@ def change_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> RowChange
     key = [owner_column(meta), "meta_key"]
     values = changes.where("NOT deletes").select(*key, "meta_value")
     updated = lookup_join(meta.where(affected).drop("meta_value"), values, key)
-    added = with_new_meta_ids(changes.where("inserts").selectExpr(*key, "meta_value"), meta, key)
-    return RowChanges(changes.select(*key), updated.unionByName(added), affected)
+    inserted = changes.where("inserts").selectExpr(*key, "meta_value")
+    return RowChanges(
+        changes.select(*key), lambda: updated.unionByName(with_new_meta_ids(inserted, meta, key)), within=affected
+    )
 
 
 def _by_item_id(itemmeta: DataFrame) -> DataFrame:

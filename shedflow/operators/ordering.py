@@ -37,13 +37,7 @@ def in_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The ranges are sampled anew by every execution, so the result is written once and read back.
     """
-    return scratch_table(
-        rows.orderBy(*order).selectExpr(
-            "*",
-            f"spark_partition_id() AS {RUN}",
-            f"monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS bigint), 33) AS {PLACE}",
-        )
-    )
+    return scratch_table(_placed(rows, order))
 
 
 def spans_runs(runs: DataFrame) -> bool:
@@ -57,10 +51,17 @@ def boundary_rows(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return runs.join(broadcast(openers), list(keys), "left_semi")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps. Only the size of each run is collected."""
-    runs = in_runs(rows, order)
-    sizes = dict(runs.groupBy(RUN).count().collect()) if spans_runs(runs) else {}
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, only: Sql | None = None) -> DataFrame:
+    """Number the rows from 1, without gaps. Only the size of each run is collected.
+
+    With the condition ``only``, the other rows are not sorted and get null.
+    """
+    if only:
+        others = rows.where(f"({only}) IS NOT TRUE")
+        runs = scratch_table(_placed(rows.where(only), order).unionByName(others, allowMissingColumns=True))
+    else:
+        runs = in_runs(rows, order)
+    sizes = dict(runs.where(f"{RUN} IS NOT NULL").groupBy(RUN).count().collect()) if spans_runs(runs) else {}
     firsts = accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=1)
     first_of_run = f"array({', '.join(f'{first}L' for first in firsts)})[{RUN}]"
     return runs.selectExpr(f"* EXCEPT ({RUN}, {PLACE})", f"{first_of_run} + {PLACE} AS {name}")
@@ -76,6 +77,14 @@ def value_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **v
     return _look_back(rows, keys, order, values, _PREVIOUS)
 
 
+def _placed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.orderBy(*order).selectExpr(
+        "*",
+        f"spark_partition_id() AS {RUN}",
+        f"monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS bigint), 33) AS {PLACE}",
+    )
+
+
 def _look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Sql], how: _LookBack
 ) -> DataFrame:

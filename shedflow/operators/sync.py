@@ -16,7 +16,7 @@ from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import owner_column, with_new_meta_ids
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.sources.shop import Shop
-from shedflow.sources.store import RowChanges, together
+from shedflow.sources.store import RowChanges
 
 
 class Sync:
@@ -38,8 +38,7 @@ class Sync:
     @cached_property
     def post_plan(self) -> DataFrame:
         """What becomes of each staged post; see ``id_mapping``."""
-        flagged = id_mapping.flag_new_posts(self.staged.posts, self.marks.order_time, self._bootstrap)
-        return id_mapping.plan_posts(flagged, self.live.posts, self._known_posts, self.marks.post_id)
+        return id_mapping.plan_posts(self.staged.posts, self.live.posts, self._known_posts, self.marks, self._bootstrap)
 
     @cached_property
     def item_plan(self) -> DataFrame:
@@ -132,13 +131,15 @@ class Sync:
 
     def changes(self) -> dict[str, RowChanges]:
         """What each of the four tables loses and gains."""
-        posts, items = self.written_posts(), self.written_items()
-        postmeta, itemmeta = together(posts.sparkSession, self.written_postmeta, self.written_itemmeta)
+
+        def live_ids(plan: DataFrame, name: str) -> DataFrame:
+            return plan.where("origin IS NOT NULL").selectExpr(f"new_id AS {name}")
+
         return {
-            "posts": RowChanges(self.post_targets.where("replaceable").selectExpr("new_id AS id"), posts),
-            "postmeta": RowChanges(refreshed_owners(self.post_plan, "post_id"), postmeta),
-            "order_items": RowChanges(self._item_targets.where("present").selectExpr("new_id AS order_item_id"), items),
-            "order_itemmeta": RowChanges(refreshed_owners(self.item_plan, "order_item_id"), itemmeta),
+            "posts": RowChanges(live_ids(self._mapped_posts, "id"), self.written_posts, within=IS_ORDER_OR_REFUND),
+            "postmeta": RowChanges(live_ids(self.post_plan, "post_id"), self.written_postmeta),
+            "order_items": RowChanges(live_ids(self._mapped_items, "order_item_id"), self.written_items),
+            "order_itemmeta": RowChanges(live_ids(self.item_plan, "order_item_id"), self.written_itemmeta),
         }
 
     @cached_property

@@ -17,6 +17,7 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from shedflow import schemas
@@ -27,18 +28,20 @@ type Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class RowChanges:
-    """A table loses the rows that match a row of keys in ``removed``, and gains the rows ``added``.
+    """A table loses the rows ``within`` a condition that match a row of keys in ``removed``, and gains ``added``.
 
-    ``within`` is a condition that all lost rows meet. It is pushed into the scan that looks for them.
+    ``added`` is called beside the search for the lost rows, since numbering new rows takes jobs of its own.
     """
 
     removed: DataFrame
-    added: DataFrame
+    added: Callable[[], DataFrame]
     within: str = "true"
 
-    def applied_to(self, rows: DataFrame) -> DataFrame:
-        kept = rows.join(self.removed, self.removed.columns, "left_anti")
-        return kept.select(*rows.columns).union(self.added.select(*rows.columns))
+    def among(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows that are lost (``left_semi``) or kept (``left_anti``)."""
+        same_key = " AND ".join(f"{key} = _removed_{key}" for key in self.removed.columns)
+        keys = self.removed.toDF(*(f"_removed_{key}" for key in self.removed.columns))
+        return rows.join(keys, expr(f"{same_key} AND ({self.within})"), how)
 
 
 @dataclass(frozen=True)
@@ -178,11 +181,14 @@ class Store:
 
     def _split(self, name: str, changes: RowChanges) -> tuple[list[str], DataFrame]:
         """The files that the changes leave alone, and the rows that take the place of the others."""
-        keys = changes.removed.columns
-        located = self.table(name).where(changes.within).select(*keys, "_metadata.file_path")
-        holders = located.join(changes.removed, keys, "left_semi").select("file_path").distinct()
-        touched = {_as_path(uri) for (uri,) in holders.collect()}
-        return sorted(self._files(name) - touched), changes.applied_to(self._read(name, sorted(touched)))
+
+        def touched_files() -> set[str]:
+            located = changes.among(self.table(name).select("*", "_metadata.file_path"), "left_semi")
+            return {_as_path(uri) for (uri,) in located.select("file_path").distinct().collect()}
+
+        touched, added = together(self.spark, touched_files, changes.added)
+        kept = changes.among(self._read(name, sorted(touched)), "left_anti")
+        return sorted(self._files(name) - touched), kept.union(added.selectExpr(*kept.columns))
 
 
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
