@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Set
+from itertools import starmap
 from typing import NamedTuple
 
 from shedflow.llm.html_tokens import CONTAINERS, FURNITURE_TAGS, HEADINGS, Block, Element, Page, read_page
@@ -10,6 +11,10 @@ from shedflow.llm.html_tokens import CONTAINERS, FURNITURE_TAGS, HEADINGS, Block
 _MAX_LINK_SHARE = 2 / 3
 # Comments and teasers follow an article and may outweigh it, so the first section this heavy is taken.
 _LEADING_SHARE = 1 / 3
+# Before an article without a title, such a section may as well be a sidebar.
+_LEADING_SHARE_WITHOUT_TITLE = 2 / 3
+# Short texts in these recur among articles without being adverts.
+_TERSE_TAGS = HEADINGS | {"dd", "dt", "li", "td", "th"}
 
 
 class Template(NamedTuple):
@@ -19,24 +24,31 @@ class Template(NamedTuple):
     rotating_slots: Set[int]
     slot_weights: Mapping[int, float]
 
+    def explains(self, block: Block) -> bool:
+        rotates = block.element.role in self.rotating_slots and block.element.tag not in _TERSE_TAGS
+        return rotates or block.token in self.fixed_texts
+
 
 def main_text(html: str, template: Template) -> str:
     """The blocks of the page's article, joined by blank lines."""
     page = read_page(html)
     content = _without_furniture(page)
-    slots = [
-        block
-        for block in content
-        if block.token not in template.fixed_texts and block.element.role not in template.rotating_slots
-    ]
+    slots = [block for block in content if not template.explains(block)]
     # A page that its template explains entirely is a copy of others, not an empty page.
     slots = _without_menus(slots or content)
     if not slots:
         return ""
     declared, titles = _declared_content(page), [block for block in slots if block.element.tag == "h1"]
     title = max(titles, key=lambda block: block.element in declared, default=None)
-    inside = _below(page, {_article(page, slots, title, template.slot_weights)})
-    return "\n\n".join(block.text for block in slots if block.element in inside or block is title)
+    section, body = _main_slot(slots, title, declared, _sections(page), template.slot_weights)
+    before_body = slots[: slots.index(body[0])][-1:]
+    title = title or next((block for block in before_body if block.element.tag in HEADINGS), None)
+    article = _article(section, title)
+    inside = _below(page, {article}) - _appended_records(page, article, body[-1])
+    # After the article's text, a heading of the template, such as "Comments", opens something else.
+    headings = (one for one in content if one.element.tag in HEADINGS and one.token in template.fixed_texts)
+    end = next((one.place for one in headings if one.place > body[-1].place), len(page.blocks))
+    return "\n\n".join(one.text for one in slots if one is title or one.element in inside and one.place < end)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -84,37 +96,65 @@ def _without_menus(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if surplus[block.element.role] <= 0 or block.element.tag == "h1"]
 
 
+def _is_box(element: Element) -> bool:
+    return (element.tag in CONTAINERS or element.tag == "td") and bool(element.children)
+
+
 def _sections(page: Page) -> dict[Element, Element]:
     """For each element, the box that its text flows in: paragraphs, lists and repeated boxes are only parts."""
     root, *others = page.elements
     sections = {root: root}
     for element in others:
-        is_box = (element.tag in CONTAINERS or element.tag == "td") and element.children
         has_twin = element.parent.children[element.tag, element.name] > 1
         is_repeated = has_twin and (element.name or element.tag == "section")
-        sections[element] = element if is_box and not is_repeated else sections[element.parent]
+        sections[element] = element if _is_box(element) and not is_repeated else sections[element.parent]
     return sections
 
 
-def _article(page: Page, slots: list[Block], title: Block | None, slot_weights: Mapping[int, float]) -> Element:
-    """The element around the article: its section, widened to its ``article`` tag or else towards its title."""
-    section_of = _sections(page)
-    declared = _declared_content(page)
+def _main_slot(
+    slots: list[Block],
+    title: Block | None,
+    declared: set[Element],
+    section_of: Mapping[Element, Element],
+    slot_weights: Mapping[int, float],
+) -> tuple[Element, list[Block]]:
+    """The first heavy section after the title, and the blocks of its first heavy slot.
+
+    A slot weighs what it does on the host's average page, so a short article is found where the long ones are.
+    """
     body = slots[slots.index(title) + 1 :] if title else slots
     if not title or title.element in declared:
         body = [block for block in body if block.element in declared] or body
 
-    own_chars = defaultdict(Counter)
+    blocks_in = defaultdict(lambda: defaultdict(list))
     for block in body or slots:
-        own_chars[section_of[block.element]][block.element.role] += len(block.text) - block.link_chars
-    weights = {
-        section: sum(slot_weights.get(role, chars) for role, chars in roles.items())
-        for section, roles in own_chars.items()
-    }
-    enough = _LEADING_SHARE * max(weights.values())
-    section = next(section for section, weight in weights.items() if weight >= enough)
+        blocks_in[section_of[block.element]][block.element.role].append(block)
+
+    def weight(role: int, blocks: list[Block]) -> float:
+        return slot_weights.get(role, sum(len(block.text) - block.link_chars for block in blocks))
+
+    def first_heavy[T](weights: dict[T, float]) -> T:
+        enough = (_LEADING_SHARE if title else _LEADING_SHARE_WITHOUT_TITLE) * max(weights.values())
+        return next(one for one, own in weights.items() if own >= enough)
 
+    section = first_heavy({one: sum(starmap(weight, roles.items())) for one, roles in blocks_in.items()})
+    roles = blocks_in[section]
+    return section, roles[first_heavy({role: weight(role, blocks) for role, blocks in roles.items()})]
+
+
+def _article(section: Element, title: Block | None) -> Element:
+    """The main section, widened to its ``article`` tag or else towards its title."""
     above_title = set(_lineage(title and title.element))
     enclosing = [one for one in _lineage(section) if one.parent]
     tagged = [one for one in enclosing if one.tag == "article"]
     return [*tagged, *(one for one in enclosing if one in above_title), section][0]
+
+
+def _appended_records(page: Page, article: Element, last: Block) -> set[Element]:
+    """Comments and teasers that are not marked as such: boxes within a box that follows the article's text."""
+    depths = {article: 0}
+    for element in page.elements:
+        if element.parent in depths:
+            depths[element] = depths[element.parent] + (_is_box(element) and element.tag != "section")
+    after_text = page.elements[page.elements.index(last.element) + 1 :]
+    return {one for one in after_text if depths.get(one, 0) > max(depths[last.element], 1)}

@@ -63,8 +63,9 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries."""
+    """A run of text between two block boundaries. Two line breaks in a row are such a boundary."""
 
+    place: int
     element: Element
     token: int
     text: str
@@ -105,24 +106,27 @@ class _Reader:
         self.page = Page([Element("body", "", 0, None)], [])
         self._stack = [_Open("body", self.page.elements[0], False, False)]
         self._open_tags = Counter()
+        self._after_break = False
         self._texts, self._link_chars = [], 0
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_muted:
+            self._after_break &= text.isspace()
             self._texts.append(_decoded(text))
             self._link_chars += len(self._texts[-1].strip()) * self._stack[-1].in_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            element = self._stack[-1].element
-            self.page.blocks.append(Block(element, _hash(text, element.role), text, min(self._link_chars, len(text))))
+            element, links = self._stack[-1].element, min(self._link_chars, len(text))
+            self.page.blocks.append(Block(len(self.page.blocks), element, _hash(text, element.role), text, links))
         self._texts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self.add_text(" ")
-        elif tag == "hr":
+        if tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
+        elif tag == "br":
+            self.add_text(" ")
+            self._after_break = True
         if tag in _UNPAIRED or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         name, is_furniture, is_hidden = _describe(attributes) if attributes else ("", False, False)
