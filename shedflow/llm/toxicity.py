@@ -35,6 +35,7 @@ _LENGTH_CHOICES = range(15, 25)
 _HIT_CHOICES = range(1, 9)
 
 _SEGMENT_BYTES = 2048
+_LONGEST_LEARNED_BYTES = 128
 _REMEMBERED_BYTES = 6 << 20
 
 
@@ -80,9 +81,9 @@ def train_toxicity_model(
     """Learn from documents ``(doc_id, text)`` with labels ``(doc_id, toxic)``.
 
     A seeded sample of ``max_examples`` labels at most is used: three quarters for the dictionaries and one
-    for the thresholds. Each dictionary learns from ``max_windows`` windows at most. A toxic window must be
-    more frequent in toxic documents by a factor, with a log-likelihood ratio of ``min_evidence``. Of the
-    factors in ``lifts``, calibration takes the best.
+    for the thresholds. Each dictionary learns from ``max_windows`` windows at most, none above 128 bytes.
+    A toxic window must be more frequent in toxic documents by a factor, with a log-likelihood ratio of
+    ``min_evidence``. Of the factors in ``lifts``, calibration takes the best.
 
     Null labels and ids are ignored, and of contradicting labels the toxic one counts. Without examples
     of both kinds the model finds nothing toxic.
@@ -203,7 +204,8 @@ def _typical_windows(
     lift = F.expr(f"coalesce(try_divide(toxic / {total.toxic}, ordinary / {total.ordinary}), double('inf'))")
 
     def best(rows: DataFrame, merit: Column) -> dict[bytes, float]:
-        chosen = rows.orderBy(merit.desc(), "window").limit(max_windows).select("window", lift)
+        learnable = rows.where(F.length("window") <= _LONGEST_LEARNED_BYTES)
+        chosen = learnable.orderBy(merit.desc(), "window").limit(max_windows).select("window", lift)
         return {bytes(window): found for window, found in chosen.collect()}
 
     markers = best(counts.where((lift >= min_lift) & (evidence >= min_evidence)), evidence)
