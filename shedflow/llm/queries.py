@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shedflow.llm import chat_format, html_templates, language_id, mixing, packing, quality, top_k, toxicity, warc
 from shedflow.llm.jaccard import JaccardJoin
 from shedflow.llm.reply_trees import as_reply_chains, best_paths
+from shedflow.llm.texts import use_small_batches
 from shedflow.llm.tokenizing import tokenize
 from shedflow.sources.scratch import scratch_path
 
@@ -22,6 +23,8 @@ SEQUENCE_LENGTH = 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus, on a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shedflow.functions.sql import Sql, literal
@@ -14,7 +14,18 @@ from shedflow.functions.sql import Sql, literal
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 # Vectorized steps need some tens of bytes of working memory for each byte of text.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has been told otherwise.
+
+    A batch exists in several copies outside the JVM's heap, and the workers keep that memory once they have
+    used it. At Spark's default size this comes to some hundred megabytes for each core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def words_of(text: Sql) -> Sql:

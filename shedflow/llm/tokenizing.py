@@ -1,9 +1,9 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import json
 import os
 import string
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -12,12 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shedflow.llm.texts import in_slices, utf8_of
 
 TOKEN_TYPE = np.dtype("<u4")
 
+_PIECE = pa.schema(
+    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+)
+_SLICES_AT_ONCE = 48
 _WORDS_AT_ONCE = 4096
 
 # By byte value: ASCII letters, and the first bytes of characters that cannot be white space.
@@ -38,11 +44,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_i
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_pieces, definition=definition, max_length=max_length, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8_of("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
 class Encoder:
-    """Gives the tokenizer's own ids, but asks it only once about a word that recurs in a batch.
+    """Gives the tokenizer's own ids, but asks it only once about a word that recurs in nearby texts.
 
     A text goes to the tokenizer whole if it spells an added token, or if the tokenizer splits in its own way.
     """
@@ -51,12 +57,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
+        self._by_word = _is_plain_byte_level(self._tokenizer)
         self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text of a batch, given as bytes."""
-        slices, text_bounds = zip(*map(self._words, in_slices(texts)))
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text of the batches, given as bytes."""
+        cut = (self._words(texts) for batch in batches for texts in in_slices(batch))
+        for group in batched(cut, _SLICES_AT_ONCE):
+            yield from self._encode_together(*zip(*group))
+
+    def _encode_together(self, slices: Sequence[pa.Array], text_bounds: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         vocabulary = pa.concat_arrays([words.dictionary for words in slices]).dictionary_encode()
         ids_of_word, first_entry = self._ids_of(vocabulary.dictionary), 0
         for words, bounds in zip(slices, text_bounds):
@@ -94,15 +104,11 @@ class Encoder:
         return pa.concat_arrays(id_lists)
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits a text by the standard byte-level pattern alone, which ``_words`` relies on."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-    )
+    splitter = tokenizer.pre_tokenizer
+    is_standard = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    return is_standard and tokenizer.normalizer is None
 
 
 def _pieces(
@@ -110,24 +116,21 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core. The library's own threads would only compete with the other tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = Encoder(definition)
+    waiting_ids = deque()
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in batches:
+            waiting_ids.extend(batch["doc_id"].to_pylist())
+            yield batch["text"]
 
-    def cut(texts: pa.Array) -> Iterator[tuple]:
-        for row, text_ids in enumerate(encoder.encode(texts)):
-            ids = np.append(text_ids, end_id).astype(TOKEN_TYPE)
+    def cut() -> Iterator[tuple]:
+        for text_ids in Encoder(definition).encode(texts()):
+            doc_id, ids = waiting_ids.popleft(), np.append(text_ids, end_id).astype(TOKEN_TYPE)
             stops = range(len(ids) % max_length or max_length, len(ids) + 1, max_length)
             for piece, (start, stop) in enumerate(pairwise([0, *stops])):
-                yield row, piece, start, stop - start, ids[start:stop].tobytes()
-
-    for batch in batches:
-        for pieces in batched(cut(batch["text"]), 1024):
-            rows, numbers, starts, lengths, ids = zip(*pieces)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(pa.array(rows)),
-                    "piece": pa.array(numbers, pa.int32()),
-                    "start": pa.array(starts),
-                    "length": pa.array(lengths),
-                    "ids": pa.array(ids, batch["text"].type),
-                }
-            )
+                yield doc_id, piece, start, stop - start, ids[start:stop].tobytes()
+
+    for pieces in batched(cut(), 256):
+        yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
+    # The worker outlives the task, and would otherwise keep the vocabulary's memory.
+    pa.default_memory_pool().release_unused()

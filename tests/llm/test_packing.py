@@ -74,7 +74,7 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=8))
 @settings(deadline=None, database=None, max_examples=500)
 def test_encoding_by_word_gives_the_tokenizers_own_ids(encoder, tokenizer, texts):
-    found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.binary()))]
+    found = [ids.tolist() for ids in encoder.encode(pa.array(some, pa.binary()) for some in (texts[:2], texts[2:]))]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
