@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shedflow.operators.joins import lookup_join
 from shedflow.sources.scratch import scratch_table
 
-# About 50 MB as a hash table, for rows of a few ids and hashes.
+# About 100 MB as a hash table, for rows of a few ids and hashes.
 MAX_BROADCAST_ROWS = 500_000
 
 
