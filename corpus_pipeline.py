@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shedflow.llm import language_id, mixing, queries, toxicity
 from shedflow.llm.jaccard import JaccardJoin
 from shedflow.llm.texts import use_small_batches
-from shedflow.sources.scratch import scratch_table
+from shedflow.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared scratch folder."""
+    """Apply the stages to the folder's documents.
+
+    Each one's result is written to the shared scratch folder under the stage's name. The working tables of
+    a stage are removed as soon as that is done, so only one stage's lie there at a time.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

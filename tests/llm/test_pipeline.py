@@ -1,7 +1,9 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
-from shedflow.sources.scratch import scratch_table
+from shedflow.sources.scratch import scratch_scope, scratch_table
 from tests.llm.samples import documents, frame, table
 
 
@@ -29,6 +31,21 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert ids["packing"] == ids["source_mix"]
 
 
+def test_a_run_keeps_the_result_of_a_stage_but_not_its_working_tables(spark, corpus, monkeypatch):
+    working = []
+
+    def copy(spark, docs, folder):
+        assert not any(file.exists() for file in working)
+        copied = scratch_table(docs.select("doc_id"))
+        working.extend(Path(urlparse(file).path) for file in copied.inputFiles())
+        return copied
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", copy)])
+    with scratch_scope(spark):
+        assert corpus_pipeline.run(spark, corpus).count() == len(table(corpus, "documents"))
+        assert working and not any(file.exists() for file in working)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
