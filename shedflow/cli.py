@@ -218,10 +218,10 @@ def normalize(store: Store, given: Namespace) -> None:
     _report(payloads.publish_normalized(store, _conventions(given)))
 
 
-@command("--output")
+@command("--output", *CONVENTIONS)
 def upgrade_forms(store: Store, given: Namespace) -> None:
     """Give the oldest items a calculator."""
-    _report(payloads.upgrade_forms(store))
+    _report(payloads.upgrade_forms(store, _conventions(given)))
 
 
 @command("--output")
@@ -231,10 +231,10 @@ def apply_edits(store: Store, given: Namespace) -> None:
     _report(published, published.table("edit_log").groupBy("outcome").count())
 
 
-@command("--output")
+@command("--output", *CONVENTIONS)
 def catch_up(store: Store, given: Namespace) -> None:
     """Upgrade forms and apply the new edits, result files and manual entries, all in one version."""
-    _report(catching_up.catch_up(store, store.table("uploads"), store.table("admin_requests")))
+    _report(catching_up.catch_up(store, store.table("uploads"), store.table("admin_requests"), _conventions(given)))
 
 
 @command("--output")

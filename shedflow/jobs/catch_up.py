@@ -12,12 +12,13 @@ from shedflow.sources.result_files import refused_files, rejected_lines, result_
 from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.shop import live_shop
 from shedflow.sources.store import Store
+from shedflow.vocabulary import Conventions
 
 # The ids of a folder's files follow their names, so an id alone may mean another file in the next run.
 _FILE_KEY = ["upload_id", "uploaded_at", "file_name"]
 
 
-def catch_up(store: Store, uploads: DataFrame, requests: DataFrame) -> Store:
+def catch_up(store: Store, uploads: DataFrame, requests: DataFrame, conventions: Conventions = Conventions()) -> Store:
     """Upgrade the forms, then apply the edits, the result files and the manual entries that are new.
 
     Input may come late or again. The store ends the same however it is split over runs, because each
@@ -29,7 +30,7 @@ def catch_up(store: Store, uploads: DataFrame, requests: DataFrame) -> Store:
     entries = not_yet_in(results.entry_requests(requests), store, "handled_entries", "request_id")
     with scratch_scope(store.spark):
         lines = scratch_table(result_lines(files))
-        store = write_edits(write_form_upgrades(store), requests)
+        store = write_edits(write_form_upgrades(store, conventions), requests)
         store = write_latest_results(store, results.file_writes(lines).union(results.manual_writes(entries)))
         return store.publish(
             append={
@@ -42,9 +43,9 @@ def catch_up(store: Store, uploads: DataFrame, requests: DataFrame) -> Store:
         )
 
 
-def status_with_sources(store: Store) -> DataFrame:
+def status_with_sources(store: Store, conventions: Conventions = Conventions()) -> DataFrame:
     """The staff's status view, with each result's ``source``: ``file``, ``manual``, ``stored`` or ``none``."""
-    shop = live_shop(store)
+    shop = live_shop(store, conventions)
     writes = results.stored_writes(shop.itemmeta)
     if store.has(RESULT_WRITES):
         writes = writes.unionByName(store.table(RESULT_WRITES), allowMissingColumns=True)

@@ -49,14 +49,14 @@ def current_tests(store: Store, orders: Sql = "true", conventions: Conventions =
     return normalize.normalized_tests(live_shop(store, conventions), orders)
 
 
-def upgrade_forms(store: Store) -> Store:
+def upgrade_forms(store: Store, conventions: Conventions = Conventions()) -> Store:
     """Give every form item without a calculator one, beside its rows, and list those items in ``form_upgrades``."""
-    return write_form_upgrades(store).commit()
+    return write_form_upgrades(store, conventions).commit()
 
 
-def write_form_upgrades(store: Store) -> Store:
+def write_form_upgrades(store: Store, conventions: Conventions = Conventions()) -> Store:
     """``upgrade_forms``, with the commit left to the caller."""
-    shop = live_shop(store)
+    shop = live_shop(store, conventions)
     with scratch_scope(store.spark):
         upgraded = scratch_table(forms.upgrade_forms(shop))
         changes = upsert_meta(shop.itemmeta, forms.calculator_meta(upgraded), f"meta_key = {literal(CALCULATOR_KEY)}")

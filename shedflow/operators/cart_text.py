@@ -1,26 +1,29 @@
 """Read the summary text that the old calculator attached to a cart line."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from shedflow.functions.arrays import after_first, group_in_order, last, split_before
 from shedflow.functions.sql import Sql, contains_any, literal, once
 from shedflow.functions.text import extract, trimmed, trimmed_pieces
-from shedflow.vocabulary import HEADING_LABEL, IDENTIFIER_LABEL, TEST_LABELS
+from shedflow.vocabulary import HEADING_LABEL, TEST_LABELS, Conventions
 
 
-def segments(cart_lines: DataFrame) -> DataFrame:
+def segments(cart_lines: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
     """One block of ``details`` per specimen. A repeated id keeps its first position and takes its last details."""
     texts = (
         cart_lines.where(f"contains(display_text, {literal(HEADING_LABEL)})")
         .selectExpr("cart_line_id", once(lines=f"array_remove({trimmed_pieces('display_text', r'\n')}, '')"))
         .where(f"contains(get(lines, 0), {literal(HEADING_LABEL)})")
     )
-    blocks = split_before("lines", lambda line: f"contains({line}, {literal(IDENTIFIER_LABEL)})")
-    latest = f"transform({group_in_order(blocks, _specimen_id)}, repeats -> {last('repeats')})"
+    blocks = split_before("lines", lambda line: contains_any(line, conventions.identifier_labels))
+    specimen_id = partial(_specimen_id, conventions=conventions)
+    latest = f"transform({group_in_order(blocks, specimen_id)}, repeats -> {last('repeats')})"
     return texts.selectExpr("cart_line_id", f"posexplode({latest}) AS (at, block)").selectExpr(
         "cart_line_id",
         "at + 1 AS block_no",
-        f"{_specimen_id('block')} AS specimen_id",
+        f"{specimen_id('block')} AS specimen_id",
         f"{after_first('block')} AS details",
     )
 
@@ -52,5 +55,7 @@ def spread_amounts(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _specimen_id(block: Sql) -> Sql:
-    return trimmed(f"replace({block}[0], {literal(IDENTIFIER_LABEL)})")
+def _specimen_id(block: Sql, conventions: Conventions) -> Sql:
+    """The first line without its label. Longer labels go first, since one may contain another."""
+    labels = sorted(conventions.identifier_labels, key=len, reverse=True)
+    return trimmed(reduce(lambda line, label: f"replace({line}, {literal(label)})", labels, f"{block}[0]"))

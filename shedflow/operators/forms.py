@@ -21,14 +21,14 @@ from shedflow.vocabulary import (
     FORM_SECONDARY_LABEL,
     GENETICS_LABEL,
     HEADING_LABEL,
-    IDENTIFIER_LABEL,
     SECONDARY_TESTS_LABEL,
     TEST_LABELS,
+    Conventions,
 )
 
 _LACKS_CALCULATOR = "calculator.product_id IS NULL AND calculator.fields IS NULL"
 _PRICE_TAG = r"\(\$(\d{1,9}\.\d\d)\)"
-_SPECIMEN_LABELS = (IDENTIFIER_LABEL, GENETICS_LABEL, FORM_SECONDARY_LABEL, *TEST_LABELS)
+_DETAIL_LABELS = (GENETICS_LABEL, FORM_SECONDARY_LABEL, *TEST_LABELS)
 
 
 def upgrade_forms(shop: Shop) -> DataFrame:
@@ -47,7 +47,7 @@ def upgrade_forms(shop: Shop) -> DataFrame:
     columns = ["fields.label AS labels", "fields.value AS field_values", f"{total(or_empty(tags))} AS ccb_total"]
     return (
         pending.join(_form_rows(shop.itemmeta, pending.select("item_id")), "item_id", "left")
-        .selectExpr("*", once(fields=_fields()))
+        .selectExpr("*", once(fields=_fields(shop.conventions)))
         .selectExpr(*pending.columns, *columns)
     )
 
@@ -72,16 +72,17 @@ def calculator_meta(upgraded: DataFrame) -> DataFrame:
     )
 
 
-def decode_with_forms(lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def decode_with_forms(lines: DataFrame, shop: Shop) -> DataFrame:
     """Like ``line_payloads``, but a form has the calculator that an upgrade would give it, as far as tests go.
 
     ``source_format`` is the format as stored, and ``product_id`` is the line's.
     """
-    texts = lookups(itemmeta, "item_id", **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
+    texts = lookups(shop.itemmeta, "item_id", **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
     forms = decode_payloads(texts.where("form_text != ''")).where(f"payload_format = 'form' AND {_LACKS_CALCULATOR}")
     # Both uses of the lookups keep all their columns, so that they can share one scan and one shuffle.
     upgradable = forms.selectExpr("item_id", "product_text AS form_product")
-    rows = _form_rows(itemmeta.where(one_of("meta_key", _SPECIMEN_LABELS)), upgradable)
+    of_specimen = one_of("meta_key", (*shop.conventions.identifier_labels, *_DETAIL_LABELS))
+    rows = _form_rows(shop.itemmeta.where(of_specimen), upgradable)
     stored = texts.where("panel_text != '' OR calculator_text != '' OR form_text != ''")
     return decode_payloads(stored.join(rows, "item_id", "left").join(lines, "item_id")).selectExpr(
         *lines.columns,
@@ -90,7 +91,7 @@ def decode_with_forms(lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
         "IF(form_rows IS NULL, payload_format, 'calculator') AS payload_format",
         "panel",
         f"""struct(IF(form_product = product_text, product_text, calculator.product_id) AS product_id,
-                   IF(form_rows IS NULL, calculator.fields, {_fields()}) AS fields) AS calculator""",
+                   IF(form_rows IS NULL, calculator.fields, {_fields(shop.conventions)}) AS fields) AS calculator""",
     )
 
 
@@ -103,12 +104,12 @@ def _form_rows(itemmeta: DataFrame, forms: DataFrame) -> DataFrame:
     )
 
 
-def _fields() -> Sql:
+def _fields(conventions: Conventions) -> Sql:
     """A heading, then the rows grouped under their identifier, which is compared untrimmed here."""
     heading = f"struct(CAST(NULL AS bigint) AS meta_id, {literal(HEADING_LABEL)} AS label, '' AS value)"
     blocks = split_before(
         f"concat(array({heading}), {or_empty('form_rows')})",
-        lambda row: f"({row}.meta_id IS NULL OR {row}.label = {literal(IDENTIFIER_LABEL)})",
+        lambda row: f"({row}.meta_id IS NULL OR {one_of(f'{row}.label', conventions.identifier_labels)})",
     )
     grouped = f"flatten(flatten({group_in_order(blocks, lambda block: f'{block}[0].value')}))"
     label = f"IF(r.label = {literal(FORM_SECONDARY_LABEL)}, {literal(SECONDARY_TESTS_LABEL)}, r.label)"

@@ -29,7 +29,7 @@ SPECIMEN_COLUMNS = [
 def all_specimens(shop: Shop, orders: Sql = "true") -> DataFrame:
     """The specimens of the orders that meet a condition on ``order_view``, with forms read as calculators."""
     lines = lines_of(order_view(shop).where(orders), shop.items)
-    return specimen_rows(with_specimens(decode_with_forms(lines, shop.itemmeta), shop.conventions)).selectExpr(
+    return specimen_rows(with_specimens(decode_with_forms(lines, shop), shop.conventions)).selectExpr(
         "item_id",
         "specimen_no",
         *SPECIMEN_COLUMNS[:-1],

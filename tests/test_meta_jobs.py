@@ -5,12 +5,14 @@ import os
 from decimal import Decimal
 
 from shedflow.jobs import edits, payloads, results, storefront
+from shedflow.operators import cart_text
 from shedflow.operators.catalog import product_catalog
 from shedflow.sources.shop import live_shop
+from shedflow.vocabulary import Conventions
 from tests.building import calculator, day, item, meta, panel, post, request, serialize, upload
 from tests.comparing import assert_same_rows, rows_of
 from tests.model import storefront as model_storefront
-from tests.model.values import IDENTIFIER
+from tests.model.values import IDENTIFIER, SECOND_IDENTIFIER
 
 FIRST, SECOND = "_sub_test_result_1_0", "_sub_test_result_1_1"
 
@@ -96,6 +98,26 @@ def test_forms_are_upgraded_once_and_keep_their_rows(store_of):
     assert payloads.upgrade_forms(upgraded).table("form_upgrades").isEmpty()
 
 
+def test_forms_are_read_and_upgraded_under_the_given_identifier_labels(store_of):
+    both = Conventions((IDENTIFIER, SECOND_IDENTIFIER))
+    specimens = [(SECOND_IDENTIFIER, "R", "Pied"), (IDENTIFIER, "A", "Hypo")]
+    rows = [row for label, name, test in specimens for row in ((7, label, name), (7, "Select Test", test))]
+    form = meta((7, "_gravity_forms_history", "x"), *rows, (7, SECOND_IDENTIFIER, "R"))
+    store = store_of(posts=[post(1)], order_items=[item(7, 1)], order_itemmeta=form)
+    upgraded = payloads.upgrade_forms(store, both)
+    assert upgraded.table("form_upgrades").first().field_values == ["", "R", "Pied", "R", "A", "Hypo"]
+    for version in (store, upgraded):
+        tests = payloads.current_tests(version, conventions=both).select("specimen_id", "test_name")
+        assert_same_rows(tests, [("R", "Pied"), ("A", "Hypo")])
+
+
+def test_cart_texts_are_split_at_the_given_identifier_labels(spark):
+    text = "SNAKES/TESTS\nAnimal A\nPied\nAnimal tag R\nHypo"
+    lines = spark.createDataFrame([(1, text)], "cart_line_id bigint, display_text string")
+    blocks = cart_text.segments(lines, Conventions(("Animal", "Animal tag")))
+    assert_same_rows(blocks, [(1, 1, "A", ["Pied"]), (1, 2, "R", ["Hypo"])])
+
+
 def test_edits_store_a_backup_and_are_never_applied_twice(store_of):
     store = store_of(
         order_itemmeta=meta(
