@@ -6,6 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from shedflow.jobs.documents import publish_labels
+from shedflow.jobs.models import predict_carriers
+from shedflow.jobs.payloads import publish_decoded_payloads, publish_normalized
 from shedflow.sources.scratch import scratch_path, scratch_scope, scratch_table
 from shedflow.sources.store import RowChanges, Store
 from shedflow.streaming.compaction import compact
@@ -94,6 +97,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("job", [publish_labels, publish_decoded_payloads, publish_normalized, predict_carriers])
+def test_a_job_that_publishes_leaves_its_caller_no_scratch_tables(spark, store_of, job):
+    with scratch_scope(spark):
+        job(store_of())
+        assert not list(Path(urlparse(scratch_path(spark, "example")).path).parent.iterdir())
+
+
 def test_scratch_lies_in_the_checkpoint_folder(spark):
     path = scratch_path(spark, "example")
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
