@@ -3,14 +3,20 @@
 import datetime
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shedflow.llm import chat_format, html_templates, language_id, mixing, packing, quality, top_k, toxicity, warc
+from shedflow.llm.clustering import cluster_vectors
+from shedflow.llm.hard_negatives import mine_hard_negatives
 from shedflow.llm.jaccard import JaccardJoin
 from shedflow.llm.reply_trees import as_reply_chains, best_paths
+from shedflow.llm.segmentation import count_unigrams
 from shedflow.llm.texts import use_small_batches
 from shedflow.llm.tokenizing import tokenize
+from shedflow.llm.url_filter import UNWANTED_WORDS, judge_urls, label_by_keywords, split_urls, train_url_model
+from shedflow.llm.vectors import quantize
 from shedflow.sources.scratch import scratch_path
 
 # One document in five is never learned from, so that the models can be measured on it.
@@ -20,6 +26,16 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_SETTINGS = {"budget_ratio": 1.5, "max_passes": 2}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
+URL_RULES = [
+    {"verdict": "allow", "host": "com", "path": "/"},
+    {"verdict": "block", "host": "example.com", "path": "/en/"},
+    {"verdict": "allow", "host": "www.example.com", "path": "/en/"},
+    {"verdict": "block", "host": "net", "path": "/es/"},
+    {"verdict": "block", "host": "net", "path": "/fr/"},
+]
+
+# Scripts, styles, tags and character references: what is no word of a page.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^>]*+>?|&#?\w++;"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,10 +96,33 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth id, the five other embeddings with the highest quantized inner product."""
-    vectors = top_k.quantize(read_table(spark, folder, "embeddings"))
+    vectors = quantize(read_table(spark, folder, "embeddings"))
     return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster of 16 after three rounds, with a digest of its centroid."""
+    members, clusters = cluster_vectors(quantize(read_table(spark, folder, "embeddings"), 64), k=16, rounds=3)
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    described = F.broadcast(clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest))
+    return members.join(described, "cluster").select(*members.columns, *described.columns[1:])
+
+
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id and each of its five positives, five negatives that score up to a fifth lower."""
+    vectors = quantize(embeddings, 256, "label")
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors, 5, 5, window=(80, 100))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed. The words come from the pages' texts, and the labels from keywords."""
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select(F.regexp_replace("html", _MARKUP, " ").alias("text"))
+    urls = split_urls(pages, count_unigrams(texts, UNWANTED_WORDS))
+    rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
+    return judge_urls(urls, rules, train_url_model(label_by_keywords(urls)))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's main text."""
     return html_templates.extract_main_text(read_table(spark, folder, "pages"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shedflow.llm.vectors import as_matrix, complete_vectors, longest, magnitude, nearest_int64, sort_keys
 from shedflow.sources.scratch import scratch_table
 
 # The share of every list that has been read when the bounds are checked.
@@ -22,15 +23,6 @@ _CHECKPOINTS = (1 / 16, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 63 / 64, 1)
 _QUERIES_AT_ONCE = 32
 
 
-def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``(vec_id, vector)`` with ``floor(scale * x)`` for each component ``x`` of ``embedding``.
-
-    Embeddings that are null, or hold a null or non-finite component, are left out.
-    """
-    finite = embeddings.where("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
-    return finite.selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector")
-
-
 def top_k(
     queries: DataFrame, vectors: DataFrame, k: int = 5, shard_size: int = 8192, block_size: int = 8192
 ) -> DataFrame:
@@ -38,13 +30,14 @@ def top_k(
 
     Both inputs are rows ``(vec_id, vector)`` of integers. Ties go to the smaller id, and vectors with the
     query's own id are no candidates. Rows with a null anywhere take no part; repeated rows each do. A shorter
-    vector reads as filled with zeros, and a score beyond 64 bits as the nearest that fits. If either input
-    is empty, so is the result. One task holds about ``shard_size`` vectors and ``block_size`` queries.
+    vector reads as filled with zeros. Ranks are exact at any magnitude, and a score beyond 64 bits is shown as
+    the nearest that fits. If either input is empty, so is the result. One task holds about ``shard_size``
+    vectors and ``block_size`` queries.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries = scratch_table(_usable(queries).withColumn("query_no", F.monotonically_increasing_id()))
-    vectors = scratch_table(_usable(vectors).withColumn("row_no", F.monotonically_increasing_id()))
+    queries = scratch_table(complete_vectors(queries).withColumn("query_no", F.monotonically_increasing_id()))
+    vectors = scratch_table(complete_vectors(vectors).withColumn("row_no", F.monotonically_increasing_id()))
     shards, blocks = max(math.ceil(vectors.count() / shard_size), 1), max(math.ceil(queries.count() / block_size), 1)
     asked = queries.selectExpr(
         "*", f"pmod(xxhash64(query_no), {blocks}) AS block", f"explode(sequence(0L, {shards - 1})) AS shard"
@@ -57,8 +50,8 @@ def top_k(
         return _search_shard(block, shard.sort_by("vec_id"), k)
 
     cells = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
-    winners = cells.applyInArrow(search, "query_no bigint, query_id bigint, vec_id bigint, score bigint")
-    rank = "row_number() OVER (PARTITION BY query_no ORDER BY score DESC, vec_id) AS rank"
+    winners = cells.applyInArrow(search, "query_no bigint, query_id bigint, vec_id bigint, score bigint, exact binary")
+    rank = "row_number() OVER (PARTITION BY query_no ORDER BY exact DESC, vec_id) AS rank"
     return winners.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
@@ -119,15 +112,10 @@ def find_winners(
             return
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    complete = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return complete.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-
-
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     asking = winners = scores = np.zeros(0, dtype=np.int64)
     if len(block) and len(shard):
-        queries, vectors = _as_matrices(block["vector"].to_numpy(), shard["vector"].to_numpy())
+        queries, vectors = _as_matrices(block["vector"], shard["vector"])
         lists = SortedLists(vectors)
         found = find_winners(lists, shard["vec_id"].to_numpy(), queries, block["vec_id"].to_numpy(), k)
         asking, winners = map(np.concatenate, zip(*found))
@@ -138,16 +126,15 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
             "query_no": block["query_no"].take(asking),
             "query_id": block["vec_id"].take(asking),
             "vec_id": shard["vec_id"].take(winners),
-            "score": np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64),
+            "score": nearest_int64(scores),
+            "exact": sort_keys(scores),
         }
     )
 
 
-def _as_matrices(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+def _as_matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> list[np.ndarray]:
     """Both as matrices of one width: of floats if these hold every bound exactly, else of Python integers."""
-    rows = [*queries, *vectors]
-    matrix = np.zeros((len(rows), max(1, *map(len, rows))), dtype=np.int64)
-    for place, row in enumerate(rows):
-        matrix[place, : len(row)] = row
-    largest_bound = 8 * max(int(matrix.max()), -int(matrix.min())) ** 2 * matrix.shape[1] * len(vectors)
-    return np.split(matrix.astype(np.float64 if largest_bound < 2**53 else object), [len(queries)])
+    width = longest(queries, vectors)
+    matrices = as_matrix(queries, width), as_matrix(vectors, width)
+    largest_bound = 8 * magnitude(*matrices) ** 2 * width * len(vectors)
+    return [matrix.astype(np.float64 if largest_bound < 2**53 else object) for matrix in matrices]
