@@ -23,7 +23,7 @@ from shedflow.streaming import compaction
 from shedflow.streaming.dumps import close_deliveries, start_dump_sync
 from shedflow.streaming.edits import start_payload_edits
 from shedflow.streaming.feeds import read_feed
-from shedflow.streaming.results import start_lab_results, start_result_import, store_streamed_results
+from shedflow.streaming.results import start_lab_results, start_result_import
 from shedflow.streaming.storefront import start_cart_demand, start_notifications
 from shedflow.vocabulary import IDENTIFIER_LABEL, SECOND_IDENTIFIER_LABEL, SEX_TEST_PRODUCT, Conventions
 
@@ -120,6 +120,13 @@ def sync_orders(store: Store, given: Namespace) -> None:
     _report(published, skipped.groupBy("entity", "reason").count())
 
 
+@command("--staging", "--to")
+def reconcile(store: Store, given: Namespace) -> None:
+    """Check, order by order, that the store holds what a staged extract holds."""
+    report = sync.reconcile(store.spark, given.staging, given.store, given.to)
+    _report(report, report.table("verdict_counts"))
+
+
 @command("--database", "--bootstrap")
 def sync_database(store: Store, given: Namespace) -> None:
     """Merge the staged extract at --store into a SQL database."""
@@ -174,6 +181,18 @@ def enter_results(store: Store, given: Namespace) -> None:
     _report(results.enter_results(store, store.table("admin_requests")))
 
 
+@command("--output")
+def take_in_results(store: Store, given: Namespace) -> None:
+    """Apply the uploaded result files and the manual entries together, whether or not they are new."""
+    _report_results(results.take_in_results(store, store.table("uploads"), store.table("admin_requests")))
+
+
+@command("--output")
+def restore_results(store: Store, given: Namespace) -> None:
+    """Put back the recorded results that a sync has wiped."""
+    _report_results(results.restore_results(store))
+
+
 @command("--orders", "--output", *CONVENTIONS)
 def labels(store: Store, given: Namespace) -> None:
     """Publish the sample-bag labels."""
@@ -300,15 +319,9 @@ def close_dumps(store: Store, given: Namespace) -> None:
     _report(close_deliveries(store, given.through))
 
 
-@command("--output")
-def store_results(store: Store, given: Namespace) -> None:
-    """Write the streamed results into the item meta."""
-    _report(store_streamed_results(store))
-
-
 @command("tables", "--output")
 def compact(store: Store, given: Namespace) -> None:
-    """Merge the parts that appends have left of some tables."""
+    """Merge the parts of some tables, and cluster the large ones by their ids."""
     _report(compaction.compact(store, *given.tables))
 
 
@@ -321,6 +334,11 @@ def _preview(rows: DataFrame, *locations: str) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _report_results(published: Store) -> None:
+    has_run = published.has(results.RESULT_OUTCOMES)
+    _report(published, published.table(results.RESULT_OUTCOMES).groupBy("outcome").count() if has_run else None)
+
+
 def _report(published: Store, summary: DataFrame | None = None) -> None:
     print(f"{published.location} is at version {published.manifest.version}")
     if summary is not None:

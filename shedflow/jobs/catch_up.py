@@ -4,43 +4,23 @@ from pyspark.sql import DataFrame
 
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs.edits import write_edits
-from shedflow.jobs.ledger import RESULT_WRITES, not_yet_in
 from shedflow.jobs.payloads import write_form_upgrades
-from shedflow.jobs.results import write_latest_results
+from shedflow.jobs.results import RESULT_WRITES, write_files_and_entries
 from shedflow.operators import lab, results
-from shedflow.sources.result_files import refused_files, rejected_lines, result_files, result_lines
-from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.shop import live_shop
 from shedflow.sources.store import Store
 from shedflow.vocabulary import Conventions
 
-# The ids of a folder's files follow their names, so an id alone may mean another file in the next run.
-_FILE_KEY = ["upload_id", "uploaded_at", "file_name"]
-
 
 def catch_up(store: Store, uploads: DataFrame, requests: DataFrame, conventions: Conventions = Conventions()) -> Store:
-    """Upgrade the forms, then apply the edits, the result files and the manual entries that are new.
+    """Upgrade the forms, apply the edits that are new, and take in the result files and manual entries.
 
     Input may come late or again. The store ends the same however it is split over runs, because each
     edit and result takes effect by its own time; at equal times a manual entry beats a file. What cannot
-    be used goes to ``refused_result_files``, ``quarantined_result_lines``, ``invalid_result_entries`` and
-    ``rejected_edits``.
+    be used is quarantined as by ``take_in_results`` and ``apply_edits``.
     """
-    files = not_yet_in(result_files(uploads), store, "handled_result_files", _FILE_KEY)
-    entries = not_yet_in(results.entry_requests(requests), store, "handled_entries", "request_id")
-    with scratch_scope(store.spark):
-        lines = scratch_table(result_lines(files))
-        store = write_edits(write_form_upgrades(store, conventions), requests)
-        store = write_latest_results(store, results.file_writes(lines).union(results.manual_writes(entries)))
-        return store.publish(
-            append={
-                "handled_result_files": files.select(*_FILE_KEY),
-                "handled_entries": entries.select("request_id").distinct(),
-                "refused_result_files": refused_files(files),
-                "quarantined_result_lines": rejected_lines(lines),
-                "invalid_result_entries": entries.where("NOT valid").drop("valid").distinct(),
-            }
-        )
+    edited = write_edits(write_form_upgrades(store, conventions), requests)
+    return write_files_and_entries(edited, uploads, requests).commit()
 
 
 def status_with_sources(store: Store, conventions: Conventions = Conventions()) -> DataFrame:

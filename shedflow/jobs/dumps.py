@@ -128,10 +128,14 @@ def _totals(store: Store) -> dict:
     def whole(name: str) -> DataFrame:
         return (id_map(store) if name == "id_map" else store.table(name)).selectExpr("*", "1 AS sign")
 
-    return store_totals(whole, store.table("posts")).asDict()
+    return store_totals(whole).asDict() | _mark(store)
 
 
 def _totals_after(store: Store, earlier: Store, earlier_totals: dict) -> dict:
     """Only the files that have come or gone are counted."""
-    gained = store_totals(partial(store.growth, earlier=earlier), store.table("posts")).asDict()
-    return {name: value if name == "mark" else earlier_totals[name] + value for name, value in gained.items()}
+    gained = store_totals(partial(store.growth, earlier=earlier)).asDict()
+    return {name: earlier_totals[name] + value for name, value in gained.items()} | _mark(store)
+
+
+def _mark(store: Store) -> dict:
+    return {"mark": store.marks("posts")["posts"]["order_time"]}

@@ -1,79 +1,115 @@
-"""Bring lab results into the store, from files or from manual entry.
+"""Bring lab results into the store, from files, from manual entry, or from the store's own record of both.
 
-Whichever way a result comes, it is stored once and never replaces one that was written later.
+Every way in ends in ``write_results``. It takes each slot key's latest write, of those given and those recorded
+before, and stores it wherever the item meta says otherwise. An older write therefore never undoes a newer one,
+a repeated one changes nothing, and a result that a sync has wiped comes back when its key is written again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.functions.slot_keys import SLOT_KEY
-from shedflow.jobs.ledger import RESULT_WRITES, newer_results, not_yet_in, result_ledger
+from shedflow.jobs.ledger import not_yet_in
 from shedflow.operators import results
-from shedflow.operators.joins import lookup_join
-from shedflow.sources.result_files import rejected_lines, result_files, result_lines
+from shedflow.sources.layout import KeyRanges
+from shedflow.sources.result_files import refused_files, rejected_lines, result_files, result_lines
 from shedflow.sources.scratch import scratch_scope, scratch_table
-from shedflow.sources.store import Store
+from shedflow.sources.store import Store, Tables
 from shedflow.sources.uploads import read_upload_folder
 
+# The ledger: every write that has won its slot key, from a file, by hand or through a stream.
+RESULT_WRITES = "result_writes"
+# What the last run did to each slot key that it was given; see ``results.settle``.
+RESULT_OUTCOMES = "result_outcomes"
+
+# The ids of a folder's files follow their names, so an id alone may mean another file in the next run.
+_FILE_KEY = ["upload_id", "uploaded_at", "file_name"]
+
 
 def import_result_folder(spark: SparkSession, folder: str, live: str, output: str | None = None) -> Store:
     """Import a folder of result CSV files, oldest first; see ``import_results``."""
-    return import_results(Store.open(spark, live, output), read_upload_folder(spark, folder, "results"))
+    with scratch_scope(spark):
+        return import_results(Store.open(spark, live, output), read_upload_folder(spark, folder, "results"))
 
 
 def import_results(store: Store, uploads: DataFrame) -> Store:
     """Upsert the result uploads into ``order_itemmeta``.
 
-    ``imported_results`` lists all results with their winning line, ``rejected_result_lines`` holds the
-    malformed lines, and ``result_import_summary`` gives every file's verdict and counts.
+    ``rejected_result_lines`` holds the malformed lines, and ``result_import_summary`` gives every file's verdict
+    and counts. Both depend on the files alone, so importing them again reports the same.
     """
-    itemmeta, files = store.table("order_itemmeta"), result_files(uploads)
     with scratch_scope(store.spark):
+        files = result_files(uploads)
         lines = scratch_table(result_lines(files))
-        winners = newer_results(results.winning_lines(lines), store, "uploaded_at", "'file'", "upload_id", "line_no")
-        store = store.write(
-            {
-                "imported_results": results.imported_results(results.stored_results(itemmeta), winners),
-                "rejected_result_lines": rejected_lines(lines),
-                "result_import_summary": results.import_summary(files, lines, winners),
-            },
-            append=result_ledger(winners),
-        )
-        changes = results.store_results(itemmeta, store.table("imported_results"))
-        return store.publish(change={"order_itemmeta": changes})
+        return write_results(store, results.file_writes(lines), _import_reports(files, lines)).commit()
 
 
 def enter_results(store: Store, requests: DataFrame) -> Store:
-    """Apply the requests that set or clear a result to ``order_itemmeta``.
+    """Apply the requests that set or clear a result. ``invalid_result_entries`` gains those that name no slot."""
+    entries = results.entry_requests(requests)
+    return write_results(store, results.manual_writes(entries), append=_entry_records(store, entries)).commit()
+
 
-    Requests are recorded in ``handled_entries`` and never applied again. ``entered_results`` lists all
-    results with this run's last request, and ``invalid_result_entries`` gains the requests that name no slot.
+def take_in_results(store: Store, uploads: DataFrame, requests: DataFrame) -> Store:
+    """Apply result files and manual entries together, in one version. Either may have been received before.
+
+    The files are reported on as by ``import_results``. What cannot be used is quarantined once, in
+    ``refused_result_files``, ``quarantined_result_lines`` and ``invalid_result_entries``.
     """
-    itemmeta = store.table("order_itemmeta")
-    entries = not_yet_in(results.entry_requests(requests), store, "handled_entries", "request_id")
-    last = newer_results(results.last_entries(entries), store, "requested_at", "'manual'", "request_id")
-    store = store.write(
-        {"entered_results": results.entered_results(results.stored_results(itemmeta), last)},
-        append={
-            "invalid_result_entries": entries.where("NOT valid").drop("valid").distinct(),
-            "handled_entries": entries.select("request_id").distinct(),
-            **result_ledger(last),
-        },
-    )
+    return write_files_and_entries(store, uploads, requests).commit()
+
+
+def write_files_and_entries(store: Store, uploads: DataFrame, requests: DataFrame) -> Store:
+    """``take_in_results``, with the commit left to the caller."""
     with scratch_scope(store.spark):
-        changes = results.store_results(itemmeta, store.table("entered_results"), deletes="cleared")
-        return store.publish(change={"order_itemmeta": changes})
-
-
-def write_latest_results(store: Store, writes: DataFrame) -> Store:
-    """Store each key's greatest write, of these and all stored before, and leave the commit to the caller."""
-    itemmeta, cleared = store.table("order_itemmeta"), "source = 'manual' AND result = ''"
-    if store.has(RESULT_WRITES):
-        rivals = lookup_join(store.table(RESULT_WRITES), writes.select(*SLOT_KEY).distinct(), SLOT_KEY, "left_semi")
-        writes = writes.unionByName(rivals, allowMissingColumns=True)
-    fresh = newer_results(results.latest_writes(writes), store, "written_at", "source", "source_id", "line_no")
-    changed = fresh.selectExpr(*SLOT_KEY, "stamp", f"IF({cleared}, NULL, result) AS result", f"{cleared} AS cleared")
-    stored = results.stored_results(itemmeta).withColumnRenamed("result", "previous_result")
+        files, entries = result_files(uploads), results.entry_requests(requests)
+        lines = scratch_table(result_lines(files))
+        unseen = partial(not_yet_in, store=store, ledger="handled_result_files", key=_FILE_KEY)
+        records = {
+            "handled_result_files": unseen(files.select(*_FILE_KEY).distinct()),
+            "refused_result_files": unseen(refused_files(files)),
+            "quarantined_result_lines": rejected_lines(unseen(lines.where("outcome = 'rejected'"))),
+            **_entry_records(store, entries),
+        }
+        writes = results.file_writes(lines).union(results.manual_writes(entries))
+        return write_results(store, writes, _import_reports(files, lines), records)
+
+
+def restore_results(store: Store) -> Store:
+    """Put back every recorded result that the item meta no longer holds, without the files or requests."""
+    if not store.has(RESULT_WRITES):
+        return store
+    return write_results(store, store.table(RESULT_WRITES)).commit()
+
+
+def write_results(
+    store: Store, writes: DataFrame, replace: Tables | None = None, append: Tables | None = None
+) -> Store:
+    """Reconcile the slot keys of ``writes``, write other tables beside them, and leave the commit to the caller.
+
+    Of the item meta and the ledger, only the row groups that may hold these items are read.
+    """
     with scratch_scope(store.spark):
-        merged = scratch_table(changed.join(stored, SLOT_KEY, "left"))
-        changes = results.store_results(itemmeta, merged, deletes="cleared")
-        return store.write(change={"order_itemmeta": changes}, append=result_ledger(merged))
+        near = KeyRanges.of(writes.select("item_id"))
+        itemmeta = store.table("order_itemmeta").where(near.hold("order_item_id"))
+        recorded = store.table(RESULT_WRITES).where(near.hold("item_id")) if store.has(RESULT_WRITES) else None
+        settled = results.settle(writes, recorded, itemmeta)
+        store = store.write({RESULT_OUTCOMES: settled, **(replace or {})}, append=append)
+        settled = store.table(RESULT_OUTCOMES)
+        return store.write(
+            change={"order_itemmeta": results.store_results(itemmeta, settled, near.hold("order_item_id"))},
+            append={RESULT_WRITES: settled.where("is_new").select(*SLOT_KEY, "winner.*")},
+        )
+
+
+def _import_reports(files: DataFrame, lines: DataFrame) -> Tables:
+    summary = results.import_summary(files, lines)
+    return {"rejected_result_lines": rejected_lines(lines), "result_import_summary": summary}
+
+
+def _entry_records(store: Store, entries: DataFrame) -> dict[str, DataFrame]:
+    """What to append for the requests that ``handled_entries`` does not list yet."""
+    fresh = not_yet_in(entries, store, "handled_entries", "request_id")
+    invalid = fresh.where("NOT valid").drop("valid").distinct()
+    return {"handled_entries": fresh.select("request_id").distinct(), "invalid_result_entries": invalid}

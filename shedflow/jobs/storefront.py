@@ -49,9 +49,10 @@ def check_out(store: Store, cart_lines: DataFrame) -> Store:
         lines = scratch_table(cart.checked_out(assessed, shop.items))
         stored = lines.where("panel IS NOT NULL").drop("verdict", "has_item")
         rejected = lines.where("verdict != 'ok' OR NOT has_item")
+        panels = cart.panel_meta(stored, store.highest_id("order_itemmeta"))
         return store.publish(
             {"rejected_cart_lines": rejected.select("cart_line_id", "order_item_id", "verdict", "has_item")},
-            append={"order_itemmeta": cart.panel_meta(stored, shop.itemmeta), "stored_cart_lines": stored},
+            append={"order_itemmeta": panels, "stored_cart_lines": stored},
         )
 
 

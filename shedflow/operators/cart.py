@@ -112,7 +112,7 @@ def checked_out(assessed: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def panel_meta(stored_lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def panel_meta(stored_lines: DataFrame, highest_id: int) -> DataFrame:
     """One new item meta row per line, holding its serialized panel, with ids in the order of the lines."""
     panel = serialized.sequence(
         "panel",
@@ -126,7 +126,7 @@ def panel_meta(stored_lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
     rows = stored_lines.selectExpr(
         "order_item_id", f"{literal(PANEL_KEY)} AS meta_key", f"{panel} AS meta_value", "cart_line_id"
     )
-    return with_new_meta_ids(rows, itemmeta, ["cart_line_id"]).drop("cart_line_id")
+    return with_new_meta_ids(rows, highest_id, ["cart_line_id"]).drop("cart_line_id")
 
 
 def stored_specimens(stored_lines: DataFrame) -> DataFrame:

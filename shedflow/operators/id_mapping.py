@@ -10,30 +10,37 @@ The outcome is a *plan*: one narrow row per staged post or item, with
 - ``differs``: the live row with its id does not look like the same thing.
 """
 
-from pyspark.sql import DataFrame, Row
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.functions.sql import Sql
 from shedflow.operators.joins import lookup_join
-from shedflow.operators.measures import measure
 from shedflow.operators.ordering import number_rows
-from shedflow.operators.orders import IS_ORDER, IS_REFUND, ORDER_TIME
+from shedflow.operators.orders import IS_ORDER, IS_REFUND
+from shedflow.sources.layout import Marks
 from shedflow.sources.shop import Shop
 
 # True for an order, false for a refund and null for any other post.
 _ORDER_OR_REFUND: Sql = f"CASE WHEN {IS_ORDER} THEN true WHEN {IS_REFUND} THEN false END"
 
 
-def high_water_marks(live: Shop, id_map: DataFrame) -> Row:
-    """The time of the latest order as ``order_time``, and the highest ``post_id`` and ``item_id`` ever used."""
-    return measure(
-        live.posts.selectExpr("id AS post_id", f"{ORDER_TIME} AS order_time"),
-        live.items.selectExpr("order_item_id AS item_id"),
-        id_map.selectExpr("IF(entity = 'post', new_id, 0) AS post_id", "IF(entity = 'item', new_id, 0) AS item_id"),
-        order_time="CAST(max(order_time) AS string)",
-        post_id="greatest(max(post_id), 0)",
-        item_id="greatest(max(item_id), 0)",
-    )
+class HighWaterMarks(NamedTuple):
+    """The time of the latest live order, and the highest post and item ids that are in use or mapped to."""
+
+    order_time: str | None
+    post_id: int
+    item_id: int
+
+    @classmethod
+    def of(cls, marks: dict[str, Marks]) -> "HighWaterMarks":
+        """From the marks of the live tables and, if there is one, of the id map."""
+
+        def highest(table: str, entity: str) -> int:
+            return max(marks[table]["id"] or 0, marks.get("id_map", {}).get(entity) or 0, 0)
+
+        return cls(marks["posts"]["order_time"], highest("posts", "post"), highest("order_items", "item"))
 
 
 def flag_new_posts(staged_posts: DataFrame, mark: str | None, bootstrap: bool = False) -> DataFrame:
@@ -64,7 +71,7 @@ def increment(staged: Shop, mark: str | None, bootstrap: bool = False) -> DataFr
 
 
 def plan_posts(
-    staged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, marks: Row, bootstrap: bool = False
+    staged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, marks: HighWaterMarks, bootstrap: bool = False
 ) -> DataFrame:
     """The plan for the staged posts. ``is_order`` is false for a refund and null for other content."""
     staged = flag_new_posts(staged_posts, marks.order_time, bootstrap).selectExpr(

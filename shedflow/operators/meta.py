@@ -4,12 +4,13 @@ Keys may repeat within an owner. A *lookup* is the value of the row with the low
 empty text if that is null or there is no row.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.functions.sql import Sql, contains_any, literal, one_of
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import number_rows
+from shedflow.sources.layout import KeyRanges
 from shedflow.sources.store import RowChanges
 
 
@@ -52,25 +53,20 @@ def specimen_meta(itemmeta: DataFrame) -> DataFrame:
     return _by_item_id(lookup_join(details, numbered, "order_item_id", "left_semi"))
 
 
-def highest_meta_id(meta: DataFrame) -> Column:
-    """A scalar subquery for the id above which all ids are unused; at least 0."""
-    return meta.selectExpr("greatest(max(meta_id), 0)").scalar()
-
-
-def with_new_meta_ids(rows: DataFrame, meta: DataFrame, order: list[str]) -> DataFrame:
-    """Give rows consecutive ``meta_id``s, in ``order``, after all those of ``meta``."""
-    numbered = number_rows(rows.withColumn("_highest", highest_meta_id(meta)), order, "_no")
-    return numbered.selectExpr("_highest + _no AS meta_id", *rows.columns)
+def with_new_meta_ids(rows: DataFrame, highest_id: int, order: list[str]) -> DataFrame:
+    """Give rows consecutive ``meta_id``s, in ``order``, after the highest in use."""
+    return number_rows(rows, order, "_no").selectExpr(f"{highest_id}L + _no AS meta_id", *rows.columns)
 
 
 def upsert_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> RowChanges:
     """How the meta table takes ``changes``, which holds one ``meta_value`` per owner and ``meta_key``.
 
     The value replaces that of every row with its key, or else becomes a new row. ``affected`` is a
-    condition on ``meta_key`` that all changes meet, so that only those rows are searched.
-    ``changes`` is read several times, so it should be cheap to read.
+    condition on ``meta_key`` that all changes meet. Only such rows are searched, and only in the row groups
+    that may hold their owners. ``changes`` is read several times, so it should be cheap to read.
     """
     key = [owner_column(meta), "meta_key"]
+    affected = f"{affected} AND {KeyRanges.of(changes.select(key[0])).hold(key[0])}"
     stored = lookup_join(meta.where(affected), changes, key, "left_semi").groupBy(*key).agg(expr("true AS stored"))
     actions = changes.join(stored, key, "left").selectExpr("*", "false AS deletes", "stored IS NULL AS inserts")
     return change_meta(meta, actions, affected)
@@ -86,9 +82,11 @@ def change_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> RowChange
     values = changes.where("NOT deletes").select(*key, "meta_value")
     updated = lookup_join(meta.where(affected).drop("meta_value"), values, key)
     inserted = changes.where("inserts").selectExpr(*key, "meta_value")
-    return RowChanges(
-        changes.select(*key), lambda: updated.unionByName(with_new_meta_ids(inserted, meta, key)), within=affected
-    )
+
+    def added(highest_id: int) -> DataFrame:
+        return updated.unionByName(with_new_meta_ids(inserted, highest_id, key))
+
+    return RowChanges(changes.select(*key), added, within=affected)
 
 
 def _by_item_id(itemmeta: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from shedflow.vocabulary import DEFAULT_STATUSES, LINE_ITEM, ORDER, REFUND, REFU
 IS_ORDER: Sql = f"post_type = {literal(ORDER)}"
 IS_REFUND: Sql = f"post_type = {literal(REFUND)}"
 IS_ORDER_OR_REFUND: Sql = one_of("post_type", (ORDER, REFUND))
-ORDER_TIME: Sql = f"IF({IS_ORDER}, post_date_gmt, NULL)"
 HAS_DEFAULT_STATUS: Sql = one_of("order_status", DEFAULT_STATUSES)
 
 

@@ -12,6 +12,7 @@ from shedflow.functions.slot_keys import (
 )
 from shedflow.functions.sql import Sql
 from shedflow.functions.text import cleaned
+from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import change_meta
 from shedflow.operators.ordering import value_before
 from shedflow.sources.store import RowChanges
@@ -25,12 +26,8 @@ WRITE: Sql = "struct(written_at, source, source_id, line_no, result)"
 
 def stored_results(itemmeta: DataFrame) -> DataFrame:
     """One row per slot key in the item meta, with its first row's text and the number of its rows."""
-    parts = (expr(f"{part} AS {name}") for name, part in result_meta_key_parts("meta_key").items())
-    return (
-        itemmeta.where(is_result_meta_key("meta_key"))
-        .groupBy(expr("order_item_id AS item_id"), *parts)
-        .agg(expr("coalesce(min_by(meta_value, meta_id), '') AS result"), expr("count(*) AS copies"))
-    )
+    first = "coalesce(min_by(meta_value, meta_id), '') AS result"
+    return _result_rows(itemmeta).groupBy(*SLOT_KEY).agg(expr(first), expr("count(*) AS copies"))
 
 
 def with_results(slots: DataFrame, itemmeta: DataFrame) -> DataFrame:
@@ -38,38 +35,77 @@ def with_results(slots: DataFrame, itemmeta: DataFrame) -> DataFrame:
     return slots.join(stored_results(itemmeta).drop("copies"), SLOT_KEY, "left").fillna("", ["result"])
 
 
-def winning_lines(file_lines: DataFrame) -> DataFrame:
-    """For each slot key, the applied line that is last in upload order, even if its result is empty."""
+def settle(writes: DataFrame, recorded: DataFrame | None, itemmeta: DataFrame) -> DataFrame:
+    """Reconcile each slot key of ``writes`` with the writes ``recorded`` before and with its stored rows.
+
+    ``offered`` is the greatest of the given writes and ``winner`` the greatest of all, which ``is_new`` unless it is
+    recorded. ``result`` is the text to be stored, null where a manual entry clears it, and ``previous_result`` the
+    text that was, null without rows. ``outcome`` is ``unchanged``, or else ``written`` for a new winner and
+    ``restored`` for one that the item meta had lost. All three inputs shrink before their one shuffle.
+    """
+    items = writes.select("item_id").distinct()
+    stored = _result_rows(itemmeta).selectExpr(*SLOT_KEY, "struct(meta_id, coalesce(meta_value, '') AS text) AS stored")
+    earlier = (writes.limit(0) if recorded is None else recorded).selectExpr(*SLOT_KEY, f"{WRITE} AS recorded")
+    known = lookup_join(stored.unionByName(earlier, allowMissingColumns=True), items, "item_id", "left_semi")
     return (
-        file_lines.where("outcome = 'applied'")
+        writes.selectExpr(*SLOT_KEY, f"{WRITE} AS offered")
+        .unionByName(known, allowMissingColumns=True)
         .groupBy(*SLOT_KEY)
-        .agg(expr("max(struct(uploaded_at, upload_id, line_no, result)) AS line"))
-        .selectExpr(*SLOT_KEY, "line.*")
+        .agg(
+            *map(expr, ("max(offered) AS offered", "max(recorded) AS recorded", "min(stored).text AS previous_result")),
+            expr(f"bool_or({_clears('offered')}) AND count(stored) > 1 AS drops_copies"),
+        )
+        .where("offered IS NOT NULL")
+        .selectExpr("*", "greatest(offered, recorded) AS winner", "coalesce(offered > recorded, true) AS is_new")
+        .selectExpr("* EXCEPT (recorded)", f"IF({_clears('winner')}, NULL, winner.result) AS result")
+        .selectExpr("*", "IF(result <=> previous_result, 'unchanged', IF(is_new, 'written', 'restored')) AS outcome")
     )
 
 
-def imported_results(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """All results after an import, each with its text from before and the line that set it."""
-    return _beside_stored(stored, winners).selectExpr(
-        *SLOT_KEY, "coalesce(result, previous_result) AS result", "previous_result", "upload_id", "line_no"
-    )
-
+def store_results(itemmeta: DataFrame, settled: DataFrame, within: Sql) -> RowChanges:
+    """How the rows of ``settle`` change the item meta ``within`` a condition that all their items meet.
 
-def store_results(itemmeta: DataFrame, merged: DataFrame, deletes: Sql = "false") -> RowChanges:
-    """How ``imported_results`` or ``entered_results`` change the item meta. ``deletes`` drops a key's rows."""
-    changes = merged.where(f"{deletes} OR NOT (result <=> previous_result)").selectExpr(
+    An entry that clears a key removes all its rows, even where a later one sets it again.
+    """
+    changes = settled.where("outcome != 'unchanged' OR drops_copies").selectExpr(
         "item_id AS order_item_id",
         f"{RESULT_META_KEY} AS meta_key",
         "result AS meta_value",
-        f"{deletes} AS deletes",
-        f"result IS NOT NULL AND ({deletes} OR previous_result IS NULL) AS inserts",
+        "result IS NULL OR drops_copies AS deletes",
+        "result IS NOT NULL AND (previous_result IS NULL OR drops_copies) AS inserts",
+    )
+    return change_meta(itemmeta, changes, f"{has_result_prefix('meta_key')} AND {within}")
+
+
+def recovery_report(before_sync: DataFrame, after_sync: DataFrame, now: DataFrame, settled: DataFrame) -> DataFrame:
+    """What a sync did to each result and whether it is back, from three versions of the item meta.
+
+    A key that the sync changed is ``restored`` if it is among the rows of ``settle``. Without a write there is
+    nothing to restore it from, and it is ``gained``, ``lost`` or ``replaced``.
+    """
+    facts = settled.select(*SLOT_KEY, "winner.source", "winner.written_at")
+    versions = {"before_sync": before_sync, "after_sync": after_sync, "result": now}
+    for name, itemmeta in versions.items():
+        texts = stored_results(itemmeta).selectExpr(*SLOT_KEY, f"result AS {name}")
+        facts = facts.unionByName(texts, allowMissingColumns=True)
+    report = facts.groupBy(*SLOT_KEY).agg(*(expr(f"max({name}) AS {name}") for name in facts.drop(*SLOT_KEY).columns))
+    outcome = """CASE WHEN after_sync = before_sync THEN 'intact'
+                      WHEN source IS NOT NULL THEN 'restored'
+                      WHEN before_sync = '' THEN 'gained'
+                      WHEN after_sync = '' THEN 'lost'
+                      ELSE 'replaced' END AS outcome"""
+    return (
+        report.fillna("", list(versions))
+        .where(f"source IS NOT NULL OR concat({', '.join(versions)}) != ''")
+        .selectExpr(*SLOT_KEY, *versions, "source", "written_at", outcome)
     )
-    return change_meta(itemmeta, changes, has_result_prefix("meta_key"))
 
 
-def import_summary(files: DataFrame, file_lines: DataFrame, winners: DataFrame) -> DataFrame:
+def import_summary(files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Per file, its lines by outcome, and how many of the applied ones a later line ``superseded``."""
     outcomes = ("applied", "rejected", "ignored")
+    applied = file_lines.where("outcome = 'applied'")
+    winners = applied.groupBy(*SLOT_KEY).agg(expr("max(struct(uploaded_at, upload_id)).upload_id AS upload_id"))
     counts = (
         file_lines.select("upload_id", "outcome")
         .union(winners.selectExpr("upload_id", "'won'"))
@@ -101,27 +137,6 @@ def entry_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def last_entries(entries: DataFrame) -> DataFrame:
-    """Each slot key's last valid entry. ``result`` is null if it deletes; ``cleared`` is true if any entry did."""
-    return (
-        entries.where("valid")
-        .groupBy(*SLOT_KEY)
-        .agg(expr("max(struct(requested_at, request_id, result)) AS entry"), expr("bool_or(result = '') AS cleared"))
-        .selectExpr(*SLOT_KEY, "nullif(entry.result, '') AS result", "entry.* EXCEPT (result)", "cleared")
-    )
-
-
-def entered_results(stored: DataFrame, last: DataFrame) -> DataFrame:
-    """All results after manual entry, null where deleted, each with its earlier text and its last request."""
-    return _beside_stored(stored, last).selectExpr(
-        *SLOT_KEY,
-        "IF(request_id IS NULL, previous_result, result) AS result",
-        "previous_result",
-        "request_id",
-        "cleared IS TRUE AS cleared",
-    )
-
-
 def entry_outcomes(stored: DataFrame, entries: DataFrame) -> DataFrame:
     """What each request found and did. The stored text joins its key's history as the earliest entry."""
     entries = entries.distinct()
@@ -178,6 +193,11 @@ def _writes(
     )
 
 
-def _beside_stored(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    """Both sides are aggregates by slot key, so the join needs no shuffle of its own."""
-    return stored.selectExpr(*SLOT_KEY, "result AS previous_result").join(writes, SLOT_KEY, "full")
+def _result_rows(itemmeta: DataFrame) -> DataFrame:
+    parts = (f"{part} AS {name}" for name, part in result_meta_key_parts("meta_key").items())
+    rows = itemmeta.where(is_result_meta_key("meta_key"))
+    return rows.selectExpr("order_item_id AS item_id", *parts, "meta_id", "meta_value")
+
+
+def _clears(write: Sql) -> Sql:
+    return f"{write}.source = 'manual' AND {write}.result = ''"

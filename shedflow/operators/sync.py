@@ -3,49 +3,94 @@
 The source wins: a synced post or item takes the staged values and the staged meta rows, even where
 the live ones are newer, and that includes lab results (see ``sync_audits``). No live post or item is
 ever deleted, and no mapping ever changes.
+
+A run costs what its extract holds, not what the shop does. It reads only the row groups that may hold the
+extract's ids, and writes only the posts, items and owners' meta that differ from what is stored.
 """
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow import schemas
+from shedflow.functions.sql import Sql
 from shedflow.operators import id_mapping
+from shedflow.operators.digests import differing_owners, differing_rows
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import owner_column, with_new_meta_ids
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
-from shedflow.sources.shop import Shop
-from shedflow.sources.store import RowChanges
+from shedflow.sources.layout import KeyRanges, Marks, measure_marks
+from shedflow.sources.scratch import scratch_table
+from shedflow.sources.shop import SHOP_TABLES, Shop, id_map, live_shop
+from shedflow.sources.store import RowChanges, Store, together
 
 
-class Sync:
-    """One sync run. The two plans are computed on first use and kept; everything else derives from them lazily."""
+class _Outset(NamedTuple):
+    """What a run finds out first: the live tables' marks, and the post and item ids that the extract mentions."""
+
+    marks: dict[str, Marks]
+    post_ids: KeyRanges
+    item_ids: KeyRanges
 
-    def __init__(self, staged: Shop, live: Shop, id_map: DataFrame, *, bootstrap: bool = False):
+
+class Sync:
+    """One sync run. The two plans are computed on first use and kept; everything else derives from them lazily.
+
+    ``marks`` gives the high-water marks of the live tables and the map. Without it they are measured.
+    """
+
+    def __init__(
+        self,
+        staged: Shop,
+        live: Shop,
+        id_map: DataFrame,
+        *,
+        bootstrap: bool = False,
+        marks: Callable[[], dict[str, Marks]] | None = None,
+    ):
         self.staged = staged
         self.live = live
-        self._id_map = id_map
+        self._spark = id_map.sparkSession
         self._known_posts = id_map.where("entity = 'post'")
         self._known_items = id_map.where("entity = 'item'")
         self._bootstrap = bootstrap
+        self._read_marks = marks or (lambda: measure_marks({**live.tables(), "id_map": id_map}))
 
-    @cached_property
-    def marks(self) -> Row:
+    @classmethod
+    def into(cls, store: Store, staged: Shop, *, bootstrap: bool = False) -> "Sync":
+        """A run into a store, which knows its marks from when it was written."""
+        marks = partial(store.marks, *filter(store.has, (*SHOP_TABLES, "id_map")))
+        return cls(staged, live_shop(store), id_map(store), bootstrap=bootstrap, marks=marks)
+
+    @property
+    def marks(self) -> id_mapping.HighWaterMarks:
         """The live high-water marks from before the run."""
-        return id_mapping.high_water_marks(self.live, self._id_map)
+        return id_mapping.HighWaterMarks.of(self._outset.marks)
+
+    def highest_id(self, table: str) -> int:
+        """The id above which all of a live table's were unused before the run; at least 0."""
+        return max(self._outset.marks[table]["id"] or 0, 0)
 
     @cached_property
     def post_plan(self) -> DataFrame:
         """What becomes of each staged post; see ``id_mapping``."""
-        return id_mapping.plan_posts(self.staged.posts, self.live.posts, self._known_posts, self.marks, self._bootstrap)
+        near = self._outset.post_ids.hold
+        live = self.live.posts.where(near("id"))
+        known = self._known_posts.where(f"{near('old_id')} OR {near('new_id')}")
+        return id_mapping.plan_posts(self.staged.posts, live, known, self.marks, self._bootstrap)
 
     @cached_property
     def item_plan(self) -> DataFrame:
         """What becomes of each staged item, given where its order goes."""
+        near = self._outset.item_ids.hold
+        live = self.live.items.where(near("order_item_id"))
+        known = self._known_items.where(f"{near('old_id')} OR {near('new_id')}")
         planned = self.post_plan.selectExpr("old_id", "new_id", "is_new")
-        posts = planned.union(self._known_posts.selectExpr("old_id", "new_id", "false"))
-        return id_mapping.plan_items(self.staged.items, self.live.items, self._known_items, self.marks.item_id, posts)
+        posts = planned.union(self._mentioned_posts.selectExpr("old_id", "new_id", "false"))
+        return id_mapping.plan_items(self.staged.items, live, known, self.marks.item_id, posts)
 
     def increment(self) -> DataFrame:
         """The staged posts and items that count as new."""
@@ -70,7 +115,8 @@ class Sync:
         Of several staged posts with one target the highest id wins. Unrelated content at the target
         is left alone, and a deleted order is not brought back.
         """
-        live = self.live.posts.selectExpr("id AS new_id", "guid AS live_guid", f"{IS_ORDER_OR_REFUND} AS replaceable")
+        near = self.live.posts.where(self._live_post_ids.hold("id"))
+        live = near.selectExpr("id AS new_id", "guid AS live_guid", f"{IS_ORDER_OR_REFUND} AS replaceable")
         return (
             self._mapped_posts.groupBy("new_id")
             .agg(expr("max(old_id) AS id"), expr("max_by(is_new, old_id) AS is_new"))
@@ -80,7 +126,8 @@ class Sync:
 
     def written_posts(self) -> DataFrame:
         """The posts that the run updates or inserts, with their ``sync_action``."""
-        parents = self.post_map().selectExpr("old_id AS post_parent", "new_id AS new_parent")
+        mapped = id_mapping.extended_map(self._mentioned_posts, self.post_plan)
+        parents = mapped.selectExpr("old_id AS post_parent", "new_id AS new_parent")
         remapped = {
             "id": "new_id",
             "guid": "coalesce(live_guid, guid)",
@@ -114,12 +161,12 @@ class Sync:
         return kept.selectExpr(*schemas.ITEMS, "'kept' AS sync_action").union(self.written_items())
 
     def written_postmeta(self) -> DataFrame:
-        """The post meta rows that the run adds, under unused ids."""
-        return _with_unused_ids(remapped_meta(self.staged.postmeta, self.post_plan), self.live.postmeta)
+        """The staged post meta of all mapped posts, under unused ids."""
+        return _with_unused_ids(remapped_meta(self.staged.postmeta, self.post_plan), self.highest_id("postmeta"))
 
     def written_itemmeta(self) -> DataFrame:
-        """The item meta rows that the run adds, under unused ids."""
-        return _with_unused_ids(remapped_meta(self.staged.itemmeta, self.item_plan), self.live.itemmeta)
+        """The staged item meta of all mapped items, under unused ids."""
+        return _with_unused_ids(remapped_meta(self.staged.itemmeta, self.item_plan), self.highest_id("order_itemmeta"))
 
     def postmeta(self) -> DataFrame:
         """All post meta after the run, with each row's ``origin`` and ``source_meta_id``."""
@@ -130,21 +177,52 @@ class Sync:
         return self.written_itemmeta().unionByName(_kept_meta(self.live.itemmeta, self.item_plan))
 
     def changes(self) -> dict[str, RowChanges]:
-        """What each of the four tables loses and gains."""
+        """What each of the four tables loses and gains. An owner whose pairs stay the same keeps its rows and ids."""
+
+        def of_posts() -> list[RowChanges]:
+            near, staged_meta = self._live_post_ids.hold, remapped_meta(self.staged.postmeta, self.post_plan)
+            return together(
+                self._spark,
+                lambda: _row_changes(self.written_posts(), self.live.posts, f"{IS_ORDER_OR_REFUND} AND {near('id')}"),
+                lambda: _meta_changes(staged_meta, self.live.postmeta, self.post_plan, near("post_id")),
+            )
 
-        def live_ids(plan: DataFrame, name: str) -> DataFrame:
-            return plan.where("origin IS NOT NULL").selectExpr(f"new_id AS {name}")
+        def of_items() -> list[RowChanges]:
+            near = self._live_item_ids.hold("order_item_id")
+            staged_meta = remapped_meta(self.staged.itemmeta, self.item_plan)
+            return together(
+                self._spark,
+                lambda: _row_changes(self.written_items(), self.live.items, near),
+                lambda: _meta_changes(staged_meta, self.live.itemmeta, self.item_plan, near),
+            )
 
-        return {
-            "posts": RowChanges(live_ids(self._mapped_posts, "id"), self.written_posts, within=IS_ORDER_OR_REFUND),
-            "postmeta": RowChanges(live_ids(self.post_plan, "post_id"), self.written_postmeta),
-            "order_items": RowChanges(live_ids(self._mapped_items, "order_item_id"), self.written_items),
-            "order_itemmeta": RowChanges(live_ids(self.item_plan, "order_item_id"), self.written_itemmeta),
-        }
+        # Both sides need the plan for the posts, so it is made before they part.
+        posts, items = together(self.post_plan.sparkSession, of_posts, of_items)
+        return dict(zip(SHOP_TABLES, [*posts, *items]))
+
+    @cached_property
+    def _outset(self) -> _Outset:
+        posts, items = self.staged.posts, self.staged.items
+        post_ids = posts.select("id").union(posts.select("post_parent")).union(items.select("order_id"))
+        covers = (partial(KeyRanges.of, ids) for ids in (post_ids, items.select("order_item_id")))
+        return _Outset(*together(self._spark, self._read_marks, *covers))
+
+    @cached_property
+    def _live_post_ids(self) -> KeyRanges:
+        return KeyRanges.of(self.post_plan.select("new_id"))
+
+    @cached_property
+    def _live_item_ids(self) -> KeyRanges:
+        return KeyRanges.of(self.item_plan.select("new_id"))
+
+    @property
+    def _mentioned_posts(self) -> DataFrame:
+        return self._known_posts.where(self._outset.post_ids.hold("old_id"))
 
     @cached_property
     def _item_targets(self) -> DataFrame:
-        live = self.live.items.selectExpr("order_item_id AS new_id", "true AS present")
+        near = self.live.items.where(self._live_item_ids.hold("order_item_id"))
+        live = near.selectExpr("order_item_id AS new_id", "true AS present")
         return (
             self._mapped_items.groupBy("new_id")
             .agg(
@@ -181,10 +259,22 @@ def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup_join(staged_meta, mapped, owner).selectExpr("meta_id", f"new_id AS {owner}", "meta_key", "meta_value")
 
 
-def _with_unused_ids(meta: DataFrame, live_meta: DataFrame) -> DataFrame:
+def _row_changes(written: DataFrame, live: DataFrame, within: Sql) -> RowChanges:
+    changed = scratch_table(differing_rows(written, live.where(within)))
+    return RowChanges(changed.select(live.columns[0]), lambda _: changed, within)
+
+
+def _meta_changes(staged_meta: DataFrame, live_meta: DataFrame, plan: DataFrame, within: Sql) -> RowChanges:
+    owner = owner_column(live_meta)
+    replaced = lookup_join(live_meta.where(within), refreshed_owners(plan, owner), owner, "left_semi")
+    changed = scratch_table(differing_owners(replaced, staged_meta))
+    return RowChanges(changed, partial(_with_unused_ids, lookup_join(staged_meta, changed, owner, "left_semi")), within)
+
+
+def _with_unused_ids(meta: DataFrame, highest_id: int) -> DataFrame:
     """Dense ids that ascend within an owner. An owner's rows thus share a file, which keeps later changes small."""
     rows = meta.selectExpr("* EXCEPT (meta_id)", "'staged' AS origin", "meta_id AS source_meta_id")
-    return with_new_meta_ids(rows, live_meta, [owner_column(meta), "source_meta_id"])
+    return with_new_meta_ids(rows, highest_id, [owner_column(meta), "source_meta_id"])
 
 
 def _kept_meta(live_meta: DataFrame, plan: DataFrame) -> DataFrame:

@@ -26,6 +26,61 @@ entries AS (
     FROM typed
 )"""
 
+# Every applied line and valid entry as ``writes``, and each slot key's greatest as ``winners``.
+WRITES = rf"""{_ENTRIES},
+raw_lines AS (
+    SELECT upload_id, uploaded_at, unnest(lines) AS line, generate_subscripts(lines, 1)::INTEGER AS line_no
+    FROM (SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+          FROM uploads WHERE upload_type = 'results')
+),
+cut_lines AS (
+    SELECT *, list_transform(
+        list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
+                       lambda raw: regexp_extract(raw, '(?s)^(?:"((?:[^"]|"")*)"?)?(.*)', ['quoted', 'plain'])),
+        lambda cell: trim(replace(cell.quoted, '""', '"') || cell.plain, E' \t\n\r' || chr(0) || chr(11))) AS cells
+    FROM raw_lines
+),
+keyed_lines AS (
+    SELECT upload_id, l.uploaded_at, l.line_no, coalesce(l.cells[list_position(header.cells, 'Result')], '') AS result,
+           regexp_extract(l.cells[list_position(header.cells, 'Unique ID')],
+                          '^(\d{{1,18}})-([MS])_(\d{{1,9}})_(\d{{1,9}})$', ['item', 'kind', 'n', 'k']) AS key
+    FROM cut_lines l JOIN cut_lines header USING (upload_id)
+    WHERE l.line_no > 1 AND header.line_no = 1 AND list_has_all(header.cells, ['Unique ID', 'Result'])
+),
+writes AS (
+    SELECT try_cast(key.item AS BIGINT) AS item_id, key.kind, try_cast(key.n AS INTEGER) AS specimen_no,
+           try_cast(key.k AS INTEGER) AS test_idx, uploaded_at AS written_at, 'file' AS source,
+           upload_id AS source_id, line_no, result AS written
+    FROM keyed_lines WHERE item_id > 0
+    UNION ALL
+    SELECT item_id, kind, specimen_no, test_idx, requested_at, 'manual', request_id, NULL, new_result
+    FROM entries WHERE is_valid
+),
+winners AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id, kind, specimen_no, test_idx) AS writes FROM writes
+    QUALIFY row_number() OVER (PARTITION BY item_id, kind, specimen_no, test_idx
+                               ORDER BY written_at DESC, source DESC, source_id DESC, line_no DESC) = 1
+)"""
+
+RESULT_IMPORT_SQL = f"""
+WITH {WRITES},
+last_lines AS (
+    SELECT * FROM writes WHERE source = 'file'
+    QUALIFY row_number() OVER (
+        PARTITION BY item_id, kind, specimen_no, test_idx ORDER BY written_at DESC, source_id DESC, line_no DESC) = 1
+)
+SELECT item_id, kind, specimen_no, test_idx, coalesce(written, stored.result) AS result,
+       stored.result AS previous_result, source_id AS upload_id, line_no
+FROM stored FULL JOIN last_lines USING (item_id, kind, specimen_no, test_idx)
+"""
+
+STREAM_LAB_RESULTS_SQL = f"""
+WITH {WRITES}
+SELECT item_id, kind, specimen_no, test_idx, coalesce(written, stored.result) AS result,
+       coalesce(source, 'stored') AS source, written_at, coalesce(winners.writes, 0) AS writes
+FROM stored FULL JOIN winners USING (item_id, kind, specimen_no, test_idx)
+"""
+
 RESULT_ENTRY_SQL = f"""
 WITH {_ENTRIES},
 latest AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.sync import reserve_ids, sync_orders
+from shedflow.jobs.sync import reconcile, reserve_ids, sync_orders
 from shedflow.operators import sync_audits
 from shedflow.operators.sync import Sync
 from shedflow.plans.trial import trial_store
@@ -72,6 +72,12 @@ def sync_lost_results(spark: SparkSession, path: str) -> DataFrame:
     return sync_audits.lost_results(_sync(Store.open(spark, path)))
 
 
+def sync_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Run one sync, and tell for each staged order and refund whether the published store holds the same."""
+    published = sync_orders(spark, path, path, scratch_path(spark, "trial"))
+    return reconcile(spark, path, published.location, scratch_path(spark, "report")).table("reconciled_posts")
+
+
 def store_integrity(spark: SparkSession, path: str) -> DataFrame:
     """The broken references among the live tables and the id map."""
     store = Store.open(spark, path)
@@ -79,4 +85,4 @@ def store_integrity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _sync(store: Store) -> Sync:
-    return Sync(staged_shop(store), live_shop(store), id_map(store))
+    return Sync.into(store, staged_shop(store))

@@ -1,6 +1,6 @@
 """The sync queries stated as plain DuckDB SQL. The tests hold the Spark versions to these."""
 
-from shedflow.plans.results_sql import STORED_RESULTS_SQL
+from shedflow.plans.results_sql import STORED_RESULTS_SQL, WRITES
 
 _RUN = """
 live_orders AS (SELECT * FROM posts WHERE post_type IN ('shop_order', 'shop_order_refund')),
@@ -147,6 +147,73 @@ FROM live LEFT JOIN synced USING (item_id, kind, specimen_no, test_idx)
 WHERE live.result NOT IN ('', coalesce(synced.result, ''))
 """
 
+RESULT_RECOVERY_SQL = f"""
+WITH {_RUN}, {WRITES},
+merged_itemmeta AS (SELECT *, owner_id AS order_item_id FROM merged_meta WHERE entity = 'item'),
+synced AS ({STORED_RESULTS_SQL.replace("FROM order_itemmeta", "FROM merged_itemmeta")}),
+texts AS (
+    SELECT item_id, kind, specimen_no, test_idx, coalesce(written, stored.result, '') AS before_sync,
+           IF(item_id IN (SELECT new_id FROM refreshing WHERE entity = 'item'), coalesce(synced.result, ''),
+              before_sync) AS after_sync,
+           written, source, written_at
+    FROM stored
+    FULL JOIN winners USING (item_id, kind, specimen_no, test_idx)
+    FULL JOIN synced USING (item_id, kind, specimen_no, test_idx)
+)
+SELECT * EXCLUDE (written, source, written_at), coalesce(written, after_sync) AS result, source, written_at,
+       CASE WHEN after_sync = before_sync THEN 'intact' WHEN source IS NOT NULL THEN 'restored'
+            WHEN before_sync = '' THEN 'gained' WHEN after_sync = '' THEN 'lost' ELSE 'replaced' END AS outcome
+FROM texts
+WHERE source IS NOT NULL OR before_sync != '' OR after_sync != ''
+"""
+
+SYNC_RECONCILIATION_SQL = f"""
+WITH {_RUN},
+staged_pairs AS (
+    SELECT entity, owner_id, list([meta_key, meta_value] ORDER BY meta_id) AS pairs FROM staged_meta GROUP BY ALL
+),
+live_pairs AS (
+    SELECT entity, owner_id, list([meta_key, meta_value] ORDER BY meta_id) AS pairs FROM merged_meta GROUP BY ALL
+),
+same_meta AS (
+    SELECT r.entity, old_id FROM refreshing r
+    LEFT JOIN staged_pairs s ON s.entity = r.entity AND s.owner_id = old_id
+    LEFT JOIN live_pairs l ON l.entity = r.entity AND l.owner_id = new_id
+    WHERE s.pairs IS NOT DISTINCT FROM l.pairs
+),
+compared AS (
+    SELECT s.id AS old_id, l.id AS live_id,
+           l.id IS NOT NULL AND struct_insert(
+               struct_update(s, id := l.id, guid := l.guid, post_parent := coalesce(parent.new_id, s.post_parent)),
+               sync_action := l.sync_action) IS NOT DISTINCT FROM l AS post_equal,
+           l.id IS NOT NULL AND s.id IN (SELECT old_id FROM same_meta WHERE entity = 'post') AS meta_equal
+    FROM staged_orders s
+    LEFT JOIN post_map m ON m.old_id = s.id
+    LEFT JOIN post_map parent ON parent.old_id = s.post_parent
+    LEFT JOIN merged_posts l ON l.id = m.new_id AND l.post_type IN ('shop_order', 'shop_order_refund')
+),
+compared_items AS (
+    SELECT p.old_id, l.order_item_id AS found_id,
+           (s.order_item_name, s.order_item_type) = (l.order_item_name, l.order_item_type)
+           AND s.order_item_id IN (SELECT old_id FROM same_meta WHERE entity = 'item') AS is_same
+    FROM compared p
+    JOIN staged_items s ON s.order_id = p.old_id
+    LEFT JOIN item_map m ON m.old_id = s.order_item_id
+    LEFT JOIN merged_items l ON l.order_item_id = m.new_id AND l.order_id = live_id
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM compared_items WHERE old_id = p.old_id AND found_id IS NULL) AS items_missing,
+           (SELECT count(found_id) FROM compared_items WHERE old_id = p.old_id AND NOT is_same) AS items_changed,
+           (SELECT count(*) FROM merged_items WHERE order_id = live_id AND NOT EXISTS (
+                FROM compared_items WHERE old_id = p.old_id AND found_id = order_item_id)) AS items_extra
+    FROM compared p
+)
+SELECT *, CASE WHEN live_id IS NULL THEN 'missing'
+               WHEN post_equal AND meta_equal AND items_missing + items_changed + items_extra = 0 THEN 'equal'
+               ELSE 'differs' END AS verdict
+FROM counted
+"""
+
 STORE_INTEGRITY_SQL = """
 WITH synced AS (SELECT id FROM posts WHERE post_type IN ('shop_order', 'shop_order_refund')),
 items AS (SELECT order_item_id FROM order_items)

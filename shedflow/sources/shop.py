@@ -24,6 +24,10 @@ class Shop:
         """A shop of DataFrames, given under the names in ``SHOP_TABLES``."""
         return cls(tables.__getitem__, conventions)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All four, under the names in ``SHOP_TABLES``."""
+        return dict(zip(SHOP_TABLES, (self.posts, self.postmeta, self.items, self.itemmeta)))
+
     @cached_property
     def posts(self) -> DataFrame:
         return self._read("posts")

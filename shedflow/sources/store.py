@@ -3,6 +3,7 @@
 A plain store is a folder of ``<table>.parquet``. Publishing never touches existing files: it writes
 what has changed to a new subfolder, and then one manifest, ``versions/<n>.json``, that lists the parts
 of every table. Readers follow the latest manifest, so a job that stops halfway has changed nothing.
+``layout`` says how rows are arranged within the parts.
 """
 
 import dataclasses
@@ -21,6 +22,7 @@ from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from shedflow import schemas
+from shedflow.sources import layout
 from shedflow.sources.files import Folder
 
 type Tables = Mapping[str, DataFrame]
@@ -30,11 +32,12 @@ type Tables = Mapping[str, DataFrame]
 class RowChanges:
     """A table loses the rows ``within`` a condition that match a row of keys in ``removed``, and gains ``added``.
 
-    ``added`` is called beside the search for the lost rows, since numbering new rows takes jobs of its own.
+    The search for the lost rows reads only the row groups that ``within`` allows. ``added`` is called beside it,
+    with the table's highest id, since numbering new rows takes jobs of its own.
     """
 
     removed: DataFrame
-    added: Callable[[], DataFrame]
+    added: Callable[[int], DataFrame]
     within: str = "true"
 
     def among(self, rows: DataFrame, how: str) -> DataFrame:
@@ -54,6 +57,7 @@ class Manifest:
     branched_at: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    marks: dict[str, layout.Marks | None] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
@@ -65,6 +69,7 @@ class Store:
         self.spark = spark
         self.location = location
         self.manifest = manifest
+        self._marks = dict(manifest.marks)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, output: str | None = None) -> "Store":
@@ -94,6 +99,15 @@ class Store:
         """Read a table with its published or else its declared schema."""
         return self._read(name, self._parts(name))
 
+    def marks(self, *names: str) -> dict[str, layout.Marks]:
+        """The tables' high-water marks. Only those that no version has recorded take a scan, all in one job."""
+        self._marks |= layout.measure_marks({name: self.table(name) for name in names if not self._marks.get(name)})
+        return {name: self._marks[name] for name in names}
+
+    def highest_id(self, name: str) -> int:
+        """The id above which all of a table's are unused; at least 0."""
+        return max(self.marks(name)[name]["id"] or 0, 0) if "id" in layout.MARKS.get(name, ()) else 0
+
     def fingerprint(self, *names: str) -> int:
         """A number that changes whenever a file of these tables does. No file is opened for it."""
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -128,18 +142,30 @@ class Store:
         """
         folder = f"{self.location}/v{self.manifest.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-        def write_table(name: str, rows: DataFrame | RowChanges) -> tuple[str, list[str], dict]:
-            kept = self._parts(name) if name in (append or {}) and self.has(name) else []
+        def write_table(name: str, rows: DataFrame | RowChanges) -> dict:
+            path, kept, marks, lost = f"{folder}/{name}.parquet", [], {}, []
             if isinstance(rows, RowChanges):
-                kept, rows = self._split(name, rows)
-            rows.write.partitionBy(*partition_by).parquet(f"{folder}/{name}.parquet")
-            return name, [*kept, f"{folder}/{name}.parquet"], rows.schema.jsonValue()
+                kept, rows, lost = self._split(name, rows)
+                marks = self._marks.get(name)
+            elif name in (append or {}) and self.has(name):
+                kept, marks = self._parts(name), self._marks.get(name)
+            if partition_by or name not in layout.SORT_KEYS:
+                rows.write.partitionBy(*partition_by).parquet(path)
+                return {"parts": [*kept, path], "schemas": rows.schema.jsonValue(), "marks": None}
+            size, gained = layout.write_sorted(name, rows, path)
+            return {
+                "parts": [*kept, path] if size or not kept else kept,
+                "schemas": rows.schema.jsonValue(),
+                "marks": None if marks is None else layout.marks_after(marks, lost, gained),
+            }
 
         tables = {**(replace or {}), **(append or {}), **(change or {})}
-        written = together(self.spark, *(partial(write_table, *table) for table in tables.items()))
+        written = dict(zip(tables, together(self.spark, *(partial(write_table, *table) for table in tables.items()))))
         return self._changed(
-            parts=self.manifest.parts | {name: parts for name, parts, _ in written},
-            schemas=self.manifest.schemas | {name: schema for name, _, schema in written},
+            **{
+                listing: getattr(self.manifest, listing) | {name: entry[listing] for name, entry in written.items()}
+                for listing in ("parts", "schemas", "marks")
+            }
         )
 
     def commit(self, **note) -> "Store":
@@ -179,16 +205,19 @@ class Store:
         schema = StructType.fromJson(published) if published else schemas.ddl(schemas.TABLES[name])
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _split(self, name: str, changes: RowChanges) -> tuple[list[str], DataFrame]:
-        """The files that the changes leave alone, and the rows that take the place of the others."""
+    def _split(self, name: str, changes: RowChanges) -> tuple[list[str], DataFrame, list[layout.Marks]]:
+        """The files that stay, the rows that take the place of the others, and the marks of the rows that each loses."""
+        table = self.table(name)
 
-        def touched_files() -> set[str]:
-            located = changes.among(self.table(name).select("*", "_metadata.file_path"), "left_semi")
-            return {_as_path(uri) for (uri,) in located.select("file_path").distinct().collect()}
+        def losses() -> dict[str, layout.Marks]:
+            located = changes.among(table.where(changes.within).select("*", "_metadata.file_path"), "left_semi")
+            by_file = located.groupBy("file_path").agg(expr("count(*)"), *layout.mark_columns(name))
+            return {_as_path(row.file_path): row.asDict() for row in by_file.collect()}
 
-        touched, added = together(self.spark, touched_files, changes.added)
-        kept = changes.among(self._read(name, sorted(touched)), "left_anti")
-        return sorted(self._files(name) - touched), kept.union(added.selectExpr(*kept.columns))
+        lost, added = together(self.spark, losses, lambda: changes.added(self.highest_id(name)))
+        kept = changes.among(self._read(name, sorted(lost)), "left_anti")
+        untouched = set(map(_as_path, table.inputFiles())) - lost.keys()
+        return sorted(untouched), kept.union(added.selectExpr(*kept.columns)), list(lost.values())
 
 
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

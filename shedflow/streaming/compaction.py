@@ -1,8 +1,12 @@
 """Merge the many small parts that appends leave. Nothing does this by itself: run it between batches."""
 
+from pyspark.sql import DataFrame
+
 from shedflow.jobs.dumps import delivery_log
 from shedflow.jobs.edits import BASES, newest_per_item
+from shedflow.jobs.results import RESULT_WRITES
 from shedflow.operators.results import latest_writes
+from shedflow.sources.layout import SORT_KEYS
 from shedflow.sources.store import Store
 from shedflow.streaming.dumps import INBOX
 from shedflow.streaming.edits import CURRENT
@@ -13,6 +17,8 @@ from shedflow.streaming.storefront import DEMAND, summed_demand
 def compact(store: Store, *tables: str) -> Store:
     """Write each table again as one part, without the rows that no reader needs any more.
 
+    The tables with ``SORT_KEYS`` are cut into disjoint ranges of these, so that each id lies in as few files as
+    can be. Do that once for tables that were written elsewhere, and again when many small parts have gathered.
     The ``outbox`` is refused, because a mailer that picks up new files would send everything again.
     """
     if "outbox" in tables:
@@ -23,7 +29,12 @@ def compact(store: Store, *tables: str) -> Store:
         CURRENT: newest_per_item,
         FILE_RESULTS: latest_writes,
         LAB_RESULTS: latest_writes,
+        RESULT_WRITES: lambda writes: latest_writes(writes.selectExpr("*", "0 AS writes")).drop("writes"),
         DEMAND: summed_demand,
     }
     needed = {name: shrink[name](store.table(name)) if name in shrink else store.table(name) for name in tables}
-    return store.publish({name: rows.hint("rebalance") for name, rows in needed.items()})
+    return store.publish({name: _arranged(name, rows) for name, rows in needed.items()})
+
+
+def _arranged(name: str, rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*SORT_KEYS[name]) if name in SORT_KEYS else rows.hint("rebalance")

@@ -1,17 +1,16 @@
 """Keep lab results current from a feed of files, or from files and manual entry together.
 
 A write carries its own time and tie-breakers into the table, and the greatest one counts. The outcome
-is therefore the same in whatever order, and in whatever batches, the writes arrive.
+is therefore the same in whatever order, and in whatever batches, the writes arrive. Each batch also
+reconciles its slot keys in ``order_itemmeta``, in the same version, so the documents show them at once.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs.ledger import not_yet_in
-from shedflow.jobs.results import write_latest_results
+from shedflow.jobs.results import write_results
 from shedflow.operators.results import (
     RESULT_STATUS,
     entry_requests,
@@ -57,35 +56,23 @@ def lab_results(store: Store) -> DataFrame:
     return _current(store, LAB_RESULTS).select(*SLOT_KEY, "result", "source", "written_at", "writes")
 
 
-def store_streamed_results(store: Store) -> Store:
-    """Write what both streams have received so far into ``order_itemmeta``, where the documents read results.
-
-    That rewrites files of the table, which is why the streams leave it to be done now and then. A write is
-    stored once, and never over a later one.
-    """
-    tables = [store.table(name).where("source != 'stored'") for name in (FILE_RESULTS, LAB_RESULTS) if store.has(name)]
-    return write_latest_results(store, reduce(DataFrame.unionByName, tables)).commit() if tables else store
-
-
 def _import_files(store: Store, uploads: DataFrame) -> Store:
     files = result_files(uploads)
     lines = scratch_table(result_lines(files))
     quarantined = {"refused_result_files": refused_files(files), "quarantined_result_lines": rejected_lines(lines)}
-    return _upsert(store, FILE_RESULTS, file_writes(lines), **quarantined)
+    writes = file_writes(lines)
+    return write_results(store, writes, append={FILE_RESULTS: latest_writes(writes), **quarantined}).commit()
 
 
 def _apply_writes(store: Store, writes: DataFrame) -> Store:
-    """Only requests are ever logged twice, so only they are checked against a ledger."""
+    """Only requests are ever logged twice, so only they are checked against a ledger before they are counted."""
     manual = not_yet_in(writes.where("source = 'manual'"), store, "counted_entries", "source_id").distinct()
-    fresh = writes.where("source = 'file'").unionByName(manual)
-    return _upsert(store, LAB_RESULTS, fresh, counted_entries=manual.select("source_id"))
-
-
-def _upsert(store: Store, table: str, writes: DataFrame, **side_tables: DataFrame) -> Store:
-    """The first batch brings the stored results along; later ones add only their own keys."""
-    rows = writes if store.has(table) else writes.unionByName(stored_writes(store.table("order_itemmeta")))
-    return store.publish(append={table: latest_writes(rows), **side_tables})
+    counted = latest_writes(writes.where("source = 'file'").unionByName(manual))
+    added = {LAB_RESULTS: counted, "counted_entries": manual.select("source_id")}
+    return write_results(store, writes, append=added).commit()
 
 
 def _current(store: Store, table: str) -> DataFrame:
-    return latest_writes(store.table(table)) if store.has(table) else stored_writes(store.table("order_itemmeta"))
+    """The stream's own keys, and all others as they are stored now."""
+    stored = stored_writes(store.table("order_itemmeta"))
+    return latest_writes(stored.unionByName(store.table(table))) if store.has(table) else stored

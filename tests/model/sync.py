@@ -4,7 +4,7 @@ from collections import Counter
 from functools import cache
 from types import SimpleNamespace
 
-from tests.model.results import results_by_key
+from tests.model.results import results_by_key, writes_in_order
 from tests.model.values import SYNCED, Tables, grouped
 
 
@@ -183,6 +183,49 @@ def sync_lost_results(tables):
             yield *key, before, after, "changed" if after else "erased"
 
 
+def result_recovery(tables):
+    winners = {key: (text, source, time) for key, source, time, text in writes_in_order(tables)}
+    item_map = synced(tables).maps["item"]
+    wiped = {item_map[item.order_item_id][0] for item in tables.staged_items if item.order_item_id in item_map}
+    for key in {*winners, *results_by_key(tables), *results_by_key(synced(tables))}:
+        before = winners[key][0] if key in winners else results_by_key(tables).get(key, "")
+        after = results_by_key(synced(tables)).get(key, "") if key[0] in wiped else before
+        outcomes = {"intact": after == before, "restored": key in winners, "gained": not before, "lost": not after}
+        if key in winners or before or after:
+            outcome = next((name for name, applies in outcomes.items() if applies), "replaced")
+            yield *key, before, after, *winners.get(key, (after, None, None)), outcome
+
+
+def sync_reconciliation(tables):
+    def pairs(rows, owner):
+        of_owner = grouped(sorted(rows, key=lambda row: row.meta_id), owner)
+        return lambda key: [(row.meta_key, row.meta_value) for row in of_owner[key]]
+
+    after = synced(tables)
+    post_map, item_map = ({old: new for old, (new, _) in after.maps[entity].items()} for entity in ("post", "item"))
+    staged_meta = pairs(tables.staged_meta, lambda row: (row.entity, row.owner_id))
+    postmeta = pairs(after.postmeta, lambda row: row.post_id)
+    itemmeta = pairs(after.order_itemmeta, lambda row: row.order_item_id)
+    staged_items = grouped((tuple(vars(item).values()) for item in tables.staged_items), lambda item: item[3])
+    live_items = grouped((tuple(vars(item).values()) for item in after.order_items), lambda item: item[3])
+    orders = {post.id: post for post in after.posts if post.post_type in SYNCED}
+    for post in (post for post in tables.staged_posts if post.post_type in SYNCED):
+        if not (live := orders.get(post_map.get(post.id))):
+            yield post.id, None, False, False, len(staged_items[post.id]), 0, 0, "missing"
+            continue
+        expected = vars(post) | {"id": live.id, "guid": live.guid, "action": live.action}
+        post_equal = vars(live) == expected | {"post_parent": post_map.get(post.post_parent, post.post_parent)}
+        meta_equal = staged_meta(("post", post.id)) == postmeta(live.id)
+        held = {own: (name, kind, itemmeta(own)) for own, name, kind, *_ in live_items[live.id]}
+        items = staged_items[post.id]
+        wanted = [(item_map.get(own), (name, kind, staged_meta(("item", own)))) for own, name, kind, _ in items]
+        missing = sum(target not in held for target, _ in wanted)
+        changed = sum(held.get(target, content) != content for target, content in wanted)
+        extra = len(held.keys() - {target for target, _ in wanted})
+        verdict = "equal" if post_equal and meta_equal and not missing + changed + extra else "differs"
+        yield post.id, live.id, post_equal, meta_equal, missing, changed, extra, verdict
+
+
 def store_integrity(tables):
     types = {post.id: post.post_type for post in tables.posts}
     synced_ids = {post_id for post_id, post_type in types.items() if post_type in SYNCED}

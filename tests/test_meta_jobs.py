@@ -62,12 +62,12 @@ def test_clearing_a_result_removes_every_copy(store_of):
     assert_same_rows(entered.table("invalid_result_entries").select("request_id"), [(4,)])
 
 
-def test_a_result_is_never_replaced_by_an_earlier_or_a_repeated_write(store_of):
+def test_the_latest_write_stands_and_at_equal_times_the_manual_one(store_of):
     slot = {"item_id": 7, "kind": "S", "specimen_no": 1, "test_idx": 0}
     store = store_of(
         admin_requests=[
             request(no, "set_result", day(at), new_value=value, **slot)
-            for no, (at, value) in enumerate([(2, "Rerun in progress"), (1, "Need new shed"), (3, "Homozygous")])
+            for no, (at, value) in enumerate([(1.5, "Rerun in progress"), (1, "Need new shed"), (2, "Homozygous")])
         ],
         uploads=[upload(1, "results", "Unique ID,Result\n7-S_1_0,Negative\n", day(2))],
     )

@@ -76,7 +76,7 @@ def test_an_append_writes_only_its_own_rows_and_compaction_is_a_job_of_its_own(s
 
 def test_a_change_leaves_the_files_that_lose_no_row_in_place(spark, tmp_path):
     store = Store.open(spark, str(tmp_path / "a shop+100%")).publish({"seen": spark.range(0, 40, numPartitions=4)})
-    changed = store.publish(change={"seen": RowChanges(spark.range(3, 5), lambda: spark.range(50, 53))})
+    changed = store.publish(change={"seen": RowChanges(spark.range(3, 5), lambda _: spark.range(50, 53))})
     assert len(set(changed.table("seen").inputFiles()) & set(store.table("seen").inputFiles())) == 3
     assert_same_rows(changed.table("seen"), [(n,) for n in (0, 1, 2, *range(5, 40), 50, 51, 52)])
     assert changed.growth("seen", store).groupBy().sum("sign").first()[0] == 1

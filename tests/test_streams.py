@@ -85,19 +85,24 @@ def test_files_and_manual_entry(feeds, odd_tables):
     store = compact(store, results.LAB_RESULTS)
     assert_same_rows(results.lab_results(store), model.stream_lab_results(odd_tables))
 
-    stored = stored_results(results.store_streamed_results(store).table("order_itemmeta")).drop("copies")
+    stored = stored_results(store.table("order_itemmeta")).drop("copies")
     assert_same_rows(stored, [row[:5] for row in model.stream_lab_results(odd_tables) if row[4:6] != ("", "manual")])
 
 
-def test_storing_streamed_results_again_keeps_a_later_correction(store_of, tmp_path, monkeypatch):
+def test_a_file_streamed_again_restores_wiped_results_and_keeps_a_later_correction(store_of, tmp_path, monkeypatch):
     slot = {"item_id": 7, "kind": "S", "specimen_no": 1, "test_idx": 0}
     correction = request(1, "set_result", day(4), new_value="Homozygous", **slot)
     feeds = Feeds(store_of(admin_requests=[correction]), None, tmp_path / "feeds", monkeypatch)
-    feeds.add("uploads", 0, [upload(1, "results", "Unique ID,Result\n7-S_1_0,Negative\n")])
-    store = results.store_streamed_results(feeds.catch_up(results.start_result_import, "uploads"))
-    assert_same_rows(store.table("order_itemmeta").select("meta_value"), [("Negative",)])
-    store = results.store_streamed_results(enter_results(store, store.table("admin_requests")))
-    assert_same_rows(store.table("order_itemmeta").select("meta_value"), [("Homozygous",)])
+    file = upload(1, "results", "Unique ID,Result\n7-S_1_0,Negative\n7-M_1_0,Male\n")
+    feeds.add("uploads", 0, [file])
+    store = feeds.catch_up(results.start_result_import, "uploads")
+    assert_same_rows(store.table("order_itemmeta").select("meta_value"), [("Negative",), ("Male",)])
+
+    store = enter_results(store, store.table("admin_requests"))
+    store.publish({"order_itemmeta": store.table("order_itemmeta").limit(0)})
+    feeds.add("uploads", 1, [file])
+    store = feeds.catch_up(results.start_result_import, "uploads")
+    assert_same_rows(store.table("order_itemmeta").select("meta_value"), [("Homozygous",), ("Male",)])
 
 
 def test_payload_edits(feeds, odd_tables):

@@ -2,13 +2,13 @@
 
 import pytest
 
-from shedflow.jobs.sync import reserve_ids, sync_orders
+from shedflow.jobs.sync import reconcile, reserve_ids, sync_orders
 from shedflow.operators.sync import Sync
 from shedflow.operators.sync_audits import order_summary
 from shedflow.plans.sync import sync_meta
 from shedflow.sources.shop import SHOP_TABLES, id_map, live_shop, staged_shop
 from shedflow.sources.store import Store
-from tests.building import day, item, meta, post, write_tables
+from tests.building import arrow_table, day, item, meta, post, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.model.values import grouped
 
@@ -74,6 +74,35 @@ def test_a_second_run_changes_nothing(spark, first_run, tmp_path):
     second_run = sync_orders(spark, first_run.manifest.origin, first_run.location, str(tmp_path))
     assert_same_rows(second_run.table("id_map"), first_run.table("id_map"))
     assert_same_rows(*(order_summary(live_shop(run), id_map(run)) for run in (second_run, first_run)))
+    for name in (*SHOP_TABLES, "id_map"):
+        assert second_run.growth(name, first_run).isEmpty()
+
+
+def test_only_what_differs_is_written_and_the_order_of_meta_counts(spark, tmp_path):
+    def shop(name: str, second: list[tuple], status: str) -> dict[str, list[dict]]:
+        pairs = [(1, "a", "x"), (1, "b", None), *((2, *pair) for pair in second), (3, "a", "x")]
+        posts = [post(1), post(2), post(3, post_status=status)]
+        return {"posts": posts, "items": [item(1, 1), item(2, 1, name=name)], "meta": meta(*pairs, entity="post")}
+
+    live, staged = shop("Panel", [("a", "x"), ("a", "y")], "trash"), shop("New", [("a", "y"), ("a", "x")], "draft")
+    staged["meta"] = [row | {"meta_id": row["meta_id"] << 40} for row in staged["meta"]]
+    tables = dict(zip(("posts", "order_items", "postmeta"), live.values())) | {f"staged_{n}": staged[n] for n in staged}
+    folder = write_tables(tmp_path / "shop", **tables)
+    changes = Sync.into(Store.open(spark, folder), staged_shop(Store.open(spark, folder))).changes()
+    assert [rows_of(change.removed) for change in changes.values()] == [[(3,)], [(2,)], [(2,)], []]
+    assert_same_rows(changes["postmeta"].added(5).select("meta_id", "meta_value"), [(6, "y"), (7, "x")])
+
+
+def test_a_reconciliation_lists_what_has_drifted_and_changes_neither_side(spark, first_run, tmp_path):
+    items = [item(100, 10, name="Edited"), item(101, 10), item(300, 51)]
+    drifted = Store.open(spark, first_run.location, str(tmp_path / "drifted"))
+    drifted = drifted.publish({"order_items": spark.createDataFrame(arrow_table("order_items", items))})
+    report = reconcile(spark, first_run.manifest.origin, drifted.location, str(tmp_path / "report"))
+    extra = [(None, 10, None, 101, "extra"), (None, 51, None, 300, "extra")]
+    differences = [(10, 10, 100, 100, "changed"), (10, 10, 101, None, "missing"), (12, 51, 105, 101, "missing")]
+    assert_same_rows(report.table("item_differences"), differences + extra)
+    assert_same_rows(report.table("verdict_counts"), [("differs", 2), ("equal", 1), ("missing", 2)])
+    assert drifted.latest().manifest == drifted.manifest
 
 
 def test_a_sync_of_new_orders_rewrites_no_file(spark, first_run, tmp_path):
