@@ -3,8 +3,8 @@
 from shedflow.functions.sql import Sql, literal, variable
 
 MONEY = "decimal(18,2)"
+BLANKS = " \t\n\r\0\v"
 
-_BLANKS = literal(" \t\n\r\0\v")
 _PADDING = r"[ \t\n\r\x00\x0B]*+"
 _PLAIN_WORD = r"[^\x00-\x20<%$()]++"
 
@@ -31,7 +31,7 @@ def matches(text: Sql, pattern: str) -> Sql:
 
 def trimmed(text: Sql) -> Sql:
     """The text without space, tab, LF, CR, NUL and vertical tab at either end."""
-    return f"btrim({text}, {_BLANKS})"
+    return f"btrim({text}, {literal(BLANKS)})"
 
 
 def cleaned(text: Sql) -> Sql:

@@ -60,10 +60,11 @@ def migrate_dump_folder(
     bootstrap: bool = False,
 ) -> Store:
     """Migrate a folder that has one numbered subfolder per delivery, or that is itself ``delivery_no``."""
-    uploads = read_upload_folder(spark, folder, "dump", delivery_no=delivery_no)
-    if stray := uploads.where("delivery_no IS NULL").select("file_name").first():
-        raise ValueError(f"{stray.file_name} is in no numbered folder, and no delivery number was given")
-    return migrate_deliveries(Store.open(spark, live, output), uploads, bootstrap=bootstrap)
+    with scratch_scope(spark):
+        uploads = read_upload_folder(spark, folder, "dump", delivery_no=delivery_no)
+        if stray := uploads.where("is_first AND delivery_no IS NULL").select("file_name").first():
+            raise ValueError(f"{stray.file_name} is in no numbered folder, and no delivery number was given")
+        return migrate_deliveries(Store.open(spark, live, output), uploads, bootstrap=bootstrap)
 
 
 def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = False) -> Store:

@@ -16,7 +16,7 @@ _ROLES: Sql = f"array({', '.join(map(literal, ROLE_TABLES))})"
 
 def load_order(files: DataFrame) -> DataFrame:
     """Number each delivery's usable files: by role, then by name as written, then by id."""
-    routed = files.select("upload_id", "delivery_no", "file_name", "file_role", "problem")
+    routed = files.where("is_first").select("upload_id", "delivery_no", "file_name", "file_role", "problem")
     ranked = routed.selectExpr("*", f"array_position({_ROLES}, file_role) AS role_no")
     counted = sum_before(
         ranked, ["delivery_no"], ["role_no", "file_name", "upload_id"], earlier="IF(file_role IS NULL, 0, 1)"
@@ -79,7 +79,7 @@ def bad_statements(rows: DataFrame) -> DataFrame:
 
 def check_deliveries(files: DataFrame, bad: DataFrame) -> DataFrame:
     """Accept a delivery only if all its files are well named, all four roles are there and no statement is ``bad``."""
-    named = files.groupBy("delivery_no").agg(
+    named = files.where("is_first").groupBy("delivery_no").agg(
         expr("count(*) AS files"),
         expr("count(problem) AS misnamed_files"),
         expr(f"array_except({_ROLES}, collect_set(file_role)) AS missing_roles"),

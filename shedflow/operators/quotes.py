@@ -82,7 +82,7 @@ def match_intake(animals: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_intake_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """The intake files that cannot be quoted, because their product is unknown or not configured."""
-    unmatched = lookup_join(files, catalog, "product_id", "left").where("configured IS NOT TRUE")
+    unmatched = lookup_join(files.where("is_first"), catalog, "product_id", "left").where("configured IS NOT TRUE")
     return unmatched.selectExpr(
         "upload_id", "file_name", "product_id", "IF(configured IS NULL, 'unknown_product', 'not_configured') AS reason"
     )

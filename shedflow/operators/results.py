@@ -112,7 +112,7 @@ def import_summary(files: DataFrame, file_lines: DataFrame) -> DataFrame:
         .groupBy("upload_id")
         .agg(*(expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in (*outcomes, "won")))
     )
-    return files.join(counts, "upload_id", "left").selectExpr(
+    return files.where("is_first").join(counts, "upload_id", "left").selectExpr(
         "upload_id",
         "file_name",
         "accepted",

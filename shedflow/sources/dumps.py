@@ -42,7 +42,7 @@ _VALUE = r"(?:'(?:[^'\\]++|\\(?s:.)|'')*+'|-?\d++|(?i:NULL))"
 
 
 def dump_files(uploads: DataFrame) -> DataFrame:
-    """The dump uploads that belong to a delivery, each with either a ``file_role`` or a naming ``problem``."""
+    """The parts of the dump uploads in a delivery, each with either a ``file_role`` or a naming ``problem``."""
     is_sql = f"file_name RLIKE {literal(r'(?i)\.sql\z')}"
     cases = " ".join(f"WHEN file_name RLIKE '(?i){marker}' THEN '{role}'" for marker, role in ROLE_MARKERS.items())
     problem = f"CASE WHEN NOT {is_sql} THEN 'bad_extension' WHEN file_role IS NULL THEN 'unknown_name' END"
@@ -73,10 +73,11 @@ def dump_rows(files: DataFrame) -> DataFrame:
 def _inserts(files: DataFrame) -> DataFrame:
     return (
         files.where("file_role IS NOT NULL")
-        .selectExpr("*", f"posexplode(split(text, {literal(_STATEMENT_END)})) AS (statement_no, chunk)")
+        .selectExpr("*", f"posexplode(split(text, {literal(_STATEMENT_END)})) AS (statement_idx, chunk)")
+        .selectExpr("*", "int(skipped + statement_idx) AS statement_no")
         .selectExpr(*_SOURCE, once(statement=remove("chunk", _LEADING_COMMENTS)))
         .where(f"statement RLIKE {literal(r'\A(?i:INSERT)')}")
-        .transform(spread, "statement_no", together=1)
+        .transform(spread, files, "statement_no", together=1)
     )
 
 

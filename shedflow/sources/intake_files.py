@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from shedflow.functions.arrays import after_first
 from shedflow.functions.csv_text import cell, raw_cells, records, unquoted
 from shedflow.functions.sql import once
-from shedflow.functions.text import trimmed, trimmed_pieces
+from shedflow.functions.text import trimmed_pieces
 from shedflow.sources.uploads import spread, uploads_of_type
 
 
 def intake_files(uploads: DataFrame) -> DataFrame:
-    """The intake uploads, each for one ``product_id``."""
+    """The parts of the intake uploads, each for one ``product_id``."""
     return uploads_of_type(uploads, "intake")
 
 
@@ -18,7 +18,7 @@ def intake_animals(files: DataFrame) -> DataFrame:
     """One row per record below the header, with its ``requested`` test names. Missing cells are empty."""
     header = f"transform({raw_cells('get(records, 0)')}, name -> {unquoted('name')})"
     located = (
-        files.selectExpr("upload_id", "product_id", once(records=records(trimmed("text"))))
+        files.selectExpr("upload_id", "product_id", "skipped", once(records=records("text")))
         .selectExpr("*", f"{header} AS header")
         .selectExpr(
             "*",
@@ -29,11 +29,11 @@ def intake_animals(files: DataFrame) -> DataFrame:
     )
     return (
         located.selectExpr("*", f"posexplode({after_first('records')}) AS (row_idx, record)")
-        .transform(spread, "row_idx", together=100)
+        .transform(spread, files, "row_idx", together=100)
         .selectExpr("*", f"{raw_cells('record')} AS cells")
         .selectExpr(
             "upload_id",
-            "row_idx + 1 AS row_no",
+            "int(skipped + row_idx + 1) AS row_no",
             "product_id",
             f"{cell('cells', 'id_column')} AS specimen_id",
             f"{cell('cells', 'genetics_column')} AS genetics",

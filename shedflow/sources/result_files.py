@@ -10,7 +10,7 @@ from shedflow.sources.uploads import spread, uploads_of_type
 
 
 def result_files(uploads: DataFrame) -> DataFrame:
-    """The result uploads. One is ``accepted`` if its header names the key and the result, in any column."""
+    """The parts of the result uploads. One is ``accepted`` if its header names the key and the result."""
     header = raw_cells(r"substring_index(text, '\n', 1)")
     return (
         uploads_of_type(uploads, "results")
@@ -34,14 +34,14 @@ def result_lines(files: DataFrame) -> DataFrame:
         files.where("accepted")
         .selectExpr("*", f"posexplode({lines('text')}) AS (line_idx, line)")
         .where("line_idx > 0")
-        .transform(spread, "line_idx", together=1000)
+        .transform(spread, files, "line_idx", together=1000)
         .selectExpr("*", f"{raw_cells('line')} AS cells")
     )
     values = body.selectExpr(
         "upload_id",
         "uploaded_at",
         "file_name",
-        "line_idx + 1 AS line_no",
+        "int(skipped + line_idx + 1) AS line_no",
         once(unique_id=trimmed(cell("cells", "key_column")), result=trimmed(cell("cells", "result_column"))),
     )
     classified = values.selectExpr(
@@ -61,4 +61,4 @@ def rejected_lines(file_lines: DataFrame) -> DataFrame:
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The files whose header lacks a required name."""
-    return files.where("NOT accepted").select("upload_id", "uploaded_at", "file_name")
+    return files.where("is_first AND NOT accepted").select("upload_id", "uploaded_at", "file_name")

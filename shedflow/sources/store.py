@@ -206,7 +206,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _split(self, name: str, changes: RowChanges) -> tuple[list[str], DataFrame, list[layout.Marks]]:
-        """The files that stay, the rows that take the place of the others, and the marks of the rows that each loses."""
+        """The files that stay, the rows that take the place of the others, and the marks of what each loses."""
         table = self.table(name)
 
         def losses() -> dict[str, layout.Marks]:

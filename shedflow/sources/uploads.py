@@ -1,26 +1,40 @@
-"""Uploaded files: rows of the ``uploads`` table, or a folder read into the same shape."""
+"""Uploaded files: rows of the ``uploads`` table, or the files of a folder, read in parts.
+
+Readers take both through ``uploads_of_type``. A file in the table is one value, and so its own only part.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from shedflow.functions.sql import Sql, literal
-from shedflow.functions.text import extract
+from shedflow.functions.text import extract, trimmed
+from shedflow.sources.splitting import CHUNK_BYTES, FILE_KEY, RecordSyntax, read_parts
+
+# How each type of upload falls into records: statements, lines, and CSV records that are not empty.
+SYNTAXES = {
+    "dump": RecordSyntax(r";[ \t\v\f\r]*\n"),
+    "results": RecordSyntax(r"\n", header=True),
+    "intake": RecordSyntax(r"^(?:[^\r\n]|\r[^\n])", header=True, quotes=True, trimmed=True),
+}
 
 _BYTE_ORDER_MARK = r"'\uFEFF'"
 
 
 def uploads_of_type(uploads: DataFrame, upload_type: str) -> DataFrame:
-    """The uploads of one type, with their content as ``text``: never null, without a byte-order mark."""
-    return uploads.where(f"upload_type = {literal(upload_type)}").selectExpr(
-        "* EXCEPT (file_text)",
-        f"IF(startswith(file_text, {_BYTE_ORDER_MARK}), substr(file_text, 2), coalesce(file_text, '')) AS text",
-    )
+    """The parts of the uploads of one type; see ``read_parts``. A ``text`` is never null and has no byte-order mark."""
+    of_type = uploads.where(f"upload_type = {literal(upload_type)}")
+    if _is_split(uploads):
+        return of_type
+    text = f"IF(startswith(file_text, {_BYTE_ORDER_MARK}), substr(file_text, 2), coalesce(file_text, ''))"
+    if upload_type in SYNTAXES and SYNTAXES[upload_type].trimmed:
+        text = trimmed(text)
+    return of_type.selectExpr("* EXCEPT (file_text)", "true AS is_first", "0L AS skipped", f"{text} AS text")
 
 
-def spread(parts: DataFrame, position: str, together: int) -> DataFrame:
-    """Deal the lines or statements of uploads out to all tasks, so that one large file does not set the pace."""
-    return parts.repartition("upload_id", expr(f"{position} DIV {together}"))
+def spread(records: DataFrame, files: DataFrame, position: str, together: int) -> DataFrame:
+    """Deal the records of whole ``files`` out to all tasks, so that a large one does not set the pace."""
+    return records if _is_split(files) else records.repartition("upload_id", expr(f"{position} DIV {together}"))
 
 
 def read_upload_folder(
@@ -30,31 +44,38 @@ def read_upload_folder(
     *,
     product_id: int | None = None,
     delivery_no: int | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The files below a folder as uploads. A file is one row, so it must stay below 2 GB.
+    """The files below a folder as uploads, in parts of about ``chunk_bytes``. A file may have any size.
 
-    A file was uploaded when it was last modified, and ids follow the order of paths. Unless
-    ``delivery_no`` is given, a file's delivery is the number that ends the name of its folder.
+    A file was uploaded when it was last modified, and ids follow the order of paths. Unless ``delivery_no`` is
+    given, a file's delivery is the number that ends the name of its folder. Of a dump's files only those named
+    ``.sql`` are opened. The parts are read from scratch tables, so use them within the same scratch scope.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    contents = scan.selectExpr(f"{_decoded_path('_metadata.file_path')} AS path", "modificationTime", "content")
+    filled = scan.selectExpr(f"{_decoded_path('_metadata.file_path')} AS path", "modificationTime", FILE_KEY)
     uris = pa.array(sorted(scan.inputFiles()), pa.string())
     numbered = pa.table({"upload_id": pa.array(range(1, len(uris) + 1), pa.int64()), "uri": uris})
     listing = spark.createDataFrame(numbered).selectExpr("upload_id", f"{_decoded_path('uri')} AS path")
-    # The scan yields no row for an empty file, but its file index lists it.
-    empty = listing.join(contents, "path", "left_anti")
-    files = contents.join(listing, "path").unionByName(empty, allowMissingColumns=True)
     folder_no = f"nullif({extract('path', r'(?<!\d)(\d{1,18})/[^/]*\z')}, '')"
     in_gmt = "convert_timezone('UTC', CAST(coalesce(modificationTime, timestamp_seconds(0)) AS timestamp_ntz))"
-    return files.selectExpr(
+    # The scan yields no row for an empty file, but its file index lists it.
+    files = listing.join(filled, "path", "left").selectExpr(
+        "file",
         "upload_id",
         f"{in_gmt} AS uploaded_at",
         f"{literal(upload_type)} AS upload_type",
         f"CAST({folder_no if delivery_no is None else literal(delivery_no)} AS bigint) AS delivery_no",
         f"CAST({'NULL' if product_id is None else literal(product_id)} AS bigint) AS product_id",
         "substring_index(path, '/', -1) AS file_name",
-        "make_valid_utf8(CAST(content AS string)) AS file_text",
     )
+    names = "*.[sS][qQ][lL]" if upload_type == "dump" else "*"
+    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    return read_parts(lines, files, SYNTAXES[upload_type], chunk_bytes)
+
+
+def _is_split(uploads: DataFrame) -> bool:
+    return "part_no" in uploads.columns
 
 
 def _decoded_path(uri: Sql) -> Sql:
