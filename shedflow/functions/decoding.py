@@ -21,16 +21,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A token is what stands between two semicolons: an array may open, arrays may close, and one scalar follows.
 _TOKEN = (
-    r'(?s)^(?:a:0*(?P<count>\d{1,10}):\{)?(?P<closers>\}*)(?:s:0*(?P<length>\d{1,10}):"(?P<text>.*)'
+    r'(?s)^(?P<head>a:0*(?P<count>\d{1,10}):\{)?(?P<closers>\}*)(?:s:0*(?P<length>\d{1,10}):"(?P<text>.*)'
     r"|i:(?P<integer>[-+]?\d+)|d:(?P<float>[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|-?INF|NAN)|(?P<null>N)|b:[01])$"
 )
-_ABSENT = -1
+ABSENT = -1
 
 
 def decode_panel(column: str) -> Column:
     """The specimens of a panel."""
 
-    def shape(tree: _Tree) -> pa.Array:
+    def shape(tree: Tree) -> pa.Array:
         def specimens(nodes: np.ndarray) -> pa.Array:
             name, genetics, tests, price = tree.named(nodes, "id", "genetics", "tests", "price")
             return _struct(
@@ -48,7 +48,7 @@ def decode_panel(column: str) -> Column:
 def decode_calculator(column: str) -> Column:
     """A calculator. Its ``product_id`` and ``fields`` are null where they are missing or null."""
 
-    def shape(tree: _Tree) -> pa.Array:
+    def shape(tree: Tree) -> pa.Array:
         def fields(nodes: np.ndarray) -> pa.Array:
             label, value = tree.named(nodes, "label", "value")
             return _struct(label=tree.text(label), value=tree.text(value))
@@ -68,18 +68,23 @@ def decode_calculator(column: str) -> Column:
     return _decode(column, shape, schema)
 
 
+def decode_order_id(column: str) -> Column:
+    """The text of a calculator's ``order_id`` alone."""
+    return _decode(column, lambda tree: tree.text(*tree.named(tree.roots, "order_id")), "string")
+
+
 def decode_entries(column: str) -> Column:
     """The keys and values at the top level of any array, in stored order."""
 
-    def shape(tree: _Tree) -> pa.Array:
+    def shape(tree: Tree) -> pa.Array:
         return tree.listed(tree.roots, lambda values: _struct(key=tree.text(values - 1), value=tree.text(values)))
 
     return _decode(column, shape, "array<struct<key: string, value: string>>")
 
 
-def _decode(column: str, shape: Callable[["_Tree"], pa.Array], schema: str) -> Column:
+def _decode(column: str, shape: Callable[["Tree"], pa.Array], schema: str) -> Column:
     def decode(values: pa.Array) -> pa.Array:
-        tree = _Tree(_tokenize(values), len(values))
+        tree = Tree(values)
         return tree.where_set(tree.roots, shape(tree))
 
     # The flag keeps Catalyst from copying the call into every filter on its result.
@@ -87,19 +92,33 @@ def _decode(column: str, shape: Callable[["_Tree"], pa.Array], schema: str) -> C
 
 
 class _Tokens(NamedTuple):
-    """The tokens of a batch, as parallel arrays. ``text`` indexes ``texts``, whose last entry is empty."""
+    """The tokens of a batch, as parallel arrays. ``text`` indexes ``texts``, whose last entry is empty.
+
+    ``end`` counts bytes through the whole batch, and ``head`` those that open an array.
+    """
 
     row: np.ndarray
+    end: np.ndarray
+    head: np.ndarray
     sound: np.ndarray
     opens: np.ndarray
     count: np.ndarray
     closes: np.ndarray
     text: np.ndarray
     is_null: np.ndarray
+    is_integer: np.ndarray
     fit_for_key: np.ndarray
     texts: pa.Array
 
 
+class Spans(NamedTuple):
+    """Byte offsets within each node's row: where it starts and ends, and where an array's ``entries`` start, else 0."""
+
+    start: np.ndarray
+    entries: np.ndarray
+    end: np.ndarray
+
+
 def _tokenize(values: pa.Array) -> _Tokens:
     # An appended null lets the closing braces at the very end pass as an ordinary token.
     by_row = pc.split_pattern(_concat(values.cast(pa.binary()).fill_null(b""), b"N"), b";")
@@ -108,7 +127,7 @@ def _tokenize(values: pa.Array) -> _Tokens:
     # Keys, labels and test names recur in every payload, so only the distinct pieces are matched.
     encoded = pieces.dictionary_encode()
     code, matched = encoded.indices.to_numpy(), pc.extract_regex(encoded.dictionary, _TOKEN)
-    count, closers, length, text, integer, real, null = (group.fill_null(b"") for group in matched.flatten())
+    head, count, closers, length, text, integer, real, null = (group.fill_null(b"") for group in matched.flatten())
     is_text, quoted = _sizes(length) > 0, _flags(pc.ends_with(encoded.dictionary, b'"'))
     missing = np.where(is_text, _numbers(length) + 1 - _sizes(text), 0)
     sound = (_flags(matched.is_valid()) & (missing == 0) & (quoted | ~is_text))[code]
@@ -127,25 +146,29 @@ def _tokenize(values: pa.Array) -> _Tokens:
     texts = [_concat(pc.binary_slice(text, 0, -1), integer, real), pa.array([*rejoined, b""])]
     return _Tokens(
         row=row[kept],
+        end=ends[np.roll(kept, -1)],
+        head=_sizes(head)[code],
         sound=sound[kept],
         opens=(_sizes(count) > 0)[code],
         count=_numbers(count)[code],
         closes=_sizes(closers)[code],
         text=text_at[kept],
         is_null=(_sizes(null) > 0)[code],
+        is_integer=(_sizes(integer) > 0)[code],
         fit_for_key=(is_text | (_sizes(integer) > 0))[code],
         texts=pa.concat_arrays(texts).view(pa.string()),
     )
 
 
-class _Tree:
+class Tree:
     """The arrays and scalars of a batch, as *nodes* numbered level by level.
 
     In that order an array's keys and values are consecutive, so a whole column of nodes is read with
-    a few index operations. ``roots`` has each row's outermost array, or ``_ABSENT`` if it is unsound.
+    a few index operations. ``roots`` has each row's outermost array, or ``ABSENT`` if it is unsound.
     """
 
-    def __init__(self, tokens: _Tokens, rows: int):
+    def __init__(self, values: pa.Array):
+        tokens, rows = _tokenize(values), len(values)
         step = tokens.opens - tokens.closes
         firsts, is_last = np.searchsorted(tokens.row, np.arange(rows)), np.diff(tokens.row, append=rows) > 0
         depth = np.cumsum(step)
@@ -164,19 +187,20 @@ class _Tree:
         first_children = np.searchsorted(order, order[arrays] + one_level)
         children = np.diff(first_children, append=len(order))
 
-        # Each of these has one more entry at its end, which is that of _ABSENT.
+        # Each of these has one more entry at its end, which is that of ABSENT.
         self._first_key, self._size = np.zeros((2, len(order) + 1), int)
         self._first_key[arrays], self._size[arrays] = first_children, children // 2
         self._text = np.append(np.where(is_scalar, tokens.text[token], -1), -1) % len(tokens.texts)
         self._is_set = np.append(~(is_scalar & tokens.is_null[token]), False)
         self._texts = tokens.texts
+        self._placing = tokens, firsts, depth, sound.copy(), token, arrays
 
         # Every array must have as many entries as it declares, each under an integer or a text.
         keys = self._values(arrays)[1] - 1
         miscounted = arrays[children != 2 * tokens.count[token[arrays]]]
         unfit = keys[~(is_scalar[keys] & tokens.fit_for_key[token[keys]])]
         sound[tokens.row[token[np.append(miscounted, unfit)]]] = False
-        self.roots = np.where(sound, roots, _ABSENT)
+        self.roots = np.where(sound, roots, ABSENT)
 
     def text(self, nodes: np.ndarray) -> pa.Array:
         """Texts and numbers as written, and anything else as empty text."""
@@ -192,10 +216,49 @@ class _Tree:
         offsets, values = self._values(nodes)
         owner = np.repeat(np.arange(len(nodes)), np.diff(offsets))
         name = pc.index_in(self._texts, pa.array(names)).fill_null(len(names)).to_numpy()[self._text[values - 1]]
-        found = np.full((len(names) + 1, len(nodes)), _ABSENT)
+        found = np.full((len(names) + 1, len(nodes)), ABSENT)
         np.maximum.at(found.ravel(), name * len(nodes) + owner, values)
         return found[:-1]
 
+    def size(self, nodes: np.ndarray) -> np.ndarray:
+        """The number of each node's values."""
+        return self._size[nodes]
+
+    def at(self, nodes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Each node's value at its position in stored order."""
+        exists = (0 <= positions) & (positions < self._size[nodes])
+        return np.where(exists, self._first_key[nodes] + 2 * positions + 1, ABSENT)
+
+    def free_index(self, nodes: np.ndarray) -> np.ndarray:
+        """The key under which each node takes one more value: that after its highest integer key, or 0."""
+        tokens, *_, token, _ = self._placing
+        distinct, places = np.unique(nodes, return_inverse=True)
+        offsets, values = self._values(distinct)
+        digits = pc.extract_regex(self.text(values - 1), r"^\+?(?P<key>-?\d{1,18})$")
+        counts = tokens.is_integer[token[values - 1]] & _flags(digits.is_valid())
+        owners = np.repeat(np.arange(len(distinct)), np.diff(offsets))[counts]
+        following = digits.field("key").filter(counts).cast(pa.int64()).to_numpy() + 1
+        free = np.zeros(len(distinct), dtype=np.int64)
+        free[owners] = following
+        np.maximum.at(free, owners, following)
+        return free[places]
+
+    def spans(self) -> Spans:
+        """Where every node lies. As in the other arrays, one more entry at the end is that of ``ABSENT``."""
+        tokens, firsts, depth, balanced, token, arrays = self._placing
+        starts = np.append(0, tokens.end[:-1])
+        start, end = (offsets - starts[firsts][tokens.row] for offsets in (starts, tokens.end))
+        spans = Spans(*np.zeros((3, len(token) + 1), dtype=int))
+        spans.start[:-1], spans.end[:-1] = (start + tokens.head + tokens.closes)[token], end[token]
+        spans.start[arrays], spans.entries[arrays] = start[token[arrays]], (start + tokens.head)[token[arrays]]
+
+        # Level by level, the n-th closing brace is that of the n-th array.
+        closing = np.repeat(np.arange(len(depth)), tokens.closes * balanced[tokens.row])
+        nth = np.arange(len(closing)) - np.searchsorted(closing, closing)
+        by_level = np.argsort((depth + tokens.closes)[closing] - nth, kind="stable")
+        spans.end[arrays] = ((start + tokens.head)[closing] + nth + 1)[by_level]
+        return spans
+
     def where_set(self, nodes: np.ndarray, shaped: pa.Array) -> pa.Array:
         """The shaped nodes, with null for those that are absent or null."""
         return shaped.take(pa.array(np.arange(len(nodes)), mask=~self._is_set[nodes]))

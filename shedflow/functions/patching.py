@@ -1,81 +1,156 @@
-"""An Arrow UDF that replaces texts inside serialized payloads and leaves every other byte as it was."""
+"""Arrow UDFs that write values into serialized payloads and leave every other byte as it was.
+
+The decoder knows where each value of a batch begins and ends. All writes follow their paths through it together,
+one level at a time, and each becomes a *splice*: a span of bytes and what takes its place. The batch is then cut
+at all spans and put together again in one step, so nothing is done row by row.
+"""
 
-import functools
-import itertools
-import re
 import sys
-from collections.abc import Callable
-from operator import itemgetter
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, StringType
+
+from shedflow.functions.decoding import ABSENT, Tree
 
 # Executors receive this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TOKEN = re.compile(rb's:(\d+):"|(a:\d+:\{)|(\})|[^;]*;')
+# A step of a path is a position from 0, or the complement of a name's index here, or the path's end.
+_NAMES = ("id", "genetics", "tests", "value", "calc_data", "order_id")
+_END = ~len(_NAMES)
+
+
+class _Splices(NamedTuple):
+    """In each ``copy`` of a payload, the bytes from ``start`` up to ``end`` give way to ``text``."""
+
+    copy: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    text: pa.Array
 
 
 def patch_payload(column: str, versions: str) -> Column:
     """One copy of a sound payload per element of ``versions``, an array of arrays of writes.
 
     A write is a ``struct<pos, field, at, text>``, and writes must ascend. Field ``value`` addresses a
-    calculator field, any other a panel specimen; ``at`` is the index within ``tests``. A missing
-    name, or the index just past the end, is added.
+    calculator field, and ``id``, ``genetics`` or ``tests`` a panel specimen; ``at`` is the index within
+    ``tests``. A missing name, or the index just past the end, is added.
     """
 
     def patch(payloads: pa.Array, wanted: pa.Array) -> pa.Array:
         writes = wanted.flatten()
-        paths = map(_path, *(part.to_numpy(zero_copy_only=False).tolist() for part in writes.flatten().flatten()))
-        stored = payloads.cast(pa.binary()).take(wanted.value_parent_indices()).to_pylist()
-        counts = writes.value_lengths().to_pylist()
-        split = functools.lru_cache(_entries)
-        patched = [_patched(text, list(itertools.islice(paths, count)), split) for text, count in zip(stored, counts)]
-        offsets = [0, *itertools.accumulate(wanted.value_lengths().to_pylist())]
-        return pa.ListArray.from_arrays(offsets, pa.array(patched, pa.binary()).view(pa.string()))
-
-    return arrow_udf(patch, ArrayType(StringType()))(column, versions)
-
-
-def _path(pos: int, field: str, at: int, text: str) -> tuple:
-    """The names and positions that lead to the text, and then the text."""
-    steps = {"value": (b"calc_data", pos, b"value"), "tests": (pos, b"tests", at)}.get(field, (pos, field.encode()))
-    return *steps, text.encode()
-
-
-def _patched(value: bytes, paths: list[tuple], split: Callable[[bytes], tuple]) -> bytes:
-    if paths and len(paths[0]) == 1:
-        return _serialized(paths[0][0])
-    keys, values = map(list, split(value))
-    free_indexes = itertools.count(max((int(key[2:-1]) for key in keys if key.startswith(b"i")), default=-1) + 1)
-    for step, below in itertools.groupby(paths, itemgetter(0)):
-        if isinstance(step, int):
-            at = step
-        else:
-            at = max((at for at, key in enumerate(keys) if key.partition(b'"')[2] == step + b'";'), default=len(keys))
-        if at == len(keys):
-            keys.append(b"i:%d;" % next(free_indexes) if isinstance(step, int) else _serialized(step))
-            values.append(b"N;")
-        values[at] = _patched(values[at], [path[1:] for path in below], split)
-    return b"a:%d:{%b}" % (len(keys), b"".join(map(bytes.__add__, keys, values)))
-
-
-def _entries(value: bytes) -> tuple[list[bytes], list[bytes]]:
-    """An array's keys and its values, still serialized. Any other value counts as an empty array."""
-    parts, depth = [], 0
-    start = at = value.index(b"{") + 1 if value.startswith(b"a") else len(value)
-    while at < len(value) - 1:
-        token = _TOKEN.match(value, at)
-        at = token.end() + (int(token[1]) + 2 if token[1] else 0)
-        depth += bool(token[2]) - bool(token[3])
-        if depth == 0:
-            parts.append(value[start:at])
-            start = at
-    return parts[::2], parts[1::2]
-
-
-def _serialized(text: bytes) -> bytes:
-    return b's:%d:"%b";' % (len(text), text)
+        pos, field, at, text = writes.flatten().flatten()
+        pos, at, name = pos.to_numpy(), at.to_numpy(), ~pc.index_in(field, pa.array(_NAMES)).to_numpy()
+        in_calculator = np.broadcast_arrays(_step("calc_data"), pos, name)
+        in_panel = [pos, name, np.where(name == _step("tests"), at, _END)]
+        paths = np.where(name == _step("value"), in_calculator, in_panel)
+        values = _joined("s:", pc.binary_length(text), ':"', text, '";')
+        patched = _patched(payloads, wanted.value_parent_indices(), writes.value_parent_indices(), paths, values)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted.value_lengths())), patched)
+
+    return arrow_udf(patch, "array<string>")(column, versions)
+
+
+def set_order_id(column: str, order_id: str) -> Column:
+    """A sound calculator whose ``order_id``, the last if it has several, is now the given integer."""
+
+    def patch(payloads: pa.Array, ids: pa.Array) -> pa.Array:
+        each = np.arange(len(payloads))
+        return _patched(payloads, each, each, np.full((1, len(each)), _step("order_id")), _joined("i:", ids, ";"))
+
+    return arrow_udf(patch, "string")(column, order_id)
+
+
+def _step(name: str) -> int:
+    return ~_NAMES.index(name)
+
+
+def _patched(
+    payloads: pa.Array, originals: Sequence, copies: Sequence, paths: np.ndarray, values: pa.Array
+) -> pa.Array:
+    """A copy of each payload that ``originals`` names, after the writes to ``copies``. Paths have a row per level."""
+    source, copies = payloads.take(originals).cast(pa.large_string()), np.asarray(copies)
+    if len(values):
+        tree = Tree(payloads)
+        source = _spliced(source, _splices(tree, tree.roots[np.asarray(originals)[copies]], copies, paths, values))
+    return source.cast(payloads.type)
+
+
+def _splices(tree: Tree, nodes: np.ndarray, copies: np.ndarray, paths: np.ndarray, values: pa.Array) -> list[_Splices]:
+    """Follow ascending paths from their roots. Where one leaves the tree, its splice spells out the rest.
+
+    The writes below one node are neighbours. If that node is no array yet, the first of them opens one in its
+    place and the last closes it. An array that gains entries has its count spliced too.
+    """
+    spans, splices = tree.spans(), []
+    start, end = spans.start[nodes], spans.end[nodes]
+    is_first = np.diff(copies, prepend=-1) != 0
+    openers, closers = pa.repeat("", len(nodes)), np.zeros(len(nodes), dtype=int)
+    for step in paths:
+        goes_on, is_array = step != _END, spans.entries[nodes] > 0
+        children = _children(tree, nodes, step)
+        opens_child = is_first | (np.diff(step, prepend=_END) != 0)
+        is_new = goes_on & opens_child & (children == ABSENT)
+        group = np.cumsum(is_first) - 1
+        gained = np.bincount(group, is_new).astype(int)[group]
+        head = _joined("a:", tree.size(nodes) + gained, ":{")
+
+        grows = is_first & is_array & (gained > 0)
+        splices.append(_Splices(copies[grows], start[grows], spans.entries[nodes[grows]], head.filter(grows)))
+
+        appends = is_new & (step >= 0)
+        appended_before = np.cumsum(appends) - appends
+        index = tree.free_index(np.where(appends, nodes, ABSENT)) + appended_before - appended_before[is_first][group]
+        name = pa.array(_NAMES).take(np.clip(~step, 0, len(_NAMES) - 1))
+        key = pc.if_else(step >= 0, _joined("i:", index, ";"), _joined("s:", pc.binary_length(name), ':"', name, '";'))
+        creates = goes_on & ~is_array
+        openers = _joined(openers, pc.if_else(creates & is_first, head, ""), pc.if_else(is_new, key, ""))
+        closers += creates & np.roll(is_first, -1)
+
+        cases = [children != ABSENT, goes_on & is_array]
+        start, end = (
+            np.select(cases, [spans.start[children], end - 1], start),
+            np.select(cases, [spans.end[children], end - 1], end),
+        )
+        nodes, is_first = children, opens_child
+    return [*splices, _Splices(copies, start, end, _joined(openers, values, pc.binary_repeat("}", closers)))]
+
+
+def _children(tree: Tree, nodes: np.ndarray, step: np.ndarray) -> np.ndarray:
+    children = tree.at(nodes, step)
+    by_name = (step < 0) & (step != _END)
+    parents, places = np.unique(nodes[by_name], return_inverse=True)
+    children[by_name] = tree.named(parents, *_NAMES)[~step[by_name], places]
+    return children
+
+
+def _spliced(source: pa.LargeStringArray, splices: list[_Splices]) -> pa.Array:
+    """Splices with the same span follow one another there, in the order given."""
+    copies, starts, ends, texts = zip(*splices)
+    copies, texts = np.concatenate(copies), pa.concat_arrays(texts).cast(source.type)
+    offsets = np.frombuffer(source.buffers()[1], np.int64, len(source) + 1)
+    spans = offsets[copies, None] + np.column_stack([np.concatenate(starts), np.concatenate(ends)])
+    order = np.argsort(spans[:, 0], kind="stable")
+    cuts = np.maximum.accumulate(np.concatenate([offsets[:1], spans[order].ravel(), offsets[-1:]]))
+
+    # The stretches between the cuts are kept and replaced in turn.
+    chosen = np.arange(len(cuts) - 1)
+    chosen[1::2] = len(chosen) + order
+    pieces = pa.concat_arrays([_cut(source, cuts), texts]).take(chosen)
+    growth = np.bincount(copies[order], pc.binary_length(texts).to_numpy()[order] - np.diff(cuts)[1::2], len(source))
+    return _cut(pieces, offsets + np.append(0, np.cumsum(growth, dtype=np.int64)))
+
+
+def _cut(texts: pa.LargeStringArray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The bytes of all the texts, divided anew without being copied."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), texts.buffers()[2])
+
+
+def _joined(*parts: str | np.ndarray | pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*(pc.cast(part, pa.string()) for part in parts), "")

@@ -2,9 +2,12 @@
 
 A *cell* is one editable value: a specimen's id, genetics or test list, or a calculator field. Cells
 are independent, but within one the effect of an edit depends on those before it: an index past the
-end appends, and a comma in a new piece shifts all later pieces. So the edits of such a cell stream
-through a fold in request order, which holds only the cell's current value. A cell that only ever gets
-whole values needs no fold, since each edit replaces just what the one before it wrote.
+end appends, and a comma in a new piece shifts all later pieces. So a cell's edits are folded in request
+order. Nearly every cell has a short history, which is gathered and folded by a Spark expression.
+
+A long history is never gathered. Where an edit replaces a whole value or a test in place, it replaces
+just what the one before it there wrote, which a sort reveals. The others stream through the same fold
+in Python, which holds only the cell's current value.
 
 A cell with very many edits spans several runs (see ``ordering``), and its runs are folded side by
 side. The value at which each of them opens comes from a fold over a *digest* of the runs before it,
@@ -19,9 +22,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shedflow.functions.sql import Sql, let
+from shedflow.functions.text import BLANKS, extract, matches, trimmed_pieces
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import PLACE, RUN, boundary_rows, in_runs, spans_runs, value_before
 from shedflow.sources.scratch import scratch_table
@@ -32,7 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL = ["item_id", "pos", "field"]
 
 _REQUEST_ORDER = ["requested_at", "request_id"]
-_PIECE_LIST = re.compile(r"\((.*)\) *([0-9]+)", re.DOTALL)
+_SHORT_HISTORY = 64
+_PIECE_LIST = re.compile(r"\(((?s:.*))\) *([0-9]+)")
 _EFFECT = pa.schema(
     {"at": pa.int32(), "old_value": pa.string(), "written": pa.string(), "closing": pa.list_(pa.string())}
 )
@@ -47,17 +54,54 @@ def replay(edits: DataFrame) -> DataFrame:
     """
     edits = scratch_table(edits)
     accepted = edits.where("refusal IS NULL")
-    piecewise = accepted.where("sub_pos IS NOT NULL").select(*CELL).distinct()
+    busy = scratch_table(accepted.groupBy(*CELL).count().where(f"count > {_SHORT_HISTORY}"))
+    replayed = _fold_short_histories(lookup_join(accepted, busy, CELL, "left_anti"))
+    if not busy.isEmpty():
+        replayed = replayed.unionByName(_replay_long_histories(lookup_join(accepted, busy, CELL, "left_semi")))
+    return replayed.unionByName(edits.where("refusal IS NOT NULL").drop("opening"), allowMissingColumns=True)
+
+
+def _fold_short_histories(edits: DataFrame) -> DataFrame:
+    def replaced(texts: Sql, at: Sql, text: Sql) -> Sql:
+        in_place = f"transform({texts}, (own, index) -> IF(index = {at}, {text}, own))"
+        return f"IF({at} < size({texts}), {in_place}, array_append({texts}, {text}))"
+
+    listed, charge = (extract("state.texts[0]", rf"\A{_PIECE_LIST.pattern}\z", group) for group in (1, 2))
+    pieces = let(listed, lambda text: f"IF({text} = '', array(), {trimmed_pieces(text, ',')})")
+    relisted = let(pieces, lambda own: f"array_join({replaced(own, 'edit.sub_pos', 'edit.new_value')}, ', ')")
+    written = f"""CASE WHEN field = 'tests' OR edit.sub_pos IS NULL THEN edit.new_value
+        WHEN {matches("state.texts[0]", _PIECE_LIST.pattern)} THEN concat('(', {relisted}, ') ', {charge}) END"""
+    at = "IF(field = 'tests', least(edit.sub_pos, size(state.texts)), 0)"
+
+    def after(text: Sql) -> Sql:
+        effect = f"struct({at} AS at, get(state.texts, {at}) AS old_value, {text} AS written)"
+        return f"""struct(IF({text} IS NULL, state.texts, {replaced("state.texts", at, text)}) AS texts,
+                          array_append(state.effects, IF({text} IS NULL, NULL, {effect})) AS effects)"""
+
+    no_effects = "CAST(array() AS array<struct<at: int, old_value: string, written: string>>) AS effects"
+    effects = f"aggregate(history, struct(opening AS texts, {no_effects}), (state, edit) -> {let(written, after)})"
+    own = edits.drop(*CELL, *_REQUEST_ORDER, "opening").columns
+    history = f"sort_array(collect_list(struct({', '.join([*_REQUEST_ORDER, *own])}))) AS history"
     return (
-        _fold_cells(lookup_join(accepted, piecewise, CELL, "left_semi"))
-        .unionByName(_replace_whole_values(lookup_join(accepted, piecewise, CELL, "left_anti")))
-        .unionByName(edits.where("refusal IS NOT NULL").drop("opening"), allowMissingColumns=True)
+        edits.groupBy(*CELL)
+        .agg(expr(history), expr("any_value(opening) AS opening"))
+        .selectExpr(*CELL, f"inline(arrays_zip(history, {effects}.effects)) AS (edit, effect)")
+        .select(*CELL, "edit.*", "effect.*")
+        .select(*edits.drop("opening").columns, "at", "old_value", "written")
     )
 
 
-def _replace_whole_values(edits: DataFrame) -> DataFrame:
-    return value_before(edits, CELL, _REQUEST_ORDER, previous="new_value").selectExpr(
-        "* EXCEPT (opening, previous)", "0 AS at", "coalesce(previous, opening[0]) AS old_value", "new_value AS written"
+def _replay_long_histories(edits: DataFrame) -> DataFrame:
+    """Appends never move a stored test, so the edits of each are a history of their own."""
+    in_place = "sub_pos IS NULL OR field = 'tests' AND sub_pos < size(opening)"
+    piecewise = edits.where("field = 'value' AND sub_pos IS NOT NULL").select(*CELL).distinct()
+    others = lookup_join(edits, piecewise, CELL, "left_anti")
+    folded = _fold_cells(lookup_join(edits, piecewise, CELL, "left_semi").union(others.where(f"NOT ({in_place})")))
+    placed = others.where(in_place).selectExpr("*", "coalesce(sub_pos, 0) AS at")
+    return folded.unionByName(
+        value_before(placed, [*CELL, "at"], _REQUEST_ORDER, previous="new_value").selectExpr(
+            "* EXCEPT (opening, previous)", "coalesce(previous, opening[at]) AS old_value", "new_value AS written"
+        )
     )
 
 
@@ -131,7 +175,7 @@ def _apply(texts: list[str], field: str, sub_pos: int | None, new_value: str) ->
         match = _PIECE_LIST.fullmatch(texts[0])
         if not match:
             return None, None, None
-        pieces = [piece.strip(" \t\n\r\0\v") for piece in match[1].split(",")] if match[1] else []
+        pieces = [piece.strip(BLANKS) for piece in match[1].split(",")] if match[1] else []
         pieces[sub_pos : sub_pos + 1] = [new_value]
         new_value = f"({', '.join(pieces)}) {match[2]}"
     at = sub_pos if field == "tests" else 0

@@ -122,3 +122,46 @@ def test_patching_keeps_what_it_does_not_write(spark):
     rows = texts(spark, [serialize(stored)]).selectExpr("text", f"array({writes}, array()) AS writes")
     expected = {4: stored[4] | {"tests": {3: "Ash", 4: "Crème"}, "genetics": "het"}}
     assert rows_of(rows.select(patch_payload("text", "writes"))) == [([serialize(expected), serialize(stored)],)]
+
+
+def test_splicing_a_batch_equals_rebuilding_each_payload(spark):
+    rng, names = random.Random(0), ["id", "genetics", "tests", "value", "calc_data"]
+
+    def value(depth: int):
+        if depth == 0 or (depth < 4 and rng.random() < 0.7):
+            return tuple((rng.choice([*names, 7, -3, "12"]), value(depth + 1)) for _ in range(rng.randint(0, 3)))
+        return rng.choice([None, True, 5, 2.5, *ODD_TEXTS])
+
+    def place(pairs: tuple, step) -> int:
+        return step if isinstance(step, int) else max((n for n, (k, _) in enumerate(pairs) if k == step), default=9)
+
+    def below(node, *path) -> tuple:
+        pairs = node if isinstance(node, tuple) else ()
+        return below(dict(enumerate(pairs)).get(place(pairs, path[0]), (0, 0))[1], *path[1:]) if path else pairs
+
+    def written(node, path: tuple, new: str):
+        if not path:
+            return new
+        pairs = below(node)
+        at, free = place(pairs, path[0]), max((key + 1 for key, _ in pairs if isinstance(key, int)), default=0)
+        key, old = pairs[at] if at < len(pairs) else (free if isinstance(path[0], int) else path[0], None)
+        return *pairs[:at], (key, written(old, path[1:], new)), *pairs[at + 1 :]
+
+    def version(root: tuple) -> tuple[list[tuple], str]:
+        aims = [(pos, "value", 0) for pos in range(len(below(root, "calc_data")) + 2)]
+        if rng.random() < 0.8:
+            aims = [(pos, name, 0) for pos in range(len(root)) for name in rng.sample(names[:2], rng.randint(0, 2))]
+            for pos in range(len(root)):
+                size = len(below(root, pos, "tests"))
+                aims += [(pos, "tests", at) for at in range(rng.randint(0, size), size + rng.randint(0, 2))]
+        writes = [(*aim, rng.choice(ODD_TEXTS)) for aim in sorted(aims)]
+        for pos, field, at, new in writes:
+            path = {"value": ("calc_data", pos, field), "tests": (pos, field, at)}.get(field, (pos, field))
+            root = written(root, path, new)
+        return writes, serialize(root)
+
+    cases = [(root, [version(root) for _ in range(rng.randint(0, 2))]) for root in (value(0) for _ in range(3000))]
+    rows = [(serialize(root), [writes for writes, _ in versions]) for root, versions in cases]
+    schema = "text string, writes array<array<struct<pos: int, field: string, at: int, text: string>>>"
+    patched = spark.createDataFrame(rows, schema).select(patch_payload("text", "writes"))
+    assert rows_of(patched) == [([rebuilt for _, rebuilt in versions],) for _, versions in cases]

@@ -115,6 +115,21 @@ def test_whole_values_and_refused_edits_skip_the_fold(store_of, monkeypatch):
     assert_same_rows(log.select("outcome", "old_value"), [("applied", "A"), ("applied", "0"), ("bad_position", None)])
 
 
+def test_short_histories_and_tests_replaced_in_place_need_no_python(store_of, monkeypatch):
+    monkeypatch.setattr(replay, "_apply", None)
+    aims = [(1, "tests", no % 2) for no in range(500)] + [(2, "subtest", no % 5) for no in range(60)]
+    logged = [
+        request(no, "edit", day(no % 7), item_id=item_id, pos=0, field_name=field, sub_pos=at, new_value=f"{no},x")
+        for no, (item_id, field, at) in enumerate(aims)
+    ]
+    stored = meta((1, "snakes_panel", panel(("A", ["a", "b"]))), (2, "ccb_calculator", calculator(("List", "() 9"))))
+    store = store_of(order_itemmeta=stored, admin_requests=logged)
+    requests = edits.edit_requests(store.table("admin_requests"))
+    log = edits.edit_log(edits.edited_payloads(store.table("order_itemmeta"), requests), requests)
+    expected = payloads.edit_outcomes(Tables(store.manifest.origin))
+    assert_same_rows(log.select("request_id", "item_id", "outcome", "old_value"), expected)
+
+
 def test_a_name_of_equal_characters_has_few_shortenings(spark):
     assert spelling.shortenings(spark.range(1).selectExpr("repeat('a', 200) AS name"), "name", 2).count() == 3
 
