@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from shedflow.jobs import catch_up as catching_up
 from shedflow.jobs import documents, dumps, edits, models, payloads, results, storefront, sync
+from shedflow.jobs.lab_outputs import publish_lab_outputs
+from shedflow.jobs.legacy_panels import migrate_to_panels
 from shedflow.operators.export import ExportFilter
 from shedflow.plans.registry import named_queries
 from shedflow.session import build_session
@@ -25,7 +27,7 @@ from shedflow.streaming.edits import start_payload_edits
 from shedflow.streaming.feeds import read_feed
 from shedflow.streaming.results import start_lab_results, start_result_import
 from shedflow.streaming.storefront import start_cart_demand, start_notifications
-from shedflow.vocabulary import IDENTIFIER_LABEL, SECOND_IDENTIFIER_LABEL, SEX_TEST_PRODUCT, Conventions
+from shedflow.vocabulary import SECOND_IDENTIFIER_LABEL, Conventions
 
 type Command = Callable[[Store, Namespace], None]
 
@@ -43,8 +45,10 @@ OPTIONS = {
     "query": {"choices": list(named_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
     "tables": {"nargs": "+", "metavar": "TABLE"},
-    "--identifier-labels": {"nargs": "+", "default": [IDENTIFIER_LABEL], "help": "the labels that open a specimen"},
-    "--sex-test-product": {"type": int, "default": SEX_TEST_PRODUCT, "help": "the product that implies the sex test"},
+    "--conventions": {"type": Path, "help": f"a JSON file with any of: {', '.join(Conventions._fields)}"},
+    "--old-keys": {"action": "store_true", "help": "the worksheets were printed before migrate-panels"},
+    "--identifier-labels": {"nargs": "+", "help": "the labels that open a specimen"},
+    "--sex-test-product": {"type": int, "help": "the product that implies the sex test"},
     "--second-label": {"default": SECOND_IDENTIFIER_LABEL, "help": "the identifier label that documents overlook"},
     "--table-prefix": {"default": "", "help": "what the dump's table names start with"},
     "--max-file-bytes": {"type": int, "default": MAX_FILE_BYTES, "help": "the size limit of a dump file"},
@@ -68,7 +72,7 @@ OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
 
-CONVENTIONS = ("--identifier-labels", "--sex-test-product")
+CONVENTIONS = ("--conventions", "--identifier-labels", "--sex-test-product")
 
 _SHOWN_ROWS = 20
 
@@ -120,6 +124,13 @@ def sync_orders(store: Store, given: Namespace) -> None:
     _report(published, skipped.groupBy("entity", "reason").count())
 
 
+@command("--staging", "--output")
+def repair_ids(store: Store, given: Namespace) -> None:
+    """After a sync, make the extract's refund lines and calculators name live items and orders."""
+    published = sync.repair_embedded_ids(store.spark, given.staging, given.store, given.output)
+    _report(published, published.table("embedded_references").groupBy("meta_key", "outcome").count())
+
+
 @command("--staging", "--to")
 def reconcile(store: Store, given: Namespace) -> None:
     """Check, order by order, that the store holds what a staged extract holds."""
@@ -166,10 +177,11 @@ def worksheet(store: Store, given: Namespace) -> None:
     print(f"Wrote {rows.count()} rows to {given.to}")
 
 
-@command("--files", "--output")
+@command("--files", "--old-keys", "--output")
 def import_results(store: Store, given: Namespace) -> None:
     """Import filled worksheets."""
-    published = results.import_result_folder(store.spark, given.files, given.store, given.output)
+    locations = given.files, given.store, given.output
+    published = results.import_result_folder(store.spark, *locations, old_keys=given.old_keys)
     counts = (f"sum({outcome}) AS {outcome}" for outcome in ("applied", "rejected", "ignored"))
     summary = published.table("result_import_summary")
     _report(published, summary.selectExpr("count_if(NOT accepted) AS refused_files", *counts))
@@ -243,6 +255,12 @@ def upgrade_forms(store: Store, given: Namespace) -> None:
     _report(payloads.upgrade_forms(store, _conventions(given)))
 
 
+@command("--output", *CONVENTIONS)
+def migrate_panels(store: Store, given: Namespace) -> None:
+    """Rewrite the calculator and form items as panels, and move their results along."""
+    _report(migrate_to_panels(store, _conventions(given)))
+
+
 @command("--output")
 def apply_edits(store: Store, given: Namespace) -> None:
     """Apply the logged edits that have not been applied yet."""
@@ -290,20 +308,26 @@ def fill_outbox(store: Store, given: Namespace) -> None:
     _report(storefront.fill_outbox(store, store.table("admin_requests")))
 
 
-@command("--cutoff", "--output")
+@command("--cutoff", "--output", *CONVENTIONS)
 def predict_carriers(store: Store, given: Namespace) -> None:
     """Train, save and evaluate the carrier model."""
-    published = models.predict_carriers(store, given.cutoff)
+    published = models.predict_carriers(store, given.cutoff, _conventions(given))
     _report(published, published.table("carrier_evaluation"))
 
 
-@command("--cutoff", "--output")
+@command("--cutoff", "--output", *CONVENTIONS)
 def recommend_tests(store: Store, given: Namespace) -> None:
     """Publish and evaluate test recommendations."""
-    published = models.recommend_tests(store, given.cutoff)
+    published = models.recommend_tests(store, given.cutoff, _conventions(given))
     _report(published, published.table("recommendation_evaluation"))
 
 
+@command("--to", "--cutoff", *CONVENTIONS)
+def all_outputs(store: Store, given: Namespace) -> None:
+    """Publish the lab's documents, exports and models together, under one set of conventions."""
+    _report(publish_lab_outputs(store.spark, given.store, given.to, _conventions(given), given.cutoff))
+
+
 @command("stream", "--feeds", "--interval", "--output")
 def stream(store: Store, given: Namespace) -> None:
     """Run a streaming job, by default until it has caught up."""
@@ -326,7 +350,10 @@ def compact(store: Store, given: Namespace) -> None:
 
 
 def _conventions(given: Namespace) -> Conventions:
-    return Conventions(tuple(given.identifier_labels), given.sex_test_product)
+    """The defaults, overridden by the file and then by single options."""
+    chosen = json.loads(given.conventions.read_text()) if given.conventions else {}
+    chosen |= {name: value for name, value in vars(given).items() if name in Conventions._fields and value is not None}
+    return Conventions(**{name: tuple(value) if isinstance(value, list) else value for name, value in chosen.items()})
 
 
 def _preview(rows: DataFrame, *locations: str) -> None:

@@ -44,32 +44,41 @@ def write_wide_export(
 ) -> Export:
     """Export the selected orders to a subfolder named after the run time, by default now in GMT."""
     if selection.start_date or selection.order_status or selection.customer_id:
-        shop = narrowed(shop, selection.condition())
+        shop = narrowed(shop, selection.condition(shop.conventions))
     rows = scratch_table(export.wide_rows(export.exported_specimens(shop, selection)))
-    numbers = export.mutation_numbers(rows)
-    if not numbers and export.selected_orders(shop, selection).isEmpty():
+    if rows.isEmpty() and export.selected_orders(shop, selection).isEmpty():
         _log.warning("No order matches %s; nothing was written.", selection)
         return Export(rows, None)
     path = f"{folder}/orders_{run_at or datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}"
-    columns = export.FIXED_COLUMNS | {f"mutation {number}": f"get(mutations, {number - 1})" for number in numbers}
-    write_csv(rows.orderBy("order_id", "item_id", "specimen_no"), columns, path)
+    write_export_csv(rows, path)
     return Export(rows, path)
 
 
+def write_export_csv(rows: DataFrame, path: str) -> None:
+    """Write stored ``wide_rows`` in order, with a column for each position at which any has a test."""
+    mutations = {f"mutation {number}": f"get(mutations, {number - 1})" for number in export.mutation_numbers(rows)}
+    write_csv(rows.orderBy("order_id", "item_id", "specimen_no"), export.FIXED_COLUMNS | mutations, path)
+
+
 def write_worksheet(shop: Shop, path: str, order_ids: Iterable[int] | None = None) -> DataFrame:
     """Write the worksheet of the listed orders, by default of all, as CSV, and return its rows."""
     rows = scratch_table(lab.worksheet(lab.ordered_items(_of_orders(shop, order_ids))))
-    write_csv(rows.orderBy("order_id", "item_id", "row_no"), WORKSHEET_COLUMNS, path)
+    write_worksheet_csv(rows, path)
     return rows
 
 
+def write_worksheet_csv(rows: DataFrame, path: str) -> None:
+    """Write the stored rows of a worksheet in order, under its headers."""
+    write_csv(rows.orderBy("order_id", "item_id", "row_no"), WORKSHEET_COLUMNS, path)
+
+
 def publish_labels(
     store: Store, order_ids: Iterable[int] | None = None, conventions: Conventions = Conventions()
 ) -> Store:
     """Publish ``specimen_labels``, with files and rows in print order, order after order."""
     with scratch_scope(store.spark):
         rows = scratch_table(lab.labels(lab.ordered_items(_of_orders(live_shop(store, conventions), order_ids))))
-        return store.publish({"specimen_labels": rows.orderBy("order_id", "item_id", "label_no")})
+        return store.publish({"specimen_labels": rows.orderBy(*lab.LABEL_ORDER)})
 
 
 def publish_reports(

@@ -5,31 +5,47 @@ import datetime
 from shedflow.functions.sql import literal
 from shedflow.jobs.payloads import current_tests
 from shedflow.operators import carriers, recommendations
-from shedflow.operators.demand import IS_ACCOUNT_SALE
+from shedflow.operators.orders import has_default_status
 from shedflow.sources.scratch import scratch_scope, scratch_table
 from shedflow.sources.store import Store
+from shedflow.vocabulary import Conventions
 
 DEFAULT_CUTOFF = datetime.date(2025, 3, 1)
 
 
-def predict_carriers(store: Store, cutoff: datetime.date = DEFAULT_CUTOFF) -> Store:
+def predict_carriers(
+    store: Store, cutoff: datetime.date = DEFAULT_CUTOFF, conventions: Conventions = Conventions()
+) -> Store:
     """Publish ``carrier_model``, the ``carrier_predictions`` of that saved model, and ``carrier_evaluation``."""
+    return write_carriers(store, cutoff, conventions).commit()
+
+
+def write_carriers(store: Store, cutoff: datetime.date, conventions: Conventions) -> Store:
+    """``predict_carriers``, with the commit left to the caller."""
     with scratch_scope(store.spark):
-        rows = scratch_table(carriers.examples(current_tests(store)))
+        rows = scratch_table(carriers.examples(current_tests(store, conventions=conventions)))
         is_history = f"CAST(created_at AS date) < {literal(cutoff)}"
         store = store.write({"carrier_model": carriers.fit(rows.where(is_history))})
         model = store.table("carrier_model")
         store = store.write({"carrier_predictions": carriers.predict(model, rows.where(f"NOT ({is_history})"))})
-        return store.publish({"carrier_evaluation": carriers.evaluate(model, store.table("carrier_predictions"))})
+        return store.write({"carrier_evaluation": carriers.evaluate(model, store.table("carrier_predictions"))})
 
 
-def recommend_tests(store: Store, cutoff: datetime.date = DEFAULT_CUTOFF) -> Store:
+def recommend_tests(
+    store: Store, cutoff: datetime.date = DEFAULT_CUTOFF, conventions: Conventions = Conventions()
+) -> Store:
     """Publish each customer's ``recommendations`` and their ``recommendation_evaluation``."""
-    tests = current_tests(store, IS_ACCOUNT_SALE)
+    return write_recommendations(store, cutoff, conventions).commit()
+
+
+def write_recommendations(store: Store, cutoff: datetime.date, conventions: Conventions) -> Store:
+    """``recommend_tests``, with the commit left to the caller."""
+    sold_to_account = f"{has_default_status(conventions)} AND created_at IS NOT NULL AND customer_id != 0"
+    tests = current_tests(store, sold_to_account, conventions)
     with scratch_scope(store.spark):
         bought = scratch_table(recommendations.purchases(tests, f"CAST(created_at AS date) < {literal(cutoff)}"))
         offered = scratch_table(recommendations.offers(bought))
-        return store.publish(
+        return store.write(
             {
                 "recommendations": recommendations.recommend(offered),
                 "recommendation_evaluation": recommendations.evaluate(offered, bought),

@@ -28,10 +28,15 @@ def publish_decoded_payloads(store: Store) -> Store:
 
 def publish_normalized(store: Store, conventions: Conventions = Conventions()) -> Store:
     """Publish ``normalized_tests``, ``normalized_specimens`` (with or without tests) and ``payload_rejects``."""
+    return write_normalized(store, conventions).commit()
+
+
+def write_normalized(store: Store, conventions: Conventions = Conventions()) -> Store:
+    """``publish_normalized``, with the commit left to the caller."""
     shop, inputs = live_shop(store, conventions), _normalized_inputs(store, conventions)
     with scratch_scope(store.spark):
         specimens = scratch_table(normalize.all_specimens(shop))
-        return store.with_progress("normalized_from", inputs).publish(
+        return store.with_progress("normalized_from", inputs).write(
             {
                 "normalized_tests": normalize.specimen_tests(specimens, shop.itemmeta),
                 "normalized_specimens": specimens.selectExpr("item_id", "specimen_no", *normalize.SPECIMEN_COLUMNS),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs.ledger import not_yet_in
 from shedflow.operators import results
+from shedflow.operators.joins import lookup_join
+from shedflow.operators.legacy_panels import under_new_keys
 from shedflow.sources.layout import KeyRanges
 from shedflow.sources.result_files import refused_files, rejected_lines, result_files, result_lines
 from shedflow.sources.scratch import scratch_scope, scratch_table
@@ -22,27 +24,35 @@ from shedflow.sources.uploads import read_upload_folder
 RESULT_WRITES = "result_writes"
 # What the last run did to each slot key that it was given; see ``results.settle``.
 RESULT_OUTCOMES = "result_outcomes"
+# The items that ``migrate_to_panels`` has given new slot keys, and the way from their old ones to these.
+MIGRATED_ITEMS = "migrated_items"
+SLOT_MOVES = "slot_moves"
 
 # The ids of a folder's files follow their names, so an id alone may mean another file in the next run.
 _FILE_KEY = ["upload_id", "uploaded_at", "file_name"]
 
 
-def import_result_folder(spark: SparkSession, folder: str, live: str, output: str | None = None) -> Store:
+def import_result_folder(
+    spark: SparkSession, folder: str, live: str, output: str | None = None, *, old_keys: bool = False
+) -> Store:
     """Import a folder of result CSV files, oldest first; see ``import_results``."""
     with scratch_scope(spark):
-        return import_results(Store.open(spark, live, output), read_upload_folder(spark, folder, "results"))
+        uploads = read_upload_folder(spark, folder, "results")
+        return import_results(Store.open(spark, live, output), uploads, old_keys=old_keys)
 
 
-def import_results(store: Store, uploads: DataFrame) -> Store:
+def import_results(store: Store, uploads: DataFrame, *, old_keys: bool = False) -> Store:
     """Upsert the result uploads into ``order_itemmeta``.
 
     ``rejected_result_lines`` holds the malformed lines, and ``result_import_summary`` gives every file's verdict
-    and counts. Both depend on the files alone, so importing them again reports the same.
+    and counts. Both depend on the files alone, so importing them again reports the same. ``old_keys`` says
+    that the worksheets were printed before their items were migrated to panels.
     """
     with scratch_scope(store.spark):
         files = result_files(uploads)
         lines = scratch_table(result_lines(files))
-        return write_results(store, results.file_writes(lines), _import_reports(files, lines)).commit()
+        writes = results.file_writes(lines)
+        return write_results(store, writes, _import_reports(files, lines), old_keys=old_keys).commit()
 
 
 def enter_results(store: Store, requests: DataFrame) -> Store:
@@ -67,7 +77,7 @@ def write_files_and_entries(store: Store, uploads: DataFrame, requests: DataFram
         lines = scratch_table(result_lines(files))
         unseen = partial(not_yet_in, store=store, ledger="handled_result_files", key=_FILE_KEY)
         records = {
-            "handled_result_files": unseen(files.select(*_FILE_KEY).distinct()),
+            "handled_result_files": unseen(files.where("is_first").select(*_FILE_KEY)),
             "refused_result_files": unseen(refused_files(files)),
             "quarantined_result_lines": rejected_lines(unseen(lines.where("outcome = 'rejected'"))),
             **_entry_records(store, entries),
@@ -80,16 +90,30 @@ def restore_results(store: Store) -> Store:
     """Put back every recorded result that the item meta no longer holds, without the files or requests."""
     if not store.has(RESULT_WRITES):
         return store
-    return write_results(store, store.table(RESULT_WRITES)).commit()
+    return _reconcile(store, store.table(RESULT_WRITES)).commit()
 
 
 def write_results(
-    store: Store, writes: DataFrame, replace: Tables | None = None, append: Tables | None = None
+    store: Store,
+    writes: DataFrame,
+    replace: Tables | None = None,
+    append: Tables | None = None,
+    *,
+    old_keys: bool = False,
 ) -> Store:
     """Reconcile the slot keys of ``writes``, write other tables beside them, and leave the commit to the caller.
 
     Of the item meta and the ledger, only the row groups that may hold these items are read.
     """
+    if store.has(MIGRATED_ITEMS):
+        marked = lookup_join(writes, store.table(MIGRATED_ITEMS).selectExpr("*", "true AS migrated"), "item_id", "left")
+        is_old = f"(migrated AND ({old_keys} OR written_at <= old_keys_until)) IS TRUE"
+        translated = under_new_keys(marked.where(is_old), store.table(SLOT_MOVES))
+        writes = translated.union(marked.where(f"NOT {is_old}"))
+    return _reconcile(store, writes, replace, append)
+
+
+def _reconcile(store: Store, writes: DataFrame, replace: Tables | None = None, append: Tables | None = None) -> Store:
     with scratch_scope(store.spark):
         near = KeyRanges.of(writes.select("item_id"))
         itemmeta = store.table("order_itemmeta").where(near.hold("order_item_id"))

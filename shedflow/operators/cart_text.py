@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from shedflow.functions.arrays import after_first, group_in_order, last, split_before
 from shedflow.functions.sql import Sql, contains_any, literal, once
 from shedflow.functions.text import extract, trimmed, trimmed_pieces
-from shedflow.vocabulary import HEADING_LABEL, TEST_LABELS, Conventions
+from shedflow.vocabulary import Conventions
 
 
 def segments(cart_lines: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
     """One block of ``details`` per specimen. A repeated id keeps its first position and takes its last details."""
     texts = (
-        cart_lines.where(f"contains(display_text, {literal(HEADING_LABEL)})")
+        cart_lines.where(f"contains(display_text, {literal(conventions.heading_label)})")
         .selectExpr("cart_line_id", once(lines=f"array_remove({trimmed_pieces('display_text', r'\n')}, '')"))
-        .where(f"contains(get(lines, 0), {literal(HEADING_LABEL)})")
+        .where(f"contains(get(lines, 0), {literal(conventions.heading_label)})")
     )
     blocks = split_before("lines", lambda line: contains_any(line, conventions.identifier_labels))
     specimen_id = partial(_specimen_id, conventions=conventions)
@@ -28,7 +28,7 @@ def segments(cart_lines: DataFrame, conventions: Conventions = Conventions()) ->
     )
 
 
-def spread_amounts(blocks: DataFrame) -> DataFrame:
+def spread_amounts(blocks: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
     """Divide the number that ends a detail line evenly over its comma pieces.
 
     A line without a number, or with 0, stays whole as piece 0. A first piece that names no test is
@@ -43,7 +43,7 @@ def spread_amounts(blocks: DataFrame) -> DataFrame:
         details.selectExpr("*", once(pieces=f"IF({whole}, array(line), {pieces})"))
         .selectExpr("*", f"IF({whole}, NULL, CAST(number AS double) / size(pieces)) AS share")
         .selectExpr("*", "posexplode(pieces) AS (piece_idx, piece)")
-        .where(f"share IS NULL OR piece_idx > 0 OR {contains_any('piece', TEST_LABELS)}")
+        .where(f"share IS NULL OR piece_idx > 0 OR {contains_any('piece', conventions.test_labels())}")
         .selectExpr(
             "cart_line_id",
             "block_no",

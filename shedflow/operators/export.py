@@ -11,12 +11,12 @@ from shedflow.functions.sql import Sql, let, literal, one_of
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import lookups
 from shedflow.operators.ordering import number_rows
-from shedflow.operators.orders import HAS_DEFAULT_STATUS, line_items, lines_of, order_view
+from shedflow.operators.orders import has_default_status, line_items, lines_of, order_view
 from shedflow.operators.payloads import PRODUCT_ID, line_payloads
 from shedflow.operators.slots import EXPORT, is_test_field
 from shedflow.operators.specimens import specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import EXPORTED_PRODUCTS, GENETICS_LABEL, IDENTIFIER_LABEL, UNEXPORTED_LABELS
+from shedflow.vocabulary import GENETICS_LABEL, UNEXPORTED_ROLES, Conventions
 
 # The export's fixed headers and the columns behind them.
 FIXED_COLUMNS = {"Customer": "customer", "Shade Id": "shade_id", GENETICS_LABEL: "known_genetics"}
@@ -32,18 +32,18 @@ class ExportFilter:
 
     Both dates are inclusive, and an end date counts only beside a start date. Without a status the
     default statuses pass, and customer 0 means any customer. An order must have a line of one of
-    ``products``; all of its lines are then exported.
+    ``products``, by default the shop's exported ones; all of its lines are then exported.
     """
 
     start_date: datetime.date | None = None
     end_date: datetime.date | None = None
     order_status: str | None = None
     customer_id: int | None = None
-    products: tuple[int, ...] = EXPORTED_PRODUCTS
+    products: tuple[int, ...] | None = None
 
-    def condition(self) -> Sql:
+    def condition(self, conventions: Conventions = Conventions()) -> Sql:
         """The filter's demands on a row of ``order_view``."""
-        demands = [f"order_status = {literal(self.order_status)}" if self.order_status else HAS_DEFAULT_STATUS]
+        demands = [one_of("order_status", [self.order_status] if self.order_status else conventions.default_statuses)]
         if self.start_date:
             demands.append(f"CAST(created_at AS date) >= {literal(self.start_date)}")
         if self.start_date and self.end_date:
@@ -53,8 +53,9 @@ class ExportFilter:
         return " AND ".join(demands)
 
 
-def orders_with_products(shop: Shop, products: tuple[int, ...] = EXPORTED_PRODUCTS) -> DataFrame:
-    """The rows of ``order_view`` with at least one line of the given products."""
+def orders_with_products(shop: Shop, products: tuple[int, ...] | None = None) -> DataFrame:
+    """The rows of ``order_view`` with at least one line of the given products, by default the exported ones."""
+    products = shop.conventions.exported_products if products is None else products
     listed = lookups(shop.itemmeta, "item_id", product_text="_product_id").where(one_of(PRODUCT_ID, products))
     order_ids = line_items(shop.items).join(listed, "item_id", "left_semi").select("order_id").distinct()
     return order_view(shop).join(order_ids, "order_id", "left_semi")
@@ -62,7 +63,7 @@ def orders_with_products(shop: Shop, products: tuple[int, ...] = EXPORTED_PRODUC
 
 def selected_orders(shop: Shop, selection: ExportFilter) -> DataFrame:
     """The rows of ``order_view`` that pass the filter."""
-    return orders_with_products(shop, selection.products).where(selection.condition())
+    return orders_with_products(shop, selection.products).where(selection.condition(shop.conventions))
 
 
 def exported_specimens(shop: Shop, selection: ExportFilter = ExportFilter()) -> DataFrame:
@@ -111,7 +112,8 @@ def discover_columns(specimens: DataFrame) -> DataFrame:
     of_panel = f"concat(array({genetics}), {mutation_names(EXPORT.of_panel('tests'))})"
     of_fields = f"""flatten(transform(fields, f -> CASE
         WHEN {is_test_field("f")} THEN {mutation_names(EXPORT.by_position("f"))}
-        WHEN {one_of("f.label", (IDENTIFIER_LABEL, *UNEXPORTED_LABELS))} THEN array()
+        WHEN {one_of("f.role", ("identifier", *UNEXPORTED_ROLES))} THEN array()
+        WHEN f.role = 'genetics' THEN array({genetics})
         ELSE array(f.label) END))"""
     named = f"concat(array({customer}, {shade_id}), IF(payload_format = 'panel', {of_panel}, {of_fields}))"
     # Every row also offers the genetics column as a fallback, which sorts after all real mentions.
@@ -156,11 +158,12 @@ def _sales(shop: Shop) -> DataFrame:
     """Each exportable order under its own status and customer, and under the wildcards '' and 0."""
     items = with_specimens(line_payloads(line_items(shop.items), shop.itemmeta), shop.conventions)
     per_order = items.groupBy("order_id").agg(expr("sum(array_size(specimens)) AS specimens"))
+    statuses = f"IF({has_default_status(shop.conventions)}, array(order_status, ''), array(order_status))"
     return (
         orders_with_products(shop)
         .join(per_order, "order_id", "left")
         .where("order_status != ''")
-        .selectExpr("*", f"explode(IF({HAS_DEFAULT_STATUS}, array(order_status, ''), array(order_status))) AS status")
+        .selectExpr("*", f"explode({statuses}) AS status")
         .selectExpr(
             "status",
             "explode(array_distinct(array(customer_id, 0))) AS customer",

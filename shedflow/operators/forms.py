@@ -14,21 +14,10 @@ from shedflow.operators.orders import line_items
 from shedflow.operators.payloads import PAYLOAD_KEYS, PRODUCT_ID, decode_payloads
 from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import (
-    CALCULATOR_KEY,
-    FORM_KEY,
-    FORM_MORE_LABEL,
-    FORM_SECONDARY_LABEL,
-    GENETICS_LABEL,
-    HEADING_LABEL,
-    SECONDARY_TESTS_LABEL,
-    TEST_LABELS,
-    Conventions,
-)
+from shedflow.vocabulary import CALCULATOR_KEY, FORM_KEY, UNEXPORTED_ROLES, Conventions
 
 _LACKS_CALCULATOR = "calculator.product_id IS NULL AND calculator.fields IS NULL"
 _PRICE_TAG = r"\(\$(\d{1,9}\.\d\d)\)"
-_DETAIL_LABELS = (GENETICS_LABEL, FORM_SECONDARY_LABEL, *TEST_LABELS)
 
 
 def upgrade_forms(shop: Shop) -> DataFrame:
@@ -81,7 +70,8 @@ def decode_with_forms(lines: DataFrame, shop: Shop) -> DataFrame:
     forms = decode_payloads(texts.where("form_text != ''")).where(f"payload_format = 'form' AND {_LACKS_CALCULATOR}")
     # Both uses of the lookups keep all their columns, so that they can share one scan and one shuffle.
     upgradable = forms.selectExpr("item_id", "product_text AS form_product")
-    of_specimen = one_of("meta_key", (*shop.conventions.identifier_labels, *_DETAIL_LABELS))
+    labels = [label for label, role in shop.conventions.roles().items() if role not in UNEXPORTED_ROLES]
+    of_specimen = one_of("meta_key", (*labels, shop.conventions.form_secondary_label))
     rows = _form_rows(shop.itemmeta.where(of_specimen), upgradable)
     stored = texts.where("panel_text != '' OR calculator_text != '' OR form_text != ''")
     return decode_payloads(stored.join(rows, "item_id", "left").join(lines, "item_id")).selectExpr(
@@ -106,12 +96,13 @@ def _form_rows(itemmeta: DataFrame, forms: DataFrame) -> DataFrame:
 
 def _fields(conventions: Conventions) -> Sql:
     """A heading, then the rows grouped under their identifier, which is compared untrimmed here."""
-    heading = f"struct(CAST(NULL AS bigint) AS meta_id, {literal(HEADING_LABEL)} AS label, '' AS value)"
+    heading = f"struct(CAST(NULL AS bigint) AS meta_id, {literal(conventions.heading_label)} AS label, '' AS value)"
     blocks = split_before(
         f"concat(array({heading}), {or_empty('form_rows')})",
         lambda row: f"({row}.meta_id IS NULL OR {one_of(f'{row}.label', conventions.identifier_labels)})",
     )
     grouped = f"flatten(flatten({group_in_order(blocks, lambda block: f'{block}[0].value')}))"
-    label = f"IF(r.label = {literal(FORM_SECONDARY_LABEL)}, {literal(SECONDARY_TESTS_LABEL)}, r.label)"
-    kept = f"filter({grouped}, r -> r.label != {literal(FORM_MORE_LABEL)})"
+    in_form, in_calculator = literal(conventions.form_secondary_label), literal(conventions.secondary_tests_label)
+    label = f"IF(r.label = {in_form}, {in_calculator}, r.label)"
+    kept = f"filter({grouped}, r -> r.label != {literal(conventions.form_more_label)})"
     return f"transform({kept}, r -> struct({label} AS label, r.value))"

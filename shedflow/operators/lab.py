@@ -16,7 +16,9 @@ from shedflow.operators.results import RESULT_STATUS, with_results
 from shedflow.operators.slots import slots, slots_of_specimen
 from shedflow.operators.specimens import details, specimen_rows, with_specimens, with_stated_genetics
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import COMMENT_LABEL, LABELS_PER_PAGE, THREE_TESTS_LABEL
+from shedflow.vocabulary import LABELS_PER_PAGE
+
+LABEL_ORDER = ["order_id", "item_id", "label_no"]
 
 _STATUS_COLUMNS = ["order_id", "item_id", "row_no", "specimen_no", "specimen_id", "kind", "test_idx", "test", "result"]
 
@@ -153,16 +155,16 @@ def report_lines(reports: DataFrame) -> DataFrame:
 
 def _report_rows(items: DataFrame) -> DataFrame:
     """One row per test, or per specimen without any. A specimen's heading is shuffled with its first row only."""
-    section = f"""CASE WHEN origin.source = 'panel' THEN 'Test'
+    section = """CASE WHEN origin.source = 'panel' THEN 'Test'
                        WHEN origin.source = 'main' THEN 'Main Test'
                        WHEN origin.source = 'sex' THEN 'Result'
-                       WHEN origin.label = {literal(THREE_TESTS_LABEL)} THEN '3 Tests'
+                       WHEN origin.role = 'three' THEN '3 Tests'
                        ELSE 'Secondary Test' END"""
     piece_count = "IF(origin.source = 'list', size(origin.tests), NULL)"
     own = slots_of_specimen(readings.REPORT, section=section, piece_count=piece_count)
     return (
         specimen_rows(items)
-        .selectExpr("*", f"struct(specimen_id, genetics, {details(COMMENT_LABEL)} AS details) AS heading")
+        .selectExpr("*", f"struct(specimen_id, genetics, {details('comment')} AS details) AS heading")
         .selectExpr("*", f"posexplode_outer({own}) AS (at, slot)")
         .selectExpr("* EXCEPT (heading, slot)", "IF(at > 0, NULL, heading) AS heading", "slot.*")
     )

@@ -9,6 +9,7 @@ from shedflow.functions.arrays import fill_forward
 from shedflow.functions.sql import Sql, literal, once, one_of
 from shedflow.functions.text import is_blank, trimmed, whole_number
 from shedflow.operators.slots import STAFF, is_main_field, is_test_field
+from shedflow.operators.specimens import with_roles
 from shedflow.vocabulary import SEX_TEST, Conventions
 
 
@@ -23,8 +24,9 @@ def misfiled_tests(calculators: DataFrame, conventions: Conventions, second_labe
         int(array_position(intended, id) - 1) AS pos, 0 AS test_idx, 'M' AS kind, {literal(SEX_TEST)} AS test,
         string(NULL) AS listed_id, id AS intended_id))"""
     sex_test = f"{whole_number('calculator.product_id')} <=> {literal(conventions.sex_test_product)} AS sex_test"
+    fields = f"{with_roles('calculator.fields', conventions)} AS fields"
     return (
-        calculators.selectExpr("item_id", "order_id", "calculator.fields", sex_test)
+        calculators.selectExpr("item_id", "order_id", fields, sex_test)
         .selectExpr("*", once(listed=_animals(labels), intended=_animals((*labels, second_label))))
         .selectExpr("item_id", "order_id", f"inline(concat({of_fields}, {implied}))")
         .where("test IS NOT NULL")

@@ -9,7 +9,7 @@ from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import with_lookups
 from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
-from shedflow.vocabulary import DEFAULT_STATUSES, LINE_ITEM, ORDER, REFUND, REFUNDED
+from shedflow.vocabulary import DEFAULT_STATUSES, LINE_ITEM, ORDER, REFUND, REFUNDED, Conventions
 
 IS_ORDER: Sql = f"post_type = {literal(ORDER)}"
 IS_REFUND: Sql = f"post_type = {literal(REFUND)}"
@@ -17,6 +17,11 @@ IS_ORDER_OR_REFUND: Sql = one_of("post_type", (ORDER, REFUND))
 HAS_DEFAULT_STATUS: Sql = one_of("order_status", DEFAULT_STATUSES)
 
 
+def has_default_status(conventions: Conventions) -> Sql:
+    """``HAS_DEFAULT_STATUS`` for a shop with statuses of its own."""
+    return one_of("order_status", conventions.default_statuses)
+
+
 def month_of(time: Sql) -> Sql:
     """The first day of a time's month."""
     return f"trunc(CAST({time} AS date), 'month')"
@@ -90,7 +95,7 @@ def monthly_net_revenue(shop: Shop) -> DataFrame:
         .groupBy("order_id")
         .agg(expr("count(*) AS refunds"), expr(f"sum({amount('refund')}) AS refunded"))
     )
-    paid = one_of("order_status", (*DEFAULT_STATUSES, REFUNDED))
+    paid = one_of("order_status", (*shop.conventions.default_statuses, REFUNDED))
     months = (
         order_view(shop)
         .where(f"{paid} AND created_at IS NOT NULL")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.functions.sql import Sql
-from shedflow.operators.demand import IS_ACCOUNT_SALE
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.ordering import sum_before
 from shedflow.sources.scratch import scratch_table
@@ -24,13 +23,10 @@ PICKS = 5
 _EVERYONE: Sql = "''"
 
 
-def purchases(tests: DataFrame, is_history: Sql) -> DataFrame:
+def purchases(sold_tests: DataFrame, is_history: Sql) -> DataFrame:
     """Per customer and test name, how many ``times`` it was ordered in the history, and whether it was ``later``."""
-    return (
-        tests.where(IS_ACCOUNT_SALE)
-        .groupBy("customer_id", "test_name")
-        .agg(expr(f"count_if({is_history}) AS times"), expr(f"bool_or(NOT ({is_history})) AS later"))
-    )
+    counts = expr(f"count_if({is_history}) AS times"), expr(f"bool_or(NOT ({is_history})) AS later")
+    return sold_tests.groupBy("customer_id", "test_name").agg(*counts)
 
 
 def offers(bought: DataFrame, picks: int = PICKS) -> DataFrame:

@@ -23,7 +23,7 @@ from shedflow.functions.text import (
     without_stray_closers,
     without_trailing_number,
 )
-from shedflow.vocabulary import MAIN_TEST_LABEL, SEX_TEST, TEST_LABELS
+from shedflow.vocabulary import SEX_TEST, TEST_ROLES
 
 type Rule = Callable[[Sql], Sql]
 
@@ -75,12 +75,12 @@ class Reading:
 
 def is_main_field(field: Sql) -> Sql:
     """Whether a calculator field holds the main test."""
-    return f"({field}.label = {literal(MAIN_TEST_LABEL)})"
+    return f"({field}.role = 'main')"
 
 
 def is_test_field(field: Sql) -> Sql:
     """Whether a calculator field holds the main test or a list of tests."""
-    return one_of(f"{field}.label", TEST_LABELS)
+    return one_of(f"{field}.role", TEST_ROLES)
 
 
 def _each(texts: Sql, rule: Rule) -> Sql:
@@ -162,13 +162,13 @@ def slots_of_specimen(reading: Reading, specimen: str = "", **more: Sql) -> Sql:
 
     ``specimen`` names the struct that holds ``tests`` and ``fields``, unless they are columns. ``more``
     adds struct fields, which may read ``origin``: the test's ``source`` (``panel``, ``main``, ``list``
-    or ``sex``), the ``label`` and ``field_idx`` of its field if it has one, and all that field's ``tests``.
+    or ``sex``), the ``role`` and ``field_idx`` of its field if it has one, and all that field's ``tests``.
     """
     tests, fields = (f"{specimen}.{name}" if specimen else name for name in ("tests", "fields"))
-    no_field = "CAST(NULL AS string) AS label, CAST(NULL AS int) AS field_idx"
+    no_field = "CAST(NULL AS string) AS role, CAST(NULL AS int) AS field_idx"
     of_panel = f"struct('panel' AS source, {no_field}, {reading.of_panel(tests)} AS tests)"
     of_fields = f"""transform({fields}, (f, field_idx) -> IF({is_test_field("f")}, struct(
-        IF({is_main_field("f")}, 'main', 'list') AS source, f.label, field_idx,
+        IF({is_main_field("f")}, 'main', 'list') AS source, f.role, field_idx,
         {reading.of_field("f")} AS tests), NULL))"""
     sex = f"struct('sex' AS source, {no_field}, array({literal(SEX_TEST)}) AS tests)"
     of_calculator = f"concat({of_fields}, array(IF(sex_test, {sex}, NULL)))" if reading.sex_test else of_fields

@@ -9,7 +9,7 @@ from shedflow.functions.arrays import fill_forward, group_in_order, last, split_
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount, cleaned, is_blank, trimmed, whole_number
 from shedflow.operators.payloads import item_payloads
-from shedflow.vocabulary import COMMENT_LABEL, GENETICS_LABEL, TEST_LABELS, UNEXPORTED_LABELS, Conventions
+from shedflow.vocabulary import TEST_ROLES, UNEXPORTED_ROLES, Conventions
 
 
 def with_specimens(payloads: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
@@ -20,8 +20,8 @@ def with_specimens(payloads: DataFrame, conventions: Conventions = Conventions()
     """
     of_panel = f"""transform(panel, s -> struct(
         {cleaned("s.id")} AS specimen_id, {cleaned("s.genetics")} AS genetics, s.tests,
-        CAST(array() AS array<struct<pos: int, label: string, value: string>>) AS fields))"""
-    last_stated = last(f"filter(own, f -> f.label = {literal(GENETICS_LABEL)})")
+        CAST(array() AS array<struct<pos: int, label: string, value: string, role: string>>) AS fields))"""
+    last_stated = last("filter(own, f -> f.role = 'genetics')")
     of_calculator = f"""transform({_fields_by_specimen("calculator.fields", conventions)}, own -> struct(
         {trimmed("own[0].value")} AS specimen_id, coalesce({last_stated}.value, '') AS genetics,
         CAST(array() AS array<string>) AS tests, own AS fields))"""
@@ -33,6 +33,12 @@ def with_specimens(payloads: DataFrame, conventions: Conventions = Conventions()
     )
 
 
+def with_roles(fields: Sql, conventions: Conventions) -> Sql:
+    """A calculator's fields with their ``pos`` and ``role``, empty if they have none. All later steps go by roles."""
+    cases = " ".join(f"WHEN {literal(label)} THEN '{role}'" for label, role in conventions.roles().items())
+    return f"transform({fields}, (f, pos) -> struct(pos, f.label, f.value, CASE f.label {cases} ELSE '' END AS role))"
+
+
 def specimen_rows(items: DataFrame) -> DataFrame:
     """One row per specimen of ``with_specimens``, numbered from 1 per item, with the columns of its item."""
     numbered = "struct(i + 1 AS specimen_no, s.specimen_id, s.genetics, s.tests, s.fields)"
@@ -46,7 +52,7 @@ def stored_specimens(itemmeta: DataFrame) -> DataFrame:
 
 def with_stated_genetics(items: DataFrame) -> DataFrame:
     """Give each specimen of ``with_specimens`` the array ``stated``: per field, the last genetics stated up to it."""
-    marks = f"transform(s.fields, f -> IF(f.label = {literal(GENETICS_LABEL)}, f.value, NULL))"
+    marks = "transform(s.fields, f -> IF(f.role = 'genetics', f.value, NULL))"
     extended = f"struct(s.specimen_id, s.genetics, s.tests, s.fields, {fill_forward(marks)} AS stated)"
     return items.selectExpr("* EXCEPT (specimens)", f"transform(specimens, s -> {extended}) AS specimens")
 
@@ -69,9 +75,9 @@ def calculator_fields(specimens: DataFrame) -> DataFrame:
     return fields.selectExpr("item_id", "pos", "specimen_no", "specimen_id", "label", "value AS field_value")
 
 
-def details(*hidden_labels: str) -> Sql:
+def details(*hidden_roles: str) -> Sql:
     """A specimen's descriptive fields, written as ``label: value``."""
-    shown = f"filter(fields, f -> NOT {one_of('f.label', (*TEST_LABELS, *hidden_labels))})"
+    shown = f"filter(fields, f -> NOT {one_of('f.role', (*TEST_ROLES, *hidden_roles))})"
     return f"transform({shown}, f -> concat(f.label, ': ', f.value))"
 
 
@@ -83,15 +89,14 @@ def specimen_details(specimens: DataFrame) -> DataFrame:
         "specimen_id",
         "size(fields) AS field_count",
         f"{details()} AS status_details",
-        f"{details(COMMENT_LABEL)} AS report_details",
-        f"{details(*UNEXPORTED_LABELS)} AS export_details",
+        f"{details('comment')} AS report_details",
+        f"{details(*UNEXPORTED_ROLES)} AS export_details",
     )
 
 
 def _fields_by_specimen(fields: Sql, conventions: Conventions) -> Sql:
     """An identifier opens a specimen, a repeated one continues its first, and a blank one opens none."""
-    numbered = f"transform({fields}, (f, pos) -> struct(pos, f.label, f.value))"
-    blocks = split_before(numbered, lambda field: one_of(f"{field}.label", conventions.identifier_labels))
+    blocks = split_before(with_roles(fields, conventions), lambda field: f"{field}.role = 'identifier'")
     named = f"filter({blocks}, block -> NOT {is_blank(trimmed('block[0].value'))})"
     groups = group_in_order(named, lambda block: trimmed(f"{block}[0].value"))
     return f"transform({groups}, blocks -> flatten(blocks))"

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs import documents
+from shedflow.jobs.lab_outputs import output_sizes, publish_lab_outputs
 from shedflow.operators import export, lab
 from shedflow.operators.specimens import stored_specimens
 from shedflow.plans.trial import trial_store
 from shedflow.sources.scratch import scratch_path
 from shedflow.sources.shop import live_shop, read_shop, read_table
 from shedflow.sources.store import Store
+from shedflow.vocabulary import SECOND_IDENTIFIER_LABEL, Conventions
 
 
 def lab_worksheet(spark: SparkSession, path: str) -> DataFrame:
@@ -74,3 +76,9 @@ def export_request_counts(spark: SparkSession, path: str) -> DataFrame:
     """How many orders and specimens each logged export request selects."""
     store = Store.open(spark, path)
     return export.size_export_requests(live_shop(store), store.table("admin_requests"))
+
+
+def shop_conventions_run(spark: SparkSession, path: str) -> DataFrame:
+    """Write all documents, exports and models for a shop that uses the second identifier label, and size them."""
+    conventions = Conventions(identifier_labels=(SECOND_IDENTIFIER_LABEL,))
+    return output_sizes(publish_lab_outputs(spark, path, scratch_path(spark, "outputs"), conventions))

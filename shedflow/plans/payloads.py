@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shedflow.jobs.edits import apply_edits
+from shedflow.jobs.legacy_panels import migrate_to_panels, migrated_specimens
 from shedflow.jobs.payloads import publish_decoded_payloads, publish_normalized, upgrade_forms
 from shedflow.operators import edits, specimens
 from shedflow.operators.payloads import item_panels, item_payloads
@@ -36,6 +37,11 @@ def form_upgrade(spark: SparkSession, path: str) -> DataFrame:
     return upgrade_forms(trial_store(spark, path)).table("form_upgrades")
 
 
+def legacy_panel_migration(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the calculator and form lines as panels, and give their specimens with the results that moved along."""
+    return migrated_specimens(migrate_to_panels(trial_store(spark, path)))
+
+
 def normalized_tests(spark: SparkSession, path: str) -> DataFrame:
     """Write one table of all ordered tests, with plain names and results, across the three formats."""
     return publish_normalized(trial_store(spark, path)).table("normalized_tests")

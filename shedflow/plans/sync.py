@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.sync import reconcile, reserve_ids, sync_orders
+from shedflow.jobs.sync import reconcile, repair_embedded_ids, reserve_ids, sync_orders
 from shedflow.operators import sync_audits
+from shedflow.operators.embedded_ids import HOLDS_REFERENCE
 from shedflow.operators.sync import Sync
 from shedflow.plans.trial import trial_store
 from shedflow.sources.scratch import scratch_path
@@ -78,6 +79,13 @@ def sync_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return reconcile(spark, path, published.location, scratch_path(spark, "report")).table("reconciled_posts")
 
 
+def embedded_id_repair(spark: SparkSession, path: str) -> DataFrame:
+    """Run one sync, rewrite the ids that it leaves inside item meta values, and give each with its value afterwards."""
+    repaired = repair_embedded_ids(spark, path, sync_orders(spark, path, path, scratch_path(spark, "trial")).location)
+    values = repaired.table("order_itemmeta").where(HOLDS_REFERENCE).select("meta_id", "meta_value")
+    return repaired.table("embedded_references").join(values, "meta_id").drop("meta_id")
+
+
 def store_integrity(spark: SparkSession, path: str) -> DataFrame:
     """The broken references among the live tables and the id map."""
     store = Store.open(spark, path)

@@ -27,6 +27,9 @@ FORM_KEY = "_gravity_forms_history"
 PANEL_BACKUP_KEY = "_snakes_panel_backup"
 CALCULATOR_BACKUP_KEY = "_ccb_calculator_backup"
 
+# The item meta key under which a refund line names the item that it refunds.
+REFUNDED_ITEM_KEY = "_refunded_item_id"
+
 # Product meta keys of the test settings.
 TESTS_KEY = "_snake_tests"
 RECESSIVES_KEY = "_snake_recessive_tests"
@@ -45,8 +48,10 @@ COMMENT_LABEL = "Comment"
 TOTAL_LABEL = "Total"
 FORM_SECONDARY_LABEL = "Add Secondary Test"
 FORM_MORE_LABEL = "Add More Snakes/Tests."
-TEST_LABELS = (MAIN_TEST_LABEL, SECONDARY_TESTS_LABEL, THREE_TESTS_LABEL)
-UNEXPORTED_LABELS = (COMMENT_LABEL, TOTAL_LABEL, HEADING_LABEL)
+
+# What a field is to the documents, whatever a shop calls it; see ``Conventions.roles``.
+TEST_ROLES = ("main", "secondary", "three")
+UNEXPORTED_ROLES = ("comment", "total", "heading")
 
 # Results that the lab offers.
 HETEROZYGOUS = "Heterozygous"
@@ -65,7 +70,33 @@ MANUAL_PICK_LIMIT = 10
 
 
 class Conventions(NamedTuple):
-    """What a shop's calculators may do differently: the labels that open a specimen, and the sex-test product."""
+    """What a shop may do differently: its field labels, its special products and the statuses that count as sold."""
 
     identifier_labels: tuple[str, ...] = (IDENTIFIER_LABEL,)
     sex_test_product: int = SEX_TEST_PRODUCT
+    exported_products: tuple[int, ...] = EXPORTED_PRODUCTS
+    default_statuses: tuple[str, ...] = DEFAULT_STATUSES
+    genetics_label: str = GENETICS_LABEL
+    main_test_label: str = MAIN_TEST_LABEL
+    secondary_tests_label: str = SECONDARY_TESTS_LABEL
+    three_tests_label: str = THREE_TESTS_LABEL
+    comment_label: str = COMMENT_LABEL
+    total_label: str = TOTAL_LABEL
+    heading_label: str = HEADING_LABEL
+    form_secondary_label: str = FORM_SECONDARY_LABEL
+    form_more_label: str = FORM_MORE_LABEL
+
+    def roles(self) -> dict[str, str]:
+        """The role of each calculator label that has one. Any other label is that of a descriptive field."""
+        return {
+            self.heading_label: "heading",
+            self.total_label: "total",
+            self.comment_label: "comment",
+            self.genetics_label: "genetics",
+            **dict(zip(self.test_labels(), TEST_ROLES)),
+            **dict.fromkeys(self.identifier_labels, "identifier"),
+        }
+
+    def test_labels(self) -> tuple[str, ...]:
+        """The labels of the main field and of the two list fields."""
+        return self.main_test_label, self.secondary_tests_label, self.three_tests_label

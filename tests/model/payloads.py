@@ -138,13 +138,18 @@ def form_upgrade(tables):
         yield item_id, item.order_id, product_id, item.order_item_name, labels, values, total
 
 
+def named_tests(specimen):
+    for kind, idx, test in staff_tests(specimen):
+        if (name := clean(no_parens(re.split(r"[(\[]\$", test)[0]))) not in ("", "0"):
+            yield kind, idx, name
+
+
 def named_slots(specimens):
     """The specimen and plain test name under each ``(kind, specimen_no, test_idx)``."""
     slots = {}
     for specimen in specimens:
-        for kind, idx, test in staff_tests(specimen):
-            if (name := clean(no_parens(re.split(r"[(\[]\$", test)[0]))) not in ("", "0"):
-                slots.setdefault((kind, specimen.no, idx), (specimen, name))
+        for kind, idx, name in named_tests(specimen):
+            slots.setdefault((kind, specimen.no, idx), (specimen, name))
     return slots
 
 
@@ -162,6 +167,16 @@ def normalized_tests(tables):
             yield Normalized(*key, *context, *shown, results_by_key(tables).get(key, ""))
 
 
+def legacy_panel_migration(tables):
+    upgraded = {row[0]: ("calculator", row[2], list(zip(row[4], row[5]))) for row in form_upgrade(tables)}
+    for item_id, *_, line_format in order_lines(tables):
+        legacy = {"calculator": stored_payload(tables, item_id), "form": upgraded.get(item_id)}.get(line_format)
+        for specimen in specimens_of(legacy) if legacy else []:
+            tests = list(named_tests(specimen))
+            results = [results_by_key(tables).get((item_id, kind, specimen.no, idx), "") for kind, idx, _ in tests]
+            yield item_id, specimen.no, specimen.id, clean(specimen.genetics), [name for *_, name in tests], results
+
+
 def flat_texts(payload):
     if payload[0] == "panel":
         return [text for s in payload[1] for text in (s["id"], s["genetics"], *s["tests"])]

@@ -5,7 +5,7 @@ from functools import cache
 from types import SimpleNamespace
 
 from tests.model.results import results_by_key, writes_in_order
-from tests.model.values import SYNCED, Tables, grouped
+from tests.model.values import SYNCED, Tables, as_record, as_text, grouped, unserialize, whole, with_entry
 
 
 def _changed(row, **values):
@@ -226,6 +226,26 @@ def sync_reconciliation(tables):
         yield post.id, live.id, post_equal, meta_equal, missing, changed, extra, verdict
 
 
+def embedded_id_repair(tables):
+    after = synced(tables)
+    order_of = {item.order_item_id: item.order_id for item in after.order_items}
+    refunded = {post.id: post.post_parent for post in after.posts if post.post_type == "shop_order_refund"}
+    for row in after.order_itemmeta:
+        value, own_order = row.meta_value or "", order_of.get(row.order_item_id)
+        is_calculator = row.meta_key == "ccb_calculator"
+        old_id = whole(as_text(as_record(unserialize(value)).get("order_id")) if is_calculator else value)
+        if row.origin != "staged" or old_id is None or not (is_calculator or row.meta_key == "_refunded_item_id"):
+            continue
+        new_id = after.maps["post" if is_calculator else "item"].get(old_id, [None])[0]
+        wanted = own_order if is_calculator else refunded.get(own_order)
+        named_orders = (old_id, new_id) if is_calculator else (order_of.get(old_id), order_of.get(new_id))
+        old_fits, new_fits = (wanted is not None and order == wanted for order in named_orders)
+        outcome = "sound" if old_fits else "rewritten" if new_fits else "unresolved"
+        if outcome == "rewritten":
+            value = with_entry(value, "order_id", f"i:{new_id};") if is_calculator else str(new_id)
+        yield row.source, row.order_item_id, row.meta_key, old_id, new_id, outcome, value
+
+
 def store_integrity(tables):
     types = {post.id: post.post_type for post in tables.posts}
     synced_ids = {post_id for post_id, post_type in types.items() if post_type in SYNCED}

@@ -134,6 +134,18 @@ def _value(data, at):
     return pairs, expect(rb"\}").end()
 
 
+def with_entry(text, name, serialized):
+    """A sound array in which the last value under the name is replaced."""
+    data = text.encode()
+    at = data.index(b"{") + 1
+    while at < len(data) - 1:
+        key, start = _value(data, at)
+        _, at = _value(data, start)
+        if key == name:
+            replaced = data[:start] + serialized.encode() + data[at:]
+    return replaced.decode()
+
+
 def as_text(value):
     return value if isinstance(value, str) else ""
 

@@ -342,6 +342,18 @@ def _entries_around_notices(post_ids: list[int], item_ids: list[int]) -> list[di
     ]
 
 
+def _embedded_ids(staged: dict[str, list[dict]]) -> list[dict]:
+    """For every staged item, a calculator that names an order and a row that names an item, mostly the right ones."""
+    maker, parents = _Maker(0), {row["id"]: row["post_parent"] for row in staged["posts"]}
+    an_item = {row["order_id"]: row["order_item_id"] for row in staged["order_items"]}
+    rows = []
+    for item_id, _, _, order_id in map(dict.values, staged["order_items"]):
+        named = maker.record(order_id=maker.pick(order_id, order_id, f" {order_id}", 3), note=maker.text())
+        rows.append((item_id, "ccb_calculator", maker.damaged(serialize(named))))
+        rows.append((item_id, "_refunded_item_id", maker.mostly(str(an_item.get(parents.get(order_id), 3)), *NUMBERS)))
+    return [row | {"meta_id": row["meta_id"] + 10**6} for row in meta(*rows, entity="item")]
+
+
 def write_odd_shop(folder: Path, seed: int) -> str:
     maker = _Maker(seed)
     post_ids, item_ids = maker.sample(range(-2, 110), 95), maker.sample(range(-2, 400), 360)
@@ -359,7 +371,7 @@ def write_odd_shop(folder: Path, seed: int) -> str:
         order_itemmeta=maker.meta_of(range(-2, 395), maker.item_rows),
         staged_posts=staged["posts"],
         staged_items=staged["order_items"],
-        staged_meta=staged["postmeta"] + staged["order_itemmeta"],
+        staged_meta=staged["postmeta"] + staged["order_itemmeta"] + _embedded_ids(staged),
         id_map=mappings,
         uploads=maker.uploads(),
         admin_requests=maker.requests() + _entries_around_notices(post_ids, item_ids),

@@ -29,7 +29,9 @@ SQL = {
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 } | {"stream_notifications": orders_sql.NOTIFICATION_OUTBOX_SQL}
+# These hold sketches or predictions, and have tests of their own.
 ESTIMATES = {"approx_test_reach", "approx_turnaround", "carrier_prediction", "test_recommendations"}
+ESTIMATES |= {"shop_conventions_run"}
 FREE_COLUMNS = {"sync_meta": ["meta_id"]}
 GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
