@@ -19,7 +19,7 @@ from shedflow.session import build_session
 from shedflow.sources.database import Database
 from shedflow.sources.dump_output import MAX_FILE_BYTES
 from shedflow.sources.scratch import scratch_scope
-from shedflow.sources.shop import live_shop, staged_shop
+from shedflow.sources.shop import SHOP_TABLES, live_shop, staged_shop
 from shedflow.sources.store import Store
 from shedflow.streaming import compaction
 from shedflow.streaming.dumps import close_deliveries, start_dump_sync
@@ -46,6 +46,7 @@ OPTIONS = {
     "stream": {"choices": list(STREAMS)},
     "tables": {"nargs": "+", "metavar": "TABLE"},
     "--conventions": {"type": Path, "help": f"a JSON file with any of: {', '.join(Conventions._fields)}"},
+    "--buckets": {"type": int, "required": True, "help": "how many; one task reads each"},
     "--old-keys": {"action": "store_true", "help": "the worksheets were printed before migrate-panels"},
     "--identifier-labels": {"nargs": "+", "help": "the labels that open a specimen"},
     "--sex-test-product": {"type": int, "help": "the product that implies the sex test"},
@@ -349,6 +350,12 @@ def compact(store: Store, given: Namespace) -> None:
     _report(compaction.compact(store, *given.tables))
 
 
+@command("--buckets", "--output")
+def bucket(store: Store, given: Namespace) -> None:
+    """Put posts, items and their meta in matching buckets, so that documents and reports shuffle no payload."""
+    _report(store.write_buckets(SHOP_TABLES, given.buckets).commit())
+
+
 def _conventions(given: Namespace) -> Conventions:
     """The defaults, overridden by the file and then by single options."""
     chosen = json.loads(given.conventions.read_text()) if given.conventions else {}

@@ -135,7 +135,7 @@ def publish_misfiled_tests(
     """Publish ``misfiled_tests``, and ``second_label_reports`` for the lines that use only the second label."""
     shop = live_shop(store)
     with scratch_scope(store.spark):
-        lines = line_payloads(lab.ordered_lines(shop), shop.itemmeta).where("payload_format = 'calculator'")
+        lines = line_payloads(lab.ordered_lines(shop), shop).where("payload_format = 'calculator'")
         calculators = scratch_table(lines.select("item_id", "order_id", "payload_format", "panel", "calculator"))
         relabelled = with_specimens(
             misfiled.only_under(calculators, conventions, second_label),

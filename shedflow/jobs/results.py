@@ -128,8 +128,8 @@ def _reconcile(store: Store, writes: DataFrame, replace: Tables | None = None, a
 
 
 def _import_reports(files: DataFrame, lines: DataFrame) -> Tables:
-    summary = results.import_summary(files, lines)
-    return {"rejected_result_lines": rejected_lines(lines), "result_import_summary": summary}
+    summary = partial(results.import_summary, files, lines)
+    return {"rejected_result_lines": partial(rejected_lines, lines), "result_import_summary": summary}
 
 
 def _entry_records(store: Store, entries: DataFrame) -> dict[str, DataFrame]:

@@ -26,25 +26,15 @@ def row_digest(columns: Iterable[Sql], seed: int = 0) -> Sql:
 
 def meta_digests(meta: DataFrame, seed: int = 0) -> DataFrame:
     """``(owner, digest)`` for each owner with rows. Two different lists of pairs agree once in 2^62."""
-    pairs = meta.selectExpr(
-        f"{owner_column(meta)} AS owner", "meta_id AS place", f"{row_digest(['meta_key', 'meta_value'], seed)} AS pair"
-    )
-    stretches = pairs.selectExpr("owner", "place", f"{_stretch('pmod(pair, {prime})', '{root}L')} AS stretch")
-    joined = _stretch(
-        "(x.value_{lane} * y.scale_{lane} + y.value_{lane}) % {prime}", "x.scale_{lane} * y.scale_{lane} % {prime}"
-    )
-    in_order = "sort_array(collect_list(struct(place, stretch))).stretch"
-    folded = expr(f"aggregate({in_order}, {_stretch('0L', '1L')}, (x, y) -> {joined}) AS stretch")
-    for bits in _STEP_BITS[:-1]:
-        stretches = stretches.groupBy("owner", expr(f"shiftright(place, {bits})")).agg(folded).toDF(*stretches.columns)
-    whole = stretches.groupBy("owner").agg(folded)
+    whole = _stretches(meta, seed).groupBy("owner").agg(expr(f"{_folded()} AS stretch"))
     return whole.selectExpr("owner", "shiftleft(stretch.value_a, 31) + stretch.value_b AS digest")
 
 
 def differing_owners(meta: DataFrame, other: DataFrame) -> DataFrame:
-    """The owners whose pairs, in order, are not the same in both tables, under the first table's column name."""
-    both = meta_digests(meta).join(meta_digests(other).toDF("owner", "other"), "owner", "full")
-    return both.where("NOT (digest <=> other)").selectExpr(f"owner AS {owner_column(meta)}")
+    """The ``owner``s whose pairs, in order, are not the same in two tables with the same columns."""
+    both = meta.selectExpr("*", "true AS is_own").unionByName(other.selectExpr("*", "false AS is_own"))
+    differs = expr(f"{_folded('is_own')} != {_folded('NOT is_own')} AS differs")
+    return _stretches(both, 0, "is_own").groupBy("owner").agg(differs).where("differs").select("owner")
 
 
 def differing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -54,6 +44,26 @@ def differing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.select(*stored.columns)
 
 
+def _stretches(meta: DataFrame, seed: int, *keys: str) -> DataFrame:
+    """The stretches that are left for the last step, each with its ``place`` among those of its owner and keys."""
+    pair = f"{row_digest(['meta_key', 'meta_value'], seed)} AS pair"
+    pairs = meta.selectExpr(*keys, f"{owner_column(meta)} AS owner", "meta_id AS place", pair)
+    stretches = pairs.selectExpr("* EXCEPT (pair)", f"{_stretch('pmod(pair, {prime})', '{root}L')} AS stretch")
+    for bits in _STEP_BITS[:-1]:
+        ranges = stretches.groupBy(*keys, "owner", expr(f"shiftright(place, {bits})"))
+        stretches = ranges.agg(expr(_folded())).toDF(*keys, "owner", "place", "stretch")
+    return stretches
+
+
+def _folded(counts: Sql = "true") -> Sql:
+    """An aggregate that joins a group's stretches, in the order of their places, into one."""
+    joined = _stretch(
+        "(x.value_{lane} * y.scale_{lane} + y.value_{lane}) % {prime}", "x.scale_{lane} * y.scale_{lane} % {prime}"
+    )
+    in_order = f"sort_array(collect_list(IF({counts}, struct(place, stretch), NULL))).stretch"
+    return f"aggregate({in_order}, {_stretch('0L', '1L')}, (x, y) -> {joined})"
+
+
 def _stretch(value: str, scale: str) -> Sql:
     """A stretch's value, and the power by which it shifts all before it, from templates for one lane."""
     parts = (

@@ -9,10 +9,9 @@ from pyspark.sql.functions import expr
 from shedflow.functions.arrays import overlay
 from shedflow.functions.sql import Sql, let, literal, one_of
 from shedflow.operators.joins import lookup_join
-from shedflow.operators.meta import lookups
 from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import has_default_status, line_items, lines_of, order_view
-from shedflow.operators.payloads import PRODUCT_ID, line_payloads
+from shedflow.operators.payloads import PRODUCT_ID, item_lookups, line_payloads
 from shedflow.operators.slots import EXPORT, is_test_field
 from shedflow.operators.specimens import specimen_rows, with_specimens
 from shedflow.sources.shop import Shop
@@ -56,7 +55,7 @@ class ExportFilter:
 def orders_with_products(shop: Shop, products: tuple[int, ...] | None = None) -> DataFrame:
     """The rows of ``order_view`` with at least one line of the given products, by default the exported ones."""
     products = shop.conventions.exported_products if products is None else products
-    listed = lookups(shop.itemmeta, "item_id", product_text="_product_id").where(one_of(PRODUCT_ID, products))
+    listed = item_lookups(shop, product_text="_product_id").where(one_of(PRODUCT_ID, products))
     order_ids = line_items(shop.items).join(listed, "item_id", "left_semi").select("order_id").distinct()
     return order_view(shop).join(order_ids, "order_id", "left_semi")
 
@@ -69,7 +68,7 @@ def selected_orders(shop: Shop, selection: ExportFilter) -> DataFrame:
 def exported_specimens(shop: Shop, selection: ExportFilter = ExportFilter()) -> DataFrame:
     """The specimens of all lines of the selected orders."""
     lines = lines_of(selected_orders(shop, selection), shop.items)
-    return specimen_rows(with_specimens(line_payloads(lines, shop.itemmeta), shop.conventions))
+    return specimen_rows(with_specimens(line_payloads(lines, shop), shop.conventions))
 
 
 def wide_rows(specimens: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def size_export_requests(shop: Shop, requests: DataFrame) -> DataFrame:
 
 def _sales(shop: Shop) -> DataFrame:
     """Each exportable order under its own status and customer, and under the wildcards '' and 0."""
-    items = with_specimens(line_payloads(line_items(shop.items), shop.itemmeta), shop.conventions)
+    items = with_specimens(line_payloads(line_items(shop.items), shop), shop.conventions)
     per_order = items.groupBy("order_id").agg(expr("sum(array_size(specimens)) AS specimens"))
     statuses = f"IF({has_default_status(shop.conventions)}, array(order_status, ''), array(order_status))"
     return (

@@ -9,9 +9,9 @@ from shedflow.functions.decoding import decode_calculator
 from shedflow.functions.sql import Sql, literal, once, one_of
 from shedflow.functions.text import extract_all, total
 from shedflow.operators.joins import lookup_join
-from shedflow.operators.meta import lookups, visible_item_meta
+from shedflow.operators.meta import visible_item_meta
 from shedflow.operators.orders import line_items
-from shedflow.operators.payloads import PAYLOAD_KEYS, PRODUCT_ID, decode_payloads
+from shedflow.operators.payloads import PAYLOAD_KEYS, PRODUCT_ID, decode_payloads, item_lookups
 from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import CALCULATOR_KEY, FORM_KEY, UNEXPORTED_ROLES, Conventions
@@ -22,9 +22,7 @@ _PRICE_TAG = r"\(\$(\d{1,9}\.\d\d)\)"
 
 def upgrade_forms(shop: Shop) -> DataFrame:
     """The calculator of each form line item that has none yet. Its total sums the price tags of all its rows."""
-    texts = lookups(
-        shop.itemmeta, "item_id", form_text=FORM_KEY, calculator_text=CALCULATOR_KEY, product_text="_product_id"
-    )
+    texts = item_lookups(shop, form_text=FORM_KEY, calculator_text=CALCULATOR_KEY, product_text="_product_id")
     pending = scratch_table(
         texts.where("form_text != ''")
         .join(line_items(shop.items), "item_id")
@@ -66,7 +64,7 @@ def decode_with_forms(lines: DataFrame, shop: Shop) -> DataFrame:
 
     ``source_format`` is the format as stored, and ``product_id`` is the line's.
     """
-    texts = lookups(shop.itemmeta, "item_id", **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
+    texts = item_lookups(shop, **PAYLOAD_KEYS, form_text=FORM_KEY, product_text="_product_id")
     forms = decode_payloads(texts.where("form_text != ''")).where(f"payload_format = 'form' AND {_LACKS_CALCULATOR}")
     # Both uses of the lookups keep all their columns, so that they can share one scan and one shuffle.
     upgradable = forms.selectExpr("item_id", "product_text AS form_product")

@@ -8,6 +8,9 @@ The outcome is a *plan*: one narrow row per staged post or item, with
   under one id, newly ``allocated``, or null if it has none; and ``new_id``;
 - ``claimed``: its id is the target of an earlier mapping; ``in_live``: the live table has its id;
 - ``differs``: the live row with its id does not look like the same thing.
+
+A plan is made in two steps. The *decisions* lack only the ``new_id`` of allocated rows, which takes a sort. Items
+depend on their orders' decisions alone, so both kinds of id can be allocated at the same time.
 """
 
 from typing import NamedTuple
@@ -70,44 +73,56 @@ def increment(staged: Shop, mark: str | None, bootstrap: bool = False) -> DataFr
     )
 
 
-def plan_posts(
-    staged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, marks: HighWaterMarks, bootstrap: bool = False
+def decide_posts(
+    staged_posts: DataFrame, live_posts: DataFrame, known: DataFrame, mark: str | None, bootstrap: bool = False
 ) -> DataFrame:
-    """The plan for the staged posts. ``is_order`` is false for a refund and null for other content."""
-    staged = flag_new_posts(staged_posts, marks.order_time, bootstrap).selectExpr(
+    """The decisions on the staged posts. ``is_order`` is false for a refund and null for other content."""
+    staged = flag_new_posts(staged_posts, mark, bootstrap).selectExpr(
         "id AS old_id", "post_parent AS parent_id", "is_new", f"{_ORDER_OR_REFUND} AS is_order", "post_date_gmt AS time"
     )
     live = live_posts.selectExpr("id AS old_id", f"{_ORDER_OR_REFUND} AS live_is_order", "post_date_gmt AS live_time")
-    return _plan(
+    return _decide(
         staged,
         staged_posts.select("id"),
         live,
         known,
-        marks.post_id,
         adoptable="is_order IS NOT NULL AND live_is_order IS NOT NULL",
         differs="NOT (is_order <=> live_is_order AND time <=> live_time)",
     )
 
 
-def plan_items(
-    staged_items: DataFrame, live_items: DataFrame, known: DataFrame, highest_id: int, mapped_posts: DataFrame
-) -> DataFrame:
-    """The plan for the staged items. ``new_parent_id`` is their order's ``new_id`` in ``mapped_posts``."""
+def decide_items(staged_items: DataFrame, live_items: DataFrame, known: DataFrame, posts: DataFrame) -> DataFrame:
+    """The decisions on the staged items, given the mapped ``posts (old_id, new_id, is_new)``.
+
+    ``order_is_mapped`` tells whether an item's order is among these.
+    """
     items = staged_items.selectExpr("order_item_id AS old_id", "order_id AS parent_id")
-    orders = mapped_posts.groupBy(expr("old_id AS parent_id")).agg(
-        expr("max(new_id) AS new_parent_id"), expr("bool_or(is_new) AS is_new")
+    orders = posts.groupBy(expr("old_id AS parent_id")).agg(
+        *map(expr, ("true AS order_is_mapped", "bool_or(new_id = old_id) AS order_stays", "bool_or(is_new) AS is_new"))
     )
-    return _plan(
-        lookup_join(items, orders, "parent_id", "left").fillna(False, ["is_new"]),
+    return _decide(
+        lookup_join(items, orders, "parent_id", "left").fillna(False, ["is_new", "order_is_mapped"]),
         items.select("old_id"),
         live_items.selectExpr("order_item_id AS old_id", "order_id AS live_parent_id"),
         known,
-        highest_id,
-        adoptable="in_live AND new_parent_id = parent_id",
+        adoptable="in_live AND order_stays",
         differs="NOT (parent_id <=> live_parent_id)",
     )
 
 
+def allocate_ids(decisions: DataFrame, highest_id: int) -> DataFrame:
+    """The plan: the allocated rows get the ids after ``highest_id``, in the order of their old ones."""
+    numbered = number_rows(decisions, ["old_id"], "rank", only="origin = 'allocated'")
+    return numbered.selectExpr("* EXCEPT (new_id, rank)", f"coalesce(new_id, {highest_id} + rank) AS new_id")
+
+
+def earlier_homes(staged_ids: DataFrame, known: DataFrame) -> DataFrame:
+    """``(old_id, new_id)``: where each staged row is if the live shop has it already, whatever a plan decides."""
+    ids, mentioned = staged_ids.toDF("old_id"), known.selectExpr("explode(array(old_id, new_id)) AS old_id")
+    adoptable = ids.join(mentioned, "old_id", "left_anti").selectExpr("old_id", "old_id AS new_id")
+    return known.select("old_id", "new_id").join(ids, "old_id", "left_semi").union(adoptable)
+
+
 def new_mappings(plan: DataFrame) -> DataFrame:
     """The mappings that a plan adds."""
     return plan.where("origin != 'kept'").selectExpr("old_id", "new_id", "origin")
@@ -118,14 +133,8 @@ def extended_map(known: DataFrame, plan: DataFrame) -> DataFrame:
     return known.selectExpr("old_id", "new_id", "'kept' AS origin").union(new_mappings(plan))
 
 
-def _plan(
-    staged: DataFrame,
-    staged_ids: DataFrame,
-    live: DataFrame,
-    known: DataFrame,
-    highest_id: int,
-    adoptable: Sql,
-    differs: Sql,
+def _decide(
+    staged: DataFrame, staged_ids: DataFrame, live: DataFrame, known: DataFrame, adoptable: Sql, differs: Sql
 ) -> DataFrame:
     """Gather what the three tables say about each staged id. An id that is already a target is not adopted."""
     others = known.selectExpr("stack(2, old_id, new_id, false, new_id, NULL, true) AS (old_id, kept_id, claimed)")
@@ -134,19 +143,13 @@ def _plan(
     relevant = others.join(staged_ids.toDF("old_id"), "old_id", "left_semi")
     mentions = relevant.unionByName(staged, allowMissingColumns=True)
     facts = mentions.groupBy("old_id").agg(*(expr(f"max({name}) AS {name}") for name in mentions.columns[1:]))
-    decided = facts.where("is_new IS NOT NULL").selectExpr(
+    return facts.where("is_new IS NOT NULL").selectExpr(
         *staged.columns,
-        "kept_id",
         "claimed IS TRUE AS claimed",
         "in_live IS TRUE AS in_live",
         f"{differs} AS differs",
         f"""CASE WHEN kept_id IS NOT NULL THEN 'kept'
                  WHEN is_new THEN 'allocated'
                  WHEN {adoptable} AND claimed IS NOT TRUE THEN 'adopted' END AS origin""",
-    )
-    return number_rows(decided, ["old_id"], "rank", only="origin = 'allocated'").selectExpr(
-        "* EXCEPT (kept_id, rank)",
-        f"""CASE origin WHEN 'kept' THEN kept_id
-                        WHEN 'adopted' THEN old_id
-                        WHEN 'allocated' THEN {highest_id} + rank END AS new_id""",
+        "IF(origin = 'adopted', old_id, kept_id) AS new_id",
     )

@@ -30,7 +30,7 @@ def ordered_lines(shop: Shop) -> DataFrame:
 
 def ordered_items(shop: Shop) -> DataFrame:
     """The ``ordered_lines`` that have a payload, ``with_specimens``: the ``items`` that the documents below take."""
-    return with_specimens(line_payloads(ordered_lines(shop), shop.itemmeta), shop.conventions)
+    return with_specimens(line_payloads(ordered_lines(shop), shop), shop.conventions)
 
 
 def worksheet(items: DataFrame) -> DataFrame:

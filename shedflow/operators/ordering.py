@@ -63,7 +63,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, only: Sql | No
         runs = in_runs(rows, order)
     sizes = dict(runs.where(f"{RUN} IS NOT NULL").groupBy(RUN).count().collect()) if spans_runs(runs) else {}
     firsts = accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0))), initial=1)
-    first_of_run = f"array({', '.join(f'{first}L' for first in firsts)})[{RUN}]"
+    first_of_run = f"get(array({', '.join(f'{first}L' for first in firsts)}), {RUN})"
     return runs.selectExpr(f"* EXCEPT ({RUN}, {PLACE})", f"{first_of_run} + {PLACE} AS {name}")
 
 

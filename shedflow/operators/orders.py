@@ -42,8 +42,10 @@ def order_view(shop: Shop, **more_keys: str) -> DataFrame:
         "last_name": "_billing_last_name",
         "email": "_billing_email",
         "total": "_order_total",
+        **more_keys,
     }
-    return with_lookups(order_headers(shop.posts), shop.postmeta, "order_id", **keys, **more_keys).selectExpr(
+    orders, meta = order_headers(shop.by_owner("posts")), shop.by_owner("postmeta", *keys.values())
+    return with_lookups(orders, meta, "order_id", **keys).selectExpr(
         "order_id",
         "order_status",
         "created_at",

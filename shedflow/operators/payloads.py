@@ -14,8 +14,8 @@ from shedflow.functions.decoding import decode_calculator, decode_panel
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import amount, whole_number
 from shedflow.operators.joins import lookup_join
-from shedflow.operators.meta import lookups, with_lookups
-from shedflow.operators.orders import lines_of, order_headers
+from shedflow.operators.meta import lookups
+from shedflow.operators.orders import line_items, lines_of, order_headers
 from shedflow.sources.shop import Shop
 from shedflow.vocabulary import CALCULATOR_KEY, FORM_KEY, PANEL_KEY
 
@@ -49,14 +49,19 @@ def payload_texts(itemmeta: DataFrame) -> DataFrame:
     return lookups(itemmeta, "item_id", **PAYLOAD_KEYS)
 
 
+def item_lookups(shop: Shop, **keys: str) -> DataFrame:
+    """Named lookups by ``item_id``. In a store with buckets they take no shuffle."""
+    return lookups(shop.by_owner("order_itemmeta", *keys.values()), "item_id", **keys)
+
+
 def item_payloads(itemmeta: DataFrame) -> DataFrame:
     """The decoded payloads of all items, whether or not the item or its order exists."""
     return decode_payloads(payload_texts(itemmeta))
 
 
-def line_payloads(lines: DataFrame, itemmeta: DataFrame) -> DataFrame:
+def line_payloads(lines: DataFrame, shop: Shop) -> DataFrame:
     """The given lines that have a payload. Only these are decoded."""
-    return decode_payloads(payload_texts(itemmeta).join(lines, "item_id"))
+    return decode_payloads(item_lookups(shop, **PAYLOAD_KEYS).join(lines, "item_id"))
 
 
 def item_panels(itemmeta: DataFrame) -> DataFrame:
@@ -66,24 +71,23 @@ def item_panels(itemmeta: DataFrame) -> DataFrame:
 
 def line_panels(shop: Shop, orders: DataFrame) -> DataFrame:
     """The decoded panels of the given orders' lines, with each line's product."""
-    texts = lookups(shop.itemmeta, "item_id", panel_text=PANEL_KEY, product_text="_product_id")
+    texts = item_lookups(shop, panel_text=PANEL_KEY, product_text="_product_id")
     lines = texts.where("panel_text != ''").join(lines_of(orders, shop.items), "item_id")
     return lines.withColumns({"product_id": expr(PRODUCT_ID), "panel": decode_panel("panel_text")})
 
 
 def order_lines(shop: Shop) -> DataFrame:
     """Every order's line items with product, quantity, total and payload format."""
-    lines = with_lookups(
-        lines_of(order_headers(shop.posts), shop.items),
-        shop.itemmeta,
-        "item_id",
+    texts = item_lookups(
+        shop,
         **PAYLOAD_KEYS,
         form_text=FORM_KEY,
         product_text="_product_id",
         quantity_text="_qty",
         total_text="_line_total",
     )
-    return decode_payloads(lines).selectExpr(
+    lines = line_items(shop.by_owner("order_items")).join(texts, "item_id", "left")
+    typed = decode_payloads(lines).selectExpr(
         "item_id",
         "order_id",
         "item_name",
@@ -92,6 +96,7 @@ def order_lines(shop: Shop) -> DataFrame:
         f"{amount('total_text')} AS line_total",
         "payload_format",
     )
+    return lookup_join(typed, order_headers(shop.posts), "order_id", "left_semi").select(*typed.columns)
 
 
 def examine_payload_rows(itemmeta: DataFrame) -> DataFrame:

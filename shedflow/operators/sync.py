@@ -10,7 +10,7 @@ extract's ids, and writes only the posts, items and owners' meta that differ fro
 
 from collections.abc import Callable
 from functools import cached_property, partial
-from typing import NamedTuple
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -25,15 +25,17 @@ from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.sources.layout import KeyRanges, Marks, measure_marks
 from shedflow.sources.scratch import scratch_table
 from shedflow.sources.shop import SHOP_TABLES, Shop, id_map, live_shop
-from shedflow.sources.store import RowChanges, Store, together
+from shedflow.sources.store import RowChanges, Store
 
 
-class _Outset(NamedTuple):
-    """What a run finds out first: the live tables' marks, and the post and item ids that the extract mentions."""
+class _shared_property(cached_property):
+    """A ``cached_property`` that one thread computes while the others wait for it."""
 
-    marks: dict[str, Marks]
-    post_ids: KeyRanges
-    item_ids: KeyRanges
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)
 
 
 class Sync:
@@ -53,7 +55,6 @@ class Sync:
     ):
         self.staged = staged
         self.live = live
-        self._spark = id_map.sparkSession
         self._known_posts = id_map.where("entity = 'post'")
         self._known_items = id_map.where("entity = 'item'")
         self._bootstrap = bootstrap
@@ -68,29 +69,25 @@ class Sync:
     @property
     def marks(self) -> id_mapping.HighWaterMarks:
         """The live high-water marks from before the run."""
-        return id_mapping.HighWaterMarks.of(self._outset.marks)
+        return id_mapping.HighWaterMarks.of(self._table_marks)
 
     def highest_id(self, table: str) -> int:
         """The id above which all of a live table's were unused before the run; at least 0."""
-        return max(self._outset.marks[table]["id"] or 0, 0)
+        return max(self._table_marks[table]["id"] or 0, 0)
 
-    @cached_property
+    @_shared_property
     def post_plan(self) -> DataFrame:
         """What becomes of each staged post; see ``id_mapping``."""
-        near = self._outset.post_ids.hold
-        live = self.live.posts.where(near("id"))
-        known = self._known_posts.where(f"{near('old_id')} OR {near('new_id')}")
-        return id_mapping.plan_posts(self.staged.posts, live, known, self.marks, self._bootstrap)
+        return id_mapping.allocate_ids(self._post_decisions, self.marks.post_id)
 
-    @cached_property
+    @_shared_property
     def item_plan(self) -> DataFrame:
-        """What becomes of each staged item, given where its order goes."""
-        near = self._outset.item_ids.hold
-        live = self.live.items.where(near("order_item_id"))
-        known = self._known_items.where(f"{near('old_id')} OR {near('new_id')}")
-        planned = self.post_plan.selectExpr("old_id", "new_id", "is_new")
-        posts = planned.union(self._mentioned_posts.selectExpr("old_id", "new_id", "false"))
-        return id_mapping.plan_items(self.staged.items, live, known, self.marks.item_id, posts)
+        """What becomes of each staged item, given what becomes of its order."""
+        live = self.live.items.where(self._item_ids.hold("order_item_id"))
+        decided = self._post_decisions.where("origin IS NOT NULL").select("old_id", "new_id", "is_new")
+        posts = decided.union(self._related_posts.selectExpr("old_id", "new_id", "false"))
+        decisions = id_mapping.decide_items(self.staged.items, live, self._related_items, posts)
+        return id_mapping.allocate_ids(decisions, self.marks.item_id)
 
     def increment(self) -> DataFrame:
         """The staged posts and items that count as new."""
@@ -108,7 +105,7 @@ class Sync:
         """The rows that the run adds to ``id_map``."""
         return _as_id_map(self.post_plan, "post").union(_as_id_map(self.item_plan, "item"))
 
-    @cached_property
+    @_shared_property
     def post_targets(self) -> DataFrame:
         """Per live id that the run writes, the staged post written there and the ``live_guid`` it keeps, if any.
 
@@ -126,8 +123,7 @@ class Sync:
 
     def written_posts(self) -> DataFrame:
         """The posts that the run updates or inserts, with their ``sync_action``."""
-        mapped = id_mapping.extended_map(self._mentioned_posts, self.post_plan)
-        parents = mapped.selectExpr("old_id AS post_parent", "new_id AS new_parent")
+        parents = self._parents.toDF("post_parent", "new_parent")
         remapped = {
             "id": "new_id",
             "guid": "coalesce(live_guid, guid)",
@@ -146,7 +142,8 @@ class Sync:
 
     def written_items(self) -> DataFrame:
         """The items that the run updates, inserts or restores, with their ``sync_action``."""
-        return self.staged.items.join(self._item_targets, "order_item_id").selectExpr(
+        targeted = self.staged.items.join(self._item_targets, "order_item_id")
+        return lookup_join(targeted, self._parents.toDF("order_id", "new_parent_id"), "order_id").selectExpr(
             "new_id AS order_item_id",
             "order_item_name",
             "order_item_type",
@@ -176,70 +173,87 @@ class Sync:
         """All item meta after the run, with each row's ``origin`` and ``source_meta_id``."""
         return self.written_itemmeta().unionByName(_kept_meta(self.live.itemmeta, self.item_plan))
 
-    def changes(self) -> dict[str, RowChanges]:
-        """What each of the four tables loses and gains. An owner whose pairs stay the same keeps its rows and ids."""
-
-        def of_posts() -> list[RowChanges]:
-            near, staged_meta = self._live_post_ids.hold, remapped_meta(self.staged.postmeta, self.post_plan)
-            return together(
-                self._spark,
-                lambda: _row_changes(self.written_posts(), self.live.posts, f"{IS_ORDER_OR_REFUND} AND {near('id')}"),
-                lambda: _meta_changes(staged_meta, self.live.postmeta, self.post_plan, near("post_id")),
-            )
-
-        def of_items() -> list[RowChanges]:
-            near = self._live_item_ids.hold("order_item_id")
-            staged_meta = remapped_meta(self.staged.itemmeta, self.item_plan)
-            return together(
-                self._spark,
-                lambda: _row_changes(self.written_items(), self.live.items, near),
-                lambda: _meta_changes(staged_meta, self.live.itemmeta, self.item_plan, near),
-            )
-
-        # Both sides need the plan for the posts, so it is made before they part.
-        posts, items = together(self.post_plan.sparkSession, of_posts, of_items)
-        return dict(zip(SHOP_TABLES, [*posts, *items]))
-
-    @cached_property
-    def _outset(self) -> _Outset:
-        posts, items = self.staged.posts, self.staged.items
-        post_ids = posts.select("id").union(posts.select("post_parent")).union(items.select("order_id"))
-        covers = (partial(KeyRanges.of, ids) for ids in (post_ids, items.select("order_item_id")))
-        return _Outset(*together(self._spark, self._read_marks, *covers))
-
-    @cached_property
+    def changes(self) -> dict[str, Callable[[], RowChanges]]:
+        """For each of the four tables, a function that finds what it loses and gains. All may run at once.
+
+        An owner whose pairs stay the same keeps its rows and their ids.
+        """
+
+        def posts() -> RowChanges:
+            within = f"{IS_ORDER_OR_REFUND} AND {self._live_post_ids.hold('id')}"
+            return _row_changes(self.written_posts(), self.live.posts, within)
+
+        def postmeta() -> RowChanges:
+            metas = self.staged.postmeta, self.live.postmeta
+            differing = _differing_meta(*metas, self.staged.posts.select("id"), self._related_posts)
+            return _meta_changes(self.staged.postmeta, self.post_plan, differing, self._live_post_ids)
+
+        def items() -> RowChanges:
+            return _row_changes(self.written_items(), self.live.items, self._live_item_ids.hold("order_item_id"))
+
+        def itemmeta() -> RowChanges:
+            metas = self.staged.itemmeta, self.live.itemmeta
+            differing = _differing_meta(*metas, self.staged.items.select("order_item_id"), self._related_items)
+            return _meta_changes(self.staged.itemmeta, self.item_plan, differing, self._live_item_ids)
+
+        return dict(zip(SHOP_TABLES, (posts, postmeta, items, itemmeta)))
+
+    @_shared_property
+    def _table_marks(self) -> dict[str, Marks]:
+        return self._read_marks()
+
+    @_shared_property
+    def _post_ids(self) -> KeyRanges:
+        """All post ids that the extract mentions."""
+        of_posts = self.staged.posts.selectExpr("explode(array(id, post_parent))")
+        return KeyRanges.of(of_posts.union(self.staged.items.select("order_id")))
+
+    @_shared_property
+    def _item_ids(self) -> KeyRanges:
+        return KeyRanges.of(self.staged.items.select("order_item_id"))
+
+    @_shared_property
     def _live_post_ids(self) -> KeyRanges:
         return KeyRanges.of(self.post_plan.select("new_id"))
 
-    @cached_property
+    @_shared_property
     def _live_item_ids(self) -> KeyRanges:
         return KeyRanges.of(self.item_plan.select("new_id"))
 
-    @property
-    def _mentioned_posts(self) -> DataFrame:
-        return self._known_posts.where(self._outset.post_ids.hold("old_id"))
+    @_shared_property
+    def _related_posts(self) -> DataFrame:
+        return _mappings_within(self._known_posts, self._post_ids)
+
+    @_shared_property
+    def _related_items(self) -> DataFrame:
+        return _mappings_within(self._known_items, self._item_ids)
+
+    @_shared_property
+    def _post_decisions(self) -> DataFrame:
+        mark, live = self.marks.order_time, self.live.posts.where(self._post_ids.hold("id"))
+        return id_mapping.decide_posts(self.staged.posts, live, self._related_posts, mark, self._bootstrap)
 
-    @cached_property
+    @_shared_property
+    def _parents(self) -> DataFrame:
+        return id_mapping.extended_map(self._related_posts, self.post_plan).drop("origin")
+
+    @_shared_property
     def _item_targets(self) -> DataFrame:
         near = self.live.items.where(self._live_item_ids.hold("order_item_id"))
         live = near.selectExpr("order_item_id AS new_id", "true AS present")
         return (
             self._mapped_items.groupBy("new_id")
-            .agg(
-                expr("max(old_id) AS order_item_id"),
-                expr("max_by(is_new, old_id) AS is_new"),
-                expr("max_by(new_parent_id, old_id) AS new_parent_id"),
-            )
+            .agg(expr("max(old_id) AS order_item_id"), expr("max_by(is_new, old_id) AS is_new"))
             .join(live.join(self._mapped_items, "new_id", "left_semi"), "new_id", "left")
         )
 
-    @cached_property
+    @_shared_property
     def _mapped_posts(self) -> DataFrame:
         return self.post_plan.where("origin IS NOT NULL AND is_order IS NOT NULL")
 
-    @cached_property
+    @_shared_property
     def _mapped_items(self) -> DataFrame:
-        return self.item_plan.where("origin IS NOT NULL AND new_parent_id IS NOT NULL")
+        return self.item_plan.where("origin IS NOT NULL AND order_is_mapped")
 
 
 def _as_id_map(plan: DataFrame, entity: str) -> DataFrame:
@@ -255,7 +269,7 @@ def refreshed_owners(plan: DataFrame, owner: str) -> DataFrame:
 def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
     """The staged meta of all mapped rows, under their live ids. Ids inside values stay as they are."""
     owner = owner_column(staged_meta)
-    mapped = plan.where("origin IS NOT NULL").selectExpr(f"old_id AS {owner}", "new_id")
+    mapped = plan.where("new_id IS NOT NULL").selectExpr(f"old_id AS {owner}", "new_id")
     return lookup_join(staged_meta, mapped, owner).selectExpr("meta_id", f"new_id AS {owner}", "meta_key", "meta_value")
 
 
@@ -264,11 +278,24 @@ def _row_changes(written: DataFrame, live: DataFrame, within: Sql) -> RowChanges
     return RowChanges(changed.select(live.columns[0]), lambda _: changed, within)
 
 
-def _meta_changes(staged_meta: DataFrame, live_meta: DataFrame, plan: DataFrame, within: Sql) -> RowChanges:
-    owner = owner_column(live_meta)
-    replaced = lookup_join(live_meta.where(within), refreshed_owners(plan, owner), owner, "left_semi")
-    changed = scratch_table(differing_owners(replaced, staged_meta))
-    return RowChanges(changed, partial(_with_unused_ids, lookup_join(staged_meta, changed, owner, "left_semi")), within)
+def _mappings_within(known: DataFrame, ids: KeyRanges) -> DataFrame:
+    return known.where(f"{ids.hold('old_id')} OR {ids.hold('new_id')}")
+
+
+def _differing_meta(staged_meta: DataFrame, live_meta: DataFrame, staged_ids: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``earlier_homes`` whose meta is not the staged one. Finding them need not wait for a plan."""
+    owner, homes = owner_column(live_meta), scratch_table(id_mapping.earlier_homes(staged_ids, known))
+    owners = homes.selectExpr(f"new_id AS {owner}")
+    stored = lookup_join(live_meta.where(KeyRanges.of(owners).hold(owner)), owners, owner, "left_semi")
+    return scratch_table(differing_owners(stored, remapped_meta(staged_meta, homes)))
+
+
+def _meta_changes(staged_meta: DataFrame, plan: DataFrame, differing: DataFrame, live_ids: KeyRanges) -> RowChanges:
+    owner = owner_column(staged_meta)
+    altered = lookup_join(plan.where("origin != 'allocated'"), differing.toDF("new_id"), "new_id", "left_semi")
+    changed = altered.unionByName(plan.where("origin = 'allocated'"))
+    added = partial(_with_unused_ids, remapped_meta(staged_meta, changed))
+    return RowChanges(changed.selectExpr(f"new_id AS {owner}"), added, live_ids.hold(owner))
 
 
 def _with_unused_ids(meta: DataFrame, highest_id: int) -> DataFrame:

@@ -5,11 +5,12 @@ tell which row groups and pages can hold an id, and ``KeyRanges`` turns a table
 checks against them. The maxima from which new ids are issued are observed while a table is written.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr, struct
 
 from shedflow.functions.sql import Sql, literal
@@ -35,15 +36,21 @@ MARKS: dict[str, dict[str, Sql]] = {
     "id_map": {entity: f"max(IF(entity = '{entity}', new_id, NULL))" for entity in ("post", "item")},
 }
 
-# A change of one row rewrites its file. ``spark.sql.files.maxRecordsPerFile`` sets another size.
-ROWS_PER_FILE = 1_000_000
-
+_ROWS_PER_FILE = 1_000_000
 _MAX_RANGES = 64
 _MAX_FETCHED = 1 << 16
 # A narrower gap between two keys is unlikely to hold a whole page, so nothing could be skipped there.
 _MIN_GAP = 256
 
 
+class Part(NamedTuple):
+    """A folder that has just been written, with what was observed of its rows, if anything."""
+
+    path: str
+    is_empty: bool = False
+    marks: Marks | None = None
+
+
 class KeyRanges(NamedTuple):
     """A few closed ranges that hold all of some integer keys, however many these are, and little else."""
 
@@ -71,19 +78,26 @@ class KeyRanges(NamedTuple):
         return f"({' OR '.join(tests) or 'false'})"
 
 
+def rows_per_file(spark: SparkSession) -> int:
+    """A change of one row rewrites its file, so files have a limit even where the session sets none."""
+    return int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) or _ROWS_PER_FILE
+
+
 def mark_columns(name: str) -> list[Column]:
     """The aggregates that give a table's marks; none for most tables."""
     return [expr(f"{figure} AS {mark}") for mark, figure in MARKS.get(name, {}).items()]
 
 
-def write_sorted(name: str, rows: DataFrame, path: str) -> tuple[int, Marks]:
-    """Write rows of a table with ``SORT_KEYS``, and give their number and their marks. No row is shuffled."""
+def write_part(name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Part:
+    """Write some rows of a table. Those of one with ``SORT_KEYS`` are sorted, without a shuffle, and observed."""
+    if partition_by or name not in SORT_KEYS:
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return Part(path)
     observed, figures = Observation(), [expr("count(*) AS rows"), *mark_columns(name)]
-    rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
     in_order = rows.sortWithinPartitions(*SORT_KEYS[name]).observe(observed, *figures)
-    in_order.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    in_order.write.option("maxRecordsPerFile", rows_per_file(rows.sparkSession)).parquet(path)
     marks = observed.get
-    return marks.pop("rows"), marks
+    return Part(path, marks.pop("rows") == 0, marks)
 
 
 def measure_marks(tables: dict[str, DataFrame]) -> dict[str, Marks]:
@@ -93,8 +107,10 @@ def measure_marks(tables: dict[str, DataFrame]) -> dict[str, Marks]:
     return {name: row[name].asDict() for row in measured for name in tables if row[name] is not None}
 
 
-def marks_after(before: Marks, lost: list[Marks], gained: Marks) -> Marks | None:
-    """A table's marks after a write, or None if a row that held one is gone and none as high took its place."""
+def marks_after(before: Marks | None, lost: Sequence[Marks], gained: Marks | None) -> Marks | None:
+    """A table's marks after a write. They are unknown if a row that held one is gone and none as high was gained."""
+    if before is None or gained is None:
+        return None
     after = {mark: max((m for m in (before.get(mark), gained[mark]) if m is not None), default=None) for mark in gained}
     has_fallen = any(some[mark] == after[mark] != gained[mark] for some in lost for mark in after)
     return None if has_fallen else after

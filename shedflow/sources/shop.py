@@ -1,7 +1,7 @@
 """The four related tables that make up a shop, live or staged."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,14 @@ SHOP_TABLES = ("posts", "postmeta", "order_items", "order_itemmeta")
 class Shop:
     """Posts and order items with their key-value rows. ``read`` gives a table by name, on first use."""
 
-    def __init__(self, read: Callable[[str], DataFrame], conventions: Conventions = Conventions()):
-        self._read = read
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        conventions: Conventions = Conventions(),
+        read_buckets: Callable[..., DataFrame | None] = lambda *_: None,
+    ):
+        self._read = cache(read)
+        self._read_buckets = read_buckets
         self.conventions = conventions
 
     @classmethod
@@ -24,23 +30,28 @@ class Shop:
         """A shop of DataFrames, given under the names in ``SHOP_TABLES``."""
         return cls(tables.__getitem__, conventions)
 
+    def by_owner(self, name: str, *keys: str) -> DataFrame:
+        """A table's owners, or enough of its meta rows to look up ``keys``: from buckets wherever there are any."""
+        in_buckets = self._read_buckets(name, *keys)
+        return self._read(name) if in_buckets is None else in_buckets
+
     def tables(self) -> dict[str, DataFrame]:
         """All four, under the names in ``SHOP_TABLES``."""
-        return dict(zip(SHOP_TABLES, (self.posts, self.postmeta, self.items, self.itemmeta)))
+        return {name: self._read(name) for name in SHOP_TABLES}
 
-    @cached_property
+    @property
     def posts(self) -> DataFrame:
         return self._read("posts")
 
-    @cached_property
+    @property
     def postmeta(self) -> DataFrame:
         return self._read("postmeta")
 
-    @cached_property
+    @property
     def items(self) -> DataFrame:
         return self._read("order_items")
 
-    @cached_property
+    @property
     def itemmeta(self) -> DataFrame:
         return self._read("order_itemmeta")
 
@@ -57,7 +68,7 @@ def read_shop(spark: SparkSession, location: str) -> Shop:
 
 def live_shop(store: Store, conventions: Conventions = Conventions()) -> Shop:
     """The store's own four tables."""
-    return Shop(store.table, conventions)
+    return Shop(store.table, conventions, store.by_owner)
 
 
 def staged_shop(store: Store) -> Shop:

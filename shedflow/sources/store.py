@@ -22,10 +22,12 @@ from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from shedflow import schemas
-from shedflow.sources import layout
+from shedflow.sources import buckets, layout
 from shedflow.sources.files import Folder
 
-type Tables = Mapping[str, DataFrame]
+# What a table is to get, or a function that works that out while the other tables are being written.
+type Deferred[T] = T | Callable[[], T]
+type Tables = Mapping[str, Deferred[DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,11 @@ class Store:
         """Read a table with its published or else its declared schema."""
         return self._read(name, self._parts(name))
 
+    def by_owner(self, name: str, *keys: str) -> DataFrame | None:
+        """The rows of a table's ``buckets``, if it has any and they answer all lookups of these meta keys."""
+        has_keys = set(keys) <= set(buckets.LOOKUP_KEYS.get(name, ()))
+        return buckets.read_buckets(self.spark, name, self._parts(name)) if has_keys else None
+
     def marks(self, *names: str) -> dict[str, layout.Marks]:
         """The tables' high-water marks. Only those that no version has recorded take a scan, all in one job."""
         self._marks |= layout.measure_marks({name: self.table(name) for name in names if not self._marks.get(name)})
@@ -116,7 +123,7 @@ class Store:
 
     def growth(self, name: str, earlier: "Store") -> DataFrame:
         """The rows of the files gained since ``earlier`` with ``sign`` 1, and of the files lost with -1."""
-        now, before = self._files(name), earlier._files(name) if earlier.has(name) else set()
+        now, before = _files_of(self.table(name)), _files_of(earlier.table(name)) if earlier.has(name) else set()
         gained, lost = self._read(name, sorted(now - before)), self._read(name, sorted(before - now))
         return gained.selectExpr("*", "1 AS sign").union(lost.selectExpr("*", "-1"))
 
@@ -133,31 +140,23 @@ class Store:
         replace: Tables | None = None,
         *,
         append: Tables | None = None,
-        change: Mapping[str, RowChanges] | None = None,
+        change: Mapping[str, Deferred[RowChanges]] | None = None,
         partition_by: Sequence[str] = (),
     ) -> "Store":
         """Write tables for the next version. Only the returned store sees them until it commits.
 
         ``append`` writes nothing but the new rows. ``change`` writes again just the files that lose a row.
         """
-        folder = f"{self.location}/v{self.manifest.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder()
 
-        def write_table(name: str, rows: DataFrame | RowChanges) -> dict:
-            path, kept, marks, lost = f"{folder}/{name}.parquet", [], {}, []
+        def write_table(name: str, rows: Deferred[DataFrame | RowChanges]) -> dict:
+            rows, path = rows() if callable(rows) else rows, f"{folder}/{name}.parquet"
             if isinstance(rows, RowChanges):
-                kept, rows, lost = self._split(name, rows)
-                marks = self._marks.get(name)
-            elif name in (append or {}) and self.has(name):
-                kept, marks = self._parts(name), self._marks.get(name)
-            if partition_by or name not in layout.SORT_KEYS:
-                rows.write.partitionBy(*partition_by).parquet(path)
-                return {"parts": [*kept, path], "schemas": rows.schema.jsonValue(), "marks": None}
-            size, gained = layout.write_sorted(name, rows, path)
-            return {
-                "parts": [*kept, path] if size or not kept else kept,
-                "schemas": rows.schema.jsonValue(),
-                "marks": None if marks is None else layout.marks_after(marks, lost, gained),
-            }
+                return self._write_changes(name, rows, path)
+            part = layout.write_part(name, rows, path, partition_by)
+            if name in (append or {}) and self.has(name):
+                return _entry(rows, part, self._parts(name), self._marks.get(name))
+            return _entry(rows, part, kept=[], marks={})
 
         tables = {**(replace or {}), **(append or {}), **(change or {})}
         written = dict(zip(tables, together(self.spark, *(partial(write_table, *table) for table in tables.items()))))
@@ -168,6 +167,14 @@ class Store:
             }
         )
 
+    def write_buckets(self, names: Sequence[str], count: int) -> "Store":
+        """Write a shop's tables anew in ``buckets``. Each serves until the table next gains or loses a row."""
+        folder = self._new_folder()
+        tables = [(name, self.table(name), f"{folder}/{name}.parquet", count) for name in names]
+        parts = together(self.spark, *(partial(buckets.write_buckets, *table) for table in tables))
+        marks = self.manifest.marks | self.marks(*names)
+        return self._changed(parts=self.manifest.parts | dict(zip(names, parts)), marks=marks)
+
     def commit(self, **note) -> "Store":
         """Make what was written the next version; fail if another writer got there first."""
         committed = self._changed(version=self.manifest.version + 1, note=note)
@@ -189,15 +196,15 @@ class Store:
         versions = self.spark.read.schema(f"version int, note struct<{columns}>").json(manifests)
         return versions.where(f"version <= {last_version}").select("note.*")
 
+    def _new_folder(self) -> str:
+        return f"{self.location}/v{self.manifest.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _changed(self, **changes) -> "Store":
         return Store(self.spark, self.location, dataclasses.replace(self.manifest, **changes))
 
     def _parts(self, name: str) -> list[str]:
         return self.manifest.parts.get(name) or [f"{self.manifest.origin}/{name}.parquet"]
 
-    def _files(self, name: str) -> set[str]:
-        return set(map(_as_path, self.table(name).inputFiles()))
-
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
         published = self.manifest.schemas.get(name)
         if not published and name not in schemas.TABLES:
@@ -205,19 +212,26 @@ class Store:
         schema = StructType.fromJson(published) if published else schemas.ddl(schemas.TABLES[name])
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _split(self, name: str, changes: RowChanges) -> tuple[list[str], DataFrame, list[layout.Marks]]:
-        """The files that stay, the rows that take the place of the others, and the marks of what each loses."""
+    def _write_changes(self, name: str, changes: RowChanges, path: str) -> dict:
+        """Write what is left of the files that lose a row, and beside that the added rows."""
         table = self.table(name)
 
-        def losses() -> dict[str, layout.Marks]:
+        def write_rest() -> dict[str, layout.Marks]:
             located = changes.among(table.where(changes.within).select("*", "_metadata.file_path"), "left_semi")
             by_file = located.groupBy("file_path").agg(expr("count(*)"), *layout.mark_columns(name))
-            return {_as_path(row.file_path): row.asDict() for row in by_file.collect()}
+            lost = {_as_path(row.file_path): row.asDict() for row in by_file.collect()}
+            if lost:
+                rest = changes.among(self._read(name, sorted(lost)), "left_anti")
+                rest.write.option("maxRecordsPerFile", layout.rows_per_file(self.spark)).parquet(f"{path}/kept")
+            return lost
 
-        lost, added = together(self.spark, losses, lambda: changes.added(self.highest_id(name)))
-        kept = changes.among(self._read(name, sorted(lost)), "left_anti")
-        untouched = set(map(_as_path, table.inputFiles())) - lost.keys()
-        return sorted(untouched), kept.union(added.selectExpr(*kept.columns)), list(lost.values())
+        def write_added() -> layout.Part:
+            typed = (f"CAST({column} AS {kind})" for column, kind in table.dtypes)
+            return layout.write_part(name, changes.added(self.highest_id(name)).selectExpr(*typed), f"{path}/added")
+
+        lost, added = together(self.spark, write_rest, write_added)
+        kept = [*sorted(_files_of(table) - lost.keys()), f"{path}/kept"] if lost else self._parts(name)
+        return _entry(table, added, kept, self._marks.get(name), list(lost.values()))
 
 
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -229,6 +243,21 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in running]
 
 
+def _entry(
+    rows: DataFrame, part: layout.Part, kept: list[str], marks: layout.Marks | None, lost: Sequence[layout.Marks] = ()
+) -> dict:
+    """What a manifest says of a table that has gained a part. An empty one is listed only if there is no other."""
+    return {
+        "parts": kept if kept and part.is_empty else [*kept, part.path],
+        "schemas": rows.schema.jsonValue(),
+        "marks": layout.marks_after(marks, lost, part.marks),
+    }
+
+
+def _files_of(table: DataFrame) -> set[str]:
+    return set(map(_as_path, table.inputFiles()))
+
+
 def _as_path(uri: str) -> str:
     return unquote(uri.replace(":///", ":/", 1))
 

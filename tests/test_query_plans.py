@@ -6,8 +6,11 @@ import pytest
 
 from shedflow.jobs.payloads import publish_normalized
 from shedflow.plans.registry import named_queries
+from shedflow.sources.shop import SHOP_TABLES
 from shedflow.sources.store import Store
 from tests.building import item, meta, panel, post, write_tables
+from tests.comparing import assert_same_rows
+from tests.model import documents, orders
 
 
 @pytest.fixture
@@ -59,6 +62,21 @@ def test_reports_read_the_normalized_table_until_the_shop_changes(spark, plan_of
     assert named_queries()["test_outcome_rates"](spark, write_shop("Hypo")).first().test_name == "Hypo"
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_bucketed_owners_meet_their_meta_without_a_shuffle(spark, plan_of, odd_store, odd_tables):
+    store = odd_store.write_buckets(SHOP_TABLES, 8).commit()
+    assert "Exchange" not in plan_of("order_view", store.location)
+    lines = plan_of("order_lines", store.location).partition("ArrowEvalPython")[2]
+    assert "Exchange" not in lines[: max(lines.index(scans(lines, table)[0]) for table in SHOP_TABLES[2:])]
+    assert "Exchange hashpartitioning(order_item_id" not in plan_of("staff_result_status", store.location)
+
+    assert_same_rows(store.table("order_itemmeta"), odd_store.table("order_itemmeta"))
+    for model in (orders.order_view, orders.order_lines, documents.staff_result_status):
+        assert_same_rows(named_queries()[model.__name__](spark, store.location), model(odd_tables))
+    assert store.by_owner("postmeta", "_billing_phone") is None
+    assert store.write(append={"postmeta": store.table("postmeta").limit(1)}).by_owner("postmeta") is None
+
+
 def test_cart_lines_are_priced_without_a_shuffle_while_the_catalog_is_small(plan_of):
     plan = plan_of("cart_page")
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan

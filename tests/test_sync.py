@@ -88,7 +88,8 @@ def test_only_what_differs_is_written_and_the_order_of_meta_counts(spark, tmp_pa
     staged["meta"] = [row | {"meta_id": row["meta_id"] << 40} for row in staged["meta"]]
     tables = dict(zip(("posts", "order_items", "postmeta"), live.values())) | {f"staged_{n}": staged[n] for n in staged}
     folder = write_tables(tmp_path / "shop", **tables)
-    changes = Sync.into(Store.open(spark, folder), staged_shop(Store.open(spark, folder))).changes()
+    sync = Sync.into(Store.open(spark, folder), staged_shop(Store.open(spark, folder)))
+    changes = {table: find() for table, find in sync.changes().items()}
     assert [rows_of(change.removed) for change in changes.values()] == [[(3,)], [(2,)], [(2,)], []]
     assert_same_rows(changes["postmeta"].added(5).select("meta_id", "meta_value"), [(6, "y"), (7, "x")])
 
