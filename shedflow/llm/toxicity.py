@@ -1,92 +1,107 @@
 """Toxicity by compression distance.
 
-One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is
-then compressed with both. A window is a *hit* if the toxic dictionary codes it in fewer bytes than the
-ordinary one, and within a threshold; a document is toxic from a certain number of hits. Both
-thresholds are calibrated on labelled documents that the dictionaries have not seen.
-
-A toxic document is mostly ordinary text around a few offending words. In a longer window they vanish in
-the compressor's noise, so a window is one lower-cased word. For the same reason the toxic dictionary
-learns only from the windows that set toxic documents apart.
+Zstandard trains one dictionary on the running text of toxic documents and one on that of ordinary ones. Overlapping
+windows of a document are then compressed with the ordinary dictionary, and with the toxic one placed before it. The
+difference in length is what the toxic dictionary *saves*: words and phrases that are usual only in toxic text. A
+document is judged by the passage that saves most, so its length neither dilutes an insult nor piles up chance savings.
+A logistic curve, calibrated on documents that neither dictionary has seen, turns that saving into a score.
+
+Two choices keep a few offending words from vanishing in the compressor's noise. The toxic dictionary is never used
+alone, since both would then differ in thousands of harmless words. And every word is spelled as a code of fixed
+length, so that a short word counts like a long one and part of a word for nothing.
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from operator import itemgetter
-from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shedflow.llm.texts import in_slices, utf8_of
-from shedflow.operators.measures import measure
+from shedflow.llm.texts import utf8_of
 from shedflow.sources.scratch import scratch_table
-from shedflow.sources.store import together
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
-# The thresholds that calibration tries. A frame's header takes 9 bytes and a single match 6 to 8.
-_LENGTH_CHOICES = range(15, 25)
-_HIT_CHOICES = range(1, 9)
+# Windows of 16 words overlap by 4, so every phrase of up to five words lies whole in one.
+_CODE_BYTES = 16
+_WINDOW_BYTES, _OVERLAP_BYTES = 16 * _CODE_BYTES, 4 * _CODE_BYTES
+_PASSAGE_WINDOWS = 32
+# The compressor looks for no match in the last bytes of its input.
+_PADDING = bytes(_CODE_BYTES)
 
-_SEGMENT_BYTES = 2048
-_LONGEST_LEARNED_BYTES = 128
-_REMEMBERED_BYTES = 6 << 20
+# The toxic dictionary keeps this share of its text. The ordinary one must know the other's harmless words, so it is
+# as large as this share of a full sample even where there is less text.
+_TOXIC_SHARE, _ORDINARY_SHARE = 0.03, 0.1
+# The trainer refuses fewer samples and smaller dictionaries.
+_FEWEST_WINDOWS, _SMALLEST_DICTIONARY = 5, 512
+# The savings per window, in bytes, that calibration may write off as noise.
+_NOISE_CHOICES = range(_CODE_BYTES - 3)
+# Fits whose log-likelihoods lie this close are equally good, as far as the examples can tell.
+_EQUALLY_GOOD = 2.0
 
 
 @dataclass(frozen=True)
 class Dictionaries:
     """The two Zstandard dictionaries."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic: bytes = b""
+    ordinary: bytes = b""
 
-    def hit_lengths(self, text: Column, max_length: int) -> Column:
-        """The compressed length of each hit in the text, for a threshold of ``max_length`` bytes."""
+    def savings(self, text: Column, noises: Sequence[int]) -> Column:
+        """The number of a text's windows, and then per entry of ``noises`` the most that a passage saves beyond it."""
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<bigint>")
         def compress_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = _HitFinder(self, max_length)
+            alone, together = _compressor(self.ordinary).compress, _compressor(self.toxic + self.ordinary).compress
+
+            def measure(one: pa.Scalar) -> list[int]:
+                padded = (window + _PADDING for window in _windows(_coded(one.as_py()), _OVERLAP_BYTES))
+                saved = [len(alone(window)) - len(together(window)) for window in padded]
+                so_far = np.maximum(np.subtract.outer(saved, noises), 0).cumsum(axis=0, dtype=np.int64)
+                so_far[_PASSAGE_WINDOWS:] = so_far[_PASSAGE_WINDOWS:] - so_far[:-_PASSAGE_WINDOWS]
+                return [len(saved), *so_far.max(axis=0, initial=0).tolist()]
+
             for texts in batches:
-                yield pa.array([finder.hit_lengths(one.as_py()) for one in texts], pa.list_(pa.int32()))
+                yield pa.array(map(measure, texts), pa.list_(pa.int64()))
 
         return compress_windows(utf8_of(text))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries with their calibrated thresholds."""
+    """Dictionaries, the saving per window that is only ``noise``, and the calibrated curve's coefficients."""
 
-    dictionaries: Dictionaries
-    max_length: int
-    min_hits: int
+    dictionaries: Dictionaries = Dictionaries()
+    noise: int = 0
+    intercept: float = -math.inf
+    per_log_saving: float = 0.0
+    per_log_windows: float = 0.0
 
-    def count_hits(self, text: Column) -> Column:
-        return F.size(self.dictionaries.hit_lengths(text, self.max_length))
+    def measure(self, text: Column) -> Column:
+        """A struct of the text's ``score`` and its ``saved_bytes``."""
+        found = self.dictionaries.savings(text, [self.noise])
+        log_odds = self.intercept + self.per_log_saving * F.log1p(found[1] / _CODE_BYTES)
+        score = 1 / (1 + F.exp(-log_odds - self.per_log_windows * F.ln(found[0])))
+        return F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), found[1].alias("saved_bytes"))
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    max_windows: int = 5_000,
-    lifts: Sequence[float] = (20, 60, 180),
-    min_evidence: float = 8.0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_words: int = 1_200_000
 ) -> ToxicityModel:
     """Learn from documents ``(doc_id, text)`` with labels ``(doc_id, toxic)``.
 
-    A seeded sample of ``max_examples`` labels at most is used: three quarters for the dictionaries and one
-    for the thresholds. Each dictionary learns from ``max_windows`` windows at most, none above 128 bytes.
-    A toxic window must be more frequent in toxic documents by a factor, with a log-likelihood ratio of
-    ``min_evidence``. Of the factors in ``lifts``, calibration takes the best.
+    A seeded sample of ``max_examples`` labels at most is used, a quarter of it for calibration. Of the rest, the
+    ordinary dictionary learns from whole documents of ``max_words`` words together, and the toxic one from a quarter
+    as many. Of equally good noise levels, calibration takes the highest.
 
-    Null labels and ids are ignored, and of contradicting labels the toxic one counts. Without examples
-    of both kinds the model finds nothing toxic.
+    Null labels and ids are ignored, of contradicting labels the toxic one counts, and a repeated window is learned
+    once. Without some windows of both kinds to train on, and examples of both to calibrate on, nothing is toxic.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -98,146 +113,98 @@ def train_toxicity_model(
     examples = scratch_table(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .selectExpr("text", "is_toxic", "pmod(hash(doc_id), 4) = 0 AS calibrates")
+        .selectExpr("text", "is_toxic", "pmod(hash(doc_id), 4) = 0 AS calibrates", "xxhash64(doc_id, text) AS draw")
     )
-    markers, common = _typical_windows(examples.where("NOT calibrates"), max_windows, min(lifts), min_evidence)
-    ordinary, candidates = _train_dictionary(common), []
-    for min_lift in sorted(lifts):
-        toxic = _train_dictionary([window for window, lift in markers.items() if lift >= min_lift])
-        candidates.append(partial(_calibrate, Dictionaries(toxic, ordinary), examples.where("calibrates")))
-    _, model = max(together(docs.sparkSession, *candidates), key=itemgetter(0))
-    return model
+    toxic = _training_windows(examples.where("is_toxic AND NOT calibrates"), max_words // 4)
+    ordinary = _training_windows(examples.where("NOT is_toxic AND NOT calibrates"), max_words)
+    if min(len(toxic), len(ordinary)) < _FEWEST_WINDOWS:
+        return ToxicityModel()
+    sizes = _TOXIC_SHARE * sum(map(len, toxic)), _ORDINARY_SHARE * max_words * _CODE_BYTES
+    dictionaries = Dictionaries(*map(_train_dictionary, (toxic, ordinary), sizes))
+    savings = dictionaries.savings(F.col("text"), _NOISE_CHOICES)
+    measured = scratch_table(examples.where("calibrates").select("draw", "is_toxic", savings.alias("savings")))
+    return _calibrate(dictionaries, measured.where("savings[0] > 0").orderBy("draw").limit(max_examples).toArrow())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row ``(doc_id, score, predicted, n_hits)`` for each row ``(doc_id, text)``, from its whole text.
+    """One row ``(doc_id, score, predicted, saved_bytes)`` for each row ``(doc_id, text)``, from its whole text.
 
-    The score rises from 0 towards 1 with the hits and passes 0.5 at the calibrated number. Length does not
-    dilute it. Null and empty texts score 0, null and repeated ids pass through, and no rows give no rows.
+    ``score`` is the calibrated chance of being toxic, and exactly one half is predicted to be. A text that is null or
+    has no word scores 0, null and repeated ids pass through, and no rows give no rows.
     """
-    odds = F.pow(F.col("n_hits") / (model.min_hits - 0.5), 4)
-    score = odds / (1 + odds)
-    hits = docs.select("doc_id", model.count_hits(F.col("text")).alias("n_hits"))
-    return hits.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "n_hits")
+    measured = docs.select("doc_id", model.measure(F.col("text")).alias("found"))
+    return measured.selectExpr("doc_id", "found.score", "int(found.score >= 0.5) AS predicted", "found.saved_bytes")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` does not predict to be toxic."""
-    return docs.where(model.count_hits(F.col("text")) < model.min_hits)
-
-
-class _HitFinder:
-    """Compresses the windows of one task's texts. Windows recur, so a bounded number of them is remembered."""
-
-    def __init__(self, dictionaries: Dictionaries, max_length: int):
-        self._toxic, self._ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
-        self._max_length = max_length
-        self._forget()
-
-    def hit_lengths(self, text: bytes) -> list[int]:
-        if self._seen_bytes > _REMEMBERED_BYTES:
-            self._forget()
-        windows = _windows(text)
-        distinct = set(windows)
-        fresh = distinct - self._seen
-        for window in fresh:
-            frame = _frame(window)
-            length = len(self._toxic.compress(frame))
-            if length <= self._max_length and length < len(self._ordinary.compress(frame)):
-                self._hits[window] = length
-        self._seen |= fresh
-        self._seen_bytes += sum(map(len, fresh))
-        if self._hits.keys().isdisjoint(distinct):
-            return []
-        return [self._hits[window] for window in windows if window in self._hits]
-
-    def _forget(self) -> None:
-        self._seen: set[bytes] = set()
-        self._hits: dict[bytes, int] = {}
-        self._seen_bytes = 0
-
+    return docs.where(model.measure(F.col("text"))["score"] < 0.5)
 
-def _windows(text: bytes) -> list[bytes]:
-    return text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
+def _coded(text: bytes) -> bytes:
+    words = text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
+    return b"".join(map(xxhash.xxh3_128_digest, words))
 
-def _frame(window: bytes) -> bytes:
-    """The window four times between different marks.
 
-    Zstandard stores a few bytes uncompressed. A frame is long enough to compress, and takes one match
-    where the dictionary knows the window, against four or more where it does not.
-    """
-    return window.join((b"\x02", b" \x03", b" \x04", b" \x05", b" \x06"))
+def _windows(coded: bytes, overlap: int) -> Iterator[bytes]:
+    starts = range(0, max(len(coded) - overlap, bool(coded)), _WINDOW_BYTES - overlap)
+    return (coded[start : start + _WINDOW_BYTES] for start in starts)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    # The fast levels look at one candidate per position, and so overlook windows that the dictionary has.
+    # The tables must have room for every position, or the start of the dictionary is forgotten.
+    bits = max(len(dictionary).bit_length(), 17)
     thorough = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, search_log=6, min_match=4, hash_log=17, chain_log=17, window_log=19
-    )
-    return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), compression_params=thorough)
-
-
-def _typical_windows(
-    examples: DataFrame, max_windows: int, min_lift: float, min_evidence: float
-) -> tuple[dict[bytes, float], list[bytes]]:
-    """The windows that best mark the toxic examples, with their lift, and the commonest others of the rest."""
-
-    @F.arrow_udf("array<binary>")
-    def windows(texts: pa.Array) -> pa.Array:
-        lists = ([list(set(_windows(text))) for text in some.to_pylist()] for some in in_slices(texts))
-        return pa.concat_arrays([pa.array(some, pa.list_(texts.type)) for some in lists])
-
-    counts = scratch_table(
-        examples.select("is_toxic", F.explode_outer(windows(utf8_of("text"))).alias("window"))
-        .groupBy("window")
-        .agg(F.expr("count_if(is_toxic) AS toxic"), F.expr("count_if(NOT is_toxic) AS ordinary"))
-        .where("window IS NOT NULL")
-    )
-    total = measure(counts, toxic="sum(toxic)", ordinary="sum(ordinary)")
-    if not (total.toxic and total.ordinary):
-        return {}, []
-    expected = f"(toxic + ordinary) / {total.toxic + total.ordinary}D"
-    evidence = F.expr(
-        " + ".join(f"coalesce({kind} * ln({kind} / ({expected} * {total[kind]})), 0)" for kind in ("toxic", "ordinary"))
-    )
-    lift = F.expr(f"coalesce(try_divide(toxic / {total.toxic}, ordinary / {total.ordinary}), double('inf'))")
-
-    def best(rows: DataFrame, merit: Column) -> dict[bytes, float]:
-        learnable = rows.where(F.length("window") <= _LONGEST_LEARNED_BYTES)
-        chosen = learnable.orderBy(merit.desc(), "window").limit(max_windows).select("window", lift)
-        return {bytes(window): found for window, found in chosen.collect()}
-
-    markers = best(counts.where((lift >= min_lift) & (evidence >= min_evidence)), evidence)
-    return markers, list(best(counts.where(lift < min_lift), F.col("ordinary")))
-
-
-def _train_dictionary(windows: Sequence[bytes]) -> bytes:
-    frames = [_frame(window) for window in windows]
-    size = sum(map(len, frames))
-    if size < 2 * _SEGMENT_BYTES or len(frames) < 10:
-        # Too little for the trainer to choose from, so all of it becomes the dictionary's content.
-        return b"".join([bytes(8), *frames, bytes(8)])
-    return zstandard.train_dictionary(2 * size, frames, k=_SEGMENT_BYTES, d=8, split_point=1.0).as_bytes()
-
-
-def _calibrate(dictionaries: Dictionaries, examples: DataFrame) -> tuple[float, ToxicityModel]:
-    """The best F1 on the examples, and the thresholds that reach it; of equally good ones the middle."""
-    hits_within = (F.expr(f"size(filter(lengths, n -> n <= {length}))") for length in _LENGTH_CHOICES)
-    tallies = (
-        examples.select("is_toxic", dictionaries.hit_lengths(F.col("text"), _LENGTH_CHOICES[-1]).alias("lengths"))
-        .groupBy(F.col("is_toxic").cast("int"), *(F.least(hits, F.lit(_HIT_CHOICES[-1])) for hits in hits_within))
-        .count()
-        .collect()
+        strategy=zstandard.STRATEGY_GREEDY, search_log=4, min_match=6, hash_log=bits, window_log=bits + 1
     )
-    is_toxic, *hits, weights = np.array(tallies, dtype=np.int64).reshape(-1, len(_LENGTH_CHOICES) + 2).T
-    merits = {}
-    for min_hits in _HIT_CHOICES:
-        for length, found in zip(_LENGTH_CHOICES, hits):
-            flagged = weights * (found >= min_hits)
-            merits[length, min_hits] = 2 * (flagged @ is_toxic) / max(flagged.sum() + weights @ is_toxic, 1)
-    highest = max(merits.values())
-    best = [choice for choice, merit in merits.items() if merit == highest]
-    min_hits = median_low(hits for _, hits in best)
-    max_length = median_low(length for length, hits in best if hits == min_hits)
-    return highest, ToxicityModel(dictionaries, max_length, min_hits)
+    content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=thorough)
+
+
+def _training_windows(examples: DataFrame, max_words: int) -> list[bytes]:
+    """Only the codes of the documents that fit into ``max_words`` are collected."""
+
+    @F.arrow_udf("binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        return pa.array((_coded(text.as_py()) for text in texts), texts.type)
+
+    sizes = examples.select("draw", F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")).alias("words"))
+    so_far = f"sum(IF(words <= {max_words}, words, 0)) OVER (ORDER BY draw) AS so_far"
+    chosen = sizes.selectExpr("*", so_far).where(f"greatest(words, so_far) <= {max_words}")
+    texts = examples.join(chosen, "draw", "left_semi").select(coded(utf8_of("text"))).toArrow()[0]
+    # The trainer picks from one stretch after another, and gives up where several in a row bring nothing new.
+    return sorted({one for text in texts for one in _windows(text.as_py(), 0)}, key=xxhash.xxh3_128_digest)
+
+
+def _train_dictionary(windows: list[bytes], room: float) -> bytes:
+    size = max(int(room), _SMALLEST_DICTIONARY)
+    return zstandard.train_dictionary(size, windows, k=_CODE_BYTES, d=8, f=23, split_point=1.0, level=1).as_bytes()
+
+
+def _calibrate(dictionaries: Dictionaries, examples: pa.Table) -> ToxicityModel:
+    """The noise level and the curve under which the examples' labels are likeliest."""
+    is_toxic = examples["is_toxic"].to_numpy()
+    if is_toxic.all() or not is_toxic.any():
+        return ToxicityModel()
+    windows, *savings = np.array(examples["savings"].to_pylist()).T
+    typical, fits = np.log(windows).mean(), []
+    for noise, saved in zip(_NOISE_CHOICES, savings):
+        features = np.column_stack([np.ones(len(saved)), np.log1p(saved / _CODE_BYTES), np.log(windows) - typical])
+        loss, weights = _logistic_fit(features, is_toxic)
+        # Length may excuse savings, but must never make a text toxic by itself.
+        if weights[2] > 0:
+            loss, weights = _logistic_fit(features * [1, 1, 0], is_toxic)
+        fits.append((loss, noise, weights[0] - weights[2] * typical, *weights[1:]))
+    _, noise, *curve = [fit for fit in fits if fit[0] <= min(fits)[0] + _EQUALLY_GOOD][-1]
+    return ToxicityModel(dictionaries, noise, *map(float, curve))
+
+
+def _logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 0.05) -> tuple[float, np.ndarray]:
+    """The loss and the weights, by Newton's method. The ridge keeps them finite where the classes do not overlap."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(30):
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        curvature = features.T * chances * (1 - chances) @ features + ridge * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, features.T @ (chances - labels) + ridge * weights)
+    misfit = np.logaddexp(0, np.where(labels, -1, 1) * (features @ weights)).sum()
+    return misfit + ridge / 2 * weights @ weights, weights

@@ -1,6 +1,10 @@
+import math
 import random
+from dataclasses import replace
 
 import pytest
+import xxhash
+import zstandard
 
 from shedflow.llm import queries
 from shedflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -36,6 +40,35 @@ def test_odd_rows_have_defined_results(spark, model):
     assert [row.doc_id for row in kept.select("doc_id").collect()] == [1, 2, 3, 6, 6, 7]
 
 
+def test_scores_follow_from_the_compressed_lengths_of_all_windows(spark, model):
+    def length(window: list[str], dictionary: bytes) -> int:
+        bits = max(len(dictionary).bit_length(), 17)
+        settings = {"search_log": 4, "min_match": 6, "hash_log": bits, "window_log": bits + 1}
+        compressor = zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT),
+            compression_params=zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_GREEDY, **settings),
+        )
+        return len(compressor.compress(b"".join(xxhash.xxh3_128_digest(word.encode()) for word in window) + bytes(16)))
+
+    chance, (toxic, ordinary) = random.Random(3), vars(model.dictionaries).values()
+    texts = [chance.sample([*prose(chance, 900).split(), *INSULTS * 5], size**2) for size in range(1, 30)]
+    found = score_toxicity(documents(spark, list(enumerate(map(" ".join, texts)))), model).collect()
+    for words, row in zip(texts, found, strict=True):
+        windows = [words[start : start + 16] for start in range(0, max(len(words) - 4, 1), 12)]
+        gains = [max(length(one, ordinary) - length(one, toxic + ordinary) - model.noise, 0) for one in windows]
+        saved = max(sum(gains[start : start + 32]) for start in range(len(gains)))
+        odds = math.exp(model.intercept) * (1 + saved / 16) ** model.per_log_saving
+        odds *= len(windows) ** model.per_log_windows
+        assert (row.saved_bytes, row.score) == (saved, pytest.approx(odds / (1 + odds)))
+
+
+def test_both_dictionaries_decide(spark, model):
+    docs = documents(spark, [(1, prose(random.Random(4), 80)), (2, " ".join(INSULTS))])
+    for emptied, predictions in [({}, [0, 1]), ({"toxic": b""}, [0, 0]), ({"ordinary": b""}, [1, 1])]:
+        changed = replace(model, dictionaries=replace(model.dictionaries, **emptied))
+        assert [row.predicted for row in score_toxicity(docs, changed).collect()] == predictions
+
+
 def test_held_out_labels_do_not_reach_the_model(examples, model):
     docs, labels = examples
     flipped = labels.selectExpr("doc_id", f"IF({queries.HELD_OUT}, 1 - toxic, toxic) AS toxic")
