@@ -1,4 +1,9 @@
-"""Matching one page against its host's template, and keeping the slots that hold the article."""
+"""Matching one page against its host's template, and keeping the slot that holds the article.
+
+The template's weights choose the article's element, and all that is inside it counts: headings, lists, tables and
+links too. Only single blocks are then taken out: the template's own notices, boxes whose texts rotate, menus around
+the text, and repeated records after it, as comments are. Nothing is ever dropped for following something else.
+"""
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Set
@@ -7,48 +12,64 @@ from typing import NamedTuple
 
 from shedflow.llm.html_tokens import CONTAINERS, FURNITURE_TAGS, HEADINGS, Block, Element, Page, read_page
 
-# A slot with more of its text in links is a menu.
+# A slot with more of its text in links holds no prose, and may be a menu.
 _MAX_LINK_SHARE = 2 / 3
 # Comments and teasers follow an article and may outweigh it, so the first section this heavy is taken.
 _LEADING_SHARE = 1 / 3
 # Before an article without a title, such a section may as well be a sidebar.
 _LEADING_SHARE_WITHOUT_TITLE = 2 / 3
-# Short texts in these recur among articles without being adverts.
-_TERSE_TAGS = HEADINGS | {"dd", "dt", "li", "td", "th"}
+# Short texts in these recur among articles without being notices or adverts.
+_TERSE_TAGS = HEADINGS | {"caption", "dd", "dt", "li", "pre", "summary", "td", "th"}
 
 
 class Template(NamedTuple):
     """What a host's pages have in common. An empty template leaves each page to its own evidence."""
 
-    fixed_texts: Set[int]
-    rotating_slots: Set[int]
-    slot_weights: Mapping[int, float]
+    fixed_texts: Set[int] = frozenset()
+    rotating_slots: Set[int] = frozenset()
+    repeating: Set[int] = frozenset()
+    slot_weights: Mapping[int, float] = {}
 
     def explains(self, block: Block) -> bool:
         rotates = block.element.role in self.rotating_slots and block.element.tag not in _TERSE_TAGS
         return rotates or block.token in self.fixed_texts
 
 
-def main_text(html: str, template: Template) -> str:
-    """The blocks of the page's article, joined by blank lines."""
+def main_text(html: str, template: Template = Template(), hints: bool = True) -> str:
+    """The blocks of the page's article, joined by blank lines. ``hints`` lets tags and class names have a say."""
     page = read_page(html)
-    content = _without_furniture(page)
-    slots = [block for block in content if not template.explains(block)]
+    content = _without_furniture(page) if hints else page.blocks
+    declared = _declared_content(page) if hints else set()
     # A page that its template explains entirely is a copy of others, not an empty page.
-    slots = _without_menus(slots or content)
-    if not slots:
+    own = [block for block in content if not template.explains(block)] or content
+    links = _link_slots(content)
+    prose = [block for block in own if block.element.role not in links]
+    if not prose:
         return ""
-    declared, titles = _declared_content(page), [block for block in slots if block.element.tag == "h1"]
+    titles = [block for block in prose if block.element.tag == "h1"]
     title = max(titles, key=lambda block: block.element in declared, default=None)
-    section, body = _main_slot(slots, title, declared, _sections(page), template.slot_weights)
-    before_body = slots[: slots.index(body[0])][-1:]
+    section_of = _sections(page)
+    section, body = _main_slot(prose, title, declared, section_of, template.slot_weights)
+    before_body = own[: own.index(body[0])][-1:]
     title = title or next((block for block in before_body if block.element.tag in HEADINGS), None)
-    article = _article(section, title)
-    inside = _below(page, {article}) - _appended_records(page, article, body[-1])
-    # After the article's text, a heading of the template, such as "Comments", opens something else.
-    headings = (one for one in content if one.element.tag in HEADINGS and one.token in template.fixed_texts)
-    end = next((one.place for one in headings if one.place > body[-1].place), len(page.blocks))
-    return "\n\n".join(one.text for one in slots if one is title or one.element in inside and one.place < end)
+    article = _article(section, title, declared)
+    is_bounded = article in declared and article.tag == "article"
+    inside = _below(page, {article}) - _below(page, _records(page, body[-1], template, is_bounded))
+
+    def is_menu(block: Block) -> bool:
+        in_flow = article.parent and section_of[block.element] is section and block.place > (title or body[0]).place
+        return block.element.role in links and not (is_bounded or in_flow)
+
+    def is_structure(block: Block) -> bool:
+        return block.element.tag in _TERSE_TAGS and block.element.role not in links
+
+    unexplained = set(own)
+    candidates = (block for block in content if block is title or block.element in inside and not is_menu(block))
+    kept = [block for block in candidates if block in unexplained or is_structure(block)]
+    # A heading of the template that leads to nothing in the article was that of its comments or teasers.
+    while kept[-1].element.tag in HEADINGS and kept[-1] not in unexplained:
+        kept.pop()
+    return "\n\n".join(block.text for block in kept)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -73,7 +94,7 @@ def _without_furniture(page: Page) -> list[Block]:
     """The blocks outside whatever the page itself marks as navigation, advert, form, comment or the like."""
     prose, titled = Counter(), set()
     for block in page.blocks:
-        prose[block.element] += len(block.text) - block.link_chars
+        prose[block.element] += block.prose
     for element in reversed(page.elements):
         prose[element.parent] += prose[element]
         if element.tag in ("h1", "main") or element in titled:
@@ -89,11 +110,12 @@ def _without_furniture(page: Page) -> list[Block]:
     return [block for block in page.blocks if block.element not in furniture]
 
 
-def _without_menus(blocks: list[Block]) -> list[Block]:
+def _link_slots(blocks: list[Block]) -> set[int]:
     surplus = Counter()
     for block in blocks:
-        surplus[block.element.role] += block.link_chars - _MAX_LINK_SHARE * len(block.text)
-    return [block for block in blocks if surplus[block.element.role] <= 0 or block.element.tag == "h1"]
+        if block.element.tag != "h1":
+            surplus[block.element.role] += block.link_chars - _MAX_LINK_SHARE * len(block.text)
+    return set(+surplus)
 
 
 def _is_box(element: Element) -> bool:
@@ -131,7 +153,7 @@ def _main_slot(
         blocks_in[section_of[block.element]][block.element.role].append(block)
 
     def weight(role: int, blocks: list[Block]) -> float:
-        return slot_weights.get(role, sum(len(block.text) - block.link_chars for block in blocks))
+        return slot_weights.get(role, sum(block.prose for block in blocks))
 
     def first_heavy[T](weights: dict[T, float]) -> T:
         enough = (_LEADING_SHARE if title else _LEADING_SHARE_WITHOUT_TITLE) * max(weights.values())
@@ -142,19 +164,26 @@ def _main_slot(
     return section, roles[first_heavy({role: weight(role, blocks) for role, blocks in roles.items()})]
 
 
-def _article(section: Element, title: Block | None) -> Element:
+def _article(section: Element, title: Block | None, declared: set[Element]) -> Element:
     """The main section, widened to its ``article`` tag or else towards its title."""
     above_title = set(_lineage(title and title.element))
     enclosing = [one for one in _lineage(section) if one.parent]
-    tagged = [one for one in enclosing if one.tag == "article"]
+    tagged = [one for one in enclosing if one.tag == "article" and one in declared]
     return [*tagged, *(one for one in enclosing if one in above_title), section][0]
 
 
-def _appended_records(page: Page, article: Element, last: Block) -> set[Element]:
-    """Comments and teasers that are not marked as such: boxes within a box that follows the article's text."""
-    depths = {article: 0}
-    for element in page.elements:
-        if element.parent in depths:
-            depths[element] = depths[element.parent] + (_is_box(element) and element.tag != "section")
-    after_text = page.elements[page.elements.index(last.element) + 1 :]
-    return {one for one in after_text if depths.get(one, 0) > max(depths[last.element], 1)}
+def _records(page: Page, last: Block, template: Template, is_bounded: bool) -> set[Element]:
+    """Unmarked comments and teasers: boxes that repeat, here or on the host, in a box after the article's text.
+
+    Within an ``article`` tag such boxes are the author's, unless they are articles themselves.
+    """
+
+    def is_record(element: Element) -> bool:
+        if is_bounded:
+            return element.tag == "article"
+        repeats = element.role in template.repeating or element.parent.children[element.tag, element.name] > 1
+        holds_box = any(tag in CONTAINERS for tag, _ in element.children)
+        is_box = element.tag in CONTAINERS - {"details", "section"} or element.tag == "li" and holds_box
+        return repeats and is_box and element.parent.place > last.place
+
+    return {element for element in page.elements if element.place > last.place and is_record(element)}

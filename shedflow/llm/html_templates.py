@@ -1,9 +1,10 @@
 """Extracting the main text of web pages by deducing each host's template from equivalence classes.
 
 After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003. A token's *occurrence
-vector* says how often it is on each page of its host. Tokens with the same vector form an equivalence class,
-and a frequent class that nests properly was put there by the host's template. What the template does not
-explain fills its *slots*, and the article is in the slots that carry most of the host's prose.
+vector* says how often it is on each page of its host. Tokens with the same vector form an equivalence class.
+A frequent class was put there by the host's template if it is *valid*: its tokens keep one order on all pages,
+and it nests in the others. What the template does not explain fills its *slots*, and the article is the slot
+that carries most of the host's prose.
 
 A vector is never built. It is summed up as a fingerprint, which shrinks before the shuffle, so one host
 may hold any share of the pages.
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shedflow.llm.html_slots import Template, main_text
 from shedflow.llm.html_tokens import read_page
@@ -24,13 +26,10 @@ from shedflow.sources.scratch import scratch_table
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^\s*(?:\w+:)?//(?:[^/?#@]*@)?([^/?#:]*)', 1)) AS host"
 
-_TOKEN_FIELDS = ("token", "parent", "occurrences", "prose")
+_TOKEN_FIELDS = ("token", "parent", "occurrences", "place", "prose")
+_ROLE_LISTS = ("fixed_texts", "rotating_slots", "repeating", "slots")
 _TEMPLATE = pa.schema(
-    [
-        ("host", pa.string()),
-        *((name, pa.list_(pa.int64())) for name in ("fixed_texts", "rotating_slots", "slots")),
-        ("slot_weights", pa.list_(pa.float64())),
-    ]
+    {"host": pa.string(), **dict.fromkeys(_ROLE_LISTS, pa.list_(pa.int64())), "slot_weights": pa.list_(pa.float64())}
 )
 # The ``prose`` of a token that is an element and not a text.
 _MARKUP = -1
@@ -39,30 +38,35 @@ _MARKUP = -1
 _ROTATING_SHARE, _ROTATING_REPEATS = 0.75, 4
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """One template for each host of the rows ``(url, html)`` that has one, from all of its pages.
+def equivalence_classes(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """The frequent tokens of each host of the rows ``(url, html)``, with their ``class_id`` and if that ``is_ordered``.
 
-    A class must be on ``min_pages`` pages and on ``min_share`` of the host's. That also bounds a template
-    by the tokens of an average page divided by ``min_share``, however many pages there are.
+    A token is frequent if it is on ``min_share`` of its host's pages; a text must also be shared, so be on two. That
+    bounds a host's rows by the tokens of an average page divided by ``min_share``. The other columns count the
+    token's pages and occurrences, and for an element the texts that fill it.
     """
-    found = (
-        pages.selectExpr(_HOST, "hash(url, html) AS page", "html")
+    found = scratch_table(
+        pages.selectExpr(_HOST, "xxhash64(url, html) AS page", "html")
         .where("host != ''")
         .select("host", "page", F.inline_outer(_tokens(utf8_of("html"))))
     )
     tokens = scratch_table(
-        found.groupBy("host", "token", "parent")
-        .agg(
+        found.groupBy("host", "token", "parent").agg(
             F.expr("count(*) AS pages"),
             F.expr("sum(occurrences) AS occurrences"),
-            F.expr("sum(hash(page, occurrences)) AS fingerprint"),
+            F.expr("xxhash64(count(*), sum(occurrences), sum(hash(page, occurrences))) AS class_id"),
             F.expr("max(prose) AS prose"),
         )
-        .where("token IS NOT NULL")
     )
     hosts = tokens.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
-    frequent = lookup_join(tokens.where(f"pages >= {min_pages}"), hosts, "host").where(
-        f"pages >= {min_share} * host_pages"
+    shared = lookup_join(tokens.where(f"pages > 1 OR prose = {_MARKUP}"), hosts, "host")
+    frequent = scratch_table(shared.where(f"pages >= {min_share} * host_pages"))
+    orders = (
+        lookup_join(found, frequent.select("host", "token", "class_id"), ["host", "token"])
+        .groupBy("host", "class_id", "page")
+        .agg(F.expr("xxhash64(sort_array(collect_set(struct(place, token))).token) AS order"))
+        .groupBy("host", "class_id")
+        .agg(F.expr("min(order) = max(order) AS is_ordered"))
     )
     fillings = (
         tokens.where(f"prose != {_MARKUP}")
@@ -76,20 +80,28 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         )
     )
     described = lookup_join(frequent, fillings, ["host", "token"], "left").fillna(0, fillings.columns[2:])
-    schema = "host string, fixed_texts array<long>, rotating_slots array<long>, slots array<long>"
-    return scratch_table(described.groupBy("host").applyInArrow(_nest, f"{schema}, slot_weights array<double>"))
+    return described.join(orders, ["host", "class_id"])
+
+
+def deduce_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """One template per host, nested from its ``equivalence_classes`` by the same rules however few pages it has.
+
+    A host whose pages are all copies of one another reveals none.
+    """
+    by_host = equivalence_classes(pages, min_share).groupBy("host")
+    return scratch_table(by_host.applyInArrow(_nest, from_arrow_schema(_TEMPLATE)))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, hints: bool = True) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row ``(page_id, url, html)``, from its whole HTML.
 
     The text is the article's blocks in page order, joined by blank lines, with character references decoded
-    and white space collapsed. Left out are the template's own texts, slots that rotate or hold mostly links,
-    what the page marks as furniture, and all that lies outside the article.
+    and white space collapsed; ``html_slots`` says which these are. With ``hints``, what a page's tags and class
+    names declare about its parts counts as well.
 
-    ``templates`` default to those deduced from ``pages``. A page without one, as under a null URL or on a
-    small host, is judged alone. Null or empty HTML gives an empty text, null and repeated ids pass through,
-    and no rows give no rows.
+    ``templates`` default to those deduced from ``pages``. A page without one, as under a null URL, is read as the
+    only page of its host. Null or empty HTML gives an empty text, null and repeated ids pass through, and no rows
+    give no rows.
     """
     templates = deduce_templates(pages) if templates is None else templates
 
@@ -97,9 +109,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     def extract(htmls: pa.Array, *template_columns: pa.Array) -> pa.Array:
         texts = []
         for html, *parts in zip(htmls, *template_columns):
-            fixed, rotating, slots, weights = (part.as_py() or [] for part in parts)
-            template = Template(set(fixed), set(rotating), dict(zip(slots, weights)))
-            texts.append(main_text(_as_text(html), template))
+            *marked, slots, weights = (part.as_py() or [] for part in parts)
+            texts.append(main_text(_as_text(html), Template(*map(set, marked), dict(zip(slots, weights))), hints))
         return pa.array(texts, pa.string())
 
     matched = lookup_join(pages.selectExpr("page_id", "url", "html", _HOST), templates, "host", "left")
@@ -123,43 +134,50 @@ def _tokens(html: Column) -> Column:
 
 
 def _count_tokens(html: str) -> Iterator[tuple]:
-    page = read_page(html)
-    counts = Counter((one.role, one.parent and one.parent.role) for one in page.elements)
-    counts.update((block.token, block.element.role) for block in page.blocks)
-    prose = {block.token: len(block.text) - block.link_chars for block in page.blocks}
-    for (token, parent), occurrences in counts.items():
-        yield token, parent, occurrences, prose.get(token, _MARKUP)
+    page, firsts, counts = read_page(html), {}, Counter()
+    elements = ((one.role, one.parent and one.parent.role, one.place, _MARKUP) for one in page.elements)
+    texts = ((one.token, one.element.role, one.place, one.prose) for one in page.blocks)
+    for token, *facts in (*elements, *texts):
+        firsts.setdefault(token, facts)
+        counts[token] += 1
+    return ((token, parent, counts[token], place, prose) for token, (parent, place, prose) in firsts.items())
 
 
 def _nest(frequent: pa.Table) -> pa.Table:
-    """Build one host's template from its frequent tokens."""
+    """Build one host's template from its classes."""
     tokens = {row["token"]: row for row in frequent.to_pylist()}
-    class_of = {token: (row["pages"], row["occurrences"], row["fingerprint"]) for token, row in tokens.items()}
+    class_of = {token: row["class_id"] for token, row in tokens.items()}
 
-    def enclosing_classes(token: int) -> Iterator[tuple]:
+    def enclosing_classes(token: int) -> Iterator[int]:
         while (token := tokens[token]["parent"]) in tokens:
             yield class_of[token]
 
-    # A class is valid if its own markup encloses all its texts. The paragraphs of a copied article share a
-    # vector too, but they lie loose in the markup of other classes. A class inside an invalid one falls with it.
+    # A text nests if its own class's markup encloses it. The paragraphs of a copied article share a vector too,
+    # but they lie loose in the markup of other classes.
     texts = {token for token, row in tokens.items() if row["prose"] != _MARKUP}
-    invalid = {class_of[token] for token in texts if class_of[token] not in enclosing_classes(token)}
-    nested = {token for token in tokens if invalid.isdisjoint([class_of[token], *enclosing_classes(token)])}
+    loose = {class_of[token] for token in texts if class_of[token] not in enclosing_classes(token)}
+    fixed = sorted(token for token in texts if tokens[token]["is_ordered"] and class_of[token] not in loose)
 
     fixed_prose = Counter()
-    for token in nested & texts:
+    for token in fixed:
         fixed_prose[tokens[token]["parent"]] += tokens[token]["prose"] * tokens[token]["occurrences"]
-    slots = {token: tokens[token] for token in nested - texts if tokens[token]["texts"]}
+    markup = {token: row for token, row in tokens.items() if token not in texts and class_of[token] not in loose}
+    slots = {token: row for token, row in markup.items() if row["texts"]}
     rotating = [
         token
         for token, slot in slots.items()
         if slot["recurring_texts"] >= _ROTATING_SHARE * slot["texts"]
         and slot["showings"] >= _ROTATING_REPEATS * slot["texts"]
     ]
-    # If even the richest slot hardly varies, the pages are copies of one another and reveal no template.
+    # If even the richest slot hardly varies, the pages are copies of one another.
     richest = max(slots, key=lambda token: (slots[token]["distinct_prose"], token), default=None)
     if richest is None or richest in rotating or 2 * fixed_prose[richest] > slots[richest]["shown_prose"]:
         return _TEMPLATE.empty_table()
+    repeating = [
+        token
+        for token, row in markup.items()
+        if row["parent"] in tokens and row["occurrences"] > row["pages"] and class_of[token] != class_of[row["parent"]]
+    ]
     weights = [(slot["shown_prose"] - fixed_prose[token]) / slot["pages"] for token, slot in slots.items()]
-    template = [frequent["host"][0].as_py(), sorted(nested & texts), rotating, list(slots), weights]
+    template = [frequent["host"][0].as_py(), fixed, rotating, repeating, list(slots), weights]
     return pa.table([[value] for value in template], schema=_TEMPLATE)

@@ -23,7 +23,7 @@ _UNPAIRED = frozenset("area base body br col embed head hr html img input link m
 # The open elements that a start tag ends.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Tags, and words of a class, id or role, by which a page declares that a part is not its content.
+# Tags, and words of a class, id or role, by which a page may declare that a part is not its content.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
 _FURNITURE_WORDS = frozenset(
     """
@@ -34,8 +34,17 @@ _FURNITURE_WORDS = frozenset(
     toolbar topbar widget
     """.split()
 )
-# Beside one of these, such a word tells what an element holds or is about, as in "has-sidebar".
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that only say where or how something is shown. A name with any other word, such as "related-work" or
+# "has-sidebar", tells what an element is about or holds, and declares nothing.
+_LAYOUT_WORDS = frozenset(
+    """
+    area articles bar block body bottom box button buttons container content form global holder icons inline inner
+    item items left link links list main mobile outer page panel post posts primary reader right secondary section
+    site slot sticky stories thread top unit user wrap wrapper
+    """.split()
+)
+# Elements that are content whatever they are called, and those inside which names only colour source code.
+_CONTENT_TAGS, _CODE_TAGS = HEADINGS | {"article", "main"}, ("code", "pre")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -54,6 +63,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     """A block element. ``name`` is its first class, or else its id, without digits."""
 
+    place: int
     tag: str
     name: str
     role: int
@@ -71,9 +81,13 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def prose(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 class Page(NamedTuple):
-    """Elements and blocks in page order. The first element is the root."""
+    """Elements and blocks in page order, on one scale of places. The first element is the root."""
 
     elements: list[Element]
     blocks: list[Block]
@@ -103,7 +117,7 @@ def read_page(html: str) -> Page:
 
 class _Reader:
     def __init__(self):
-        self.page = Page([Element("body", "", 0, None)], [])
+        self.page = Page([Element(0, "body", "", 0, None)], [])
         self._stack = [_Open("body", self.page.elements[0], False, False)]
         self._open_tags = Counter()
         self._after_break = False
@@ -118,7 +132,7 @@ class _Reader:
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             element, links = self._stack[-1].element, min(self._link_chars, len(text))
-            self.page.blocks.append(Block(len(self.page.blocks), element, _hash(text, element.role), text, links))
+            self.page.blocks.append(Block(self._place(), element, _hash(text, element.role), text, links))
         self._texts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -130,6 +144,7 @@ class _Reader:
         if tag in _UNPAIRED or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         name, is_furniture, is_hidden = _describe(attributes) if attributes else ("", False, False)
+        is_furniture &= tag not in _CONTENT_TAGS and not any(map(self._open_tags.get, _CODE_TAGS))
         is_furniture |= tag in FURNITURE_TAGS or tag == "form"
         if tag in _BLOCKS:
             self.end_block()
@@ -151,13 +166,16 @@ class _Reader:
             if closed == tag:
                 return
 
+    def _place(self) -> int:
+        return len(self.page.elements) + len(self.page.blocks)
+
     def _add_element(self, tag: str, name: str, is_furniture: bool) -> Element:
         parent = self._stack[-1].element
         parent.children[tag, name] += 1
         # Nothing but their position tells nameless layout boxes apart.
         position = parent.children[tag, name] if tag in ("div", "td") and not name else ""
         role = _hash(f"<{tag} {name}{position}", parent.role)
-        self.page.elements.append(Element(tag, name, role, parent, is_furniture))
+        self.page.elements.append(Element(self._place(), tag, name, role, parent, is_furniture))
         return self.page.elements[-1]
 
 
@@ -166,7 +184,7 @@ def _describe(attributes: str) -> tuple[str, bool, bool]:
     values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     word_sets = ({part.lower() for part in _NAME_PARTS.findall(name)} for name in names)
-    is_furniture = any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in word_sets)
+    is_furniture = any(set() < words - _LAYOUT_WORDS <= _FURNITURE_WORDS for words in word_sets)
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     name = _DIGITS.sub("", names[0]) if names else ""
     return name if len(name) > 2 else "".join(names[:1]), is_furniture, is_hidden
