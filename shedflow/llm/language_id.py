@@ -113,31 +113,42 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = 500_000) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes over every ``text`` that has a ``lang``.
+def train_language_model(docs: DataFrame, order: int = 3, max_bytes: int = 32 << 20) -> LanguageModel:
+    """Count every context of up to ``order`` bytes in the ``training_sample`` of rows ``(doc_id, text, lang)``.
 
-    The model goes to every executor, so it keeps ``max_grams`` grams at most: those with the largest
-    share of their language. Null and empty texts add nothing, and repeated rows count each time.
+    Null and empty texts add nothing, and repeated rows count each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-    counts = scratch_table(
-        docs.where("lang IS NOT NULL")
-        .select("lang", utf8_of("text").alias("text"))
+    counts = (
+        training_sample(docs, max_bytes)
         .mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
+        .toArrow()
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = lookup_join(counts, totals, "lang").orderBy(F.expr("n / total").desc(), "lang", "gram")
-    kept = shares.limit(max_grams).select("lang", "gram", "n").toArrow()
     trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
     return LanguageModel(trees, order)
 
 
+def training_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """``(lang, text)`` of a seeded sample of the rows with a language. This bounds the model, which every task gets.
+
+    The languages share ``max_bytes`` equally, and each takes whole texts until it has its share. Rows are drawn in
+    levels, each about a hundredth as large as all before it, so only a total per level is ever sorted.
+    """
+    level = "int(64 * log2(1 + shiftrightunsigned(xxhash64(doc_id, text), 2))) AS level"
+    drawn = docs.where("lang IS NOT NULL AND text != ''").selectExpr("lang", "binary(text) AS text", level)
+    totals = scratch_table(drawn.groupBy("lang", "level").agg(F.expr("sum(length(text)) AS bytes")))
+    share = max_bytes / max(totals.select("lang").distinct().count(), 1)
+    wanted = totals.selectExpr("*", "sum(bytes) OVER (PARTITION BY lang ORDER BY level) - bytes AS before")
+    last_levels = scratch_table(wanted.where(f"before < {share}").groupBy("lang").agg(F.max("level").alias("last")))
+    return lookup_join(drawn, last_levels, "lang").where("level <= last").select("lang", "text")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row ``(doc_id, lang_pred, score, bits_per_byte)`` for each row ``(doc_id, text)``, from its whole text.
 

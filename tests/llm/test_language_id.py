@@ -1,14 +1,16 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shedflow.llm import queries
-from shedflow.llm.language_id import identify_languages, keep_identified, train_language_model
+from shedflow.llm.language_id import identify_languages, keep_identified, train_language_model, training_sample
 from tests.llm.samples import documents, prose, table
 
 SYLLABLES = {"aa": "ta ne ri mo lu", "bb": "sch ö kru ßen ach"}
@@ -47,10 +49,23 @@ def test_code_lengths_are_those_of_a_plain_coder(model):
     assert model.code_lengths(pa.array(texts, pa.binary())) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    pruned = train_language_model(documents(spark, TRAINING), max_grams=40)
-    assert sum(len(tree.levels[-1].grams) for tree in pruned.trees.values()) == 40
-    for tree in pruned.trees.values():
+def test_no_gram_is_dropped_from_a_large_model(spark):
+    noise = "".join(random.Random(1).choices(string.printable, k=520_000))
+    large = train_language_model(documents(spark, [(1, noise, "xx")]))
+    assert len(large.trees["xx"].levels[-1].grams) > 500_000
+    text = noise[::2500] + noise[-3000:]
+    assert large.code_lengths(pa.array([text], pa.binary()))[0, 0] == pytest.approx(plain_ppm_bits([noise], text))
+
+
+def test_each_language_is_sampled_to_its_share_in_whole_texts(spark):
+    hot = [(n, "0123456789", "hot") for n in range(5000)]
+    docs = documents(spark, [*hot, (1, "x" * 900, "long"), (2, "y", "rare")])
+    sizes = dict(training_sample(docs, 1500).groupBy("lang").agg(F.sum(F.length("text"))).collect())
+    assert sizes == {"hot": pytest.approx(520, abs=20), "long": 900, "rare": 1}
+
+
+def test_every_context_gives_a_distribution(model):
+    for tree in model.trees.values():
         for context in (b" ta", b"sch", b"xyz"):
             grams = (int.from_bytes(context) << 8) + np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
