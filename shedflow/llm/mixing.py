@@ -5,7 +5,7 @@ budget. Documents of one size are interchangeable for that purpose, so they are
 knapsack over the counts says how many of each size to take, and a seeded order says which.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ WORD_COUNT = f"size({words_of('text')})"
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
 _ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash, xxhash64(source) AS source_hash)"
 
-# How much of the budget the knapsack decides at each attempt, in lengths of the source's longest document.
-_KNAPSACK_SPANS = (0, 1, 4, 16)
+# How much of the budget the knapsack decides at its first, cheap attempts, in lengths of the longest document.
+_FIRST_SPANS = (0, 1, 4, 16)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -50,7 +50,7 @@ def plan_mix(
     The sources share ``budget_ratio`` times the size of all documents by ``weights (source, weight)``. A
     target stops at ``max_passes`` times its source's size, and the excess is shared again among the others.
     ``taken`` is ``copies`` times ``size``. For each source it adds up to the rounded target, or where no
-    choice of documents does, to the nearest sum that the knapsack finds.
+    choice of documents does, to the nearest sum that any does.
 
     Null is a source like any other, and a source without a positive weight is not taken. A null or empty
     text has size 0 and joins only whole passes. Every row is a document, even under a null or repeated id.
@@ -77,47 +77,85 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
     """How many documents to take of each positive size, given in descending order, to add up to ``budget``.
 
     Most of the budget is spread over the sizes in proportion, so that the mix keeps the source's blend of
-    short and long documents. The knapsack fits the rest, and is given more of it until the sum is exact.
+    short and long documents. The knapsack fits the rest, and is given more freedom until the sum is exact or
+    proved to be the nearest that exists.
     """
-    attempts = []
-    for span in _KNAPSACK_SPANS:
-        share = max(budget - span * int(sizes[0]), 0) / int(sizes @ counts)
-        taken = np.diff(np.floor(np.cumsum(counts) * share).astype(np.int64), prepend=0)
-        taken += _knapsack(sizes, counts - taken, budget - int(sizes @ taken), seed)
-        attempts.append(taken)
-        if sizes @ taken == budget or not share:
+    unit, total = int(np.gcd.reduce(sizes)), int(sizes @ counts)
+    if 2 * budget > total:
+        return counts - fit_budget(sizes, counts, max(total - budget, 0), seed)
+    for fewest, most in _widening_limits(sizes // unit, counts, budget / unit):
+        taken = fewest + _knapsack(sizes // unit, most - fewest, (budget - int(sizes @ fewest)) / unit, seed)
+        if 2 * abs(sizes @ taken - budget) <= unit:
             break
-    return min(attempts, key=lambda taken: abs(sizes @ taken - budget))
+    return taken
+
+
+def _widening_limits(sizes: np.ndarray, counts: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fewest and the most documents of each size to try. The last limits hold a best choice of all.
+
+    Swaps lead from the proportional choice to a best one by sums within one longest document of the budget, and need
+    never pass a sum twice. That bounds their number. What one size gives up, moreover, only the others can make good.
+    """
+    longest = int(sizes[0])
+
+    def in_proportion(part: float) -> np.ndarray:
+        return np.diff(np.floor(np.cumsum(counts) * (max(part, 0) / (sizes @ counts))).astype(np.int64), prepend=0)
 
+    def within_reach(own: np.ndarray, others: np.ndarray, reach: int) -> np.ndarray:
+        return np.minimum(np.minimum(own, reach), (sizes @ others - sizes * others + 2 * longest) // sizes)
 
-def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """The bounded subset sum nearest to the budget. Counts are split into bundles of 1, 2, 4 and so on."""
-    limit = max(budget, 0) + int(sizes[0])
-    bundles = []
+    for span in _FIRST_SPANS:
+        yield in_proportion(budget - span * longest), counts
+        if budget <= span * longest:
+            return
+    taken = in_proportion(budget)
+    for reach in (4**power for power in range((2 * longest + 2).bit_length() // 2 + 2)):
+        yield taken - within_reach(taken, counts - taken, reach), taken + within_reach(counts - taken, taken, reach)
+
+
+def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: float, seed: int) -> np.ndarray:
+    """The bounded subset sum nearest to the budget. Counts are split into bundles of 1, 2, 4 and so on.
+
+    Bit ``n`` of a whole number says whether the sum ``n`` can be reached.
+    """
+    wanted = max(round(budget), 0)
+    limit, bundles = wanted + int(sizes[0]), []
     for place in np.random.default_rng(abs(seed)).permutation(len(sizes)):
-        left, bundle = min(counts[place], limit // sizes[place]), 1
+        left, bundle = int(min(counts[place], limit // sizes[place])), 1
         while left:
             bundles.append((place, min(bundle, left)))
             left, bundle = left - min(bundle, left), 2 * bundle
 
-    is_reached = np.arange(limit + 1) == 0
-    last_bundle = np.zeros(limit + 1, dtype=np.int32)
-    for number, (place, count) in enumerate(bundles):
-        if budget <= 0 or is_reached[budget]:
+    reached, up_to_limit, steps = 1, (2 << limit) - 1, []
+    for place, count in bundles:
+        if reached >> wanted & 1:
             break
-        step = sizes[place] * count
-        fresh = step + np.flatnonzero(is_reached[:-step] & ~is_reached[step:])
-        is_reached[fresh], last_bundle[fresh] = True, number
-
-    sums = np.flatnonzero(is_reached)
-    total, taken = sums[np.argmin(abs(sums - budget))], np.zeros_like(counts)
-    while total:
-        place, count = bundles[last_bundle[total]]
-        taken[place] += count
-        total -= sizes[place] * count
+        steps.append(int(sizes[place]) * count)
+        reached |= reached << steps[-1] & up_to_limit
+    higher = reached >> wanted
+    nearest = [(reached & (2 << wanted) - 1).bit_length() - 1]
+    nearest += [wanted + (higher & -higher).bit_length() - 1] * bool(higher)
+
+    taken = np.zeros_like(counts)
+    for (place, count), is_used in zip(bundles, _subset(steps, min(nearest, key=lambda total: abs(total - budget)))):
+        taken[place] += count * is_used
     return taken
 
 
+def _subset(steps: list[int], total: int) -> list[bool]:
+    """Which steps add up to a total that they can reach. The halves meet in the middle, so no table is kept."""
+    if len(steps) < 2 or not total:
+        return [total > 0] * len(steps)
+    first, second = steps[: len(steps) // 2], steps[len(steps) // 2 :]
+    upwards, downwards, up_to_total = 1, 1 << total, (2 << total) - 1
+    for step in first:
+        upwards |= upwards << step & up_to_total
+    for step in second:
+        downwards |= downwards >> step
+    middle = (upwards & downwards).bit_length() - 1
+    return _subset(first, middle) + _subset(second, total - middle)
+
+
 def _plan(docs: DataFrame, weights: DataFrame, budget_ratio: float, max_passes: int, seed: int, size: Sql) -> DataFrame:
     sized = scratch_table(
         docs.selectExpr(f"{_ROW_KEY} AS key", "source", _SOURCE_KEY, f"bigint(coalesce({size}, 0)) AS size").selectExpr(
