@@ -22,6 +22,7 @@ _RARE_CLASSES = (r"\p{Lu}", r"\p{N}", f"[{_PUNCTUATION}]", rf"[^\p{{L}}\p{{M}}\p
 _MARKUP_SYMBOL = "[#*$%&|<>]"
 
 _LANGUAGE_KEY = "coalesce(concat('+', lang), '-') AS lang_key"
+_ALL_LANGUAGES: Sql = "'*'"
 
 
 @dataclass(frozen=True)
@@ -41,23 +42,32 @@ class QualityRules:
     noise_allowance: float = 2.0
 
 
-def language_references(docs: DataFrame, n_common_words: int = 16) -> DataFrame:
+def language_references(
+    docs: DataFrame, n_common_words: int = 16, min_texts: int = 10, min_words: int = 1000
+) -> DataFrame:
     """Per ``lang``, over every ``text``: its counts of character classes, its commonest words and their counts.
 
-    Ties between words go to the first in code point order. Null is a language of its own.
+    One more reference pools the character classes of all. Each needs ``min_texts`` rows and ``min_words`` words, or
+    a text would be measured against itself. Ties between words go to the first in code point order. Null is a
+    language of its own.
     """
     vocabulary = scratch_table(
         docs.selectExpr(_LANGUAGE_KEY, f"explode({words_of('text')}) AS word").groupBy("lang_key", "word").count()
     )
-    totals = (
+    sums = (
+        F.array(*(F.expr(f"sum(bins[{at}])") for at in range(len(_RARE_CLASSES) + 2))).alias("bins"),
+        F.sum("reference_size").alias("reference_size"),
+    )
+    per_language = scratch_table(
         vocabulary.withColumn("rare", F.expr(_rare_chars("word")))
         .selectExpr("lang_key", "count", once(bins=_char_counts("rare", "length(word)", "1")))
+        .selectExpr("lang_key", "count AS reference_size", once(bins="transform(bins, n -> n * count)"))
         .groupBy("lang_key")
-        .agg(
-            F.array(*(F.expr(f"sum(count * bins[{at}])") for at in range(len(_RARE_CLASSES) + 2))).alias("bins"),
-            F.sum("count").alias("reference_size"),
-        )
+        .agg(*sums)
+        .join(docs.selectExpr(_LANGUAGE_KEY).groupBy("lang_key").count(), "lang_key")
     )
+    pooled = per_language.select(F.expr(_ALL_LANGUAGES), *sums, F.sum("count"))
+    totals = per_language.union(pooled).where(f"count >= {min_texts} AND reference_size >= {min_words}")
     common = (
         vocabulary.withColumn("place", F.expr("row_number() OVER (PARTITION BY lang_key ORDER BY count DESC, word)"))
         .where(f"place <= {n_common_words}")
@@ -65,7 +75,7 @@ def language_references(docs: DataFrame, n_common_words: int = 16) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS common"))
     )
     return scratch_table(
-        totals.join(common, "lang_key").selectExpr(
+        totals.join(common, "lang_key", "left").selectExpr(
             "lang_key",
             "bins AS reference_chars",
             "common.word AS common_words",
@@ -83,16 +93,18 @@ def judge_quality(
     lines with a word that equal an earlier line, and ``n_repeat_words`` the words in runs of three that
     occur twice or more. ``base_failed`` marks texts that are too short or too repetitive, which are never kept.
 
-    ``references`` default to the ``language_references`` of ``docs``. A distance is null, and rejects nothing,
-    if the text is too short or its language has no reference. Texts of null language may be in any, so
-    their words are not judged. A null text reads as empty, a distance at its limit passes, null and repeated
-    ids pass through, and no rows give no rows.
+    ``references`` default to the ``language_references`` of ``docs``. A language without one is held to the pooled
+    character classes. A distance is null, and rejects nothing, if the text is too short or there is no reference.
+    Texts of null language may be in any, so their words are not judged. A null text reads as empty, a distance at
+    its limit passes, null and repeated ids pass through, and no rows give no rows.
     """
     references = language_references(docs) if references is None else references
+    pooled = references.where(f"lang_key = {_ALL_LANGUAGES}").select("reference_chars").scalar()
     texts = docs.selectExpr("doc_id", "lang", _LANGUAGE_KEY, "coalesce(text, '') AS text")
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(f'[^{WHITE_SPACE}]')})"
     split = (
         lookup_join(texts, references, "lang_key", "left")
+        .withColumn("reference_chars", F.coalesce("reference_chars", pooled))
         .withColumns({"parts": F.split("text", f"[{WHITE_SPACE}]"), "rare": F.expr(_rare_chars("text"))})
         .selectExpr("*", "array_remove(parts, '') AS words", "length(text) - size(parts) + 1L AS word_chars")
         .withColumn("runs", F.expr(_sorted_runs("words")))

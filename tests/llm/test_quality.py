@@ -1,12 +1,13 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 
 from shedflow.llm import queries
-from shedflow.llm.quality import jensen_shannon, judge_quality, language_references
+from shedflow.llm.quality import QualityRules, jensen_shannon, judge_quality, language_references
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, prose, table
 
@@ -48,18 +49,44 @@ def test_counts_of_the_corpus_equal_plain_python(verdicts, corpus):
     assert_same_rows([row[:7] for row in verdicts], expected)
 
 
-def test_word_distances_equal_plain_python(verdicts, corpus):
+def char_bins(words: Counter) -> list[int]:
+    bins = [0] * 5
+    for character, count in Counter("".join(words.elements())).items():
+        category = unicodedata.category(character)
+        is_punctuation = character in ".,;:?'\"()。、，" or category in ("Pd", "Pi", "Pf")
+        bins[[category == "Lu", category[0] == "N", is_punctuation, category[0] in "LM", True].index(True)] += count
+    return [*bins, words.total()]
+
+
+def test_distances_and_verdicts_equal_plain_python(verdicts, corpus):
     german = [doc for doc in table(corpus, "documents") if doc["lang"] == "de"]
     docs = {doc["doc_id"]: Counter(WORD.findall(doc["text"])) for doc in german}
     whole = sum(docs.values(), Counter())
-    common = sorted(whole, key=lambda word: (-whole[word], word))[:16]
+    common, usual_chars = sorted(whole, key=lambda word: (-whole[word], word))[:16], char_bins(whole)
 
     def bins(words: Counter) -> list[int]:
         return [*(words[word] for word in common), words.total() - sum(words[word] for word in common)]
 
-    judged = [row for row in verdicts if row.doc_id in docs and row.n_words >= 50]
-    expected = [distance(bins(docs[row.doc_id]), bins(whole)) for row in judged]
-    assert judged and [row.word_distance for row in judged] == pytest.approx(expected)
+    def is_within(found: float, n_bins: int, observations: int) -> bool:
+        return found**2 <= 0.25**2 + (n_bins - 1) / (4 * math.log(2) * observations)
+
+    judged = [row for row in verdicts if row.doc_id in docs and row.n_words >= 50 and row.word_chars >= 200]
+    assert {row.kept for row in judged} == {True, False}
+    for row in judged:
+        chars, words = distance(char_bins(docs[row.doc_id]), usual_chars), distance(bins(docs[row.doc_id]), bins(whole))
+        assert (row.char_distance, row.word_distance) == pytest.approx((chars, words))
+        passes = is_within(chars, 6, row.word_chars) and is_within(words, 17, row.n_words)
+        assert row.kept == (passes and not row.base_failed)
+
+
+def test_junk_is_not_its_own_reference_and_a_distance_at_its_limit_passes(spark):
+    text, junk = prose(random.Random(1), 200), " ".join(f"#{n}$%" for n in range(200))
+    rows = [*((n, text, "en") for n in range(20)), (20, junk, None), (21, junk, "rare"), (22, text, "other")]
+    docs = documents(spark, rows)
+    references = language_references(docs)
+    assert_same_rows(judge_quality(docs, references).where("NOT kept").select("doc_id"), [(20,), (21,)])
+    strict = QualityRules(max_char_distance=0, max_word_distance=0, noise_allowance=0)
+    assert judge_quality(docs, references, strict).where("kept").count() == 20
 
 
 def test_the_distance_runs_from_zero_to_one(spark):
