@@ -8,6 +8,10 @@ unrelated texts soon fill up and prune nothing, so a tree is built over a bounde
 3. Two similar sets share one of their rarest shingles (Chaudhuri et al., "A Primitive Operator for
    Similarity Joins in Data Cleaning", 2006). The sets with such a shingle form a *block*.
 4. Each set lives in one tile, beside others of its largest block, and visits the tiles of its block mates.
+5. Blocks and tiles are the upper levels of the trees. Two sets that first meet in a block share no rarer shingle,
+   which limits each one's *reach*: the size of the largest set that it can still be similar to. A node holds its
+   smallest size and its largest reach, and a set passes over the nodes where these rule it out. Texts that share
+   only a long passage thus never meet.
 
 None of these steps can lose a link. Shingles are compared by 64-bit hashes, and whole sets by 128 bits.
 """
@@ -34,6 +38,9 @@ from shedflow.sources.scratch import scratch_table
 _ROW_KEY = "struct(doc_id IS NULL AS lacks_id, doc_id, xxhash64(text) AS text_hash)"
 _SET_KEY = ["set_hash", "set_check"]
 
+_NODE_BOUNDS = ("min(n_shingles) AS smallest", "max(reach) AS farthest")
+_MAY_LINK = "smallest <= reach AND n_shingles <= farthest"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_SETS_PER_TILE = 1024
 
@@ -169,22 +176,30 @@ class JaccardJoin:
     @cached_property
     def _homes(self) -> DataFrame:
         """``(set_id, weight, blocks, tile)``. Shingles that the same sets hold are one block."""
-        postings = self._candidates.selectExpr("set_id", "explode(shingles) AS shingle")
+        postings = self._candidates.selectExpr("set_id", "size(shingles) AS size", "explode(shingles) AS shingle")
+        # The smallest set of a block is the one that most others can reach.
+        anchor = "min_by(set_id, shiftleft(bigint(size), 32) + hash(set_id)) AS anchor"
         shared = (
             postings.groupBy("shingle")
-            .agg(F.expr("struct(count(*) AS holders, bit_xor(xxhash64(set_id)) AS id, min(set_id) AS anchor) AS block"))
+            .agg(F.expr(f"struct(count(*) AS holders, bit_xor(xxhash64(set_id)) AS id, {anchor}) AS block"))
             .where("block.holders > 1")
         )
         held = lookup_join(postings, shared, "shingle").groupBy("set_id", "block").count()
         # A set's rarest shingles end where those after them are too few to make up a sufficient overlap.
-        rarest = (
+        reach = f"from_here * {sum(self._ratio.as_integer_ratio())} DIV {self._ratio.numerator} - n_shingles AS reach"
+        members = scratch_table(
             held.join(self._sets.select("set_id", "n_shingles"), "set_id")
             .withColumn("from_here", F.expr("sum(count) OVER (PARTITION BY set_id ORDER BY block DESC)"))
             .where(f"from_here >= {self._min_overlap}")
+            .selectExpr("set_id", "block", "n_shingles", reach)
+        )
+        rarest = (
+            lookup_join(members, members.groupBy("block").agg(*map(F.expr, _NODE_BOUNDS)), "block")
+            .where(_MAY_LINK)
             .groupBy("set_id")
             .agg(
                 F.expr(f"greatest(max(n_shingles), {self.tile_shingles // _MAX_SETS_PER_TILE}) AS weight"),
-                F.expr("collect_set(block.id) AS blocks"),
+                F.expr("collect_list(struct(block.id AS block, n_shingles, reach)) AS blocks"),
                 F.expr("max(block).anchor AS anchor"),
             )
         )
@@ -193,7 +208,7 @@ class JaccardJoin:
 
     @property
     def _blocks(self) -> DataFrame:
-        return self._homes.selectExpr("set_id", "weight", "tile", "explode(blocks) AS block")
+        return self._homes.selectExpr("set_id", "weight", "tile", "inline(blocks)")
 
     def _in_parts(self, sets: DataFrame, group: str) -> DataFrame:
         """Add a ``part`` that splits each group of sets into parts of about ``tile_shingles``."""
@@ -202,10 +217,11 @@ class JaccardJoin:
 
     def _visits(self, mates: DataFrame) -> DataFrame:
         """The meetings in which each set visits the tiles of its block mates of higher ``standing``."""
-        hosts = mates.groupBy("block", "tile").agg(F.max("standing").alias("highest"))
-        highest = mates.groupBy("block").agg(F.max("standing").alias("highest"))
-        callers = lookup_join(mates, highest, "block").where("standing < highest").drop("tile", "highest")
-        calls = lookup_join(callers, hosts, "block").where("standing < highest").select("tile", "set_id", "weight")
+        bounds = [F.max("standing").alias("highest"), *map(F.expr, _NODE_BOUNDS)]
+        blocks, hosts = mates.groupBy("block").agg(*bounds), mates.groupBy("block", "tile").agg(*bounds)
+        is_worth_it = f"standing < highest AND {_MAY_LINK}"
+        callers = lookup_join(mates, blocks, "block").where(is_worth_it).select(*mates.drop("tile").columns)
+        calls = lookup_join(callers, hosts, "block").where(is_worth_it).select("tile", "set_id", "weight")
         visitors = self._in_parts(scratch_table(calls.distinct()), "tile").select("tile", "part", "set_id")
         residents = lookup_join(visitors.select("tile", "part").distinct(), self._homes, "tile")
         return visitors.selectExpr("*", "true AS visits", "false AS hosts").union(

@@ -70,6 +70,24 @@ def test_small_tiles_lose_no_link(spark, width, percent):
     assert_same_rows(join.pairs(), pairs)
 
 
+def test_texts_around_one_passage_are_not_paired_up(spark, monkeypatch):
+    passage, chance = " ".join(f"w{n}" for n in range(250)), random.Random(1)
+    own_words = [chance.randint(25, 60) for _ in range(4000)]
+    rows = [(n, " ".join([passage, *(f"{n}-{k}" for k in range(size))])) for n, size in enumerate(own_words)]
+    compare, meeting_rows = JaccardJoin._compare, []
+
+    def counting(join, meetings, spanning):
+        meeting_rows.append(meetings.count())
+        return compare(join, meetings, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    found = JaccardJoin(documents(spark, rows), tile_shingles=30_000).components().select("doc_id", "component_id")
+    # Two texts share 246 shingles, so they link if they have 61 words of their own between them.
+    linked = {n for n, size in enumerate(own_words) if size + 25 <= 61}
+    assert_same_rows(found, [(n, min(linked) if n in linked else n) for n, _ in rows])
+    assert sum(meeting_rows) < 1.1 * len(linked)
+
+
 def test_odd_rows_have_defined_results(spark):
     long_text, eight = prose(random.Random(1), 100_000), "a b c d e f g h"
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two  Words"), (5, "two\twords"), (6, "É"), (7, "é")]
