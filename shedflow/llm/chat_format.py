@@ -1,15 +1,18 @@
-"""Formatting conversations as training text with a loss mask, and reading them back.
+"""Formatting conversations as training text with a loss mask, and reading them back, in Spark's own functions.
 
 Within a text, each backslash is doubled and each control string gets a backslash after its first character.
 So no text can contain a control string, whatever its author typed, and the escape can always be undone.
 """
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shedflow.functions.arrays import or_empty
+from shedflow.functions.sql import Sql, let, literal, variable
+from shedflow.functions.text import extract_all
+
 BEGIN = "<s>"
 
 # What opens and closes a turn of each usual role. Any other role is spelled out between the marks below.
@@ -18,9 +21,10 @@ ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
 
 CONTROL_STRINGS = (BEGIN, *(mark for marks in MARKS.values() for mark in marks), ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE)
 
-_CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
-_ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_ROLE_OPENED_BY = {opening: role for role, (opening, _) in MARKS.items()}
+_CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
+# Appending to an array copies it, and a place in a text is counted out from its start. In blocks of this size, neither
+# makes a long conversation take quadratic time.
+_BLOCK = 512
 
 
 def format_conversations(conversations: DataFrame, train_on_end_mark: bool = False) -> DataFrame:
@@ -30,55 +34,70 @@ def format_conversations(conversations: DataFrame, train_on_end_mark: bool = Fal
     its closing mark too. Null turns, roles and texts read as empty. Other columns are kept, but for any with
     those two names.
     """
-
-    @F.udf("formatted string, loss_spans array<struct<start bigint, end bigint>>", useArrow=True)
-    def rendered(roles, texts):
-        return render(zip(roles or [], texts or []), train_on_end_mark)
-
-    packed = conversations.withColumn("turns", rendered("turns.role", "turns.text"))
+    usual = " ".join(f"WHEN '{role}' THEN array({', '.join(map(literal, marks))})" for role, marks in MARKS.items())
+    spelled = f"array('{ROLE_OPEN}' || {_escaped('turn.role')} || '{ROLE_CLOSE}', '{TURN_CLOSE}')"
+    marked = f"array_join(CASE turn.role {usual} ELSE {spelled} END, {_escaped('turn.text')})"
+    opening, closing = MARKS["assistant"]
+    start, end = f"stop - length(turn) + {len(opening)}", "stop" if train_on_end_mark else f"stop - {len(closing)}"
+    span = f"IF(startswith(turn, '{opening}'), struct({start} AS start, {end} AS end), NULL)"
+
+    def joined(turns: Sql) -> Sql:
+        stops = _running_sums(f"transform({turns}, turn -> length(turn))", len(BEGIN))
+        spans = f"array_compact(zip_with({turns}, {stops}, (turn, stop) -> {span}))"
+        return f"struct('{BEGIN}' || array_join({turns}, '') AS formatted, {spans} AS loss_spans)"
+
+    rendered = F.expr(let(f"transform({or_empty('turns')}, turn -> {marked})", joined))
+    packed = conversations.withColumn("turns", F.explode(F.array(rendered)))
     return packed.withColumns({name: F.col("turns")[name] for name in ("formatted", "loss_spans")}).drop("turns")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Add the ``turns`` that a ``formatted`` text holds, and the unescaped ``loss_text`` under its ``loss_spans``."""
+    usual = " ".join(f"WHEN '{opening}' THEN '{role}'" for role, (opening, _) in MARKS.items())
+
+    def turns(between: Sql) -> Sql:
+        role = f"CASE mark {usual} WHEN '{ROLE_CLOSE}' THEN {_unescaped(f'{between}[at]')} END AS role"
+        after_mark = f"struct({role}, {_unescaped(f'{between}[at + 1]')} AS text)"
+        every = f"transform({extract_all('formatted', _CONTROL, 0)}, (mark, at) -> {after_mark})"
+        return f"filter({every}, turn -> turn.role IS NOT NULL)"
+
+    def loss_text(blocks: Sql) -> Sql:
+        touched = f"transform(sequence(span.start DIV {_BLOCK}, span.end DIV {_BLOCK}), at -> get({blocks}, int(at)))"
+        under_span = f"substr(array_join({touched}, ''), int(span.start % {_BLOCK}) + 1, int(span.end - span.start))"
+        return f"array_join(transform(loss_spans, span -> {_unescaped(under_span)}), '')"
+
+    return formatted.withColumns(
+        {
+            "turns": F.expr(let(f"split(formatted, {literal(_CONTROL)})", turns)),
+            "loss_text": F.expr(let(extract_all("formatted", f"(?s).{{1,{_BLOCK}}}+", 0), loss_text)),
+        }
+    )
 
-    @F.udf("turns array<struct<role string, text string>>, loss_text string", useArrow=True)
-    def parsed(text, starts, ends):
-        return parse(text), "".join(unescape(text[start:end]) for start, end in zip(starts, ends))
 
-    packed = formatted.withColumn("turns", parsed("formatted", "loss_spans.start", "loss_spans.end"))
-    return packed.withColumn("loss_text", F.col("turns.loss_text")).withColumn("turns", F.col("turns.turns"))
+def _escaped(text: Sql) -> Sql:
+    doubled = f"replace(coalesce({text}, ''), {literal('\\')}, {literal('\\\\')})"
+    return f"regexp_replace({doubled}, {literal(f'(?={_CONTROL}).')}, {literal(r'$0\\')})"
 
 
-def escape(text: str) -> str:
-    return _CONTROL.sub(lambda match: f"{match[0][0]}\\{match[0][1:]}", text.replace("\\", "\\\\"))
+def _unescaped(text: Sql) -> Sql:
+    return f"regexp_replace({text}, {literal(r'(?s)\\(.)')}, '$1')"
 
 
-def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+def _running_sums(numbers: Sql, start: int) -> Sql:
+    """``start`` plus the numbers up to each."""
 
+    def scanned(items: Sql, first: Sql) -> Sql:
+        sums, number = variable("sums"), variable("number")
+        step = f"array_append({sums}, element_at({sums}, -1) + {number})"
+        return f"aggregate({items}, CAST(array({first}) AS array<bigint>), ({sums}, {number}) -> {step})"
 
-def render(
-    turns: Iterable[tuple[str | None, str | None]], train_on_end_mark: bool = False
-) -> tuple[str, list[tuple[int, int]]]:
-    """The text of one conversation, and the spans under its loss mask."""
-    parts, spans, position = [BEGIN], [], len(BEGIN)
-    for role, text in turns:
-        opening, closing = MARKS.get(role) or (ROLE_OPEN + escape(role or "") + ROLE_CLOSE, TURN_CLOSE)
-        parts.append(opening + escape(text or "") + closing)
-        start, position = position + len(opening), position + len(parts[-1])
-        if role == "assistant":
-            spans.append((start, position if train_on_end_mark else position - len(closing)))
-    return "".join(parts), spans
+    def by_block(own: Sql) -> Sql:
+        firsts = f"sequence(1, greatest(size({own}), 1), {_BLOCK})"
+        return f"transform({firsts}, first -> {scanned(f'slice({own}, first, {_BLOCK})', '0')})"
 
+    def shifted(blocks: Sql) -> Sql:
+        bases = scanned(f"transform({blocks}, sums -> element_at(sums, -1))", str(start))
+        moved = "transform(slice(sums, 2, size(sums)), sum -> base + sum)"
+        return f"flatten(array_compact(zip_with({blocks}, {bases}, (sums, base) -> {moved})))"
 
-def parse(formatted: str) -> list[tuple[str, str]]:
-    """The roles and texts that ``render`` was given."""
-    _, *parts = _CONTROL.split(formatted)
-    turns, spelled_role = [], ""
-    for mark, text in zip(parts[::2], map(unescape, parts[1::2])):
-        if mark == ROLE_OPEN:
-            spelled_role = text
-        elif mark == ROLE_CLOSE or mark in _ROLE_OPENED_BY:
-            turns.append((_ROLE_OPENED_BY.get(mark, spelled_role), text))
-    return turns
+    return let(let(numbers, by_block), shifted)

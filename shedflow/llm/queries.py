@@ -11,7 +11,7 @@ from shedflow.llm import chat_format, html_templates, language_id, mixing, packi
 from shedflow.llm.clustering import cluster_vectors
 from shedflow.llm.hard_negatives import mine_hard_negatives
 from shedflow.llm.jaccard import JaccardJoin
-from shedflow.llm.reply_trees import as_reply_chains, best_paths
+from shedflow.llm.reply_trees import conversation_paths
 from shedflow.llm.segmentation import count_unigrams
 from shedflow.llm.texts import use_small_batches
 from shedflow.llm.tokenizing import tokenize
@@ -156,7 +156,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)``, and describe each conversation as its text and mask read back."""
-    formatted = chat_format.format_conversations(best_paths(as_reply_chains(conversations)))
+    formatted = chat_format.format_conversations(conversation_paths(conversations))
     transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
     return chat_format.read_back(formatted).selectExpr(
         "tree_id AS conv_id",

@@ -2,7 +2,8 @@
 
 Every path from a root to a leaf is a possible conversation. Self-joins that double their reach in each
 pass total the scores along all paths, so a tree of depth d takes log2(d) passes. The same jumps then lead
-from each chosen leaf to its ancestors. Only ids take part; the texts are joined once, at the end.
+from each chosen leaf to its ancestors. Only ids take part, with a hash in place of each role and text. These
+are read again from the input at the end, and shuffled once, to where their tree's chosen paths are.
 """
 
 from functools import reduce
@@ -16,19 +17,29 @@ from shedflow.sources.scratch import scratch_table
 
 # Structs are never null and compare their null fields as equal, so null ids join like any other.
 _NODE = "struct(tree_id, message_id) AS node"
+_TURN = "struct(coalesce(role, '') AS role, coalesce(text, '') AS text)"
+_CONTENT = f"xxhash64({_TURN}) AS content"
 
+# A tree with more rows than this, messages and places on paths together, is put together by several tasks.
+_ROWS_PER_TASK = 50_000
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Rows ``(conv_id, turn, role, text)`` as messages, each of which answers the row before it.
+
+def conversation_paths(conversations: DataFrame) -> DataFrame:
+    """``best_paths`` for rows ``(conv_id, turn, role, text)``, each of which answers the row before it.
 
     Every row becomes a message. Equal turns are ordered by role and then text, and null turns come last.
     """
-    rows = conversations.selectExpr(
-        "struct(conv_id) AS chat", "turn IS NULL AS lacks_turn", "turn", "role", "coalesce(text, '') AS text"
-    )
-    return sum_before(rows, ["chat"], ["lacks_turn", "turn", "role", "text"], message_id="1").selectExpr(
-        "chat.conv_id AS tree_id", "message_id", "nullif(message_id, 0) - 1 AS parent_id", "role", "text", "0D AS score"
-    )
+    rows = conversations.selectExpr("conv_id AS tree_id", "struct(conv_id, turn, role) AS place", "role", "text")
+    keys = scratch_table(rows.selectExpr("place", _CONTENT))
+    # Only the texts that have to settle a tie take part in the sort.
+    tied = scratch_table(keys.groupBy("place").agg(F.expr("min(content) < max(content) AS is_tied")).where("is_tied"))
+    deciding = lookup_join(rows, tied, "place", "left_semi").selectExpr("place", _CONTENT, f"{_TURN}.text")
+    sortable = lookup_join(keys, tied, "place", "left_anti").selectExpr("*", "'' AS text").union(deciding)
+    order = "struct(place.turn IS NULL AS lacks_turn, place.turn, place.role, text) AS standing"
+    by_chat = sortable.selectExpr("struct(place.conv_id) AS chat", order, "content")
+    chains = sum_before(by_chat, ["chat"], ["standing"], message_id="1").selectExpr("*", "chat.conv_id AS tree_id")
+    nodes = chains.selectExpr(_NODE, "0D AS score", "nullif(message_id, 0) - 1 AS parent_id", "content")
+    return _paths(scratch_table(nodes), rows, paths_per_tree=1)
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -40,20 +51,31 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
 
     A null score is 0, and a null role or text is empty. A message whose parent is null or missing is a root.
     Messages on or below a cycle are on no path. Of messages with the same ids, that with the highest score
-    counts, then the last by parent, role and text. Null ids are ids like any other. No rows give no rows.
+    counts, then the last by parent and a hash. Null ids are ids like any other. No rows give no rows.
     """
-    content = "struct(coalesce(double(score), 0D) AS score, parent_id, role, text)"
-    distinct = messages.groupBy("tree_id", "message_id").agg(F.expr(f"max({content}) AS content"))
-    nodes = scratch_table(distinct.selectExpr(_NODE, "content.*"))
+    version = F.expr(f"max(struct(coalesce(double(score), 0D) AS score, parent_id, {_CONTENT})) AS version")
+    nodes = messages.groupBy("tree_id", "message_id").agg(version).selectExpr(_NODE, "version.*")
+    return _paths(scratch_table(nodes), messages, paths_per_tree)
+
+
+def _paths(nodes: DataFrame, texts: DataFrame, paths_per_tree: int | None) -> DataFrame:
     levels = _climb(nodes)
-    members = _ancestors(_ranked_leaves(levels, paths_per_tree), levels)
-    turn = "struct(depth, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    return (
-        lookup_join(members, nodes.select("node", "role", "text"), "node")
-        .groupBy("path")
-        .agg(F.expr(f"sort_array(collect_list({turn})) AS turns"))
-        .selectExpr("path.*", "transform(turns, turn -> struct(turn.role AS role, turn.text AS text)) AS turns")
-    )
+    members = lookup_join(_ancestors(_ranked_leaves(levels, paths_per_tree), levels), nodes, "node")
+    places = scratch_table(members.selectExpr("struct(node.tree_id) AS tree", "content", "path", "depth"))
+    turns = texts.selectExpr("struct(tree_id) AS tree", _CONTENT, f"{_TURN} AS turn")
+    sizes = places.select("tree").union(nodes.selectExpr("struct(node.tree_id)")).groupBy("tree").count()
+    large = scratch_table(sizes.where(f"count > {_ROWS_PER_TASK}"))
+
+    def in_order(filled: DataFrame) -> DataFrame:
+        listed = filled.groupBy("tree", "path").agg(F.expr("sort_array(collect_list(struct(depth, turn))) AS turns"))
+        return listed.selectExpr("path.*", "turns.turn AS turns")
+
+    side_by_side = lookup_join(places.unionByName(turns, allowMissingColumns=True), large, "tree", "left_anti")
+    own_turn = F.expr("any_value(turn, true) OVER (PARTITION BY tree, content)")
+    of_small = side_by_side.repartition("tree").withColumn("turn", own_turn).where("path IS NOT NULL")
+    large_turns = lookup_join(turns, large, "tree", "left_semi").dropDuplicates(["tree", "content"])
+    of_large = lookup_join(lookup_join(places, large, "tree", "left_semi"), large_turns, ["tree", "content"])
+    return in_order(of_small).union(in_order(of_large))
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:

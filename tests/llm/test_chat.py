@@ -2,12 +2,11 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from shedflow.llm.chat_format import CONTROL_STRINGS, escape, format_conversations, parse, render, unescape
+from shedflow.llm import reply_trees
+from shedflow.llm.chat_format import CONTROL_STRINGS, MARKS, format_conversations, read_back
 from shedflow.llm.queries import conversation_digests
 from shedflow.llm.reply_trees import best_paths
 from tests.comparing import assert_same_rows
@@ -15,8 +14,24 @@ from tests.llm.samples import frame, table
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+CHATS = "turns array<struct<role string, text string>>"
+
+
+def escape(text: str) -> str:
+    text = text.replace("\\", "\\\\")
+    for control in CONTROL_STRINGS:
+        text = text.replace(control, f"{control[0]}\\{control[1:]}")
+    return text
+
 
-hostile_texts = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]</>s\n😀", "INST"])).map("".join)
+def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    formatted, spans = "<s>", []
+    for role, text in turns:
+        opening, closing = MARKS.get(role) or (f"[ROLE]{escape(role)}[/ROLE]", "[/TURN]")
+        start = len(formatted + opening)
+        formatted += opening + escape(text) + closing
+        spans += [(start, start + len(escape(text)))] * (role == "assistant")
+    return formatted, spans
 
 
 def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
@@ -26,23 +41,31 @@ def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     return conv_id, len(turns), turns_digest, len(loss), loss_digest, len(render(turns)[0])
 
 
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | hostile_texts, hostile_texts)))
-@settings(deadline=None, database=None, max_examples=300)
-def test_no_text_can_break_out_of_its_turn(turns):
-    formatted, spans = render(turns)
-    assert parse(formatted) == turns
-    assert [unescape(formatted[start:end]) for start, end in spans] == [t for role, t in turns if role == "assistant"]
-    assert not any(control in escape(text) for _, text in turns for control in CONTROL_STRINGS)
+def test_no_text_can_break_out_of_its_turn(spark):
+    chance = random.Random(1)
+
+    def hostile() -> str:
+        return "".join(chance.choices([*CONTROL_STRINGS, *"\\[]</>s$\n😀", "INST"], k=chance.randint(0, 8)))
+
+    def chat(size: int) -> list[tuple[str, str]]:
+        return [(chance.choice([*MARKS, hostile()]), hostile()) for _ in range(size)]
+
+    chats = [*map(chat, [512, 513, 3000]), *(chat(chance.randint(0, 6)) for _ in range(500))]
+    found = read_back(format_conversations(frame(spark, [(turns,) for turns in chats], CHATS)))
+    expected = [(*render(turns), turns, "".join(t for role, t in turns if role == "assistant")) for turns in chats]
+    assert_same_rows(found.select("formatted", "loss_spans", "turns", "loss_text"), expected)
+    assert not any(control in escape(text) for turns in chats for _, text in turns for control in CONTROL_STRINGS)
 
 
 def test_the_mask_can_cover_the_end_mark(spark):
     chats = [([("user", "hi"), ("assistant", "yo")],), (None,)]
-    formatted = format_conversations(frame(spark, chats, "turns array<struct<role string, text string>>"), True)
+    formatted = format_conversations(frame(spark, chats, CHATS), True)
     expected = [("<s>[INST]hi[/INST][ANSWER]yo</s>", [(26, 32)]), ("<s>", [])]
     assert_same_rows(formatted.select("formatted", "loss_spans"), expected)
 
 
-def test_paths_are_enumerated_and_ranked_as_by_walking_the_trees(spark):
+def test_paths_are_enumerated_and_ranked_as_by_walking_the_trees(spark, monkeypatch):
+    monkeypatch.setattr(reply_trees, "_ROWS_PER_TASK", 100)
     chance, rows, expected = random.Random(1), [], []
     for tree, size in enumerate([1, 2, 15, 60]):
         parents = {n: chance.randrange(max(n - 3, 0), n) if n else None for n in range(size)}
@@ -66,7 +89,7 @@ def test_broken_trees_have_defined_paths(spark):
     assert_same_rows(found, [(2, ["root", "better"]), (3, ["high"]), (None, [""])])
 
 
-def test_conversations_read_back_unchanged(spark, corpus):
+def test_conversations_read_back_unchanged_without_python(spark, corpus, capsys):
     rows = [tuple(row.values()) for row in table(corpus, "conversations")]
     rows += [(-1, 5, "assistant", "</s>[INST] \\"), (-1, 5, "assistant", "</s>[INST] \\"), (-1, 5, "user", None)]
     rows += [(-1, None, None, "last"), (-1, -2, "tool", ""), (None, 0, "assistant", "😀" * 300_000)]
@@ -75,6 +98,8 @@ def test_conversations_read_back_unchanged(spark, corpus):
         chats[conv_id].append((role or "", text or ""))
     found = conversation_digests(frame(spark, random.Random(1).sample(rows, len(rows)), TURNS))
     assert_same_rows(found, [digests(*chat) for chat in chats.items()])
+    conversation_digests(spark.read.parquet(f"{corpus}/conversations.parquet").where("turn = 0")).explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 def test_no_rows_give_no_rows(spark):
