@@ -9,6 +9,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -48,7 +49,9 @@ def payload_digest(payload: Sql) -> Sql:
     return let(f"sha1({payload})", base32)
 
 
-def write_archives(captures: DataFrame, location: str, min_revisit_bytes: int = 0, level: int = 3) -> None:
+def write_archives(
+    captures: DataFrame, location: str, min_revisit_bytes: int = 0, level: int = 3, max_file_bytes: int = 32 << 20
+) -> None:
     """Write one record for each capture into a new folder of ``.warc.gz`` files, one gzip member per record.
 
     Of equal payloads with ``min_revisit_bytes`` or more, that with the largest ``page_id`` is the response; null
@@ -56,7 +59,9 @@ def write_archives(captures: DataFrame, location: str, min_revisit_bytes: int =
     are made afresh. A repeated row is a capture of its own. A null payload is empty, a null URL ``about:blank``
     and a null time the epoch. No rows give a folder without records.
 
-    Spark's own committer writes the files, so they can go to any file system and lost tasks leave nothing.
+    A file ends before the record that would take it past ``max_file_bytes``, which also bounds what a task holds when
+    it writes or reads one. Spark's own committer writes the files, so they can go to any file system and lost tasks
+    leave nothing.
     """
     captures = captures.selectExpr(
         "bigint(page_id) AS page_id",
@@ -88,13 +93,10 @@ def write_archives(captures: DataFrame, location: str, min_revisit_bytes: int =
         "*", digest, "'response' AS record_type", f"IF({is_shareable}, 0, monotonically_increasing_id()) AS copy"
     )
     records = responses.unionByName(revisits, allowMissingColumns=True).selectExpr(f"{_record()} AS record")
-
-    @F.arrow_udf("binary")
-    def compressed(plain: pa.Array) -> pa.Array:
-        return pa.array([_gzip_without_last_zero(record.as_py(), level) for record in plain], plain.type)
-
+    files = records.mapInArrow(partial(_roll_files, level=level, max_bytes=max_file_bytes), "content binary")
     # The text writer puts out a value's bytes unchanged, and its separator restores the last one.
-    records.select(compressed("record").cast("string")).write.text(location, compression="none", lineSep="\0")
+    writer = files.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
+    writer.text(location, compression="none", lineSep="\0")
     Folder(captures.sparkSession, location).change_suffix(".txt", ".warc.gz")
 
 
@@ -172,10 +174,23 @@ def _record() -> Sql:
     return f"concat(binary({head}), payload, binary({blank_line}))"
 
 
-def _gzip_without_last_zero(record: bytes, level: int) -> bytes:
-    """A gzip member ends with the top byte of its plain length. Where that is not 0, an empty member follows."""
-    member = gzip.compress(record, level, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+def _roll_files(batches: Iterator[pa.RecordBatch], level: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    content = bytearray()
+    for batch in batches:
+        for record in batch["record"]:
+            member = gzip.compress(record.as_buffer(), level, mtime=0)
+            # A member ends with the top byte of its plain length. Where that is not 0, an empty member follows.
+            member += gzip.compress(b"", mtime=0) if member[-1] else b""
+            if content and len(content) + len(member) > max_bytes:
+                yield _without_last_zero(content)
+                content = bytearray()
+            content += member
+    if content:
+        yield _without_last_zero(content)
+
+
+def _without_last_zero(content: bytearray) -> pa.RecordBatch:
+    return pa.record_batch({"content": pa.array([memoryview(content)[:-1]], pa.binary())})
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 import base64
 import datetime
 import hashlib
+import random
 import zlib
 
 import pytest
@@ -62,6 +63,23 @@ def test_odd_pages_read_back_with_their_responses(spark, many_tasks, tmp_path):
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
 
 
+def test_random_repeats_equal_brute_force_in_files_that_roll(spark, tmp_path):
+    chance = random.Random(1)
+    payloads = [chance.randbytes(chance.randint(0, 900)) for _ in range(150)]
+    captured = {n: chance.choice([payloads[0], *chance.sample(payloads, 2)]) for n in chance.sample(range(9999), 600)}
+    rows = [(n, f"u{n}", NOON, "text/html", payload) for n, payload in captured.items()]
+    warc.write_archives(frame(spark, rows, CAPTURES), str(tmp_path / "out"), 200, max_file_bytes=20_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) > 10 and 19_000 < max(sizes) <= 20_000
+
+    def response_of(n: int) -> int:
+        return max(other for other in captured if captured[other] == captured[n]) if len(captured[n]) >= 200 else n
+
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out")), payload="payload", of="page_id")
+    expected = [(n, ("revisit", "response")[response_of(n) == n], response_of(n), captured[n]) for n in captured]
+    assert_same_rows(records.select("page_id", "record_type", "of", "payload"), expected)
+
+
 def foreign_record(kind: str, number: int, payload: bytes, stored: bytes) -> bytes:
     block = b"HTTP/1.0 200 OK\r\ncontent-type: text/plain\r\n\r\n" + stored
     head = f"WARC/1.0\nWARC-Type: {kind}\nWARC-Record-ID: <urn:x:{number}>\nWARC-Target-URI: u{number}\n"
