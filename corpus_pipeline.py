@@ -1,7 +1,8 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the layout of packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but
-the last return whole rows of their input, other columns included. No rows give no rows.
+the last return whole rows of their input, other columns included. Every stage reads whole texts of any
+length, treats a repeated row as a document of its own, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,19 @@ from shedflow.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in none of the languages learned from ``docs``."""
+    """Drop the texts that are null, have no letter, or are in none of the languages learned from ``docs``.
+
+    A text that two languages fit equally well stays; one that three or more do goes.
+    """
     use_small_batches(spark)
     return language_id.keep_identified(docs, queries.learn_languages(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a model of the corpus's labels finds toxic. Null and empty texts stay."""
+    """Drop the texts that a model of the corpus's labels finds toxic.
+
+    A score of exactly one half counts as toxic. Null and empty texts stay.
+    """
     use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.learn_toxicity(docs, queries.read_table(spark, sf_dir, "labels")))
 
@@ -31,12 +38,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that every source, null included, meets its target."""
+    """Take each document never, once or twice, so that every source, null included, meets its target.
+
+    A null text has no words. A seeded order chooses among documents of equal size.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, queries.MIX_WEIGHTS), **queries.MIX_SETTINGS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A document that the mix took twice is packed twice."""
+    """Place every piece of every row in a sequence. A document that the mix took twice is packed twice.
+
+    A null text is empty and packs as its end token. Pieces of equal length are dealt in the order of a hash.
+    """
     use_small_batches(spark)
     return queries.packing_manifest(docs)
 
