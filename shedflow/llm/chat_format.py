@@ -21,7 +21,10 @@ ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
 
 CONTROL_STRINGS = (BEGIN, *(mark for marks in MARKS.values() for mark in marks), ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE)
 
-_CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
+# A pattern that begins with one class of characters passes over plain text far faster than a list of choices.
+_FIRST_CHARACTER = f"[{re.escape(''.join(sorted({control[0] for control in CONTROL_STRINGS})))}]"
+_REST = "|".join(f"(?<={re.escape(control[0])}){re.escape(control[1:])}" for control in CONTROL_STRINGS)
+_CONTROL = f"{_FIRST_CHARACTER}(?:{_REST})"
 # Appending to an array copies it, and a place in a text is counted out from its start. In blocks of this size, neither
 # makes a long conversation take quadratic time.
 _BLOCK = 512
@@ -76,7 +79,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 def _escaped(text: Sql) -> Sql:
     doubled = f"replace(coalesce({text}, ''), {literal('\\')}, {literal('\\\\')})"
-    return f"regexp_replace({doubled}, {literal(f'(?={_CONTROL}).')}, {literal(r'$0\\')})"
+    return f"regexp_replace({doubled}, {literal(f'{_FIRST_CHARACTER}(?={_REST})')}, {literal(r'$0\\')})"
 
 
 def _unescaped(text: Sql) -> Sql:
