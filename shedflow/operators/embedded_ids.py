@@ -62,7 +62,7 @@ def rewrite_references(itemmeta: DataFrame, examined: DataFrame) -> RowChanges:
     stale = scratch_table(_with_named_id(aimed_at).where("named_id = old_id"))
     calculators = stale.where(_IS_CALCULATOR).withColumn("meta_value", set_order_id("meta_value", "new_id"))
     refund_lines = stale.where(f"NOT {_IS_CALCULATOR}").withColumn("meta_value", expr("string(new_id)"))
-    return RowChanges(stale.select("meta_id"), lambda _: calculators.union(refund_lines), within)
+    return RowChanges(stale.select("order_item_id", "meta_id"), lambda _: calculators.union(refund_lines), within)
 
 
 def _references(staged_meta: DataFrame, live_meta: DataFrame, owners: DataFrame) -> DataFrame:

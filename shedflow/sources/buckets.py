@@ -33,7 +33,7 @@ def write_buckets(name: str, rows: DataFrame, folder: str, count: int) -> list[s
     writer.saveAsTable(_catalog_name(path), "parquet", path=path, maxRecordsPerFile=rows_per_file(rows.sparkSession))
     if name not in LOOKUP_KEYS:
         return [path]
-    repeats = rows.where(is_looked_up).join(rows.sparkSession.read.parquet(path), "meta_id", "left_anti")
+    repeats = rows.where(is_looked_up).join(rows.sparkSession.table(_catalog_name(path)), "meta_id", "left_anti")
     others = rows.where(f"NOT ({is_looked_up})").union(repeats).repartitionByRange(*SORT_KEYS[name])
     return [path, write_part(name, others, f"{folder}/others").path]
 

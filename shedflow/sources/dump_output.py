@@ -1,7 +1,9 @@
 """Write a shop's tables as a delivery of SQL dump files, the kind that ``sources.dumps`` reads."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -20,6 +22,7 @@ MAX_FILE_BYTES = 2 << 20
 
 _SQL_TYPES = {"bigint": "bigint", "int": "int", "string": "longtext", "timestamp_ntz": "datetime"}
 _ROW_SEPARATOR = ",\n"
+_RENAMES_AT_ONCE = 16
 
 
 def write_delivery(tables: Tables, folder: str, table_prefix: str = "", max_file_bytes: int = MAX_FILE_BYTES) -> None:
@@ -40,8 +43,9 @@ def write_delivery(tables: Tables, folder: str, table_prefix: str = "", max_file
         parts = Folder(spark, f"{draft.uri}/{table}")
         statements = _statements(tables[table], table, table_prefix, max_file_bytes)
         statements.write.option("maxRecordsPerFile", 1).text(parts.uri, compression="none")
-        for number, name in enumerate(parts.filled_files("part-*"), 2):
-            parts.move(name, f"{delivery.uri}/{_file_name(marker, number)}")
+        names = (f"{delivery.uri}/{_file_name(marker, number)}" for number in count(2))
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(parts.move, parts.filled_files("part-*"), names))
 
     try:
         together(spark, *(partial(write_role, marker, ROLE_TABLES[role]) for marker, role in ROLE_MARKERS.items()))
