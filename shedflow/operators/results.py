@@ -41,7 +41,7 @@ def settle(writes: DataFrame, recorded: DataFrame | None, itemmeta: DataFrame) -
     ``offered`` is the greatest of the given writes and ``winner`` the greatest of all, which ``is_new`` unless it is
     recorded. ``result`` is the text to be stored, null where a manual entry clears it, and ``previous_result`` the
     text that was, null without rows. ``outcome`` is ``unchanged``, or else ``written`` for a new winner and
-    ``restored`` for one that the item meta had lost. All three inputs shrink before their one shuffle.
+    ``restored`` for one that the item meta had lost.
     """
     items = writes.select("item_id").distinct()
     stored = _result_rows(itemmeta).selectExpr(*SLOT_KEY, "struct(meta_id, coalesce(meta_value, '') AS text) AS stored")
