@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shedflow.functions.sql import Sql, one_of
 from shedflow.functions.text import extract
+from shedflow.llm.decisions import broadcast_if_few
 from shedflow.llm.segmentation import Unigrams, names_in, segment_names
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.measures import measure
@@ -52,8 +53,7 @@ def split_urls(pages: DataFrame, unigrams: Unigrams) -> DataFrame:
     on up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Words are taken after percent
     codes are decoded. Null and repeated ids pass through, ``url_no`` tells all rows apart, and no rows give no rows.
     """
-    host, path = (extract("coalesce(url, '')", _HOST_AND_PATH, group) for group in (1, 2))
-    parts = (f"{_lower(host)} AS host", f"{path} AS path")
+    parts = (f"{text} AS {part}" for part, text in zip(_PARTS, _host_and_path("url")))
     urls = scratch_table(pages.selectExpr("monotonically_increasing_id() AS url_no", "page_id", *parts))
     names = urls.selectExpr("url_no", "stack(2, 'host', host, 'path', path) AS (part, text)").selectExpr(
         "url_no", "part", f"posexplode({names_in('coalesce(try_url_decode(text), text)')}) AS (place, name)"
@@ -114,6 +114,26 @@ def judge_urls(urls: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame:
     )
 
 
+def drop_blocked(pages: DataFrame, judged: DataFrame) -> DataFrame:
+    """The pages, with all their columns, but for those whose ``url`` is blocked in the rows of ``judge_urls``.
+
+    Pages are matched by host and path, so null and repeated ids do no harm, and a URL that was not judged stays.
+    The pages are shuffled only if the blocked URLs are too many to broadcast.
+    """
+    blocked = judged.where("verdict = 'block'").selectExpr(_url_key(*_PARTS)).distinct()
+    keyed = pages.selectExpr("struct(*) AS row", _url_key(*_host_and_path("url")))
+    return lookup_join(keyed, broadcast_if_few(blocked), "key", "left_anti").select("row.*")
+
+
+def _host_and_path(url: Sql) -> tuple[Sql, Sql]:
+    host, path = (extract(f"coalesce({url}, '')", _HOST_AND_PATH, group) for group in (1, 2))
+    return _lower(host), path
+
+
+def _url_key(host: Sql, path: Sql) -> Sql:
+    return f"unhex(sha2({host} || {path}, 256)) AS key"
+
+
 def _lower(host: Sql) -> Sql:
     return f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}')"
 

@@ -9,7 +9,7 @@ import pytest
 
 from shedflow.llm import queries
 from shedflow.llm.segmentation import UNKNOWN_LETTER_COST, cheapest_split, count_unigrams, segment_names
-from shedflow.llm.url_filter import judge_urls, label_by_keywords, split_urls, train_url_model
+from shedflow.llm.url_filter import drop_blocked, judge_urls, label_by_keywords, split_urls, train_url_model
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, frame, table
 
@@ -122,6 +122,18 @@ def test_odd_urls_get_the_longest_rule_that_fits(spark, unigrams, model):
     assert_same_rows(judged.select(judged.columns[:5]), itertools.starmap(expected, pages))
 
 
+def test_blocked_pages_go_by_their_url_and_the_others_keep_all_columns(spark, unigrams, model):
+    allowed = ["http://river.example/news", "http://river.example/news", "http://casino.example/help/1", None, ""]
+    blocked = ["http://LuckyCasino.example/bonus?from=1", "http://river.example/private/1#top"]
+    pages = frame(spark, [(n % 2 or None, url, n) for n, url in enumerate(allowed + blocked)], f"{PAGES}, n int")
+    rules = frame(spark, [("river.example", "/private/", "block"), ("casino.example", "/help/", "allow")], RULES)
+    judged = judge_urls(split_urls(pages, unigrams), rules, model)
+    kept = drop_blocked(pages, judged)
+    assert kept.columns == pages.columns
+    assert_same_rows(kept, pages.where(f"n < {len(allowed)}"))
+    assert_same_rows(drop_blocked(pages, judged.limit(0)), pages)
+
+
 @pytest.mark.parametrize("urls", [[], ["http://river.example/", None]])
 def test_without_blocked_examples_the_model_allows_everything(spark, tmp_path, urls):
     pages = frame(spark, [(n, url, None) for n, url in enumerate(urls)], f"{PAGES}, html string")
