@@ -10,7 +10,8 @@ import io
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ _FIELDS = {
 }
 _CAPTURE_KEY = "struct(page_id, xxhash64(url, captured_at, content_type, payload) AS content_hash)"
 _LINE_END = "\r\n"
+_RECORD_START = b"WARC/"
 _CONTENT_TYPE = re.compile(rb"^content-type:[ \t]*([^\r\n]*)", re.IGNORECASE | re.MULTILINE)
 
 
@@ -59,9 +61,8 @@ def write_archives(
     are made afresh. A repeated row is a capture of its own. A null payload is empty, a null URL ``about:blank``
     and a null time the epoch. No rows give a folder without records.
 
-    A file ends before the record that would take it past ``max_file_bytes``, which also bounds what a task holds when
-    it writes or reads one. Spark's own committer writes the files, so they can go to any file system and lost tasks
-    leave nothing.
+    A file ends before the record that would take it past ``max_file_bytes``, which also bounds what a task holds.
+    Spark's own committer writes the files, so they can go to any file system and lost tasks leave nothing.
     """
     captures = captures.selectExpr(
         "bigint(page_id) AS page_id",
@@ -101,14 +102,20 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The response and revisit records of a folder's ``.warc`` and ``.warc.gz`` files, each below 2 GB.
+    """The response and revisit records of a folder's ``.warc`` and ``.warc.gz`` files.
 
     Beside a capture's columns there are ``record_type``, ``record_id``, ``payload_digest`` and the id that it
     ``refers_to``. A revisit's payload is null. A damaged file fails the job rather than losing records.
+
+    A ``.warc.gz`` file may have any size: Spark inflates it as a stream, and hands it to one task in stretches that
+    end wherever a record may start. A plain file would be split inside its records, so it is read whole and must
+    stay below 2 GB.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(location)
+    inflated = spark.read.text(location, lineSep=_RECORD_START.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc").selectExpr("xxhash64(path)", "content")
+    stretches = inflated.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS stretch").union(plain)
     schema = ", ".join([*(f"{name} string" for name in _FIELDS), "content_type string", "payload binary"])
-    return files.select("content").mapInArrow(_read_files, schema).withColumns(
+    return stretches.mapInArrow(_read_files, schema).withColumns(
         {"page_id": F.col("page_id").try_cast("bigint"), "captured_at": F.col("captured_at").try_cast("timestamp")}
     )
 
@@ -193,23 +200,41 @@ def _without_last_zero(content: bytearray) -> pa.RecordBatch:
     return pa.record_batch({"content": pa.array([memoryview(content)[:-1]], pa.binary())})
 
 
+class _Stretches(io.RawIOBase):
+    """The bytes of a file, from its stretches between the occurrences of ``_RECORD_START``."""
+
+    def __init__(self, stretches: Iterator[bytes]):
+        self._unread = memoryview(next(stretches))
+        self._later = (_RECORD_START + stretch for stretch in stretches)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unread = self._unread or memoryview(next(self._later, b""))
+        size = min(len(buffer), len(unread))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([*((name, pa.string()) for name in [*_FIELDS, "content_type"]), ("payload", pa.binary())])
-    for batch in batches:
-        for content in batch["content"]:
-            for records in batched(_read_records(content.as_py()), 256):
-                yield pa.RecordBatch.from_pylist(list(records), schema)
+    rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["stretch"]))
+    for _, of_file in groupby(rows, itemgetter(0)):
+        content = io.BufferedReader(_Stretches(stretch.as_py() for _, stretch in of_file))
+        for records in batched(_read_records(content), 256):
+            yield pa.RecordBatch.from_pylist(list(records), schema)
 
 
-def _read_records(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _read_records(content: io.BufferedReader) -> Iterator[dict]:
+    stream = gzip.open(content) if content.peek().startswith(b"\x1f\x8b") else content
     for version in filter(bytes.strip, iter(stream.readline, b"")):
         header = {}
         while line := stream.readline().strip():
             field, _, value = line.decode(errors="replace").partition(":")
             header[field.lower()] = value.strip()
         length = header.get("content-length", "")
-        if not (version.startswith(b"WARC/") and length.isdecimal()):
+        if not (version.startswith(_RECORD_START) and length.isdecimal()):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
         if len(block := stream.read(int(length))) < int(length):
             raise ValueError(f"WARC record {header.get('warc-record-id')} is cut off")

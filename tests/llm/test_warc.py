@@ -1,5 +1,6 @@
 import base64
 import datetime
+import gzip
 import hashlib
 import random
 import zlib
@@ -106,6 +107,27 @@ def test_a_damaged_archive_fails_the_job(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_compressed_archives_are_streamed_whatever_their_payloads_hold(spark, configure, tmp_path):
+    chance, fragments = random.Random(1), [b"WARC/", b"WARC", b"WA", b"W", b"\r\n\r\n", b"\xff\0", b"WARC/1.1\r\n"]
+    payloads = [b"".join(chance.choices(fragments, k=chance.choice([0, 3, 9000]))) for _ in range(90)]
+    records = [foreign_record("response", n, payload, payload) for n, payload in enumerate(payloads)]
+    (tmp_path / "by_record.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:60])))
+    (tmp_path / "at_once.warc.gz").write_bytes(gzip.compress(b"".join(records[60:])))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    # Reading a file as one value now fails.
+    configure({"spark.sql.sources.binaryFile.maxLength": "100"})
+    found = warc.read_archives(spark, str(tmp_path)).select("url", "payload")
+    assert_same_rows(found, [(f"u{n}", payload) for n, payload in enumerate(payloads)])
+
+
+def test_a_cut_off_gzip_member_fails_the_job(spark, tmp_path):
+    member = gzip.compress(foreign_record("response", 1, b"payload", b"payload"))
+    # Cut off on purpose for the test.
+    (tmp_path / "crawl.warc.gz").write_bytes(member + member[:30])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
