@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shedflow.llm.decisions import broadcast_if_few
 from shedflow.operators.ordering import number_rows
 from shedflow.sources.scratch import scratch_table
 
@@ -62,9 +63,23 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """The rows of ``assemble_sequences`` for pieces ``(doc_id, piece, length, ids)``, placed as by ``pack``.
+
+    The pieces are computed and stored once. Only their lengths are counted and sorted; the ids join them afterwards.
+    """
+    key = "monotonically_increasing_id() AS key"
+    stored = scratch_table(pieces.selectExpr(key, "doc_id", "piece", "length", "ids"))
+    places = pack(stored.drop("ids"), capacity).select("key", "sequence_id", "offset")
+    return assemble_sequences(stored.join(broadcast_if_few(places), "key"))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, length, offsets, doc_ids, ids)``: the training rows, from packed pieces that have ``ids``."""
-    parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
+    """``(sequence_id, length, offsets, doc_ids, pieces, ids)``: the training rows, from packed pieces with ``ids``.
+
+    The three lists say where each piece starts and which it is, as an attention mask needs them.
+    """
+    parts = F.expr("sort_array(collect_list(struct(offset, doc_id, piece, ids))) AS parts")
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts)
@@ -73,6 +88,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "length",
             "parts.offset AS offsets",
             "parts.doc_id AS doc_ids",
+            "parts.piece AS pieces",
             "aggregate(parts.ids, X'', (joined, part) -> concat(joined, part)) AS ids",
         )
     )

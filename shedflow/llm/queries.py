@@ -89,11 +89,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces with a checksum in place of their ids. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize(docs, tokenizer_file, SEQUENCE_LENGTH)
+    pieces = _pieces(docs, tokenizer_dir)
     return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_LENGTH)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, each with its token ids."""
+    return packing.pack_sequences(_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth id, the five other embeddings with the highest quantized inner product."""
     vectors = quantize(read_table(spark, folder, "embeddings"))
@@ -168,5 +172,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return tokenize(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_LENGTH)
+
+
 def _with_held_out(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "* EXCEPT (doc_id)")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shedflow.llm import queries
-from shedflow.llm.packing import assemble_sequences, pack, plan_packing
+from shedflow.llm.packing import assemble_sequences, pack, pack_sequences, plan_packing
 from shedflow.llm.tokenizing import TOKEN_TYPE, Encoder, tokenize
 from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, frame, prose, table
@@ -81,7 +81,9 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(encoder, tokenizer, texts
 def test_odd_rows_can_be_read_back_from_the_sequences(spark, many_tasks, tokenizer, tokenizer_file):
     rows = [(1, None), (2, ""), (3, " a" * 63), (4, " a" * 64), (5, "twice"), (5, "twice"), (None, "no id")]
     rows.append((6, prose(random.Random(1), 20_000)))
-    packed = pack(tokenize(documents(spark, rows), tokenizer_file, max_length=64), capacity=64)
+    pieces = tokenize(documents(spark, rows), tokenizer_file, max_length=64)
+    packed = pack(pieces, capacity=64)
+    assert_same_rows(pack_sequences(pieces.selectExpr("*", "0 AS key", "0 AS offset"), 64), assemble_sequences(packed))
     sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN_TYPE) for row in assemble_sequences(packed).collect()}
     found, expected = defaultdict(list), defaultdict(list)
     for row in sorted(packed.collect(), key=lambda row: row.start):
@@ -93,7 +95,7 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, many_tasks, tokeniz
 
 
 def test_no_rows_give_no_rows_and_oversized_pieces_are_refused(spark, tokenizer_file):
-    assert pack(tokenize(documents(spark, []), tokenizer_file)).isEmpty()
+    assert all(way(tokenize(documents(spark, []), tokenizer_file)).isEmpty() for way in (pack, pack_sequences))
     with pytest.raises(ValueError, match="length"):
         pack(frame(spark, [(1, 0, 9)], "doc_id bigint, piece int, length bigint"), capacity=8)
 
@@ -109,3 +111,15 @@ def test_the_corpus_is_packed_tightly(spark, data_root, tokenizer):
     assert_same_rows([row[:5] for row in found], expected)
     loads = loads_of([(row.sequence_id, row.offset, row.length) for row in found])
     assert max(loads) <= 2048 and len(loads) <= sum(loads) / 2048 + 2
+
+
+def test_the_training_sequences_hold_every_document_whole(spark, corpus, tokenizer):
+    found = defaultdict(dict)
+    for row in queries.training_sequences(queries.read_table(spark, corpus, "documents")).collect():
+        parts = np.split(np.frombuffer(row.ids, TOKEN_TYPE), row.offsets[1:])
+        for doc_id, piece, ids in zip(row.doc_ids, row.pieces, parts, strict=True):
+            assert found[doc_id].setdefault(piece, ids) is ids
+    for doc in table(corpus, "documents"):
+        ids = np.concatenate([ids for _, ids in sorted(found.pop(doc["doc_id"]).items())])
+        assert ids.tolist() == [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0]
+    assert not found
