@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.functions import expr, struct
+from pyspark.sql.functions import broadcast, expr, struct
 
 from shedflow.functions.sql import Sql, literal
 from shedflow.vocabulary import ORDER
@@ -26,6 +26,8 @@ SORT_KEYS = {
     "id_map": ["entity", "old_id"],
     "result_writes": ["item_id"],
 }
+# The tables in which no two rows have the same sort key.
+UNIQUELY_SORTED = SORT_KEYS.keys() - {"result_writes"}
 
 # The high-water marks of each table. A time is kept as text, which sorts the same way.
 MARKS: dict[str, dict[str, Sql]] = {
@@ -39,6 +41,8 @@ MARKS: dict[str, dict[str, Sql]] = {
 _ROWS_PER_FILE = 1_000_000
 _MAX_RANGES = 64
 _MAX_FETCHED = 1 << 16
+# Some tens of megabytes as a hash table of two ids.
+_MAX_BROADCAST_KEYS = 500_000
 # A narrower gap between two keys is unlikely to hold a whole page, so nothing could be skipped there.
 _MIN_GAP = 256
 
@@ -100,6 +104,21 @@ def write_part(name: str, rows: DataFrame, path: str, partition_by: Sequence[str
     return Part(path, marks.pop("rows") == 0, marks)
 
 
+def without_rows(name: str, rows: DataFrame, lost: DataFrame, count: int) -> DataFrame:
+    """Some files' rows but for the ``count`` rows in ``lost``, still in stretches of their unique ``SORT_KEYS``.
+
+    A join that shuffles would scatter every range of ids over all new files, and none could be skipped any more. Few
+    keys are therefore broadcast. Many are sorted in among the rows, by range, and each takes its row out: the one
+    shuffle both removes and arranges, and it spreads a large owner over many tasks.
+    """
+    key = SORT_KEYS[name]
+    if count <= _MAX_BROADCAST_KEYS:
+        return rows.join(broadcast(lost.select(*key)), key, "left_anti").select(*rows.columns)
+    marked = rows.unionByName(lost.selectExpr(*key, "true AS _mark"), allowMissingColumns=True).repartitionByRange(*key)
+    is_lost = f"max(_mark) OVER (PARTITION BY {', '.join(key)}) AS _is_lost"
+    return marked.selectExpr("*", is_lost).where("_is_lost IS NULL").select(*rows.columns)
+
+
 def measure_marks(tables: dict[str, DataFrame]) -> dict[str, Marks]:
     """The marks of tables that were written elsewhere. That takes one job, over the marks' columns."""
     each = [rows.select(struct(*mark_columns(name)).alias(name)) for name, rows in tables.items()]

@@ -218,10 +218,15 @@ class Store:
 
         def write_rest() -> dict[str, layout.Marks]:
             located = changes.among(table.where(changes.within).select("*", "_metadata.file_path"), "left_semi")
-            by_file = located.groupBy("file_path").agg(expr("count(*)"), *layout.mark_columns(name))
+            by_file = located.groupBy("file_path").agg(expr("count(*) AS rows"), *layout.mark_columns(name))
             lost = {_as_path(row.file_path): row.asDict() for row in by_file.collect()}
             if lost:
-                rest = changes.among(self._read(name, sorted(lost)), "left_anti")
+                touched = self._read(name, sorted(lost))
+                if len(lost) > 1 and name in layout.UNIQUELY_SORTED:
+                    gone = changes.among(touched.where(changes.within), "left_semi")
+                    rest = layout.without_rows(name, touched, gone, sum(file["rows"] for file in lost.values()))
+                else:
+                    rest = changes.among(touched, "left_anti")
                 rest.write.option("maxRecordsPerFile", layout.rows_per_file(self.spark)).parquet(f"{path}/kept")
             return lost
 
