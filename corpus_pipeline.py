@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences with their token ids.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but
 the last return whole rows of their input, other columns included. Every stage reads whole texts of any
@@ -46,12 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A document that the mix took twice is packed twice.
+    """Give the sequences, each with its token ids and its pieces. A document that the mix took twice is packed twice.
 
     A null text is empty and packs as its end token. Pieces of equal length are dealt in the order of a hash.
     """
     use_small_batches(spark)
-    return queries.packing_manifest(docs)
+    return queries.training_sequences(docs)
 
 
 STAGES = [
