@@ -21,7 +21,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = scratch_table(stage(spark, docs, corpus))
-        ids[name] = Counter(row.doc_id for row in docs.where("piece = 0" if name == "packing" else "true").collect())
+        held = "explode(filter(doc_ids, (id, at) -> pieces[at] = 0))" if name == "packing" else "doc_id"
+        ids[name] = Counter(doc_id for (doc_id,) in docs.selectExpr(held).collect())
 
     assert ids["language_id"].keys().isdisjoint({-1, -2, -3})
     assert clean <= ids["toxicity"].keys() and len(toxic & ids["toxicity"].keys()) < len(toxic) / 2
@@ -29,6 +30,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert set(ids["near_duplicates"].values()) == {1} and 10**6 not in ids["near_duplicates"]
     assert ids["source_mix"].keys() <= ids["near_duplicates"].keys() and set(ids["source_mix"].values()) == {1, 2}
     assert ids["packing"] == ids["source_mix"]
+    assert all(len(sequence.ids) == 4 * sequence.length <= 4 * 2048 for sequence in docs.collect())
 
 
 def test_a_run_keeps_the_result_of_a_stage_but_not_its_working_tables(spark, corpus, monkeypatch):
@@ -46,7 +48,7 @@ def test_a_run_keeps_the_result_of_a_stage_but_not_its_working_tables(spark, cor
         assert working and not any(file.exists() for file in working)
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
