@@ -60,6 +60,7 @@ OPTIONS = {
     "--staging": {"required": True, "help": "the location of staged_posts, staged_items and staged_meta"},
     "--database": {"required": True, "type": Path, "help": "a JSON file with url, options and table_names"},
     "--bootstrap": {"action": "store_true", "help": "take all orders if the destination has none"},
+    "--keep-results": {"action": "store_true", "help": "a sync spares the results that were imported or entered here"},
     "--delivery": {"type": int, "help": "the delivery number of all files, if they are not in numbered folders"},
     "--through": {"type": int, "help": "the last delivery to close (default: all)"},
     "--orders": {"type": int, "nargs": "+", "metavar": "ID", "help": "only these orders"},
@@ -74,6 +75,7 @@ OPTIONS = {
 }
 
 CONVENTIONS = ("--conventions", "--identifier-labels", "--sex-test-product")
+SYNC_OPTIONS = ("--bootstrap", "--keep-results")
 
 _SHOWN_ROWS = 20
 
@@ -117,10 +119,10 @@ def query(store: Store, given: Namespace) -> None:
         rows.show(truncate=40)
 
 
-@command("--staging", "--bootstrap", "--output")
+@command("--staging", *SYNC_OPTIONS, "--output")
 def sync_orders(store: Store, given: Namespace) -> None:
     """Merge a staged extract into the store."""
-    published = sync.sync_orders(store.spark, given.staging, given.store, given.output, bootstrap=given.bootstrap)
+    published = sync.sync_orders(store.spark, given.staging, given.store, given.output, **_sync_options(given))
     skipped = published.table("sync_skipped").where(f"version = {published.manifest.version}")
     _report(published, skipped.groupBy("entity", "reason").count())
 
@@ -146,11 +148,11 @@ def sync_database(store: Store, given: Namespace) -> None:
     sync.sync_database(database, staged_shop(store), bootstrap=given.bootstrap).show()
 
 
-@command("--files", "--delivery", "--bootstrap", "--output")
+@command("--files", "--delivery", *SYNC_OPTIONS, "--output")
 def migrate_dumps(store: Store, given: Namespace) -> None:
     """Migrate SQL dump files, one numbered subfolder per delivery."""
     published = dumps.migrate_dump_folder(
-        store.spark, given.files, given.store, given.output, delivery_no=given.delivery, bootstrap=given.bootstrap
+        store.spark, given.files, given.store, given.output, delivery_no=given.delivery, **_sync_options(given)
     )
     _report(published)
     _preview(dumps.delivery_log(published).orderBy("delivery_no", ascending=False), f"{published.location}/versions")
@@ -329,19 +331,21 @@ def all_outputs(store: Store, given: Namespace) -> None:
     _report(publish_lab_outputs(store.spark, given.store, given.to, _conventions(given), given.cutoff))
 
 
-@command("stream", "--feeds", "--interval", "--output")
+@command("stream", "--feeds", "--interval", *SYNC_OPTIONS, "--output")
 def stream(store: Store, given: Namespace) -> None:
     """Run a streaming job, by default until it has caught up."""
-    start, tables = STREAMS[given.stream]
+    (start, tables), how = STREAMS[given.stream], _sync_options(given)
+    if how and start is not start_dump_sync:
+        raise SystemExit(f"{' and '.join(SYNC_OPTIONS)} apply only to dump-sync")
     feeds = (read_feed(store.spark, f"{given.feeds}/{table}.parquet", table) for table in tables)
-    start(store, *feeds, interval=given.interval).awaitTermination()
+    start(store, *feeds, interval=given.interval, **how).awaitTermination()
     _report(store.latest())
 
 
-@command("--through", "--output")
+@command("--through", *SYNC_OPTIONS, "--output")
 def close_dumps(store: Store, given: Namespace) -> None:
     """Migrate streamed deliveries that came without an end marker."""
-    _report(close_deliveries(store, given.through))
+    _report(close_deliveries(store, given.through, **_sync_options(given)))
 
 
 @command("tables", "--output")
@@ -363,6 +367,11 @@ def _conventions(given: Namespace) -> Conventions:
     return Conventions(**{name: tuple(value) if isinstance(value, list) else value for name, value in chosen.items()})
 
 
+def _sync_options(given: Namespace) -> dict[str, bool]:
+    """Those of the ``SYNC_OPTIONS`` that are set."""
+    return {name: True for name in ("bootstrap", "keep_results") if getattr(given, name)}
+
+
 def _preview(rows: DataFrame, *locations: str) -> None:
     print(f"{rows.count()} rows are in {', '.join(locations)}")
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -57,22 +57,23 @@ def migrate_dump_folder(
     output: str | None = None,
     *,
     delivery_no: int | None = None,
-    bootstrap: bool = False,
+    **how: bool,
 ) -> Store:
     """Migrate a folder that has one numbered subfolder per delivery, or that is itself ``delivery_no``."""
     with scratch_scope(spark):
         uploads = read_upload_folder(spark, folder, "dump", delivery_no=delivery_no)
         if stray := uploads.where("is_first AND delivery_no IS NULL").select("file_name").first():
             raise ValueError(f"{stray.file_name} is in no numbered folder, and no delivery number was given")
-        return migrate_deliveries(Store.open(spark, live, output), uploads, bootstrap=bootstrap)
+        return migrate_deliveries(Store.open(spark, live, output), uploads, **how)
 
 
-def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = False) -> Store:
+def migrate_deliveries(store: Store, uploads: DataFrame, **how: bool) -> Store:
     """Sync each accepted delivery into the store, in ascending order, as one version each.
 
     All files are checked before anything changes. A refused delivery gets a version too, which only
     records the reason and adds to ``bad_statements``. Deliveries that are in the log already are
     passed over, so a stopped run can simply be started again, and a corrected delivery needs a new number.
+    ``how`` holds the options of ``write_merged``: ``bootstrap`` and ``keep_results``.
     """
     store = refuse_late_deliveries(store, uploads)
     with scratch_scope(store.spark):
@@ -83,7 +84,7 @@ def migrate_deliveries(store: Store, uploads: DataFrame, *, bootstrap: bool = Fa
             before, of_delivery = totals, partial(_of_delivery, staging, delivery_no)
             if reason is None:
                 staged = Shop.of(**{name: of_delivery(name).drop(*_LINEAGE) for name in SHOP_TABLES})
-                earlier, store = store, write_merged(store, staged, bootstrap=bootstrap, delivery_no=delivery_no)
+                earlier, store = store, write_merged(store, staged, delivery_no=delivery_no, **how)
                 totals = _totals_after(store, earlier, totals)
             elif bad:
                 store = store.write(append={"bad_statements": of_delivery("bad_statements")})

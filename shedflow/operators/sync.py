@@ -1,8 +1,8 @@
 """Merge a staged extract of another shop into the live tables.
 
 The source wins: a synced post or item takes the staged values and the staged meta rows, even where
-the live ones are newer, and that includes lab results (see ``sync_audits``). No live post or item is
-ever deleted, and no mapping ever changes.
+the live ones are newer, and that includes lab results (see ``sync_audits``) unless their keys are *held*.
+No live post or item is ever deleted, and no mapping ever changes.
 
 A run costs what its extract holds, not what the shop does. It reads only the row groups that may hold the
 extract's ids, and writes only the posts, items and owners' meta that differ from what is stored.
@@ -19,6 +19,7 @@ from shedflow import schemas
 from shedflow.functions.sql import Sql
 from shedflow.operators import id_mapping
 from shedflow.operators.digests import differing_owners, differing_rows
+from shedflow.operators.held_results import HeldResults
 from shedflow.operators.joins import lookup_join
 from shedflow.operators.meta import owner_column, with_new_meta_ids
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
@@ -173,10 +174,17 @@ class Sync:
         """All item meta after the run, with each row's ``origin`` and ``source_meta_id``."""
         return self.written_itemmeta().unionByName(_kept_meta(self.live.itemmeta, self.item_plan))
 
-    def changes(self) -> dict[str, Callable[[], RowChanges]]:
+    def overruled_results(self, held: HeldResults) -> DataFrame:
+        """The staged results that the ``held`` keys keep out; see ``HeldResults.overruled``."""
+        near = self._live_item_ids.hold("order_item_id")
+        offered = remapped_meta(self.staged.itemmeta, self.item_plan)
+        return held.where(near).overruled(offered, self.live.itemmeta.where(near))
+
+    def changes(self, held: HeldResults | None = None) -> dict[str, Callable[[], RowChanges]]:
         """For each of the four tables, a function that finds what it loses and gains. All may run at once.
 
-        An owner whose pairs stay the same keeps its rows and their ids.
+        An owner whose pairs stay the same keeps its rows and their ids. Rows under the ``held`` keys are not compared:
+        the live ones stay, under their ids, and the staged ones are left out.
         """
 
         def posts() -> RowChanges:
@@ -186,15 +194,15 @@ class Sync:
         def postmeta() -> RowChanges:
             metas = self.staged.postmeta, self.live.postmeta
             differing = _differing_meta(*metas, self.staged.posts.select("id"), self._related_posts)
-            return _meta_changes(self.staged.postmeta, self.post_plan, differing, self._live_post_ids)
+            return _meta_changes(*metas, self.post_plan, differing, self._live_post_ids)
 
         def items() -> RowChanges:
             return _row_changes(self.written_items(), self.live.items, self._live_item_ids.hold("order_item_id"))
 
         def itemmeta() -> RowChanges:
             metas = self.staged.itemmeta, self.live.itemmeta
-            differing = _differing_meta(*metas, self.staged.items.select("order_item_id"), self._related_items)
-            return _meta_changes(self.staged.itemmeta, self.item_plan, differing, self._live_item_ids)
+            differing = _differing_meta(*metas, self.staged.items.select("order_item_id"), self._related_items, held)
+            return _meta_changes(*metas, self.item_plan, differing, self._live_item_ids, held)
 
         return dict(zip(SHOP_TABLES, (posts, postmeta, items, itemmeta)))
 
@@ -275,27 +283,47 @@ def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _row_changes(written: DataFrame, live: DataFrame, within: Sql) -> RowChanges:
     changed = scratch_table(differing_rows(written, live.where(within)))
-    return RowChanges(changed.select(live.columns[0]), lambda _: changed, within)
+    in_ranges = changed.repartitionByRange(live.columns[0]) if len(changed.inputFiles()) > 1 else changed
+    return RowChanges(changed.select(live.columns[0]), lambda _: in_ranges, within)
 
 
 def _mappings_within(known: DataFrame, ids: KeyRanges) -> DataFrame:
     return known.where(f"{ids.hold('old_id')} OR {ids.hold('new_id')}")
 
 
-def _differing_meta(staged_meta: DataFrame, live_meta: DataFrame, staged_ids: DataFrame, known: DataFrame) -> DataFrame:
+def _differing_meta(
+    staged_meta: DataFrame, live_meta: DataFrame, ids: DataFrame, known: DataFrame, held: HeldResults | None = None
+) -> DataFrame:
     """The ``earlier_homes`` whose meta is not the staged one. Finding them need not wait for a plan."""
-    owner, homes = owner_column(live_meta), scratch_table(id_mapping.earlier_homes(staged_ids, known))
+    owner, homes = owner_column(live_meta), scratch_table(id_mapping.earlier_homes(ids, known))
     owners = homes.selectExpr(f"new_id AS {owner}")
-    stored = lookup_join(live_meta.where(KeyRanges.of(owners).hold(owner)), owners, owner, "left_semi")
-    return scratch_table(differing_owners(stored, remapped_meta(staged_meta, homes)))
-
-
-def _meta_changes(staged_meta: DataFrame, plan: DataFrame, differing: DataFrame, live_ids: KeyRanges) -> RowChanges:
+    near = KeyRanges.of(owners).hold(owner)
+    sides = lookup_join(live_meta.where(near), owners, owner, "left_semi"), remapped_meta(staged_meta, homes)
+    return scratch_table(differing_owners(*(map(held.where(near).other_rows, sides) if held else sides)))
+
+
+def _meta_changes(
+    staged_meta: DataFrame,
+    live_meta: DataFrame,
+    plan: DataFrame,
+    differing: DataFrame,
+    live_ids: KeyRanges,
+    held: HeldResults | None = None,
+) -> RowChanges:
     owner = owner_column(staged_meta)
     altered = lookup_join(plan.where("origin != 'allocated'"), differing.toDF("new_id"), "new_id", "left_semi")
     changed = altered.unionByName(plan.where("origin = 'allocated'"))
-    added = partial(_with_unused_ids, remapped_meta(staged_meta, changed))
-    return RowChanges(changed.selectExpr(f"new_id AS {owner}"), added, live_ids.hold(owner))
+    owners, near = changed.selectExpr(f"new_id AS {owner}"), live_ids.hold(owner)
+    offered = remapped_meta(staged_meta, changed)
+    if not held:
+        return RowChanges(owners, partial(_with_unused_ids, offered), near)
+    held = held.where(near)
+    staying = lookup_join(held.rows(live_meta.where(near)), owners, owner, "left_semi")
+
+    def added(highest_id: int) -> DataFrame:
+        return _with_unused_ids(held.other_rows(offered), highest_id).unionByName(staying, allowMissingColumns=True)
+
+    return RowChanges(owners, added, near)
 
 
 def _with_unused_ids(meta: DataFrame, highest_id: int) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shedflow.jobs.sync import reconcile, repair_embedded_ids, reserve_ids, sync_orders
+from shedflow.functions.slot_keys import SLOT_KEY
+from shedflow.jobs.results import RESULT_OUTCOMES, take_in_results
+from shedflow.jobs.sync import OVERRULED_RESULTS, reconcile, repair_embedded_ids, reserve_ids, sync_orders
 from shedflow.operators import sync_audits
 from shedflow.operators.embedded_ids import HOLDS_REFERENCE
+from shedflow.operators.results import stored_results
 from shedflow.operators.sync import Sync
 from shedflow.plans.trial import trial_store
 from shedflow.sources.scratch import scratch_path
@@ -73,6 +76,20 @@ def sync_lost_results(spark: SparkSession, path: str) -> DataFrame:
     return sync_audits.lost_results(_sync(Store.open(spark, path)))
 
 
+def sync_keeping_results(spark: SparkSession, path: str) -> DataFrame:
+    """Take in all results, run one sync that spares them, and give every result with the staged one it overruled."""
+    store = trial_store(spark, path)
+    answered = take_in_results(store, store.table("uploads"), store.table("admin_requests"))
+    table = sync_orders(spark, path, answered.location, keep_results=True).table
+    return (
+        stored_results(table("order_itemmeta"))
+        .where("result != ''")
+        .join(table(OVERRULED_RESULTS).where(f"version > {answered.manifest.version}"), SLOT_KEY, "full")
+        .join(table(RESULT_OUTCOMES).select(*SLOT_KEY, "winner.source"), SLOT_KEY, "left")
+        .selectExpr(*SLOT_KEY, "coalesce(result, '') AS result", "source", "staged_result AS overruled")
+    )
+
+
 def sync_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """Run one sync, and tell for each staged order and refund whether the published store holds the same."""
     published = sync_orders(spark, path, path, scratch_path(spark, "trial"))

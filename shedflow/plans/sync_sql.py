@@ -167,6 +167,19 @@ FROM texts
 WHERE source IS NOT NULL OR before_sync != '' OR after_sync != ''
 """
 
+SYNC_KEEPING_RESULTS_SQL = f"""
+WITH {_RUN}, {WRITES},
+merged_itemmeta AS (SELECT *, owner_id AS order_item_id FROM merged_meta WHERE entity = 'item'),
+synced AS ({STORED_RESULTS_SQL.replace("FROM order_itemmeta", "FROM merged_itemmeta")})
+SELECT * FROM (
+    SELECT item_id, kind, specimen_no, test_idx, coalesce(written, synced.result) AS result, source,
+           CASE WHEN item_id IN (SELECT new_id FROM refreshing WHERE entity = 'item')
+                 AND synced.result NOT IN ('', written) THEN synced.result END AS overruled
+    FROM winners FULL JOIN synced USING (item_id, kind, specimen_no, test_idx)
+)
+WHERE result != '' OR overruled IS NOT NULL
+"""
+
 SYNC_RECONCILIATION_SQL = f"""
 WITH {_RUN},
 staged_pairs AS (

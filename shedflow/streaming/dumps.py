@@ -8,6 +8,8 @@ A delivery's files may arrive in any order and over any number of batches. They
 - or the caller says so: beforehand with ``announce_deliveries``, or afterwards with ``close_deliveries``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.functions import expr, lag
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +21,13 @@ from shedflow.streaming.feeds import start_stream
 INBOX = "dump_inbox"
 
 
-def start_dump_sync(store: Store, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Migrate each delivery, once and in order, as soon as its end marker and all its files are there."""
+def start_dump_sync(store: Store, uploads: DataFrame, interval: str | None = None, **how: bool) -> StreamingQuery:
+    """Migrate each delivery, once and in order, as soon as its end marker and all its files are there.
+
+    ``how`` is as for ``migrate_deliveries``.
+    """
     files = uploads.where("upload_type IN ('dump', 'dump_end') AND delivery_no IS NOT NULL")
-    return start_stream(store, "dump_sync", files, _receive, interval, then=_migrate_complete)
+    return start_stream(store, "dump_sync", files, _receive, interval, then=partial(_migrate_complete, **how))
 
 
 def announce_deliveries(store: Store, backlog: DataFrame) -> Store:
@@ -40,19 +45,19 @@ def announce_deliveries(store: Store, backlog: DataFrame) -> Store:
     return _receive(store, backlog.limit(0).unionByName(markers, allowMissingColumns=True))
 
 
-def close_deliveries(store: Store, through: int | None = None) -> Store:
+def close_deliveries(store: Store, through: int | None = None, **how: bool) -> Store:
     """Declare the waiting deliveries complete, all or up to the number ``through``, and migrate them."""
     if not store.has(INBOX):
         return store
     inbox = store.table(INBOX)
-    return migrate_deliveries(store, inbox if through is None else inbox.where(f"delivery_no <= {through}"))
+    return migrate_deliveries(store, inbox if through is None else inbox.where(f"delivery_no <= {through}"), **how)
 
 
 def _receive(store: Store, files: DataFrame) -> Store:
     return store.publish(append={INBOX: files})
 
 
-def _migrate_complete(store: Store) -> None:
+def _migrate_complete(store: Store, **how: bool) -> None:
     marker = "from_json(IF(upload_type = 'dump_end', file_text, NULL), 'files bigint, after bigint')"
     received = "count(DISTINCT IF(upload_type = 'dump', upload_id, NULL))"
     complete = (
@@ -67,6 +72,6 @@ def _migrate_complete(store: Store) -> None:
             break
         through = delivery_no
     if through != done:
-        close_deliveries(store, through)
+        close_deliveries(store, through, **how)
     else:
         refuse_late_deliveries(store, store.table(INBOX))

@@ -196,6 +196,13 @@ def result_recovery(tables):
             yield *key, before, after, *winners.get(key, (after, None, None)), outcome
 
 
+def sync_keeping_results(tables):
+    for *key, _, synced_text, result, source, _, outcome in result_recovery(tables):
+        overruled = synced_text if outcome == "restored" and synced_text else None
+        if result or overruled:
+            yield *key, result, source, overruled
+
+
 def sync_reconciliation(tables):
     def pairs(rows, owner):
         of_owner = grouped(sorted(rows, key=lambda row: row.meta_id), owner)

@@ -1,16 +1,18 @@
-"""Results that a sync wipes come back, from the same input or from the ledger, and newer ones stand."""
+"""Results that a sync wipes come back, from the same input or from the ledger, unless it spares them at once."""
 
 import pytest
 
+from shedflow.cli import main
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs import results
-from shedflow.jobs.sync import write_merged
+from shedflow.jobs.sync import OVERRULED_RESULTS, write_merged
 from shedflow.operators.results import stored_results
 from shedflow.sources.shop import staged_shop
 from shedflow.sources.store import Store
 from shedflow.streaming.compaction import compact
-from tests.building import day, item, meta, post, request, upload, write_tables
+from tests.building import day, insert_statement, item, meta, post, request, upload, write_tables
 from tests.comparing import assert_same_rows
+from tests.test_dump_jobs import deliver
 
 FILE = "Unique ID,Result\n7-S_1_0,Rerun in progress\n7-S_1_0,Negative\n7-S_1_1,Negative\n7-S_1_2,Negative\n7-S_1_3,\n"
 RECOVERED = [(0, "Negative"), (1, "Homozygous"), (3, ""), (4, "staged")]
@@ -21,8 +23,8 @@ def texts(store: Store):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, tmp_path_factory) -> tuple[Store, Store]:
-    """The store after an import, and after two later entries and a sync that replaces the item's meta."""
+def runs(spark, tmp_path_factory) -> tuple[Store, Store, Store]:
+    """The store after an import, after two later entries, and after a sync that replaces the item's meta."""
     slot = {"item_id": 7, "kind": "S", "specimen_no": 1}
     folder = write_tables(
         tmp_path_factory.mktemp("recovery"),
@@ -41,12 +43,13 @@ def runs(spark, tmp_path_factory) -> tuple[Store, Store]:
     store = Store.open(spark, folder)
     imported = results.import_results(store, store.table("uploads"))
     entered = results.enter_results(imported, store.table("admin_requests"))
-    return imported, write_merged(entered, staged_shop(store)).commit()
+    branch = Store.open(spark, folder, str(tmp_path_factory.mktemp("synced")))
+    return imported, entered, write_merged(branch, staged_shop(store)).commit()
 
 
 @pytest.fixture
 def synced(spark, runs, tmp_path) -> Store:
-    return Store.open(spark, runs[1].location, str(tmp_path))
+    return Store.open(spark, runs[2].location, str(tmp_path))
 
 
 def test_the_same_file_restores_its_keys_and_reports_the_same(runs, synced):
@@ -65,3 +68,30 @@ def test_the_ledger_alone_restores_everything_even_when_compacted(synced):
     compacted = compact(synced, results.RESULT_WRITES)
     assert compacted.table(results.RESULT_WRITES).count() == 4
     assert_same_rows(texts(results.restore_results(compacted)), RECOVERED)
+
+
+def test_a_sync_can_spare_the_written_keys_and_still_writes_nothing_twice(spark, runs, tmp_path):
+    entered = Store.open(spark, runs[1].location, str(tmp_path))
+    spared = write_merged(entered, staged_shop(entered), keep_results=True).commit()
+    assert spared.manifest.version == entered.manifest.version + 1
+    assert_same_rows(texts(spared), RECOVERED)
+    assert_same_rows(*(run.table("order_itemmeta").where("right(meta_key, 1) < '4'") for run in (spared, entered)))
+    cleared_and_blanked = [(7, "S", 1, idx, "staged", "", spared.manifest.version, None) for idx in (2, 3)]
+    assert_same_rows(spared.table(OVERRULED_RESULTS), cleared_and_blanked)
+
+    again = write_merged(spared, staged_shop(entered), keep_results=True)
+    assert again.growth("order_itemmeta", spared).isEmpty()
+
+
+def test_a_dump_delivery_can_spare_them_too(spark, runs, tmp_path):
+    staged = meta((7, None, "no key"), (7, "_sub_test_result_1_0", "staged"), (7, "_sub_test_result_1_4", "staged"))
+    contents = {"posts": [post(1)], "order_items": [item(7, 1)], "order_itemmeta": staged}
+    files = {table.removeprefix("order_"): insert_statement(table, rows) for table, rows in contents.items()}
+    deliver(tmp_path / "dumps" / "5", 1, **files)
+    places = ["--store", runs[1].location, "--files", str(tmp_path / "dumps"), "--output", str(tmp_path / "out")]
+    main(["migrate-dumps", "--keep-results", *places])
+
+    migrated = Store.open(spark, str(tmp_path / "out"))
+    assert_same_rows(texts(migrated), RECOVERED)
+    assert migrated.table("order_itemmeta").where("meta_key IS NULL").count() == 1
+    assert_same_rows(migrated.table(OVERRULED_RESULTS).drop("version"), [(7, "S", 1, 0, "staged", "Negative", 5)])
