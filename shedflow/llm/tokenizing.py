@@ -132,5 +132,6 @@ def _pieces(
 
     for pieces in batched(cut(), 256):
         yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
-    # The worker outlives the task, and would otherwise keep the vocabulary's memory.
+    # The worker outlives the task, and would otherwise keep the memory of the vocabulary and of the tokenizer.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
