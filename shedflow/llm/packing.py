@@ -67,11 +67,15 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """The rows of ``assemble_sequences`` for pieces ``(doc_id, piece, length, ids)``, placed as by ``pack``.
 
     The pieces are computed and stored once. Only their lengths are counted and sorted; the ids join them afterwards.
+    A piece that fills a sequence need not meet any other, so only the shorter ones are grouped.
     """
     key = "monotonically_increasing_id() AS key"
     stored = scratch_table(pieces.selectExpr(key, "doc_id", "piece", "length", "ids"))
     places = pack(stored.drop("ids"), capacity).select("key", "sequence_id", "offset")
-    return assemble_sequences(stored.join(broadcast_if_few(places), "key"))
+    packed = stored.join(broadcast_if_few(places), "key")
+    alone = ("sequence_id", "length", "array(offset)", "array(doc_id)", "array(piece)", "ids")
+    full = packed.where(f"length = {capacity}").selectExpr(*alone)
+    return assemble_sequences(packed.where(f"length < {capacity}")).union(full)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
