@@ -31,16 +31,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def scratch_table(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once, as a Parquet table that ``spark`` reads back.
 
     Unlike a checkpoint, the table prunes columns and has a known size. The planner therefore
     broadcasts it if, and only if, it is below ``spark.sql.autoBroadcastJoinThreshold``, and does so
-    without first shuffling the other side.
+    without first shuffling the other side. ``compression`` names a codec other than the session's.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
