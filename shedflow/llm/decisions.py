@@ -11,9 +11,15 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Store and count rows of fixed width. A join broadcasts them if they are few, and otherwise shuffles."""
+    """Store and count rows of fixed width. A join broadcasts them if they are few, and otherwise shuffles.
+
+    While each shuffle partition gets few, its task holds them in a hash table, so the large rows are never sorted.
+    """
     stored = scratch_table(keys)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    count, partitions = stored.count(), int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if count <= MAX_BROADCAST_ROWS:
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash") if count <= MAX_BROADCAST_ROWS * partitions else stored
 
 
 def with_copies(rows: DataFrame, key: Column, copies: DataFrame) -> DataFrame:

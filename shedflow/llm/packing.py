@@ -70,7 +70,8 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     A piece that fills a sequence need not meet any other, so only the shorter ones are grouped.
     """
     key = "monotonically_increasing_id() AS key"
-    stored = scratch_table(pieces.selectExpr(key, "doc_id", "piece", "length", "ids"))
+    # Most bytes of an id are zero or frequent, which only a codec with entropy coding exploits.
+    stored = scratch_table(pieces.selectExpr(key, "doc_id", "piece", "length", "ids"), compression="zstd")
     places = pack(stored.drop("ids"), capacity).select("key", "sequence_id", "offset")
     packed = stored.join(broadcast_if_few(places), "key")
     alone = ("sequence_id", "length", "array(offset)", "array(doc_id)", "array(piece)", "ids")

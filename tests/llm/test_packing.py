@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shedflow.llm import queries
+from shedflow.llm import decisions, queries
 from shedflow.llm.packing import assemble_sequences, pack, pack_sequences, plan_packing
 from shedflow.llm.tokenizing import TOKEN_TYPE, Encoder, tokenize
 from tests.comparing import assert_same_rows
@@ -94,6 +95,20 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, many_tasks, tokeniz
     assert max(map(len, sequences.values())) == 64
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(("few", "join"), [(100, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_sequences_are_the_same_when_the_places_are_too_many_to_broadcast(spark, monkeypatch, capsys, few, join):
+    chance = random.Random(1)
+    lengths = [chance.choice([16, chance.randint(1, 15)]) for _ in range(400)]
+    rows = [(n, 0, length, chance.randbytes(length * TOKEN_TYPE.itemsize)) for n, length in enumerate(lengths)]
+    pieces = frame(spark, rows, "doc_id bigint, piece int, length bigint, ids binary")
+    monkeypatch.setattr(decisions, "MAX_BROADCAST_ROWS", few)
+    sequences = pack_sequences(pieces, 16)
+    sequences.explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {join}
+    assert_same_rows(sequences, assemble_sequences(pack(pieces, 16)))
+
+
 def test_no_rows_give_no_rows_and_oversized_pieces_are_refused(spark, tokenizer_file):
     assert all(way(tokenize(documents(spark, []), tokenizer_file)).isEmpty() for way in (pack, pack_sequences))
     with pytest.raises(ValueError, match="length"):
