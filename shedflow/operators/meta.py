@@ -77,14 +77,19 @@ def change_meta(meta: DataFrame, changes: DataFrame, affected: Sql) -> RowChange
 
     A change that ``deletes`` removes the rows with its key, and any other sets their value. A change
     that ``inserts`` adds a row.
+
+    The sort that numbers the inserted rows takes the updated ones along, behind them. Both thus reach their files
+    in ranges of owners, even where a large change was joined by a shuffle.
     """
     key = [owner_column(meta), "meta_key"]
     values = changes.where("NOT deletes").select(*key, "meta_value")
     updated = lookup_join(meta.where(affected).drop("meta_value"), values, key)
     inserted = changes.where("inserts").selectExpr(*key, "meta_value")
+    rows = updated.unionByName(inserted, allowMissingColumns=True).selectExpr("*", "meta_id IS NOT NULL AS _has_id")
 
     def added(highest_id: int) -> DataFrame:
-        return updated.unionByName(with_new_meta_ids(inserted, highest_id, key))
+        numbered = number_rows(rows, ["_has_id", key[0], "meta_id", "meta_key"], "_no")
+        return numbered.selectExpr(f"coalesce(meta_id, {highest_id}L + _no) AS meta_id", *key, "meta_value")
 
     return RowChanges(changes.select(*key), added, within=affected)
 
