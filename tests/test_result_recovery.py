@@ -1,5 +1,8 @@
 """Results that a sync wipes come back, from the same input or from the ledger, unless it spares them at once."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from shedflow.cli import main
@@ -7,10 +10,13 @@ from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs import results
 from shedflow.jobs.sync import OVERRULED_RESULTS, write_merged
 from shedflow.operators.results import stored_results
+from shedflow.sources.dumps import ROLE_TABLES
 from shedflow.sources.shop import staged_shop
 from shedflow.sources.store import Store
 from shedflow.streaming.compaction import compact
-from tests.building import day, insert_statement, item, meta, post, request, upload, write_tables
+from shedflow.streaming.dumps import start_dump_sync
+from shedflow.streaming.feeds import read_feed
+from tests.building import arrow_table, day, insert_statement, item, meta, post, request, upload, write_tables
 from tests.comparing import assert_same_rows
 from tests.test_dump_jobs import deliver
 
@@ -83,15 +89,36 @@ def test_a_sync_can_spare_the_written_keys_and_still_writes_nothing_twice(spark,
     assert again.growth("order_itemmeta", spared).isEmpty()
 
 
-def test_a_dump_delivery_can_spare_them_too(spark, runs, tmp_path):
+def dump_texts() -> dict[str, str]:
+    """A delivery's files by role. They contradict one written result and bring one that was never written."""
     staged = meta((7, None, "no key"), (7, "_sub_test_result_1_0", "staged"), (7, "_sub_test_result_1_4", "staged"))
     contents = {"posts": [post(1)], "order_items": [item(7, 1)], "order_itemmeta": staged}
-    files = {table.removeprefix("order_"): insert_statement(table, rows) for table, rows in contents.items()}
-    deliver(tmp_path / "dumps" / "5", 1, **files)
-    places = ["--store", runs[1].location, "--files", str(tmp_path / "dumps"), "--output", str(tmp_path / "out")]
-    main(["migrate-dumps", "--keep-results", *places])
+    return {table.removeprefix("order_"): insert_statement(table, rows) for table, rows in contents.items()}
+
 
-    migrated = Store.open(spark, str(tmp_path / "out"))
+def assert_spared_by_delivery(migrated: Store, delivery_no: int) -> None:
     assert_same_rows(texts(migrated), RECOVERED)
     assert migrated.table("order_itemmeta").where("meta_key IS NULL").count() == 1
-    assert_same_rows(migrated.table(OVERRULED_RESULTS).drop("version"), [(7, "S", 1, 0, "staged", "Negative", 5)])
+    overruled = migrated.table(OVERRULED_RESULTS).drop("version")
+    assert_same_rows(overruled, [(7, "S", 1, 0, "staged", "Negative", delivery_no)])
+
+
+def test_a_dump_delivery_can_spare_them_too(spark, runs, tmp_path):
+    deliver(tmp_path / "dumps" / "5", 1, **dump_texts())
+    places = ["--store", runs[1].location, "--files", str(tmp_path / "dumps"), "--output", str(tmp_path / "out")]
+    main(["migrate-dumps", "--keep-results", *places])
+    assert_spared_by_delivery(Store.open(spark, str(tmp_path / "out")), 5)
+
+
+def test_a_streamed_delivery_can_spare_them_too(spark, runs, tmp_path):
+    files = [
+        upload(n, "dump", dump_texts().get(role, ""), delivery_no=5, file_name=f"old_wc_orders_{role}.sql")
+        for n, role in enumerate(ROLE_TABLES, 1)
+    ]
+    end = upload(0, "dump_end", json.dumps({"files": len(files), "after": None}), delivery_no=5)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    pq.write_table(arrow_table("uploads", [*files, end]), feed / "0.parquet")
+    store = Store.open(spark, runs[1].location, str(tmp_path / "out"))
+    start_dump_sync(store, read_feed(spark, str(feed), "uploads"), keep_results=True).awaitTermination()
+    assert_spared_by_delivery(store.latest(), 5)
