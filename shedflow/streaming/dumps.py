@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql.functions import expr, lag
 from pyspark.sql.streaming import StreamingQuery
 
+from shedflow.functions.sql import once
 from shedflow.jobs.dumps import LAST_DELIVERY, migrate_deliveries, pending, refuse_late_deliveries
 from shedflow.sources.store import Store
 from shedflow.streaming.feeds import start_stream
@@ -62,8 +63,9 @@ def _migrate_complete(store: Store, **how: bool) -> None:
     received = "count(DISTINCT IF(upload_type = 'dump', upload_id, NULL))"
     complete = (
         pending(store, store.table(INBOX))
+        .selectExpr("delivery_no", "upload_type", "upload_id", once(marker=marker))
         .groupBy("delivery_no")
-        .agg(expr(f"max({marker}) AS marker"), expr(f"{received} AS files"))
+        .agg(expr("max(marker) AS marker"), expr(f"{received} AS files"))
         .where("files >= marker.files")
     )
     done = through = store.progress(LAST_DELIVERY)
