@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.functions.sql import Sql
+from shedflow.operators.joins import shuffled
 from shedflow.operators.meta import owner_column
 
 # Two primes whose squares fit 64 bits, each with a primitive root at which the polynomial is evaluated.
@@ -40,7 +41,7 @@ def differing_owners(meta: DataFrame, other: DataFrame) -> DataFrame:
 def differing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that ``stored`` does not hold as they are, with its columns. The first of these is their key."""
     key, digest = stored.columns[0], f"{row_digest(stored.columns)} AS digest"
-    fresh = rows.selectExpr("*", digest).join(stored.selectExpr(key, digest), [key, "digest"], "left_anti")
+    fresh = rows.selectExpr("*", digest).join(shuffled(stored.selectExpr(key, digest)), [key, "digest"], "left_anti")
     return fresh.select(*stored.columns)
 
 

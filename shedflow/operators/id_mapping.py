@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from shedflow.functions.sql import Sql
-from shedflow.operators.joins import lookup_join
+from shedflow.operators.joins import lookup_join, shuffled
 from shedflow.operators.ordering import number_rows
 from shedflow.operators.orders import IS_ORDER, IS_REFUND
 from shedflow.sources.layout import Marks
@@ -54,7 +54,7 @@ def flag_new_posts(staged_posts: DataFrame, mark: str | None, bootstrap: bool =
     """
     is_new = f"{IS_ORDER} AND " + (f"post_date_gmt > TIMESTAMP_NTZ '{mark}'" if mark else str(bootstrap))
     new_orders = staged_posts.where(is_new).selectExpr("id AS post_parent", "true AS is_new")
-    refunds = lookup_join(staged_posts.where(IS_REFUND), new_orders, "post_parent", "left")
+    refunds = lookup_join(staged_posts.where(IS_REFUND), shuffled(new_orders), "post_parent", "left")
     others = staged_posts.where(f"NOT {IS_REFUND}").selectExpr("*", f"{is_new} AS is_new")
     return others.unionByName(refunds).fillna(False, ["is_new"])
 
@@ -101,7 +101,7 @@ def decide_items(staged_items: DataFrame, live_items: DataFrame, known: DataFram
         *map(expr, ("true AS order_is_mapped", "bool_or(new_id = old_id) AS order_stays", "bool_or(is_new) AS is_new"))
     )
     return _decide(
-        lookup_join(items, orders, "parent_id", "left").fillna(False, ["is_new", "order_is_mapped"]),
+        lookup_join(items, shuffled(orders), "parent_id", "left").fillna(False, ["is_new", "order_is_mapped"]),
         items.select("old_id"),
         live_items.selectExpr("order_item_id AS old_id", "order_id AS live_parent_id"),
         known,
@@ -119,8 +119,8 @@ def allocate_ids(decisions: DataFrame, highest_id: int) -> DataFrame:
 def earlier_homes(staged_ids: DataFrame, known: DataFrame) -> DataFrame:
     """``(old_id, new_id)``: where each staged row is if the live shop has it already, whatever a plan decides."""
     ids, mentioned = staged_ids.toDF("old_id"), known.selectExpr("explode(array(old_id, new_id)) AS old_id")
-    adoptable = ids.join(mentioned, "old_id", "left_anti").selectExpr("old_id", "old_id AS new_id")
-    return known.select("old_id", "new_id").join(ids, "old_id", "left_semi").union(adoptable)
+    adoptable = ids.join(shuffled(mentioned), "old_id", "left_anti").selectExpr("old_id", "old_id AS new_id")
+    return known.select("old_id", "new_id").join(shuffled(ids), "old_id", "left_semi").union(adoptable)
 
 
 def new_mappings(plan: DataFrame) -> DataFrame:

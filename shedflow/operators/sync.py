@@ -20,7 +20,7 @@ from shedflow.functions.sql import Sql
 from shedflow.operators import id_mapping
 from shedflow.operators.digests import differing_owners, differing_rows
 from shedflow.operators.held_results import HeldResults
-from shedflow.operators.joins import lookup_join
+from shedflow.operators.joins import lookup_join, shuffled
 from shedflow.operators.meta import owner_column, with_new_meta_ids
 from shedflow.operators.orders import IS_ORDER_OR_REFUND
 from shedflow.sources.layout import KeyRanges, Marks, measure_marks
@@ -118,19 +118,20 @@ class Sync:
         return (
             self._mapped_posts.groupBy("new_id")
             .agg(expr("max(old_id) AS id"), expr("max_by(is_new, old_id) AS is_new"))
-            .join(live.join(self._mapped_posts, "new_id", "left_semi"), "new_id", "left")
+            .join(shuffled(live), "new_id", "left")
             .where("coalesce(replaceable, is_new)")
         )
 
     def written_posts(self) -> DataFrame:
         """The posts that the run updates or inserts, with their ``sync_action``."""
-        parents = self._parents.toDF("post_parent", "new_parent")
+        targeted = self.staged.posts.join(shuffled(self.post_targets), "id")
+        parents = shuffled(self._parents.toDF("post_parent", "new_parent"))
         remapped = {
             "id": "new_id",
             "guid": "coalesce(live_guid, guid)",
             "post_parent": "coalesce(new_parent, post_parent)",
         }
-        return lookup_join(self.staged.posts.join(self.post_targets, "id"), parents, "post_parent", "left").selectExpr(
+        return lookup_join(targeted, parents, "post_parent", "left").selectExpr(
             *(f"{remapped.get(name, name)} AS {name}" for name in schemas.POSTS),
             "IF(replaceable, 'updated', 'inserted') AS sync_action",
         )
@@ -143,8 +144,8 @@ class Sync:
 
     def written_items(self) -> DataFrame:
         """The items that the run updates, inserts or restores, with their ``sync_action``."""
-        targeted = self.staged.items.join(self._item_targets, "order_item_id")
-        return lookup_join(targeted, self._parents.toDF("order_id", "new_parent_id"), "order_id").selectExpr(
+        targeted = self.staged.items.join(shuffled(self._item_targets), "order_item_id")
+        return lookup_join(targeted, shuffled(self._parents.toDF("order_id", "new_parent_id")), "order_id").selectExpr(
             "new_id AS order_item_id",
             "order_item_name",
             "order_item_type",
@@ -252,7 +253,7 @@ class Sync:
         return (
             self._mapped_items.groupBy("new_id")
             .agg(expr("max(old_id) AS order_item_id"), expr("max_by(is_new, old_id) AS is_new"))
-            .join(live.join(self._mapped_items, "new_id", "left_semi"), "new_id", "left")
+            .join(shuffled(live), "new_id", "left")
         )
 
     @_shared_property
