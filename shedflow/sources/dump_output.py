@@ -1,22 +1,27 @@
 """Write a shop's tables as a delivery of SQL dump files, the kind that ``sources.dumps`` reads."""
 
 import re
+import sys
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from shedflow import schemas
 from shedflow.functions.sql import Sql, literal
-from shedflow.operators.measures import measure
-from shedflow.operators.ordering import sum_before
 from shedflow.sources.dumps import ESCAPES, ROLE_MARKERS, ROLE_TABLES
 from shedflow.sources.files import Folder, OwnedFolder
-from shedflow.sources.scratch import scratch_table
 from shedflow.sources.store import Tables, together
 
+# Executors receive this module with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A statement of this size fits the smallest packet limit that MySQL servers commonly have.
 MAX_FILE_BYTES = 2 << 20
 
@@ -65,21 +70,34 @@ def _definition(table: str, prefix: str) -> str:
 
 
 def _statements(rows: DataFrame, table: str, prefix: str, max_bytes: int) -> DataFrame:
-    """Rows are laid end to end and cut at a fixed stride, which leaves room for the row that crosses the cut."""
-    columns, head = schemas.TABLES[table], f"INSERT INTO `{prefix}{table}` VALUES\n"
+    """Each task fills one statement after the other with the rows that it has, so none is shuffled or stored."""
+    head = f"INSERT INTO `{prefix}{table}` VALUES\n"
     room = max_bytes - len(head.encode())
-    values = ", ".join(_value(name, kind) for name, kind in columns.items())
-    spelled = rows.selectExpr(f"{next(iter(columns))} AS id", f"'(' || concat_ws(', ', {values}) || ')' AS row")
-    sized = spelled.withColumn("size", expr(f"octet_length(row) + {len(_ROW_SEPARATOR)}"))
-    sized = scratch_table(sized.withColumn("is_large", expr(f"2 * size > {room}")))
-    stride = max(room - measure(sized.where("NOT is_large"), size="coalesce(max(size), 0)").size, 1)
-    listed = f"array_join(sort_array(collect_list(struct(id, row))).row, {literal(_ROW_SEPARATOR)})"
-    return (
-        sum_before(sized, ["is_large"], ["id"], start="size")
-        .groupBy("is_large", expr(f"IF(is_large, start, start DIV {stride})"))
-        .agg(expr(f"{literal(head)} || {listed} || ';' AS statement"))
-        .select("statement")
-    )
+    values = ", ".join(_value(name, kind) for name, kind in schemas.TABLES[table].items())
+
+    def statements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in _row_lists(batches, room):
+            yield pa.record_batch({"statement": [f"{head}{listed};"]})
+
+    return rows.selectExpr(f"'(' || concat_ws(', ', {values}) || ')' AS row").mapInArrow(statements, "statement string")
+
+
+def _row_lists(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[str]:
+    """Join as many rows as fit the room, each with a separator behind it, and at least one."""
+    pieces, free = [], room
+    for batch in batches:
+        rows, start = batch[0], 0
+        offsets = np.append(0, np.cumsum(pc.binary_length(rows).to_numpy() + len(_ROW_SEPARATOR), dtype=np.int64))
+        while start < len(rows):
+            if pieces and offsets[start + 1] - offsets[start] > free:
+                yield _ROW_SEPARATOR.join(pieces)
+                pieces, free = [], room
+            stop = max(int(np.searchsorted(offsets, offsets[start] + free, "right")) - 1, start + 1)
+            fitting = pa.ListArray.from_arrays([start, stop], rows)
+            pieces.append(pc.binary_join(fitting, pa.scalar(_ROW_SEPARATOR, rows.type))[0].as_py())
+            start, free = stop, free - int(offsets[stop] - offsets[start])
+    if pieces:
+        yield _ROW_SEPARATOR.join(pieces)
 
 
 def _value(column: str, kind: str) -> Sql:

@@ -3,9 +3,11 @@
 Readers take both through ``uploads_of_type``. A file in the table is one value, and so its own only part.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from shedflow.functions.sql import Sql, literal
 from shedflow.functions.text import extract, trimmed
@@ -19,6 +21,8 @@ SYNTAXES = {
 }
 
 _BYTE_ORDER_MARK = r"'\uFEFF'"
+# A dump file of up to so many chunks is often one statement, whose pieces would only have to be joined again.
+_UNSPLIT_CHUNKS = 4
 
 
 def uploads_of_type(uploads: DataFrame, upload_type: str) -> DataFrame:
@@ -26,7 +30,7 @@ def uploads_of_type(uploads: DataFrame, upload_type: str) -> DataFrame:
     of_type = uploads.where(f"upload_type = {literal(upload_type)}")
     if _is_split(uploads):
         return of_type
-    text = f"IF(startswith(file_text, {_BYTE_ORDER_MARK}), substr(file_text, 2), coalesce(file_text, ''))"
+    text = _unmarked("file_text")
     if upload_type in SYNTAXES and SYNTAXES[upload_type].trimmed:
         text = trimmed(text)
     return of_type.selectExpr("* EXCEPT (file_text)", "true AS is_first", "0L AS skipped", f"{text} AS text")
@@ -51,9 +55,10 @@ def read_upload_folder(
     A file was uploaded when it was last modified, and ids follow the order of paths. Unless ``delivery_no`` is
     given, a file's delivery is the number that ends the name of its folder. Of a dump's files only those named
     ``.sql`` are opened. The parts are read from scratch tables, so use them within the same scratch scope.
+    Only a dump file of a few chunks is one part that is read where it lies, so leave it there until it is loaded.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    filled = scan.selectExpr(f"{_decoded_path('_metadata.file_path')} AS path", "modificationTime", FILE_KEY)
+    filled = scan.selectExpr(f"{_decoded_path('_metadata.file_path')} AS path", "modificationTime", "length", FILE_KEY)
     uris = pa.array(sorted(scan.inputFiles()), pa.string())
     numbered = pa.table({"upload_id": pa.array(range(1, len(uris) + 1), pa.int64()), "uri": uris})
     listing = spark.createDataFrame(numbered).selectExpr("upload_id", f"{_decoded_path('uri')} AS path")
@@ -62,6 +67,7 @@ def read_upload_folder(
     # The scan yields no row for an empty file, but its file index lists it.
     files = listing.join(filled, "path", "left").selectExpr(
         "file",
+        "length",
         "upload_id",
         f"{in_gmt} AS uploaded_at",
         f"{literal(upload_type)} AS upload_type",
@@ -70,8 +76,35 @@ def read_upload_folder(
         "substring_index(path, '/', -1) AS file_name",
     )
     names = "*.[sS][qQ][lL]" if upload_type == "dump" else "*"
-    lines = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-    return read_parts(lines, files, SYNTAXES[upload_type], chunk_bytes)
+    read = partial(_read_text, spark, str(folder), names)
+    if upload_type != "dump":
+        return read_parts(read(lineSep="\n"), files.drop("length"), SYNTAXES[upload_type], chunk_bytes)
+
+    limit = _UNSPLIT_CHUNKS * chunk_bytes
+    is_short = f"(length BETWEEN 1 AND {limit} AND file_name RLIKE {literal(r'(?i)\.sql\z')}) IS TRUE"
+    lines = read(lineSep="\n").where(f"_metadata.file_size > {limit}")
+    parts = read_parts(lines, files.where(f"NOT {is_short}").drop("length"), SYNTAXES["dump"], chunk_bytes)
+    texts = read(wholetext=True).where(f"_metadata.file_size <= {limit}")
+    return parts.unionByName(_only_parts(texts, files.where(is_short).drop("length")))
+
+
+def _read_text(spark: SparkSession, folder: str, names: str, **how) -> DataFrame:
+    return spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=names, **how)
+
+
+def _only_parts(texts: DataFrame, files: DataFrame) -> DataFrame:
+    """Whole texts in the form of ``read_parts``. The list of files comes from the driver, so it is broadcast."""
+    ended = r"IF(text = '' OR endswith(text, '\n'), text, text || '\n') AS text"
+    return (
+        texts.selectExpr(FILE_KEY, "make_valid_utf8(value) AS text")
+        .withColumn("text", expr(_unmarked("text")))
+        .join(broadcast(files), "file")
+        .selectExpr(*files.drop("file").columns, "0L AS part_no", "true AS is_first", "0L AS skipped", ended)
+    )
+
+
+def _unmarked(text: Sql) -> Sql:
+    return f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), coalesce({text}, ''))"
 
 
 def _is_split(uploads: DataFrame) -> bool:

@@ -93,3 +93,27 @@ def test_an_export_is_an_acceptable_delivery_within_its_size_limit(spark, store_
     assert loaded.table("deliveries").first().accepted
     assert_same_rows(loaded.table("order_items").drop("upload_id", "copies", "delivery_no"), store.table("order_items"))
     assert list(folder.parent.iterdir()) == [folder]
+
+
+def test_an_export_fills_its_files_across_batches_and_is_read_back_in_place(spark, store_of, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    items = [item(no, 1, name="é" * (200 if no == 199 else 5)) for no in range(100, 200)]
+    store, folder = store_of(posts=[post(1)], order_items=items), tmp_path / "delivery"
+    dumps.export_dump(store, str(folder), max_file_bytes=1000)
+    sizes = [path.stat().st_size for path in sorted(folder.glob("wc_orders_items_*.sql"))]
+    assert max(sizes) <= 1000 and min(sizes[1:-2]) > 960
+
+    parts = read_upload_folder(spark, str(folder), "dump", delivery_no=1, chunk_bytes=500)
+    texts = {path.name: path.read_text() for path in folder.glob("*.sql")}
+    assert texts.keys() <= {uri.rpartition("/")[2] for uri in parts.inputFiles()}
+    assert_same_rows(parts.select("file_name", "text"), list(texts.items()))
+    ids = dump_rows(dump_files(parts)).where("file_role = 'items'").selectExpr("int(cells[0])")
+    assert_same_rows(ids, [(no,) for no in range(100, 200)])
+
+
+def test_a_short_dump_file_has_the_same_text_whole_as_in_parts(spark, tmp_path):
+    # Made up for the test: a byte-order mark, a byte that is no UTF-8, and no last line break.
+    (tmp_path / "wc_orders_items.SQL").write_bytes(b"\xef\xbb\xbfSET a = '\xff';\r\nSET b = 1")
+    for chunk_bytes, count in ((1, 2), (1000, 1)):
+        parts = read_upload_folder(spark, str(tmp_path), "dump", chunk_bytes=chunk_bytes).orderBy("part_no").collect()
+        assert (len(parts), "".join(part.text for part in parts)) == (count, "SET a = '\ufffd';\r\nSET b = 1\n")
