@@ -1,6 +1,7 @@
 """Results that a sync wipes come back, from the same input or from the ledger, unless it spares them at once."""
 
 import json
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs import results
 from shedflow.jobs.sync import OVERRULED_RESULTS, write_merged
 from shedflow.operators.results import stored_results
+from shedflow.sources import layout
 from shedflow.sources.dumps import ROLE_TABLES
 from shedflow.sources.shop import staged_shop
 from shedflow.sources.store import Store
@@ -122,3 +124,18 @@ def test_a_streamed_delivery_can_spare_them_too(spark, runs, tmp_path):
     store = Store.open(spark, runs[1].location, str(tmp_path / "out"))
     start_dump_sync(store, read_feed(spark, str(feed), "uploads"), keep_results=True).awaitTermination()
     assert_spared_by_delivery(store.latest(), 5)
+
+
+def test_a_result_with_many_copies_is_set_without_sorting_the_other_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "_MAX_BROADCAST_KEYS", 50)
+    rows = meta(*(row for n in range(200, 0, -1) for row in ((n, "_qty", "1"), (7, "_sub_test_result_1_0", "Pending"))))
+    uploads = [upload(1, "results", "Unique ID,Result\n7-S_1_0,Negative\n")]
+    live = write_tables(tmp_path / "live", absent=["order_itemmeta"], uploads=uploads)
+    for half in (rows[:200], rows[200:]):
+        pq.write_to_dataset(arrow_table("order_itemmeta", half), f"{live}/order_itemmeta.parquet")
+    store = Store.open(spark, live, str(tmp_path / "published"))
+    after = results.import_results(store, store.table("uploads")).table("order_itemmeta")
+
+    assert_same_rows(stored_results(after), [(7, "S", 1, 0, "Negative", 200)])
+    kept = (pq.read_table(urlparse(uri).path)["meta_id"].to_pylist() for uri in after.inputFiles() if "/kept/" in uri)
+    assert sorted(kept) == [list(range(1, 200, 2)), list(range(201, 400, 2))]
