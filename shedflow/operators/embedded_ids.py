@@ -11,7 +11,7 @@ from shedflow.functions.decoding import decode_order_id
 from shedflow.functions.patching import set_order_id
 from shedflow.functions.sql import Sql, literal, one_of
 from shedflow.functions.text import whole_number
-from shedflow.operators.joins import lookup_join
+from shedflow.operators.joins import lookup_join, shuffled
 from shedflow.operators.ordering import sum_before
 from shedflow.operators.orders import IS_REFUND
 from shedflow.sources.layout import KeyRanges
@@ -31,16 +31,16 @@ def examine_references(staged: Shop, live: Shop, id_map: DataFrame) -> DataFrame
     Its ``outcome`` is ``sound`` if ``old_id`` fits there, ``rewritten`` if the mapped ``new_id`` does, and else
     ``unresolved``. A calculator must name its item's order, and a refund line an item of the order refunded.
     """
-    post_map, item_map = (id_map.where(f"entity = '{entity}'").drop("entity") for entity in ("post", "item"))
+    post_map, item_map = (shuffled(id_map.where(f"entity = '{entity}'").drop("entity")) for entity in ("post", "item"))
     owners = scratch_table(staged.items.selectExpr("order_item_id AS old_id").join(item_map, "old_id"))
-    orders = live.items.select("order_item_id", "order_id")
+    orders = shuffled(live.items.select("order_item_id", "order_id"))
     references = _references(staged.itemmeta, live.itemmeta, owners)
     references = scratch_table(lookup_join(references, orders.toDF("item_id", "own_order"), "item_id", "left"))
 
     calculators = lookup_join(references.where(_IS_CALCULATOR), post_map, "old_id", "left").selectExpr(
         "*", "own_order AS wanted", "old_id AS old_order", "new_id AS new_order"
     )
-    refunds = live.posts.where(IS_REFUND).selectExpr("id AS own_order", "post_parent AS wanted")
+    refunds = shuffled(live.posts.where(IS_REFUND).selectExpr("id AS own_order", "post_parent AS wanted"))
     refund_lines = (
         lookup_join(references.where(f"NOT {_IS_CALCULATOR}"), item_map, "old_id", "left")
         .transform(lookup_join, refunds, "own_order", "left")
