@@ -190,7 +190,7 @@ class Sync:
 
         def posts() -> RowChanges:
             within = f"{IS_ORDER_OR_REFUND} AND {self._live_post_ids.hold('id')}"
-            return _row_changes(self.written_posts(), self.live.posts, within)
+            return _row_changes(self.written_posts(), self.live.posts, within, self._live_post_ids)
 
         def postmeta() -> RowChanges:
             metas = self.staged.postmeta, self.live.postmeta
@@ -198,7 +198,8 @@ class Sync:
             return _meta_changes(*metas, self.post_plan, differing, self._live_post_ids)
 
         def items() -> RowChanges:
-            return _row_changes(self.written_items(), self.live.items, self._live_item_ids.hold("order_item_id"))
+            within = self._live_item_ids.hold("order_item_id")
+            return _row_changes(self.written_items(), self.live.items, within, self._live_item_ids)
 
         def itemmeta() -> RowChanges:
             metas = self.staged.itemmeta, self.live.itemmeta
@@ -282,10 +283,10 @@ def remapped_meta(staged_meta: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup_join(staged_meta, mapped, owner).selectExpr("meta_id", f"new_id AS {owner}", "meta_key", "meta_value")
 
 
-def _row_changes(written: DataFrame, live: DataFrame, within: Sql) -> RowChanges:
+def _row_changes(written: DataFrame, live: DataFrame, within: Sql, live_ids: KeyRanges) -> RowChanges:
     changed = scratch_table(differing_rows(written, live.where(within)))
     in_ranges = changed.repartitionByRange(live.columns[0]) if len(changed.inputFiles()) > 1 else changed
-    return RowChanges(changed.select(live.columns[0]), lambda _: in_ranges, within)
+    return RowChanges(changed.select(live.columns[0]), lambda _: in_ranges, within, live_ids)
 
 
 def _mappings_within(known: DataFrame, ids: KeyRanges) -> DataFrame:
@@ -298,8 +299,9 @@ def _differing_meta(
     """The ``earlier_homes`` whose meta is not the staged one. Finding them need not wait for a plan."""
     owner, homes = owner_column(live_meta), scratch_table(id_mapping.earlier_homes(ids, known))
     owners = homes.selectExpr(f"new_id AS {owner}")
-    near = KeyRanges.of(owners).hold(owner)
-    sides = lookup_join(live_meta.where(near), owners, owner, "left_semi"), remapped_meta(staged_meta, homes)
+    live_ids = KeyRanges.of(owners)
+    near = live_ids.hold(owner)
+    sides = live_ids.matching(live_meta.where(near), owners), remapped_meta(staged_meta, homes)
     return scratch_table(differing_owners(*(map(held.where(near).other_rows, sides) if held else sides)))
 
 
@@ -317,14 +319,14 @@ def _meta_changes(
     owners, near = changed.selectExpr(f"new_id AS {owner}"), live_ids.hold(owner)
     offered = remapped_meta(staged_meta, changed)
     if not held:
-        return RowChanges(owners, partial(_with_unused_ids, offered), near)
+        return RowChanges(owners, partial(_with_unused_ids, offered), near, live_ids)
     held = held.where(near)
     staying = lookup_join(held.rows(live_meta.where(near)), owners, owner, "left_semi")
 
     def added(highest_id: int) -> DataFrame:
         return _with_unused_ids(held.other_rows(offered), highest_id).unionByName(staying, allowMissingColumns=True)
 
-    return RowChanges(owners, added, near)
+    return RowChanges(owners, added, near, live_ids)
 
 
 def _with_unused_ids(meta: DataFrame, highest_id: int) -> DataFrame:

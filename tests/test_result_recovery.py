@@ -10,7 +10,7 @@ from shedflow.cli import main
 from shedflow.functions.slot_keys import SLOT_KEY
 from shedflow.jobs import results
 from shedflow.jobs.sync import OVERRULED_RESULTS, write_merged
-from shedflow.operators.results import stored_results
+from shedflow.operators.results import recovery_report, stored_results
 from shedflow.sources import layout
 from shedflow.sources.dumps import ROLE_TABLES
 from shedflow.sources.shop import staged_shop
@@ -72,6 +72,23 @@ def test_the_same_file_restores_its_keys_and_reports_the_same(runs, synced):
     assert all(repeated.growth(name, again).isEmpty() for name in ("order_itemmeta", results.RESULT_WRITES))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_report_shuffles_its_three_versions_once(runs, synced):
+    restored = results.restore_results(synced)
+    versions = (run.table("order_itemmeta") for run in (runs[1], synced, restored))
+    report = recovery_report(*versions, restored.table(results.RESULT_OUTCOMES))
+    assert sorted((*row[3:8], row.outcome) for row in report.collect()) == [
+        (0, "Negative", "", "Negative", "file", "restored"),
+        (1, "Homozygous", "", "Homozygous", "manual", "restored"),
+        (2, "", "staged", "", "manual", "restored"),
+        (3, "", "staged", "", "file", "restored"),
+        (4, "", "staged", "staged", None, "gained"),
+        (5, "never written", "", "", None, "lost"),
+    ]
+    plan = report._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1
+
+
 def test_the_ledger_alone_restores_everything_even_when_compacted(synced):
     compacted = compact(synced, results.RESULT_WRITES)
     assert compacted.table(results.RESULT_WRITES).count() == 4
